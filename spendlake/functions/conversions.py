@@ -3,69 +3,76 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
-from datetime import date
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spendlake.functions.text import WHITE_SPACE, clean_text, is_blank, matches, squeeze
+from spendlake.functions.text import WHITE_SPACE, is_blank, matches, null_if_empty, squeeze
 from spendlake.layouts import AMOUNT, Dialect, Field, Kind
 
-# The date patterns of the extracts, each with the exact shape that it accepts.
+# The date patterns of the extracts, each with the exact shape that it accepts. Years are 1900-2099.
 DATE_FORMATS = {
-    "d/M/yyyy": r"\d{1,2}/\d{1,2}/\d{4}",
-    "yyyy-MM-dd": r"\d{4}-\d{2}-\d{2}",
+    "d/M/yyyy": r"\d{1,2}/\d{1,2}/(?:19|20)\d{2}",
+    "yyyy-MM-dd": r"(?:19|20)\d{2}-\d{2}-\d{2}",
 }
-EARLIEST_DATE = date(1900, 1, 1)
-LATEST_DATE = date(2099, 12, 31)
 
 
 def to_amount(text: Column, dialect: Dialect = Dialect()) -> Column:
     """Read ``-1.234,5`` as an exact decimal. ``1234.56`` has another shape and is not misread."""
     group, decimal = re.escape(dialect.group_mark), re.escape(dialect.decimal_mark)
-    text = squeeze(text)
-    well_formed = matches(text, rf"-?(?:\d++|\d{{1,3}}(?:{group}\d{{3}})++)(?:{decimal}\d{{1,2}})?")
-    plain = F.replace(F.replace(text, F.lit(dialect.group_mark)), F.lit(dialect.decimal_mark), F.lit("."))
-    return F.when(well_formed, plain.try_cast(AMOUNT))
+    number = _shaped(text, rf"-?(?:\d++|\d{{1,3}}(?:{group}\d{{3}})++)(?:{decimal}\d{{1,2}})?")
+    ungrouped = F.replace(number, F.lit(dialect.group_mark))
+    return F.replace(ungrouped, F.lit(dialect.decimal_mark), F.lit(".")).try_cast(AMOUNT)
 
 
 def to_date(text: Column, formats: Mapping[str, str] = DATE_FORMATS) -> Column:
     """Read a real calendar day in the first format that fits."""
-    text = squeeze(text)
-    day = F.coalesce(
-        *[F.when(matches(text, shape), F.try_to_date(text, pattern)) for pattern, shape in formats.items()]
-    )
-    return F.when(day.between(EARLIEST_DATE, LATEST_DATE), day)
+    return F.coalesce(*[F.try_to_date(_shaped(text, shape), pattern) for pattern, shape in formats.items()])
 
 
 def to_year(text: Column) -> Column:
     """Read exactly four digits as a year."""
-    text = squeeze(text)
-    return F.when(matches(text, r"\d{4}"), text.try_cast("int"))
+    return _shaped(text, r"\d{4}").try_cast("int")
 
 
-def to_code(text: Column, width: int) -> Column:
+def to_code(text: Column, width: Column | int) -> Column:
     """Strip the punctuation of a numeric code and pad it with zeros. A longer code is never cut."""
     digits = F.regexp_replace(text, f"[-./{WHITE_SPACE}]", "")
-    return F.when(matches(digits, rf"\d{{1,{width}}}"), F.lpad(digits, width, "0"))
 
+    def padded(code: Column) -> Column:
+        return F.when(matches(code, r"\d++") & (F.octet_length(code) <= width), F.lpad(code, F.lit(width), "0"))
 
-def convert(text: Column, field: Field, dialect: Dialect = Dialect()) -> Column:
-    """Convert text as its field's kind demands."""
-    match field.kind:
+    # Most codes have no punctuation, and are spared the replacement.
+    return F.coalesce(padded(text), padded(digits))
+
+
+def convert_all(fields: Sequence[Field], kind: Kind, dialect: Dialect = Dialect()) -> Column:
+    """Convert the text columns of several fields of one kind, into an array in the same order.
+
+    One expression per kind, not per field, keeps the generated code of a wide record below the size at
+    which the JVM stops compiling it.
+    """
+    texts = F.array(*[field.name for field in fields])
+    match kind:
         case Kind.CODE:
-            return to_code(text, field.width)
+            return F.zip_with(texts, F.lit([field.width for field in fields]), to_code)
         case Kind.YEAR:
-            return to_year(text)
+            return F.transform(texts, to_year)
         case Kind.DATE:
-            return to_date(text)
+            return F.transform(texts, lambda text: to_date(text))
         case Kind.AMOUNT:
-            return to_amount(text, dialect)
+            return F.transform(texts, lambda text: to_amount(text, dialect))
         case Kind.TEXT:
-            return clean_text(text)
+            return F.transform(F.transform(texts, squeeze), null_if_empty)
 
 
 def conversion_status(text: Column, value: Column) -> Column:
     """Say whether ``text`` became a value (``ok``) and, if not, whether it was ``blank`` or ``invalid``."""
     return F.when(value.isNotNull(), "ok").when(is_blank(text), "blank").otherwise("invalid")
+
+
+def _shaped(text: Column, shape: str) -> Column:
+    """The text without the white space around it if the rest has the shape, else null."""
+    padding = f"[{WHITE_SPACE}]*+"
+    return F.get(F.regexp_extract_all(text, F.lit(rf"\A{padding}({shape}){padding}\z"), 1), 0)

@@ -17,8 +17,8 @@ from spendlake.layouts import Dialect
 
 
 def is_blank_line(line: Column) -> Column:
-    """A line of nothing but spaces and tabs is no record."""
-    return matches(line, r"[ \t]*+")
+    """A line of nothing but spaces and tabs is no record. The comparison spares most lines the pattern."""
+    return (line < "!") & matches(line, r"[ \t]*+")
 
 
 def split_records(text: Column, dialect: Dialect) -> Column:
@@ -29,16 +29,14 @@ def split_records(text: Column, dialect: Dialect) -> Column:
 
 
 def split_fields(record: Column, dialect: Dialect) -> Column:
-    """The fields of a record, still with their quotes."""
+    """The values of a record: without enclosing quotes, and with doubled quotes made single."""
     quote, separator = re.escape(dialect.quote), re.escape(dialect.separator)
-    field = f"((?:{quote}[^{quote}]*+{quote})++|[^{separator}]*+){separator}"
-    quote_aware = F.regexp_extract_all(F.concat(record, F.lit(dialect.separator)), F.lit(field), 1)
-    return F.when(record.contains(dialect.quote), quote_aware).otherwise(F.split(record, separator))
+    pattern = f"((?:{quote}[^{quote}]*+{quote})++|[^{separator}]*+){separator}"
+    fields = F.regexp_extract_all(F.concat(record, F.lit(dialect.separator)), F.lit(pattern), 1)
 
+    def unquoted(field: Column) -> Column:
+        inner = field.substr(F.lit(2), F.length(field) - 2)
+        single = F.replace(inner, F.lit(dialect.quote * 2), F.lit(dialect.quote))
+        return F.when(field.startswith(dialect.quote), single).otherwise(field)
 
-def unquote(field: Column, dialect: Dialect) -> Column:
-    """The value of a field: without enclosing quotes, doubled quotes made single, null if empty."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    single = F.replace(inner, F.lit(dialect.quote * 2), F.lit(dialect.quote))
-    empty = field.isin("", dialect.quote * 2)
-    return F.when(empty, None).when(field.startswith(dialect.quote), single).otherwise(field)
+    return F.when(record.contains(dialect.quote), F.transform(fields, unquoted)).otherwise(F.split(record, separator))

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import operator
 import re
 import unicodedata
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What the extracts treat as white space: space, tab, CR, LF and no-break space.
-WHITE_SPACE = r" \t\r\n\xA0"
+WHITE_SPACE = " \t\r\n\N{NO-BREAK SPACE}"
 
 # Every character that decomposes to a plain Latin letter lies below this code point.
 _END_OF_LATIN = 0x2200
@@ -26,9 +27,15 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | matches(text, f"[{WHITE_SPACE}]*+")
 
 
+def null_if_empty(text: Column) -> Column:
+    return F.when(text != "", text)
+
+
 def squeeze(text: Column) -> Column:
     """Turn each run of white space into one space, and drop it at both ends."""
-    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
+    # Searching bytes is many times cheaper than the pattern, and most values need no change.
+    untidy = reduce(operator.or_, [text.contains(sign) for sign in ("  ", *WHITE_SPACE.lstrip(" "))])
+    return F.trim(F.when(untidy, F.regexp_replace(text, f"[{WHITE_SPACE}]+", " ")).otherwise(text))
 
 
 def clean_text(text: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
 from pyspark.sql.types import (
@@ -83,6 +83,10 @@ class Layout:
     def code_widths(self) -> dict[str, int]:
         return {field.name: field.width for field in self.fields if field.kind is Kind.CODE}
 
+    def with_dialect(self, **changes: str) -> Layout:
+        """The same fields in files of another dialect, for example ``encoding="ISO-8859-1"``."""
+        return replace(self, dialect=replace(self.dialect, **changes))
+
 
 _REPORTING_UNIT = (
     Field("ano", Kind.YEAR, mandatory=True),

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.errors import NothingToLearnError, SpendlakeError
+from spendlake.errors import SpendlakeError
 from spendlake.runtime import materialize, materialize_observing
 
 MAX_NATURES = 10_000
@@ -21,10 +21,7 @@ def peer_groups(commitments: DataFrame, clusters: int = 6, seed: int = 0) -> Dat
     their key alone before training, so the same input gives the same grouping on any cluster.
     """
     profiles, n_units = materialize_observing(_profiles(commitments), "profiles", F.count("*"))
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    laid_out = points.repartition(n_units // UNITS_PER_PARTITION + 2, "cod_ug").sortWithinPartitions("cod_ug")
-    model = KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(laid_out)
-    assigned = model.transform(points).drop("features")
+    assigned = _cluster(profiles, n_units, clusters, seed)
 
     means = (
         assigned.select("cluster", F.posexplode("profile").alias("axis", "share"))
@@ -38,15 +35,24 @@ def peer_groups(commitments: DataFrame, clusters: int = 6, seed: int = 0) -> Dat
     return assigned.join(F.broadcast(means), "cluster").select("cod_ug", "n_empenhos", "cluster", distance.alias("distance"))
 
 
+def _cluster(profiles: DataFrame, n_units: int, clusters: int, seed: int) -> DataFrame:
+    if min(n_units, clusters) < 2:
+        return profiles.withColumn("cluster", F.lit(0))
+    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    laid_out = points.repartition(n_units // UNITS_PER_PARTITION + 2, "cod_ug").sortWithinPartitions("cod_ug")
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    model = KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster").fit(laid_out)
+    return model.transform(points).drop("features")
+
+
 def _profiles(commitments: DataFrame) -> DataFrame:
     counts = materialize(commitments.where(F.col("natureza").isNotNull()).groupBy("cod_ug", "natureza").count(), "mix")
     natures = sorted(row.natureza for row in counts.select("natureza").distinct().take(MAX_NATURES + 1))
-    if not natures:
-        raise NothingToLearnError("no commitment has an expense nature")
     if len(natures) > MAX_NATURES:
         raise SpendlakeError(f"natureza has over {MAX_NATURES} values, so it is no code list to compare units by")
     shares = F.transform(
-        F.lit(natures), lambda nature: F.coalesce(F.try_element_at("counts", nature), F.lit(0)) / F.col("n_empenhos")
+        F.lit(natures).cast("array<string>"),
+        lambda nature: F.coalesce(F.try_element_at("counts", nature), F.lit(0)) / F.col("n_empenhos"),
     )
     return (
         counts.groupBy("cod_ug")

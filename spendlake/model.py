@@ -24,6 +24,12 @@ class Period:
         if self.first > self.last:
             raise ValueError(f"the period {self.first}-{self.last} ends before it starts")
 
+    @classmethod
+    def parse(cls, text: str) -> Period:
+        """Read ``2023-2025`` or a single year."""
+        first, _, last = text.partition("-")
+        return cls(int(first), int(last or first))
+
     @property
     def years(self) -> range:
         return range(self.first, self.last + 1)

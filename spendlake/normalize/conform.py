@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from spendlake.functions.conversions import DATE_FORMATS, convert, to_amount, to_code, to_date
+from spendlake.functions.conversions import DATE_FORMATS, convert_all, to_amount, to_code, to_date
 from spendlake.functions.text import clean_text, is_blank
-from spendlake.layouts import Dialect, Field, Layout
+from spendlake.layouts import Dialect, Field, Kind, Layout
 from spendlake.model import STUDY_PERIOD, Period
 
 REJECT_SCHEMA = StructType([StructField(name, StringType()) for name in ("source_file", "stage", "reason", "raw")])
@@ -61,17 +61,19 @@ def validate(records: DataFrame, layout: Layout) -> DataFrame:
     Write the result before splitting it with ``accepted`` and ``rejected``: each record is then parsed
     once, and ends up on exactly one side.
     """
+    by_kind = {kind: [field for field in layout.fields if field.kind is kind] for kind in Kind}
     converted = records.withColumns(
-        {_typed(field): convert(F.col(field.name), field, layout.dialect) for field in layout.fields}
+        {f"_{kind.value}": convert_all(fields, kind, layout.dialect) for kind, fields in by_kind.items() if fields}
     )
-    reason = F.coalesce("problem", *[_failure(field) for field in layout.fields if field.mandatory])
+    typed = {field: F.get(f"_{field.kind.value}", by_kind[field.kind].index(field)) for field in layout.fields}
+    reason = F.coalesce("problem", *[_failure(field, value) for field, value in typed.items() if field.mandatory])
     is_rejected = F.col("reason").isNotNull()
     return converted.withColumn("reason", reason).select(
         "source_file",
         F.when(F.col("problem").isNotNull(), "read").when(is_rejected, "conform").alias("stage"),
         "reason",
         F.when(is_rejected, F.col("raw")).alias("raw"),
-        *[F.col(_typed(field)).alias(field.name) for field in layout.fields],
+        *[value.alias(field.name) for field, value in typed.items()],
     )
 
 
@@ -83,10 +85,6 @@ def rejected(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reason").isNotNull()).select(*REJECT_SCHEMA.names)
 
 
-def _typed(field: Field) -> str:
-    return f"_typed_{field.name}"
-
-
-def _failure(field: Field) -> Column:
+def _failure(field: Field, value: Column) -> Column:
     rule = F.when(is_blank(F.col(field.name)), f"missing:{field.name}").otherwise(f"invalid:{field.name}")
-    return F.when(F.col(_typed(field)).isNull(), rule)
+    return F.when(value.isNull(), rule)

@@ -23,7 +23,6 @@ from spendlake.plans.republication import CommitmentLedger, load_expense_years,
 from spendlake.plans.warehouse import Warehouse
 from spendlake.runtime import in_parallel, materialize, scratch_path
 from spendlake.sources.dataset import Dataset
-from spendlake.sources.queries import unpacked_csv
 from spendlake.sources.relational_database import RelationalDatabase
 
 JDBC_URL_SETTING = "spark.spendlake.jdbc.url"
@@ -62,7 +61,7 @@ def load_migrate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expense records that cannot be loaded, each with its first failing rule."""
-    source = unpacked_csv(Dataset(spark, data_dir), EXPENSES.name)
+    source = Dataset(spark, data_dir).unpack_csv(EXPENSES.name)
     _, rejects = screening.quarantine(spark, source, EXPENSES, scratch_path(spark, "screened"))
     return rejects
 
@@ -133,8 +132,7 @@ def migrate_documents_incremental(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _csv_inputs(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    dataset = Dataset(spark, data_dir)
-    return dict(zip(LAYOUTS, in_parallel(lambda category: unpacked_csv(dataset, category), LAYOUTS)))
+    return dict(zip(LAYOUTS, in_parallel(Dataset(spark, data_dir).unpack_csv, LAYOUTS)))
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from spendlake.functions.delimited import is_blank_line, split_fields, unquote
+from spendlake.functions.delimited import is_blank_line, split_fields
 from spendlake.layouts import Layout
 from spendlake.operators.joins import lookup
 from spendlake.runtime import materialize
-from spendlake.sources.headers import field_positions, fits_layout, header_findings, named_fields
+from spendlake.sources.headers import field_positions, fits_layout, header_findings, with_named_fields
 from spendlake.sources.line_archive import source_file_name
 
 BAD_HEADER = "bad_header"
@@ -61,10 +61,11 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str, layout: La
     line = F.col("value")
     if layout.dialect.encoding != "UTF-8":
         line = F.decode(line.cast("binary"), layout.dialect.encoding)
+    without_last_byte = line.cast("binary").substr(F.lit(1), F.octet_length(line) - 1).cast("string")
     return text.select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("offset"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
+        F.when(line.endswith("\r"), without_last_byte).otherwise(line).alias("line"),
     )
 
 
@@ -77,26 +78,20 @@ def scan_lines(lines: DataFrame, layout: Layout) -> CsvScan:
         .when(~F.is_valid_utf8("line"), BAD_ENCODING)
         .when(F.size("fields") != len(layout.fields), FIELD_COUNT)
     )
-    records = body.withColumn("fields", split_fields(F.col("line"), layout.dialect)).select(
-        "source_file",
-        F.col("line").alias("raw"),
-        problem.alias("problem"),
-        *named_fields(F.col("fields"), F.col("positions"), layout),
-    )
+    named = with_named_fields(body.withColumn("fields", split_fields(F.col("line"), layout.dialect)), layout)
+    records = named.select("source_file", F.col("line").alias("raw"), problem.alias("problem"), *layout.names)
     return CsvScan(layout, headers, records)
 
 
 def _headers(lines: DataFrame, layout: Layout) -> DataFrame:
     """The first line of each file: the first row that a task reads from the file's first split."""
-    dialect = layout.dialect
-    names = F.transform(split_fields(F.col("header"), dialect), lambda name: unquote(name, dialect))
     header = F.min_by("line", F.when(F.col("offset") == 0, F.col("arrival")))
     n_records = F.count_if(~is_blank_line(F.col("line"))) - (~is_blank_line(header)).cast("int")
     return (
         lines.withColumn("arrival", F.monotonically_increasing_id())
         .groupBy("uri")
         .agg(header.alias("header"), n_records.alias("n_records"))
-        .withColumn("names", names)
+        .withColumn("names", split_fields(F.col("header"), layout.dialect))
         .select(
             "*",
             source_file_name(F.col("uri")).alias("source_file"),

@@ -11,6 +11,8 @@ from spendlake.layouts import EXPENSES, LAYOUTS, TENDERS, Layout
 from spendlake.metrics.recorder import METRICS_SCHEMA
 from spendlake.model import STUDY_PERIOD, Period
 from spendlake.normalize import entities
+from spendlake.runtime import scratch_path
+from spendlake.sources.line_archive import unpack_lines
 
 
 def _schema(**types: str) -> StructType:
@@ -50,6 +52,12 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def unpack_csv(self, category: str) -> str:
+        """Restore the published CSV files of one category to a new scratch folder, and return it."""
+        folder = scratch_path(self.spark, f"{category}-csv")
+        unpack_lines(self.table(f"{category}_csv"), folder)
+        return folder
+
     def extracts(self) -> dict[str, DataFrame]:
         """The typed expense and tender extracts as stored, by category."""
         return {category: self.table(category) for category in LAYOUTS}

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.functions.delimited import unquote
+from spendlake.functions.text import null_if_empty
 from spendlake.layouts import Layout
 
 
@@ -28,9 +28,8 @@ def field_positions(names: Column, layout: Layout) -> Column:
     return F.transform(F.lit(layout.names), lambda name: (F.array_position(names, name) - 1).cast("int"))
 
 
-def named_fields(fields: Column, positions: Column, layout: Layout) -> list[Column]:
-    """A record's values as one text column per field of the layout, null where a field is absent."""
-    return [
-        unquote(F.get(fields, positions[index]), layout.dialect).alias(name)
-        for index, name in enumerate(layout.names)
-    ]
+def with_named_fields(records: DataFrame, layout: Layout) -> DataFrame:
+    """From the arrays ``fields`` and ``positions``, add one text column per field; null if absent or empty."""
+    values = F.transform("positions", lambda position: null_if_empty(F.get("fields", position)))
+    named = {name: F.get("_values", index) for index, name in enumerate(layout.names)}
+    return records.withColumn("_values", values).withColumns(named).drop("_values")

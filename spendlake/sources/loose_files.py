@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.functions.delimited import is_blank_line, split_fields, split_records, unquote
+from spendlake.functions.delimited import is_blank_line, split_fields, split_records
 from spendlake.layouts import Layout
 from spendlake.sources.csv_files import FIELD_COUNT
-from spendlake.sources.headers import field_positions, fits_layout, header_findings, named_fields
+from spendlake.sources.headers import field_positions, fits_layout, header_findings, with_named_fields
 from spendlake.sources.line_archive import source_file_name
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -75,19 +75,19 @@ def split_files(files: DataFrame, layout: Layout) -> DataFrame:
     starts_blank = F.col("text").startswith("\n") | F.col("text").startswith("\r\n")
     # An empty first line is still the header, so it is padded to be found as a record.
     text = F.when(starts_blank, F.concat(F.lit(" "), "text")).otherwise(F.col("text"))
-    names = F.transform(split_fields(F.get("records", 0), dialect), lambda name: unquote(name, dialect))
     return (
         decode_files(files)
         .withColumn("records", split_records(text, dialect))
-        .withColumn("names", names)
+        .withColumn("names", split_fields(F.get("records", 0), dialect))
         .withColumns({"width": F.size("names"), "positions": field_positions(F.col("names"), layout)})
         .select("arquivo", "width", "positions", F.posexplode_outer("records").alias("number", "raw"))
         .where((F.col("number") > 0) & ~is_blank_line(F.col("raw")))
         .withColumn("fields", split_fields(F.col("raw"), dialect))
+        .transform(with_named_fields, layout)
         .select(
             F.col("arquivo").alias("source_file"),
             "raw",
             F.when(F.size("fields") != F.col("width"), FIELD_COUNT).alias("problem"),
-            *named_fields(F.col("fields"), F.col("positions"), layout),
+            *layout.names,
         )
     )

@@ -10,19 +10,11 @@ from spendlake.runtime import in_parallel, materialize, scratch_path
 from spendlake.sources import loose_files
 from spendlake.sources.csv_files import scan_csv
 from spendlake.sources.dataset import Dataset
-from spendlake.sources.line_archive import unpack_lines
-
-
-def unpacked_csv(dataset: Dataset, category: str) -> str:
-    """Restore the dataset's published CSV files of one category to a new folder, and return it."""
-    folder = scratch_path(dataset.spark, f"{category}-csv")
-    unpack_lines(dataset.table(f"{category}_csv"), folder)
-    return folder
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published expense files as text columns. Files with a wrong header go to a report."""
-    scan = scan_csv(spark, unpacked_csv(Dataset(spark, data_dir), EXPENSES.name), EXPENSES)
+    scan = scan_csv(spark, Dataset(spark, data_dir).unpack_csv(EXPENSES.name), EXPENSES)
     scan.refused_files().write.json(scratch_path(spark, "refused-files"))
     return scan.rows().withColumnRenamed("source_file", "arquivo")
 

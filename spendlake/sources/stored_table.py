@@ -134,7 +134,8 @@ class StoredTable:
 
     def read_folders(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return self.spark.range(0).select().where(F.lit(False)).to(self.schema)
+            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
+            return self.spark.range(0).selectExpr(*nulls).where("false")
         reader = self.spark.read.format(self.file_format).options(**_READ_OPTIONS[self.file_format])
         if self.partition_by:
             reader = reader.option("basePath", f"{self.path}/data")
