@@ -77,8 +77,10 @@ def account(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def migrate(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Migrate the entity tables to JSON Lines collections."""
-    collections = migration.migrate(Warehouse(spark, args.source), args.target)
+    """Migrate the entity tables, from a warehouse folder or a JDBC URL, to JSON Lines collections."""
+    from_database = args.source.startswith("jdbc:")
+    source = _database(spark, args.source, args) if from_database else Warehouse(spark, args.source)
+    collections = migration.migrate(source.scan(), args.target)
     return summaries.collection_summary(collections).orderBy("collection")
 
 
@@ -89,9 +91,7 @@ def run_all(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def to_database(spark: SparkSession, args: Arguments) -> DataFrame:
     """Copy the entity tables to the empty relational database at a JDBC URL."""
-    properties = json.loads(args.properties.read_text()) if args.properties else {}
-    database = RelationalDatabase(spark, args.target, properties, args.connections)
-    return load_database(Warehouse(spark, args.source).scan(), database).orderBy("entity")
+    return load_database(Warehouse(spark, args.source).scan(), _database(spark, args.target, args)).orderBy("entity")
 
 
 def to_document_database(spark: SparkSession, args: Arguments) -> None:
@@ -135,11 +135,10 @@ def build_parser() -> argparse.ArgumentParser:
     loading.add_argument("--encoding", choices=["UTF-8", "ISO-8859-1"], default="UTF-8")
     command(load_years, "source", "target", has_period=True)
     command(account, "expenses", "tenders", has_period=True)
-    command(migrate, "source", "target")
     command(run_all, "expenses", "tenders", "target", has_period=True)
-    copying = command(to_database, "source", "target")
-    copying.add_argument("--properties", type=Path, help="a JSON file with JDBC properties such as the password")
-    copying.add_argument("--connections", type=int, default=RelationalDatabase.connections)
+    for copying in (command(migrate, "source", "target"), command(to_database, "source", "target")):
+        copying.add_argument("--properties", type=Path, help="a JSON file with JDBC properties such as the password")
+        copying.add_argument("--connections", type=int, default=RelationalDatabase.connections)
     command(to_document_database, "source", "target", "database")
     command(ingest, "source", "target", has_period=True)
     command(metrics, "table")
@@ -169,3 +168,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _inputs(args: Arguments) -> dict[str, str]:
     return {EXPENSES.name: args.expenses, TENDERS.name: args.tenders}
+
+
+def _database(spark: SparkSession, url: str, args: Arguments) -> RelationalDatabase:
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    return RelationalDatabase(spark, url, properties, args.connections)

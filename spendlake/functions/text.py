@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # What the extracts treat as white space: space, tab, CR, LF and no-break space.
 WHITE_SPACE = " \t\r\n\N{NO-BREAK SPACE}"
 
-# Every character that decomposes to a plain Latin letter lies below this code point.
+# The accented Latin letters and their combining marks all lie below this code point.
 _END_OF_LATIN = 0x2200
 
 
@@ -45,14 +45,12 @@ def clean_text(text: Column) -> Column:
 
 def fold(text: Column) -> Column:
     """Reduce text to unaccented upper-case words, so that spellings of one name compare equal."""
-    plain = F.translate(F.regexp_replace(text, r"\p{M}", ""), *_plain_capitals())
-    return F.trim(F.regexp_replace(plain, "[^A-Z0-9]+", " "))
+    return F.array_join(F.regexp_extract_all(_unaccented_upper(text), F.lit("[A-Z0-9]++"), 0), " ")
 
 
 def words(text: Column, min_length: int = 3) -> Column:
     """The folded words of a text in order, without numbers and short words; empty for null."""
-    folded = fold(F.coalesce(text, F.lit("")))
-    return F.regexp_extract_all(folded, F.lit(f"[A-Z]{{{min_length},}}"), 0)
+    return F.regexp_extract_all(_unaccented_upper(F.coalesce(text, F.lit(""))), F.lit(f"[A-Z]{{{min_length},}}+"), 0)
 
 
 def trigrams(text: Column) -> Column:
@@ -60,9 +58,15 @@ def trigrams(text: Column) -> Column:
     return F.sort_array(F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))"), 1)))
 
 
+def _unaccented_upper(text: Column) -> Column:
+    return F.translate(text, *_folding_table())
+
+
 @cache
-def _plain_capitals() -> tuple[str, str]:
-    """Each accented or lower-case Latin letter, and the capital A-Z that it is built on."""
-    bases = {char: unicodedata.normalize("NFD", char)[0].upper() for char in map(chr, range(_END_OF_LATIN))}
-    table = {char: base for char, base in bases.items() if base != char and re.fullmatch("[A-Z]", base)}
-    return "".join(table), "".join(table.values())
+def _folding_table() -> tuple[str, str]:
+    """Each accented or lower-case Latin letter and its capital A-Z, then the combining marks, which have none."""
+    characters = [chr(code) for code in range(_END_OF_LATIN)]
+    bases = {char: unicodedata.normalize("NFD", char)[0].upper() for char in characters}
+    letters = {char: base for char, base in bases.items() if base != char and re.fullmatch("[A-Z]", base)}
+    marks = [char for char in characters if unicodedata.name(char, "").startswith("COMBINING")]
+    return "".join([*letters, *marks]), "".join(letters.values())

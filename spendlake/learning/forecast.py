@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlake.functions.keys import null_free
@@ -11,7 +11,7 @@ from spendlake.model import Period
 from spendlake.runtime import materialize
 
 # A municipality's own pattern and the pooled one weigh the same at this many commitments a month.
-EVEN_TRUST_AT = 400
+EVEN_TRUST_AT = 50
 # The part of the observed yearly growth that is expected to go on.
 GROWTH_DAMPING = 0.5
 
@@ -19,10 +19,10 @@ GROWTH_DAMPING = 0.5
 def forecast_next_year(commitments: DataFrame, history: Period) -> DataFrame:
     """The ``forecast`` and the ``actual`` total of each month of the year after ``history``.
 
-    A forecast is the municipality's average month, times a seasonal index, times damped growth. Single
-    months are noisy, so index and growth are blended with their medians over all municipalities, the more
-    the smaller the municipality. Everything after the first aggregate has one row per municipality and
-    month, and nothing dated after ``history`` enters the model.
+    A forecast is the municipality's median month, times a seasonal index, times damped growth. A few large
+    amounts can swamp a month, so index and growth are read from the number of commitments, and are blended
+    with their medians over all municipalities, the more the smaller the municipality. After the first
+    aggregate there is one row per municipality and month. Nothing dated after ``history`` enters the model.
     """
     target = Period(history.last + 1, history.last + 1)
     dated = Period(history.first, target.last).has_date("data_empenho")
@@ -43,22 +43,27 @@ def _extrapolate(sums: DataFrame, history: Period) -> DataFrame:
     """One ``forecast`` per municipality and calendar ``month``."""
     months = sums.select("cod_municipio").distinct().withColumn("month_start", F.explode(history.months()))
     centre = (history.first + history.last) / 2
-    own = Window.partitionBy("cod_municipio")
-    relative, offset = F.col("relative"), F.year("month_start") - centre
-    series = (
-        months.join(sums, ["cod_municipio", "month_start"], "left")
-        .withColumn("amount", F.greatest("actual", F.lit(0)))
-        .withColumns({"level": F.avg("amount").over(own), "volume": F.sum("count").over(own) / F.count("*").over(own)})
-        .withColumn("relative", ratio(F.col("amount"), F.col("level")))
-        .withColumn("growth", ratio(F.sum(relative * offset).over(own), F.sum(offset * offset).over(own)))
-        .groupBy("cod_municipio", "level", "volume", "growth", F.month("month_start").alias("month"))
-        .agg(F.avg(relative).alias("season"))
-    )
+    own, offset = Window.partitionBy("cod_municipio"), F.year("month_start") - centre
+    relative = F.col("count") / F.col("volume")
     trust = F.col("volume") / (F.col("volume") + EVEN_TRUST_AT)
 
-    def blended(name: str):
+    def blended(name: str) -> Column:
         return trust * F.col(name) + (1 - trust) * F.median(name).over(Window.partitionBy("month"))
 
-    years_of_growth = history.last - centre + GROWTH_DAMPING
-    forecast = F.col("level") * blended("season") * (1 + blended("growth") * years_of_growth)
-    return series.select("cod_municipio", "month", F.round(F.greatest(forecast, F.lit(0.0)), 2).alias("forecast"))
+    def shape(years_from_centre: Column | float) -> Column:
+        return F.col("season") * (1 + F.col("growth") * years_from_centre)
+
+    forecast = F.median(ratio(F.col("amount"), shape(offset))).over(own) * shape(history.last - centre + GROWTH_DAMPING)
+    return (
+        months.join(sums, ["cod_municipio", "month_start"], "left")
+        .fillna(0, ["count"])
+        .withColumns({"month": F.month("month_start"), "amount": F.greatest("actual", F.lit(0))})
+        .withColumn("volume", F.avg("count").over(own))
+        .withColumn("season", F.avg(relative).over(Window.partitionBy("cod_municipio", "month")))
+        .withColumn("growth", ratio(F.sum(relative * offset).over(own), F.sum(offset * offset).over(own)))
+        .fillna(0, ["growth"])
+        .withColumns({"season": blended("season"), "growth": blended("growth")})
+        .withColumn("forecast", F.round(F.greatest(forecast, F.lit(0.0)), 2))
+        .where(F.year("month_start") == history.last)
+        .select("cod_municipio", "month", "forecast")
+    )

@@ -23,7 +23,7 @@ def load_migrate_report(
     """Fill ``tables``, ``documents`` and ``report`` under ``target``, in turn, and return the report."""
     warehouse = Warehouse(spark, f"{target}/tables")
     RelationalLoad(inputs, warehouse, period).run()
-    collections = migrate(warehouse, f"{target}/documents")
+    collections = migrate(warehouse.scan(), f"{target}/documents")
     rows = spending_in_both_stores(warehouse.table(COMMITMENT).read(), collections)
     report = StoredTable(spark, f"{target}/report", rows.schema)
     report.replace(rows)

@@ -10,23 +10,24 @@ from pyspark.sql import functions as F
 from spendlake.documents import shapes
 from spendlake.documents.store import collection
 from spendlake.model import COMMITMENT, ENTITIES, TENDER, Entity
-from spendlake.plans.warehouse import Warehouse
 from spendlake.quality.integrity import require_same_rows
 from spendlake.runtime import in_parallel
 from spendlake.sources.document_database import DocumentDatabase
 from spendlake.sources.stored_table import Draft, StoredTable
 
 
-def migrate(warehouse: Warehouse, target: str, limit: int = shapes.MAX_NESTED_COMMITMENTS) -> dict[str, DataFrame]:
+def migrate(
+    tables: Mapping[str, DataFrame], target: str, limit: int = shapes.MAX_NESTED_COMMITMENTS
+) -> dict[str, DataFrame]:
     """Write one JSON Lines collection per table under ``target``, and return them as read back.
 
-    No collection is published until all ten have been reconciled with their tables. A tender with more
-    than ``limit`` commitments fails the migration.
+    ``tables`` is the ``scan()`` of a warehouse or of a relational database. No collection is published until
+    all ten have been reconciled with their tables. A tender with over ``limit`` commitments fails the job.
     """
-    tables = warehouse.scan()
 
     def reconciled_draft(entity: Entity) -> Draft:
-        stored = collection(warehouse.spark, f"{target}/{entity.name}", shapes.document_schema(entity))
+        spark = tables[entity.name].sparkSession
+        stored = collection(spark, f"{target}/{entity.name}", shapes.document_schema(entity))
         draft = stored.draft(shapes.entity_documents(entity, tables, limit))
         reconcile_documents(entity, draft.read(), tables)
         return draft

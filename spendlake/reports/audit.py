@@ -79,16 +79,25 @@ def monetary_unit_sample(
     Each year's positive amounts are laid end to end in key order. A commitment is chosen if it covers a
     selection point: ``start``, or ``start`` plus a multiple of ``interval``.
     """
-    if interval <= 0:
-        raise ValueError("the sampling interval must be positive")
+    start_cents, interval_cents = int(start * 100), int(interval * 100)
+    if interval_cents < 1:
+        raise ValueError("the sampling interval must be at least one cent")
 
-    def points_up_to(position: Column) -> Column:
-        return F.when(position >= start, F.call_function("div", position - start, F.lit(interval)) + 1).otherwise(0)
+    def points_up_to(position: str) -> Column:
+        cents = F.col(position)
+        # Dividing decimals is slow, and needed only beyond the range of a long.
+        whole = [F.call_function("div", value, F.lit(interval_cents)) for value in (cents.try_cast("long"), cents)]
+        return F.when(cents >= 0, F.coalesce(*whole) + 1).otherwise(0)
 
-    amount, running = F.col("valor_empenhado"), F.col("running_total")
+    amount, running = F.col("valor_empenhado"), F.col("running")
     population = commitments.where(amount > 0).select(*COMMITMENT.key, amount)
     return (
-        with_running_sum(population, ["ano"], ["cod_ug", "num_empenho"], amount, "running_total")
-        .withColumns({"running_total": running.cast(TOTAL), "n_hits": points_up_to(running) - points_up_to(running - amount)})
+        with_running_sum(population, ["ano"], ["cod_ug", "num_empenho"], amount, "running")
+        .withColumns({"end": running * 100 - start_cents, "begin": (running - amount) * 100 - start_cents})
+        .select(
+            *population.columns,
+            running.cast(TOTAL).alias("running_total"),
+            (points_up_to("end") - points_up_to("begin")).alias("n_hits"),
+        )
         .where(F.col("n_hits") > 0)
     )

@@ -10,6 +10,7 @@ from spendlake.functions.numbers import TOTAL, as_total, best_by, ratio, total
 from spendlake.model import COMMITMENT, PUBLIC_WORK, STUDY_PERIOD, Period
 from spendlake.operators.joins import lookup
 from spendlake.operators.totals import subtotals
+from spendlake.runtime import materialize
 
 BUDGET_HIERARCHY = ("ano", "cod_ug", "cod_uo", "cod_programa", "cod_acao")
 
@@ -36,7 +37,7 @@ def by_municipality_year(commitments: DataFrame, units: DataFrame, municipalitie
 def budget_rollup(commitments: DataFrame) -> DataFrame:
     """Totals at each ``depth`` of the budget hierarchy, with each node's share of the one above it."""
     depth = F.col("depth")
-    leaves = commitments.groupBy(*BUDGET_HIERARCHY).agg(*count_and_total())
+    leaves = materialize(commitments.groupBy(*BUDGET_HIERARCHY).agg(*count_and_total()), "budget-leaves")
     measures = [F.sum("n_empenhos").alias("n_empenhos"), total("total_empenhado").alias("total_empenhado")]
     nodes = subtotals(leaves, BUDGET_HIERARCHY, measures).withColumn("depth", len(BUDGET_HIERARCHY) - F.col("level"))
 

@@ -85,9 +85,9 @@ def commonest_names(expenses: DataFrame, group: list[str], min_length: int = 1)
     Copies of a record count once, and ties go to the smallest name. Each spelling is folded only once.
     """
     spellings = expenses.groupBy(*group, "nome_fornecedor").agg(F.count_distinct("id_registro").alias("n_records"))
-    folded = fold(F.col("nome_fornecedor"))
     return (
-        spellings.groupBy(*group, F.when(F.length(folded) >= min_length, folded).alias("nome"))
+        spellings.withColumn("folded", fold(F.col("nome_fornecedor")))
+        .groupBy(*group, F.when(F.length("folded") >= min_length, F.col("folded")).alias("nome"))
         .agg(F.sum("n_records").alias("n_records"))
         .groupBy(*group)
         .agg(best_by("nome", F.col("n_records")).alias("nome"))

@@ -12,6 +12,10 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_spec(name: str) -> bool:
+    return name in _FILES
+
+
 def spec_sql(name: str) -> str:
     """One self-contained DuckDB statement over views named like the dataset's tables."""
     steps = ",\n".join(f"{step} AS (\n{text})" for step, text in _with_prerequisites(name).items())

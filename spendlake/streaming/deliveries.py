@@ -6,7 +6,6 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from spendlake.layouts import EXPENSES
 from spendlake.operators.sets import label_rows, stack
@@ -26,6 +25,7 @@ class Deliveries(StreamJob):
     more than ``late_after_days`` after the day of its commitment.
     """
 
+    columns = ("id_registro", "recebido_em", "cod_ug", "data_empenho")
     # Sessions are merged before the shuffle too, so a very large unit sends few rows into it.
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
@@ -54,7 +54,7 @@ class Deliveries(StreamJob):
             .where(F.col("cod_ug").isNotNull())
             .select("id_registro", "cod_ug", "recebido_em", (days_after > self.late_after_days).alias("late"))
         )
-        ticks = self.watch(f"{self.folder}/clock/*.parquet", StructType().add("recebido_em", "timestamp"))
+        ticks = self.spark.readStream.schema("recebido_em timestamp").parquet(f"{self.folder}/clock/*.parquet")
         return (
             stack([records, ticks])
             .withWatermark("recebido_em", self.disorder)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any, ClassVar
 
@@ -22,6 +22,7 @@ class StreamJob(ABC):
     the id of its latest batch, so ``is_due`` tells which tables still lack it.
     """
 
+    columns: ClassVar[Sequence[str]] = ()
     output_mode: ClassVar[str] = "append"
     settings: ClassVar[Mapping[str, str]] = {}
 
@@ -53,8 +54,8 @@ class StreamJob(ABC):
         self.start(availableNow=True).awaitTermination()
 
     def watch(self, inbox: str, schema: StructType) -> DataFrame:
-        """The Parquet files that arrive in a folder, as a stream."""
-        return self.spark.readStream.schema(schema).parquet(inbox)
+        """The job's ``columns`` of the Parquet files that arrive in a folder, as a stream."""
+        return self.spark.readStream.schema(StructType([schema[name] for name in self.columns])).parquet(inbox)
 
     def stored(self, name: str, schema: StructType | str, partition_by: str | None = None) -> StoredTable:
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

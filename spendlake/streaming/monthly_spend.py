@@ -28,18 +28,20 @@ class MonthlySpend(StreamJob):
     difference between the new versions and those that they replace.
     """
 
+    columns = (*_KEY, *_VALUES)
+
     def __init__(self, spark: SparkSession, inbox: str, folder: str, period: Period = STUDY_PERIOD):
         super().__init__(spark, folder)
         self.inbox = inbox
         self.period = period
         received = received_schema(EXPENSES)
-        self.versions = self.stored("versions", StructType([received[name] for name in _KEY + _VALUES]), "ano")
+        self.versions = self.stored("versions", StructType([received[name] for name in self.columns]), "ano")
         self.totals = self.stored(
             "totals", "cod_municipio string, month_start date, n_empenhos long, total_empenhado decimal(38,2)"
         )
 
     def stream(self) -> DataFrame:
-        return self.watch(self.inbox, received_schema(EXPENSES)).select(*_KEY, *_VALUES)
+        return self.watch(self.inbox, received_schema(EXPENSES))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not is_due(self.versions, batch_id):

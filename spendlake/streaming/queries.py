@@ -12,7 +12,7 @@ from spendlake.sources.line_archive import unpack_lines
 from spendlake.streaming.csv_ingest import CsvIngest
 from spendlake.streaming.deliveries import Deliveries
 from spendlake.streaming.monthly_spend import MonthlySpend
-from spendlake.streaming.replay import BATCHES, replay
+from spendlake.streaming.replay import BATCHES, Job, replay
 from spendlake.streaming.stage_health import StageHealth
 from spendlake.streaming.supplier_dimension import SupplierDimension
 from spendlake.streaming.tender_match import TenderMatch
@@ -30,30 +30,24 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals per municipality, kept current while corrections stream in."""
-    inbox, folder = scratch_path(spark, "inbox"), scratch_path(spark, "monthly-spend")
-    feeds = {inbox: Dataset(spark, data_dir).table("despesas")}
-    return replay(lambda: MonthlySpend(spark, inbox, folder), feeds, "recebido_em").totals.read()
+    return _replay_table(MonthlySpend, Dataset(spark, data_dir).table("despesas"), "recebido_em").totals.read()
 
 
 def stream_supplier_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplier table, kept current from both streams."""
-    (inboxes, feeds), folder = _both_extracts(spark, data_dir), scratch_path(spark, "supplier-dimension")
-    return replay(lambda: SupplierDimension(spark, inboxes, folder), feeds, "recebido_em").suppliers()
+    return _replay_extracts(SupplierDimension, Dataset(spark, data_dir)).suppliers()
 
 
 def stream_tender_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each expense record that names a tender, the tender records received around the same time."""
-    (inboxes, feeds), folder = _both_extracts(spark, data_dir), scratch_path(spark, "tender-match")
-    job = replay(lambda: TenderMatch(spark, inboxes, folder), feeds, "recebido_em")
+    job = _replay_extracts(TenderMatch, Dataset(spark, data_dir))
     job.flush()
     return job.outcomes.read()
 
 
 def stream_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each managing unit's deliveries of expense records, with the late records in each."""
-    inbox, folder = scratch_path(spark, "inbox"), scratch_path(spark, "deliveries")
-    feeds = {inbox: Dataset(spark, data_dir).table("despesas")}
-    job = replay(lambda: Deliveries(spark, inbox, folder), feeds, "recebido_em")
+    job = _replay_table(Deliveries, Dataset(spark, data_dir).table("despesas"), "recebido_em")
     job.advance_clock()
     job.catch_up()
     return job.deliveries.read()
@@ -61,12 +55,17 @@ def stream_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_stage_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, failures and volume per load stage over sliding four-week windows."""
-    inbox, folder = scratch_path(spark, "inbox"), scratch_path(spark, "stage-health")
-    feeds = {inbox: Dataset(spark, data_dir).table("metricas_etl")}
-    return replay(lambda: StageHealth(spark, inbox, folder), feeds, "started_at").summary.read()
+    return _replay_table(StageHealth, Dataset(spark, data_dir).table("metricas_etl"), "started_at").summary.read()
 
 
-def _both_extracts(spark: SparkSession, data_dir: str) -> tuple[dict[str, str], dict[str, DataFrame]]:
-    """A new inbox per category, and the rows to deliver to each inbox."""
-    inboxes = {category: scratch_path(spark, "inbox") for category in LAYOUTS}
-    return inboxes, {inboxes[category]: rows for category, rows in Dataset(spark, data_dir).extracts().items()}
+def _replay_table(job_type: type[Job], rows: DataFrame, time_column: str) -> Job:
+    spark = rows.sparkSession
+    inbox, folder = scratch_path(spark, "inbox"), scratch_path(spark, "stream")
+    return replay(lambda: job_type(spark, inbox, folder), {inbox: rows.select(*job_type.columns)}, time_column)
+
+
+def _replay_extracts(job_type: type[Job], dataset: Dataset) -> Job:
+    spark = dataset.spark
+    inboxes, folder = {category: scratch_path(spark, "inbox") for category in LAYOUTS}, scratch_path(spark, "stream")
+    feeds = {inboxes[category]: rows.select(*job_type.columns) for category, rows in dataset.extracts().items()}
+    return replay(lambda: job_type(spark, inboxes, folder), feeds, "recebido_em")

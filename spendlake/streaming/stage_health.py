@@ -20,6 +20,7 @@ class StageHealth(StreamJob):
     There is no watermark, so an attempt counts however late it is logged, and only once.
     """
 
+    columns = (*ATTEMPT_KEY, "seconds", "rows_out", "status")
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, weeks: int = 4):

@@ -22,6 +22,8 @@ class SupplierDimension(StreamJob):
     The table is stored in ``buckets`` by tax id, and a batch rewrites only those that it touches.
     """
 
+    columns = ("recebido_em", "ano", "doc_fornecedor", "nome_fornecedor")
+
     def __init__(
         self,
         spark: SparkSession,

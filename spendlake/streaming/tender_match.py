@@ -29,6 +29,8 @@ class TenderMatch(StreamJob):
     every bid in it, within one task.
     """
 
+    columns = ("id_registro", "recebido_em", *_KEY)
+
     def __init__(
         self,
         spark: SparkSession,

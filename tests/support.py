@@ -4,11 +4,20 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
+from contextlib import redirect_stdout
+from datetime import datetime, timezone
+from io import StringIO
+from pathlib import Path
 from typing import Any
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from spendlake.layouts import Kind, Layout
 from spendlake.sources.dataset import SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP WITH TIME ZONE": "timestamp"}
@@ -26,6 +35,45 @@ def sql_rows(folder: str, sql: str) -> list[tuple]:
     return connect(folder).sql(sql).fetchall()
 
 
+def frame(spark: SparkSession, schema: StructType | str, rows) -> DataFrame:
+    """A small frame from tuples, or from dicts whose missing columns are null."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def record(number: int, **values: Any) -> dict:
+    """A made-up expense or tender record of 2024 with a complete key."""
+    received = datetime(2024, 6, 1, tzinfo=timezone.utc)
+    defaults = {"arquivo": "a.csv", "recebido_em": received, "ano": 2024, "cod_ug": "u", "num_empenho": str(number)}
+    return {"id_registro": number, **defaults, **values}
+
+
+def csv_line(layout: Layout, **values: str) -> str:
+    """A made-up, valid CSV record of 2024, with some fields replaced."""
+    valid = {Kind.TEXT: "t", Kind.CODE: "1", Kind.YEAR: "2024", Kind.DATE: "01/02/2024", Kind.AMOUNT: "10,00"}
+    return ";".join(values.get(field.name, valid[field.kind]) for field in layout.fields)
+
+
+def write_csv(path: Path, layout: Layout, lines: list[str]) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("\n".join([";".join(layout.names), *lines]), encoding="utf-8")
+
+
+def final_plan(df: DataFrame) -> str:
+    """Run the frame and return the plan that adaptive execution ended with."""
+    df.collect()
+    with redirect_stdout(StringIO()) as output:
+        df.explain()
+    return output.getvalue().split("== Initial Plan ==")[0]
+
+
+def plain_fold(text: str | None) -> str:
+    """Folding as one would write it without Spark."""
+    unaccented = "".join(char for char in unicodedata.normalize("NFD", text or "") if not unicodedata.combining(char))
+    return re.sub("[^A-Z0-9]+", " ", unaccented.upper()).strip()
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     """All rows as plain tuples, in a fixed order. Timestamps are in UTC."""
     return _ordered(tuple(row.values()) for row in df.toArrow().to_pylist())
