@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.errors import NothingToLearnError
 from spendlake.functions.numbers import amount_band
 from spendlake.functions.text import words
+from spendlake.learning.vocabulary import fit_vectorizer
 from spendlake.model import COMMITMENT
 
-HASHED_TERMS = 2**15
+VOCABULARY_SIZE = 10_000
 
 
 def with_terms(commitments: DataFrame) -> DataFrame:
@@ -31,14 +31,12 @@ def with_terms(commitments: DataFrame) -> DataFrame:
 def train(examples: DataFrame, model_path: str) -> None:
     """Fit naive Bayes to the labelled rows of ``with_terms`` and save it to a new folder.
 
-    The model is a table of counts of fixed size. It takes one pass, and is the same under any partitioning.
+    The model is a table of counts of bounded size, and is the same under any partitioning.
     """
     labelled = examples.where(F.col("natureza").isNotNull())
-    if labelled.isEmpty():
-        raise NothingToLearnError("no training commitment has an expense nature")
     stages = [
         StringIndexer(inputCol="natureza", outputCol="label", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True),
+        fit_vectorizer(labelled, "terms", VOCABULARY_SIZE),
         NaiveBayes(smoothing=0.1),
     ]
     Pipeline(stages=stages).fit(labelled).save(model_path)

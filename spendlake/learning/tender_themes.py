@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.errors import NothingToLearnError
 from spendlake.functions.text import words
+from spendlake.learning.vocabulary import fit_vectorizer
 from spendlake.model import BID_KEY, TENDER
 from spendlake.operators.joins import lookup
 from spendlake.runtime import materialize_observing
@@ -33,8 +33,8 @@ def tender_themes(tenders: DataFrame, bids: DataFrame, n_themes: int = 10, seed:
     """
     objects = tenders.select(*TENDER.key, F.array_distinct(words(F.col("objeto"))).alias("words"))
     objects, n_objects = materialize_observing(objects, "objects", F.count("*"))
-    vocabulary = _vocabulary(objects, n_objects)
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
+    vectorizer = fit_vectorizer(objects, "words", VOCABULARY_SIZE, keep=_is_telling(n_objects))
+    vocabulary = vectorizer.vocabulary
 
     pools, n_pools = materialize_observing(_pools(objects, bids, vocabulary), "pools", F.count("*"))
     laid_out = pools.repartition(n_pools // POOLS_PER_PARTITION + 8, "pool").sortWithinPartitions("pool")
@@ -72,15 +72,10 @@ def tender_themes(tenders: DataFrame, bids: DataFrame, n_themes: int = 10, seed:
     )
 
 
-def _vocabulary(objects: DataFrame, n_objects: int) -> list[str]:
-    """The commonest words that are neither stop words nor boilerplate."""
+def _is_telling(n_objects: int) -> Column:
+    """Whether a ``term`` with its ``count`` is neither a stop word nor boilerplate."""
     stop_words = words(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese"))))
-    counts = objects.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = (F.col("count") <= max(1, BOILERPLATE_SHARE * n_objects)) & ~F.array_contains(stop_words, F.col("word"))
-    vocabulary = [row.word for row in counts.where(telling).orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
-    if not vocabulary:
-        raise NothingToLearnError("the tenders' objects have no words that tell them apart")
-    return vocabulary
+    return (F.col("count") <= max(1, BOILERPLATE_SHARE * n_objects)) & ~F.array_contains(stop_words, F.col("term"))
 
 
 def _pools(objects: DataFrame, bids: DataFrame, vocabulary: list[str]) -> DataFrame:

@@ -1,0 +1,24 @@
+"""Vocabularies of bounded size for the text models."""
+
+from __future__ import annotations
+
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from spendlake.errors import NothingToLearnError
+
+
+def fit_vectorizer(documents: DataFrame, column: str, size: int, keep: Column | None = None) -> CountVectorizerModel:
+    """A vectorizer from an array ``column`` to ``features``, over its ``size`` commonest terms.
+
+    ``keep`` may select terms by ``term`` and ``count``. Ties are broken by the term itself, so the
+    vocabulary does not depend on how the documents are partitioned.
+    """
+    counts = documents.select(F.explode(column).alias("term")).groupBy("term").count()
+    if keep is not None:
+        counts = counts.where(keep)
+    vocabulary = [row.term for row in counts.orderBy(F.desc("count"), "term").take(size)]
+    if not vocabulary:
+        raise NothingToLearnError("there are no examples with terms to learn from")
+    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol=column, outputCol="features")

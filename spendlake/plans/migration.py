@@ -24,15 +24,15 @@ def migrate(
     ``tables`` is the ``scan()`` of a warehouse or of a relational database. No collection is published until
     all ten have been reconciled with their tables. A tender with over ``limit`` commitments fails the job.
     """
+    spark = tables[COMMITMENT.name].sparkSession
 
     def reconciled_draft(entity: Entity) -> Draft:
-        spark = tables[entity.name].sparkSession
         stored = collection(spark, f"{target}/{entity.name}", shapes.document_schema(entity))
         draft = stored.draft(shapes.entity_documents(entity, tables, limit))
         reconcile_documents(entity, draft.read(), tables)
         return draft
 
-    drafts = dict(zip(ENTITIES, in_parallel(reconciled_draft, ENTITIES.values())))
+    drafts = dict(zip(ENTITIES, in_parallel(spark, reconciled_draft, ENTITIES.values())))
     for draft in drafts.values():
         draft.replace_table()
     return {name: draft.read() for name, draft in drafts.items()}
@@ -59,4 +59,4 @@ def load_document_database(spark: SparkSession, source: str, database: DocumentD
     """
     collections = {name: StoredTable.open(spark, f"{source}/{name}").read() for name in ENTITIES}
     for step in (database.check_sizes, database.replace_documents):
-        in_parallel(lambda name: step(name, collections[name]), collections)
+        in_parallel(spark, lambda name: step(name, collections[name]), collections)

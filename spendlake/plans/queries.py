@@ -79,6 +79,11 @@ def load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.yearly_summary(warehouse.scan()).drop("n_unlinked")
 
 
+def relational_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ten entities, and read the commitment table back with its own and its parents' ids."""
+    return _stored_entities(spark, data_dir).scan()[COMMITMENT.name]
+
+
 def upsert_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the commitments and merge in the republished ones; what happened to each."""
     dataset, ledger = Dataset(spark, data_dir), CommitmentLedger(spark, scratch_path(spark, "ledger"))
@@ -132,7 +137,7 @@ def migrate_documents_incremental(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _csv_inputs(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    return dict(zip(LAYOUTS, in_parallel(Dataset(spark, data_dir).unpack_csv, LAYOUTS)))
+    return dict(zip(LAYOUTS, in_parallel(spark, Dataset(spark, data_dir).unpack_csv, LAYOUTS)))
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:

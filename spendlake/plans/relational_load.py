@@ -48,22 +48,22 @@ class RelationalLoad:
         return StoredTable(self.warehouse.spark, f"{self.warehouse.path}/staging_{category}", schema)
 
     def run(self) -> None:
-        attempt = self._begin_attempt()
+        spark, attempt = self.warehouse.spark, self._begin_attempt()
         self.warehouse.create_tables()
 
         def is_due(table: StoredTable) -> bool:
             return table.notes.get("load") != attempt["load"]
 
-        with temporary_scratch(self.warehouse.spark):
+        with temporary_scratch(spark):
             categories = [category for category in self.layouts if is_due(self.staging(category))]
-            in_parallel(lambda category: self._stage(category, attempt), categories)
+            in_parallel(spark, lambda category: self._stage(category, attempt), categories)
             staged = {category: self.staging(category).read() for category in self.layouts}
             if is_due(self.rejects):
                 self.rejects.replace(stack(map(rejected, staged.values())), attempt)
             extracts = {category: accepted(records) for category, records in staged.items()}
             due = [entity for entity in ENTITIES.values() if is_due(self.warehouse.table(entity))]
             for wave in parents_first(due):
-                in_parallel(lambda entity: self._load_entity(entity, extracts, attempt), wave)
+                in_parallel(spark, lambda entity: self._load_entity(entity, extracts, attempt), wave)
         self.warehouse.journal.annotate({**attempt, "finished": True})
 
     def _begin_attempt(self) -> Notes:

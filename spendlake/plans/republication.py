@@ -46,7 +46,7 @@ def load_expense_years(warehouse: Warehouse, expenses: DataFrame, period: Period
             table.replace(as_table_rows(entity, members, {}))
 
     for wave in parents_first(ENTITIES[name] for name in incoming):
-        in_parallel(load, wave)
+        in_parallel(warehouse.spark, load, wave)
 
 
 @dataclass(frozen=True)

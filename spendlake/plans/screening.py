@@ -31,7 +31,7 @@ def quarantine(spark: SparkSession, source: str, layout: Layout, target: str) ->
         validated = materialize(validate(scan.records, layout), "validated")
         sides = {"accepted": accepted(validated), "quarantine": rejected(validated)}
         tables = {name: StoredTable(spark, f"{target}/{name}", rows.schema) for name, rows in sides.items()}
-        good, bad = in_parallel(lambda name: tables[name].draft(sides[name]), sides)
+        good, bad = in_parallel(spark, lambda name: tables[name].draft(sides[name]), sides)
         n_read = scan.count_records()
     if good.n_rows + bad.n_rows != n_read:
         raise IntegrityError(f"read {n_read} records, but accepted {good.n_rows} and rejected {bad.n_rows}")
@@ -50,7 +50,7 @@ def account_for_records(spark: SparkSession, inputs: Mapping[str, str], period:
         needed = validated.select("stage", "reason", *dict.fromkeys(("ano", *fact.key, *fact.precedence)))
         return _fates(materialize(needed, "validated"), fact, period)
 
-    fates = stack_labelled(dict(zip(inputs, in_parallel(fates_of, inputs))), "categoria")
+    fates = stack_labelled(dict(zip(inputs, in_parallel(spark, fates_of, inputs))), "categoria")
     zeros = [
         {"categoria": category, "fate": fate, "n_records": 0}
         for category in inputs

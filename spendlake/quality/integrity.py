@@ -43,6 +43,23 @@ def key_problems(records: DataFrame, key: Sequence[str], compared: Sequence[str]
     )
 
 
+def disagreements(records: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per complete key and column in which its records have different non-null values.
+
+    ``lowest`` and ``highest`` are given as text. Comparing these two needs no distinct count.
+    """
+    ranges = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.min(name).cast("string").alias("lowest"),
+            F.max(name).cast("string").alias("highest"),
+        )
+        for name in columns
+    ]
+    per_key = records.where(null_free(key)).groupBy(*key).agg(F.array(*ranges).alias("ranges"))
+    return per_key.select(*key, F.inline("ranges")).where(F.col("lowest") != F.col("highest"))
+
+
 def orphans(child: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
     """The child rows whose complete key has no parent. A key with a null part is no orphan."""
     return lookup(child.where(null_free(key)), parent.select(*key).distinct(), key, "left_anti")

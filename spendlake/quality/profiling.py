@@ -9,10 +9,12 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from spendlake.functions.keys import null_free
 from spendlake.functions.numbers import best_by
 from spendlake.functions.text import is_blank
+from spendlake.model import ENTITIES, Entity
 from spendlake.operators.sets import label_rows, stack, stack_labelled
 from spendlake.operators.totals import with_grand_total
 
@@ -64,6 +66,31 @@ def profile_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def data_dictionary(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each column of the entities: its type, whether it is in the key, its nulls and its longest text.
+
+    These are the facts from which to choose NOT NULL rules and column widths in a database.
+    """
+
+    def describe(entity: Entity, column: StructField) -> Column:
+        longest = F.max(F.length(column.name)) if column.dataType == StringType() else F.lit(None).cast("int")
+        return F.struct(
+            F.lit(entity.name).alias("entity"),
+            F.lit(column.name).alias("column_name"),
+            F.lit(column.dataType.simpleString()).alias("data_type"),
+            F.lit(column.name in entity.key).alias("in_key"),
+            F.count("*").alias("n_rows"),
+            F.count_if(F.isnull(column.name)).alias("n_null"),
+            longest.alias("max_length"),
+        )
+
+    def entries(entity: Entity) -> DataFrame:
+        described = F.array(*[describe(entity, column) for column in entity.schema])
+        return tables[entity.name].agg(described.alias("entries")).select(F.inline("entries"))
+
+    return stack(entries(ENTITIES[name]) for name in tables)
+
+
 def profile_sources(extracts: Mapping[str, DataFrame]) -> DataFrame:
     """Files, records and repeats by category and year (``level`` 0), by category (1) and overall (2)."""
     # Copies of a record agree in file and year, so their counts can be added up from here.

@@ -15,6 +15,12 @@ def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.key_problems(Dataset(spark, data_dir).table("despesas"), COMMITMENT.key, COMMITMENT_TERMS)
 
 
+def check_tender_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tenders whose bid rows disagree on year, date, value or procedure, so that the load has to pick one."""
+    records = Dataset(spark, data_dir).table("licitacoes")
+    return integrity.disagreements(records, TENDER.key, ["ano", "data_licitacao", "valor_licitacao", "modalidade"])
+
+
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commitments whose tender is missing from the period, and why."""
     dataset = Dataset(spark, data_dir)
@@ -40,6 +46,11 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_columns(Dataset(spark, data_dir).table("despesas_texto").drop("id_registro"))
 
 
+def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the ten entities, with its type, nulls and longest text."""
+    return profiling.data_dictionary(Dataset(spark, data_dir).entities())
+
+
 def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and records by category and year, with subtotals."""
     return profiling.profile_sources(Dataset(spark, data_dir).extracts())

@@ -75,16 +75,18 @@ def materialize_observing(df: DataFrame, label: str, metric: Column) -> tuple[Da
     return stored, observation.get["metric"]
 
 
-def in_parallel(action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one independent Spark job per item at once, so small jobs fill the gaps of large ones.
 
-    Every action runs to its end before the first failure, if any, is raised.
+    Every action runs to its end before the first failure, if any, is raised. Each thread works in the
+    caller's session and scratch folder, with a copy of its job group, tags and scheduler pool.
     """
-    with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(copy_context().run, _inheriting(action), item) for item in items]
-    return [future.result() for future in futures]
 
+    def in_session(item: Item) -> Result:
+        spark._jsparkSession.setActiveSession(spark._jsparkSession)
+        return action(item)
 
-def _inheriting(action: Callable[[Item], Result]) -> Callable[[Item], Result]:
-    """Give a thread its own copy of the caller's job group, tags and scheduler pool."""
-    return inheritable_thread_target(SparkSession.active())(action)
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(copy_context().run, inheriting(in_session), item) for item in items]
+    return [future.result() for future in futures]

@@ -29,7 +29,7 @@ def csv_scan_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
         "undecodable-files": loose_files.undecodable_files(files),
         "unfit-records": records.where(~readable).select("source_file", "problem", "raw"),
     }
-    in_parallel(lambda name: reports[name].write.json(scratch_path(spark, name)), reports)
+    in_parallel(spark, lambda name: reports[name].write.json(scratch_path(spark, name)), reports)
     return records.where(readable).select(F.col("source_file").alias("arquivo"), *EXPENSES.names)
 
 

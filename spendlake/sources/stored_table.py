@@ -111,6 +111,11 @@ class StoredTable:
         others = lookup(self.read_partitions_of(rows), rows.select(*key), key, "left_anti")
         self.replace_partitions(others.unionByName(rows.select(*others.columns)), notes)
 
+    def compact(self) -> None:
+        """Rewrite the current rows into few files. For tables that streams or metrics append to."""
+        by_partition = [self.partition_by] if self.partition_by else []
+        self.replace(self.read().hint("rebalance", *by_partition), self.notes)
+
     def annotate(self, notes: Notes) -> None:
         """Publish the same rows with other notes."""
         manifest = self._checked_manifest()

@@ -36,7 +36,7 @@ class CsvIngest(StreamJob):
         validated = materialize(validate(scan_lines(batch, EXPENSES).records, EXPENSES), "validated")
         outputs = [(self.staging, accepted(validated).where(self.period.has_year())), (self.rejects, rejected(validated))]
         due = [(table, rows) for table, rows in outputs if is_due(table, batch_id)]
-        in_parallel(lambda output: output[0].append(output[1], {"batch": batch_id}), due)
+        in_parallel(self.spark, lambda output: output[0].append(output[1], {"batch": batch_id}), due)
 
     def per_file(self) -> DataFrame:
         """The staged and rejected records of each file so far, and the staged money."""

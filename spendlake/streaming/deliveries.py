@@ -35,7 +35,7 @@ class Deliveries(StreamJob):
         inbox: str,
         folder: str,
         gap: str = "30 minutes",
-        disorder: str = "1 day",
+        disorder: str = "1 hour",
         late_after_days: int = 60,
     ):
         super().__init__(spark, folder)
@@ -75,5 +75,5 @@ class Deliveries(StreamJob):
             closed.append({"batch": batch_id})
 
     def advance_clock(self, to: datetime = END_OF_TIME) -> None:
-        """Declare that all records received before ``to`` are in, so that the next batch closes idle units."""
+        """Let time pass as if a record had been received at ``to``, so that idle deliveries get closed."""
         label_rows(self.spark, [{"recebido_em": to}]).write.parquet(f"{self.folder}/clock", mode="append")

@@ -61,11 +61,11 @@ def stream_stage_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay_table(job_type: type[Job], rows: DataFrame, time_column: str) -> Job:
     spark = rows.sparkSession
     inbox, folder = scratch_path(spark, "inbox"), scratch_path(spark, "stream")
-    return replay(lambda: job_type(spark, inbox, folder), {inbox: rows.select(*job_type.columns)}, time_column)
+    return replay(lambda: job_type(spark, inbox, folder), {inbox: rows}, time_column)
 
 
 def _replay_extracts(job_type: type[Job], dataset: Dataset) -> Job:
     spark = dataset.spark
     inboxes, folder = {category: scratch_path(spark, "inbox") for category in LAYOUTS}, scratch_path(spark, "stream")
-    feeds = {inboxes[category]: rows.select(*job_type.columns) for category, rows in dataset.extracts().items()}
+    feeds = {inboxes[category]: rows for category, rows in dataset.extracts().items()}
     return replay(lambda: job_type(spark, inboxes, folder), feeds, "recebido_em")

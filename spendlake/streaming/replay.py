@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from itertools import pairwise
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.operators.sets import stack
@@ -18,18 +18,30 @@ Job = TypeVar("Job", bound=StreamJob)
 BATCHES = 3
 
 
-def replay(open_job: Callable[[], Job], feeds: Mapping[str, DataFrame], time_column: str, batches: int = BATCHES) -> Job:
+def replay(
+    open_job: Callable[[], Job], feeds: Mapping[str, DataFrame], time_column: str, batches: int = BATCHES
+) -> Job:
     """Deliver each feed's rows to its inbox folder in equal spans of time, and let the job catch up.
 
-    The job is opened afresh for every span, so it has only what it stored to go on.
+    The job is opened afresh after every span, so it has only what it stored to go on.
     """
-    time = F.unix_micros(time_column)
-    first, last = stack(rows.select(time_column) for rows in feeds.values()).agg(F.min(time), F.max(time)).first()
-    first, last = first or 0, last or 0
-    cuts = [F.timestamp_micros(F.lit(first + (last + 1 - first) * part // batches)) for part in range(batches + 1)]
-    for start, end in pairwise(cuts):
-        in_span = (F.col(time_column) >= start) & (F.col(time_column) < end)
-        deliveries = [rows.where(in_span).write.option("path", inbox) for inbox, rows in feeds.items()]
-        in_parallel(lambda writer: writer.save(format="parquet", mode="append"), deliveries)
-        open_job().catch_up()
-    return open_job()
+    job = open_job()
+    for span in _time_spans(feeds.values(), time_column, batches):
+        deliveries = [(rows.where(span).select(*job.columns), inbox) for inbox, rows in feeds.items()]
+        in_parallel(job.spark, _deliver, deliveries)
+        job.catch_up()
+        job = open_job()
+    return job
+
+
+def _time_spans(feeds: Iterable[DataFrame], column: str, count: int) -> list[Column]:
+    """Filters that cut the time from the first to the last row into ``count`` equal parts."""
+    times = stack(rows.select(F.unix_micros(column).alias("time")) for rows in feeds)
+    first, last = (time or 0 for time in times.agg(F.min("time"), F.max("time")).first())
+    cuts = [F.timestamp_micros(F.lit(first + (last + 1 - first) * part // count)) for part in range(count + 1)]
+    return [(F.col(column) >= start) & (F.col(column) < end) for start, end in pairwise(cuts)]
+
+
+def _deliver(delivery: tuple[DataFrame, str]) -> None:
+    rows, inbox = delivery
+    rows.write.parquet(inbox, mode="append")

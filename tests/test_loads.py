@@ -89,6 +89,12 @@ def test_parent_ids_are_the_ids_of_the_parents(tables):
         assert named and set(named) <= set(rows_of(tables[link.parent.name].select("id", *link.parent.key)))
 
 
+def test_the_tables_can_be_joined_in_sql(spark, resumed):
+    resumed.load.warehouse.register_views()
+    joined = "SELECT nome_ug, count(*) FROM empenho JOIN unidade_gestora u ON unidade_gestora_id = u.id GROUP BY 1"
+    assert_rows(spark.sql(joined), [("renamed", 3)])
+
+
 def test_resuming_leaves_finished_tables_alone_and_rejects_each_record_once(resumed):
     for name, entity in ENTITIES.items():
         table = resumed.load.warehouse.table(entity)

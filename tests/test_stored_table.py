@@ -42,6 +42,13 @@ def test_upsert_replaces_by_key_and_inserts(spark, table):
     assert_rows(table.read(), [FIRST[0], (2024, "b", None), FIRST[2], (2025, "e", 5)])
 
 
+def test_compacting_keeps_rows_and_notes(spark, table):
+    table.append(frame(spark, SCHEMA, FIRST), {"batch": 1})
+    table.compact()
+    assert_rows(table.read(), FIRST * 2)
+    assert (len(table.folders()), table.notes) == (2, {"batch": 1})
+
+
 def test_a_failed_write_changes_nothing(table):
     failing = table.read().withColumn("value", F.when(F.col("key") == "c", F.raise_error("made to fail")).otherwise(0))
     with pytest.raises(Exception, match="made to fail"):
