@@ -39,12 +39,13 @@ _TYPES = {
 
 @dataclass(frozen=True)
 class Field:
-    """One column of an extract. Only codes have a ``width``."""
+    """One column of an extract. Only codes have a ``width``; ``heading`` is its name in the files, if another."""
 
     name: str
     kind: Kind = Kind.TEXT
     width: int | None = None
     mandatory: bool = False
+    heading: str | None = None
 
     @property
     def data_type(self) -> DataType:
@@ -74,6 +75,10 @@ class Layout:
     def names(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def headings(self) -> list[str]:
+        return [field.heading or field.name for field in self.fields]
+
     @property
     def schema(self) -> StructType:
         """The schema of a record once its fields are converted."""
@@ -83,6 +88,13 @@ class Layout:
     def code_widths(self) -> dict[str, int]:
         return {field.name: field.width for field in self.fields if field.kind is Kind.CODE}
 
+    def with_headings(self, **headings: str) -> Layout:
+        """The same fields in files that head some columns otherwise, for example ``cod_ug="unidade"``."""
+        if unknown := headings.keys() - self.names:
+            raise ValueError(f"{self.name} has no field {', '.join(sorted(unknown))}")
+        fields = tuple(replace(field, heading=headings.get(field.name, field.heading)) for field in self.fields)
+        return replace(self, fields=fields)
+
     def with_dialect(self, **changes: str) -> Layout:
         """The same fields in files of another dialect, for example ``encoding="ISO-8859-1"``."""
         return replace(self, dialect=replace(self.dialect, **changes))

@@ -44,11 +44,10 @@ def train(examples: DataFrame, model_path: str) -> None:
 
 def predict(examples: DataFrame, model_path: str) -> DataFrame:
     """Add the saved model's ``predicted`` nature and its ``confidence``. The stored label plays no part."""
-    model = PipelineModel.load(model_path)
-    scored = model.transform(examples.withColumnRenamed("natureza", "stored"))
-    return scored.select(
+    indexer, vectorizer, classifier = PipelineModel.load(model_path).stages
+    return classifier.transform(vectorizer.transform(examples)).select(
         *COMMITMENT.key,
-        F.col("stored").alias("natureza"),
-        F.get(F.lit(list(model.stages[0].labels)), F.col("prediction").cast("int")).alias("predicted"),
+        "natureza",
+        F.get(F.lit(list(indexer.labels)), F.col("prediction").cast("int")).alias("predicted"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )

@@ -36,7 +36,7 @@ FACTORS = (
 
 
 def unusual_commitments(commitments: DataFrame, tenders: DataFrame) -> DataFrame:
-    """Every commitment with a ``score``, its ``rank`` from the most unusual, and the main ``reason``.
+    """Every commitment with a ``score``, its ``rank`` in its year from the most unusual, and the main ``reason``.
 
     The score is the sum, in bits, of how improbable each of its traits is given all the other commitments.
     The model is a table of counts, so it needs no labels and every score can be explained to an auditor.
@@ -55,7 +55,7 @@ def unusual_commitments(commitments: DataFrame, tenders: DataFrame) -> DataFrame
         F.round(sum(F.col(factor.name) for factor in FACTORS), 6).alias("score"),
         strongest["name"].alias("reason"),
     )
-    return with_row_number(scored, [], [F.desc("score"), *COMMITMENT.key], "rank")
+    return with_row_number(scored, ["ano"], [F.desc("score"), "cod_ug", "num_empenho"], "rank")
 
 
 def _traits(commitments: DataFrame, tenders: DataFrame) -> DataFrame:
@@ -103,4 +103,5 @@ def _surprises(traits: DataFrame) -> DataFrame:
     )
     others = F.sum("count").over(Window.partitionBy("factor", "context")) - 1
     probability = (F.col("count") - 1 + PRIOR_WEIGHT * F.col("prior")) / (others + PRIOR_WEIGHT)
-    return lookup(counts, priors, ["factor", "value"]).select("factor", "context", "value", (-F.log2(probability)).alias("bits"))
+    bits = (-F.log2(probability)).alias("bits")
+    return lookup(counts, priors, ["factor", "value"]).select("factor", "context", "value", bits)

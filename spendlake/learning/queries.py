@@ -33,7 +33,7 @@ def cluster_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_unusual_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All commitments ranked from the most unusual, each with its main reason."""
+    """Each year's commitments ranked from the most unusual, each with its main reason."""
     dataset = Dataset(spark, data_dir)
     return outliers.unusual_commitments(dataset.commitments(), dataset.tenders())
 

@@ -42,8 +42,9 @@ def learn_rates(commitments: DataFrame, tenders: DataFrame, bids: DataFrame) ->
 
     # Any payee of a unit could be paid under any of its tenders without having bid.
     payees = commitments.groupBy("cod_ug").agg(F.count_distinct("doc_fornecedor").alias("chances"))
-    chances = stack([bids.select(_role(), F.lit(1).alias("chances")), lookup(tenders.select("cod_ug"), payees, ["cod_ug"])])
-    exposure = chances.fillna(NO_BID, ["role"]).groupBy("role").agg(F.sum("chances").alias("chances"))
+    without_bid = lookup(tenders.select("cod_ug", F.lit(NO_BID).alias("role")), payees, ["cod_ug"])
+    chances = stack([bids.select(_role(), F.lit(1).alias("chances")), without_bid])
+    exposure = chances.groupBy("role").agg(F.sum("chances").alias("chances"))
     days = F.col("band.max_lag") - F.col("band.min_lag") + 1
     rate = F.col("count") / (F.greatest("chances", F.lit(1)) * days)
     return events.join(exposure, "role").select("role", "band.*", rate.alias("rate"))
@@ -55,7 +56,8 @@ def suggest_tenders(unlinked: DataFrame, tenders: DataFrame, bids: DataFrame, ra
     Of equally likely tenders the latest is suggested. The confidence is its share of all candidates' weight,
     so it assumes that one of them is right. All three are null without a candidate.
     """
-    unlinked = materialize(unlinked.select(*COMMITMENT.key, "num_licitacao", "doc_fornecedor", "data_empenho"), "unlinked")
+    needed = unlinked.select(*COMMITMENT.key, "num_licitacao", "doc_fornecedor", "data_empenho")
+    unlinked = materialize(needed, "unlinked")
     candidates = materialize(_candidates(tenders, bids), "candidates")
     day = _days_back("data_empenho")
     cells = (
@@ -90,8 +92,8 @@ def suggest_tenders(unlinked: DataFrame, tenders: DataFrame, bids: DataFrame, ra
 def _candidates(tenders: DataFrame, bids: DataFrame) -> DataFrame:
     """Each dated tender once per bidder, and once with a null ``bidder`` for everyone else."""
     dated = tenders.select(*TENDER.key, _days_back("data_licitacao").alias("at")).where(F.col("at").isNotNull())
-    bidders = lookup(bids.select(*TENDER.key, F.col("doc_fornecedor").alias("bidder"), _role()), dated, TENDER.key, "inner")
-    return stack([bidders, dated.withColumn("role", F.lit(NO_BID))])
+    bidders = bids.select(*TENDER.key, F.col("doc_fornecedor").alias("bidder"), _role())
+    return stack([lookup(bidders, dated, TENDER.key, "inner"), dated.withColumn("role", F.lit(NO_BID))])
 
 
 def _roles_by_bidder(candidates: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlake.functions.keys import stable_id
 from spendlake.functions.text import fold, trigrams
 from spendlake.model import STUDY_PERIOD, Period
 from spendlake.operators.graph import connected_components
@@ -29,7 +30,7 @@ def identity_groups(extracts: Iterable[DataFrame], period: Period = STUDY_PERIOD
     links stays linear however many share one.
     """
     doc = F.col("doc_fornecedor")
-    mentions = stack(extract.where(period.has_year() & doc.isNotNull()).select(doc, "nome_fornecedor") for extract in extracts)
+    mentions = stack(extracts).where(period.has_year() & doc.isNotNull()).select(doc, "nome_fornecedor")
     is_firm = (F.length(doc) == TAX_ID_LENGTH) & ~doc.startswith(PERSON_PREFIX)
     # A folded name has no "#", so names and roots cannot be confused.
     root = F.when(is_firm, F.concat(F.lit("#"), F.substring(doc, 1, FIRM_ROOT_LENGTH)))
@@ -54,7 +55,7 @@ def similar_names(expenses: DataFrame, threshold: float = 0.8, period: Period =
     records = expenses.where(period.has_year() & F.col("doc_fornecedor").isNotNull())
     names = commonest_names(records, ["doc_fornecedor"], min_length=3)
     suppliers = names.select(F.col("doc_fornecedor").alias("doc"), trigrams(F.col("nome")).alias("items"))
-    suppliers = materialize(suppliers.withColumn("id", F.unhex(F.md5(F.array_join("items", "")))), "trigrams")
+    suppliers = materialize(suppliers.withColumn("id", F.unhex(stable_id(["items"]))), "trigrams")
     sets = suppliers.select("id", "items").dropDuplicates(["id", "items"])
 
     twins = suppliers.groupBy("id").count().where(F.col("count") > 1)

@@ -33,7 +33,9 @@ def conform_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def conform_codes(df: DataFrame, widths: Mapping[str, int]) -> DataFrame:
     """Bring codes to digit strings of fixed width, so that equal codes join."""
-    return df.withColumns({name: to_code(F.col(name), width) for name, width in widths.items()})
+    codes = convert_all([Field(name, Kind.CODE, width) for name, width in widths.items()], Kind.CODE)
+    conformed = {name: F.get("_codes", index) for index, name in enumerate(widths)}
+    return df.withColumn("_codes", codes).withColumns(conformed).drop("_codes")
 
 
 def within_period(df: DataFrame, column: str = "ano", period: Period = STUDY_PERIOD) -> DataFrame:

@@ -21,7 +21,8 @@ def count_in_ranges(ranges: DataFrame, points: DataFrame, key: Sequence[str]) ->
     Range ends and points are sorted together and the points are counted along that order. A range holds
     the difference of the counts at its ends, so the work is linear even if all share one key.
     """
-    ends = [F.struct(F.col(end).alias("at"), F.lit(kind).alias("kind")) for end, kind in (("low", _OPEN), ("high", _CLOSE))]
+    kinds = {"low": _OPEN, "high": _CLOSE}
+    ends = [F.struct(F.col(end).alias("at"), F.lit(kind).alias("kind")) for end, kind in kinds.items()]
     marks = stack(
         [
             ranges.select(*key, "id", F.inline(F.array(*ends)), F.lit(0).alias("count")),

@@ -67,7 +67,7 @@ class RelationalLoad:
         self.warehouse.journal.annotate({**attempt, "finished": True})
 
     def _begin_attempt(self) -> Notes:
-        last, arguments = self.warehouse.journal.notes, self._describe_arguments()
+        last, arguments = self.warehouse.journal.notes, self._fingerprint()
         if last.get("arguments") == arguments and not last["finished"]:
             attempt = {"load": last["load"], "attempt": last["attempt"] + 1}
         else:
@@ -75,12 +75,12 @@ class RelationalLoad:
         self.warehouse.journal.annotate({**attempt, "arguments": arguments, "finished": False})
         return attempt
 
-    def _describe_arguments(self) -> str:
-        """The period, the dialects and a checksum of the input files' names, sizes and times."""
+    def _fingerprint(self) -> str:
+        """A digest of the period, the layouts and the input files' names, sizes and times. No file is read."""
         listing = self.warehouse.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         files = stack_labelled({name: listing.load(self.inputs[name]) for name in self.layouts}, "category")
         checksum = files.agg(F.bit_xor(F.xxhash64("category", "path", "length", "modificationTime"))).first()[0]
-        return f"{self.period} {[layout.dialect for layout in self.layouts.values()]} {checksum}"
+        return hashlib.sha256(repr((self.period, dict(self.layouts), checksum)).encode()).hexdigest()
 
     def _stage(self, category: str, attempt: Notes) -> None:
         layout, table = self.layouts[category], self.staging(category)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,7 +15,7 @@ from spendlake.normalize.entities import DerivedEntities, derive_entity, merge_m
 from spendlake.normalize.links import as_table_rows
 from spendlake.operators.joins import lookup
 from spendlake.plans.warehouse import Warehouse
-from spendlake.runtime import in_parallel, materialize, temporary_scratch
+from spendlake.runtime import in_parallel
 from spendlake.sources.dataset import received_schema
 from spendlake.sources.stored_table import StoredTable
 
@@ -75,29 +75,36 @@ class CommitmentLedger:
 
         Only the years concerned are rewritten, and they are published in one step.
         """
-        key, edition = list(COMMITMENT.key), self.table.notes.get("edition", 0) + 1
-        self.set_aside.replace(expenses.where(~null_free(key)))
-        with temporary_scratch(self.spark):
-            incoming = materialize(derive_entity(COMMITMENT, {EXPENSES.name: expenses}, self.period), "incoming")
-            old = self.table.read_partitions_of(incoming).alias("old")
-            new = incoming.withColumn("edition", F.lit(edition)).alias("new")
-            delivered = F.col("new.edition").isNotNull()
-            old_terms, new_terms = (F.struct(*[f"{side}.{name}" for name in COMMITMENT_TERMS]) for side in ("old", "new"))
-            action = (
-                F.when(~delivered, F.col("old.action"))
-                .when(F.col("old.edition").isNull(), "inserted")
-                .when(old_terms == new_terms, "unchanged")
-                .otherwise("updated")
-            )
-            values = [
-                F.when(delivered, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
-                for name in (*COMMITMENT.attributes, "edition")
-            ]
-            merged = old.join(new, key, "full").select(*key, *values, action.alias("action"))
-            self.table.replace_partitions(merged, {"edition": edition})
+        edition = self.table.notes.get("edition", 0) + 1
+        self.set_aside.replace(expenses.where(~null_free(COMMITMENT.key)))
+        incoming = derive_entity(COMMITMENT, {EXPENSES.name: expenses}, self.period)
+        stored = self.table.read_partitions_of(expenses.where(self.period.has_year() & null_free(COMMITMENT.key)))
+        merged = _merged(stored, incoming.withColumn("edition", F.lit(edition)))
+        self.table.replace_partitions(merged, {"edition": edition})
 
     def last_merge(self) -> DataFrame:
         """All commitments, each ``inserted``, ``updated``, ``unchanged`` or ``kept`` by the latest merge."""
         delivered = F.col("edition") == self.table.notes.get("edition", 0)
         action = F.when(delivered, F.col("action")).otherwise("kept")
         return self.table.read().select(*COMMITMENT.key, *COMMITMENT_TERMS, action.alias("action"))
+
+
+def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming rows, each with the ``action`` that it stands for, and the stored rows of other keys."""
+
+    def terms(side: str) -> Column:
+        return F.struct(*[f"{side}.{name}" for name in COMMITMENT_TERMS])
+
+    delivered = F.col("new.edition").isNotNull()
+    action = (
+        F.when(~delivered, F.col("old.action"))
+        .when(F.col("old.edition").isNull(), "inserted")
+        .when(terms("old") == terms("new"), "unchanged")
+        .otherwise("updated")
+    )
+    values = [
+        F.when(delivered, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
+        for name in (*COMMITMENT.attributes, "edition")
+    ]
+    both = stored.alias("old").join(incoming.alias("new"), list(COMMITMENT.key), "full")
+    return both.select(*COMMITMENT.key, *values, action.alias("action"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.errors import IntegrityError
@@ -78,10 +78,11 @@ def _fates(validated: DataFrame, fact: Entity, period: Period) -> DataFrame:
         fate.alias("fate"), F.lit(1).alias("n_records"), F.col(fact.amount).alias("amount")
     )
 
-    def share(name, n_records, amount):
+    def share(name: str, n_records: Column, amount: Column) -> Column:
         return F.struct(F.lit(name).alias("fate"), n_records.alias("n_records"), amount.cast(TOTAL).alias("amount"))
 
     winner = F.max(F.struct(*fact.precedence))[fact.amount]
-    shares = F.array(share("loaded", F.lit(1), winner), share("collapsed", F.count("*") - 1, F.sum(fact.amount) - winner))
-    kept = validated.where(fate.isNull()).groupBy(*fact.key).agg(shares.alias("shares"))
+    loaded = share("loaded", F.lit(1), winner)
+    collapsed = share("collapsed", F.count("*") - 1, F.sum(fact.amount) - winner)
+    kept = validated.where(fate.isNull()).groupBy(*fact.key).agg(F.array(loaded, collapsed).alias("shares"))
     return dropped.unionByName(kept.select(F.inline_outer("shares")))

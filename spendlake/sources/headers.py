@@ -11,12 +11,12 @@ from spendlake.layouts import Layout
 
 def fits_layout(names: Column, layout: Layout) -> Column:
     """Whether the names are exactly the layout's, each once, in any order."""
-    return F.sort_array(names) == F.lit(sorted(layout.names))
+    return F.sort_array(names) == F.lit(sorted(layout.headings))
 
 
 def header_findings(names: Column, layout: Layout) -> list[Column]:
     """``missing_columns`` and ``unknown_columns``, each sorted and without repeats."""
-    declared = F.lit(layout.names)
+    declared = F.lit(layout.headings)
     return [
         F.sort_array(F.array_except(declared, names)).alias("missing_columns"),
         F.sort_array(F.array_except(names, declared)).alias("unknown_columns"),
@@ -25,7 +25,7 @@ def header_findings(names: Column, layout: Layout) -> list[Column]:
 
 def field_positions(names: Column, layout: Layout) -> Column:
     """Where each field of the layout first stands among the names, from 0; -1 if it is absent."""
-    return F.transform(F.lit(layout.names), lambda name: (F.array_position(names, name) - 1).cast("int"))
+    return F.transform(F.lit(layout.headings), lambda name: (F.array_position(names, name) - 1).cast("int"))
 
 
 def with_named_fields(records: DataFrame, layout: Layout) -> DataFrame:

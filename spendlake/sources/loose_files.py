@@ -55,7 +55,7 @@ def check_headers(files: DataFrame, layout: Layout) -> DataFrame:
         F.when(text.isNull(), "undecodable")
         .when(text == "", "empty")
         .when(~fits_layout(names, layout), "different")
-        .when(names != F.lit(layout.names), "reordered")
+        .when(names != F.lit(layout.headings), "reordered")
         .otherwise("ok")
     )
     return (

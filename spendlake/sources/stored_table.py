@@ -87,7 +87,7 @@ class StoredTable:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of those partitions in which ``rows`` has a row."""
-        if not self.partition_by:
+        if not (self.partition_by and self.folders()):
             return self.read()
         values = rows.agg(F.collect_set(self.partition_by)).first()[0]
         return self.read().where(F.col(self.partition_by).isin(values))

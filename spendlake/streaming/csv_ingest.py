@@ -11,7 +11,7 @@ from spendlake.layouts import EXPENSES
 from spendlake.model import STUDY_PERIOD, Period
 from spendlake.normalize.conform import REJECT_SCHEMA, accepted, rejected, validate
 from spendlake.operators.sets import stack
-from spendlake.runtime import in_parallel, materialize
+from spendlake.runtime import materialize
 from spendlake.sources.csv_files import read_lines, scan_lines
 from spendlake.streaming.job import StreamJob, is_due
 
@@ -34,9 +34,10 @@ class CsvIngest(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         validated = materialize(validate(scan_lines(batch, EXPENSES).records, EXPENSES), "validated")
-        outputs = [(self.staging, accepted(validated).where(self.period.has_year())), (self.rejects, rejected(validated))]
-        due = [(table, rows) for table, rows in outputs if is_due(table, batch_id)]
-        in_parallel(self.spark, lambda output: output[0].append(output[1], {"batch": batch_id}), due)
+        kept = accepted(validated).where(self.period.has_year())
+        for table, rows in ((self.staging, kept), (self.rejects, rejected(validated))):
+            if is_due(table, batch_id):
+                table.append(rows, {"batch": batch_id})
 
     def per_file(self) -> DataFrame:
         """The staged and rejected records of each file so far, and the staged money."""

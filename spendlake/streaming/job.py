@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from spendlake.runtime import temporary_scratch
+from spendlake.runtime import is_single_machine, temporary_scratch
 from spendlake.sources.stored_table import StoredTable
 
 
@@ -46,7 +46,7 @@ class StreamJob(ABC):
                 self.apply(batch, batch_id)
 
         writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(process).trigger(**trigger)
-        with _configured(self.spark, self.settings):
+        with _configured(self.spark, {**_state_partitions(self.spark), **self.settings}):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self) -> None:
@@ -67,6 +67,14 @@ def is_due(table: StoredTable, batch_id: int) -> bool:
     return table.notes.get("batch", -1) < batch_id
 
 
+def _state_partitions(spark: SparkSession) -> dict[str, str]:
+    """Every partition keeps its own state files, so one machine gains nothing from more than it has cores."""
+    if not is_single_machine(spark):
+        return {}
+    setting = "spark.sql.shuffle.partitions"
+    return {setting: str(min(int(spark.conf.get(setting)), spark.sparkContext.defaultParallelism))}
+
+
 @contextmanager
 def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they can be put back right after."""

@@ -1,6 +1,7 @@
 """Reading CSV files. The damaged files here are made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 
@@ -50,6 +51,14 @@ def test_declared_latin_1_keeps_accents(spark, tmp_path):
     assert_rows(scan.rows(), [("old.csv", "Ação", "é")])
 
 
+def test_columns_may_be_headed_otherwise_and_files_compressed(spark, tmp_path):
+    (tmp_path / "other.csv.gz").write_bytes(gzip.compress(b"b,Coluna A\n2,1\n"))
+    scan = scan_csv(spark, str(tmp_path), PAIR.with_headings(a="Coluna A").with_dialect(separator=","))
+    assert_rows(scan.rows().select("a", "b"), [("1", "2")])
+    with pytest.raises(ValueError, match="no field c"):
+        PAIR.with_headings(c="Coluna C")
+
+
 def test_only_the_first_split_of_a_file_has_a_header(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "100"})
     (tmp_path / "long.csv").write_text("b;a\n" + "b;a\n2;1\n" * 100)

@@ -3,7 +3,6 @@
 import math
 from collections import Counter
 from datetime import date
-from decimal import Decimal
 
 import pandas as pd
 import pytest
@@ -103,7 +102,7 @@ def test_planted_outliers_rank_in_the_top_percent(sample, commitments):
     )
     ranked = outliers.unusual_commitments(commitments.unionByName(planted), sample.tenders()).toPandas()
     found = ranked[ranked.num_empenho.str.startswith("planted")]
-    assert len(found) == 5 and (found["rank"] <= len(ranked) / 100).all()
+    assert len(found) == 5 and (found["rank"] <= found.ano.map(ranked.ano.value_counts()) / 100).all()
     assert found.reason.str.startswith("amount").all()
 
 
@@ -111,8 +110,9 @@ def test_planted_outliers_rank_in_the_top_percent(sample, commitments):
 def test_every_commitment_gets_a_score_and_a_rank_of_its_own(spark, hostile_dir):
     ranked = queries.score_unusual_commitments(spark, hostile_dir).toPandas().sort_values("rank")
     ((n_commitments,),) = sql_rows(hostile_dir, f"SELECT count(*) FROM {CURRENT}")
-    assert list(ranked["rank"]) == list(range(1, n_commitments + 1))
-    assert ranked.score.is_monotonic_decreasing and (ranked.score >= 0).all()
+    assert len(ranked) == n_commitments and (ranked.score >= 0).all()
+    for _, year in ranked.groupby("ano"):
+        assert list(year["rank"]) == list(range(1, len(year) + 1)) and year.score.is_monotonic_decreasing
 
 
 def test_hidden_tender_numbers_are_recovered(sample, commitments):

@@ -132,7 +132,8 @@ def test_similar_names_in_the_sample(spark, sample_dir):
 def test_similar_names_near_the_threshold_and_among_many_namesakes(spark):
     rng = random.Random(5)
     stems = ["".join(rng.choices("ABCDEFGHIJKLMNOP", k=rng.randrange(6, 40))) for _ in range(150)]
-    spelled = [stem + ending for stem in stems for ending in ("", "X", "XYZ", "QRSTUV")] + stems[:2] * 20 + ["AAA", "AAAA"]
+    spelled = [stem + ending for stem in stems for ending in ("", "X", "XYZ", "QRSTUV")]
+    spelled += stems[:2] * 20 + ["AAA", "AAAA"]
     names = {f"{number:04d}": name for number, name in enumerate(spelled)}
     records = [record(int(doc), doc_fornecedor=doc, nome_fornecedor=name.lower()) for doc, name in names.items()]
     too_short = [record(-n, doc_fornecedor=str(n), nome_fornecedor=name) for n, name in enumerate(["é.", "E", None], 1)]

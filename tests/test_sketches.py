@@ -53,7 +53,8 @@ def test_quantiles_of_a_group_larger_than_the_sketch_keep_every_cent(spark):
 
 def test_hot_keys_of_the_extract(spark, data_dir):
     ((n_all,),) = sql_rows(data_dir, "SELECT count(*) FROM despesas")
-    cells = "UNPIVOT (SELECT cod_municipio, cod_ug, doc_fornecedor, cod_fonte, cod_programa FROM despesas) ON COLUMNS(*)"
+    columns = "cod_municipio, cod_ug, doc_fornecedor, cod_fonte, cod_programa"
+    cells = f"UNPIVOT (SELECT {columns} FROM despesas) ON {columns}"
     exact = {row[:2]: row[2] for row in sql_rows(data_dir, f"SELECT name, value, count(*) FROM ({cells}) GROUP BY ALL")}
     found = {row[:2]: row[2] for row in rows_of(queries.approx_hot_keys(spark, data_dir))}
     assert {key for key, count in exact.items() if count >= 0.01 * n_all} <= found.keys()
