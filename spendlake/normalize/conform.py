@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from spendlake.functions.conversions import DATE_FORMATS, convert_all, to_amount, to_code, to_date
+from spendlake.functions.conversions import DATE_FORMATS, convert_all, to_amount, to_date
 from spendlake.functions.text import clean_text, is_blank
 from spendlake.layouts import Dialect, Field, Kind, Layout
 from spendlake.model import STUDY_PERIOD, Period
