@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from importlib import import_module
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlake.errors import SpendlakeError
@@ -60,7 +61,7 @@ def load(spark: SparkSession, args: Arguments) -> DataFrame:
     warehouse = Warehouse(spark, args.target)
     recorder = MetricsRecorder(spark, args.metrics) if args.metrics else None
     layouts = {name: layout.with_dialect(encoding=args.encoding) for name, layout in LAYOUTS.items()}
-    RelationalLoad(_inputs(args), warehouse, args.period, recorder, layouts).run()
+    RelationalLoad(_inputs(args), warehouse, args.period, recorder, layouts, args.max_rejected).run()
     return summaries.yearly_summary(warehouse.scan()).orderBy("entity", "ano")
 
 
@@ -126,13 +127,14 @@ def build_parser() -> argparse.ArgumentParser:
         for name in positionals:
             added.add_argument(name)
         if has_period:
-            added.add_argument("--period", type=Period.parse, default=STUDY_PERIOD, help="default: 2023-2025")
+            added.add_argument("--period", type=Period.parse, default=STUDY_PERIOD, help="FIRST-LAST year")
         added.add_argument("--output", help="write the whole result to this new Parquet folder instead of printing")
         return added
 
     loading = command(load, "expenses", "tenders", "target", has_period=True)
     loading.add_argument("--metrics", help="append each stage's measurements to the table in this folder")
     loading.add_argument("--encoding", choices=["UTF-8", "ISO-8859-1"], default="UTF-8")
+    loading.add_argument("--max-rejected", type=float, default=1.0, help="stop if over this share is rejected")
     command(load_years, "source", "target", has_period=True)
     command(account, "expenses", "tenders", has_period=True)
     command(run_all, "expenses", "tenders", "target", has_period=True)
@@ -156,7 +158,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     try:
         result = args.action(SparkSession.getActiveSession() or build_session(), args)
-    except SpendlakeError as error:
+    except (SpendlakeError, AnalysisException) as error:
         raise SystemExit(f"spendlake: {error}") from error
     if result is None:
         return

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -52,3 +54,20 @@ class Folder:
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+class Journal:
+    """A folder of numbered JSON entries, of which the last one holds. Entries are only ever added."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+
+    def latest(self) -> dict[str, Any]:
+        """The last entry with its ``version``; just version 0 if there is none."""
+        version = self._folder.count("*.json")
+        return json.loads(self._folder.read_text(f"{version:08d}.json")) if version else {"version": 0}
+
+    def add(self, entry: Mapping[str, Any], after: int | None = None) -> None:
+        """Add an entry. With ``after``, fail if another writer has added one since that version."""
+        version = (self._folder.count("*.json") if after is None else after) + 1
+        self._folder.create_text(f"{version:08d}.json", json.dumps({**entry, "version": version}))

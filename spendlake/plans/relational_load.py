@@ -11,6 +11,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlake.errors import IntegrityError
+from spendlake.filesystem import Journal
 from spendlake.layouts import LAYOUTS, Layout
 from spendlake.metrics.recorder import MetricsRecorder, StageCounts
 from spendlake.model import ENTITIES, STUDY_PERIOD, Entity, Period, parents_first
@@ -32,6 +34,8 @@ class RelationalLoad:
     Each file is parsed once into a typed staging table, from which all entities are derived. Every table
     is published together with the id of its load. Running an unfinished load again with the same files
     and period therefore skips exactly the tables that are complete; anything else starts a new load.
+
+    If more than the share ``max_rejected`` of a category's records is rejected, no entity table is touched.
     """
 
     inputs: Mapping[str, str]
@@ -39,6 +43,7 @@ class RelationalLoad:
     period: Period = STUDY_PERIOD
     recorder: MetricsRecorder | None = None
     layouts: Mapping[str, Layout] = field(default_factory=LAYOUTS.copy)
+    max_rejected: float = 1.0
 
     @property
     def rejects(self) -> StoredTable:
@@ -61,19 +66,25 @@ class RelationalLoad:
             staged = {category: self.staging(category).read() for category in self.layouts}
             if is_due(self.rejects):
                 self.rejects.replace(stack(map(rejected, staged.values())), attempt)
+
             extracts = {category: accepted(records) for category, records in staged.items()}
             due = [entity for entity in ENTITIES.values() if is_due(self.warehouse.table(entity))]
-            for wave in parents_first(due):
-                in_parallel(spark, lambda entity: self._load_entity(entity, extracts, attempt), wave)
-        self.warehouse.journal.annotate({**attempt, "finished": True})
+            with self.warehouse.replacing():
+                for wave in parents_first(due):
+                    in_parallel(spark, lambda entity: self._load_entity(entity, extracts, attempt), wave)
+        self._attempts.add({**attempt, "unfinished": None})
+
+    @property
+    def _attempts(self) -> Journal:
+        return Journal(self.warehouse.spark, f"{self.warehouse.path}/_attempts")
 
     def _begin_attempt(self) -> Notes:
-        last, arguments = self.warehouse.journal.notes, self._fingerprint()
-        if last.get("arguments") == arguments and not last["finished"]:
+        last, fingerprint = self._attempts.latest(), self._fingerprint()
+        if last.get("unfinished") == fingerprint:
             attempt = {"load": last["load"], "attempt": last["attempt"] + 1}
         else:
             attempt = {"load": uuid.uuid4().hex, "attempt": 1}
-        self.warehouse.journal.annotate({**attempt, "arguments": arguments, "finished": False})
+        self._attempts.add({**attempt, "unfinished": fingerprint})
         return attempt
 
     def _fingerprint(self) -> str:
@@ -91,6 +102,11 @@ class RelationalLoad:
             kept = F.col("reason").isNull() & self.period.has_year()
             counts.rows_in = draft.n_rows
             counts.rows_out, counts.rows_rejected = draft.read().agg(F.count_if(kept), F.count("reason")).first()
+            if counts.rows_rejected > self.max_rejected * counts.rows_in:
+                reason = draft.read().agg(F.mode("reason")).first()[0]
+                raise IntegrityError(
+                    f"{counts.rows_rejected} of {counts.rows_in} {category} were rejected, mainly for {reason}"
+                )
             draft.replace_table({**attempt, "rows_kept": counts.rows_out})
 
     def _load_entity(self, entity: Entity, extracts: Mapping[str, DataFrame], attempt: Notes) -> None:

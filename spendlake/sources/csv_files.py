@@ -12,7 +12,7 @@ from spendlake.functions.delimited import is_blank_line, split_fields
 from spendlake.layouts import Layout
 from spendlake.operators.joins import lookup
 from spendlake.runtime import materialize
-from spendlake.sources.headers import field_positions, fits_layout, header_findings, with_named_fields
+from spendlake.sources.headers import field_positions, fits_layout, header_findings, named_fields, readable_rows
 from spendlake.sources.line_archive import source_file_name
 
 BAD_HEADER = "bad_header"
@@ -34,8 +34,7 @@ class CsvScan:
     records: DataFrame
 
     def rows(self) -> DataFrame:
-        """The readable records. Nothing is trimmed or converted, and an empty field is null."""
-        return self.records.where(F.col("problem").isNull()).select("source_file", *self.layout.names)
+        return readable_rows(self.records, self.layout)
 
     def count_records(self) -> int:
         """The number of records, as counted while the headers were read."""
@@ -78,8 +77,9 @@ def scan_lines(lines: DataFrame, layout: Layout) -> CsvScan:
         .when(~F.is_valid_utf8("line"), BAD_ENCODING)
         .when(F.size("fields") != len(layout.fields), FIELD_COUNT)
     )
-    named = with_named_fields(body.withColumn("fields", split_fields(F.col("line"), layout.dialect)), layout)
-    records = named.select("source_file", F.col("line").alias("raw"), problem.alias("problem"), *layout.names)
+    records = body.withColumn("fields", split_fields(F.col("line"), layout.dialect)).select(
+        "source_file", F.col("line").alias("raw"), problem.alias("problem"), *named_fields(layout)
+    )
     return CsvScan(layout, headers, records)
 
 
@@ -102,7 +102,11 @@ def _headers(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _without_first_lines(lines: DataFrame) -> DataFrame:
-    """Drop one copy of each file's header. Copies further down are records like any other."""
+    """Drop one copy of each file's header. Copies further down are records like any other.
+
+    Text files have no row numbers, so the copies are found by a scan of their own, and only they are shuffled.
+    """
     is_header = F.col("line") == F.col("header")
-    copies = lines.where(is_header).withColumn("copy", F.row_number().over(Window.partitionBy("uri").orderBy("offset")))
-    return lines.where(~is_header).unionByName(copies.where(F.col("copy") > 1).drop("copy"))
+    first_in_split = F.row_number().over(Window.partitionBy("uri", "offset").orderBy("line")) == 1
+    copies = lines.where(is_header).withColumn("is_first", first_in_split & (F.col("offset") == 0))
+    return lines.where(~is_header).unionByName(copies.where(~F.col("is_first")).drop("is_first"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.functions.text import null_if_empty
 from spendlake.layouts import Layout
 
 
@@ -24,12 +23,17 @@ def header_findings(names: Column, layout: Layout) -> list[Column]:
 
 
 def field_positions(names: Column, layout: Layout) -> Column:
-    """Where each field of the layout first stands among the names, from 0; -1 if it is absent."""
-    return F.transform(F.lit(layout.headings), lambda name: (F.array_position(names, name) - 1).cast("int"))
+    """A struct that says where each field first stands among the names, from 0; -1 if it is absent."""
+    positions = [(F.array_position(names, heading) - 1).cast("int") for heading in layout.headings]
+    return F.struct(*[position.alias(name) for position, name in zip(positions, layout.names)])
 
 
-def with_named_fields(records: DataFrame, layout: Layout) -> DataFrame:
-    """From the arrays ``fields`` and ``positions``, add one text column per field; null if absent or empty."""
-    values = F.transform("positions", lambda position: null_if_empty(F.get("fields", position)))
-    named = {name: F.get("_values", index) for index, name in enumerate(layout.names)}
-    return records.withColumn("_values", values).withColumns(named).drop("_values")
+def named_fields(layout: Layout) -> list[Column]:
+    """From a record's ``fields`` and its file's ``positions``, one text column per field; null if absent."""
+    return [F.get("fields", f"positions.{name}").alias(name) for name in layout.names]
+
+
+def readable_rows(records: DataFrame, layout: Layout) -> DataFrame:
+    """The records without a ``problem``. Nothing is trimmed or converted, and an empty field is null."""
+    rows = records.where(F.col("problem").isNull()).select("source_file", *layout.names)
+    return rows.replace("", None, layout.names)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spendlake.functions.delimited import is_blank_line, split_fields, split_records
 from spendlake.layouts import Layout
 from spendlake.sources.csv_files import FIELD_COUNT
-from spendlake.sources.headers import field_positions, fits_layout, header_findings, with_named_fields
+from spendlake.sources.headers import field_positions, fits_layout, header_findings, named_fields
 from spendlake.sources.line_archive import source_file_name
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -83,11 +83,10 @@ def split_files(files: DataFrame, layout: Layout) -> DataFrame:
         .select("arquivo", "width", "positions", F.posexplode_outer("records").alias("number", "raw"))
         .where((F.col("number") > 0) & ~is_blank_line(F.col("raw")))
         .withColumn("fields", split_fields(F.col("raw"), dialect))
-        .transform(with_named_fields, layout)
         .select(
             F.col("arquivo").alias("source_file"),
             "raw",
             F.when(F.size("fields") != F.col("width"), FIELD_COUNT).alias("problem"),
-            *layout.names,
+            *named_fields(layout),
         )
     )

@@ -10,6 +10,7 @@ from spendlake.runtime import in_parallel, materialize, scratch_path
 from spendlake.sources import loose_files
 from spendlake.sources.csv_files import scan_csv
 from spendlake.sources.dataset import Dataset
+from spendlake.sources.headers import readable_rows
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def csv_scan_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
         "unfit-records": records.where(~readable).select("source_file", "problem", "raw"),
     }
     in_parallel(spark, lambda name: reports[name].write.json(scratch_path(spark, name)), reports)
-    return records.where(readable).select(F.col("source_file").alias("arquivo"), *EXPENSES.names)
+    return readable_rows(records, EXPENSES).withColumnRenamed("source_file", "arquivo")
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ progress are recorded in one step. Nothing is ever deleted. A table has one writ
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendlake.errors import TargetError
-from spendlake.filesystem import Folder
+from spendlake.filesystem import Folder, Journal
 from spendlake.operators.joins import lookup
 
 Notes = dict[str, Any]
@@ -62,10 +61,7 @@ class StoredTable:
 
     def manifest(self) -> Manifest:
         """The current version; 0 for a table that does not exist yet."""
-        version = self._root.count("_versions/*.json")
-        if not version:
-            return {"version": 0, "folders": [], "notes": {}}
-        return json.loads(self._root.read_text(_manifest_name(version)))
+        return {"folders": [], "notes": {}, **self._versions.latest()}
 
     @property
     def notes(self) -> Notes:
@@ -79,7 +75,7 @@ class StoredTable:
     def obsolete_folders(self) -> list[str]:
         """The folders of superseded and failed writes, for a retention job to remove while none runs."""
         current = {folder.partition("/")[0] for folder in self.manifest()["folders"]}
-        return self._locate([name for name in self._root.names("data/write=*") if name not in current])
+        return self._locate([name for name in self._data.names("write=*") if name not in current])
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned frame."""
@@ -116,11 +112,6 @@ class StoredTable:
         by_partition = [self.partition_by] if self.partition_by else []
         self.replace(self.read().hint("rebalance", *by_partition), self.notes)
 
-    def annotate(self, notes: Notes) -> None:
-        """Publish the same rows with other notes."""
-        manifest = self._checked_manifest()
-        self.publish(manifest, manifest["folders"], notes)
-
     def draft(self, rows: DataFrame) -> Draft:
         """Write rows beside the table, where they can be checked before any reader sees them."""
         base, written = self._checked_manifest(), Observation()
@@ -130,7 +121,7 @@ class StoredTable:
         n_rows = written.get["n_rows"]
         folders = [name] if n_rows else []
         if self.partition_by:
-            folders = [f"{name}/{value}" for value in self._root.names(f"data/{name}/{self.partition_by}=*")]
+            folders = [f"{name}/{value}" for value in self._data.names(f"{name}/{self.partition_by}=*")]
         return Draft(self, base, folders, n_rows)
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
@@ -149,18 +140,21 @@ class StoredTable:
     def publish(self, base: Manifest, folders: list[str], notes: Notes | None) -> None:
         """Create the version after ``base``. Fails if another writer has done so in the meantime."""
         manifest = {
-            "version": base["version"] + 1,
             "file_format": self.file_format,
             "partition_by": self.partition_by,
             "folders": folders,
             "notes": notes or {},
             "schema": self.schema.jsonValue(),
         }
-        self._root.create_text(_manifest_name(manifest["version"]), json.dumps(manifest))
+        self._versions.add(manifest, after=base["version"])
+
+    @cached_property
+    def _versions(self) -> Journal:
+        return Journal(self.spark, f"{self.path}/_versions")
 
     @cached_property
-    def _root(self) -> Folder:
-        return Folder(self.spark, self.path)
+    def _data(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/data")
 
     def _locate(self, folders: list[str]) -> list[str]:
         return [f"{self.path}/data/{folder}" for folder in folders]
@@ -201,9 +195,5 @@ class Draft:
         return self.n_rows
 
 
-def _manifest_name(version: int) -> str:
-    return f"_versions/{version:08d}.json"
-
-
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]

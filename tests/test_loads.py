@@ -122,6 +122,14 @@ def test_an_unfinished_load_is_unreadable_and_starts_over_if_its_files_changed(s
     assert_rows(load.warehouse.scan()["fonte_recurso"].select("cod_fonte"), [("001",), ("007",)])
 
 
+def test_too_many_rejects_stop_a_load_before_any_entity_is_written(spark, tmp_path):
+    load = RelationalLoad(write_inputs(tmp_path), Warehouse(spark, str(tmp_path / "warehouse")), max_rejected=0.1)
+    with pytest.raises(IntegrityError, match="1 of 6 despesas were rejected, mainly for invalid:valor_empenhado"):
+        load.run()
+    assert not any(load.warehouse.table(entity).folders() for entity in ENTITIES.values())
+    assert load.warehouse.scan().keys() == ENTITIES.keys()
+
+
 def test_measured_counts_match_their_sql(spark, sample_dir):
     stages = queries.measured_load(spark, sample_dir)
     assert_matches_sql(stages.drop("run_id", "started_at", "seconds"), sample_dir, spec_sql("stage_counts"))
