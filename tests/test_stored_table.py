@@ -81,7 +81,7 @@ def test_a_year_filter_prunes_folders(table):
 def test_temporary_scratch_removes_only_what_was_made_inside(spark):
     kept = materialize(spark.range(2), "kept")
     with temporary_scratch(spark):
-        (path,) = in_parallel(lambda label: scratch_path(spark, label), ["from-a-thread"])
+        (path,) = in_parallel(spark, lambda label: scratch_path(spark, label), ["from-a-thread"])
         folder = Path(path.removeprefix("file:")).parent
         assert folder.is_dir()
     assert not folder.exists()
