@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.layouts import LOST, WON
 from spendlake.model import TENDER
 from spendlake.operators.graph import connected_components, degrees, k_core, page_rank
 from spendlake.operators.joins import lookup, tiled_join
+from spendlake.operators.sets import stack
 from spendlake.runtime import materialize
 
+LARGE_TENDER_LOSERS = 100
+
 
 def cobidding_pairs(bids: DataFrame) -> DataFrame:
     """Pairs of suppliers that met in at least two tenders, with their wins there and their ``overlap``."""
@@ -73,7 +76,7 @@ def _repeated_pairs(entries: DataFrame) -> DataFrame:
     others = entries.select("tender", "doc", F.col("outcome").eqNullSafe(WON).alias("other_won"))
     shared = F.col("other_won").isNotNull()
 
-    def extra_win(is_owner):
+    def extra_win(is_owner: Column) -> Column:
         return (shared & F.when(is_owner, F.col("owner_won")).otherwise(F.col("other_won"))).cast("int")
 
     return (
@@ -90,17 +93,30 @@ def _repeated_pairs(entries: DataFrame) -> DataFrame:
 
 
 def _beaten_counts(winners: DataFrame, losers: DataFrame) -> DataFrame:
-    """The distinct losers of each winner's tenders.
+    """The distinct losers of each winner's tenders, without pairing the winners and losers of a large one.
 
-    Those of its largest tender are counted without being listed. Only the losers of its other tenders are
-    listed, and added unless the largest has them too.
+    They are added up from three disjoint parts. Those of the winner's largest tender are only counted. Those
+    of its other large tenders are listed once for all winners of the same large tenders, its ``league``. Only
+    the few of each small tender are listed per winner.
     """
     wins = lookup(winners, losers.groupBy("hub").agg(F.count("*").alias("size")), ["hub"], "inner")
-    largest = wins.groupBy("node").agg(F.max(F.struct("size", "hub")).alias("largest"))
-    smaller_wins = lookup(wins, largest, ["node"]).where(F.col("hub") != F.col("largest.hub"))
-    smaller_wins = materialize(smaller_wins.select("node", "hub", F.col("largest.hub").alias("main")), "wins")
-    rivals = losers.select("hub", F.col("node").alias("rival"))
-    listed = tiled_join(smaller_wins, rivals, ["hub"]).select("node", "rival", F.col("main").alias("hub")).distinct()
-    further = lookup(listed, rivals, ["hub", "rival"], "left_anti").select("node", F.lit(1).alias("size"))
-    counts = largest.select("node", "largest.size").unionByName(further)
-    return counts.groupBy("node").agg(F.sum("size").alias("n_beaten"))
+    is_large, league = F.col("size") > LARGE_TENDER_LOSERS, ["main", "large"]
+    profiles = wins.groupBy("node").agg(
+        F.max("size").alias("count"),
+        F.max(F.struct("size", "hub"))["hub"].alias("main"),
+        F.sort_array(F.collect_list(F.when(is_large, F.col("hub")))).alias("large"),
+    )
+    profiles, rivals = materialize(profiles, "winners"), losers.withColumnRenamed("node", "rival")
+
+    def beyond_main(listed: DataFrame) -> DataFrame:
+        in_main = rivals.withColumnRenamed("hub", "main")
+        return lookup(listed.drop("hub").distinct(), in_main, ["main", "rival"], "left_anti")
+
+    elsewhere = F.col("hub") != F.col("main")
+    large_wins = profiles.select(*league).distinct().withColumn("hub", F.explode("large")).where(elsewhere)
+    of_league = beyond_main(tiled_join(large_wins, rivals, ["hub"]))
+    small_wins = lookup(wins.where(~is_large), profiles, ["node"]).where(elsewhere).select("node", "hub", *league)
+    own = lookup(beyond_main(small_wins.join(rivals, "hub")), of_league, [*league, "rival"], "left_anti")
+    shared = lookup(profiles.drop("count"), of_league.groupBy(*league).count(), league, "inner")
+    parts = stack(part.select("node", "count") for part in (profiles, shared, own.groupBy("node").count()))
+    return parts.groupBy("node").agg(F.sum("count").alias("n_beaten"))

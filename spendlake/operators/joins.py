@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_LISTED_VALUES = 1000
 TILE_ROWS = 1000
 
 
@@ -23,6 +24,19 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def filter_by_values(rows: DataFrame, other: DataFrame, column: str, present: bool = True) -> DataFrame:
+    """Keep the rows whose ``column`` has a non-null value that ``other`` has too, or else all other rows.
+
+    A few values, such as years, become a filter that reaches the scan. Only many values need a join.
+    """
+    values = other.select(column).dropna().distinct()
+    listed = [row[column] for row in values.take(MAX_LISTED_VALUES + 1)]
+    if len(listed) > MAX_LISTED_VALUES:
+        return lookup(rows, values, [column], "left_semi" if present else "left_anti")
+    found = F.col(column).isin(listed)
+    return rows.where(found if present else ~found | F.col(column).isNull())
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner many-to-many join that cuts each key's output into tiles, spread over all tasks.
 

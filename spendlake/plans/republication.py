@@ -13,7 +13,7 @@ from spendlake.layouts import EXPENSES
 from spendlake.model import COMMITMENT, COMMITMENT_TERMS, ENTITIES, STUDY_PERIOD, Entity, Period, parents_first
 from spendlake.normalize.entities import DerivedEntities, derive_entity, merge_members
 from spendlake.normalize.links import as_table_rows
-from spendlake.operators.joins import lookup
+from spendlake.operators.joins import filter_by_values
 from spendlake.plans.warehouse import Warehouse
 from spendlake.runtime import in_parallel
 from spendlake.sources.dataset import received_schema
@@ -22,8 +22,7 @@ from spendlake.sources.stored_table import StoredTable
 
 def replace_years(commitments: DataFrame, republished: DataFrame) -> DataFrame:
     """The republished commitments, and the earlier ones of the years in which none was republished."""
-    kept = lookup(commitments, republished.select("ano").distinct(), ["ano"], "left_anti")
-    return kept.unionByName(republished)
+    return filter_by_values(commitments, republished, "ano", present=False).unionByName(republished)
 
 
 def load_expense_years(warehouse: Warehouse, expenses: DataFrame, period: Period = STUDY_PERIOD) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spendlake.errors import IntegrityError
 from spendlake.functions.keys import null_free
 from spendlake.model import COMMITMENT, RELATIONSHIPS, STUDY_PERIOD, TENDER, Entity, Period
-from spendlake.operators.joins import lookup
+from spendlake.operators.joins import filter_by_values, lookup
 from spendlake.operators.sets import differences, label_rows, stack
 
 
@@ -106,8 +106,7 @@ def require_same_rows(source: DataFrame, target: DataFrame, subject: str) -> Non
 def edition_differences(first: DataFrame, republished: DataFrame, compared: Sequence[str]) -> DataFrame:
     """The rows lost or gained by a republished edition, within the years that it covers."""
     republished = republished.where(F.col("ano").isNotNull())
-    covered = lookup(first, republished.select("ano").distinct(), ["ano"], "left_semi")
-    return differences(covered.select(*compared), republished)
+    return differences(filter_by_values(first, republished, "ano").select(*compared), republished)
 
 
 def cardinalities(tables: Mapping[str, DataFrame], links: Sequence[Link] = MODEL_LINKS) -> DataFrame:

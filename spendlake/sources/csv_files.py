@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from spendlake.functions.delimited import is_blank_line, split_fields
 from spendlake.layouts import Layout
 from spendlake.operators.joins import lookup
-from spendlake.runtime import materialize
+from spendlake.runtime import materialize_observing
 from spendlake.sources.headers import field_positions, fits_layout, header_findings, named_fields, readable_rows
 from spendlake.sources.line_archive import source_file_name
 
@@ -19,6 +19,8 @@ BAD_HEADER = "bad_header"
 BAD_ENCODING = "bad_encoding"
 FIELD_COUNT = "field_count"
 
+MAX_BROADCAST_HEADER_BYTES = 256 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class CsvScan:
@@ -70,8 +72,11 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str, layout: La
 
 def scan_lines(lines: DataFrame, layout: Layout) -> CsvScan:
     """Scan the output of ``read_lines``, which must not have been shuffled."""
-    headers = materialize(_headers(lines, layout), "headers")
-    body = _without_first_lines(lookup(lines.where(~is_blank_line(F.col("line"))), headers, ["uri"]))
+    size = F.sum(F.octet_length(F.to_json(F.struct("uri", "source_file", "header", "positions"))))
+    headers, n_bytes = materialize_observing(_headers(lines, layout), "headers", size)
+    # The alternative to this broadcast is a shuffle of every line, so its limit is well above Spark's own.
+    by_file = F.broadcast(headers) if (n_bytes or 0) <= MAX_BROADCAST_HEADER_BYTES else headers.hint("merge")
+    body = _without_first_lines(lookup(lines.where(~is_blank_line(F.col("line"))), by_file, ["uri"]))
     problem = (
         F.when(~F.col("fits"), BAD_HEADER)
         .when(~F.is_valid_utf8("line"), BAD_ENCODING)

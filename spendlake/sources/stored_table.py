@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from spendlake.errors import TargetError
 from spendlake.filesystem import Folder, Journal
-from spendlake.operators.joins import lookup
+from spendlake.operators.joins import filter_by_values, lookup
 
 Notes = dict[str, Any]
 Manifest = dict[str, Any]
@@ -85,8 +85,7 @@ class StoredTable:
         """The current rows of those partitions in which ``rows`` has a row."""
         if not (self.partition_by and self.folders()):
             return self.read()
-        values = rows.agg(F.collect_set(self.partition_by)).first()[0]
-        return self.read().where(F.col(self.partition_by).isin(values))
+        return filter_by_values(self.read(), rows, self.partition_by)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> int:
         """Make ``rows`` the whole table, and return their number."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.delimited import split_fields
 from spendlake.layouts import EXPENSES, Dialect, Field, Layout
-from spendlake.sources import loose_files, queries
+from spendlake.sources import csv_files, loose_files, queries
 from spendlake.sources.csv_files import scan_csv
 from spendlake.sources.line_archive import unpack_lines
 from tests.hostile_data import BOM
@@ -59,7 +59,9 @@ def test_columns_may_be_headed_otherwise_and_files_compressed(spark, tmp_path):
         PAIR.with_headings(c="Coluna C")
 
 
-def test_only_the_first_split_of_a_file_has_a_header(spark, tmp_path, configure):
+@pytest.mark.parametrize("broadcast_limit", [0, csv_files.MAX_BROADCAST_HEADER_BYTES])
+def test_only_the_first_split_of_a_file_has_a_header(spark, tmp_path, configure, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(csv_files, "MAX_BROADCAST_HEADER_BYTES", broadcast_limit)
     configure({"spark.sql.files.maxPartitionBytes": "100"})
     (tmp_path / "long.csv").write_text("b;a\n" + "b;a\n2;1\n" * 100)
     rows = scan_csv(spark, str(tmp_path), PAIR).rows()

@@ -118,6 +118,29 @@ def test_a_tender_with_billions_of_pairs_counts_in_full_without_being_expanded(s
     assert_rows(beaten, [(0, 50_000), (50_000, 49_999), (50_001, 1)])
 
 
+def test_rivals_in_overlapping_large_tenders_count_once(spark):
+    rng = random.Random(6)
+    bids = [
+        ("u", str(number), str(doc), rng.choice([WON, LOST, LOST]))
+        for number, size in enumerate([500, 400, 400, 300, 150, *[20] * 30])
+        for doc in rng.sample(range(800), size)
+    ]
+    beaten = defaultdict(set)
+    for tender in by_tender(bids):
+        for doc, outcome in tender.items():
+            beaten[doc] |= {rival for rival in tender if (outcome, tender[rival]) == (WON, LOST)}
+    counted = bidding.bidder_strength(frame(spark, BID_SCHEMA, bids), iterations=0).drop("score")
+    assert_rows(counted, [(doc, len(rivals)) for doc, rivals in beaten.items()])
+
+
+def test_winners_of_the_same_two_giant_tenders_share_the_count(spark):
+    outcome = f"if(id % 100000 < 50000, '{WON}', '{LOST}')"
+    doc = "string(if(id < 175000, id % 100000, id))"
+    bids = frame(spark, BID_SCHEMA, []).union(spark.range(200_000).selectExpr("'u'", "string(id < 1e5)", doc, outcome))
+    beaten = bidding.bidder_strength(bids, iterations=0).groupBy("n_beaten").count()
+    assert_rows(beaten, [(0, 75_000), (75_000, 50_000)])
+
+
 def test_similar_names_in_the_sample(spark, sample_dir):
     spellings = defaultdict(Counter)
     records = "SELECT DISTINCT id_registro, doc_fornecedor, nome_fornecedor FROM despesas"

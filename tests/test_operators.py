@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlake.errors import OversizedDocumentError
-from spendlake.operators.joins import lookup, tiled_join
+from spendlake.operators.joins import MAX_LISTED_VALUES, filter_by_values, lookup, tiled_join
 from spendlake.operators.nesting import embed, nest
 from spendlake.operators.ordering import with_previous, with_running_sum
 from spendlake.operators.ranges import count_in_ranges
@@ -54,6 +54,15 @@ def test_lookup_splits_a_hot_key_even_against_an_aggregate(spark, configure):
     assert "skew=true" in final_plan(joined)
 
 
+@pytest.mark.parametrize("n_values", [0, 2, MAX_LISTED_VALUES + 1])
+def test_filtering_by_few_values_and_by_many_agree(spark, n_values):
+    rows = frame(spark, "id long", [(1,), (1,), (-1,), (None,)])
+    other = spark.range(n_values).union(rows.where("id IS NULL"))
+    found = [(1,), (1,)] if n_values else []
+    assert_rows(filter_by_values(rows, other, "id"), found)
+    assert_rows(filter_by_values(rows, other, "id", present=False), [row for row in rows_of(rows) if row not in found])
+
+
 def test_tiled_join_gives_each_pair_once_and_spreads_a_hot_key(spark):
     left = [("hot", n) for n in range(45)] + [("cold", 1), ("left only", 1)]
     right = [("hot", n) for n in range(32)] + [("cold", 1), ("cold", 2)]
