@@ -17,10 +17,9 @@ from spendlake.layouts import EXPENSES, LAYOUTS, TENDERS
 from spendlake.metrics.recorder import MetricsRecorder
 from spendlake.metrics.reports import stage_report
 from spendlake.model import STUDY_PERIOD, Period
-from spendlake.plans import end_to_end, migration, screening, summaries
+from spendlake.plans import end_to_end, migration, republication, screening, summaries
 from spendlake.plans.database_load import load_database
 from spendlake.plans.relational_load import RelationalLoad
-from spendlake.plans.republication import load_expense_years
 from spendlake.plans.warehouse import Warehouse
 from spendlake.session import build_session
 from spendlake.sources.dataset import received_schema
@@ -61,14 +60,15 @@ def load(spark: SparkSession, args: Arguments) -> DataFrame:
     warehouse = Warehouse(spark, args.target)
     recorder = MetricsRecorder(spark, args.metrics) if args.metrics else None
     layouts = {name: layout.with_dialect(encoding=args.encoding) for name, layout in LAYOUTS.items()}
-    RelationalLoad(_inputs(args), warehouse, args.period, recorder, layouts, args.max_rejected).run()
+    RelationalLoad(_inputs(args), warehouse, args.period, recorder, layouts, args.max_rejected, args.merge).run()
     return summaries.yearly_summary(warehouse.scan()).orderBy("entity", "ano")
 
 
 def load_years(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Replace the years of a republished expense extract (typed Parquet), and merge the dimensions."""
+    """Replace the years of a republished extract (typed Parquet), and merge the dimensions."""
     warehouse = Warehouse(spark, args.target)
-    load_expense_years(warehouse, spark.read.schema(received_schema(EXPENSES)).parquet(args.source), args.period)
+    extract = spark.read.schema(received_schema(LAYOUTS[args.category])).parquet(args.source)
+    republication.load_years(warehouse, {args.category: extract}, args.period)
     return summaries.yearly_summary(warehouse.scan()).orderBy("entity", "ano")
 
 
@@ -135,7 +135,9 @@ def build_parser() -> argparse.ArgumentParser:
     loading.add_argument("--metrics", help="append each stage's measurements to the table in this folder")
     loading.add_argument("--encoding", choices=["UTF-8", "ISO-8859-1"], default="UTF-8")
     loading.add_argument("--max-rejected", type=float, default=1.0, help="stop if over this share is rejected")
-    command(load_years, "source", "target", has_period=True)
+    loading.add_argument("--merge", action="store_true", help="keep the stored years that the files do not supply")
+    republishing = command(load_years, "source", "target", has_period=True)
+    republishing.add_argument("--category", choices=LAYOUTS, default=EXPENSES.name)
     command(account, "expenses", "tenders", has_period=True)
     command(run_all, "expenses", "tenders", "target", has_period=True)
     for copying in (command(migrate, "source", "target"), command(to_database, "source", "target")):

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.learning import expense_nature, forecast, outliers, peer_groups, tender_links, tender_themes
-from spendlake.model import STUDY_PERIOD, TENDER, Period
+from spendlake.model import STUDY_PERIOD, TENDER
 from spendlake.quality.integrity import orphans
 from spendlake.runtime import materialize, scratch_path
 from spendlake.sources.dataset import Dataset
 
-EARLIER_YEARS = Period(STUDY_PERIOD.first, STUDY_PERIOD.last - 1)
+EARLIER_YEARS, LAST_YEAR = STUDY_PERIOD.split_last_year()
 
 
 def classify_expense_nature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def classify_expense_nature(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = materialize(expense_nature.with_terms(Dataset(spark, data_dir).commitments()), "examples")
     model_path = scratch_path(spark, "expense-nature-model")
     expense_nature.train(examples.where(EARLIER_YEARS.has_year()), model_path)
-    return expense_nature.predict(examples.where(~EARLIER_YEARS.has_year() | F.col("natureza").isNull()), model_path)
+    return expense_nature.predict(examples.where(LAST_YEAR.has_year() | F.col("natureza").isNull()), model_path)
 
 
 def forecast_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:

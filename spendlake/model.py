@@ -34,6 +34,10 @@ class Period:
     def years(self) -> range:
         return range(self.first, self.last + 1)
 
+    def split_last_year(self) -> tuple[Period, Period]:
+        """The years before the last, and the last."""
+        return Period(self.first, self.last - 1), Period(self.last, self.last)
+
     def has_year(self, column: str = "ano") -> Column:
         return F.col(column).between(self.first, self.last)
 

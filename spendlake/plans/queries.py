@@ -12,14 +12,15 @@ from spendlake.documents.store import RevisedCollection
 from spendlake.functions.numbers import array_total
 from spendlake.layouts import EXPENSES, LAYOUTS
 from spendlake.metrics.recorder import MetricsRecorder
-from spendlake.model import COMMITMENT, ENTITIES, TENDER
+from spendlake.model import COMMITMENT, ENTITIES, STUDY_PERIOD, TENDER
 from spendlake.operators.sets import label_rows
 from spendlake.plans import end_to_end, screening, summaries
 from spendlake.plans.database_load import load_database
 from spendlake.plans.drills import PlannedStop, StoppingTable, StoppingWarehouse, embedded_database
+from spendlake.plans.ledger import CommitmentLedger
 from spendlake.plans.migration import migrate
 from spendlake.plans.relational_load import RelationalLoad
-from spendlake.plans.republication import CommitmentLedger, load_expense_years, replace_years
+from spendlake.plans.republication import load_years, replace_years
 from spendlake.plans.warehouse import Warehouse
 from spendlake.runtime import in_parallel, materialize, scratch_path
 from spendlake.sources.dataset import Dataset
@@ -47,6 +48,15 @@ def relational_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.key_summary(warehouse.scan()).join(label_rows(spark, attempts), "entity")
 
 
+def load_next_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the earlier years from the CSV files, then add the last; the same totals as one load of all."""
+    inputs, warehouse = _csv_inputs(spark, data_dir), _new_warehouse(spark)
+    earlier_years, last_year = STUDY_PERIOD.split_last_year()
+    RelationalLoad(inputs, warehouse, earlier_years).run()
+    RelationalLoad(inputs, warehouse, last_year, keep_other_years=True).run()
+    return summaries.yearly_summary(warehouse.scan())
+
+
 def measured_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the load with a metrics table; the counts, duration and status of its twelve stages."""
     recorder = MetricsRecorder(spark, scratch_path(spark, "metrics"))
@@ -75,7 +85,7 @@ def load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the expenses and then their republished year; rows and money per entity and year."""
     dataset, warehouse = Dataset(spark, data_dir), _new_warehouse(spark)
     for edition in ("despesas", "despesas_republicadas"):
-        load_expense_years(warehouse, dataset.table(edition))
+        load_years(warehouse, {EXPENSES.name: dataset.table(edition)})
     return summaries.yearly_summary(warehouse.scan()).drop("n_unlinked")
 
 

@@ -18,8 +18,8 @@ from spendlake.metrics.recorder import MetricsRecorder, StageCounts
 from spendlake.model import ENTITIES, STUDY_PERIOD, Entity, Period, parents_first
 from spendlake.normalize.conform import REJECT_SCHEMA, accepted, rejected, validate, validated_schema
 from spendlake.normalize.entities import derive_entity
-from spendlake.normalize.links import as_table_rows
 from spendlake.operators.sets import stack, stack_labelled
+from spendlake.plans.republication import merge_entity, relink_commitments
 from spendlake.plans.warehouse import Warehouse
 from spendlake.quality.integrity import require_integrity
 from spendlake.runtime import in_parallel, materialize, temporary_scratch
@@ -36,6 +36,7 @@ class RelationalLoad:
     and period therefore skips exactly the tables that are complete; anything else starts a new load.
 
     If more than the share ``max_rejected`` of a category's records is rejected, no entity table is touched.
+    With ``keep_other_years`` the records are merged into the tables instead, as ``republication`` describes.
     """
 
     inputs: Mapping[str, str]
@@ -44,6 +45,7 @@ class RelationalLoad:
     recorder: MetricsRecorder | None = None
     layouts: Mapping[str, Layout] = field(default_factory=LAYOUTS.copy)
     max_rejected: float = 1.0
+    keep_other_years: bool = False
 
     @property
     def rejects(self) -> StoredTable:
@@ -72,6 +74,8 @@ class RelationalLoad:
             with self.warehouse.replacing():
                 for wave in parents_first(due):
                     in_parallel(spark, lambda entity: self._load_entity(entity, extracts, attempt), wave)
+                if self.keep_other_years:
+                    relink_commitments(self.warehouse)
         self._attempts.add({**attempt, "unfinished": None})
 
     @property
@@ -83,6 +87,8 @@ class RelationalLoad:
         if last.get("unfinished") == fingerprint:
             attempt = {"load": last["load"], "attempt": last["attempt"] + 1}
         else:
+            if self.keep_other_years:
+                self.warehouse.require_settled()
             attempt = {"load": uuid.uuid4().hex, "attempt": 1}
         self._attempts.add({**attempt, "unfinished": fingerprint})
         return attempt
@@ -114,9 +120,11 @@ class RelationalLoad:
             counts.rows_in = sum(self.staging(category).notes["rows_kept"] for category in entity.fed_by)
             counts.rows_rejected = 0
             rows = materialize(derive_entity(entity, extracts, self.period), entity.name)
-            parents = self.warehouse.parents_of(entity)
-            require_integrity(entity, rows, parents)
-            counts.rows_out = self.warehouse.table(entity).replace(as_table_rows(entity, rows, parents), attempt)
+            require_integrity(entity, rows, self.warehouse.parents_of(entity))
+            if self.keep_other_years:
+                counts.rows_out = merge_entity(self.warehouse, entity, rows, attempt)
+            else:
+                counts.rows_out = self.warehouse.replace_entity(entity, rows, attempt)
 
     def _measure(self, stage: str) -> AbstractContextManager[StageCounts]:
         return self.recorder.measure_stage(stage) if self.recorder else nullcontext(StageCounts())

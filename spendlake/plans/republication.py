@@ -1,109 +1,62 @@
-"""Bringing stored tables up to date when expenses are published again."""
+"""Loading new or republished years over stored tables.
+
+Each year in which a load has a commitment or tender replaces that year of the fact whole, so withdrawn records
+vanish. Other years stay. Dimensions keep their members and ids, and gain the new ones. Repeating such a load
+changes nothing.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from spendlake.functions.keys import null_free
-from spendlake.layouts import EXPENSES
-from spendlake.model import COMMITMENT, COMMITMENT_TERMS, ENTITIES, STUDY_PERIOD, Entity, Period, parents_first
-from spendlake.normalize.entities import DerivedEntities, derive_entity, merge_members
+from spendlake.model import COMMITMENT, ENTITIES, STUDY_PERIOD, TENDER, Entity, Period, parents_first
+from spendlake.normalize.entities import DerivedEntities, merge_members
 from spendlake.normalize.links import as_table_rows
-from spendlake.operators.joins import filter_by_values
+from spendlake.operators.joins import filter_by_values, lookup
 from spendlake.plans.warehouse import Warehouse
 from spendlake.runtime import in_parallel
-from spendlake.sources.dataset import received_schema
-from spendlake.sources.stored_table import StoredTable
-
-
-def replace_years(commitments: DataFrame, republished: DataFrame) -> DataFrame:
-    """The republished commitments, and the earlier ones of the years in which none was republished."""
-    return filter_by_values(commitments, republished, "ano", present=False).unionByName(republished)
+from spendlake.sources.stored_table import Notes
 
 
-def load_expense_years(warehouse: Warehouse, expenses: DataFrame, period: Period = STUDY_PERIOD) -> None:
-    """Load a typed expense extract over whatever the warehouse holds, parents first.
-
-    Each year with a commitment in the extract is replaced whole, so withdrawn commitments vanish; other
-    years keep their files. Dimensions keep their members and ids and gain the new ones. The tables are
-    consistent after every step, and repeating the load changes nothing.
-    """
+def load_years(warehouse: Warehouse, extracts: Mapping[str, DataFrame], period: Period = STUDY_PERIOD) -> None:
+    """Load typed extracts, of one category or both, over whatever the warehouse holds, parents first."""
     warehouse.require_settled()
     warehouse.create_tables()
-    incoming = DerivedEntities({EXPENSES.name: expenses}, period)
-
-    def load(entity: Entity) -> None:
-        table, rows = warehouse.table(entity), incoming[entity.name]
-        if entity.is_fact:
-            table.replace_partitions(as_table_rows(entity, rows, warehouse.parents_of(entity)))
-        else:
-            members = merge_members(table.read().select(*entity.columns).unionByName(rows), entity)
-            table.replace(as_table_rows(entity, members, {}))
-
+    incoming = DerivedEntities(extracts, period)
     for wave in parents_first(ENTITIES[name] for name in incoming):
-        in_parallel(warehouse.spark, load, wave)
-
-
-@dataclass(frozen=True)
-class CommitmentLedger:
-    """A commitment table under ``path`` that takes corrections one by one and never deletes.
-
-    Each row remembers the ``edition`` (the merge, from 1) that last delivered it and what that did.
-    """
-
-    spark: SparkSession
-    path: str
-    period: Period = STUDY_PERIOD
-
-    @property
-    def table(self) -> StoredTable:
-        schema = StructType(list(COMMITMENT.schema)).add("edition", "integer").add("action", "string")
-        return StoredTable(self.spark, f"{self.path}/{COMMITMENT.name}", schema, partition_by="ano")
-
-    @property
-    def set_aside(self) -> StoredTable:
-        """The rows of the latest merge that have a null key part."""
-        return StoredTable(self.spark, f"{self.path}/set_aside", received_schema(EXPENSES))
-
-    def merge(self, expenses: DataFrame) -> None:
-        """Insert the extract's current commitments or replace the stored ones whole, nulls included.
-
-        Only the years concerned are rewritten, and they are published in one step.
-        """
-        edition = self.table.notes.get("edition", 0) + 1
-        self.set_aside.replace(expenses.where(~null_free(COMMITMENT.key)))
-        incoming = derive_entity(COMMITMENT, {EXPENSES.name: expenses}, self.period)
-        stored = self.table.read_partitions_of(expenses.where(self.period.has_year() & null_free(COMMITMENT.key)))
-        merged = _merged(stored, incoming.withColumn("edition", F.lit(edition)))
-        self.table.replace_partitions(merged, {"edition": edition})
-
-    def last_merge(self) -> DataFrame:
-        """All commitments, each ``inserted``, ``updated``, ``unchanged`` or ``kept`` by the latest merge."""
-        delivered = F.col("edition") == self.table.notes.get("edition", 0)
-        action = F.when(delivered, F.col("action")).otherwise("kept")
-        return self.table.read().select(*COMMITMENT.key, *COMMITMENT_TERMS, action.alias("action"))
-
-
-def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The incoming rows, each with the ``action`` that it stands for, and the stored rows of other keys."""
-
-    def terms(side: str) -> Column:
-        return F.struct(*[f"{side}.{name}" for name in COMMITMENT_TERMS])
-
-    delivered = F.col("new.edition").isNotNull()
-    action = (
-        F.when(~delivered, F.col("old.action"))
-        .when(F.col("old.edition").isNull(), "inserted")
-        .when(terms("old") == terms("new"), "unchanged")
-        .otherwise("updated")
-    )
-    values = [
-        F.when(delivered, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
-        for name in (*COMMITMENT.attributes, "edition")
-    ]
-    both = stored.alias("old").join(incoming.alias("new"), list(COMMITMENT.key), "full")
-    return both.select(*COMMITMENT.key, *values, action.alias("action"))
+        in_parallel(warehouse.spark, lambda entity: merge_entity(warehouse, entity, incoming[entity.name]), wave)
+    if TENDER.name in incoming:
+        relink_commitments(warehouse)
+
+
+def merge_entity(warehouse: Warehouse, entity: Entity, rows: DataFrame, notes: Notes | None = None) -> int:
+    """Bring one entity's rows into its table, and return the number of rows written."""
+    table, parents = warehouse.table(entity), warehouse.parents_of(entity)
+    if "ano" in entity.key:
+        return table.replace_partitions(as_table_rows(entity, rows, parents), notes)
+    stored = table.read().select(*entity.columns)
+    if entity.is_fact:
+        # The year is no part of the key, so a row that moves to another year must leave its old one.
+        merged = replace_years(stored.join(rows, list(entity.key), "left_anti"), rows)
+    else:
+        merged = merge_members(stored.unionByName(rows), entity)
+    return table.replace(as_table_rows(entity, merged, parents), notes)
+
+
+def replace_years(earlier: DataFrame, republished: DataFrame) -> DataFrame:
+    """The republished rows, and the earlier ones of the years in which none was republished."""
+    return filter_by_values(earlier, republished, "ano", present=False).unionByName(republished)
+
+
+def relink_commitments(warehouse: Warehouse) -> None:
+    """Rewrite those years of commitments in which the tender of some has appeared or vanished."""
+    table, parents = warehouse.table(COMMITMENT), warehouse.parents_of(COMMITMENT)
+    commitments, key = table.read(), list(TENDER.key)
+    links = commitments.where(null_free(key)).select("ano", *key, "licitacao_id").distinct()
+    links = lookup(links, parents[TENDER.name].select(*key, "id"), key)
+    stale_years = filter_by_values(commitments, links.where(~F.col("licitacao_id").eqNullSafe(F.col("id"))), "ano")
+    table.replace_partitions(as_table_rows(COMMITMENT, stale_years.select(*COMMITMENT.columns), parents), table.notes)
