@@ -71,7 +71,7 @@ class RelationalLoad:
 
             extracts = {category: accepted(records) for category, records in staged.items()}
             due = [entity for entity in ENTITIES.values() if is_due(self.warehouse.table(entity))]
-            with self.warehouse.replacing():
+            with self.warehouse.loading(merge=self.keep_other_years):
                 for wave in parents_first(due):
                     in_parallel(spark, lambda entity: self._load_entity(entity, extracts, attempt), wave)
                 if self.keep_other_years:
@@ -87,18 +87,17 @@ class RelationalLoad:
         if last.get("unfinished") == fingerprint:
             attempt = {"load": last["load"], "attempt": last["attempt"] + 1}
         else:
-            if self.keep_other_years:
-                self.warehouse.require_settled()
             attempt = {"load": uuid.uuid4().hex, "attempt": 1}
         self._attempts.add({**attempt, "unfinished": fingerprint})
         return attempt
 
     def _fingerprint(self) -> str:
-        """A digest of the period, the layouts and the input files' names, sizes and times. No file is read."""
+        """A digest of the load's settings and of the input files' names, sizes and times. No file is read."""
         listing = self.warehouse.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         files = stack_labelled({name: listing.load(self.inputs[name]) for name in self.layouts}, "category")
         checksum = files.agg(F.bit_xor(F.xxhash64("category", "path", "length", "modificationTime"))).first()[0]
-        return hashlib.sha256(repr((self.period, dict(self.layouts), checksum)).encode()).hexdigest()
+        arguments = (self.period, dict(self.layouts), self.keep_other_years, checksum)
+        return hashlib.sha256(repr(arguments).encode()).hexdigest()
 
     def _stage(self, category: str, attempt: Notes) -> None:
         layout, table = self.layouts[category], self.staging(category)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.functions.keys import null_free
+from spendlake.layouts import TENDERS
 from spendlake.model import COMMITMENT, ENTITIES, STUDY_PERIOD, TENDER, Entity, Period, parents_first
 from spendlake.normalize.entities import DerivedEntities, merge_members
 from spendlake.normalize.links import as_table_rows
@@ -24,13 +25,13 @@ from spendlake.sources.stored_table import Notes
 
 def load_years(warehouse: Warehouse, extracts: Mapping[str, DataFrame], period: Period = STUDY_PERIOD) -> None:
     """Load typed extracts, of one category or both, over whatever the warehouse holds, parents first."""
-    warehouse.require_settled()
     warehouse.create_tables()
     incoming = DerivedEntities(extracts, period)
-    for wave in parents_first(ENTITIES[name] for name in incoming):
-        in_parallel(warehouse.spark, lambda entity: merge_entity(warehouse, entity, incoming[entity.name]), wave)
-    if TENDER.name in incoming:
-        relink_commitments(warehouse)
+    with warehouse.loading(merge=True):
+        for wave in parents_first(ENTITIES[name] for name in incoming):
+            in_parallel(warehouse.spark, lambda entity: merge_entity(warehouse, entity, incoming[entity.name]), wave)
+        if TENDERS.name in extracts:
+            relink_commitments(warehouse)
 
 
 def merge_entity(warehouse: Warehouse, entity: Entity, rows: DataFrame, notes: Notes | None = None) -> int:

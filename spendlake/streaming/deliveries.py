@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from spendlake.streaming.job import StreamJob, is_due
 END_OF_TIME = datetime(9999, 12, 31, tzinfo=timezone.utc)
 
 _SECONDS_PER_DAY = 86_400
+# Watermarks start at 1970 and would drop a record stamped then or earlier, so the stream's clock runs ahead.
+_CLOCK_LEAD = timedelta(days=2000 * 365)
 
 
 class Deliveries(StreamJob):
@@ -57,9 +59,10 @@ class Deliveries(StreamJob):
         ticks = self.spark.readStream.schema("recebido_em timestamp").parquet(f"{self.folder}/clock/*.parquet")
         return (
             stack([records, ticks])
-            .withWatermark("recebido_em", self.disorder)
-            .dropDuplicates(["id_registro", "recebido_em"])
-            .groupBy("cod_ug", F.session_window("recebido_em", self.gap))
+            .withColumn("clock", F.timestamp_micros(F.unix_micros("recebido_em") + _CLOCK_LEAD // timedelta.resolution))
+            .withWatermark("clock", self.disorder)
+            .dropDuplicates(["id_registro", "clock"])
+            .groupBy("cod_ug", F.session_window("clock", self.gap))
             .agg(
                 F.min("recebido_em").alias("first_at"),
                 F.max("recebido_em").alias("last_at"),

@@ -19,6 +19,7 @@ from spendlake.plans import migration, queries, summaries
 from spendlake.plans.database_load import load_database
 from spendlake.plans.drills import PlannedStop, StoppingWarehouse, embedded_database
 from spendlake.plans.relational_load import RelationalLoad
+from spendlake.plans.republication import load_years
 from spendlake.plans.warehouse import Warehouse
 from spendlake.quality.integrity import require_integrity
 from spendlake.sources.document_database import DocumentDatabase
@@ -117,6 +118,8 @@ def test_an_unfinished_load_is_unreadable_and_starts_over_if_its_files_changed(s
         replace(load, warehouse=StoppingWarehouse(spark, load.warehouse.path, MUNICIPALITY)).run()
     with pytest.raises(TargetError, match="did not finish"):
         load.warehouse.scan()
+    with pytest.raises(TargetError, match="full load"):
+        load_years(load.warehouse, {})
     write_csv(tmp_path / "expenses" / "more.csv", EXPENSES, [csv_line(EXPENSES, num_empenho="3", cod_fonte="7")])
     load.run()
     assert_rows(load.warehouse.scan()["fonte_recurso"].select("cod_fonte"), [("001",), ("007",)])

@@ -127,6 +127,14 @@ def test_a_delivery_stays_open_across_a_crash_and_is_written_once(opener, inboxe
     assert_rows(job().deliveries.read().select("n_records"), [(2,), (1,)])
 
 
+def test_records_stamped_with_the_epoch_or_earlier_are_delivered_too(opener, inboxes, deliver):
+    epoch, job = datetime.fromtimestamp(0, timezone.utc), opener(Deliveries, inboxes["despesas"])()
+    deliver("despesas", record(1, recebido_em=epoch - timedelta(minutes=5)), record(2, recebido_em=epoch))
+    job.advance_clock()
+    job.catch_up()
+    assert_rows(job.deliveries.read(), [("u", epoch - timedelta(minutes=5), epoch, 2, 0)])
+
+
 def test_a_very_late_attempt_counts_and_a_repeated_batch_does_not(opener, inboxes, deliver):
     def attempt(run_id, weeks):
         return {"run_id": run_id, "stage": "obra", "started_at": MONDAY + timedelta(weeks=weeks), "status": "ok"}
