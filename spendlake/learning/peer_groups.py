@@ -32,6 +32,7 @@ def peer_groups(commitments: DataFrame, clusters: int = 6, seed: int = 0) -> Dat
     )
     squares = F.zip_with("profile", "mean", lambda share, mean: (share - mean) ** 2)
     distance = F.round(F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)), 9)
+    # There is one mean per cluster.
     with_means = assigned.join(F.broadcast(means), "cluster")
     return with_means.select("cod_ug", "n_empenhos", "cluster", distance.alias("distance"))
 

@@ -59,22 +59,8 @@ def suggest_tenders(unlinked: DataFrame, tenders: DataFrame, bids: DataFrame, ra
     needed = unlinked.select(*COMMITMENT.key, "num_licitacao", "doc_fornecedor", "data_empenho")
     unlinked = materialize(needed, "unlinked")
     candidates = materialize(_candidates(tenders, bids), "candidates")
-    day = _days_back("data_empenho")
-    cells = (
-        unlinked.where(day.isNotNull())
-        .withColumn("bidder", F.explode(F.array_distinct(F.array("doc_fornecedor", F.lit(None)))))
-        .transform(lookup, _roles_by_bidder(candidates), ["cod_ug", "bidder"], "inner")
-        .withColumn("role", F.explode("roles"))
-        .join(F.broadcast(rates), "role")
-        .select(
-            F.struct(*COMMITMENT.key, "min_lag", "rate").alias("id"),
-            *_CANDIDATE,
-            (day + F.col("min_lag")).alias("low"),
-            (day + F.col("max_lag")).alias("high"),
-        )
-    )
     best = (
-        count_in_ranges(cells, candidates, _CANDIDATE)
+        count_in_ranges(_cells(unlinked, candidates, rates), candidates, _CANDIDATE)
         .where(F.col("n_points") > 0)
         .groupBy(*[f"id.{name}" for name in COMMITMENT.key])
         .agg(
@@ -96,8 +82,24 @@ def _candidates(tenders: DataFrame, bids: DataFrame) -> DataFrame:
     return stack([lookup(bidders, dated, TENDER.key, "inner"), dated.withColumn("role", F.lit(NO_BID))])
 
 
-def _roles_by_bidder(candidates: DataFrame) -> DataFrame:
-    return candidates.groupBy("cod_ug", "bidder").agg(F.collect_set("role").alias("roles"))
+def _cells(unlinked: DataFrame, candidates: DataFrame, rates: DataFrame) -> DataFrame:
+    """One range of tender dates per commitment, role that its payee has in the unit, and band of days."""
+    day = _days_back("data_empenho")
+    roles = candidates.groupBy("cod_ug", "bidder").agg(F.collect_set("role").alias("roles"))
+    as_bidder_and_as_anyone = F.explode(F.array_distinct(F.array("doc_fornecedor", F.lit(None))))
+    payees = unlinked.where(day.isNotNull()).withColumn("bidder", as_bidder_and_as_anyone)
+    return (
+        lookup(payees, roles, ["cod_ug", "bidder"], "inner")
+        .withColumn("role", F.explode("roles"))
+        # The model has one row per role and band.
+        .join(F.broadcast(rates), "role")
+        .select(
+            F.struct(*COMMITMENT.key, "min_lag", "rate").alias("id"),
+            *_CANDIDATE,
+            (day + F.col("min_lag")).alias("low"),
+            (day + F.col("max_lag")).alias("high"),
+        )
+    )
 
 
 def _role() -> Column:

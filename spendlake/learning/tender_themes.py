@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,11 +34,26 @@ def tender_themes(tenders: DataFrame, bids: DataFrame, n_themes: int = 10, seed:
     objects = tenders.select(*TENDER.key, F.array_distinct(words(F.col("objeto"))).alias("words"))
     objects, n_objects = materialize_observing(objects, "objects", F.count("*"))
     vectorizer = fit_vectorizer(objects, "words", VOCABULARY_SIZE, keep=_is_telling(n_objects))
-    vocabulary = vectorizer.vocabulary
+    model = _fit(_pools(objects, bids, vectorizer.vocabulary), vectorizer, n_themes, seed)
+    labels, main = _labels(model, vectorizer.vocabulary), F.get("themes", 0)
+    return (
+        model.transform(vectorizer.transform(objects))
+        .withColumn("themes", _notable_themes(F.col("mixture")))
+        .select(
+            *TENDER.key,
+            main["theme"].alias("theme"),
+            F.get(F.lit(labels), main["theme"]).alias("label"),
+            main["weight"].alias("weight"),
+            "themes",
+        )
+    )
+
 
-    pools, n_pools = materialize_observing(_pools(objects, bids, vocabulary), "pools", F.count("*"))
+def _fit(pools: DataFrame, vectorizer: CountVectorizerModel, n_themes: int, seed: int) -> LDAModel:
+    """Online LDA. Few pools are all read in every iteration; many in batches that add up to one pass."""
+    pools, n_pools = materialize_observing(pools, "pools", F.count("*"))
     laid_out = pools.repartition(n_pools // POOLS_PER_PARTITION + 8, "pool").sortWithinPartitions("pool")
-    model = LDA(
+    return LDA(
         k=n_themes,
         seed=seed,
         maxIter=ITERATIONS,
@@ -47,29 +62,24 @@ def tender_themes(tenders: DataFrame, bids: DataFrame, n_themes: int = 10, seed:
         optimizeDocConcentration=False,
         topicDistributionCol="mixture",
     ).fit(vectorizer.transform(laid_out))
-    labels = [
+
+
+def _labels(model: LDAModel, vocabulary: list[str]) -> list[str]:
+    """The most probable words of each theme."""
+    return [
         " ".join(vocabulary[index] for index in (-weights).argsort()[:LABEL_WORDS])
         for weights in model.topicsMatrix().toArray().T
     ]
 
+
+def _notable_themes(mixture: Column) -> Column:
+    """The heaviest theme and all others of some weight, as ``(weight, theme)`` in descending order."""
     weighted = F.transform(
-        vector_to_array(F.col("mixture")),
+        vector_to_array(mixture),
         lambda weight, theme: F.struct(F.round(weight, 4).alias("weight"), theme.alias("theme")),
     )
     ranked = F.sort_array(F.filter(weighted, lambda entry: entry["weight"] > 0), asc=False)
-    notable = F.filter(ranked, lambda entry, place: (place == 0) | (entry["weight"] >= MIN_THEME_WEIGHT))
-    main = F.get("themes", 0)
-    return (
-        model.transform(vectorizer.transform(objects))
-        .withColumn("themes", notable)
-        .select(
-            *TENDER.key,
-            main["theme"].alias("theme"),
-            F.get(F.lit(labels), main["theme"]).alias("label"),
-            main["weight"].alias("weight"),
-            "themes",
-        )
-    )
+    return F.filter(ranked, lambda entry, place: (place == 0) | (entry["weight"] >= MIN_THEME_WEIGHT))
 
 
 def _is_telling(n_objects: int) -> Column:

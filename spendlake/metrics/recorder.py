@@ -67,4 +67,5 @@ class MetricsRecorder:
                 self.table.append(label_rows(self.table.spark, [row]))
 
     def this_run(self) -> DataFrame:
+        """The rows that this recorder has written."""
         return self.table.read().where(F.col("run_id") == self.run_id)

@@ -76,6 +76,7 @@ class Entity:
 
     @property
     def columns(self) -> list[str]:
+        """The columns of a derived row, before any id is added."""
         return [*self.key, *self.attributes, *(() if self.is_fact else ("ultimo_ano",))]
 
     @property

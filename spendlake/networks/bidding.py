@@ -36,16 +36,17 @@ def bidding_rings(bids: DataFrame, min_partners: int = 3) -> DataFrame:
 def bidder_strength(bids: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank in which the losers of a tender point at its winners, and how many each has beaten."""
     entries = _entries(bids).withColumnsRenamed({"doc": "node", "tender": "hub"})
-    losers, winners = (entries.where(F.col("outcome") == outcome).drop("outcome") for outcome in (LOST, WON))
+    losers, winners = (entries.where(outcome).select("node", "hub") for outcome in ("lost", "won"))
     scores = page_rank(entries.select("node").distinct(), losers, winners, iterations, damping)
     ranked = scores.join(_beaten_counts(winners, losers), "node", "left").fillna(0, ["n_beaten"])
     return ranked.withColumnRenamed("node", "doc_fornecedor")
 
 
 def _entries(bids: DataFrame) -> DataFrame:
-    """The bids as narrow stored rows ``(tender, doc, outcome)``."""
-    columns = bids.select(F.to_json(F.array(*TENDER.key)), "doc_fornecedor", "situacao_proposta")
-    return materialize(columns.toDF("tender", "doc", "outcome"), "bids")
+    """The bids as narrow stored rows ``(tender, doc, won, lost)``."""
+    outcomes = [F.col("situacao_proposta").eqNullSafe(outcome) for outcome in (WON, LOST)]
+    columns = bids.select(F.to_json(F.array(*TENDER.key)), "doc_fornecedor", *outcomes)
+    return materialize(columns.toDF("tender", "doc", "won", "lost"), "bids")
 
 
 def _repeated_pairs(entries: DataFrame) -> DataFrame:
@@ -56,40 +57,46 @@ def _repeated_pairs(entries: DataFrame) -> DataFrame:
     then checked by a single lookup. The largest tender of all is never expanded; any other only among
     those bidders that also bid in a larger one.
     """
+    pairs = _add_tender_set_aside(_meetings(_prefixes(entries)), entries)
+    return pairs.where(F.col("n_shared") >= 2)
+
+
+def _prefixes(entries: DataFrame) -> DataFrame:
+    """Each supplier's bids outside its ``largest`` tender, which they carry along."""
     sizes = entries.groupBy("tender").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    contested = lookup(entries, sizes, ["tender"], "inner").withColumn("won", F.col("outcome").eqNullSafe(WON))
+    contested = lookup(entries, sizes, ["tender"], "inner")
     largest = contested.groupBy("doc").agg(F.max(F.struct("size", "tender", "won")).alias("largest"))
     prefixes = lookup(contested, largest, ["doc"]).where(F.col("tender") != F.col("largest.tender"))
-    prefixes = materialize(prefixes.select("tender", "doc", "won", "largest"), "prefixes")
+    return materialize(prefixes.select("tender", "doc", "won", "largest"), "prefixes")
+
 
+def _meetings(prefixes: DataFrame) -> DataFrame:
+    """The pairs that meet in their prefixes, with the one tender set ``aside`` that they may share too.
+
+    That is the smaller of their two largest tenders: its owner cannot have bid in the larger.
+    """
     first, second = (prefixes.toDF("tender", f"doc_{side}", f"won_{side}", f"largest_{side}") for side in "ab")
-    # Only the smaller of a pair's two largest tenders can be shared; the other supplier is looked up in it.
-    a_set_aside = F.col("largest_a") <= F.col("largest_b")
-    met = (
+    owner = F.when(F.col("largest_a") <= F.col("largest_b"), F.col("doc_a")).otherwise(F.col("doc_b"))
+    return (
         tiled_join(first, second, ["tender"])
         .where(F.col("doc_a") < F.col("doc_b"))
-        .withColumns({"of_a": a_set_aside, "aside": F.least("largest_a", "largest_b")})
-        .groupBy("doc_a", "doc_b", "of_a", "aside.tender", F.col("aside.won").alias("owner_won"))
+        .groupBy("doc_a", "doc_b", F.least("largest_a", "largest_b").alias("aside"), owner.alias("owner"))
         .agg(F.count("*").alias("n_shared"), F.count_if("won_a").alias("wins_a"), F.count_if("won_b").alias("wins_b"))
-        .withColumn("doc", F.when(F.col("of_a"), F.col("doc_b")).otherwise(F.col("doc_a")))
     )
-    others = entries.select("tender", "doc", F.col("outcome").eqNullSafe(WON).alias("other_won"))
-    shared = F.col("other_won").isNotNull()
 
-    def extra_win(is_owner: Column) -> Column:
-        return (shared & F.when(is_owner, F.col("owner_won")).otherwise(F.col("other_won"))).cast("int")
 
-    return (
-        lookup(met, others, ["tender", "doc"])
-        .select(
-            "doc_a",
-            "doc_b",
-            (F.col("n_shared") + shared.cast("int")).alias("n_shared"),
-            (F.col("wins_a") + extra_win(F.col("of_a"))).alias("wins_a"),
-            (F.col("wins_b") + extra_win(~F.col("of_a"))).alias("wins_b"),
-        )
-        .where(F.col("n_shared") >= 2)
-    )
+def _add_tender_set_aside(meetings: DataFrame, entries: DataFrame) -> DataFrame:
+    """Count a pair's tender set aside, and its wins, if the supplier that is not its owner bid in it too."""
+    other = F.when(F.col("owner") == F.col("doc_a"), F.col("doc_b")).otherwise(F.col("doc_a"))
+    probes = meetings.withColumns({"tender": F.col("aside.tender"), "doc": other})
+    is_shared = F.col("won").isNotNull()
+
+    def wins(side: str) -> Column:
+        won = F.when(F.col(f"doc_{side}") == F.col("owner"), F.col("aside.won")).otherwise(F.col("won"))
+        return (F.col(f"wins_{side}") + (is_shared & won).cast("int")).alias(f"wins_{side}")
+
+    n_shared = (F.col("n_shared") + is_shared.cast("int")).alias("n_shared")
+    return lookup(probes, entries, ["tender", "doc"]).select("doc_a", "doc_b", n_shared, wins("a"), wins("b"))
 
 
 def _beaten_counts(winners: DataFrame, losers: DataFrame) -> DataFrame:

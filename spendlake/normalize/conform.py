@@ -50,6 +50,7 @@ def project_model(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
 
 
 def validated_schema(layout: Layout) -> StructType:
+    """The schema of what ``validate`` returns."""
     return StructType([*REJECT_SCHEMA, *layout.schema])
 
 
@@ -80,10 +81,12 @@ def validate(records: DataFrame, layout: Layout) -> DataFrame:
 
 
 def accepted(validated: DataFrame) -> DataFrame:
+    """The typed records that passed every rule, with their file."""
     return validated.where(F.col("reason").isNull()).drop("stage", "reason", "raw")
 
 
 def rejected(validated: DataFrame) -> DataFrame:
+    """The other records: file, stage, reason and raw line."""
     return validated.where(F.col("reason").isNotNull()).select(*REJECT_SCHEMA.names)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.functions.keys import null_free
+from spendlake.layouts import TENDERS
 from spendlake.model import BID_KEY, COMMITMENT, ENTITIES, STUDY_PERIOD, TENDER, Entity, Period
 from spendlake.operators.ranking import keep_greatest
 from spendlake.operators.sets import stack
@@ -15,21 +16,31 @@ from spendlake.operators.sets import stack
 RECORD_NUMBER = "id_registro"
 
 
-def current_versions(extract: DataFrame, key: Sequence[str], period: Period = STUDY_PERIOD) -> DataFrame:
-    """Among the period's records, the whole last-numbered one of each null-free key."""
-    return keep_greatest(extract.where(period.has_year() & null_free(key)), key, [RECORD_NUMBER])
+def current_versions(extract: DataFrame, fact: Entity, key: Sequence[str], period: Period) -> DataFrame:
+    """Among the period's records, one whole record per null-free key. Versions are never added up.
+
+    The greatest record number wins. Where records have none, as in the CSV files, the fact's precedence
+    decides, and the remaining columns settle ties.
+    """
+    by = [RECORD_NUMBER]
+    if RECORD_NUMBER not in extract.columns:
+        by = list(dict.fromkeys([*fact.precedence, *fact.attributes, *extract.columns]))
+    return keep_greatest(extract.where(period.has_year() & null_free(key)), key, by)
 
 
 def current_commitments(expenses: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
-    return current_versions(expenses, COMMITMENT.key, period)
+    """The current record of each commitment, with all the columns of the extract."""
+    return current_versions(expenses, COMMITMENT, COMMITMENT.key, period)
 
 
 def current_tenders(tenders: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
-    return current_versions(tenders, TENDER.key, period).select(*TENDER.columns)
+    """The current values of each tender, without the columns of its bids."""
+    return derive_entity(TENDER, {TENDERS.name: tenders}, period)
 
 
 def current_bids(tenders: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
-    return current_versions(tenders, BID_KEY, period)
+    """The current record of each supplier's bid in each tender."""
+    return current_versions(tenders, TENDER, BID_KEY, period)
 
 
 def merge_members(members: DataFrame, entity: Entity) -> DataFrame:
@@ -47,23 +58,14 @@ def merge_members(members: DataFrame, entity: Entity) -> DataFrame:
 
 
 def derive_entity(entity: Entity, extracts: Mapping[str, DataFrame], period: Period = STUDY_PERIOD) -> DataFrame:
-    """Derive an entity from the period's records of those typed ``extracts`` that feed it.
-
-    Versions of a fact are never added up. The greatest record number wins or, where records have none,
-    the entity's precedence, with the remaining attributes settling ties.
-    """
-    feeds = [
-        extracts[category].where(period.has_year() & null_free(entity.key))
-        for category in entity.fed_by
-        if category in extracts
-    ]
-    if not entity.is_fact:
-        columns = [*entity.key, *entity.attributes, F.col("ano").alias("ultimo_ano")]
-        return merge_members(stack(feed.select(*columns) for feed in feeds), entity)
-    records = stack(feeds)
-    by_content = list(dict.fromkeys(entity.precedence + entity.attributes))
-    by = [RECORD_NUMBER] if RECORD_NUMBER in records.columns else by_content
-    return keep_greatest(records, entity.key, by).select(*entity.columns)
+    """Derive an entity from the period's records of those typed ``extracts`` that feed it."""
+    needed = {*entity.key, *entity.attributes, "ano", RECORD_NUMBER}
+    feeds = [extracts[category] for category in entity.fed_by if category in extracts]
+    records = stack(feed.select(*[name for name in feed.columns if name in needed]) for feed in feeds)
+    if entity.is_fact:
+        return current_versions(records, entity, entity.key, period).select(*entity.columns)
+    mentions = records.where(period.has_year() & null_free(entity.key))
+    return merge_members(mentions.withColumnRenamed("ano", "ultimo_ano"), entity)
 
 
 class DerivedEntities(Mapping[str, DataFrame]):

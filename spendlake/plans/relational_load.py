@@ -49,13 +49,20 @@ class RelationalLoad:
 
     @property
     def rejects(self) -> StoredTable:
+        """Every rejected record of the latest load, with its file, reason and raw line."""
         return StoredTable(self.warehouse.spark, f"{self.warehouse.path}/rejects", REJECT_SCHEMA)
 
     def staging(self, category: str) -> StoredTable:
+        """The validated records of one category, accepted or not."""
         schema = validated_schema(self.layouts[category])
         return StoredTable(self.warehouse.spark, f"{self.warehouse.path}/staging_{category}", schema)
 
+    def extracts(self) -> dict[str, DataFrame]:
+        """The accepted records of each category with all their fields, for reports that need more than the model."""
+        return {category: accepted(self.staging(category).read()) for category in self.layouts}
+
     def run(self) -> None:
+        """Stage the files, then derive, check and write each entity, parents first."""
         spark, attempt = self.warehouse.spark, self._begin_attempt()
         self.warehouse.create_tables()
 
@@ -65,11 +72,10 @@ class RelationalLoad:
         with temporary_scratch(spark):
             categories = [category for category in self.layouts if is_due(self.staging(category))]
             in_parallel(spark, lambda category: self._stage(category, attempt), categories)
-            staged = {category: self.staging(category).read() for category in self.layouts}
             if is_due(self.rejects):
-                self.rejects.replace(stack(map(rejected, staged.values())), attempt)
+                self.rejects.replace(stack(rejected(self.staging(name).read()) for name in self.layouts), attempt)
 
-            extracts = {category: accepted(records) for category, records in staged.items()}
+            extracts = self.extracts()
             due = [entity for entity in ENTITIES.values() if is_due(self.warehouse.table(entity))]
             with self.warehouse.loading(merge=self.keep_other_years):
                 for wave in parents_first(due):

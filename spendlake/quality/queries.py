@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlake.model import COMMITMENT, COMMITMENT_TERMS, STUDY_PERIOD, TENDER
-from spendlake.quality import integrity, profiling, sketches
+from spendlake.quality import integrity, key_discovery, profiling, sketches
 from spendlake.runtime import materialize
 from spendlake.sources.dataset import Dataset
 
@@ -64,7 +64,7 @@ def check_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which combinations of six identifying columns tell expense records apart."""
     columns = ["ano", "cod_municipio", "cod_ug", "cod_uo", "num_empenho", "doc_fornecedor"]
-    return profiling.discover_keys(Dataset(spark, data_dir).table("despesas"), columns)
+    return key_discovery.discover_keys(Dataset(spark, data_dir).table("despesas"), columns)
 
 
 def approx_distinct_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:

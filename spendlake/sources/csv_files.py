@@ -36,6 +36,7 @@ class CsvScan:
     records: DataFrame
 
     def rows(self) -> DataFrame:
+        """The readable records as text columns."""
         return readable_rows(self.records, self.layout)
 
     def count_records(self) -> int:

@@ -96,6 +96,7 @@ class StoredTable:
         return self.draft(rows).replace_partitions(notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> int:
+        """Add rows, and return their number."""
         return self.draft(rows).append(notes)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], notes: Notes | None = None) -> None:
@@ -124,10 +125,12 @@ class StoredTable:
         return Draft(self, base, folders, n_rows)
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
+        """Write a draft's files to a folder that does not exist yet."""
         writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])
         writer.save(folder, partitionBy=self.partition_by)
 
     def read_folders(self, folders: list[str]) -> DataFrame:
+        """The rows in some folders of a manifest or draft, with the declared schema."""
         if not folders:
             nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
             return self.spark.range(0).selectExpr(*nulls).where("false")

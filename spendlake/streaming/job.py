@@ -58,6 +58,7 @@ class StreamJob(ABC):
         return self.spark.readStream.schema(StructType([schema[name] for name in self.columns])).parquet(inbox)
 
     def stored(self, name: str, schema: StructType | str, partition_by: str | None = None) -> StoredTable:
+        """One of the job's own tables."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
 

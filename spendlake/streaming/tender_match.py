@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.functions.keys import null_free
@@ -18,6 +19,17 @@ from spendlake.sources.dataset import received_schema
 from spendlake.streaming.job import StreamJob, is_due
 
 _KEY = list(TENDER.key)
+# Times are kept as microseconds since 1970. This one is later than any record's.
+_NEVER = 2**62
+
+
+class _Progress(NamedTuple):
+    """How far both streams have got with the latest batch, and how far back that batch reached."""
+
+    batch: int = -1
+    last_tender: int = -_NEVER
+    last_expense: int = -_NEVER
+    oldest_new_expense: int = _NEVER
 
 
 class TenderMatch(StreamJob):
@@ -42,7 +54,7 @@ class TenderMatch(StreamJob):
         super().__init__(spark, folder)
         self.inboxes = inboxes
         self._lookback, self._wait = (span // timedelta(microseconds=1) for span in (lookback, wait))
-        # Times are kept in microseconds: free of time zones, and old files are skipped by their statistics.
+        # The log is only read by time range, so its old files are skipped by their statistics.
         self.arrivals = self.stored(
             "arrivals", "is_tender boolean, id long, cod_ug string, num_licitacao string, at long, batch long"
         )
@@ -67,64 +79,49 @@ class TenderMatch(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if is_due(self.arrivals, batch_id):
             self._log(batch, batch_id)
-        clocks = self.arrivals.notes
-        if is_due(self.outcomes, batch_id) and clocks["last_expense"] is not None:
-            passed = None if clocks["last_tender"] is None else clocks["last_tender"] - self._wait
-            self._settle(passed, batch_id, clocks["oldest_new_expense"])
+        if is_due(self.outcomes, batch_id):
+            self._settle(self._progress().last_tender - self._wait)
 
     def flush(self) -> None:
         """Stop waiting, and write the outcomes of all waiting records. Call while the stream is stopped."""
-        clocks = self.arrivals.notes
-        if clocks.get("last_expense") is not None:
-            unsettled = clocks["oldest_new_expense"] if is_due(self.outcomes, clocks["batch"]) else None
-            with temporary_scratch(self.spark):
-                self._settle(clocks["last_expense"] + 1, clocks["batch"], unsettled)
+        with temporary_scratch(self.spark):
+            self._settle(self._progress().last_expense + 1)
+
+    def _progress(self) -> _Progress:
+        return _Progress(**self.arrivals.notes)
 
     def _log(self, batch: DataFrame, batch_id: int) -> None:
-        draft = self.arrivals.draft(batch.withColumn("batch", F.lit(batch_id)))
+        before, draft = self._progress(), self.arrivals.draft(batch.withColumn("batch", F.lit(batch_id)))
         tender_at, expense_at = F.when(F.col("is_tender"), F.col("at")), F.when(~F.col("is_tender"), F.col("at"))
-        tender, expense, oldest = draft.read().agg(F.max(tender_at), F.max(expense_at), F.min(expense_at)).first()
-        before = self.arrivals.notes
-        draft.append(
-            {
-                "batch": batch_id,
-                "last_tender": _latest(before.get("last_tender"), tender),
-                "last_expense": _latest(before.get("last_expense"), expense),
-                "oldest_new_expense": oldest,
-            }
+        times = draft.read().agg(
+            F.greatest(F.max(tender_at), F.lit(before.last_tender)),
+            F.greatest(F.max(expense_at), F.lit(before.last_expense)),
+            F.least(F.min(expense_at), F.lit(_NEVER)),
         )
+        draft.append(_Progress(batch_id, *times.first())._asdict())
 
-    def _settle(self, until: int | None, batch_id: int, oldest_new: int | None) -> None:
-        """Write the outcomes of the expenses before ``until`` that have none yet.
+    def _settle(self, until: int) -> None:
+        """Write the outcomes of the expenses received before ``until`` that have none yet.
 
-        Those are the ones since the last settlement, and earlier ones from ``oldest_new`` on that this batch
-        was the first to bring, because the expense stream lags behind.
+        These are the ones since the last settlement and, if the expense stream lags behind, older ones that
+        a batch not yet settled was the first to bring.
         """
-        settled = self.outcomes.notes.get("settled_until")
-        until = _latest(until, settled)
-        if until is None:
-            return
-        at, log, is_open = F.col("at"), self.arrivals.read(), F.lit(True)
-        expenses = log.where(~F.col("is_tender") & (at < until))
-        tenders = log.where(F.col("is_tender") & (at < until + self._wait))
-        if settled is not None:
-            since = settled if oldest_new is None else min(settled, oldest_new)
-            expenses, tenders = expenses.where(at >= since), tenders.where(at >= since - self._lookback)
-            is_open = (at >= settled) | (F.col("first_batch") == batch_id)
-        due = expenses.groupBy("id", *_KEY, "at").agg(F.min("batch").alias("first_batch")).where(is_open)
-        ranges = due.withColumns({"low": at - self._lookback, "high": at + self._wait})
-        matches = count_in_ranges(ranges, tenders.select("id", *_KEY, "at").distinct(), _KEY)
-        self.outcomes.append(matches.select(*_outcome_columns()), {"batch": batch_id, "settled_until": until})
-
-
-def _outcome_columns() -> list[Column | str]:
-    return [
-        F.col("id").alias("id_registro"),
-        *_KEY,
-        F.col("n_points").alias("n_matches"),
-        F.timestamp_micros("first_at").alias("first_match_at"),
-    ]
-
-
-def _latest(*times: int | None) -> int | None:
-    return max((time for time in times if time is not None), default=None)
+        progress, settled = self._progress(), self.outcomes.notes.get("settled_until", -_NEVER)
+        since = min(settled, progress.oldest_new_expense) if is_due(self.outcomes, progress.batch) else settled
+        until = max(settled, until)
+        log, at, is_tender = self.arrivals.read(), F.col("at"), F.col("is_tender")
+        due = (
+            log.where(~is_tender & (at >= since) & (at < until))
+            .groupBy("id", *_KEY, "at")
+            .agg(F.min("batch").alias("first_batch"))
+            .where((at >= settled) | (F.col("first_batch") == progress.batch))
+            .withColumns({"low": at - self._lookback, "high": at + self._wait})
+        )
+        tenders = log.where(is_tender & at.between(since - self._lookback, until + self._wait))
+        outcomes = count_in_ranges(due, tenders.select("id", *_KEY, "at").distinct(), _KEY).select(
+            F.col("id").alias("id_registro"),
+            *_KEY,
+            F.col("n_points").alias("n_matches"),
+            F.timestamp_micros("first_at").alias("first_match_at"),
+        )
+        self.outcomes.append(outcomes, {"batch": progress.batch, "settled_until": until})

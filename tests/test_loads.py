@@ -15,6 +15,7 @@ from spendlake.errors import IntegrityError, OversizedDocumentError, TargetError
 from spendlake.layouts import EXPENSES, TENDERS
 from spendlake.metrics.recorder import MetricsRecorder
 from spendlake.model import ACTION, COMMITMENT, ENTITIES, MUNICIPALITY, PROGRAMME, RELATIONSHIPS, TENDER
+from spendlake.normalize.entities import current_bids, current_commitments
 from spendlake.plans import migration, queries, summaries
 from spendlake.plans.database_load import load_database
 from spendlake.plans.drills import PlannedStop, StoppingWarehouse, embedded_database
@@ -22,6 +23,7 @@ from spendlake.plans.relational_load import RelationalLoad
 from spendlake.plans.republication import load_years
 from spendlake.plans.warehouse import Warehouse
 from spendlake.quality.integrity import require_integrity
+from spendlake.reports.tenders import competition
 from spendlake.sources.document_database import DocumentDatabase
 from spendlake.sources.relational_database import SQL_DIALECTS, RelationalDatabase, create_table_sql
 from spendlake.specs import spec_sql
@@ -96,6 +98,13 @@ def test_the_tables_can_be_joined_in_sql(spark, resumed):
     assert_rows(spark.sql(joined), [("renamed", 3)])
 
 
+def test_the_staged_records_keep_what_the_model_leaves_out(resumed, tables):
+    extracts = resumed.load.extracts()
+    loaded = rows_of(tables["empenho"].select(*COMMITMENT.columns, F.lit("t")))
+    assert_rows(current_commitments(extracts["despesas"]).select(*COMMITMENT.columns, "natureza"), loaded)
+    assert_rows(competition(tables["licitacao"], current_bids(extracts["licitacoes"])).select("n_bidders"), [(2,)])
+
+
 def test_resuming_leaves_finished_tables_alone_and_rejects_each_record_once(resumed):
     for name, entity in ENTITIES.items():
         table = resumed.load.warehouse.table(entity)

@@ -8,7 +8,7 @@ import pytest
 
 from spendlake.documents.shapes import supplier_pages
 from spendlake.model import ENTITIES, Period
-from spendlake.quality import profiling, queries
+from spendlake.quality import key_discovery, queries
 from spendlake.reports import audit, spending, suppliers
 from spendlake.sources.dataset import SCHEMAS, Dataset
 from tests.support import assert_rows, frame, record, rows_of
@@ -54,7 +54,7 @@ def test_funding_has_one_column_per_year_of_any_period(spark):
 
 @pytest.mark.parametrize("packed_combinations", [0, 20])
 def test_keys_are_counted_alike_however_many_columns_are_packed(spark, monkeypatch, packed_combinations):
-    monkeypatch.setattr(profiling, "MAX_PACKED_COMBINATIONS", packed_combinations)
+    monkeypatch.setattr(key_discovery, "MAX_PACKED_COMBINATIONS", packed_combinations)
     rows = [{"id_registro": n, "a": n // 10, "b": n % 2 or None, "c": n % 30, "d": n % 3} for n in range(200)]
     records = frame(spark, "id_registro long, a int, b int, c int, d int", rows * 2)
     expected = [
@@ -62,7 +62,7 @@ def test_keys_are_counted_alike_however_many_columns_are_packed(spark, monkeypat
         for size in range(1, 5)
         for names in combinations("abcd", size)
     ]
-    assert_rows(profiling.discover_keys(records, list("abcd")).drop("near_key"), expected)
+    assert_rows(key_discovery.discover_keys(records, list("abcd")).drop("near_key"), expected)
 
 
 def test_the_data_dictionary_describes_the_derived_rows(spark, hostile_dir):
