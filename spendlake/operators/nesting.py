@@ -11,6 +11,7 @@ from spendlake.errors import OversizedDocumentError
 from spendlake.functions.keys import null_free
 from spendlake.operators.joins import lookup
 from spendlake.operators.ordering import with_row_number
+from spendlake.runtime import materialize
 
 
 def embed(child: DataFrame, parent: DataFrame, key: Sequence[str], name: str, fields: Sequence[str]) -> DataFrame:
@@ -27,7 +28,7 @@ def nest(
     Children are counted before any is gathered, so no task ever holds more than ``limit`` of one key.
     A parent with more raises ``OversizedDocumentError``; arrays are never cut.
     """
-    child = child.where(null_free(key)).select(*key, *fields)
+    child = materialize(child.where(null_free(key)).select(*key, *fields), "children")
     oversized = child.groupBy(*key).count().where(F.col("count") > limit)
     if not oversized.isEmpty():
         for row in oversized.join(parent, list(key), "left_semi").orderBy(*key).take(1):

@@ -11,7 +11,7 @@ from spendlake.documents import shapes
 from spendlake.documents.store import collection
 from spendlake.model import COMMITMENT, ENTITIES, TENDER, Entity
 from spendlake.quality.integrity import require_same_rows
-from spendlake.runtime import in_parallel
+from spendlake.runtime import in_parallel, temporary_scratch
 from spendlake.sources.document_database import DocumentDatabase
 from spendlake.sources.stored_table import Draft, StoredTable
 
@@ -32,7 +32,8 @@ def migrate(
         reconcile_documents(entity, draft.read(), tables)
         return draft
 
-    drafts = dict(zip(ENTITIES, in_parallel(spark, reconciled_draft, ENTITIES.values())))
+    with temporary_scratch(spark):
+        drafts = dict(zip(ENTITIES, in_parallel(spark, reconciled_draft, ENTITIES.values())))
     for draft in drafts.values():
         draft.replace_table()
     return {name: draft.read() for name, draft in drafts.items()}
