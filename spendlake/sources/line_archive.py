@@ -15,13 +15,13 @@ def unpack_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER
     Spark itself writes CSV. No task has to write a large file alone.
     """
     numbered = lines.withColumn("piece", F.expr(f"num_linha div {lines_per_piece}"))
+    header = F.min("start").over(Window.partitionBy("arquivo"))
     repeated_headers = (
         numbered.groupBy("arquivo", "piece")
-        .agg(F.min("num_linha").alias("start"))
-        .withColumn("num_linha", F.min("start").over(Window.partitionBy("arquivo")))
-        .where(F.col("start") > F.col("num_linha"))
-        .join(lines, ["arquivo", "num_linha"])
-        .select(*numbered.columns)
+        .agg(F.min_by(F.struct("num_linha", "linha"), "num_linha").alias("start"))
+        .withColumn("header", header)
+        .where(F.col("start") != F.col("header"))
+        .select("arquivo", "piece", "header.*")
     )
     (
         numbered.unionByName(repeated_headers)

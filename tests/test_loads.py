@@ -248,6 +248,15 @@ def test_a_database_is_filled_once_parents_first_and_can_be_migrated(spark, tabl
     assert_rows(documents, rows_of(shapes.entity_documents(COMMITMENT, tables)))
 
 
+def test_a_database_that_alters_values_fails_the_copy(spark, tables):
+    class CuttingDatabase(RelationalDatabase):
+        def insert(self, entity, rows):
+            super().insert(entity, rows.replace("latest version", "latest"))
+
+    with embedded_database(spark) as empty, pytest.raises(IntegrityError, match="empenho lost or gained 2 rows"):
+        load_database(tables, CuttingDatabase(spark, empty.url, connections=1))
+
+
 def test_the_transfer_summary_counts_lost_and_doubled_rows(tables):
     sent = tables["empenho"]
     received = sent.where("ano = 2025").union(sent.where("ano = 2025"))
