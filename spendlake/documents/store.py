@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendlake.functions.keys import hash_bucket
-from spendlake.runtime import materialize_observing, temporary_scratch
+from spendlake.runtime import materialize, temporary_scratch
 from spendlake.sources.stored_table import StoredTable
 
 
@@ -52,12 +50,13 @@ class RevisedCollection:
             .select(*self._fields, (F.coalesce("revision", F.lit(0)) + 1).alias("revision"))
         )
         with temporary_scratch(self.table.spark):
-            changed, n_changed = materialize_observing(self._bucketed(changed), "changed", F.count("*"))
-            for low, high in pairwise(self.buckets * step // steps for step in range(steps + 1)):
-                share = changed.where((F.col("bucket") >= low) & (F.col("bucket") < high))
-                if not share.isEmpty():
-                    self.table.upsert(share, ["_id"], {"buckets": self.buckets})
-        return n_changed
+            changed = materialize(self._bucketed(changed), "changed")
+            per_bucket = dict(changed.groupBy("bucket").count().take(self.buckets))
+            touched = sorted(per_bucket)
+            for step in range(min(steps, len(touched))):
+                share = changed.where(F.col("bucket").isin(touched[step::steps]))
+                self.table.upsert(share, ["_id"], {"buckets": self.buckets})
+        return sum(per_bucket.values())
 
     def _bucketed(self, documents: DataFrame) -> DataFrame:
         return documents.withColumn("bucket", hash_bucket(["_id"], self.buckets)).hint("rebalance", "bucket")

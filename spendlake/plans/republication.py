@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.functions.keys import null_free
-from spendlake.layouts import TENDERS
 from spendlake.model import COMMITMENT, ENTITIES, STUDY_PERIOD, TENDER, Entity, Period, parents_first
 from spendlake.normalize.entities import DerivedEntities, merge_members
 from spendlake.normalize.links import as_table_rows
@@ -30,7 +29,8 @@ def load_years(warehouse: Warehouse, extracts: Mapping[str, DataFrame], period:
     with warehouse.loading(merge=True):
         for wave in parents_first(ENTITIES[name] for name in incoming):
             in_parallel(warehouse.spark, lambda entity: merge_entity(warehouse, entity, incoming[entity.name]), wave)
-        if TENDERS.name in extracts:
+        # Also without new tenders, since an earlier merge may have stopped before it relinked.
+        if warehouse.table(TENDER).folders():
             relink_commitments(warehouse)
 
 
