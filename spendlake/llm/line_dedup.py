@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.llm.arrays import GOLDEN, bounds_of, mix, ranges, row_sums, to_blobs
+from spendlake.llm.arrays import GOLDEN, bounds_of, mix, ranges, row_sums, starts_run, to_blobs
 from spendlake.llm.clustering import components, link_neighbourhoods, unite
 from spendlake.llm.edit_distance import within_distance
 from spendlake.llm.frames import (
@@ -104,6 +104,26 @@ def repeated_lines(
     return settled(docs.sparkSession, build)
 
 
+def fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each line with words: its text, its number there, a hash of its normalised form, and its SimHash."""
+    words = plain_words(texts)
+    hashes = words.hashes()
+    all_bounds = np.append(0, np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n"))))
+    filled = np.flatnonzero(np.diff(all_bounds))
+    counts = np.diff(all_bounds)[filled]
+    places = ranges(np.zeros_like(counts), counts).view(np.uint64)
+    digests = row_sums(mix(hashes + places * GOLDEN), bounds_of(counts), np.uint64)
+
+    features = np.sort(np.repeat(np.arange(len(counts), dtype=np.uint64) << 32, counts) | hashes >> 32)
+    features = features[starts_run(features)]
+    bounds = np.searchsorted(features, np.arange(len(counts) + 1, dtype=np.uint64) << 32)
+    prints = np.stack([row_fingerprints(mix((features << 32) + half), bounds) for half in (1, 2)], axis=1)
+
+    first_lines = bounds_of(pc.count_substring(texts, "\n").to_numpy() + 1)
+    rows = np.searchsorted(first_lines, filled, "right") - 1
+    return rows, filled - first_lines[rows], digests, prints
+
+
 def _with_removals(docs: DataFrame, options: dict[str, int]) -> tuple[DataFrame, str, Column, Column]:
     """The rows with a column of findings, its name, and from it the number of removed lines and the text left."""
     lists = repeated_lines(docs, **options).groupBy(*DOCUMENT).agg(F.collect_set("line").alias("lines"))
@@ -116,24 +136,8 @@ def _with_removals(docs: DataFrame, options: dict[str, int]) -> tuple[DataFrame,
 
 
 def _fingerprint_lines(block: pa.RecordBatch) -> Columns:
-    """For each line with words: its place, a hash of its normalised form, and its fingerprint."""
-    words = plain_words(block["text"])
-    hashes = words.hashes()
-    all_bounds = np.append(0, np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n"))))
-    filled = np.flatnonzero(np.diff(all_bounds))
-    counts = np.diff(all_bounds)[filled]
-    places = ranges(np.zeros_like(counts), counts).view(np.uint64)
-    digests = row_sums(mix(hashes + places * GOLDEN), bounds_of(counts), np.uint64)
-
-    pairs = np.sort(np.repeat(np.arange(len(counts), dtype=np.uint64) << 32, counts) | hashes >> 32)
-    pairs = pairs[np.diff(pairs, prepend=~pairs[:1]) != 0]
-    bounds = np.searchsorted(pairs, np.arange(len(counts) + 1, dtype=np.uint64) << 32)
-    halves = [row_fingerprints(mix((pairs << 32) + half), bounds).view(np.int64) for half in (1, 2)]
-
-    first_lines = bounds_of(pc.count_substring(block["text"], "\n").to_numpy() + 1)
-    rows = np.searchsorted(first_lines, filled, "right") - 1
-    document = [block[name].take(rows) for name in DOCUMENT]
-    return *document, filled - first_lines[rows], digests.view(np.int64), *halves
+    rows, numbers, digests, prints = fingerprints(block["text"])
+    return *(block[name].take(rows) for name in DOCUMENT), numbers, digests.view(np.int64), *prints.view(np.int64).T
 
 
 def _first_occurrences(occurrences: DataFrame) -> DataFrame:
@@ -170,7 +174,7 @@ def _block_key(block: int) -> Column:
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """A spanning forest of the near fingerprints in whole buckets. A very long run is connected unseen."""
     for batch in whole_groups(batches, "bucket"):
-        buckets, prints = batch["bucket"].to_numpy().astype(np.int64), _fingerprints(batch)
+        buckets, prints = batch["bucket"].to_numpy().astype(np.int64), _both_halves(batch)
         rows, second = np.nonzero(np.arange(N_BLOCKS) > buckets[:, None] >> 16)
         keys = (buckets[rows] * N_BLOCKS + second) << 16 | prints.view(np.uint16)[rows, second]
         order = np.argsort(keys)
@@ -213,7 +217,7 @@ def _with_texts(lines: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _link_similar(percent: int, members: pa.Table, labels: np.ndarray) -> None:
-    prints, lines = _fingerprints(members), members["text"].to_pylist()
+    prints, lines = _both_halves(members), members["text"].to_pylist()
     for later in range(1, len(lines)):
         differences = prints[:later] ^ prints[later]
         distances = np.bitwise_count(differences).sum(axis=1)
@@ -226,5 +230,5 @@ def _link_similar(percent: int, members: pa.Table, labels: np.ndarray) -> None:
                 unite(labels, earlier, later)
 
 
-def _fingerprints(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+def _both_halves(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     return np.stack([rows[half].to_numpy() for half in HALVES], axis=1).view(np.uint64)
