@@ -129,9 +129,12 @@ def _with_removals(docs: DataFrame, options: dict[str, int]) -> tuple[DataFrame,
     lists = repeated_lines(docs, **options).groupBy(*DOCUMENT).agg(F.collect_set("line").alias("lines"))
     marked, name = attach(docs, measured(lists, 4 * F.size("lines")))
     removed = F.col(name)["lines"]
-    numbered = F.transform(F.split(text(), "\n"), lambda line, number: F.struct(number, line.alias("line")))
-    kept = with_value(numbered, lambda lines: F.array_except(lines, F.transform(removed, lambda number: lines[number])))
-    cleaned = F.when(removed.isNull(), F.col("text")).otherwise(F.array_join(kept["line"], "\n"))
+
+    def remaining(lines: Column) -> Column:
+        return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed), lambda number: lines[number])
+
+    kept = F.array_join(with_value(F.split("text", "\n"), remaining), "\n")
+    cleaned = F.when(removed.isNull(), F.col("text")).otherwise(kept)
     return marked, name, F.coalesce(F.array_size(removed), F.lit(0)).cast("long"), cleaned
 
 

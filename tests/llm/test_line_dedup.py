@@ -51,7 +51,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch):
     firsts = brute_force.connected(range(len(lines)), [pair for pair in combinations(range(len(lines)), 2) if linked(*pair)])
     assert len(set(firsts.values())) < len(set(lines)) / 2
     found = repeated_lines(documents(spark, enumerate(lines)), bucket_lines=12, tile_characters=3000)
-    assert_rows(found.select("doc_id", "kept.doc_id"), [pair for pair in firsts.items() if pair[0] != pair[1]])
+    assert_rows(found.selectExpr("doc_id", "kept.doc_id AS first"), [pair for pair in firsts.items() if pair[0] != pair[1]])
 
 
 def test_odd_rows_keep_their_blank_lines_and_first_occurrences(spark, monkeypatch):
