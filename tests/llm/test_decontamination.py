@@ -45,12 +45,14 @@ def test_the_sample_is_flagged_where_it_quotes_an_item(spark, sample_dir):
     assert_rows(queries.benchmark_contamination(spark, sample_dir).select("doc_id", "contaminated"), expected)
 
 
-def test_nearly_all_lightly_edited_quotations_are_found():
+def test_lightly_edited_quotations_are_found():
     random = Random(5)
     items = [prose(random, random.randint(35, 70)) for _ in range(100)]
     texts = [f"{prose(random, 30)} {edited(random, item, 1)} {prose(random, 30)}" for item in items]
     (matches,) = ItemIndex(list(enumerate(items)), 0.8, 5, 7).search(pa.array(texts))
-    assert sum(found[0][::2] == (number, 30) for number, found in enumerate(matches) if found) >= 95
+    # An edit near either end leaves windows up to a shingle away equally good.
+    for number, ((item_id, similarity, first_word),) in enumerate(matches):
+        assert item_id == number and 0.8 <= similarity < 1 and abs(first_word - 30) <= 5
 
 
 def test_wording_that_many_items_share_weighs_less():
