@@ -67,7 +67,7 @@ def fit(
             gradient = gradient - penalty * values
             mean += 0.1 * (gradient - mean)
             square += 0.1 * (gradient**2 - square)
-            values += 0.3 * (1 - step / (steps + 1)) * mean / (np.sqrt(square) + 1e-3)
+            values += 0.3 * (1 - step / (steps + 1)) * mean / (np.sqrt(square) + 0.1)
     return field
 
 

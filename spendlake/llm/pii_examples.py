@@ -26,7 +26,7 @@ _PLAIN_FORMS = {
 _CUED_FORMS = {
     "phone": ["###-####", "###-###-####", "##########", "### ### ####"],
     "name": ["^~", "^~ ^~", "^~ ^~", "^~ ^~-^~"],
-    "secret": ["&" * 40, "&" * 32, "^#" + "*" * 22, "~_#" + "*" * 30, "^~##", "^^^^#^^#^^^#^^^^#^^^", "#^" * 20],
+    "secret": ["&" * 40, "&" * 32, "^#" + "*" * 22, "~_#" + "*" * 30, "^~##", "~##", "^^^^#^^#^^^#^^^^#^^^", "#^" * 20],
 }
 # The phrases that announce a mention, which stands in place of the braces.
 _CUES = {
@@ -52,7 +52,8 @@ def planted_examples(carriers: list[str], count: int, seed: int = 0) -> list[tup
     for _ in range(count):
         words = random.choice(excerpts) if excerpts and random.random() < 0.9 else _filler(random)
         first = random.randrange(len(words) - EXCERPT_WORDS + 1)
-        parts = [("{}", word, None) for word in words[first : first + EXCERPT_WORDS]]
+        style = random.choices([str, str.upper, str.capitalize], [18, 1, 1])[0]
+        parts = [("{}", style(word), None) for word in words[first : first + EXCERPT_WORDS]]
         for mention in _mentions(random):
             parts.insert(random.randint(0, len(parts)), mention)
         text, spans = "", []
@@ -72,8 +73,8 @@ def _mentions(random: Random) -> list[tuple[str, str, str | None]]:
     for kind, forms, cues in [(cued, _CUED_FORMS[cued], _CUES[cued]), *[(None, _DECOY_FORMS, _DECOY_CUES)] * 2]:
         value = _fill(random.choice(forms), random)
         mentions.append((random.choice(cues), value, kind))
-        again = [value, *value.split()] if value.istitle() else [value]
-        mentions += [(random.choice(["{}", "{}", "{},", "{}."]), random.choice(again), kind) for _ in range(random.randint(0, 3))]
+        again = [value, value.upper(), *value.split()] if value.istitle() else [value]
+        mentions += [(random.choice(["{}", "{}", "{},", "{}."]), random.choice(again), kind) for _ in range(random.choice([0, 0, 1, 2, 3, 5]))]
     return mentions
 
 
