@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlake.errors import NothingToLearnError
 from spendlake.functions.numbers import amount_band
 from spendlake.functions.text import words
-from spendlake.learning.vocabulary import fit_vectorizer
 from spendlake.model import COMMITMENT
+from spendlake.operators.joins import lookup
+from spendlake.operators.sets import label_rows
+from spendlake.runtime import materialize_observing
 
-VOCABULARY_SIZE = 10_000
+SMOOTHING = 0.1
+# Every commitment has this term, whose weights are the priors of the labels.
+PRIOR = ""
+# Log-probabilities are stored as whole numbers of these parts, so that their sums do not depend on the order.
+WEIGHT_PARTS = 1e9
 
 
 def with_terms(commitments: DataFrame) -> DataFrame:
@@ -31,23 +36,49 @@ def with_terms(commitments: DataFrame) -> DataFrame:
 def train(examples: DataFrame, model_path: str) -> None:
     """Fit naive Bayes to the labelled rows of ``with_terms`` and save it to a new folder.
 
-    The model is a table of counts of bounded size, and is the same under any partitioning.
+    The model is a table with a row for every term, however rare, and is the same under any partitioning.
     """
-    labelled = examples.where(F.col("natureza").isNotNull())
-    stages = [
-        StringIndexer(inputCol="natureza", outputCol="label", stringOrderType="alphabetAsc"),
-        fit_vectorizer(labelled, "terms", VOCABULARY_SIZE),
-        NaiveBayes(smoothing=0.1),
-    ]
-    Pipeline(stages=stages).fit(labelled).save(model_path)
+    counts = (
+        examples.where(F.col("natureza").isNotNull())
+        .select("natureza", _each_term())
+        .groupBy("term", "natureza")
+        .count()
+        .groupBy("term")
+        .agg(F.map_from_entries(F.collect_list(F.struct("natureza", "count"))).alias("counts"))
+    )
+    is_prior = F.col("term") == PRIOR
+    counts, n_terms = materialize_observing(counts, "term-counts", F.count_if(~is_prior))
+    totals = dict(sorted(counts.where(~is_prior).select(F.explode("counts")).groupBy("key").sum("value").collect()))
+    if not totals:
+        raise NothingToLearnError("there are no labelled examples to learn from")
+
+    def weight(label: str) -> Column:
+        count = F.coalesce(F.try_element_at("counts", F.lit(label)), F.lit(0))
+        likelihood = F.log(count + SMOOTHING) - math.log(totals[label] + SMOOTHING * n_terms)
+        return (F.when(is_prior, F.log(count)).otherwise(likelihood) * WEIGHT_PARTS).cast("long")
+
+    counts.select("term", F.array(*map(weight, totals)).alias("weights")).write.parquet(f"{model_path}/terms")
+    label_rows(examples.sparkSession, [{"labels": list(totals)}]).write.parquet(f"{model_path}/labels")
 
 
 def predict(examples: DataFrame, model_path: str) -> DataFrame:
     """Add the saved model's ``predicted`` nature and its ``confidence``. The stored label plays no part."""
-    indexer, vectorizer, classifier = PipelineModel.load(model_path).stages
-    return classifier.transform(vectorizer.transform(examples)).select(
-        *COMMITMENT.key,
-        "natureza",
-        F.get(F.lit(list(indexer.labels)), F.col("prediction").cast("int")).alias("predicted"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    read = examples.sparkSession.read
+    labels, best = read.parquet(f"{model_path}/labels").first()["labels"], F.array_max("scores")
+    odds = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + F.exp((score - best) / WEIGHT_PARTS))
+    terms = examples.select(*COMMITMENT.key, "natureza", _each_term())
+    return (
+        lookup(terms, read.parquet(f"{model_path}/terms"), ["term"], "inner")
+        .groupBy(*COMMITMENT.key, "natureza")
+        .agg(F.array(*[F.sum(F.col("weights")[place]) for place in range(len(labels))]).alias("scores"))
+        .select(
+            *COMMITMENT.key,
+            "natureza",
+            F.element_at(F.lit(labels), F.array_position("scores", best).cast("int")).alias("predicted"),
+            (1 / odds).alias("confidence"),
+        )
     )
+
+
+def _each_term() -> Column:
+    return F.explode(F.array_append("terms", PRIOR)).alias("term")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.numbers import amount_band
 from spendlake.model import COMMITMENT, TENDER
-from spendlake.operators.joins import lookup
+from spendlake.operators.joins import lookup, lookup_optional
 from spendlake.operators.ordering import with_row_number
 from spendlake.runtime import materialize
 
@@ -74,7 +74,7 @@ def _traits(commitments: DataFrame, tenders: DataFrame) -> DataFrame:
         .otherwise("regular")
     )
     terms = tenders.select(*TENDER.key, "data_licitacao", "valor_licitacao", F.lit(True).alias("found"))
-    return lookup(commitments, terms, TENDER.key).select(
+    return lookup_optional(commitments, terms, TENDER.key).select(
         *COMMITMENT.key,
         "doc_fornecedor",
         "cod_programa",

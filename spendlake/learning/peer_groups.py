@@ -7,10 +7,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.errors import SpendlakeError
+from spendlake.operators.joins import lookup
+from spendlake.operators.ordering import with_row_number
 from spendlake.runtime import materialize, materialize_observing
 
-MAX_NATURES = 10_000
+# Beyond this many natures, rare ones share an axis for the clustering. Distances always use every nature.
+MAX_AXES = 1024
 UNITS_PER_PARTITION = 100_000
 
 
@@ -20,21 +22,22 @@ def peer_groups(commitments: DataFrame, clusters: int = 6, seed: int = 0) -> Dat
     ``distance`` is from a unit's profile to the plain mean of its cluster's. The profiles are laid out by
     their key alone before training, so the same input gives the same grouping on any cluster.
     """
-    profiles, n_units = materialize_observing(_profiles(commitments), "profiles", F.count("*"))
-    assigned = _cluster(profiles, n_units, clusters, seed)
+    counts = materialize(commitments.where(F.col("natureza").isNotNull()).groupBy("cod_ug", "natureza").count(), "mix")
+    profiles, n_units = materialize_observing(_profiles(counts), "profiles", F.count("*"))
+    assigned = _cluster(profiles, n_units, clusters, seed).drop("profile")
+    share = F.col("count") / F.col("n_empenhos")
+    shares = materialize(lookup(counts, assigned, ["cod_ug"]).withColumn("share", share), "shares")
 
-    means = (
-        assigned.select("cluster", F.posexplode("profile").alias("axis", "share"))
-        .groupBy("cluster", "axis")
-        .agg(F.avg("share").alias("share"))
-        .groupBy("cluster")
-        .agg(F.sort_array(F.collect_list(F.struct("axis", "share")))["share"].alias("mean"))
-    )
-    squares = F.zip_with("profile", "mean", lambda share, mean: (share - mean) ** 2)
-    distance = F.round(F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)), 9)
-    # There is one mean per cluster.
-    with_means = assigned.join(F.broadcast(means), "cluster")
-    return with_means.select("cod_ug", "n_empenhos", "cluster", distance.alias("distance"))
+    sizes = shares.groupBy("cluster").agg(F.count_distinct("cod_ug").alias("n_units"))
+    sums = shares.groupBy("cluster", "natureza").agg(F.sum("share").alias("sum"))
+    means = lookup(sums, sizes, ["cluster"]).withColumn("mean", F.col("sum") / F.col("n_units"))
+    # A nature that a unit lacks adds its squared mean. Decimals make that sum, found by subtraction, exact.
+    square = (F.col("mean") ** 2).cast("decimal(26,24)")
+    norms = means.groupBy("cluster").agg(F.sum(square).alias("norm"))
+    lacking = (F.max("norm") - F.sum(square)).cast("double")
+    distance = F.round(F.sqrt(F.sum((F.col("share") - F.col("mean")) ** 2) + lacking), 9)
+    compared = lookup(lookup(shares, means, ["cluster", "natureza"]), norms, ["cluster"])
+    return compared.groupBy("cod_ug", "n_empenhos", "cluster").agg(distance.alias("distance"))
 
 
 def _cluster(profiles: DataFrame, n_units: int, clusters: int, seed: int) -> DataFrame:
@@ -47,20 +50,23 @@ def _cluster(profiles: DataFrame, n_units: int, clusters: int, seed: int) -> Dat
     return model.transform(points).drop("features")
 
 
-def _profiles(commitments: DataFrame) -> DataFrame:
-    counts = materialize(commitments.where(F.col("natureza").isNotNull()).groupBy("cod_ug", "natureza").count(), "mix")
-    natures = sorted(row.natureza for row in counts.select("natureza").distinct().take(MAX_NATURES + 1))
-    if len(natures) > MAX_NATURES:
-        raise SpendlakeError(f"natureza has over {MAX_NATURES} values, so it is no code list to compare units by")
+def _profiles(counts: DataFrame) -> DataFrame:
+    natures = counts.groupBy("natureza").agg(F.sum("count").alias("total"))
+    n_axes = max(min(natures.count(), MAX_AXES), 1)
+    ranked = with_row_number(natures, [], [F.desc("total"), "natureza"], "rank")
+    axes = ranked.select("natureza", (F.col("rank") % n_axes).cast("int").alias("axis"))
     shares = F.transform(
-        F.lit(natures).cast("array<string>"),
-        lambda nature: F.coalesce(F.try_element_at("counts", nature), F.lit(0)) / F.col("n_empenhos"),
+        F.sequence(F.lit(0), F.lit(n_axes - 1)),
+        lambda axis: F.coalesce(F.try_element_at("counts", axis), F.lit(0)) / F.col("n_empenhos"),
     )
     return (
-        counts.groupBy("cod_ug")
+        lookup(counts, axes, ["natureza"])
+        .groupBy("cod_ug", "axis")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("cod_ug")
         .agg(
             F.sum("count").alias("n_empenhos"),
-            F.map_from_entries(F.collect_list(F.struct("natureza", "count"))).alias("counts"),
+            F.map_from_entries(F.collect_list(F.struct("axis", "count"))).alias("counts"),
         )
         .select("cod_ug", "n_empenhos", shares.alias("profile"))
     )

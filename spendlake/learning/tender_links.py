@@ -3,7 +3,7 @@
 Linked commitments show how many commitments a day a tender brings a supplier, given the supplier's role in
 it and the days since. Each tender of the unit is a candidate with that rate as its weight. The rate is the
 same within a role and a band of days, so candidates are counted per role and band instead of being listed:
-all of them are weighed, however many there are.
+all of them are weighed, however many there are and however old, and also where a date is missing.
 """
 
 from __future__ import annotations
@@ -20,8 +20,15 @@ from spendlake.operators.ranges import count_in_ranges
 from spendlake.operators.sets import stack
 from spendlake.runtime import materialize
 
+# No two dates are this many days apart. A missing date is put so far off that its lags form a band of their own.
+FOREVER = 10**7
+UNDATED = 10**8
 # The days from tender to commitment at which one band ends and the next begins.
-LAG_EDGES = (-365, -30, 0, 30, 90, 180, 365, 1100)
+LAG_EDGES = (-FOREVER, -365, -30, 0, 30, 90, 180, 365, 1100, FOREVER, 3 * UNDATED)
+# The events of an open-ended band are taken to spread over this many days.
+OPEN_BAND_DAYS = 1100
+# Added to the events of every role and band, so that none is ruled out.
+PRIOR_EVENTS = 0.5
 NO_BID = "no_bid"
 
 _CANDIDATE = ["cod_ug", "bidder", "role"]
@@ -31,23 +38,27 @@ def learn_rates(commitments: DataFrame, tenders: DataFrame, bids: DataFrame) ->
     """The model: a ``rate`` per ``role`` and band of days from ``min_lag`` to ``max_lag``."""
     linked = lookup(commitments, tenders.select(*TENDER.key, "data_licitacao"), TENDER.key, "inner")
     linked = lookup(linked, bids.select(*BID_KEY, _role()), BID_KEY).fillna(NO_BID, ["role"])
-    lag = F.datediff("data_empenho", "data_licitacao")
-    band = F.coalesce(
-        *[
-            F.when(lag.between(low, high - 1), F.struct(F.lit(low).alias("min_lag"), F.lit(high - 1).alias("max_lag")))
-            for low, high in pairwise(LAG_EDGES)
-        ]
-    )
-    events = linked.groupBy("role", band.alias("band")).count().where(F.col("band").isNotNull())
+    lag = _tender_day() - _commitment_day()
+    bands = list(pairwise(LAG_EDGES))
+    tallies = F.array(*[F.count_if(lag.between(low, high - 1)) for low, high in bands])
+    events = linked.groupBy("role").agg(tallies.alias("events"))
 
     # Any payee of a unit could be paid under any of its tenders without having bid.
     payees = commitments.groupBy("cod_ug").agg(F.count_distinct("doc_fornecedor").alias("chances"))
     without_bid = lookup(tenders.select("cod_ug", F.lit(NO_BID).alias("role")), payees, ["cod_ug"])
     chances = stack([bids.select(_role(), F.lit(1).alias("chances")), without_bid])
     exposure = chances.groupBy("role").agg(F.sum("chances").alias("chances"))
-    days = F.col("band.max_lag") - F.col("band.min_lag") + 1
-    rate = F.col("count") / (F.greatest("chances", F.lit(1)) * days)
-    return events.join(exposure, "role").select("role", "band.*", rate.alias("rate"))
+
+    counts = [F.coalesce(F.get("events", band), F.lit(0)) + PRIOR_EVENTS for band in range(len(bands))]
+    days = [min(high - low, OPEN_BAND_DAYS) for low, high in bands[:-1]]
+    # Without a date nothing is known about the lag, so that band gets the role's average.
+    per_day = [*(count / width for count, width in zip(counts, days)), sum(counts) / sum(days)]
+    chances = F.greatest("chances", F.lit(1))
+    rates = [
+        F.struct(F.lit(low).alias("min_lag"), F.lit(high - 1).alias("max_lag"), (rate / chances).alias("rate"))
+        for (low, high), rate in zip(bands, per_day)
+    ]
+    return exposure.join(events, "role", "left").select("role", F.inline(F.array(*rates)))
 
 
 def suggest_tenders(unlinked: DataFrame, tenders: DataFrame, bids: DataFrame, rates: DataFrame) -> DataFrame:
@@ -76,18 +87,18 @@ def suggest_tenders(unlinked: DataFrame, tenders: DataFrame, bids: DataFrame, ra
 
 
 def _candidates(tenders: DataFrame, bids: DataFrame) -> DataFrame:
-    """Each dated tender once per bidder, and once with a null ``bidder`` for everyone else."""
-    dated = tenders.select(*TENDER.key, _days_back("data_licitacao").alias("at")).where(F.col("at").isNotNull())
+    """Each tender once per bidder, and once with a null ``bidder`` for everyone else."""
+    dated = tenders.select(*TENDER.key, _tender_day().alias("at"))
     bidders = bids.select(*TENDER.key, F.col("doc_fornecedor").alias("bidder"), _role())
     return stack([lookup(bidders, dated, TENDER.key, "inner"), dated.withColumn("role", F.lit(NO_BID))])
 
 
 def _cells(unlinked: DataFrame, candidates: DataFrame, rates: DataFrame) -> DataFrame:
     """One range of tender dates per commitment, role that its payee has in the unit, and band of days."""
-    day = _days_back("data_empenho")
+    day = _commitment_day()
     roles = candidates.groupBy("cod_ug", "bidder").agg(F.collect_set("role").alias("roles"))
     as_bidder_and_as_anyone = F.explode(F.array_distinct(F.array("doc_fornecedor", F.lit(None))))
-    payees = unlinked.where(day.isNotNull()).withColumn("bidder", as_bidder_and_as_anyone)
+    payees = unlinked.withColumn("bidder", as_bidder_and_as_anyone)
     return (
         lookup(payees, roles, ["cod_ug", "bidder"], "inner")
         .withColumn("role", F.explode("roles"))
@@ -106,6 +117,10 @@ def _role() -> Column:
     return F.when(F.col("situacao_proposta") == WON, "winner").otherwise("other_bidder").alias("role")
 
 
-def _days_back(column: str) -> Column:
-    """Time counted backwards, so that the first tender in a range is the latest."""
-    return -F.unix_date(column)
+def _tender_day() -> Column:
+    """Time is counted backwards, so that the first tender in a range is the latest."""
+    return F.coalesce(-F.unix_date("data_licitacao"), F.lit(UNDATED))
+
+
+def _commitment_day() -> Column:
+    return F.coalesce(-F.unix_date("data_empenho"), F.lit(-UNDATED))

@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlake.errors import NothingToLearnError
 from spendlake.functions.text import words
-from spendlake.learning.vocabulary import fit_vectorizer
 from spendlake.model import BID_KEY, TENDER
 from spendlake.operators.joins import lookup
 from spendlake.runtime import materialize_observing
 
-VOCABULARY_SIZE = 10_000
+# Words are hashed to this many features each, up to a limit beyond which they share more often. None is dropped.
+FEATURES_PER_WORD = 8
+MAX_FEATURES = 1 << 20
 # A word in more than this share of the objects is the wording of the form, not of the purchase.
 BOILERPLATE_SHARE = 0.2
 MIN_THEME_WEIGHT = 0.2
 LABEL_WORDS = 5
 ITERATIONS = 20
-POOLS_PER_ITERATION = 5000
+WORDS_PER_POOL = 10_000
 POOLS_PER_PARTITION = 100_000
 
 
@@ -29,13 +31,20 @@ def tender_themes(tenders: DataFrame, bids: DataFrame, n_themes: int = 10, seed:
 
     An object has too few words to show which belong together, but a supplier bids on like purchases. The
     topic model (LDA) therefore learns from the pooled words of each bidder's tenders, and then reads each
-    object on its own. A tender without a known word has no theme.
+    object on its own. A tender without a telling word has no theme.
     """
     objects = tenders.select(*TENDER.key, F.array_distinct(words(F.col("objeto"))).alias("words"))
     objects, n_objects = materialize_observing(objects, "objects", F.count("*"))
-    vectorizer = fit_vectorizer(objects, "words", VOCABULARY_SIZE, keep=_is_telling(n_objects))
-    model = _fit(_pools(objects, bids, vectorizer.vocabulary), vectorizer, n_themes, seed)
-    labels, main = _labels(model, vectorizer.vocabulary), F.get("themes", 0)
+    counts = objects.select(F.explode("words").alias("word")).groupBy("word").count()
+    counts, n_words = materialize_observing(counts, "word-counts", F.count("*"))
+    # Only a few words per word of an average object can be that common.
+    telling = _is_telling(n_objects)
+    ignored = F.lit([row.word for row in counts.where(~telling).collect()]).cast("array<string>")
+    objects = objects.withColumn("words", F.array_except("words", ignored))
+    n_features = min(FEATURES_PER_WORD * n_words + 1, MAX_FEATURES)
+    vectorizer = HashingTF(inputCol="words", outputCol="features", numFeatures=n_features)
+    model = _fit(_pools(objects, bids), vectorizer, n_themes, seed)
+    labels, main = _labels(model, vectorizer, counts.where(telling)), F.get("themes", 0)
     return (
         model.transform(vectorizer.transform(objects))
         .withColumn("themes", _notable_themes(F.col("mixture")))
@@ -49,27 +58,32 @@ def tender_themes(tenders: DataFrame, bids: DataFrame, n_themes: int = 10, seed:
     )
 
 
-def _fit(pools: DataFrame, vectorizer: CountVectorizerModel, n_themes: int, seed: int) -> LDAModel:
-    """Online LDA. Few pools are all read in every iteration; many in batches that add up to one pass."""
+def _fit(pools: DataFrame, vectorizer: HashingTF, n_themes: int, seed: int) -> LDAModel:
+    """Variational LDA that reads every pool in every iteration."""
     pools, n_pools = materialize_observing(pools, "pools", F.count("*"))
-    laid_out = pools.repartition(n_pools // POOLS_PER_PARTITION + 8, "pool").sortWithinPartitions("pool")
+    if not n_pools:
+        raise NothingToLearnError("no tender has a telling word")
+    key = ["pool", "part"]
+    laid_out = pools.repartition(n_pools // POOLS_PER_PARTITION + 8, *key).sortWithinPartitions(*key)
     return LDA(
         k=n_themes,
         seed=seed,
         maxIter=ITERATIONS,
-        subsamplingRate=min(1.0, max(POOLS_PER_ITERATION / n_pools, 1 / ITERATIONS)),
+        subsamplingRate=1.0,
         learningOffset=1.0,
         optimizeDocConcentration=False,
         topicDistributionCol="mixture",
     ).fit(vectorizer.transform(laid_out))
 
 
-def _labels(model: LDAModel, vocabulary: list[str]) -> list[str]:
-    """The most probable words of each theme."""
-    return [
-        " ".join(vocabulary[index] for index in (-weights).argsort()[:LABEL_WORDS])
-        for weights in model.topicsMatrix().toArray().T
-    ]
+def _labels(model: LDAModel, vectorizer: HashingTF, counts: DataFrame) -> list[str]:
+    """For each theme, the commonest word behind each of its most probable features."""
+    themes = [row.termIndices for row in sorted(model.describeTopics(LABEL_WORDS).collect())]
+    feature = F.unwrap_udt("features")["indices"][0]
+    hashed = vectorizer.transform(counts.withColumn("words", F.array("word")))
+    wanted = hashed.where(feature.isin([index for theme in themes for index in theme]))
+    names = dict(wanted.groupBy(feature).agg(F.max(F.struct("count", "word"))["word"]).collect())
+    return [" ".join(names[index] for index in theme if index in names) for theme in themes]
 
 
 def _notable_themes(mixture: Column) -> Column:
@@ -83,19 +97,17 @@ def _notable_themes(mixture: Column) -> Column:
 
 
 def _is_telling(n_objects: int) -> Column:
-    """Whether a ``term`` with its ``count`` is neither a stop word nor boilerplate."""
+    """Whether a ``word`` with its ``count`` is neither a stop word nor boilerplate."""
     stop_words = words(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese"))))
-    return (F.col("count") <= max(1, BOILERPLATE_SHARE * n_objects)) & ~F.array_contains(stop_words, F.col("term"))
+    return (F.col("count") <= max(1, BOILERPLATE_SHARE * n_objects)) & ~F.array_contains(stop_words, F.col("word"))
 
 
-def _pools(objects: DataFrame, bids: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """The distinct words per bidder, or per tender without bids; none is longer than the vocabulary."""
+def _pools(objects: DataFrame, bids: DataFrame) -> DataFrame:
+    """The distinct words per bidder, or per tender without bids; a very large pool is split into parts."""
     bidden = lookup(bids.select(*BID_KEY), objects, TENDER.key).select(F.array("doc_fornecedor").alias("pool"), "words")
     unbidden = objects.join(bids.select(*TENDER.key).distinct(), list(TENDER.key), "left_anti")
-    return (
-        bidden.unionByName(unbidden.select(F.array(*TENDER.key).alias("pool"), "words"))
-        .select("pool", F.explode("words").alias("word"))
-        .where(F.col("word").isin(vocabulary))
-        .groupBy("pool")
-        .agg(F.collect_set("word").alias("words"))
-    )
+    pooled = bidden.unionByName(unbidden.select(F.array(*TENDER.key).alias("pool"), "words"))
+    pooled = pooled.select("pool", F.explode("words").alias("word")).distinct()
+    sizes = pooled.groupBy("pool").agg(F.ceil(F.count("*") / WORDS_PER_POOL).alias("n_parts"))
+    part = F.pmod(F.xxhash64("word"), F.col("n_parts")).alias("part")
+    return lookup(pooled, sizes, ["pool"]).groupBy("pool", part).agg(F.collect_list("word").alias("words"))

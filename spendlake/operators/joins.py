@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlake.functions.keys import null_free
+
 MAX_LISTED_VALUES = 1000
 TILE_ROWS = 1000
 
@@ -24,6 +26,12 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def lookup_optional(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A left ``lookup`` for a key that many rows leave incomplete. They can match nothing, and skip the join."""
+    complete = null_free(key)
+    return lookup(rows.where(complete), table, key).unionByName(rows.where(~complete), allowMissingColumns=True)
+
+
 def filter_by_values(rows: DataFrame, other: DataFrame, column: str, present: bool = True) -> DataFrame:
     """Keep the rows whose ``column`` has a non-null value that ``other`` has too, or else all other rows.
 

@@ -2,7 +2,8 @@
 
 import math
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
+from itertools import product
 
 import pandas as pd
 import pytest
@@ -55,6 +56,16 @@ def test_the_classifier_ignores_stored_labels_reads_whole_texts_and_always_answe
     assert_rows(predicted, [("0", ""), ("1", "fuel"), ("2", "fuel")])
 
 
+def test_the_rarest_of_many_words_decides_a_label(spark, tmp_path):
+    common = " ".join(map("".join, product("ABCDEFGHIJK", repeat=4)))
+    texts = [(common, "usual")] * 2 + [(common, "rare"), (f"{common} zzz", "rare"), ("zzz", None)]
+    rows = [record(n, historico=text, natureza=label) for n, (text, label) in enumerate(texts)]
+    examples = expense_nature.with_terms(frame(spark, SCHEMAS["despesas"], rows))
+    expense_nature.train(examples, str(tmp_path))
+    unlabelled = expense_nature.predict(examples.where("natureza IS NULL"), str(tmp_path))
+    assert_rows(unlabelled.select("predicted", F.col("confidence") > 0.9), [("rare", True)])
+
+
 def test_forecasts_beat_repeating_last_year(spark, sample_dir):
     monthly = "SELECT cod_municipio, date_trunc('month', data_empenho)::DATE, coalesce(sum(valor_empenhado), 0)"
     sums = Counter({row[:2]: row[2] for row in sql_rows(sample_dir, f"{monthly} FROM {CURRENT} GROUP BY ALL")})
@@ -94,6 +105,12 @@ def test_fewer_profiles_than_clusters(spark, natures):
     assert_rows(grouping.select("cod_ug", "distance"), [(str(n), 0.0) for n in range(len(natures))])
 
 
+def test_units_are_compared_over_any_number_of_natures(spark):
+    mix = spark.range(30_000).selectExpr("string(id % 2) AS cod_ug", "string(id) AS natureza")
+    distance = round(math.sqrt(30_000) / 30_000, 9)
+    assert_rows(peer_groups.peer_groups(mix, clusters=1), [(unit, 15_000, 0, distance) for unit in "01"])
+
+
 def test_planted_outliers_rank_in_the_top_percent(sample, commitments):
     usual = commitments.where("valor_empenhado > 1000 AND doc_fornecedor IS NOT NULL")
     planted = usual.orderBy(F.xxhash64("id_registro")).limit(5)
@@ -149,6 +166,33 @@ def test_equally_likely_tenders_share_the_confidence(spark):
     assert_rows(result.select("num_empenho", "suggested_licitacao", "confidence"), expected)
 
 
+def test_a_sole_candidate_is_suggested_however_old_or_undated(spark):
+    day = date(2025, 6, 1)
+    dates = {"old": (day - timedelta(1500), day), "undated tender": (None, day), "undated commitment": (day, None)}
+    offers = [record(0, cod_ug=unit, num_licitacao="t", data_licitacao=dates[unit][0]) for unit in dates]
+    payments = [record(0, cod_ug=unit, doc_fornecedor="s", data_empenho=dates[unit][1]) for unit in dates]
+    tenders, unlinked = frame(spark, SCHEMAS["licitacoes"], offers), frame(spark, SCHEMAS["despesas"], payments)
+    rates = materialize(tender_links.learn_rates(unlinked, tenders, tenders.limit(0)), "rates")
+    suggested = tender_links.suggest_tenders(unlinked, tenders, tenders.limit(0), rates)
+    assert_rows(suggested.select("cod_ug", "suggested_licitacao", "confidence"), [(unit, "t", 1.0) for unit in dates])
+
+
+def test_the_topic_model_reads_all_of_many_pools(spark, monkeypatch):
+    seen, fit = [], tender_themes.LDA.fit
+
+    def recording_fit(lda, pools):
+        seen.append((lda.getSubsamplingRate(), pools.count()))
+        return fit(lda.setMaxIter(1), pools)
+
+    monkeypatch.setattr(tender_themes.LDA, "fit", recording_fit)
+    own_word = "translate(string(id + 100000), '0123456789', 'BCDFGHJKLM') AS objeto"
+    tenders = spark.range(12_000).selectExpr(
+        "'u' AS cod_ug", "string(id) AS num_licitacao", own_word, "'' AS doc_fornecedor"
+    )
+    themes = tender_themes.tender_themes(tenders, tenders.limit(0), n_themes=2)
+    assert seen == [(1.0, 12_000)] and themes.where("theme IS NOT NULL").count() == 12_000
+
+
 def test_themes_line_up_with_expense_natures_that_the_model_never_saw(spark, sample, commitments):
     themes = queries.tender_topics(spark, sample.folder)
     natures = commitments.groupBy(*TENDER.key).agg(F.mode("natureza", deterministic=True).alias("natureza"))
