@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlake.layouts import LOST, WON
 from spendlake.model import TENDER
-from spendlake.operators.graph import connected_components, degrees, k_core, page_rank
+from spendlake.operators.graph import connected_components, k_core, page_rank
 from spendlake.operators.joins import lookup, tiled_join
 from spendlake.operators.sets import stack
 from spendlake.runtime import materialize
@@ -26,10 +26,24 @@ def cobidding_pairs(bids: DataFrame) -> DataFrame:
 
 
 def bidding_rings(bids: DataFrame, min_partners: int = 3) -> DataFrame:
-    """Connected groups in which every supplier has met at least ``min_partners`` others repeatedly."""
-    partnerships = _repeated_pairs(_entries(bids)).select("doc_a", "doc_b").toDF("a", "b")
-    core = k_core(partnerships, min_partners)
-    members = degrees(core).join(connected_components(core), "node").toDF("doc_fornecedor", "n_partners", "ring_id")
+    """Connected groups in which every supplier has met at least ``min_partners`` others repeatedly.
+
+    Suppliers with the very same tenders are twins, and are paired as one.
+    """
+    entries = _entries(bids)
+    regulars = entries.groupBy("doc").agg(_set_digest("tender"), F.count("*").alias("count")).where(F.col("count") >= 2)
+    kinds = regulars.groupBy("digest").agg(F.min("doc").alias("node"), F.count("*").alias("size"))
+    twins = materialize(lookup(regulars, kinds, ["digest"]).select("doc", "node", "size"), "twins")
+    nodes = twins.where(F.col("doc") == F.col("node")).drop("doc")
+
+    entries = materialize(lookup(entries, nodes.select(F.col("node").alias("doc")), ["doc"], "left_semi"), "bids")
+    edges = materialize(_repeated_pairs(entries).select("doc_a", "doc_b").toDF("a", "b"), "partnerships")
+    core = k_core(nodes, edges, min_partners)
+    for end in ("a", "b"):
+        edges = lookup(edges, core.select(F.col("node").alias(end)), [end], "left_semi")
+    rings = core.join(connected_components(edges), "node", "left")
+    members = lookup(twins, rings, ["node"], "inner").select("doc", "degree", F.coalesce("component", "node"))
+    members = members.toDF("doc_fornecedor", "n_partners", "ring_id")
     return lookup(members, members.groupBy("ring_id").agg(F.count("*").alias("ring_size")), ["ring_id"])
 
 
@@ -49,6 +63,12 @@ def _entries(bids: DataFrame) -> DataFrame:
     return materialize(columns.toDF("tender", "doc", "won", "lost"), "bids")
 
 
+def _set_digest(member: Column | str) -> Column:
+    """An aggregate of 128 bits that tells sets of distinct members apart, without gathering them."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), member)).alias(half) for half in ("low", "high")]
+    return F.struct(*halves).alias("digest")
+
+
 def _repeated_pairs(entries: DataFrame) -> DataFrame:
     """Exactly the pairs that share two tenders or more, without listing all pairs of a large tender.
 
@@ -103,27 +123,29 @@ def _beaten_counts(winners: DataFrame, losers: DataFrame) -> DataFrame:
     """The distinct losers of each winner's tenders, without pairing the winners and losers of a large one.
 
     They are added up from three disjoint parts. Those of the winner's largest tender are only counted. Those
-    of its other large tenders are listed once for all winners of the same large tenders, its ``league``. Only
-    the few of each small tender are listed per winner.
+    of its other large tenders are listed once for all winners of the same large tenders, a ``league`` named
+    after the first of them. Only the few of each small tender are listed per winner.
     """
     wins = lookup(winners, losers.groupBy("hub").agg(F.count("*").alias("size")), ["hub"], "inner")
-    is_large, league = F.col("size") > LARGE_TENDER_LOSERS, ["main", "large"]
-    profiles = wins.groupBy("node").agg(
-        F.max("size").alias("count"),
-        F.max(F.struct("size", "hub"))["hub"].alias("main"),
-        F.sort_array(F.collect_list(F.when(is_large, F.col("hub")))).alias("large"),
+    wins, is_large = materialize(wins, "wins"), F.col("size") > LARGE_TENDER_LOSERS
+    digests = wins.where(is_large).groupBy("node").agg(_set_digest("hub"))
+    leagues = lookup(digests, digests.groupBy("digest").agg(F.min("node").alias("league")), ["digest"])
+    largest = wins.groupBy("node").agg(
+        F.max("size").alias("count"), F.max(F.struct("size", "hub"))["hub"].alias("main")
     )
-    profiles, rivals = materialize(profiles, "winners"), losers.withColumnRenamed("node", "rival")
+    profiles = materialize(largest.join(leagues.drop("digest"), "node", "left"), "winners")
+    rivals = losers.withColumnRenamed("node", "rival")
 
     def beyond_main(listed: DataFrame) -> DataFrame:
         in_main = rivals.withColumnRenamed("hub", "main")
         return lookup(listed.drop("hub").distinct(), in_main, ["main", "rival"], "left_anti")
 
-    elsewhere = F.col("hub") != F.col("main")
-    large_wins = profiles.select(*league).distinct().withColumn("hub", F.explode("large")).where(elsewhere)
-    of_league = beyond_main(tiled_join(large_wins, rivals, ["hub"]))
-    small_wins = lookup(wins.where(~is_large), profiles, ["node"]).where(elsewhere).select("node", "hub", *league)
-    own = lookup(beyond_main(small_wins.join(rivals, "hub")), of_league, [*league, "rival"], "left_anti")
-    shared = lookup(profiles.drop("count"), of_league.groupBy(*league).count(), league, "inner")
+    elsewhere = lookup(wins, profiles, ["node"]).where(F.col("hub") != F.col("main"))
+    large_wins = elsewhere.where(is_large & (F.col("node") == F.col("league"))).select("league", "main", "hub")
+    of_league = beyond_main(tiled_join(large_wins, rivals, ["hub"])).drop("main")
+    small_wins = elsewhere.where(~is_large).select("node", "league", "main", "hub")
+    own = lookup(beyond_main(small_wins.join(rivals, "hub")), of_league, ["league", "rival"], "left_anti")
+    members = profiles.select("node", "league").dropna()
+    shared = lookup(members, of_league.groupBy("league").count(), ["league"], "inner")
     parts = stack(part.select("node", "count") for part in (profiles, shared, own.groupBy("node").count()))
     return parts.groupBy("node").agg(F.sum("count").alias("n_beaten"))

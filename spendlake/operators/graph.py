@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spendlake.operators.joins import lookup
 from spendlake.runtime import materialize, materialize_observing
 
-STEPS_PER_PLAN = 4
+MAX_BROADCAST_NODES = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -57,24 +57,29 @@ def _small_star(links: DataFrame) -> DataFrame:
     )
 
 
-def degrees(edges: DataFrame) -> DataFrame:
-    """The ``degree`` of each ``node`` of the undirected edges ``(a, b)``, each listed once."""
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"))
-    return ends.groupBy("node").agg(F.count("*").alias("degree"))
+def k_core(nodes: DataFrame, edges: DataFrame, k: int) -> DataFrame:
+    """The ``degree`` of each ``node`` in the largest subgraph in which all degrees are at least ``k``.
 
+    A node stands for ``size`` twins, which are neighbours of each other and of all twins of the nodes that
+    ``edges`` ``(a, b)`` join it to. The edges are written once; peeling a layer only updates the degrees.
+    """
+    arcs = edges.select("a", "b").union(edges.select("b", "a")).toDF("node", "neighbour")
+    arcs = materialize(lookup(arcs, nodes, ["node"]), "arcs")
+
+    def adjusted(degrees: DataFrame, counted: DataFrame, sign: int) -> DataFrame:
+        changes = counted.groupBy("neighbour").agg(sign * F.sum("size")).toDF("node", "change")
+        degree = F.col("degree") + F.coalesce("change", F.lit(0))
+        return degrees.join(changes, "node", "left").select("node", degree.alias("degree"))
 
-def k_core(edges: DataFrame, k: int) -> DataFrame:
-    """The edges ``(a, b)`` of the largest subgraph in which every node has at least ``k`` neighbours."""
-    edges, n_edges = materialize_observing(edges.select("a", "b"), "core", F.count("*"))
-    while n_edges:
-        weak = degrees(edges).where(F.col("degree") < k).select("node")
-        for end in ("a", "b"):
-            edges = lookup(edges, weak.toDF(end), [end], "left_anti")
-        edges, n_left = materialize_observing(edges, "core", F.count("*"))
-        if n_left == n_edges:
-            break
-        n_edges = n_left
-    return edges
+    is_weak = F.col("degree") < k
+    degrees = adjusted(nodes.select("node", (F.col("size") - 1).alias("degree")), arcs, 1)
+    while True:
+        degrees, n_weak = materialize_observing(degrees, "degrees", F.count_if(is_weak))
+        if not n_weak:
+            return degrees
+        weak = degrees.where(is_weak).select("node")
+        leaving = arcs.join(F.broadcast(weak) if n_weak <= MAX_BROADCAST_NODES else weak, "node", "left_semi")
+        degrees = adjusted(degrees.where(~is_weak), leaving, -1)
 
 
 def page_rank(
@@ -82,28 +87,21 @@ def page_rank(
 ) -> DataFrame:
     """The PageRank ``score`` of each ``node``, where every sender of a hub points at all its receivers.
 
-    ``senders`` and ``receivers`` hold distinct rows ``(node, hub)`` with a non-null hub. Scores flow from
-    node to hub to node, so an iteration is linear in those rows and the edges are never listed. Nodes
-    without a way out send to one more hub, the null one, from which all nodes receive.
+    ``senders`` and ``receivers`` hold distinct rows ``(node, hub)``. Scores flow from node to hub to node, so
+    an iteration is linear in those rows and the edges are never listed. Whatever does not flow that way is
+    shared evenly, and is carried as one number.
     """
-    everyone = nodes.select("node", F.lit(None).cast(senders.schema["hub"].dataType).alias("hub"))
-    inlets, n_nodes = materialize_observing(
-        receivers.unionByName(everyone), "inlets", F.count_if(F.col("hub").isNull())
-    )
-    n_nodes = max(n_nodes, 1)
-    everyone = inlets.where(F.col("hub").isNull())
-
-    live = lookup(senders, inlets.groupBy("hub").agg(F.count("*").alias("fanout")), ["hub"], "inner")
-    weights = live.groupBy("node").agg(F.sum("fanout").alias("weight"))
-    stranded = lookup(everyone, weights, ["node"], "left_anti").withColumn("weight", F.lit(n_nodes))
-    outlets = materialize(lookup(live.drop("fanout"), weights, ["node"]).unionByName(stranded), "outlets")
-
-    scores = everyone.select("node", F.lit(1 / n_nodes).alias("score"))
-    flow = F.sum(F.col("score") / F.col("weight")).alias("flow")
-    score = ((1 - damping) / n_nodes + damping * F.coalesce(F.sum("flow"), F.lit(0.0))).alias("score")
-    for step in range(1, iterations + 1):
-        flows = lookup(outlets, scores, ["node"]).groupBy("hub").agg(flow)
-        scores = lookup(inlets, flows, ["hub"]).groupBy("node").agg(score)
-        if step % STEPS_PER_PLAN == 0:
-            scores = materialize(scores, "scores")
-    return scores
+    fanouts = receivers.groupBy("hub").agg(F.count("*").alias("fanout"))
+    live = lookup(senders, fanouts, ["hub"], "inner")
+    outlets = materialize(lookup(live, live.groupBy("node").agg(F.sum("fanout").alias("weight")), ["node"]), "outlets")
+    nodes, n_nodes = materialize_observing(nodes, "nodes", F.greatest(F.count("*"), F.lit(1)))
+
+    inflows, even_share = nodes.limit(0).withColumn("inflow", F.lit(0.0)), 1 / n_nodes
+    received = damping * F.coalesce("inflow", F.lit(0.0))
+    for _ in range(iterations):
+        flow = F.sum((received + even_share) / F.col("weight")).alias("flow")
+        flows = lookup(outlets, inflows, ["node"]).groupBy("hub", "fanout").agg(flow)
+        flows, passed_on = materialize_observing(flows, "flows", F.sum(F.col("flow") * F.col("fanout")))
+        inflows = lookup(receivers, flows, ["hub"], "inner").groupBy("node").agg(F.sum("flow").alias("inflow"))
+        even_share = (1 - damping * (passed_on or 0)) / n_nodes
+    return nodes.join(inflows, "node", "left").select("node", (received + even_share).alias("score"))

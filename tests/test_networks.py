@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,7 @@ from spendlake.layouts import LOST, WON
 from spendlake.networks import bidding, identity, queries
 from spendlake.operators.graph import connected_components, k_core
 from spendlake.operators.similarity import MISS_RATE, band_shape
+from spendlake.runtime import scratch_path, temporary_scratch
 from spendlake.sources.dataset import SCHEMAS
 from spendlake.specs import spec_sql
 from tests.support import assert_rows, frame, plain_fold, record, rows_of, sql_rows
@@ -61,11 +63,28 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     assert_rows(connected_components(frame(spark, "a int, b int", edges * 2 + [(999, 999)])), expected.items())
 
 
-def test_peeling_cascades_until_only_the_core_is_left(spark):
+def test_peeling_cascades_until_only_the_core_is_left_and_writes_the_edges_once(spark):
     clique = list(combinations(range(4), 2))
-    tail = [(node - back, node) for node in range(4, 10) for back in (1, 2)]
-    assert_rows(k_core(frame(spark, "a int, b int", clique + tail), 3), clique)
-    assert_rows(k_core(frame(spark, "a int, b int", tail), 3), [])
+    tail = [(node - back, node) for node in range(4, 16) for back in (1, 2)]
+    nodes = frame(spark, "node int, size int", [(node, 1) for node in range(16)])
+    with temporary_scratch(spark):
+        assert_rows(k_core(nodes, frame(spark, "a int, b int", clique + tail), 3), [(node, 3) for node in range(4)])
+        scratch = Path(scratch_path(spark, "any").removeprefix("file:")).parent
+        assert Counter(path.name.partition("-")[0] for path in scratch.iterdir()) == {"arcs": 1, "degrees": 13}
+    assert_rows(k_core(nodes, frame(spark, "a int, b int", tail), 3), [])
+
+
+def test_suppliers_of_the_same_two_giant_tenders_form_a_ring_without_being_paired(spark):
+    bids = spark.range(100_000).selectExpr("'u'", "string(id % 2)", "string(id div 2)", "''")
+    rings = bidding.bidding_rings(frame(spark, BID_SCHEMA, []).union(bids))
+    assert_rows(rings.groupBy("n_partners", "ring_id", "ring_size").count(), [(49_999, "0", 50_000, 50_000)])
+
+
+def test_one_supplier_may_win_thousands_of_large_tenders(spark):
+    doc = "if(id % 120 = 0, 'winner', string(id div 120 + id % 120))"
+    bids = spark.range(2000 * 120).selectExpr("'u'", "string(id div 120)", doc, f"if(id % 120 = 0, '{WON}', '{LOST}')")
+    strength = bidding.bidder_strength(frame(spark, BID_SCHEMA, []).union(bids), iterations=0)
+    assert_rows(strength.where("n_beaten > 0").drop("score"), [("winner", 1999 + 119)])
 
 
 def test_identity_groups_follow_chains_of_names_and_roots(spark, data_dir):
