@@ -35,7 +35,10 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all, and never in place of another."""
+        """Create a file that appears whole or not at all, and never in place of another.
+
+        That rests on an atomic rename, as HDFS has. On an object store, two writers at one moment may both succeed.
+        """
         draft, target = self._child(f"{name}.{uuid.uuid4().hex}.draft"), self._child(name)
         with closing(self._fs.create(draft, False)) as stream:
             stream.write(text.encode())
@@ -50,7 +53,11 @@ class Folder:
         try:
             yield f"{self.path}/{name}"
         finally:
-            self._fs.delete(self._child(name), True)
+            self.remove(name)
+
+    def remove(self, name: str) -> None:
+        """Remove a subfolder that the caller has made."""
+        self._fs.delete(self._child(name), True)
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

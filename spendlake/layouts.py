@@ -16,6 +16,7 @@ from pyspark.sql.types import (
 )
 
 AMOUNT = DecimalType(18, 2)
+ENCODINGS = ("UTF-8", "ISO-8859-1")
 
 
 class Kind(Enum):
@@ -39,7 +40,7 @@ _TYPES = {
 
 @dataclass(frozen=True)
 class Field:
-    """One column of an extract. Only codes have a ``width``; ``heading`` is its name in the files, if another."""
+    """One column of an extract. Only codes have a ``width``; ``heading`` is another name for it in the files."""
 
     name: str
     kind: Kind = Kind.TEXT
@@ -75,10 +76,6 @@ class Layout:
     def names(self) -> list[str]:
         return [field.name for field in self.fields]
 
-    @property
-    def headings(self) -> list[str]:
-        return [field.heading or field.name for field in self.fields]
-
     @property
     def schema(self) -> StructType:
         """The schema of a record once its fields are converted."""
@@ -89,7 +86,7 @@ class Layout:
         return {field.name: field.width for field in self.fields if field.kind is Kind.CODE}
 
     def with_headings(self, **headings: str) -> Layout:
-        """The same fields in files that head some columns otherwise, for example ``cod_ug="unidade"``."""
+        """The same fields in files that may head some columns otherwise, for example ``cod_ug="unidade"``."""
         if unknown := headings.keys() - self.names:
             raise ValueError(f"{self.name} has no field {', '.join(sorted(unknown))}")
         fields = tuple(replace(field, heading=headings.get(field.name, field.heading)) for field in self.fields)

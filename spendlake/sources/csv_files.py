@@ -4,15 +4,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from spendlake.functions.delimited import is_blank_line, split_fields
 from spendlake.layouts import Layout
 from spendlake.operators.joins import lookup
-from spendlake.runtime import materialize_observing
-from spendlake.sources.headers import field_positions, fits_layout, header_findings, named_fields, readable_rows
+from spendlake.runtime import materialize, materialize_observing
+from spendlake.sources.headers import (
+    field_names,
+    field_positions,
+    fits_layout,
+    header_findings,
+    named_fields,
+    readable_rows,
+)
 from spendlake.sources.line_archive import source_file_name
 
 BAD_HEADER = "bad_header"
@@ -72,12 +79,26 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str, layout: La
 
 
 def scan_lines(lines: DataFrame, layout: Layout) -> CsvScan:
-    """Scan the output of ``read_lines``, which must not have been shuffled."""
+    """Scan the output of ``read_lines``, which must not have been shuffled.
+
+    Text files have no row numbers, so the scan of the records skips every line that equals its file's header.
+    The copies further down, which are records like any other, were counted with the headers and are put back.
+    """
     size = F.sum(F.octet_length(F.to_json(F.struct("uri", "source_file", "header", "positions"))))
-    headers, n_bytes = materialize_observing(_headers(lines, layout), "headers", size)
-    # The alternative to this broadcast is a shuffle of every line, so its limit is well above Spark's own.
-    by_file = F.broadcast(headers) if (n_bytes or 0) <= MAX_BROADCAST_HEADER_BYTES else headers.hint("merge")
-    body = _without_first_lines(lookup(lines.where(~is_blank_line(F.col("line"))), by_file, ["uri"]))
+    findings = F.array(F.coalesce(size, F.lit(0)), F.count_if(F.col("n_copies").isNull()))
+    headers, (n_bytes, n_uncounted) = materialize_observing(_headers(lines, layout), "headers", findings)
+
+    def with_headers(files: DataFrame) -> DataFrame:
+        # The alternative to this broadcast is a shuffle of every line, so its limit is well above Spark's own.
+        by_file = F.broadcast(files) if n_bytes <= MAX_BROADCAST_HEADER_BYTES else files.hint("merge")
+        return lookup(lines.where(~is_blank_line(F.col("line"))), by_file, ["uri"])
+
+    is_header = F.col("line") == F.col("header")
+    if n_uncounted:
+        counts = with_headers(headers).where(is_header).groupBy("uri").agg((F.count("*") - 1).alias("n_copies"))
+        headers = materialize(lookup(headers.drop("n_copies"), counts, ["uri"]), "headers")
+    copies = headers.withColumn("line", F.explode(F.array_repeat("header", F.col("n_copies").cast("int"))))
+    body = with_headers(headers).where(~is_header).drop("offset").unionByName(copies)
     problem = (
         F.when(~F.col("fits"), BAD_HEADER)
         .when(~F.is_valid_utf8("line"), BAD_ENCODING)
@@ -90,14 +111,36 @@ def scan_lines(lines: DataFrame, layout: Layout) -> CsvScan:
 
 
 def _headers(lines: DataFrame, layout: Layout) -> DataFrame:
-    """The first line of each file: the first row that a task reads from the file's first split."""
-    header = F.min_by("line", F.when(F.col("offset") == 0, F.col("arrival")))
-    n_records = F.count_if(~is_blank_line(F.col("line"))) - (~is_blank_line(header)).cast("int")
+    """The first line of each file: the first row that a task reads from the file's first split.
+
+    Lines that name a field are counted by their text on the way, which gives ``n_copies`` for any header but
+    an entirely foreign one. For such a header it is null.
+    """
+    line, in_first_split = F.col("line"), F.col("offset") == 0
+    marker = max(layout.fields, key=lambda field: len(field.name))
+    names_field = line.contains(marker.name) | line.contains(marker.heading or marker.name)
+    kinds = (
+        lines.select(
+            "uri",
+            F.when(names_field, line).alias("lookalike"),
+            F.when(in_first_split, line).alias("early"),
+            F.when(in_first_split, F.monotonically_increasing_id()).alias("arrival"),
+            (~is_blank_line(line)).alias("filled"),
+        )
+        .groupBy("uri", "lookalike")
+        .agg(
+            F.min_by("early", "arrival").alias("line"),
+            F.min("arrival").alias("arrival"),
+            F.count_if("filled").alias("n"),
+        )
+    )
+    header = F.min_by("line", "arrival")
+    n_records = F.sum("n") - (~is_blank_line(header)).cast("int")
+    n_copies = F.when(F.col("lookalike").isNotNull(), F.col("n") - 1).when(is_blank_line(line), 0)
     return (
-        lines.withColumn("arrival", F.monotonically_increasing_id())
-        .groupBy("uri")
-        .agg(header.alias("header"), n_records.alias("n_records"))
-        .withColumn("names", split_fields(F.col("header"), layout.dialect))
+        kinds.groupBy("uri")
+        .agg(header.alias("header"), n_records.alias("n_records"), F.min_by(n_copies, "arrival").alias("n_copies"))
+        .withColumn("names", field_names(split_fields(F.col("header"), layout.dialect), layout))
         .select(
             "*",
             source_file_name(F.col("uri")).alias("source_file"),
@@ -105,14 +148,3 @@ def _headers(lines: DataFrame, layout: Layout) -> DataFrame:
             field_positions(F.col("names"), layout).alias("positions"),
         )
     )
-
-
-def _without_first_lines(lines: DataFrame) -> DataFrame:
-    """Drop one copy of each file's header. Copies further down are records like any other.
-
-    Text files have no row numbers, so the copies are found by a scan of their own, and only they are shuffled.
-    """
-    is_header = F.col("line") == F.col("header")
-    first_in_split = F.row_number().over(Window.partitionBy("uri", "offset").orderBy("line")) == 1
-    copies = lines.where(is_header).withColumn("is_first", first_in_split & (F.col("offset") == 0))
-    return lines.where(~is_header).unionByName(copies.where(~F.col("is_first")).drop("is_first"))

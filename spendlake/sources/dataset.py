@@ -33,6 +33,7 @@ SCHEMAS = {
     "despesas": received_schema(EXPENSES),
     "despesas_republicadas": received_schema(EXPENSES),
     "licitacoes": received_schema(TENDERS),
+    "licitacoes_republicadas": received_schema(TENDERS),
     "despesas_texto": _schema(id_registro="long", **dict.fromkeys(EXPENSES.names, "string")),
     "despesas_csv": _LINES,
     "licitacoes_csv": _LINES,

@@ -8,14 +8,23 @@ from pyspark.sql import functions as F
 from spendlake.layouts import Layout
 
 
+def field_names(headings: Column, layout: Layout) -> Column:
+    """A header's headings, with those that the layout declares replaced by the names of their fields."""
+    declared = [F.lit(text) for field in layout.fields if field.heading for text in (field.heading, field.name)]
+    if not declared:
+        return headings
+    names = F.create_map(*declared)
+    return F.transform(headings, lambda heading: F.coalesce(F.try_element_at(names, heading), heading))
+
+
 def fits_layout(names: Column, layout: Layout) -> Column:
     """Whether the names are exactly the layout's, each once, in any order."""
-    return F.sort_array(names) == F.lit(sorted(layout.headings))
+    return F.sort_array(names) == F.lit(sorted(layout.names))
 
 
 def header_findings(names: Column, layout: Layout) -> list[Column]:
     """``missing_columns`` and ``unknown_columns``, each sorted and without repeats."""
-    declared = F.lit(layout.headings)
+    declared = F.lit(layout.names)
     return [
         F.sort_array(F.array_except(declared, names)).alias("missing_columns"),
         F.sort_array(F.array_except(names, declared)).alias("unknown_columns"),
@@ -24,7 +33,7 @@ def header_findings(names: Column, layout: Layout) -> list[Column]:
 
 def field_positions(names: Column, layout: Layout) -> Column:
     """A struct that says where each field first stands among the names, from 0; -1 if it is absent."""
-    positions = [(F.array_position(names, heading) - 1).cast("int") for heading in layout.headings]
+    positions = [(F.array_position(names, name) - 1).cast("int") for name in layout.names]
     return F.struct(*[position.alias(name) for position, name in zip(positions, layout.names)])
 
 

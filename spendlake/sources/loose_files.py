@@ -6,18 +6,45 @@ quoted field over several lines. Nothing here shuffles.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlake.filesystem import Folder
 from spendlake.functions.delimited import is_blank_line, split_fields, split_records
-from spendlake.layouts import Layout
+from spendlake.layouts import ENCODINGS, Layout
 from spendlake.sources.csv_files import FIELD_COUNT
-from spendlake.sources.headers import field_positions, fits_layout, header_findings, named_fields
+from spendlake.sources.headers import field_names, field_positions, fits_layout, header_findings, named_fields
 from spendlake.sources.line_archive import source_file_name
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
+@dataclass(frozen=True)
+class LooseSource:
+    """A folder of small files. The layout names their category, encoding, dialect and headings."""
+
+    path: str
+    layout: Layout
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return read_loose_files(spark, self.path, self.layout.dialect.encoding)
+
+
+def unpack_files(files: DataFrame, folder: str, layout: Layout) -> list[LooseSource]:
+    """Write the files' own bytes and a final line feed to a new folder, as one source per declared encoding."""
+    label = F.coalesce("codificacao", F.lit("UTF-8"))
+    files.select(
+        F.when(label.isin(*ENCODINGS), label).otherwise("unknown").alias("encoding"),
+        F.concat(F.url_encode("arquivo"), F.lit(".pieces")).alias("file"),
+        F.monotonically_increasing_id().alias("piece"),
+        F.col("conteudo").cast("string"),
+    ).write.partitionBy("encoding", "file", "piece").text(folder)
+    names = Folder(files.sparkSession, folder).names("encoding=*")
+    return [LooseSource(f"{folder}/{name}", layout.with_dialect(encoding=name.partition("=")[2])) for name in names]
+
+
 def read_loose_files(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
     """Read a folder of small files, all with one declared encoding, into the form used here."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
@@ -55,12 +82,13 @@ def check_headers(files: DataFrame, layout: Layout) -> DataFrame:
         F.when(text.isNull(), "undecodable")
         .when(text == "", "empty")
         .when(~fits_layout(names, layout), "different")
-        .when(names != F.lit(layout.headings), "reordered")
+        .when(names != F.lit(layout.names), "reordered")
         .otherwise("ok")
     )
     return (
         decode_files(files)
         .withColumn("names", F.when(text != "", F.split(first_line, rf"\Q{layout.dialect.separator}\E")))
+        .withColumn("names", field_names(names, layout))
         .select("arquivo", status.alias("status"), *header_findings(names, layout))
     )
 
@@ -68,20 +96,17 @@ def check_headers(files: DataFrame, layout: Layout) -> DataFrame:
 def split_files(files: DataFrame, layout: Layout) -> DataFrame:
     """One row per record of the decodable files, with the same columns as ``CsvScan.records``.
 
-    Columns are matched by name: absent ones are null and unknown ones are ignored. A record's only
-    possible ``problem`` is to have another number of fields than its header.
+    The header is the first line that is not blank. Columns are matched by name: absent ones are null and unknown
+    ones are ignored. A record's only possible ``problem`` is to have another number of fields than its header.
     """
     dialect = layout.dialect
-    starts_blank = F.col("text").startswith("\n") | F.col("text").startswith("\r\n")
-    # An empty first line is still the header, so it is padded to be found as a record.
-    text = F.when(starts_blank, F.concat(F.lit(" "), "text")).otherwise(F.col("text"))
     return (
         decode_files(files)
-        .withColumn("records", split_records(text, dialect))
-        .withColumn("names", split_fields(F.get("records", 0), dialect))
+        .withColumn("records", F.filter(split_records(F.col("text"), dialect), lambda line: ~is_blank_line(line)))
+        .withColumn("names", field_names(split_fields(F.get("records", 0), dialect), layout))
         .withColumns({"width": F.size("names"), "positions": field_positions(F.col("names"), layout)})
         .select("arquivo", "width", "positions", F.posexplode_outer("records").alias("number", "raw"))
-        .where((F.col("number") > 0) & ~is_blank_line(F.col("raw")))
+        .where(F.col("number") > 0)
         .withColumn("fields", split_fields(F.col("raw"), dialect))
         .select(
             F.col("arquivo").alias("source_file"),

@@ -7,14 +7,14 @@ replaces. Here every write goes to a new folder, and takes effect when a small m
     <path>/_versions/00000003.json
 
 A manifest also holds the writer's notes, such as the load or the stream batch that made it, so data and
-progress are recorded in one step. Nothing is ever deleted. A table has one writer at a time.
+progress are recorded in one step. Nothing is deleted unasked. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any
 
@@ -42,6 +42,7 @@ class StoredTable:
     schema: StructType
     partition_by: str | None = None
     file_format: str = "parquet"
+    _own_writes: set[str] = field(default_factory=set, init=False, compare=False, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> StoredTable:
@@ -77,6 +78,13 @@ class StoredTable:
         current = {folder.partition("/")[0] for folder in self.manifest()["folders"]}
         return self._locate([name for name in self._data.names("write=*") if name not in current])
 
+    def remove_own_obsolete(self) -> None:
+        """Remove the obsolete folders that this very object wrote. Call it once nobody reads those versions."""
+        obsolete = self.obsolete_folders()
+        for name in [name for name in self._own_writes if self._locate([name])[0] in obsolete]:
+            self._data.remove(name)
+            self._own_writes.remove(name)
+
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned frame."""
         return self.read_folders(self.manifest()["folders"])
@@ -117,6 +125,7 @@ class StoredTable:
         base, written = self._checked_manifest(), Observation()
         name = f"write=v{base['version'] + 1}-{uuid.uuid4().hex}"
         counted = rows.select(*self.schema.names).to(self.schema).observe(written, F.count("*").alias("n_rows"))
+        self._own_writes.add(name)
         self.write_files(counted, *self._locate([name]))
         n_rows = written.get["n_rows"]
         folders = [name] if n_rows else []
@@ -132,7 +141,7 @@ class StoredTable:
     def read_folders(self, folders: list[str]) -> DataFrame:
         """The rows in some folders of a manifest or draft, with the declared schema."""
         if not folders:
-            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
+            nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in self.schema]
             return self.spark.range(0).selectExpr(*nulls).where("false")
         reader = self.spark.read.format(self.file_format).options(**_READ_OPTIONS[self.file_format])
         if self.partition_by:
@@ -185,8 +194,9 @@ class Draft:
     def replace_table(self, notes: Notes | None = None) -> int:
         return self._publish([], notes)
 
-    def replace_partitions(self, notes: Notes | None = None) -> int:
-        replaced = {_partition_of(folder) for folder in self.folders}
+    def replace_partitions(self, notes: Notes | None = None, also: Iterable[int] = ()) -> int:
+        """Replace the partitions that have rows, and ``also`` these, even if that leaves them empty."""
+        replaced = {*map(_partition_of, self.folders), *(f"{self.table.partition_by}={value}" for value in also)}
         return self._publish([old for old in self.base["folders"] if _partition_of(old) not in replaced], notes)
 
     def append(self, notes: Notes | None = None) -> int:

@@ -89,6 +89,7 @@ def hostile_tables(seed: int = 7) -> dict[str, list[dict]]:
         "licitacoes_csv": _archived_lines(rng, TENDERS),
         "arquivos_avulsos": [_loose_file(rng, number) for number in range(60)],
         "metricas_etl": _load_log(rng),
+        "licitacoes_republicadas": [row for row in _typed_extract(rng, TENDERS, 120) if row["ano"] in (2022, 2024)],
     }
 
 

@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from spendlake.sources import csv_files, loose_files, queries
 from spendlake.sources.csv_files import scan_csv
 from spendlake.sources.line_archive import unpack_lines
 from tests.hostile_data import BOM
-from tests.support import assert_rows, frame, sql_rows
+from tests.support import assert_rows, final_plan, frame, sql_rows
 
 PAIR = Layout("pair", (Field("a"), Field("b")))
 
@@ -68,6 +69,19 @@ def test_only_the_first_split_of_a_file_has_a_header(spark, tmp_path, configure,
     assert_rows(rows.groupBy("a", "b").count(), [("1", "2", 100), ("a", "b", 100)])
 
 
+def test_one_scan_gives_the_records_with_all_copies_of_any_header(spark, tmp_path):
+    (tmp_path / "fine.csv").write_text("a;b\n1;2\na;b\na;b\n")
+    (tmp_path / "foreign.csv").write_text("x;y\n1;2\nx;y\n")
+    records = scan_csv(spark, str(tmp_path), PAIR).records.select("raw", "problem")
+    assert_rows(records, [("1;2", None), ("a;b", None), ("a;b", None), ("1;2", "bad_header"), ("x;y", "bad_header")])
+    assert final_plan(records).count("FileScan text") == 1
+
+
+def test_the_header_of_a_loose_file_is_its_first_line_that_is_not_blank(spark):
+    files = frame(spark, "arquivo string, codificacao string, conteudo binary", [("f", None, b"\r\n \t\nb\n\n2\n")])
+    assert_rows(loose_files.split_files(files, PAIR).select("problem", "a", "b"), [(None, None, "2")])
+
+
 def test_a_long_archived_file_is_written_in_pieces_that_read_as_one(spark, tmp_path):
     lines = [("big.csv", 1, "b;a")] + [("big.csv", n, f"{n};x") for n in range(30, 1, -1)]
     unpack_lines(frame(spark, "arquivo string, num_linha long, linha string", lines), str(tmp_path), 10)
@@ -98,7 +112,8 @@ def decoded_files(data_dir: str) -> dict[str, str | None]:
 def test_loose_files_agree_with_the_standard_csv_reader(spark, data_dir):
     expected = []
     for name, text in decoded_files(data_dir).items():
-        header, *records = list(csv.reader(io.StringIO(text or "", newline=""), delimiter=";")) or [[]]
+        body = re.sub(r"\A(?:[ \t]*\r?\n)*", "", text or "")
+        header, *records = list(csv.reader(io.StringIO(body, newline=""), delimiter=";")) or [[]]
         expected += [
             (name, *[(values[header.index(field)] or None) if field in header else None for field in EXPENSES.names])
             for values in records

@@ -66,6 +66,16 @@ def test_readers_keep_their_version_and_old_folders_are_only_listed(spark, table
     assert len(table.obsolete_folders()) == 2
 
 
+def test_a_writer_may_remove_its_own_superseded_folders_but_no_others(spark, table):
+    writer = StoredTable.open(spark, table.path)
+    writer.replace(frame(spark, SCHEMA, FIRST[:1]))
+    foreign = writer.obsolete_folders()
+    writer.replace(frame(spark, SCHEMA, FIRST[1:]))
+    writer.remove_own_obsolete()
+    assert len(foreign) == 1 and writer.obsolete_folders() == foreign
+    assert_rows(writer.read(), FIRST[1:])
+
+
 def test_the_second_of_two_concurrent_writers_is_refused(spark, table):
     slow = table.draft(frame(spark, SCHEMA, [(2025, "slow", 0)]))
     table.append(frame(spark, SCHEMA, [(2025, "fast", 0)]))
