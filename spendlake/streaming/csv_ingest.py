@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendlake.functions.numbers import total
-from spendlake.layouts import EXPENSES
+from spendlake.layouts import EXPENSES, Layout
 from spendlake.model import STUDY_PERIOD, Period
 from spendlake.normalize.conform import REJECT_SCHEMA, accepted, rejected, validate
 from spendlake.operators.sets import stack
@@ -22,18 +22,21 @@ class CsvIngest(StreamJob):
     Files must appear whole, and each is loaded exactly once.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, folder: str, period: Period = STUDY_PERIOD):
+    def __init__(
+        self, spark: SparkSession, inbox: str, folder: str, period: Period = STUDY_PERIOD, layout: Layout = EXPENSES
+    ):
         super().__init__(spark, folder)
         self.inbox = inbox
         self.period = period
+        self.layout = layout
         self.staging = self.stored("staging", StructType([REJECT_SCHEMA["source_file"], *EXPENSES.schema]), "ano")
         self.rejects = self.stored("rejects", REJECT_SCHEMA)
 
     def stream(self) -> DataFrame:
-        return read_lines(self.spark.readStream, self.inbox, EXPENSES)
+        return read_lines(self.spark.readStream, self.inbox, self.layout)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        validated = materialize(validate(scan_lines(batch, EXPENSES).records, EXPENSES), "validated")
+        validated = materialize(validate(scan_lines(batch, self.layout).records, self.layout), "validated")
         kept = accepted(validated).where(self.period.has_year())
         for table, rows in ((self.staging, kept), (self.rejects, rejected(validated))):
             if is_due(table, batch_id):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spendlake.layouts import EXPENSES
 from spendlake.operators.sets import label_rows, stack
+from spendlake.runtime import materialize_observing
 from spendlake.sources.dataset import received_schema
 from spendlake.streaming.job import StreamJob, is_due
 
@@ -22,9 +23,9 @@ _CLOCK_LEAD = timedelta(days=2000 * 365)
 class Deliveries(StreamJob):
     """Appends a row to ``deliveries`` once a unit has sent nothing for more than ``gap``.
 
-    Records must arrive in the order of their time of receipt, give or take ``disorder``; Spark drops those
-    that come later and reports them in the query's progress. A record counts as late if it was received
-    more than ``late_after_days`` after the day of its commitment.
+    Records must arrive in the order of their time of receipt, give or take ``disorder``. One that comes later
+    may find its delivery closed and is then missing from it, so all such records are written to ``disordered``.
+    A record counts as late if it was received more than ``late_after_days`` after the day of its commitment.
     """
 
     columns = ("id_registro", "recebido_em", "cod_ug", "data_empenho")
@@ -48,6 +49,7 @@ class Deliveries(StreamJob):
         self.deliveries = self.stored(
             "deliveries", "cod_ug string, first_at timestamp, last_at timestamp, n_records long, n_late long"
         )
+        self.disordered = self.stored("disordered", "id_registro long, cod_ug string, recebido_em timestamp")
 
     def stream(self) -> DataFrame:
         days_after = F.floor(F.unix_seconds("recebido_em") / _SECONDS_PER_DAY) - F.unix_date("data_empenho")
@@ -57,9 +59,10 @@ class Deliveries(StreamJob):
             .select("id_registro", "cod_ug", "recebido_em", (days_after > self.late_after_days).alias("late"))
         )
         ticks = self.spark.readStream.schema("recebido_em timestamp").parquet(f"{self.folder}/clock/*.parquet")
-        return (
-            stack([records, ticks])
-            .withColumn("clock", F.timestamp_micros(F.unix_micros("recebido_em") + _CLOCK_LEAD // timedelta.resolution))
+        arrivals = stack([records, ticks])
+        clock = F.timestamp_micros(F.unix_micros("recebido_em") + _CLOCK_LEAD // timedelta.resolution)
+        sessions = (
+            arrivals.withColumn("clock", clock)
             .withWatermark("clock", self.disorder)
             .dropDuplicates(["id_registro", "clock"])
             .groupBy("cod_ug", F.session_window("clock", self.gap))
@@ -70,12 +73,19 @@ class Deliveries(StreamJob):
                 F.count_if("late").alias("n_late"),
             )
         )
+        return stack([sessions, arrivals])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # A repeated batch is computed too, because that is what advances the stream's state.
-        closed = self.deliveries.draft(batch.where(F.col("cod_ug").isNotNull()))
+        horizon = F.lit(self.disordered.notes.get("horizon")).cast("long")
+        reached = F.max(F.unix_micros(F.col("recebido_em") - F.expr(f"INTERVAL {self.disorder}")))
+        batch, next_horizon = materialize_observing(batch, "batch", F.greatest(reached, horizon))
+        batch = batch.where(F.col("cod_ug").isNotNull())
         if is_due(self.deliveries, batch_id):
-            closed.append({"batch": batch_id})
+            self.deliveries.append(batch.where(F.col("n_records").isNotNull()), {"batch": batch_id})
+        if is_due(self.disordered, batch_id):
+            stragglers = batch.where(F.unix_micros("recebido_em") <= horizon)
+            self.disordered.append(stragglers, {"batch": batch_id, "horizon": next_horizon})
 
     def advance_clock(self, to: datetime = END_OF_TIME) -> None:
         """Let time pass as if a record had been received at ``to``, so that idle deliveries get closed."""

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import StructType
 
+from spendlake.functions.keys import null_free
 from spendlake.functions.numbers import total
 from spendlake.layouts import EXPENSES
 from spendlake.model import COMMITMENT, STUDY_PERIOD, Period
 from spendlake.normalize.entities import current_commitments
-from spendlake.operators.joins import lookup
 from spendlake.operators.sets import stack
 from spendlake.runtime import materialize
 from spendlake.sources.dataset import received_schema
@@ -23,9 +28,9 @@ _VALUES = ["id_registro", "cod_municipio", "data_empenho", "valor_empenhado"]
 class MonthlySpend(StreamJob):
     """Keeps ``totals`` per municipality and month equal to those of the current commitments.
 
-    No record is ever too late, so the state lives in a table: ``versions`` gains a row whenever a record
-    supersedes a commitment. A batch reads only the years that it touches, and moves the totals by the
-    difference between the new versions and those that they replace.
+    No record is ever too late, so Spark's state store keeps the current version of every commitment. A batch
+    touches only the state of its own commitments, appends the new versions to ``versions`` without reading
+    that table, and moves the totals by the difference between them and the versions that they replace.
     """
 
     columns = (*_KEY, *_VALUES)
@@ -41,13 +46,23 @@ class MonthlySpend(StreamJob):
         )
 
     def stream(self) -> DataFrame:
-        return self.watch(self.inbox, received_schema(EXPENSES))
+        # Numbers run within a unit and year, so those that differ only in two last digits share one state entry.
+        run = F.left("num_empenho", F.length("num_empenho") - 2).alias("run")
+        changes = (
+            self.watch(self.inbox, received_schema(EXPENSES))
+            .where(self.period.has_year() & null_free(_KEY))
+            .select(*_KEY, run, "id_registro", F.to_json(F.struct(*self.columns)).alias("version"))
+            .groupBy("ano", "cod_ug", "run")
+            .applyInPandasWithState(
+                _superseder(), "version string, replaced string", "current string", "append", "NoTimeout"
+            )
+        )
+        parsed = {name: F.from_json(name, self.versions.schema) for name in changes.columns}
+        return changes.withColumns(parsed).select("version.*", "replaced")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not is_due(self.versions, batch_id):
-            return
-        changes = materialize(self._changes(batch), "changes")
-        # The versions go last: until they are published, a repeated batch finds the same changes.
+        # A repeated batch starts from the same state, and so finds the same changes.
+        changes = materialize(batch, "changes")
         if is_due(self.totals, batch_id):
             replaced = changes.where(F.col("replaced").isNotNull()).select("replaced.*")
             totals = (
@@ -56,18 +71,31 @@ class MonthlySpend(StreamJob):
                 .agg(F.sum("n_empenhos").alias("n_empenhos"), total("total_empenhado").alias("total_empenhado"))
             )
             self.totals.replace(totals.where(F.col("n_empenhos") > 0), {"batch": batch_id})
-        self.versions.append(changes, {"batch": batch_id})
+        if is_due(self.versions, batch_id):
+            self.versions.append(changes, {"batch": batch_id})
 
     def commitments(self) -> DataFrame:
         """The current version of every commitment seen so far."""
         return current_commitments(self.versions.read(), self.period)
 
-    def _changes(self, batch: DataFrame) -> DataFrame:
-        """The batch's records that are new or newer than the stored version, which is ``replaced``."""
-        concerned = lookup(self.versions.read_partitions_of(batch), batch.select(*_KEY).distinct(), _KEY, "left_semi")
-        stored = current_commitments(concerned, self.period).select(*_KEY, F.struct(*_VALUES).alias("replaced"))
-        is_newer = F.col("replaced").isNull() | (F.col("id_registro") > F.col("replaced.id_registro"))
-        return current_commitments(batch, self.period).join(stored, _KEY, "left").where(is_newer)
+
+def _superseder() -> Callable:
+    """The state function, nested so that it is sent by value and executors need no copy of this package."""
+
+    def supersede(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = json.loads(state.get[0]) if state.exists else {}
+        changed = {}
+        for chunk in chunks:
+            for number, record, version in zip(chunk["num_empenho"], chunk["id_registro"].tolist(), chunk["version"]):
+                known = changed.get(number) or before.get(number)
+                if not known or record > known[0]:
+                    changed[number] = (record, version)
+        if changed:
+            state.update((json.dumps(before | changed),))
+            replaced = [before[number][1] if number in before else None for number in changed]
+            yield pd.DataFrame({"version": [version for _, version in changed.values()], "replaced": replaced})
+
+    return supersede
 
 
 def _contributions(versions: DataFrame, sign: int) -> DataFrame:

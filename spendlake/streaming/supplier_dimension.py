@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.functions.keys import hash_bucket
 from spendlake.layouts import LAYOUTS
 from spendlake.model import STUDY_PERIOD, Period
+from spendlake.operators.ranking import keep_greatest
 from spendlake.operators.sets import stack
 from spendlake.sources.dataset import received_schema
 from spendlake.streaming.job import StreamJob, is_due
@@ -19,55 +19,47 @@ class SupplierDimension(StreamJob):
     """Upserts ``suppliers`` from ``inboxes``, a watched folder per category of extract.
 
     A member is made of greatest and least values only, so neither order nor repetition of records matters.
-    The table is stored in ``buckets`` by tax id, and a batch rewrites only those that it touches.
+    Spark's state store holds the members. A batch appends those that it names to ``table``, where the row of
+    the latest batch counts, and never reads that table.
     """
 
     columns = ("recebido_em", "ano", "doc_fornecedor", "nome_fornecedor")
+    output_mode = "update"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        inboxes: Mapping[str, str],
-        folder: str,
-        period: Period = STUDY_PERIOD,
-        buckets: int = 8,
-    ):
+    def __init__(self, spark: SparkSession, inboxes: Mapping[str, str], folder: str, period: Period = STUDY_PERIOD):
         super().__init__(spark, folder)
         self.inboxes = inboxes
         self.period = period
         self.table = self.stored(
             "suppliers",
             "doc_fornecedor string, nome_fornecedor string, ultimo_ano int, "
-            "first_seen_at timestamp, last_seen_at timestamp, bucket int",
-            partition_by="bucket",
+            "first_seen_at timestamp, last_seen_at timestamp, batch long",
         )
-        self.buckets = self.table.notes.get("buckets", buckets)
 
     def stream(self) -> DataFrame:
         records = stack(self.watch(inbox, received_schema(LAYOUTS[name])) for name, inbox in self.inboxes.items())
-        return records.where(self.period.has_year() & F.col("doc_fornecedor").isNotNull()).select(
-            "doc_fornecedor",
-            "nome_fornecedor",
-            F.col("ano").alias("ultimo_ano"),
-            F.col("recebido_em").alias("first_seen_at"),
-            F.col("recebido_em").alias("last_seen_at"),
-            hash_bucket(["doc_fornecedor"], self.buckets).alias("bucket"),
-        )
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not is_due(self.table, batch_id):
-            return
-        members = (
-            batch.unionByName(self.table.read_partitions_of(batch))
-            .groupBy("doc_fornecedor", "bucket")
+        return (
+            records.where(self.period.has_year() & F.col("doc_fornecedor").isNotNull())
+            .groupBy("doc_fornecedor")
             .agg(
-                F.max(F.struct("ultimo_ano", "nome_fornecedor")).alias("latest"),
-                F.min("first_seen_at").alias("first_seen_at"),
-                F.max("last_seen_at").alias("last_seen_at"),
+                F.max(F.struct(F.col("ano").alias("ultimo_ano"), "nome_fornecedor")).alias("latest"),
+                F.min("recebido_em").alias("first_seen_at"),
+                F.max("recebido_em").alias("last_seen_at"),
             )
-            .select("*", "latest.*")
         )
-        self.table.replace_partitions(members.hint("rebalance", "bucket"), {"batch": batch_id, "buckets": self.buckets})
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # A repeated batch is computed too, because that is what advances the stream's state.
+        named = self.table.draft(batch.select("*", "latest.*", F.lit(batch_id).alias("batch")))
+        if is_due(self.table, batch_id):
+            named.append({"batch": batch_id})
 
     def suppliers(self) -> DataFrame:
-        return self.table.read().drop("bucket")
+        return self._latest().drop("batch")
+
+    def compact(self) -> None:
+        """Rewrite the table with only the latest row of each supplier. Call it while the stream is stopped."""
+        self.table.replace(self._latest(), self.table.notes)
+
+    def _latest(self) -> DataFrame:
+        return keep_greatest(self.table.read(), ["doc_fornecedor"], ["batch"])

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from spendlake.layouts import EXPENSES, LAYOUTS
 from spendlake.plans.drills import PlannedStop, StoppingTable
 from spendlake.sources.dataset import SCHEMAS
+from spendlake.sources.stored_table import StoredTable
 from spendlake.streaming.csv_ingest import CsvIngest
 from spendlake.streaming.deliveries import Deliveries
 from spendlake.streaming.monthly_spend import MonthlySpend
@@ -92,6 +93,23 @@ def test_a_late_row_of_an_earlier_year_keeps_the_newer_name(opener, inboxes, del
     assert_rows(job().suppliers(), [("a", "new", 2024, MONDAY, june), ("b", None, 2024, june, june)])
 
 
+@pytest.mark.parametrize(("job_type", "table"), [(MonthlySpend, "versions"), (SupplierDimension, "table")])
+def test_a_small_batch_writes_few_rows_and_reads_no_stored_ones(opener, inboxes, deliver, job_type, table):
+    class WriteOnlyTable(StoredTable):
+        def read_folders(self, folders):
+            raise AssertionError("the batch read the table")
+
+    job = opener(job_type, inboxes["despesas"] if job_type is MonthlySpend else {"despesas": inboxes["despesas"]})()
+    stored = getattr(job, table)
+    setattr(job, table, WriteOnlyTable(stored.spark, stored.path, stored.schema, stored.partition_by))
+    deliver("despesas", *[record(number, doc_fornecedor=str(number)) for number in range(500)])
+    job.catch_up()
+    earlier = stored.folders()
+    deliver("despesas", record(900, num_empenho="7", doc_fornecedor="7", nome_fornecedor="named"))
+    job.catch_up()
+    assert stored.read().count() == 501 and set(earlier) < set(stored.folders())
+
+
 def test_expenses_wait_for_their_tender_and_get_one_outcome_each(opener, inboxes, deliver):
     def arrival(number, day, tender="t"):
         return record(number, num_licitacao=tender, recebido_em=MONDAY + timedelta(day))
@@ -127,6 +145,17 @@ def test_a_delivery_stays_open_across_a_crash_and_is_written_once(opener, inboxe
     assert_rows(job().deliveries.read().select("n_records"), [(2,), (1,)])
 
 
+def test_a_record_far_out_of_order_is_set_aside(opener, inboxes, deliver):
+    job = opener(Deliveries, inboxes["despesas"])()
+    deliver("despesas", record(1, recebido_em=MONDAY + timedelta(hours=5)))
+    job.catch_up()
+    deliver("despesas", record(2, recebido_em=MONDAY), record(3, recebido_em=MONDAY + timedelta(hours=4.75)))
+    job.advance_clock()
+    job.catch_up()
+    assert_rows(job.deliveries.read().select("n_records"), [(2,)])
+    assert_rows(job.disordered.read(), [(2, "u", MONDAY)])
+
+
 def test_records_stamped_with_the_epoch_or_earlier_are_delivered_too(opener, inboxes, deliver):
     epoch, job = datetime.fromtimestamp(0, timezone.utc), opener(Deliveries, inboxes["despesas"])()
     deliver("despesas", record(1, recebido_em=epoch - timedelta(minutes=5)), record(2, recebido_em=epoch))
