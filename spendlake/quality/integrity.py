@@ -44,20 +44,23 @@ def key_problems(records: DataFrame, key: Sequence[str], compared: Sequence[str]
 
 
 def disagreements(records: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per complete key and column in which its records have different non-null values.
+    """One row per complete key and column in which its records differ, null being a value.
 
-    ``lowest`` and ``highest`` are given as text. Comparing these two needs no distinct count.
+    ``lowest`` and ``highest`` are the extreme non-null values as text. With ``has_null`` they tell whether
+    there are several values, without a distinct count.
     """
     ranges = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.min(name).cast("string").alias("lowest"),
             F.max(name).cast("string").alias("highest"),
+            (F.count(name) < F.count("*")).alias("has_null"),
         )
         for name in columns
     ]
     per_key = records.where(null_free(key)).groupBy(*key).agg(F.array(*ranges).alias("ranges"))
-    return per_key.select(*key, F.inline("ranges")).where(F.col("lowest") != F.col("highest"))
+    differs = (F.col("lowest") != F.col("highest")) | (F.col("has_null") & F.col("lowest").isNotNull())
+    return per_key.select(*key, F.inline("ranges")).where(differs)
 
 
 def orphans(child: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from spendlake.operators.sets import stack
 
 MAX_PACKED_COMBINATIONS = 100_000
+# A list is searched from its start for every row, so a longer one is better grouped by.
+MAX_PACKED_VALUES = 500
 
 
 def discover_keys(records: DataFrame, columns: Sequence[str], min_percent: int = 95) -> DataFrame:
@@ -87,7 +89,7 @@ def _pack(code_lists: Mapping[str, list[str]]) -> tuple[Column, dict[str, int]]:
 def _short_code_lists(records: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """The values of as many columns, but not all, as have at most ``MAX_PACKED_COMBINATIONS`` between them."""
     sizes = records.agg(*[F.approx_count_distinct(name, 0.2).alias(name) for name in columns]).first()
-    shortest_first = sorted(columns, key=sizes.asDict().get)[:-1]
+    shortest_first = [name for name in sorted(columns, key=sizes.asDict().get)[:-1] if sizes[name] <= MAX_PACKED_VALUES]
     products = accumulate((sizes[name] + 1 for name in shortest_first), operator.mul)
     short = [name for name, product in zip(shortest_first, products) if product <= MAX_PACKED_COMBINATIONS]
     if not short:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendlake.layouts import LAYOUTS
 from spendlake.model import COMMITMENT, COMMITMENT_TERMS, STUDY_PERIOD, TENDER
-from spendlake.quality import integrity, key_discovery, profiling, sketches
+from spendlake.operators.ranking import keep_greatest
+from spendlake.quality import integrity, key_discovery, profiling, reference_discovery, sketches
 from spendlake.runtime import materialize
 from spendlake.sources.dataset import Dataset
 
@@ -17,7 +19,7 @@ def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_tender_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tenders whose bid rows disagree on year, date, value or procedure, so that the load has to pick one."""
-    records = Dataset(spark, data_dir).table("licitacoes")
+    records = Dataset(spark, data_dir).table("licitacoes").where(STUDY_PERIOD.has_year())
     return integrity.disagreements(records, TENDER.key, ["ano", "data_licitacao", "valor_licitacao", "modalidade"])
 
 
@@ -67,6 +69,15 @@ def discover_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_discovery.discover_keys(Dataset(spark, data_dir).table("despesas"), columns)
 
 
+def discover_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields of the two extracts have most of their values in which others, overall and within a unit."""
+    records = {
+        category: keep_greatest(rows, ["id_registro"], ["recebido_em"]).select(*LAYOUTS[category].names)
+        for category, rows in Dataset(spark, data_dir).extracts().items()
+    }
+    return reference_discovery.discover_references(records)
+
+
 def approx_distinct_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated suppliers per municipality and year, and their totals, from stored summaries."""
     expenses = Dataset(spark, data_dir).table("despesas").where(STUDY_PERIOD.has_year())
