@@ -61,24 +61,29 @@ def entity_documents(
     """One document per row: commitments embed their parents, tenders nest commitments, the rest is flat."""
     rows = tables[entity.name].select(*entity.columns)
     if entity == COMMITMENT:
-        rows = embed_parents(rows, tables)
+        # The long descriptions stay out of the joins with the parents, and are shuffled at most once.
+        descriptions = rows.select(*entity.key, "historico")
+        rows = embed_parents(rows.drop("historico"), tables).join(descriptions, list(entity.key))
     if entity == TENDER:
         rows = nest_commitments(rows, tables[COMMITMENT.name], limit)
-    return with_document_id(rows, entity.key)
+    return with_document_id(rows, entity.key).select(*document_schema(entity).names)
 
 
 def embed_parents(commitments: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Add each commitment's managing unit (with its municipality), supplier and tender as sub-documents."""
-
-    def embedded(child: DataFrame, parent: Entity) -> DataFrame:
-        rows = tables[parent.name]
-        if parent == MANAGING_UNIT:
-            rows = embedded(rows, MUNICIPALITY)
-        return embed(child, rows, parent.key, parent.name, SUB_DOCUMENTS[parent].names)
-
-    for parent in EMBEDDED_PARENTS:
-        commitments = embedded(commitments, parent)
-    return commitments
+    documents = commitments
+    for parent in (TENDER, MANAGING_UNIT, SUPPLIER):
+        fields = SUB_DOCUMENTS[parent].names
+        documents = embed(documents, parent_rows(parent, tables), parent.key, parent.name, fields, parent == TENDER)
+    return documents.select(*commitments.columns, *[parent.name for parent in EMBEDDED_PARENTS])
+
+
+def parent_rows(parent: Entity, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """A parent's rows with all that its sub-document shows."""
+    rows = tables[parent.name]
+    if parent == MANAGING_UNIT:
+        return embed(rows, tables[MUNICIPALITY.name], MUNICIPALITY.key, MUNICIPALITY.name, _MUNICIPALITY.names)
+    return rows
 
 
 def nest_commitments(tenders: DataFrame, commitments: DataFrame, limit: int = MAX_NESTED_COMMITMENTS) -> DataFrame:

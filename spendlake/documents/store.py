@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendlake.functions.keys import hash_bucket
-from spendlake.runtime import materialize, temporary_scratch
+from spendlake.operators.ranking import keep_greatest
+from spendlake.runtime import materialize_observing, temporary_scratch
 from spendlake.sources.stored_table import StoredTable
 
 
@@ -19,44 +20,42 @@ def collection(spark: SparkSession, path: str, schema: StructType) -> StoredTabl
 class RevisedCollection:
     """A collection that is kept up to date document by document, each with a ``revision`` from 1.
 
-    Documents are stored in ``buckets`` by the hash of their ``_id``; an update rewrites only the buckets
-    with a change. A collection must keep the number of buckets that it was first written with.
+    An update appends only the changed documents, and a reader takes the latest revision of each ``_id``.
+    ``compact`` drops the superseded ones, after which reading needs no shuffle.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, buckets: int = 16):
-        stored = StructType(list(schema)).add("revision", "integer").add("bucket", "integer")
-        self.table = StoredTable(spark, path, stored, partition_by="bucket", file_format="json")
-        self.buckets = self.table.notes.get("buckets", buckets)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.table = collection(spark, path, StructType(list(schema)).add("revision", "integer"))
         self._fields = schema.names
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("bucket")
+        folders = self.table.manifest()["folders"]
+        documents = self.table.read_folders(folders)
+        return keep_greatest(documents, ["_id"], ["revision"]) if len(folders) > 1 else documents
 
     def replace(self, documents: DataFrame) -> None:
         """Start over with ``documents`` at revision 1."""
-        self.table.replace(self._bucketed(documents.withColumn("revision", F.lit(1))), {"buckets": self.buckets})
+        self.table.replace(documents.withColumn("revision", F.lit(1)))
 
     def update(self, documents: DataFrame, steps: int = 2) -> int:
         """Upsert those documents that differ from the stored ones, and return how many did.
 
-        The buckets are published in ``steps``, so a stop loses one step's work at most. Changes are found
-        by comparing with what is stored, so a second call picks up the rest and applies nothing twice.
+        They are published in ``steps``, so a stop loses one step's work at most. Changes are found by
+        comparing digests with what is stored, so a second call picks up the rest and applies nothing twice.
         """
-        content = F.struct(*self._fields)
-        stored = self.read().select("_id", "revision", content.alias("stored"))
+        digest = F.sha2(F.to_json(F.struct(*self._fields)), 256)
+        latest = F.max(F.struct("revision", digest.alias("digest"))).alias("stored")
         changed = (
-            documents.join(stored, "_id", "left")
-            .where(~content.eqNullSafe(F.col("stored")))
-            .select(*self._fields, (F.coalesce("revision", F.lit(0)) + 1).alias("revision"))
+            documents.join(self.table.read().groupBy("_id").agg(latest), "_id", "left")
+            .where(~digest.eqNullSafe(F.col("stored.digest")))
+            .select(*self._fields, (F.coalesce("stored.revision", F.lit(0)) + 1).alias("revision"))
         )
         with temporary_scratch(self.table.spark):
-            changed = materialize(self._bucketed(changed), "changed")
-            per_bucket = dict(changed.groupBy("bucket").count().take(self.buckets))
-            touched = sorted(per_bucket)
-            for step in range(min(steps, len(touched))):
-                share = changed.where(F.col("bucket").isin(touched[step::steps]))
-                self.table.upsert(share, ["_id"], {"buckets": self.buckets})
-        return sum(per_bucket.values())
-
-    def _bucketed(self, documents: DataFrame) -> DataFrame:
-        return documents.withColumn("bucket", hash_bucket(["_id"], self.buckets)).hint("rebalance", "bucket")
+            changed, n_changed = materialize_observing(changed, "changed", F.count("*"))
+            for step in range(steps if n_changed else 0):
+                self.table.append(changed.where(hash_bucket(["_id"], steps) == step))
+        return n_changed
+
+    def compact(self) -> None:
+        """Rewrite the collection with only the latest revision of each document."""
+        self.table.replace(self.read())

@@ -31,3 +31,8 @@ def stable_id(key: Sequence[str]) -> Column:
 def hash_bucket(key: Sequence[str], buckets: int) -> Column:
     """A number from 0 to ``buckets - 1`` that depends on the key alone."""
     return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+
+
+def row_digest(*values: Column | str) -> Column:
+    """A 64-bit hash for comparing rows without moving them. Unlike a bare hash, it notices which values are null."""
+    return F.xxhash64(*values, *map(F.isnull, values))

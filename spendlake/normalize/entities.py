@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.functions.keys import null_free
@@ -12,8 +12,12 @@ from spendlake.layouts import TENDERS
 from spendlake.model import BID_KEY, COMMITMENT, ENTITIES, STUDY_PERIOD, TENDER, Entity, Period
 from spendlake.operators.ranking import keep_greatest
 from spendlake.operators.sets import stack
+from spendlake.runtime import materialize
 
 RECORD_NUMBER = "id_registro"
+_DIMENSIONS = [entity for entity in ENTITIES.values() if not entity.is_fact]
+_KEY_SLOTS = tuple(f"key_{slot}" for slot in range(max(len(entity.key) for entity in _DIMENSIONS)))
+_VALUE_SLOTS = tuple(f"value_{slot}" for slot in range(max(len(entity.attributes) for entity in _DIMENSIONS)))
 
 
 def current_versions(extract: DataFrame, fact: Entity, key: Sequence[str], period: Period) -> DataFrame:
@@ -75,8 +79,21 @@ class DerivedEntities(Mapping[str, DataFrame]):
         self._extracts = extracts
         self._period = period
         self._fed = {name: entity for name, entity in ENTITIES.items() if extracts.keys() & entity.fed_by}
+        self._stored: dict[str, DataFrame] = {}
+
+    def with_shared_pass(self) -> DerivedEntities:
+        """Derive all dimensions now, in one pass over the extracts. For jobs that need most of them."""
+        dimensions = [entity for entity in self._fed.values() if not entity.is_fact]
+        if dimensions:
+            members = materialize(_all_members(dimensions, self._extracts, self._period), "members")
+            for entity in dimensions:
+                own = members.where(F.col("entity") == entity.name)
+                self._stored[entity.name] = own.withColumnsRenamed(_slots(entity)).select(*entity.columns)
+        return self
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self._stored:
+            return self._stored[name]
         return derive_entity(self._fed[name], self._extracts, self._period)
 
     def __iter__(self) -> Iterator[str]:
@@ -84,3 +101,27 @@ class DerivedEntities(Mapping[str, DataFrame]):
 
     def __len__(self) -> int:
         return len(self._fed)
+
+
+def _slots(entity: Entity) -> dict[str, str]:
+    """The columns of a dimension under names that all dimensions share."""
+    return {**dict(zip(_KEY_SLOTS, entity.key)), **dict(zip(_VALUE_SLOTS, entity.attributes))}
+
+
+def _all_members(dimensions: Sequence[Entity], extracts: Mapping[str, DataFrame], period: Period) -> DataFrame:
+    """The members of all dimensions in one table, as those of one dimension whose key starts with ``entity``."""
+
+    def mention(entity: Entity) -> Column:
+        own, absent = _slots(entity), F.lit(None).cast("string")
+        slots = [(F.col(own[slot]) if slot in own else absent).alias(slot) for slot in (*_KEY_SLOTS, *_VALUE_SLOTS)]
+        return F.struct(F.when(null_free(entity.key), entity.name).alias("entity"), *slots)
+
+    mentions = stack(
+        records.where(period.has_year()).select(
+            F.col("ano").alias("ultimo_ano"),
+            F.inline(F.array(*[mention(entity) for entity in dimensions if category in entity.fed_by])),
+        )
+        for category, records in extracts.items()
+    )
+    together = Entity("members", tuple(extracts), ("entity", *_KEY_SLOTS), _VALUE_SLOTS)
+    return merge_members(mentions.where(F.col("entity").isNotNull()), together)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.keys import null_free, stable_id
 from spendlake.model import COMMITMENT, ENTITIES, Entity, Relationship
-from spendlake.operators.joins import lookup
+from spendlake.operators.joins import lookup, lookup_optional
+from spendlake.operators.sets import stack_labelled
+from spendlake.runtime import materialize
 
 Tables = Mapping[str, DataFrame]
 
@@ -26,7 +28,7 @@ def link_parent(child: DataFrame, parent: DataFrame, relationship: Relationship)
     """
     key = relationship.parent.key
     present = parent.where(null_free(key)).select(*key, F.lit(True).alias("_present"))
-    linked = lookup(child, present, key)
+    linked = lookup_optional(child, present, key)
     return linked.select(*child.columns, F.when(F.col("_present"), stable_id(key)).alias(relationship.id_column))
 
 
@@ -50,16 +52,27 @@ def resolve_keys(entity: Entity, rows: DataFrame, parents: Tables) -> DataFrame:
     """Link incoming rows to parents that were loaded earlier.
 
     Adds each parent's id, and ``rejected_for``: the first required parent without a match, or null. An
-    unmatched optional parent leaves its id null and rejects nothing.
+    unmatched optional parent leaves its id null and rejects nothing. The rows have distinct keys.
+
+    Only complete keys visit the parents. The few that find none are joined back to the whole rows at once.
     """
+    rows = materialize(rows, "incoming")
+
+    def orphans(parent: Entity) -> DataFrame:
+        keys = rows.select(*dict.fromkeys([*entity.key, *parent.key])).where(null_free(parent.key))
+        return lookup(keys, parents[parent.name].select(*parent.key), parent.key, "left_anti").select(*entity.key)
+
+    missing = stack_labelled({link.parent.name: orphans(link.parent) for link in entity.relationships}, "parent")
+    missing = missing.groupBy(*entity.key).agg(F.collect_set("parent").alias("_missing"))
+    ids, unmatched = {}, []
     for relationship in entity.relationships:
-        rows = link_parent(rows, parents[relationship.parent.name], relationship)
-    unmatched = [
-        F.when(F.col(relationship.id_column).isNull(), relationship.parent.name)
-        for relationship in entity.relationships
-        if relationship.required
-    ]
-    return rows.withColumn("rejected_for", F.coalesce(*unmatched, F.lit(None).cast("string")))
+        parent = relationship.parent
+        found = null_free(parent.key) & ~F.array_contains("_missing", parent.name).eqNullSafe(True)
+        ids[relationship.id_column] = F.when(found, stable_id(parent.key))
+        if relationship.required:
+            unmatched.append(F.when(~found, parent.name))
+    reason = F.coalesce(*unmatched, F.lit(None).cast("string"))
+    return lookup(rows, missing, entity.key).withColumns({**ids, "rejected_for": reason}).drop("_missing")
 
 
 def write_resolved(resolved: DataFrame, folder: str) -> DataFrame:
@@ -77,14 +90,17 @@ def join_related(tables: Tables, entity: Entity, wanted: Mapping[str, Sequence[s
     before they are joined, so the large child is joined once per direct parent only.
     """
     rows = tables[entity.name].select(*entity.columns)
-    parents = {relationship.parent.name for relationship in entity.relationships}
-    for name in dict.fromkeys(path.partition(".")[0] for path in wanted):
-        if name not in parents:
+    required = {relationship.parent.name: relationship.required for relationship in entity.relationships}
+    names = dict.fromkeys(path.partition(".")[0] for path in wanted)
+    # An optional parent splits the rows in two, which is cheapest before any other join.
+    for name in sorted(names, key=lambda name: required.get(name, False)):
+        if name not in required:
             raise ValueError(f"{name} is no parent of {entity.name}")
         parent = ENTITIES[name]
         further = {path.partition(".")[2]: wanted[path] for path in wanted if path.startswith(f"{name}.")}
         columns = [*wanted.get(name, ()), *(column for names in further.values() for column in names)]
-        rows = lookup(rows, join_related(tables, parent, further).select(*parent.key, *columns), parent.key)
+        join = lookup if required[name] else lookup_optional
+        rows = join(rows, join_related(tables, parent, further).select(*parent.key, *columns), parent.key)
     return rows
 
 

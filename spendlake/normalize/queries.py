@@ -120,7 +120,7 @@ def resolve_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the republished commitments to the first edition's parents, and store the rejected apart."""
     dataset = Dataset(spark, data_dir)
     incoming = dataset.commitments("despesas_republicadas").select(*COMMITMENT.columns)
-    resolved = links.resolve_keys(COMMITMENT, incoming, dataset.entities())
+    resolved = links.resolve_keys(COMMITMENT, incoming, dataset.entities().with_shared_pass())
     stored = links.write_resolved(resolved, scratch_path(spark, "resolved-commitments"))
     return stored.select(
         *COMMITMENT.key,
@@ -135,4 +135,4 @@ def resolve_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_related(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per commitment, with the values of all its parents."""
-    return links.wide_commitments(Dataset(spark, data_dir).entities())
+    return links.wide_commitments(Dataset(spark, data_dir).entities().with_shared_pass())

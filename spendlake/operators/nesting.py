@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 
 from spendlake.errors import OversizedDocumentError
 from spendlake.functions.keys import null_free
-from spendlake.operators.joins import lookup
+from spendlake.operators.joins import lookup, lookup_optional
 from spendlake.operators.ordering import with_row_number
 from spendlake.runtime import materialize
 
 
-def embed(child: DataFrame, parent: DataFrame, key: Sequence[str], name: str, fields: Sequence[str]) -> DataFrame:
-    """Add the parent's ``fields`` as a struct. Without a parent it is null, not a struct of nulls."""
+def embed(
+    child: DataFrame, parent: DataFrame, key: Sequence[str], name: str, fields: Sequence[str], optional: bool = False
+) -> DataFrame:
+    """Add the parent's ``fields`` as a struct. Without a parent it is null, not a struct of nulls.
+
+    If the parent is ``optional``, the children that name none skip the join.
+    """
     packed = parent.where(null_free(key)).select(*key, F.struct(*fields).alias(name))
-    return lookup(child, packed, key)
+    return (lookup_optional if optional else lookup)(child, packed, key)
 
 
 def nest(

@@ -1,11 +1,20 @@
 """Properties of the physical plans that decide whether the queries scale."""
 
 import re
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 
 from spendlake.cli import named_queries
-from tests.support import final_plan
+from spendlake.documents.shapes import entity_documents
+from spendlake.model import COMMITMENT, ENTITIES
+from spendlake.normalize import entities
+from spendlake.normalize.links import resolve_keys
+from spendlake.operators.joins import lookup_optional
+from spendlake.runtime import materialize
+from spendlake.sources.dataset import Dataset
+from tests.support import assert_rows, final_plan, rows_of
 
 
 @pytest.fixture
@@ -33,3 +42,40 @@ def test_reports_skip_the_long_texts_and_need_no_broadcast_cross_join_or_python(
     plan = plan_of(name)
     assert "GreaterThanOrEqual(ano,2023)" in plan
     assert not re.search("historico|objeto|Broadcast|Cartesian|SinglePartition|Python", plan)
+
+
+def shuffled_columns(df) -> list[str]:
+    """The input columns of each shuffle in the frame's plan."""
+    with redirect_stdout(StringIO()) as output:
+        df.explain("formatted")
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", output.getvalue())
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_descriptions_pass_one_shuffle_on_the_way_to_their_parents(spark, sample_dir):
+    derived = Dataset(spark, sample_dir).entities().with_shared_pass()
+    tables = {**derived, "empenho": materialize(derived["empenho"], "commitments")}
+    for linked in (resolve_keys(COMMITMENT, tables["empenho"], tables), entity_documents(COMMITMENT, tables)):
+        assert sum("historico" in columns for columns in shuffled_columns(linked)) == 1
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_incomplete_optional_keys_skip_the_join(spark):
+    rows = spark.range(4).selectExpr("nullif(id % 2, 0) AS key")
+    joined = lookup_optional(rows, spark.range(2).selectExpr("id AS key", "'found' AS value"), ["key"])
+    through_join, around_join = final_plan(joined).rsplit("+- *", 3)[::2]
+    assert "Join" in through_join and "Filter" in around_join and "Exchange" not in around_join
+    assert_rows(joined, [(None, None), (1, "found")] * 2)
+
+
+def test_one_pass_over_each_extract_gives_all_dimensions(spark, data_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(
+        entities, "materialize", lambda df, label: plans.append(final_plan(df)) or materialize(df, label)
+    )
+    dataset = Dataset(spark, data_dir)
+    shared = dataset.entities().with_shared_pass()
+    assert [plan.count("FileScan") for plan in plans] == [2]
+    for name in (name for name, entity in ENTITIES.items() if not entity.is_fact):
+        assert all("/members-" in path for path in shared[name].inputFiles())
+        assert_rows(shared[name], rows_of(dataset.entities()[name]))
