@@ -13,17 +13,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlake.errors import SpendlakeError
-from spendlake.layouts import EXPENSES, LAYOUTS, TENDERS
+from spendlake.layouts import ENCODINGS, EXPENSES, FIELD_TYPES, LAYOUTS, TENDERS, Layout
 from spendlake.metrics.recorder import MetricsRecorder
 from spendlake.metrics.reports import stage_report
 from spendlake.model import STUDY_PERIOD, Period
 from spendlake.plans import end_to_end, migration, republication, screening, summaries
 from spendlake.plans.database_load import load_database
 from spendlake.plans.relational_load import RelationalLoad
+from spendlake.plans.reprocessing import Reprocessing
 from spendlake.plans.warehouse import Warehouse
 from spendlake.session import build_session
 from spendlake.sources.dataset import received_schema
 from spendlake.sources.document_database import DocumentDatabase
+from spendlake.sources.loose_files import LooseSource
 from spendlake.sources.relational_database import RelationalDatabase
 from spendlake.sources.stored_table import StoredTable
 from spendlake.streaming.csv_ingest import CsvIngest
@@ -59,11 +61,20 @@ def load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load CSV files into the ten entity tables, or resume a load that stopped."""
     warehouse = Warehouse(spark, args.target)
     recorder = MetricsRecorder(spark, args.metrics) if args.metrics else None
-    layouts = {name: layout.with_dialect(encoding=args.encoding) for name, layout in LAYOUTS.items()}
-    RelationalLoad(_inputs(args), warehouse, args.period, recorder, layouts, args.max_rejected, args.merge).run()
+    layouts = _layouts(args)
+    loose = [LooseSource(path, layouts[EXPENSES.name].with_dialect(encoding=encoding)) for encoding, path in args.loose]
+    options = {"max_rejected": args.max_rejected, "keep_other_years": args.merge, "allow_empty": args.allow_empty}
+    RelationalLoad(_inputs(args), warehouse, args.period, recorder, layouts, loose=loose, **options).run()
     return summaries.yearly_summary(warehouse.scan()).orderBy("entity", "ano")
 
 
+def reprocess(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Repair the expense records that the last load rejected for their year or municipality, and merge them."""
+    job = Reprocessing(RelationalLoad({}, Warehouse(spark, args.target), args.period))
+    job.run()
+    return job.summary().orderBy("cod_ug", "ano")
+
+
 def load_years(spark: SparkSession, args: Arguments) -> DataFrame:
     """Replace the years of a republished extract (typed Parquet), and merge the dimensions."""
     warehouse = Warehouse(spark, args.target)
@@ -74,7 +85,7 @@ def load_years(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def account(spark: SparkSession, args: Arguments) -> DataFrame:
     """Count what a load would reject, cut, collapse and keep."""
-    return screening.account_for_records(spark, _inputs(args), args.period).orderBy("categoria", "fate")
+    return screening.account_for_records(spark, _inputs(args), args.period, _layouts(args)).orderBy("categoria", "fate")
 
 
 def migrate(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -87,7 +98,7 @@ def migrate(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def run_all(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load, migrate and report in one go."""
-    return end_to_end.load_migrate_report(spark, _inputs(args), args.target, args.period)
+    return end_to_end.load_migrate_report(spark, _inputs(args), args.target, args.period, _layouts(args))
 
 
 def to_database(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -102,7 +113,7 @@ def to_document_database(spark: SparkSession, args: Arguments) -> None:
 
 def ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Stage the expense CSV files that have arrived in a folder since the last call."""
-    job = CsvIngest(spark, args.source, args.target, args.period)
+    job = CsvIngest(spark, args.source, args.target, args.period, _layouts(args)[EXPENSES.name])
     job.catch_up()
     return job.per_file().orderBy("arquivo")
 
@@ -128,14 +139,20 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(name)
         if has_period:
             added.add_argument("--period", type=Period.parse, default=STUDY_PERIOD, help="FIRST-LAST year")
+        if action in (load, account, run_all, ingest):
+            _add_layout_options(added)
         added.add_argument("--output", help="write the whole result to this new Parquet folder instead of printing")
         return added
 
     loading = command(load, "expenses", "tenders", "target", has_period=True)
     loading.add_argument("--metrics", help="append each stage's measurements to the table in this folder")
-    loading.add_argument("--encoding", choices=["UTF-8", "ISO-8859-1"], default="UTF-8")
+    loading.add_argument(
+        "--loose", action="append", default=[], nargs=2, metavar=("ENCODING", "FOLDER"), help="add small expense files"
+    )
+    loading.add_argument("--allow-empty", action="store_true", help="replace filled tables even with no records")
     loading.add_argument("--max-rejected", type=float, default=1.0, help="stop if over this share is rejected")
     loading.add_argument("--merge", action="store_true", help="keep the stored years that the files do not supply")
+    command(reprocess, "target", has_period=True)
     republishing = command(load_years, "source", "target", has_period=True)
     republishing.add_argument("--category", choices=LAYOUTS, default=EXPENSES.name)
     command(account, "expenses", "tenders", has_period=True)
@@ -170,6 +187,31 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(50, truncate=60)
 
 
+def _add_layout_options(parser: argparse.ArgumentParser) -> None:
+    both = "of the expense files and, unless a second is given, of the tender files"
+    parser.add_argument("--encoding", action="append", choices=ENCODINGS, help=f"the encoding {both}")
+    parser.add_argument("--separator", action="append", help=f"the field separator {both}")
+    parser.add_argument(
+        "--heading", action="append", default=[], type=_heading, metavar="FIELD=HEADING", help="another name of a field"
+    )
+
+
+def _heading(text: str) -> tuple[str, str]:
+    name, _, heading = text.partition("=")
+    if name not in FIELD_TYPES or not heading:
+        raise argparse.ArgumentTypeError(f"{text} does not give a heading for a known field")
+    return name, heading
+
+
+def _layouts(args: Arguments) -> dict[str, Layout]:
+    layouts = {}
+    for layout, place in ((EXPENSES, 0), (TENDERS, -1)):
+        dialect = {option: values[place] for option in ("encoding", "separator") if (values := getattr(args, option))}
+        headings = {name: heading for name, heading in args.heading if name in layout.names}
+        layouts[layout.name] = layout.with_dialect(**dialect).with_headings(**headings)
+    return layouts
+
+
 def _inputs(args: Arguments) -> dict[str, str]:
     return {EXPENSES.name: args.expenses, TENDERS.name: args.tenders}
 

@@ -9,6 +9,10 @@ class IntegrityError(SpendlakeError):
     """Rows break a key, a required reference or a control total."""
 
 
+class EmptyLoadError(IntegrityError):
+    """A load would replace a filled table with nothing."""
+
+
 class OversizedDocumentError(SpendlakeError):
     """A document would be larger than its limit allows."""
 

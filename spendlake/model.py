@@ -170,6 +170,9 @@ ENTITIES = {
     )
 }
 
+# The fact that each category of extract feeds.
+FACTS = {EXPENSES.name: COMMITMENT, TENDERS.name: TENDER}
+
 RELATIONSHIPS = (
     Relationship(MANAGING_UNIT, MUNICIPALITY),
     Relationship(BUDGET_UNIT, MANAGING_UNIT),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spendlake.documents.shapes import nested_commitments
 from spendlake.functions.numbers import total
+from spendlake.layouts import LAYOUTS, Layout
 from spendlake.model import COMMITMENT, STUDY_PERIOD, TENDER, Period
 from spendlake.operators.sets import stack_labelled
 from spendlake.plans.migration import migrate
@@ -18,11 +19,15 @@ from spendlake.sources.stored_table import StoredTable
 
 
 def load_migrate_report(
-    spark: SparkSession, inputs: Mapping[str, str], target: str, period: Period = STUDY_PERIOD
+    spark: SparkSession,
+    inputs: Mapping[str, str],
+    target: str,
+    period: Period = STUDY_PERIOD,
+    layouts: Mapping[str, Layout] = LAYOUTS,
 ) -> DataFrame:
     """Fill ``tables``, ``documents`` and ``report`` under ``target``, in turn, and return the report."""
     warehouse = Warehouse(spark, f"{target}/tables")
-    RelationalLoad(inputs, warehouse, period).run()
+    RelationalLoad(inputs, warehouse, period, layouts=layouts).run()
     collections = migrate(warehouse.scan(), f"{target}/documents")
     rows = spending_in_both_stores(warehouse.table(COMMITMENT).read(), collections)
     report = StoredTable(spark, f"{target}/report", rows.schema)

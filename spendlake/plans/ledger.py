@@ -34,8 +34,9 @@ class CommitmentLedger:
 
     @property
     def set_aside(self) -> StoredTable:
-        """The rows of the latest merge that have a null key part."""
-        return StoredTable(self.spark, f"{self.path}/set_aside", received_schema(EXPENSES))
+        """The rows with a null key part, each with the ``edition`` that delivered it."""
+        schema = received_schema(EXPENSES).add("edition", "integer")
+        return StoredTable(self.spark, f"{self.path}/set_aside", schema, partition_by="edition")
 
     def merge(self, expenses: DataFrame) -> None:
         """Insert the extract's current commitments or replace the stored ones whole, nulls included.
@@ -43,7 +44,9 @@ class CommitmentLedger:
         Only the years concerned are rewritten, and they are published in one step.
         """
         edition = self.table.notes.get("edition", 0) + 1
-        self.set_aside.replace(expenses.where(~null_free(COMMITMENT.key)))
+        keyless = expenses.where(~null_free(COMMITMENT.key)).withColumn("edition", F.lit(edition))
+        # A merge that stops leaves its edition to the next, which then replaces these rows as well.
+        self.set_aside.draft(keyless).replace_partitions(also=[edition])
         incoming = derive_entity(COMMITMENT, {EXPENSES.name: expenses}, self.period)
         stored = self.table.read_partitions_of(expenses.where(self.period.has_year() & null_free(COMMITMENT.key)))
         merged = _merged(stored, incoming.withColumn("edition", F.lit(edition)))

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.documents import shapes
 from spendlake.documents.store import collection
+from spendlake.errors import IntegrityError
+from spendlake.functions.keys import row_digest
 from spendlake.model import COMMITMENT, ENTITIES, TENDER, Entity
+from spendlake.operators.sets import stack_labelled
 from spendlake.quality.integrity import require_same_rows
-from spendlake.runtime import in_parallel, temporary_scratch
+from spendlake.runtime import in_parallel, materialize, temporary_scratch
 from spendlake.sources.document_database import DocumentDatabase
 from spendlake.sources.stored_table import Draft, StoredTable
 
@@ -40,13 +43,16 @@ def migrate(
 
 
 def reconcile_documents(entity: Entity, documents: DataFrame, tables: Mapping[str, DataFrame]) -> None:
-    """Raise ``IntegrityError`` unless the documents hold exactly the table's rows, ids and links."""
-    embedded = [parent.name for parent in shapes.EMBEDDED_PARENTS] if entity == COMMITMENT else []
-    rows = tables[entity.name].select(
-        F.col("id").alias("_id"), *entity.columns, *[F.col(f"{name}_id").isNotNull().alias(name) for name in embedded]
-    )
-    flattened = documents.withColumns({name: F.col(name).isNotNull() for name in embedded})
-    require_same_rows(rows, flattened, f"collection {entity.name}")
+    """Raise ``IntegrityError`` unless the documents hold exactly the table's rows, ids, links and parents' values.
+
+    Rows are compared by their id and a hash, so no long text is shuffled.
+    """
+    digest = row_digest(*entity.columns).alias("digest")
+    if entity == COMMITMENT:
+        _reconcile_commitments(documents.to(shapes.document_schema(entity)), tables, digest)
+        return
+    rows = tables[entity.name].select(F.col("id").alias("_id"), digest)
+    require_same_rows(rows, documents.select("_id", digest), f"collection {entity.name}")
     if entity == TENDER:
         nested = shapes.nested_commitments(documents)
         linked = tables[COMMITMENT.name].where(F.col("licitacao_id").isNotNull())
@@ -61,3 +67,30 @@ def load_document_database(spark: SparkSession, source: str, database: DocumentD
     collections = {name: StoredTable.open(spark, f"{source}/{name}").read() for name in ENTITIES}
     for step in (database.check_sizes, database.replace_documents):
         in_parallel(spark, lambda name: step(name, collections[name]), collections)
+
+
+def _reconcile_commitments(documents: DataFrame, tables: Mapping[str, DataFrame], digest: Column) -> None:
+    """Each sub-document is hashed with the commitment's own key for that parent, as is each row of the parent."""
+
+    def shown(parent: Entity, sub_document: Column) -> Column:
+        return F.when(sub_document.isNotNull(), row_digest(*parent.key, F.to_json(sub_document)))
+
+    parents = {parent.name: parent for parent in shapes.EMBEDDED_PARENTS}
+    hashes = [shown(parent, F.col(name)).alias(name) for name, parent in parents.items()]
+    found = materialize(documents.select("_id", digest, *hashes), "digests")
+    links = [F.col(f"{name}_id").isNotNull().alias(name) for name in parents]
+    rows = tables[COMMITMENT.name].select(F.col("id").alias("_id"), digest, *links)
+    linked = found.withColumns({name: F.col(name).isNotNull() for name in parents})
+    require_same_rows(rows, linked, f"collection {COMMITMENT.name}")
+
+    genuine = {
+        name: shapes.parent_rows(parent, tables).select(
+            shown(parent, F.struct(*shapes.SUB_DOCUMENTS[parent].names)).alias("shown")
+        )
+        for name, parent in parents.items()
+    }
+    embedded = found.unpivot([], list(parents), "parent", "shown").dropna().distinct()
+    altered = embedded.join(stack_labelled(genuine, "parent"), ["parent", "shown"], "left_anti")
+    n_altered, example = altered.agg(F.count("*"), F.min("parent")).first()
+    if n_altered:
+        raise IntegrityError(f"{n_altered} embedded parents differ from their tables, such as in {example}")

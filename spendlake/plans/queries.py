@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from spendlake.documents import shapes
 from spendlake.documents.store import RevisedCollection
+from spendlake.errors import EmptyLoadError
 from spendlake.functions.numbers import array_total
-from spendlake.layouts import EXPENSES, LAYOUTS
+from spendlake.layouts import EXPENSES, LAYOUTS, TENDERS
 from spendlake.metrics.recorder import MetricsRecorder
 from spendlake.model import COMMITMENT, ENTITIES, STUDY_PERIOD, TENDER
+from spendlake.normalize.entities import current_tenders
 from spendlake.operators.sets import label_rows
 from spendlake.plans import end_to_end, screening, summaries
 from spendlake.plans.database_load import load_database
@@ -20,10 +22,12 @@ from spendlake.plans.drills import PlannedStop, StoppingTable, StoppingWarehouse
 from spendlake.plans.ledger import CommitmentLedger
 from spendlake.plans.migration import migrate
 from spendlake.plans.relational_load import RelationalLoad
-from spendlake.plans.republication import load_years, replace_years
+from spendlake.plans.reprocessing import Reprocessing
+from spendlake.plans.republication import load_years, replace_years, tender_changes
 from spendlake.plans.warehouse import Warehouse
 from spendlake.runtime import in_parallel, materialize, scratch_path
 from spendlake.sources.dataset import Dataset
+from spendlake.sources.loose_files import unpack_files
 from spendlake.sources.relational_database import RelationalDatabase
 
 JDBC_URL_SETTING = "spark.spendlake.jdbc.url"
@@ -57,6 +61,27 @@ def load_next_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.yearly_summary(warehouse.scan())
 
 
+def load_other_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load published and loose files by their declared layouts, then try a wrong one; totals per unit and year."""
+    inputs, warehouse = _csv_inputs(spark, data_dir), _new_warehouse(spark)
+    layouts = {name: layout.with_headings(cod_ug="unidade") for name, layout in LAYOUTS.items()}
+    loose = unpack_files(Dataset(spark, data_dir).table("arquivos_avulsos"), scratch_path(spark, "loose"), EXPENSES)
+    RelationalLoad(inputs, warehouse, layouts=layouts, loose=loose).run()
+    mistaken = {name: layout.with_dialect(separator="|") for name, layout in layouts.items()}
+    with suppress(EmptyLoadError):
+        RelationalLoad(inputs, warehouse, layouts=mistaken).run()
+    return summaries.unit_summary(warehouse.scan())
+
+
+def reprocess_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the CSV files, then repair and merge rejected expense records; what that adds per unit and year."""
+    load = RelationalLoad(_csv_inputs(spark, data_dir), _new_warehouse(spark))
+    load.run()
+    reprocessing = Reprocessing(load)
+    reprocessing.run()
+    return reprocessing.summary()
+
+
 def measured_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the load with a metrics table; the counts, duration and status of its twelve stages."""
     recorder = MetricsRecorder(spark, scratch_path(spark, "metrics"))
@@ -89,6 +114,14 @@ def load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.yearly_summary(warehouse.scan()).drop("n_unlinked")
 
 
+def load_tender_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ten entities and load a republished year of tenders; each tender's fate and links."""
+    dataset, warehouse = Dataset(spark, data_dir), _stored_entities(spark, data_dir)
+    before, republished = warehouse.table(TENDER).read(), dataset.table("licitacoes_republicadas")
+    load_years(warehouse, {TENDERS.name: republished})
+    return tender_changes(before, current_tenders(republished), warehouse.scan())
+
+
 def relational_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ten entities, and read the commitment table back with its own and its parents' ids."""
     return _stored_entities(spark, data_dir).scan()[COMMITMENT.name]
@@ -156,5 +189,5 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
 
 def _stored_entities(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = _new_warehouse(spark)
-    warehouse.store(Dataset(spark, data_dir).entities())
+    warehouse.store(Dataset(spark, data_dir).entities().with_shared_pass())
     return warehouse

@@ -4,26 +4,29 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from spendlake.errors import IntegrityError
+from spendlake.errors import EmptyLoadError, IntegrityError
 from spendlake.filesystem import Journal
 from spendlake.layouts import LAYOUTS, Layout
 from spendlake.metrics.recorder import MetricsRecorder, StageCounts
-from spendlake.model import ENTITIES, STUDY_PERIOD, Entity, Period, parents_first
+from spendlake.model import ENTITIES, FACTS, STUDY_PERIOD, Entity, Period, parents_first
 from spendlake.normalize.conform import REJECT_SCHEMA, accepted, rejected, validate, validated_schema
-from spendlake.normalize.entities import derive_entity
+from spendlake.normalize.entities import DerivedEntities
+from spendlake.normalize.links import as_table_rows
 from spendlake.operators.sets import stack, stack_labelled
 from spendlake.plans.republication import merge_entity, relink_commitments
 from spendlake.plans.warehouse import Warehouse
 from spendlake.quality.integrity import require_integrity
 from spendlake.runtime import in_parallel, materialize, temporary_scratch
 from spendlake.sources.csv_files import scan_csv
+from spendlake.sources.loose_files import LooseSource, split_files, undecodable_files
 from spendlake.sources.stored_table import Notes, StoredTable
 
 
@@ -31,11 +34,13 @@ from spendlake.sources.stored_table import Notes, StoredTable
 class RelationalLoad:
     """Replaces a warehouse's tables by the period's records in ``inputs``, a CSV path per category.
 
-    Each file is parsed once into a typed staging table, from which all entities are derived. Every table
+    ``layouts`` declares how those files are written, and ``loose`` adds folders of small files with layouts of
+    their own. Each file is parsed once into a typed staging table, from which all entities are derived. Every table
     is published together with the id of its load. Running an unfinished load again with the same files
     and period therefore skips exactly the tables that are complete; anything else starts a new load.
 
     If more than the share ``max_rejected`` of a category's records is rejected, no entity table is touched.
+    Nor is any if a category has no record to keep while its table is filled, unless ``allow_empty`` is set.
     With ``keep_other_years`` the records are merged into the tables instead, as ``republication`` describes.
     """
 
@@ -46,12 +51,20 @@ class RelationalLoad:
     layouts: Mapping[str, Layout] = field(default_factory=LAYOUTS.copy)
     max_rejected: float = 1.0
     keep_other_years: bool = False
+    loose: Sequence[LooseSource] = ()
+    allow_empty: bool = False
 
     @property
     def rejects(self) -> StoredTable:
         """Every rejected record of the latest load, with its file, reason and raw line."""
         return StoredTable(self.warehouse.spark, f"{self.warehouse.path}/rejects", REJECT_SCHEMA)
 
+    @property
+    def undecodable(self) -> StoredTable:
+        """The loose files that could not be read in their declared encoding."""
+        schema = StructType().add("arquivo", "string").add("codificacao", "string")
+        return StoredTable(self.warehouse.spark, f"{self.warehouse.path}/undecodable", schema)
+
     def staging(self, category: str) -> StoredTable:
         """The validated records of one category, accepted or not."""
         schema = validated_schema(self.layouts[category])
@@ -74,12 +87,14 @@ class RelationalLoad:
             in_parallel(spark, lambda category: self._stage(category, attempt), categories)
             if is_due(self.rejects):
                 self.rejects.replace(stack(rejected(self.staging(name).read()) for name in self.layouts), attempt)
+            if self.loose and is_due(self.undecodable):
+                self.undecodable.replace(undecodable_files(stack(source.read(spark) for source in self.loose)), attempt)
 
-            extracts = self.extracts()
+            derived = DerivedEntities(self.extracts(), self.period).with_shared_pass()
             due = [entity for entity in ENTITIES.values() if is_due(self.warehouse.table(entity))]
             with self.warehouse.loading(merge=self.keep_other_years):
                 for wave in parents_first(due):
-                    in_parallel(spark, lambda entity: self._load_entity(entity, extracts, attempt), wave)
+                    in_parallel(spark, lambda entity: self._load_entity(entity, derived[entity.name], attempt), wave)
                 if self.keep_other_years:
                     relink_commitments(self.warehouse)
         self._attempts.add({**attempt, "unfinished": None})
@@ -100,36 +115,53 @@ class RelationalLoad:
     def _fingerprint(self) -> str:
         """A digest of the load's settings and of the input files' names, sizes and times. No file is read."""
         listing = self.warehouse.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = stack_labelled({name: listing.load(self.inputs[name]) for name in self.layouts}, "category")
+        paths = {name: self.inputs[name] for name in self.layouts} | {source.path: source.path for source in self.loose}
+        files = stack_labelled({name: listing.load(path) for name, path in paths.items()}, "category")
         checksum = files.agg(F.bit_xor(F.xxhash64("category", "path", "length", "modificationTime"))).first()[0]
-        arguments = (self.period, dict(self.layouts), self.keep_other_years, checksum)
+        arguments = (self.period, dict(self.layouts), list(self.loose), self.keep_other_years, checksum)
         return hashlib.sha256(repr(arguments).encode()).hexdigest()
 
     def _stage(self, category: str, attempt: Notes) -> None:
-        layout, table = self.layouts[category], self.staging(category)
+        table = self.staging(category)
         with self._measure(f"staging_{category}") as counts:
-            records = scan_csv(table.spark, self.inputs[category], layout).records
-            draft = table.draft(validate(records, layout))
+            draft = table.draft(self._validated(category))
             kept = F.col("reason").isNull() & self.period.has_year()
             counts.rows_in = draft.n_rows
             counts.rows_out, counts.rows_rejected = draft.read().agg(F.count_if(kept), F.count("reason")).first()
-            if counts.rows_rejected > self.max_rejected * counts.rows_in:
-                reason = draft.read().agg(F.mode("reason")).first()[0]
-                raise IntegrityError(
-                    f"{counts.rows_rejected} of {counts.rows_in} {category} were rejected, mainly for {reason}"
-                )
+            self._require_enough(category, draft.read(), counts)
             draft.replace_table({**attempt, "rows_kept": counts.rows_out})
 
-    def _load_entity(self, entity: Entity, extracts: Mapping[str, DataFrame], attempt: Notes) -> None:
+    def _validated(self, category: str) -> DataFrame:
+        spark, layout = self.warehouse.spark, self.layouts[category]
+        published = validate(scan_csv(spark, self.inputs[category], layout).records, layout)
+        sources = [source for source in self.loose if source.layout.name == category]
+        return stack([published, *[validate(split_files(one.read(spark), one.layout), one.layout) for one in sources]])
+
+    def _require_enough(self, category: str, staged: DataFrame, counts: StageCounts) -> None:
+        def outcome() -> str:
+            reason = staged.agg(F.mode("reason")).first()[0]
+            return f"{counts.rows_rejected} of {counts.rows_in} {category} were rejected, mainly for {reason}"
+
+        if counts.rows_rejected > self.max_rejected * counts.rows_in:
+            raise IntegrityError(outcome())
+        may_be_empty = self.allow_empty or self.keep_other_years
+        if not (counts.rows_out or may_be_empty) and self.warehouse.table(FACTS[category]).folders():
+            cause = outcome() if counts.rows_rejected else "there are none in the period"
+            raise EmptyLoadError(f"no record would replace the loaded {category}: {cause}")
+
+    def _load_entity(self, entity: Entity, rows: DataFrame, attempt: Notes) -> None:
         with self._measure(entity.name) as counts:
             counts.rows_in = sum(self.staging(category).notes["rows_kept"] for category in entity.fed_by)
             counts.rows_rejected = 0
-            rows = materialize(derive_entity(entity, extracts, self.period), entity.name)
-            require_integrity(entity, rows, self.warehouse.parents_of(entity))
+            parents = self.warehouse.parents_of(entity)
             if self.keep_other_years:
+                rows = materialize(rows, entity.name)
+                require_integrity(entity, rows, parents)
                 counts.rows_out = merge_entity(self.warehouse, entity, rows, attempt)
             else:
-                counts.rows_out = self.warehouse.replace_entity(entity, rows, attempt)
+                draft = self.warehouse.table(entity).draft(as_table_rows(entity, rows, parents))
+                require_integrity(entity, draft.read(), parents)
+                counts.rows_out = draft.replace_table(attempt)
 
     def _measure(self, stage: str) -> AbstractContextManager[StageCounts]:
         return self.recorder.measure_stage(stage) if self.recorder else nullcontext(StageCounts())

@@ -1,8 +1,8 @@
 """Loading new or republished years over stored tables.
 
 Each year in which a load has a commitment or tender replaces that year of the fact whole, so withdrawn records
-vanish. Other years stay. Dimensions keep their members and ids, and gain the new ones. Repeating such a load
-changes nothing.
+vanish. Other years stay, except that a tender found under two years keeps only the later. Dimensions keep their
+members and ids, and gain the new ones. Repeating such a load changes nothing.
 """
 
 from __future__ import annotations
@@ -12,21 +12,23 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.functions.keys import null_free
+from spendlake.functions.keys import null_free, stable_id
+from spendlake.functions.numbers import total
 from spendlake.model import COMMITMENT, ENTITIES, STUDY_PERIOD, TENDER, Entity, Period, parents_first
 from spendlake.normalize.entities import DerivedEntities, merge_members
 from spendlake.normalize.links import as_table_rows
 from spendlake.operators.joins import filter_by_values, lookup
+from spendlake.operators.ranking import keep_greatest
 from spendlake.plans.warehouse import Warehouse
-from spendlake.runtime import in_parallel
+from spendlake.runtime import in_parallel, materialize, temporary_scratch
 from spendlake.sources.stored_table import Notes
 
 
 def load_years(warehouse: Warehouse, extracts: Mapping[str, DataFrame], period: Period = STUDY_PERIOD) -> None:
     """Load typed extracts, of one category or both, over whatever the warehouse holds, parents first."""
     warehouse.create_tables()
-    incoming = DerivedEntities(extracts, period)
-    with warehouse.loading(merge=True):
+    with temporary_scratch(warehouse.spark), warehouse.loading(merge=True):
+        incoming = DerivedEntities(extracts, period).with_shared_pass()
         for wave in parents_first(ENTITIES[name] for name in incoming):
             in_parallel(warehouse.spark, lambda entity: merge_entity(warehouse, entity, incoming[entity.name]), wave)
         # Also without new tenders, since an earlier merge may have stopped before it relinked.
@@ -40,12 +42,17 @@ def merge_entity(warehouse: Warehouse, entity: Entity, rows: DataFrame, notes: N
     if "ano" in entity.key:
         return table.replace_partitions(as_table_rows(entity, rows, parents), notes)
     stored = table.read().select(*entity.columns)
-    if entity.is_fact:
-        # The year is no part of the key, so a row that moves to another year must leave its old one.
-        merged = replace_years(stored.join(rows, list(entity.key), "left_anti"), rows)
-    else:
-        merged = merge_members(stored.unionByName(rows), entity)
-    return table.replace(as_table_rows(entity, merged, parents), notes)
+    if not entity.is_fact:
+        return table.replace(as_table_rows(entity, merge_members(stored.unionByName(rows), entity), parents), notes)
+
+    # The year is no part of the key, so besides the years supplied, those that lose a row to a later one change.
+    rows = materialize(rows, entity.name)
+    supplied = _years(rows)
+    others = stored.where(~F.col("ano").isin(supplied))
+    moved = others.join(rows.select(*entity.key, F.col("ano").alias("new_ano")), list(entity.key))
+    changed = supplied + _years(moved.where(F.col("ano") < F.col("new_ano")))
+    merged = keep_greatest(others.unionByName(rows), entity.key, ["ano"]).where(F.col("ano").isin(changed))
+    return table.draft(as_table_rows(entity, merged, parents)).replace_partitions(notes, also=changed)
 
 
 def replace_years(earlier: DataFrame, republished: DataFrame) -> DataFrame:
@@ -61,3 +68,38 @@ def relink_commitments(warehouse: Warehouse) -> None:
     links = lookup(links, parents[TENDER.name].select(*key, "id"), key)
     stale_years = filter_by_values(commitments, links.where(~F.col("licitacao_id").eqNullSafe(F.col("id"))), "ano")
     table.replace_partitions(as_table_rows(COMMITMENT, stale_years.select(*COMMITMENT.columns), parents), table.notes)
+
+
+def tender_changes(before: DataFrame, republished: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """What loading the ``republished`` tenders did to each tender, and how the stored commitments link to it."""
+    key, values = list(TENDER.key), F.struct(*TENDER.attributes)
+    old, new = F.col("old"), F.col("new")
+    action = (
+        F.when(old.isNull(), "inserted")
+        .when(new.isNull(), "withdrawn")
+        .when(~new["ano"].isin(_years(republished)), "kept")
+        .when(old != new, "updated")
+        .otherwise("unchanged")
+    )
+    linked = F.col("licitacao_id") == stable_id(key)
+    links = (
+        tables[COMMITMENT.name]
+        .where(null_free(key))
+        .groupBy(*key)
+        .agg(
+            F.count_if(linked).alias("n_linked"),
+            total(COMMITMENT.amount, linked).alias("total_linked"),
+            F.count_if(F.col("licitacao_id").isNull()).alias("n_unlinked"),
+        )
+    )
+    return (
+        before.select(*key, values.alias("old"))
+        .join(tables[TENDER.name].select(*key, values.alias("new")), key, "full")
+        .select(*key, "new.ano", "new.valor_licitacao", action.alias("action"))
+        .join(links, key, "left")
+        .fillna(0, ["n_linked", "total_linked", "n_unlinked"])
+    )
+
+
+def _years(rows: DataFrame) -> list[int]:
+    return [row.ano for row in rows.select("ano").distinct().collect()]

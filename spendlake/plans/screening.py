@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spendlake.errors import IntegrityError
 from spendlake.functions.numbers import TOTAL, total
 from spendlake.layouts import LAYOUTS, Layout
-from spendlake.model import ENTITIES, STUDY_PERIOD, Entity, Period
+from spendlake.model import FACTS, STUDY_PERIOD, Entity, Period
 from spendlake.normalize.conform import accepted, rejected, validate
 from spendlake.operators.sets import label_rows, stack, stack_labelled
 from spendlake.runtime import in_parallel, materialize, temporary_scratch
@@ -40,12 +40,16 @@ def quarantine(spark: SparkSession, source: str, layout: Layout, target: str) ->
     return good.read(), bad.read()
 
 
-def account_for_records(spark: SparkSession, inputs: Mapping[str, str], period: Period = STUDY_PERIOD) -> DataFrame:
+def account_for_records(
+    spark: SparkSession,
+    inputs: Mapping[str, str],
+    period: Period = STUDY_PERIOD,
+    layouts: Mapping[str, Layout] = LAYOUTS,
+) -> DataFrame:
     """Count the records of each category's CSV files by their fate in a load, with control totals."""
-    facts = {entity.fed_by[0]: entity for entity in ENTITIES.values() if entity.is_fact}
 
     def fates_of(category: str) -> DataFrame:
-        layout, fact = LAYOUTS[category], facts[category]
+        layout, fact = layouts[category], FACTS[category]
         validated = validate(scan_csv(spark, inputs[category], layout).records, layout)
         needed = validated.select("stage", "reason", *dict.fromkeys(("ano", *fact.key, *fact.precedence)))
         return _fates(materialize(needed, "validated"), fact, period)

@@ -187,6 +187,23 @@ def test_reconciliation_finds_damaged_documents(tables, entity, damage):
         migration.reconcile_documents(entity, damage(shapes.entity_documents(entity, tables)), tables)
 
 
+@pytest.mark.parametrize(
+    ("parent", "member", "value"),
+    [
+        ("fornecedor", "doc_fornecedor", "00000000000002"),
+        ("fornecedor", "nome_fornecedor", "other"),
+        ("unidade_gestora", "nome_ug", "other"),
+        ("unidade_gestora", "municipio.nome_municipio", "other"),
+        ("licitacao", "valor_licitacao", Decimal(0)),
+    ],
+)
+def test_reconciliation_finds_wrong_values_in_embedded_parents(tables, parent, member, value):
+    documents = shapes.entity_documents(COMMITMENT, tables)
+    damaged = documents.withColumn(parent, F.col(parent).withField(member, F.lit(value)))
+    with pytest.raises(IntegrityError, match=f"differ from their tables, such as in {parent}"):
+        migration.reconcile_documents(COMMITMENT, damaged, tables)
+
+
 def test_an_oversized_tender_fails_the_migration_and_publishes_nothing(tables, tmp_path):
     with pytest.raises(OversizedDocumentError, match="cod_ug=000001, num_licitacao=t"):
         migration.migrate(tables, str(tmp_path), limit=1)
