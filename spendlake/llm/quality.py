@@ -8,6 +8,7 @@ one pass without a shuffle, with a model of fixed size.
 
 from __future__ import annotations
 
+import statistics
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.llm.arrays import GOLDEN, bounds_of, from_lists, mix, owners_of, row_sums, to_lists
-from spendlake.llm.frames import Columns, annotate, identified, map_texts, text, unused_name
+from spendlake.llm.arrays import GOLDEN, bounds_of, mix, owners_of, row_sums, to_blobs
+from spendlake.llm.frames import Columns, annotate, identified, map_texts, unused_name
 from spendlake.llm.words import spaced_words, utf8
 
 BUCKET_BITS = 18
@@ -58,27 +59,22 @@ def train(
     count once. Descent ends after ``epochs`` passes or ``max_steps`` examples. Without any example, the model
     scores everything 0.5.
     """
-    examples = _examples(docs, labels, max_examples).toArrow().sort_by("doc_id")
-    (buckets, bounds), (shares, _) = from_lists(examples["buckets"]), from_lists(examples["shares"])
-    targets = np.eye(2, dtype=np.float32)[examples["label"].to_numpy()]
-
+    examples = _examples(docs, labels, max_examples)
     random = np.random.default_rng(seed)
     vectors = np.zeros((1 << BUCKET_BITS, dimensions), np.float32)
     weights = random.normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32)
-    biases = np.zeros(2, np.float32)
-    # Averaging shrinks each vector's gradient; this factor gives a typical document's average a full step.
-    squares = row_sums(shares**2, bounds, np.float64)
-    boost = 1 / float(np.median(squares[squares > 0])) if squares.any() else 1.0
-    visits = np.concatenate([random.permutation(len(targets)) for _ in range(epochs)])[:max_steps]
+    biases, targets = np.zeros(2, np.float32), np.eye(2, dtype=np.float32)
+    # Averaging shrinks each vector's gradient by the sum of the squared shares, so steps are scaled back up.
+    shrinkages = [float(shares @ shares) or 1.0 for _, _, shares in examples]
+    typical = statistics.median(shrinkages or [1.0])
+    visits = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])[:max_steps]
     for step, example in enumerate(visits):
-        rate = learning_rate * (1 - step / len(visits))
-        own = slice(bounds[example], bounds[example + 1])
-        rows = vectors.take(buckets[own], axis=0)
-        average = shares[own] @ rows
+        label, buckets, shares = examples[example]
+        rows = vectors.take(buckets, axis=0)
+        average = shares @ rows
         logits = average @ weights + biases
-        error = rate * (targets[example] - np.exp(logits - np.logaddexp(*logits)))
-        pull = weights @ error * min(boost, 1 / float(squares[example] or 1))
-        vectors[buckets[own]] = rows + np.outer(shares[own], pull)
+        error = learning_rate * (1 - step / len(visits)) * (targets[label] - np.exp(logits - np.logaddexp(*logits)))
+        vectors[buckets] = rows + np.outer(shares, weights @ error / max(typical, shrinkages[example]))
         weights += np.outer(average, error) / (dimensions + average @ average)
         biases += error / dimensions
     return QualityModel(vectors, weights, biases)
@@ -127,8 +123,8 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield (grams >> (32 - BUCKET_BITS)).view(np.int32), bounds
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """The sampled documents, each with its label, its buckets and their shares of its features."""
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """The sampled documents in order of id, each as its label, its buckets and their shares of its features."""
     sample = (
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
@@ -146,7 +142,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         owners, buckets = np.divmod(keys, 1 << BUCKET_BITS)
         bounds = np.searchsorted(owners, np.arange(len(block) + 1))
         shares = (counts / row_sums(counts, bounds)[owners]).astype(np.float32)
-        return block["doc_id"], block["label"], to_lists(buckets.astype(np.int32), bounds), to_lists(shares, bounds)
+        return block["doc_id"], block["label"], to_blobs(buckets.astype(np.int32), bounds), to_blobs(shares, bounds)
 
-    schema = "doc_id long, label int, buckets array<int>, shares array<float>"
-    return map_texts(texts.agg(F.max(text()).alias("text")), bags, schema)
+    schema = "doc_id long, label int, buckets binary, shares binary"
+    rows = sorted(map_texts(texts.agg(F.max("text").alias("text")), bags, schema).collect())
+    return [(row.label, np.frombuffer(row.buckets, np.int32), np.frombuffer(row.shares, np.float32)) for row in rows]
