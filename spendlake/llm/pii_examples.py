@@ -16,7 +16,13 @@ from spendlake.llm.pii_patterns import Span
 EXCERPT_WORDS = 40
 
 # In a form, # is a digit, ^ a capital, ~ a few small letters, & a hexadecimal digit and * a letter or digit.
-_ALPHABETS = {"#": digits, "^": ascii_uppercase, "~": ascii_lowercase, "&": digits + "abcdef", "*": digits + ascii_letters}
+_ALPHABETS = {
+    "#": digits,
+    "^": ascii_uppercase,
+    "~": ascii_lowercase,
+    "&": digits + "abcdef",
+    "*": digits + ascii_letters,
+}
 _PLAIN_FORMS = {
     "email": ["~@~.~", "~.~@~.~", "~.##@~#.~.~", "^~_~@~-~.~", "~##@~"],
     "ip": ["1##.##.#.##", "##.1##.1##.1##", "#.#.##.#", "###.###.##.###"],
@@ -37,7 +43,7 @@ _CUES = {
 }
 # Harmless look-alikes, and phrases that announce nothing.
 _DECOY_FORMS = ["^~", "^~", "^~ ^~", "^~ ^~", "^^^", "^^-^^ #.#", "####", "##", "###", "#.#", "#.##.#", "######"]
-_DECOY_FORMS += ["####-##-##", "##/##/####", "####-####", "###.##", "~#", "^~##", "&" * 7, "#"]
+_DECOY_FORMS += ["####-##-##", "##/##/####", "####-####", "###-####", "###.##", "~#", "^~##", "&" * 7, "#"]
 _DECOY_CUES = ["{}"] * 8 + ["it is {}", "made by {}", "at {}", "version {}", "Note: {}", "({})", '"{}"', "number {}"]
 
 CUE_WORDS = sorted({word for cues in _CUES.values() for cue in cues for word in re.findall(r"\w+", cue.lower())})
@@ -69,12 +75,15 @@ def planted_examples(carriers: list[str], count: int, seed: int = 0) -> list[tup
 def _mentions(random: Random) -> list[tuple[str, str, str | None]]:
     """(phrase, value, kind) for one plain mention, one cued mention and two look-alikes, with their repeats."""
     plain, cued = random.choice(list(_PLAIN_FORMS)), random.choice(["name", *_CUED_FORMS])
-    mentions = [("{}", _fill(random.choice(_PLAIN_FORMS[plain]), random), plain)]
+    value = _fill(random.choice(_PLAIN_FORMS[plain]), random)
+    local_number = re.findall(r"\b\d{3}-\d{4}$", value)
+    mentions = [("{}", form, plain) for form in (value, *local_number)]
     for kind, forms, cues in [(cued, _CUED_FORMS[cued], _CUES[cued]), *[(None, _DECOY_FORMS, _DECOY_CUES)] * 2]:
         value = _fill(random.choice(forms), random)
         mentions.append((random.choice(cues), value, kind))
         again = [value, value.upper(), *value.split()] if value.istitle() else [value]
-        mentions += [(random.choice(["{}", "{}", "{},", "{}."]), random.choice(again), kind) for _ in range(random.choice([0, 0, 1, 2, 3, 5]))]
+        for _ in range(random.choice([0, 0, 1, 2, 3, 5])):
+            mentions.append((random.choice(["{}", "{}", "{},", "{}."]), random.choice(again), kind))
     return mentions
 
 
@@ -83,6 +92,7 @@ def _filler(random: Random) -> list[str]:
 
 
 def _fill(form: str, random: Random) -> str:
-    return "".join(
-        "".join(random.choices(_ALPHABETS.get(mark, mark), k=random.randint(2, 8) if mark == "~" else 1)) for mark in form
-    )
+    def spelled(mark: str) -> str:
+        return "".join(random.choices(_ALPHABETS.get(mark, mark), k=random.randint(2, 8) if mark == "~" else 1))
+
+    return "".join(map(spelled, form))
