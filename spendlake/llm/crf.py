@@ -38,7 +38,9 @@ class Field:
         messages = [np.zeros((len(local), len(senders)), local.dtype) for senders, _, _ in routes]
         beliefs = local
         for _ in range(sweeps):
-            cavities = [_softmax(beliefs.take(route[0], axis=1) - messages[way ^ 1]) for way, route in enumerate(routes)]
+            cavities = [
+                _softmax(beliefs.take(route[0], axis=1) - messages[way ^ 1]) for way, route in enumerate(routes)
+            ]
             beliefs = local.copy()
             for (_, receivers, factor), cavity, message in zip(routes, cavities, messages):
                 message += (1 - DAMPING) * (np.log(factor @ cavity) - message)
@@ -51,19 +53,21 @@ def fit(
     graph: Graph, labels: np.ndarray, n_labels: int, n_features: int, steps: int = 80, penalty: float = 0.02
 ) -> Field:
     """Maximise the penalised likelihood of ``labels`` by Adam, with expectations from message passing."""
-    field = Field(np.zeros((n_labels, n_features), np.float32), np.zeros((len(graph.edges), n_labels, n_labels), np.float32))
+    weights = np.zeros((n_labels, n_features), np.float32)
+    potentials = np.zeros((len(graph.edges), n_labels, n_labels), np.float32)
+    field = Field(weights, potentials)
     truth = np.eye(n_labels, dtype=np.float32)[:, labels]
-    moments = [np.zeros((2, *values.shape)) for values in (field.weights, field.potentials)]
+    moments = [np.zeros((2, *values.shape)) for values in (weights, potentials)]
     for step in range(1, steps + 1):
         marginals, cavities = field.infer(graph)
         errors = np.tile(truth - marginals, len(graph.features))
         by_feature = np.stack([np.bincount(graph.features.ravel(), error, n_features) for error in errors])
         by_edge = np.zeros_like(field.potentials)
-        for kind, ((left, right), factor) in enumerate(zip(graph.edges, np.exp(field.potentials))):
+        for kind, ((left, right), factor) in enumerate(zip(graph.edges, np.exp(potentials))):
             ours, theirs = cavities[2 * kind : 2 * kind + 2]
             expected = factor * (ours / (ours * (factor @ theirs)).sum(axis=0) @ theirs.T)
             by_edge[kind] = truth[:, left] @ truth[:, right].T - expected
-        for values, gradient, (mean, square) in zip((field.weights, field.potentials), (by_feature, by_edge), moments):
+        for values, gradient, (mean, square) in zip((weights, potentials), (by_feature, by_edge), moments):
             gradient = gradient - penalty * values
             mean += 0.1 * (gradient - mean)
             square += 0.1 * (gradient**2 - square)

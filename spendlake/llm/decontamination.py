@@ -122,7 +122,8 @@ class ItemIndex:
             lines = plain_words(pa.array(item.split("\n")))
             words = lines.hashes()
             if len(words):
-                long = [line for line in np.split(words, lines.bounds[1:-1]) if MIN_LINE_WORDS <= len(line) < len(words)]
+                parts = np.split(words, lines.bounds[1:-1])
+                long = [line for line in parts if MIN_LINE_WORDS <= len(line) < len(words)]
                 for passage in (*long, words):
                     self.item_ids.append(item_id)
                     passages.append(passage)
@@ -155,7 +156,8 @@ class ItemIndex:
         words = plain_words(texts)
         hashes, bounds, found = words.hashes(), words.bounds, []
         for rows, starts, numbers in self._candidates(hashes, bounds):
-            firsts, ends = np.maximum(starts, bounds[rows]), np.minimum(starts + self.lengths[numbers], bounds[rows + 1])
+            firsts = np.maximum(starts, bounds[rows])
+            ends = np.minimum(starts + self.lengths[numbers], bounds[rows + 1])
             for part in slices(ends - firsts, MAX_PAIRS):
                 similarity = self._similarity(hashes, firsts[part], ends[part], numbers[part])
                 columns = -similarity, (firsts - bounds[rows])[part], rows[part], numbers[part]
@@ -180,7 +182,8 @@ class ItemIndex:
 
     def _similarity(self, hashes: np.ndarray, firsts: np.ndarray, ends: np.ndarray, numbers: np.ndarray) -> np.ndarray:
         """The share of each passage's weight in its window. The passages have one window size."""
-        found, bounds = shingles(hashes[ranges(firsts, ends - firsts)], bounds_of(ends - firsts), self.widths[numbers[0]])
+        lengths = ends - firsts
+        found, bounds = shingles(hashes[ranges(firsts, lengths)], bounds_of(lengths), self.widths[numbers[0]])
         windows = owners_of(bounds)
         entries = find(self.keys, found ^ numbers[windows].view(np.uint64))
         pairs, counts = np.unique((windows * len(self.keys) + entries)[entries >= 0], return_counts=True)

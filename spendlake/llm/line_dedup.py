@@ -131,7 +131,8 @@ def _with_removals(docs: DataFrame, options: dict[str, int]) -> tuple[DataFrame,
     removed = F.col(name)["lines"]
 
     def remaining(lines: Column) -> Column:
-        return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed), lambda number: lines[number])
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        return F.transform(numbers, lambda number: lines[number])
 
     kept = F.array_join(with_value(F.split("text", "\n"), remaining), "\n")
     cleaned = F.when(removed.isNull(), F.col("text")).otherwise(kept)

@@ -28,7 +28,8 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     pieces = pieces.drop("sequence_id", "offset")
     row, length = unused_name(pieces), F.col("length")
     misfits = F.count_if(length.isNull() | ~length.between(1, capacity))
-    numbered, n_misfits = materialize_observing(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces", misfits)
+    numbered = pieces.withColumn(row, F.monotonically_increasing_id())
+    numbered, n_misfits = materialize_observing(numbered, "pieces", misfits)
     if n_misfits:
         raise ValueError(f"{n_misfits} pieces have no length from 1 to {capacity}")
     sizes = numbered.select(F.col(row).alias("row"), length.cast("int").alias("size"))

@@ -51,7 +51,9 @@ def train(examples: Sequence[tuple[str, Sequence[Span]]]) -> crf.Field:
     return crf.fit(graph, tokens.labels([spans for _, spans in examples]), len(LABELS), 1 << FEATURE_BITS)
 
 
-def train_on_corpus(docs: DataFrame, n_examples: int = 1500, excerpt_characters: int = 2000, seed: int = 0) -> crf.Field:
+def train_on_corpus(
+    docs: DataFrame, n_examples: int = 1500, excerpt_characters: int = 2000, seed: int = 0
+) -> crf.Field:
     """Fit the field to made-up mentions, planted in excerpts of at most ``n_examples`` documents."""
     excerpts = docs.select(F.substring(text(), 1, excerpt_characters).alias("excerpt"))
     sample = excerpts.withColumn("order", F.xxhash64("excerpt")).orderBy("order").limit(n_examples)
@@ -80,8 +82,11 @@ def redacted() -> Column:
         done = F.concat(state["done"], before, F.lit("<"), span["kind"], F.lit(">"))
         return F.struct(done.alias("done"), F.greatest(state["end"], span["end"]).alias("end"))
 
+    def finish(state: Column) -> Column:
+        return F.concat(state["done"], F.substr("text", state["end"] + 1))
+
     nothing = F.struct(F.lit("").alias("done"), F.lit(0).alias("end"))
-    return F.aggregate("spans", nothing, replace, lambda state: F.concat(state["done"], F.substr("text", state["end"] + 1)))
+    return F.aggregate("spans", nothing, replace, finish)
 
 
 def tag(texts: list[str], field: crf.Field) -> list[list[tuple[str, int, int, bool]]]:
@@ -97,8 +102,8 @@ def tag(texts: list[str], field: crf.Field) -> list[list[tuple[str, int, int, bo
     found = [[(*span, True) for span in spans] for spans in known]
     for first, last in zip(firsts.tolist(), lasts.tolist()):
         row = tokens.rows[first]
-        offset = tokens.offsets[row]
-        found[row].append((LABELS[labels[first]], int(tokens.starts[first] - offset), int(tokens.ends[last] - offset), False))
+        start, end = ([tokens.starts[first], tokens.ends[last]] - tokens.offsets[row]).tolist()
+        found[row].append((LABELS[labels[first]], start, end, False))
     return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
 
@@ -184,7 +189,8 @@ class Tokens:
         if len(addresses):
             starts, folded = self.starts[addresses], _FOLDED.take(self.words.data).view(np.uint8)
             keys[addresses] = hash_spans(folded, 2 * starts, 2 * ats[ats.searchsorted(starts)])
-        for node in np.flatnonzero((shapes & (SMALL | CAPITAL | AT) == 0) & (self.ends - self.starts >= SIMILAR_DIGITS)):
+        is_number = shapes & (SMALL | CAPITAL | AT) == 0
+        for node in np.flatnonzero(is_number & (self.ends - self.starts >= SIMILAR_DIGITS)):
             number = self.words.data[self.starts[node] : self.ends[node]].tobytes().decode("utf-16-le")
             keys[node] = xxhash.xxh3_64_intdigest(digits(number)[-SIMILAR_DIGITS:].encode())
         keys += self.rows.view(np.uint64) * GOLDEN

@@ -47,7 +47,8 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     rest = 3 * np.argsort(by_one[::3])
     sample = sample[sample < size]
     is_first = sample % 3 == 1
-    ahead = np.searchsorted(by_one[sample[is_first]], by_one[rest]) + np.searchsorted(by_two[sample[~is_first]], by_two[rest])
+    ahead = np.searchsorted(by_one[sample[is_first]], by_one[rest])
+    ahead += np.searchsorted(by_two[sample[~is_first]], by_two[rest])
     merged = np.full(size, -1)
     merged[ahead + np.arange(len(rest))] = rest
     merged[merged < 0] = sample

@@ -13,7 +13,9 @@ from tests.support import assert_rows, frame
 
 def test_components_span_the_tasks_that_contract_them(spark):
     random = Random(4)
-    edges = [*pairwise(random.sample(range(-20, 20), 40)), *[tuple(random.sample(range(50, 150), 2)) for _ in range(50)]]
+    edges = [
+        *pairwise(random.sample(range(-20, 20), 40)), *[tuple(random.sample(range(50, 150), 2)) for _ in range(50)]
+    ]
     expected = connected({node for edge in edges for node in edge}, edges)
     assert_rows(components(frame(spark, "a long, b long", edges), edges_per_task=30), expected.items())
 
@@ -25,7 +27,9 @@ def test_a_family_of_many_tiles_is_united_with_linear_work(spark):
         seen.add(len(members))
         unite(labels, np.arange(len(labels)), np.zeros_like(labels))
 
-    members = spark.range(2000).select(F.col("id").alias("node"), F.lit(7).alias("neighbourhood"), F.lit(10).alias("size"))
+    members = spark.range(2000).select(
+        F.col("id").alias("node"), F.lit(7).alias("neighbourhood"), F.lit(10).alias("size")
+    )
     found = link_neighbourhoods(members, link_all, tile_size=500, min_size_percent=80)
     assert_rows(found.groupBy("component").count(), [(0, 2000)])
     assert seen.value == 2 * 2000
@@ -33,5 +37,7 @@ def test_a_family_of_many_tiles_is_united_with_linear_work(spark):
 
 def test_groups_are_never_split_between_batches():
     keys = [[1, 1], [1, 2], [2], [3], [3, 3], [4, 5]]
-    recut = [batch["key"].to_pylist() for batch in whole_groups((pa.record_batch({"key": some}) for some in keys), "key")]
+    recut = [
+        batch["key"].to_pylist() for batch in whole_groups((pa.record_batch({"key": some}) for some in keys), "key")
+    ]
     assert recut == [[1, 1, 1], [2, 2], [3, 3, 3, 4], [5]]

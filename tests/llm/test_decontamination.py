@@ -66,7 +66,16 @@ def test_wording_that_many_items_share_weighs_less():
 def test_quotations_of_any_length_and_place_with_an_index_in_parts(spark):
     random = Random(7)
     item, long, line, other = prose(random, 30), prose(random, 700), prose(random, 15), prose(random, 30)
-    items = [(1, item), (1, item), (2, long), (3, "red fox"), (4, f"{line}\n{prose(random, 40)}"), (None, other), (6, None), (7, "?")]
+    items = [
+        (1, item),
+        (1, item),
+        (2, long),
+        (3, "red fox"),
+        (4, f"{line}\n{prose(random, 40)}"),
+        (None, other),
+        (6, None),
+        (7, "?"),
+    ]
     half = " ".join(item.split()[:15])
     cases = [
         (f"{prose(random, 100_000)} “{item.upper().replace('SS', 'ẞ').replace(' ', ', ')}”", [(1, 1.0, 100_000)]),

@@ -60,7 +60,17 @@ def test_thresholds_chains_odd_texts_and_families_of_many_tiles(spark, monkeypat
 
 def test_one_unchanged_row_stays_among_copies_repeats_and_null_ids(spark):
     one, other, third = (numbered(start, start + 50) for start in (0, 100, 200))
-    rows = [(2, one), (2, one), (None, one), (3, one + " more"), (2, other), (None, third), (5, None), (6, None), (6, None)]
+    rows = [
+        (2, one),
+        (2, one),
+        (None, one),
+        (3, one + " more"),
+        (2, other),
+        (None, third),
+        (5, None),
+        (6, None),
+        (6, None),
+    ]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

@@ -45,13 +45,18 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch):
 
     def linked(a: int, b: int) -> bool:
         difference = prints[a] ^ prints[b]
-        joined = (difference.view(np.uint16) == 0).sum() >= 2 and np.bitwise_count(difference).sum() <= line_dedup.RADIUS
+        n_equal_blocks = (difference.view(np.uint16) == 0).sum()
+        joined = n_equal_blocks >= 2 and np.bitwise_count(difference).sum() <= line_dedup.RADIUS
         return joined and 5 * edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
 
-    firsts = brute_force.connected(range(len(lines)), [pair for pair in combinations(range(len(lines)), 2) if linked(*pair)])
+    firsts = brute_force.connected(
+        range(len(lines)), [pair for pair in combinations(range(len(lines)), 2) if linked(*pair)]
+    )
     assert len(set(firsts.values())) < len(set(lines)) / 2
     found = repeated_lines(documents(spark, enumerate(lines)), bucket_lines=12, tile_characters=3000)
-    assert_rows(found.selectExpr("doc_id", "kept.doc_id AS first"), [pair for pair in firsts.items() if pair[0] != pair[1]])
+    assert_rows(
+        found.selectExpr("doc_id", "kept.doc_id AS first"), [pair for pair in firsts.items() if pair[0] != pair[1]]
+    )
 
 
 def test_odd_rows_keep_their_blank_lines_and_first_occurrences(spark, monkeypatch):

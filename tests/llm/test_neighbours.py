@@ -18,7 +18,9 @@ def recall_of(rows: list[tuple], vectors: dict[int, list[float]], k: int) -> flo
     """Check order and scores for every twentieth vector, and return the share of true neighbours found."""
     hits = []
     for query_id in [number for number in vectors if number % 20 == 0]:
-        scores = {number: float(np.dot(vectors[query_id], vector)) for number, vector in vectors.items() if number != query_id}
+        scores = {
+            number: float(np.dot(vectors[query_id], vector)) for number, vector in vectors.items() if number != query_id
+        }
         found = [row[1:] for row in rows if row[0] == query_id]
         assert [rank for rank, _, _ in found] == list(range(1, k + 1))
         assert found == sorted(found, key=lambda row: (-row[2], row[1]))
@@ -50,7 +52,9 @@ def test_recall_with_uneven_norms_a_hot_vector_and_unsampled_queries(spark):
     matrix = random.normal(size=(3000, 24)) * random.lognormal(0, 0.5, (3000, 1))
     matrix[::3] = matrix[0]
     vectors = frame(spark, VECTORS, list(enumerate(matrix.tolist())))
-    found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), sample_queries=60, shard_rows=300, block_rows=60)
+    found = nearest_neighbours(
+        vectors, vectors.where("vec_id % 20 = 0"), sample_queries=60, shard_rows=300, block_rows=60
+    )
     assert recall_of(rows_of(found), dict(enumerate(matrix)), 20) >= 0.9
 
 

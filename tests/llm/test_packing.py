@@ -16,7 +16,7 @@ from spendlake.llm.packing import assemble_sequences, place_pieces
 from spendlake.llm.tokenization import WordwiseEncoder, token_pieces
 from tests.llm.brute_force import sequence_lengths
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows
-from tests.support import assert_rows, frame, rows_of
+from tests.support import frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -70,7 +70,9 @@ def test_documents_come_back_from_their_sequences(spark, tokenizer_file, encode)
     ids=["nothing", "one hot length", "each piece takes its tightest gap"],
 )
 def test_perfect_packings_are_found(spark, lengths, expected):
-    pieces = frame(spark, "length int, size string, row string, offset string", [(length, "a", "b", "c") for length in lengths])
+    pieces = frame(
+        spark, "length int, size string, row string, offset string", [(length, "a", "b", "c") for length in lengths]
+    )
     placed = rows_of(place_pieces(pieces, 100).select("sequence_id", "offset", "length"))
     assert sorted(sequence_lengths(placed)) == expected
 

@@ -67,14 +67,17 @@ def test_a_cue_reaches_distant_and_similar_mentions_in_its_own_document_only(fie
     filler = prose(Random(9), 500)
     bare = f"we met Zorvath there {filler} ask ZORVATH about it"
     assert mentions(bare, field) == []
-    assert mentions(f"{bare} {filler} said Mrs. Zorvath today", field) == [("name", name) for name in ("Zorvath", "ZORVATH", "Zorvath")]
+    cued = f"{bare} {filler} said Mrs. Zorvath today"
+    assert mentions(cued, field) == [("name", "Zorvath"), ("name", "ZORVATH"), ("name", "Zorvath")]
     assert pii.tag(["said Mrs. Zorvath today", bare], field)[1] == []
     assert mentions(f"try 010-9999 {filler}", field) == []
-    assert mentions(f"try 010-9999 {filler} +1-555-010-9999", field) == [("phone", "010-9999"), ("phone", "+1-555-010-9999")]
+    in_full = f"try 010-9999 {filler} +1-555-010-9999"
+    assert mentions(in_full, field) == [("phone", "010-9999"), ("phone", "+1-555-010-9999")]
 
 
 def test_the_sample_keeps_its_pattern_matches_and_clean_texts_stay_clean(spark, sample_dir):
-    texts, rows = dict(stored_rows(sample_dir, "documents", "doc_id", "text")), rows_of(queries.personal_data(spark, sample_dir))
+    texts = dict(stored_rows(sample_dir, "documents", "doc_id", "text"))
+    rows = rows_of(queries.personal_data(spark, sample_dir))
     assert [row[0] for row in rows] == sorted(texts)
     for doc_id, *counts, digest, spans, _ in rows:
         base = [f"{kind}:{start}:{end}" for kind, start, end in pattern_spans(texts[doc_id])]

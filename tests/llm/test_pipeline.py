@@ -21,8 +21,12 @@ def dataset(spark, tmp_path_factory) -> str:
     texts |= {COPY: texts[1], REWRAPPED: texts[2].replace("\n", " "), QUOTING: f"{prose(random, 50)} {item}"}
     texts[WITH_BANNER] += "\n" + texts[3].split("\n")[0]
     tables = {
-        "documents": documents(spark, [*texts.items(), (5, texts[5]), (None, prose(random, 120)), (200, None), (201, "")]),
-        "labels": frame(spark, "doc_id long, quality int", [(n, int(n < 40)) for n in range(80)] + [(200, 1), (201, 1)]),
+        "documents": documents(
+            spark, [*texts.items(), (5, texts[5]), (None, prose(random, 120)), (200, None), (201, "")]
+        ),
+        "labels": frame(
+            spark, "doc_id long, quality int", [(n, int(n < 40)) for n in range(80)] + [(200, 1), (201, 1)]
+        ),
         "benchmark": frame(spark, "item_id long, text string", [(0, item)]),
     }
     for name, rows in tables.items():

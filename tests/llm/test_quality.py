@@ -29,7 +29,8 @@ def model(spark, examples):
 
 
 def test_held_out_labels_are_predicted(spark, sample_dir):
-    rows, labels = rows_of(queries.quality_scores(spark, sample_dir)), dict(stored_rows(sample_dir, "labels", "doc_id", "quality"))
+    rows = rows_of(queries.quality_scores(spark, sample_dir))
+    labels = dict(stored_rows(sample_dir, "labels", "doc_id", "quality"))
     assert [row[:1] for row in rows] == sorted(stored_rows(sample_dir, "documents", "doc_id"))
     for doc_id, held_out, score, predicted in rows:
         assert held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)

@@ -28,7 +28,8 @@ def counted(docs: list[tuple], scores: dict[str, float]) -> list[tuple]:
 
 
 def test_counts_of_the_sample_are_exact_and_near_those_of_the_original_tokenizer(spark, sample_dir):
-    model_file, docs = queries.tokenizer_file(queries.PIECES_FILE), stored_rows(sample_dir, "documents", "doc_id", "text")
+    model_file = queries.tokenizer_file(queries.PIECES_FILE)
+    docs = stored_rows(sample_dir, "documents", "doc_id", "text")
     expected = counted(docs, piece_scores(model_file))
     assert_rows(queries.unigram_token_counts(spark, sample_dir), expected)
     original = sentencepiece.SentencePieceProcessor(model_file=model_file).encode([text for _, text in docs])
@@ -38,13 +39,17 @@ def test_counts_of_the_sample_are_exact_and_near_those_of_the_original_tokenizer
 def test_ties_unknown_characters_and_odd_rows(spark):
     random = Random(11)
     scores = {"a": -1.0, "b": -1.0, "ab": -2.0, "aba": -2.5, "baab": -9.0, " ": -1.0, " a": -1.5, "  ": -1.0, "é": -3.0}
-    texts = [*ODD_TEXTS, *("".join(random.choices("aaabb é\nü", k=random.randint(1, 40))) for _ in range(300)), "ab " * 10**6]
+    texts = [
+        *ODD_TEXTS, *("".join(random.choices("aaabb é\nü", k=random.randint(1, 40))) for _ in range(300)), "ab " * 10**6
+    ]
     rows = [*enumerate(texts), (None, "ab"), (None, "ab")]
     assert_rows(count_tokens(documents(spark, rows), scores).select(*RESULT), counted(rows, scores))
 
 
 def test_a_text_without_spaces_is_counted_whole_and_cut_between_characters(spark):
-    ((n_pretokens, n_tokens),) = rows_of(count_tokens(documents(spark, [(1, "é" * 100_000)]), {"é": -1.0}).select(*RESULT[1:3]))
+    ((n_pretokens, n_tokens),) = rows_of(
+        count_tokens(documents(spark, [(1, "é" * 100_000)]), {"é": -1.0}).select(*RESULT[1:3])
+    )
     assert n_pretokens > 1 and n_tokens == 100_001
 
 

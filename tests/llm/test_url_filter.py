@@ -35,7 +35,9 @@ def test_odd_urls_under_the_crawl_policy(spark):
     pages, rules = frame(spark, PAGES, [case[:1] for case in cases]), frame(spark, RULES, queries.URL_RULES)
     assert_rows(judge_urls(pages, rules).select(*RESULT), cases)
     assert_rows(judge_urls(pages.limit(0), rules), [])
-    assert_rows(judge_urls(pages, rules.limit(0), "block").select(*RESULT), [(*case[:3], None, "block") for case in cases])
+    assert_rows(
+        judge_urls(pages, rules.limit(0), "block").select(*RESULT), [(*case[:3], None, "block") for case in cases]
+    )
 
 
 @pytest.mark.usefixtures("like_a_cluster")
@@ -43,13 +45,20 @@ def test_colliding_prefixes_are_not_confirmed_and_the_longest_rule_wins(spark):
     random = Random(18)
 
     def address() -> tuple[str, str]:
-        return ".".join(random.choices("abc", k=random.randint(1, 4))), "/" + "".join(random.choices("xy/", k=random.randint(0, 4)))
+        host = ".".join(random.choices("abc", k=random.randint(1, 4)))
+        return host, "/" + "".join(random.choices("xy/", k=random.randint(0, 4)))
 
     rules, expected = [(*address(), random.choice(["allow", "block"])) for _ in range(300)], []
     for host, path in (address() for _ in range(500)):
-        fitting = [(len(a + b), verdict, a + b) for a, b, verdict in rules if f".{host}".endswith(f".{a}") and path.startswith(b)]
+        fitting = [
+            (len(domain + prefix), verdict, domain + prefix)
+            for domain, prefix, verdict in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
         _, verdict, rule = max(fitting, default=(0, "allow", None))
         expected.append((f"http://{host}{path}", host, path, rule, verdict))
     ignored = [(None, "/", "block"), ("", "/", "block"), ("a", "/", None)]
-    judged = judge_urls(frame(spark, PAGES, [row[:1] for row in expected]), frame(spark, RULES, rules + ignored), prefix_bytes=1)
+    judged = judge_urls(
+        frame(spark, PAGES, [row[:1] for row in expected]), frame(spark, RULES, rules + ignored), prefix_bytes=1
+    )
     assert_rows(judged.select(*RESULT), expected)
