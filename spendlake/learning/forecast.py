@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import statistics
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlake.functions.keys import null_free
-from spendlake.functions.numbers import as_total, ratio, total
+from spendlake.functions.numbers import TOTAL, as_total, ratio, total
 from spendlake.model import Period
+from spendlake.operators.sets import stack
 from spendlake.runtime import materialize
 
-# A municipality's own pattern and the pooled one weigh the same at this many commitments a month.
-EVEN_TRUST_AT = 50
+# A municipality's own pattern and the pooled one weigh the same at one of these numbers of commitments a month.
+EVEN_TRUST_CHOICES = (10, 30, 100, 300, 1000)
 # The part of the observed yearly growth that is expected to go on.
 GROWTH_DAMPING = 0.5
 
@@ -32,20 +35,34 @@ def forecast_next_year(commitments: DataFrame, history: Period) -> DataFrame:
         .agg(total("valor_empenhado").alias("actual"), F.count("*").alias("count")),
         "monthly-sums",
     )
-    forecasts = _extrapolate(sums.where(history.has_date("month_start")), history).select(
-        "cod_municipio", F.make_date(F.lit(target.first), "month", F.lit(1)).alias("month_start"), "forecast"
+    return _compared(sums, history, _best_even_trust(sums, history))
+
+
+def _best_even_trust(sums: DataFrame, history: Period) -> int:
+    """The choice that best forecasts the last year of ``history`` from those before; without any, the middle one."""
+    if len(history.years) < 2:
+        return statistics.median_low(EVEN_TRUST_CHOICES)
+    earlier, _ = history.split_last_year()
+    error = as_total(F.sum(F.abs(F.col("actual") - F.col("forecast").cast(TOTAL))))
+    trials = [_compared(sums, earlier, choice).agg(error, F.lit(choice)) for choice in EVEN_TRUST_CHOICES]
+    return min(stack(trial.toDF("error", "choice") for trial in trials).collect()).choice
+
+
+def _compared(sums: DataFrame, history: Period, even_trust_at: int) -> DataFrame:
+    forecasts = _extrapolate(sums.where(history.has_date("month_start")), history, even_trust_at).select(
+        "cod_municipio", F.make_date(F.lit(history.last + 1), "month", F.lit(1)).alias("month_start"), "forecast"
     )
     compared = forecasts.join(sums, ["cod_municipio", "month_start"], "left")
     return compared.select("cod_municipio", "month_start", as_total(F.col("actual")).alias("actual"), "forecast")
 
 
-def _extrapolate(sums: DataFrame, history: Period) -> DataFrame:
+def _extrapolate(sums: DataFrame, history: Period, even_trust_at: int) -> DataFrame:
     """One ``forecast`` per municipality and calendar ``month``."""
     months = sums.select("cod_municipio").distinct().withColumn("month_start", F.explode(history.months()))
     centre = (history.first + history.last) / 2
     own, offset = Window.partitionBy("cod_municipio"), F.year("month_start") - centre
     relative = F.col("count") / F.col("volume")
-    trust = F.col("volume") / (F.col("volume") + EVEN_TRUST_AT)
+    trust = F.col("volume") / (F.col("volume") + even_trust_at)
 
     def blended(name: str) -> Column:
         return trust * F.col(name) + (1 - trust) * F.median(name).over(Window.partitionBy("month"))
