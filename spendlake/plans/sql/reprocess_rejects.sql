@@ -1,7 +1,7 @@
 -- Commitments per unit and year once the expense records that lack only a year or a municipality are repaired.
 -- uses: judged_records, kept_records
 WITH retried AS (
-    SELECT field, amount, coalesce(ano, year(field['data_empenho']::DATE)) AS ano
+    SELECT field, amount, coalesce(ano, year(field['data_empenho']::DATE)::INT) AS ano
     FROM judged_records
     WHERE categoria = 'despesas' AND problem IS NULL AND reason IS NOT NULL
       AND (field['cod_municipio'] IS NOT NULL OR field['cod_ug'] IN (SELECT field['cod_ug'] FROM kept_records))
