@@ -19,6 +19,7 @@ from spendlake.llm.substring_dedup import remove_repeats
 from spendlake.llm.token_counts import count_tokens, piece_scores
 from spendlake.llm.tokenization import token_pieces
 from spendlake.llm.url_filter import judge_urls
+from spendlake.operators.sets import label_rows
 
 QUERY_EVERY = 20
 SEQUENCE_TOKENS = 2048
@@ -130,7 +131,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the crawl policy allows or blocks each page."""
-    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    rules = label_rows(spark, [dict(zip(("host", "path", "verdict"), rule)) for rule in URL_RULES])
     return judge_urls(table(spark, data_dir, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
 
 
