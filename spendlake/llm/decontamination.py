@@ -9,8 +9,8 @@ index goes to the texts, in parts of bounded size.
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +18,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.llm.arrays import bounds_of, find, owners_of, ranges, slices
-from spendlake.llm.frames import Columns, Shipped, annotate, text, unused_name
+from spendlake.llm.frames import (
+    DOCUMENT,
+    Columns,
+    Shipped,
+    annotate,
+    attach,
+    identified,
+    map_texts,
+    measured,
+    text,
+    unused_name,
+)
 from spendlake.llm.simhash import MAX_VOTES, window_fingerprints
-from spendlake.llm.words import plain_words, shingles
+from spendlake.llm.words import as_sets, plain_words, shingles
+from spendlake.operators.sets import stack
 
 N_BLOCKS = 4
 MIN_LINE_WORDS = 13
@@ -28,6 +40,8 @@ STRIDE_WORDS = 1 << 16
 MAX_PAIRS = 1 << 20
 _MATCHES = "array<struct<item_id: long, similarity: double, first_word: long>>"
 
+Item = tuple[int | None, str]
+
 
 def find_contamination(
     docs: DataFrame,
@@ -45,19 +59,25 @@ def find_contamination(
     that many items have weigh less. Long lines of an item are also looked for on their own. A literal
     quotation is always found; an edited one if a window's fingerprint stays within ``radius`` bits.
 
-    The benchmark is indexed in parts of about ``index_bytes`` of text, each with its own shingle weights.
-    Null texts and items without words match nothing; repeated items count once.
+    Null texts and items without words match nothing; repeated items count once. The corpus is read once for
+    every ``index_bytes`` of benchmark text, which bounds a task's memory and does not change the result.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), text().alias("text")).distinct()
-    n_parts = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / index_bytes)
-    found = []
-    for part in range(n_parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(n_parts)) == part).collect()
-        index = Shipped(docs.sparkSession, ItemIndex(rows, threshold, shingle_words, radius))
-        found.append(unused_name(docs))
-        docs = annotate(docs, lambda texts, index=index: index.value.search(texts), f"{found[-1]} {_MATCHES}")
-    matches = F.array_sort(F.concat(*found))
-    return docs.withColumn(column, matches).drop(*set(found) - {column})
+    *earlier, last = (
+        Shipped(docs.sparkSession, ItemIndex(items, weights, threshold, shingle_words, radius))
+        for items, weights in _parts(benchmark, shingle_words, index_bytes)
+    )
+
+    def searched(rows: DataFrame, index: Shipped[ItemIndex], name: str) -> DataFrame:
+        return annotate(rows, lambda texts: index.value.search(texts), f"{name} {_MATCHES}")
+
+    docs = searched(docs, last, column)
+    if earlier:
+        hits = stack(searched(identified(docs), index, "matches") for index in earlier)
+        hits = hits.select(*DOCUMENT, F.explode("matches").alias("match"))
+        hits = hits.groupBy(*DOCUMENT).agg(F.collect_set("match").alias("matches"))
+        marked, name = attach(docs, measured(hits, 40 * F.size("matches")))
+        docs = marked.withColumn(column, F.concat(column, F.coalesce(F.col(name)["matches"], F.array()))).drop(name)
+    return docs.withColumn(column, F.array_sort(column))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -113,44 +133,26 @@ class HammingIndex:
 
 
 class ItemIndex:
-    """The passages of some items (the whole, and each long line), by window size, with their weighted shingles."""
-
-    def __init__(self, items: list[tuple[int | None, str]], threshold: float, shingle_words: int, radius: int):
-        self.threshold, self.item_ids = threshold, []
-        passages, bags, holders = [], [], Counter()
-        for item_id, item in items:
-            lines = plain_words(pa.array(item.split("\n")))
-            words = lines.hashes()
-            if len(words):
-                parts = np.split(words, lines.bounds[1:-1])
-                long = [line for line in parts if MIN_LINE_WORDS <= len(line) < len(words)]
-                for passage in (*long, words):
-                    self.item_ids.append(item_id)
-                    passages.append(passage)
-                    bags.append(Counter(_shingles(passage, min(shingle_words, len(passage))).tolist()))
-                holders.update(bags[-1].keys())
+    """The passages of some items, by window size, with their shingles. One that ``weights`` lacks weighs 1."""
+
+    def __init__(
+        self, items: Sequence[Item], weights: Mapping[int, float], threshold: float, shingle_words: int, radius: int
+    ):
+        owned = [(item_id, passage) for item_id, item in items for passage in _passages(item)]
+        self.item_ids, passages = [item_id for item_id, _ in owned], [passage for _, passage in owned]
         self.lengths = np.array([len(passage) for passage in passages], np.int64)
         self.widths = np.minimum(self.lengths, shingle_words)
+        self.threshold, self.windows = threshold, _index_windows(passages, radius)
 
         entries = [
-            (shingle ^ number, number, count, math.log1p(len(items) / holders[shingle]))
-            for number, bag in enumerate(bags)
-            for shingle, count in bag.items()
+            (shingle ^ number, number, count, weights.get(shingle, 1.0))
+            for number, (passage, width) in enumerate(zip(passages, self.widths))
+            for shingle, count in Counter(_shingles(passage, width)).items()
         ]
-        entries = np.array(sorted(entries), "u8, i8, i8, f8")
+        entries = np.array(sorted(entries), "i8, i8, i8, f8")
         self.keys, numbers, self.counts, self.weights = (entries[name].copy() for name in entries.dtype.names)
         self.totals = np.bincount(numbers, self.counts * self.weights)
 
-        by_size: dict[int, list] = {}
-        for number, passage in enumerate(passages):
-            size = window_size(len(passage))
-            (prints,) = window_fingerprints(passage, [size])
-            by_size.setdefault(size, []).append((prints, np.full(len(prints), number), np.arange(len(prints))))
-        self.windows = {}
-        for size, parts in by_size.items():
-            prints, numbers, shifts = map(np.concatenate, zip(*parts))
-            self.windows[size] = HammingIndex(prints, radius), numbers, shifts
-
     def search(self, texts: pa.Array) -> Columns:
         """For each text, its best match with every item that it quotes; of equal ones, the earliest."""
         words = plain_words(texts)
@@ -185,15 +187,56 @@ class ItemIndex:
         lengths = ends - firsts
         found, bounds = shingles(hashes[ranges(firsts, lengths)], bounds_of(lengths), self.widths[numbers[0]])
         windows = owners_of(bounds)
-        entries = find(self.keys, found ^ numbers[windows].view(np.uint64))
+        entries = find(self.keys, found.view(np.int64) ^ numbers[windows])
         pairs, counts = np.unique((windows * len(self.keys) + entries)[entries >= 0], return_counts=True)
         windows, entries = np.divmod(pairs, len(self.keys))
         shared = np.bincount(windows, np.minimum(counts, self.counts[entries]) * self.weights[entries], len(numbers))
         return (shared / self.totals[numbers]).round(9)
 
 
-def _shingles(words: np.ndarray, width: int) -> np.ndarray:
-    return shingles(words, np.array([0, len(words)]), width)[0]
+def _parts(benchmark: DataFrame, shingle_words: int, index_bytes: int) -> Iterator[tuple[list[Item], dict[int, float]]]:
+    """The items in parts, with the inverse document frequencies of the shingles that several items have."""
+    items = benchmark.select(F.col("item_id").cast("long"), text().alias("text")).distinct()
+    n_items, n_bytes = items.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    n_parts = math.ceil((n_bytes or 1) / index_bytes)
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id"), F.lit(n_parts)))
+
+    def listed(block: pa.RecordBatch) -> Columns:
+        words = plain_words(block["text"])
+        hashes, bounds = as_sets(*shingles(words.hashes(), words.bounds, shingle_words))
+        return block["part"].take(owners_of(bounds)), hashes.view(np.int64)
+
+    weight = F.log1p(n_items / F.count("*")) / math.log1p(max(n_items, 1))
+    holders = map_texts(items, listed, "part long, shingle long").groupBy("shingle")
+    shared = holders.agg(weight.alias("weight"), F.collect_set("part").alias("parts"), F.count("*").alias("count"))
+    for part in range(n_parts):
+        own = shared.where((F.col("count") > 1) & F.array_contains("parts", part)).select("shingle", "weight")
+        yield items.where(F.col("part") == part).drop("part").collect(), dict(own.collect())
+
+
+def _passages(item: str) -> list[np.ndarray]:
+    """The word hashes of an item, and of each of its long lines."""
+    lines = plain_words(pa.array(item.split("\n")))
+    words = lines.hashes()
+    long = [line for line in np.split(words, lines.bounds[1:-1]) if MIN_LINE_WORDS <= len(line) < len(words)]
+    return [words, *long] if len(words) else []
+
+
+def _index_windows(passages: list[np.ndarray], radius: int) -> dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]:
+    """For each window size: the fingerprints of all windows, their passages and their places there."""
+    by_size, indexes = defaultdict(list), {}
+    for number, passage in enumerate(passages):
+        size = window_size(len(passage))
+        (prints,) = window_fingerprints(passage, [size])
+        by_size[size].append((prints, np.full(len(prints), number), np.arange(len(prints))))
+    for size, parts in by_size.items():
+        prints, numbers, shifts = map(np.concatenate, zip(*parts))
+        indexes[size] = HammingIndex(prints, radius), numbers, shifts
+    return indexes
+
+
+def _shingles(words: np.ndarray, width: int) -> list[int]:
+    return shingles(words, np.array([0, len(words)]), width)[0].view(np.int64).tolist()
 
 
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:

@@ -49,18 +49,19 @@ def test_lightly_edited_quotations_are_found():
     random = Random(5)
     items = [prose(random, random.randint(35, 70)) for _ in range(100)]
     texts = [f"{prose(random, 30)} {edited(random, item, 1)} {prose(random, 30)}" for item in items]
-    (matches,) = ItemIndex(list(enumerate(items)), 0.8, 5, 7).search(pa.array(texts))
+    (matches,) = ItemIndex(list(enumerate(items)), {}, 0.8, 5, 7).search(pa.array(texts))
     # An edit near either end leaves windows up to a shingle away equally good.
     for number, ((item_id, similarity, first_word),) in enumerate(matches):
         assert item_id == number and 0.8 <= similarity < 1 and abs(first_word - 30) <= 5
 
 
-def test_wording_that_many_items_share_weighs_less():
+def test_wording_that_many_items_share_weighs_less(spark):
     random = Random(6)
     instruction = prose(random, 45)
     items = [(number, f"{instruction} {prose(random, 7)}") for number in range(30)]
-    (matches,) = ItemIndex(items, 0.8, 5, 7).search(pa.array([f"{instruction} {prose(random, 7)}", items[4][1]]))
-    assert matches == [[], [(4, 1.0, 0)]]
+    docs = documents(spark, enumerate([f"{instruction} {prose(random, 7)}", items[4][1]]))
+    found = find_contamination(docs, frame(spark, ITEMS, items), index_bytes=4000)
+    assert_rows(found.select("doc_id", "matches"), [(0, []), (1, [(4, 1.0, 0)])])
 
 
 def test_quotations_of_any_length_and_place_with_an_index_in_parts(spark):
