@@ -9,20 +9,21 @@ so the array is built in parts that together miss nothing:
 2. Equal pieces, told by a 64-bit hash beside that of the anchor, are sorted once for all their copies.
 3. The distinct pieces of an anchor meet in one shard, where the difference-cover algorithm sorts the
    suffixes and neighbours are compared byte by byte.
-4. The pieces of an anchor that is too frequent for a shard are cut again, with longer anchors. What is
-   still too large is sorted by the same algorithm spread over the cluster.
+4. The pieces of an anchor that is too frequent for a shard are cut again, with longer anchors. Whatever the
+   last size of anchor leaves over is sorted by the same algorithm spread over the cluster.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlake.llm.arrays import GOLDEN, from_blobs, mix, owners_of, ranges, row_sums, run_bounds, slices, starts_run
@@ -53,28 +54,34 @@ _PIECE = ["anchor", "digest"]
 _SPAN = [*DOCUMENT, "start", "length"]
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_anchor_bytes: int = MAX_ANCHOR_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame,
+    min_bytes: int = 200,
+    anchor_sizes: Sequence[int] | None = None,
+    max_anchor_bytes: int = MAX_ANCHOR_BYTES,
+) -> DataFrame:
     """Add to every row the ``spans`` (``start``, ``end``) of its repeated bytes, and the bytes ``kept``.
 
     A byte of the UTF-8 text goes if a string of ``min_bytes`` covers it that also starts anywhere else, in
     the same document or another; no occurrence is spared. A span may cut a character in two, so ``kept`` is
     binary. A null text counts as empty, and repeated rows are copies of each other.
+
+    The other arguments change the plan, not the result. The default ``anchor_sizes`` are a quarter of a window
+    and then a whole one, which splits any frequent passage. With none, all suffixes are sorted in one array.
     """
-    spans = settled(docs.sparkSession, lambda: _merged(_repeats_of(docs, min_bytes, max_anchor_bytes)))
+    data = F.col("text").cast("binary")
+    texts = identified(docs).withColumns({"start": F.lit(0), "length": F.length(data), "text": data})
+    sizes = [max(min_bytes // 4, 1), min_bytes] if anchor_sizes is None else anchor_sizes
+    spans = settled(docs.sparkSession, lambda: _merged(_repeats(texts, texts, min_bytes, sizes, max_anchor_bytes)))
     marked, name = attach(docs, measured(spans, 32 * F.size("spans")))
     spans = F.coalesce(F.col(name)["spans"], F.array())
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.octet_length(text()))
-    parts = with_value(
-        text().cast("binary"),
-        lambda data: F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string")),
-    )
-    return marked.withColumns({"spans": spans, "kept": F.array_join(parts, "").cast("binary")}).drop(name)
 
+    def between_spans(data: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
 
-def _repeats_of(docs: DataFrame, window: int, max_anchor_bytes: int) -> DataFrame:
-    texts = identified(docs).select(*DOCUMENT, F.lit(0).alias("start"), "text")
-    anchor_sizes = [max(window // 4, 1), window - window // 12]
-    return _repeats(texts, texts, window, anchor_sizes, max_anchor_bytes)
+    kept = F.array_join(with_value(text().cast("binary"), between_spans), "").cast("binary")
+    return marked.withColumns({"spans": spans, "kept": kept}).drop(name)
 
 
 def _repeats(parts: DataFrame, texts: DataFrame, window: int, anchor_sizes: Sequence[int], limit: int) -> DataFrame:
@@ -110,10 +117,11 @@ def _cut_pieces(window: int, anchor_size: int, batches: Iterator[pa.RecordBatch]
         view, n_windows = memoryview(data), len(data) - window + 1
         for first in range(0, n_windows, stride * STRIDES_PER_BATCH):
             last = min(first + stride * STRIDES_PER_BATCH, n_windows)
-            found = [_anchors(data, base, min(base + stride, last), window, anchor_size) for base in range(first, last, stride)]
+            steps = pairwise([*range(first, last, stride), last])
+            found = [_anchors(data, start, stop, window, anchor_size) for start, stop in steps]
             moves, anchors = map(np.concatenate, zip(*found))
             own_bounds = bounds[np.searchsorted(bounds, first) : np.searchsorted(bounds, last)]
-            starts = np.sort(np.concatenate([moves[starts_run(anchors)], own_bounds]))
+            starts = np.sort(np.concatenate([_piece_starts(moves, anchors, window), own_bounds]))
             rows = np.searchsorted(bounds, starts, "right") - 1
             stops = np.minimum(np.append(starts[1:], last), bounds[rows + 1] - window + 1)
             starts, rows, stops = (column[starts < stops] for column in (starts, rows, stops))
@@ -130,6 +138,13 @@ def _cut_pieces(window: int, anchor_size: int, batches: Iterator[pa.RecordBatch]
             )
 
 
+def _piece_starts(moves: np.ndarray, anchors: np.ndarray, window: int) -> np.ndarray:
+    """The moves that bring another anchor. Periodic text is also cut about once a window, into equal pieces."""
+    runs = run_bounds(anchors)
+    travelled = moves - moves[runs[owners_of(runs)]]
+    return moves[(travelled == 0) | starts_run(travelled // window)]
+
+
 def _anchors(data: np.ndarray, first: int, last: int, window: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows in ``first:last`` at which the anchor moves to another place, and its hash from there on."""
     data, covered = data[first : last + window - 1], min(size, 8)
@@ -151,11 +166,12 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = F.collect_list(F.struct("anchor", "start", "length")).alias("wanted")
     marked, name = attach(texts, measured(pieces.groupBy(*DOCUMENT).agg(wanted), 40 * F.size("wanted")))
     wanted = F.col(name)["wanted"]
-    fetched = with_value(
-        F.col("text").cast("binary"),
-        lambda data: F.transform(wanted, lambda one: one.withField("text", F.substring(data, one["start"] + 1, one["length"]))),
-    )
-    return marked.where(wanted.isNotNull()).dropDuplicates(DOCUMENT).select(*DOCUMENT, F.inline(fetched))
+
+    def fetch(data: Column) -> Column:
+        return F.transform(wanted, lambda one: one.withField("text", F.substring(data, one.start + 1, one.length)))
+
+    fetched = F.inline(with_value(F.col("text"), fetch))
+    return marked.where(wanted.isNotNull()).select(*DOCUMENT, fetched).distinct()
 
 
 def _compare_in_shards(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -182,8 +198,8 @@ def _compare_in_shards(window: int, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 def _compare_across_tasks(pieces: DataFrame, window: int) -> DataFrame:
     """Sort the suffixes of all pieces together, and report the windows that equal a neighbour."""
+    pieces, position = pieces.where(F.col("length") >= window), F.col("position")
     pieces = materialize(pieces.withColumn("string", F.monotonically_increasing_id()), "strings")
-    position = F.col("position")
     suffixes = spread(pieces, "string").withColumn("position", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
     symbol = F.conv(F.hex(F.substring("text", position + 1, 1)), 16, 10).cast("long") + 1
     ranks = suffix_ranks(suffixes.select(*SUFFIX, symbol.alias("symbol")), window)
@@ -191,7 +207,8 @@ def _compare_across_tasks(pieces: DataFrame, window: int) -> DataFrame:
     span = F.struct(*DOCUMENT, (F.col("start") + position).alias("start"), F.lit(window).alias("length"))
     own = F.struct(F.substring("text", position + 1, window).alias("prefix"), span.alias("span"))
     windows = pieces.join(ranks, "string").where(position + window <= F.col("length"))
-    windows = with_previous(windows.select("rank", *SUFFIX, own.alias("own")), [], ["rank", *SUFFIX], F.col("own"), "before")
+    order = ["rank", *SUFFIX]
+    windows = with_previous(windows.select(*order, own.alias("own")), [], order, F.col("own"), "before")
     before = F.get("before", 0)
     return windows.where(before["prefix"] == F.col("own.prefix")).select(F.inline(F.array(before["span"], "own.span")))
 

@@ -34,7 +34,9 @@ def test_distributed_ranks_order_suffixes_by_their_prefixes(spark):
     strings = [random.choices([1, 1, 1, 2], k=size) for size in (1, 2, 3, 10, 50, 51, 52)] + [[1] * 30] * 2
     rows = [(number, place, symbol) for number, string in enumerate(strings) for place, symbol in enumerate(string)]
     ranks = suffix_ranks(frame(spark, "string long, position int, symbol long", rows), depth=9)
-    prefixes = [strings[number][place : place + 9] for _, number, place in rows_of(ranks.select("rank", "string", "position"))]
+    prefixes = [
+        strings[number][place : place + 9] for _, number, place in rows_of(ranks.select("rank", "string", "position"))
+    ]
     assert len(prefixes) == len(rows) and prefixes == sorted(prefixes)
 
 
@@ -63,10 +65,11 @@ def test_exact_lengths_overlaps_cut_characters_and_odd_rows(spark, monkeypatch):
     assert_removes(spark, [*enumerate(texts), (99, twice), (99, twice), (99, unnamed + "!"), (None, unnamed)], 200)
 
 
-def test_anchors_too_frequent_for_a_shard_are_cut_again_and_then_sorted_across_tasks(spark):
+@pytest.mark.parametrize("anchor_sizes", [None, [2], []], ids=["cut again", "rest in one array", "all in one array"])
+def test_anchors_too_frequent_for_a_shard_change_nothing(spark, anchor_sizes):
     random = Random(15)
-    texts = ["".join(random.choices("ab", k=random.randint(0, 60))) for _ in range(15)]
-    assert_removes(spark, list(enumerate(texts)), 9, max_anchor_bytes=8)
+    texts = ["".join(random.choices("ab", k=random.randint(0, 60))) for _ in range(15)] + ["c" * 10, *ODD_TEXTS]
+    assert_removes(spark, list(enumerate(texts)), 9, anchor_sizes=anchor_sizes, max_anchor_bytes=40)
 
 
 def test_no_documents(spark):
