@@ -70,27 +70,31 @@ def load_document_database(spark: SparkSession, source: str, database: DocumentD
 
 
 def _reconcile_commitments(documents: DataFrame, tables: Mapping[str, DataFrame], digest: Column) -> None:
-    """Each sub-document is hashed with the commitment's own key for that parent, as is each row of the parent."""
-
-    def shown(parent: Entity, sub_document: Column) -> Column:
-        return F.when(sub_document.isNotNull(), row_digest(*parent.key, F.to_json(sub_document)))
-
-    parents = {parent.name: parent for parent in shapes.EMBEDDED_PARENTS}
-    hashes = [shown(parent, F.col(name)).alias(name) for name, parent in parents.items()]
+    names = [parent.name for parent in shapes.EMBEDDED_PARENTS]
+    hashes = [_shown(parent, F.col(parent.name)).alias(parent.name) for parent in shapes.EMBEDDED_PARENTS]
     found = materialize(documents.select("_id", digest, *hashes), "digests")
-    links = [F.col(f"{name}_id").isNotNull().alias(name) for name in parents]
+    links = [F.col(f"{name}_id").isNotNull().alias(name) for name in names]
     rows = tables[COMMITMENT.name].select(F.col("id").alias("_id"), digest, *links)
-    linked = found.withColumns({name: F.col(name).isNotNull() for name in parents})
-    require_same_rows(rows, linked, f"collection {COMMITMENT.name}")
-
-    genuine = {
-        name: shapes.parent_rows(parent, tables).select(
-            shown(parent, F.struct(*shapes.SUB_DOCUMENTS[parent].names)).alias("shown")
-        )
-        for name, parent in parents.items()
-    }
-    embedded = found.unpivot([], list(parents), "parent", "shown").dropna().distinct()
-    altered = embedded.join(stack_labelled(genuine, "parent"), ["parent", "shown"], "left_anti")
+    linked = found.withColumns({name: F.col(name).isNotNull() for name in names})
+    checks = [
+        lambda: require_same_rows(rows, linked, f"collection {COMMITMENT.name}"),
+        lambda: _require_genuine_parents(found.unpivot([], names, "parent", "shown"), tables),
+    ]
+    in_parallel(documents.sparkSession, lambda check: check(), checks)
+
+
+def _require_genuine_parents(embedded: DataFrame, tables: Mapping[str, DataFrame]) -> None:
+    def expected(parent: Entity) -> DataFrame:
+        sub_document = F.struct(*shapes.SUB_DOCUMENTS[parent].names)
+        return shapes.parent_rows(parent, tables).select(_shown(parent, sub_document).alias("shown"))
+
+    genuine = stack_labelled({parent.name: expected(parent) for parent in shapes.EMBEDDED_PARENTS}, "parent")
+    altered = embedded.dropna().distinct().join(genuine, ["parent", "shown"], "left_anti")
     n_altered, example = altered.agg(F.count("*"), F.min("parent")).first()
     if n_altered:
         raise IntegrityError(f"{n_altered} embedded parents differ from their tables, such as in {example}")
+
+
+def _shown(parent: Entity, sub_document: Column) -> Column:
+    """A hash of a sub-document with the parent's key as the row has it, so that another parent's does not pass."""
+    return F.when(sub_document.isNotNull(), row_digest(*parent.key, F.to_json(sub_document)))

@@ -3,6 +3,7 @@
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from spendlake import cli
@@ -12,9 +13,11 @@ from spendlake.plans import queries
 from spendlake.plans.relational_load import RelationalLoad
 from spendlake.plans.reprocessing import Reprocessing
 from spendlake.plans.warehouse import Warehouse
+from spendlake.sources.queries import csv_scan_encodings
 from spendlake.sources.stored_table import StoredTable
+from spendlake.specs import spec_sql
 from tests.hostile_data import write_tables
-from tests.support import assert_rows, csv_line, rows_of, write_csv
+from tests.support import assert_rows, csv_line, rows_of, sql_rows, write_csv
 
 OPTIONS = ["--encoding", "ISO-8859-1", "--separator", "|", "--heading", "cod_ug=Órgão"]
 
@@ -96,6 +99,24 @@ def test_published_and_loose_records_compete_in_one_load(spark, tmp_path):
     assert_rows(queries.load_other_layouts(spark, write_tables(tmp_path, tables)), expected)
 
 
+def test_the_sample_loads_as_if_all_its_records_were_in_standard_files(spark, sample_dir, tmp_path):
+    def quoted(values) -> str:
+        return ";".join('"' + (value or "").replace('"', '""') + '"' for value in values)
+
+    tables = {}
+    for name in ("despesas_csv", "licitacoes_csv"):
+        lines = pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist()
+        tables[name] = [row | {"linha": row["linha"].replace(";unidade;", ";cod_ug;")} for row in lines]
+    loose = [EXPENSES.names, *(row[1:] for row in rows_of(csv_scan_encodings(spark, sample_dir)))]
+    tables["despesas_csv"] += [{"arquivo": "", "num_linha": n, "linha": quoted(row)} for n, row in enumerate(loose)]
+    totals = [
+        f"count(*) FILTER (entity = '{fact}'), coalesce(sum(amount) FILTER (entity = '{fact}'), 0)"
+        for fact in ("empenho", "licitacao")
+    ]
+    sql = f"SELECT cod_ug, ano, {', '.join(totals)} FROM ({spec_sql('loaded_facts')}) GROUP BY ALL"
+    assert_rows(queries.load_other_layouts(spark, sample_dir), sql_rows(write_tables(tmp_path, tables), sql))
+
+
 def test_repaired_rejects_give_the_tables_of_one_load_of_sound_records(spark, tmp_path):
     def loaded(name: str, lines: list[str]) -> RelationalLoad:
         write_csv(tmp_path / name / "e.csv", EXPENSES, [csv_line(EXPENSES), *lines, *hopeless])
