@@ -25,6 +25,7 @@ from spendlake.llm.words import spaced_words, utf8
 BUCKET_BITS = 18
 CHARACTER_GRAMS = (2, 3, 4)
 THRESHOLD = 0.3
+EXAMPLES_PER_FETCH = 250
 _ODD = np.uint32(GOLDEN >> 32)
 
 
@@ -65,12 +66,12 @@ def train(
     weights = random.normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32)
     biases, targets = np.zeros(2, np.float32), np.eye(2, dtype=np.float32)
     # Averaging shrinks each vector's gradient by the sum of the squared shares, so steps are scaled back up.
-    shrinkages = [float(shares @ shares) or 1.0 for _, _, shares in examples]
+    shrinkages = [float(np.square(shares, dtype=np.float32).sum()) or 1.0 for _, _, shares in examples]
     typical = statistics.median(shrinkages or [1.0])
     visits = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])[:max_steps]
     for step, example in enumerate(visits):
         label, buckets, shares = examples[example]
-        rows = vectors.take(buckets, axis=0)
+        rows, shares = vectors.take(buckets, axis=0), shares.astype(np.float32)
         average = shares @ rows
         logits = average @ weights + biases
         error = learning_rate * (1 - step / len(visits)) * (targets[label] - np.exp(logits - np.logaddexp(*logits)))
@@ -141,9 +142,10 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> list[tup
         keys, counts = np.unique(np.concatenate(keys), return_counts=True)
         owners, buckets = np.divmod(keys, 1 << BUCKET_BITS)
         bounds = np.searchsorted(owners, np.arange(len(block) + 1))
-        shares = (counts / row_sums(counts, bounds)[owners]).astype(np.float32)
+        shares = (counts / row_sums(counts, bounds)[owners]).astype(np.float16)
         return block["doc_id"], block["label"], to_blobs(buckets.astype(np.int32), bounds), to_blobs(shares, bounds)
 
     schema = "doc_id long, label int, buckets binary, shares binary"
-    rows = sorted(map_texts(texts.agg(F.max("text").alias("text")), bags, schema).collect())
-    return [(row.label, np.frombuffer(row.buckets, np.int32), np.frombuffer(row.shares, np.float32)) for row in rows]
+    examples = map_texts(texts.agg(F.max("text").alias("text")), bags, schema)
+    rows = sorted(examples.repartition(max_examples // EXAMPLES_PER_FETCH + 1).toLocalIterator())
+    return [(row.label, np.frombuffer(row.buckets, np.int32), np.frombuffer(row.shares, np.float16)) for row in rows]

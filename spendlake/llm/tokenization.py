@@ -42,7 +42,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, e
         return block["doc_id"].take(rows), pieces, ends - lengths, lengths, to_blobs(ids, bounds_of(lengths))
 
     texts = docs.select(F.col("doc_id").cast("long"), text().alias("text"))
-    return map_texts(texts, cut, "doc_id long, piece int, start long, length long, ids binary", 2 * BLOCK_BYTES)
+    return map_texts(texts, cut, "doc_id long, piece int, start long, length long, ids binary", BLOCK_BYTES)
 
 
 class WordwiseEncoder:
@@ -101,7 +101,8 @@ class WordwiseEncoder:
         plain, plain_bounds = from_blobs(words.filter(is_plain))
         ids = self._latin.encode_to_numpy(plain.tobytes().decode(), disallowed_special=())
         plain_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), plain_bounds)
-        rest = [self._general.encode(word, add_special_tokens=False).ids for word in words.filter(~is_plain).to_pylist()]
+        unusual = words.filter(~is_plain).to_pylist()
+        rest = [self._general.encode(word, add_special_tokens=False).ids for word in unusual]
 
         firsts, sizes = np.empty((2, len(words)), np.int32)
         sizes[is_plain], sizes[~is_plain] = np.diff(plain_bounds), list(map(len, rest))
