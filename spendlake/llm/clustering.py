@@ -32,9 +32,9 @@ Linker = Callable[[pa.Table, np.ndarray], None]
 
 def unite(labels: np.ndarray, left: np.ndarray | int, right: np.ndarray | int) -> None:
     """Merge the groups of each pair in place. An element's label is the smallest element of its group."""
-    while np.any(labels[left] != labels[right]):
-        np.minimum.at(labels, np.maximum(labels[left], labels[right]), np.minimum(labels[left], labels[right]))
-        while not np.array_equal(roots := labels[labels], labels):
+    while np.count_nonzero((ours := labels[left]) != (theirs := labels[right])):
+        np.minimum.at(labels, np.maximum(ours, theirs), np.minimum(ours, theirs))
+        while np.count_nonzero((roots := labels[labels]) != labels):
             labels[:] = roots
 
 

@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from os.path import commonprefix
+from bisect import bisect_left
 
-SPLIT_LENGTH = 1024
-ANCHOR_LENGTH = 24
+SPLIT_LENGTH = 48
+ANCHOR_LENGTH = 12
 
 
 def within_distance(left: str, right: str, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn one string into the other."""
     if abs(len(left) - len(right)) > limit:
         return False
-    left, right = _differing_parts(left, right)
-    longer = max(len(left), len(right))
-    if longer <= limit or longer > SPLIT_LENGTH and _upper_bound(left, right) <= limit:
-        return True
-    return edit_distance(left, right) <= limit
+    return _upper_bound(left, right) <= limit or edit_distance(*_differing_parts(left, right)) <= limit
 
 
 def edit_distance(left: str, right: str) -> int:
@@ -35,16 +31,18 @@ def edit_distance(left: str, right: str) -> int:
 
 
 def _differing_parts(left: str, right: str) -> tuple[str, str]:
+    """Both strings without their common start and their common end."""
     for _ in range(2):
-        same = len(commonprefix([left, right]))
+        same = bisect_left(range(len(left)), True, key=lambda last: not right.startswith(left[: last + 1]))
         left, right = left[same:][::-1], right[same:][::-1]
     return left, right
 
 
 def _upper_bound(left: str, right: str) -> int:
     """The cost of one alignment, found by splitting at shared text. Near-linear for long, similar strings."""
-    if max(len(left), len(right)) <= SPLIT_LENGTH:
-        return edit_distance(*_differing_parts(left, right))
+    left, right = _differing_parts(left, right)
+    if len(left) <= SPLIT_LENGTH:
+        return max(len(left), len(right))
     for middle in range(len(left) // 2, len(left) * 3 // 4, ANCHOR_LENGTH)[:8]:
         earliest = max(middle - abs(len(left) - len(right)) - ANCHOR_LENGTH, 0)
         if (place := right.find(left[middle : middle + ANCHOR_LENGTH], earliest)) >= 0:
