@@ -14,29 +14,26 @@ Shingles are compared by 64-bit hashes, and whole sets by 128-bit hashes.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlake.llm.arrays import find, from_blobs, from_lists, owners_of, run_bounds, starts_run, to_blobs, to_lists
+from spendlake.llm.arrays import find, from_lists, owners_of, starts_run, to_lists
 from spendlake.llm.clustering import components, link_neighbourhoods, unite
+from spendlake.llm.exchange import map_buckets, pack
 from spendlake.llm.frames import (
     BLOCK_BYTES,
     DOCUMENT,
     Columns,
     attach,
     identified,
-    map_batches,
     map_texts,
     measured,
     settled,
-    spread,
-    whole_groups,
 )
 from spendlake.llm.signature_tree import SignatureTree
 from spendlake.llm.words import as_sets, shingles, spaced_words
@@ -62,28 +59,18 @@ def jaccard_components(
 
     def build() -> DataFrame:
         described = materialize(_describe(texts, shingle_words), "described")
-        first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOCUMENT)).alias("first")
-        sets = described.where(F.col("size") > 0).groupBy("digest", "size").agg(first)
-        sets, total = materialize_observing(sets.withColumn("node", F.monotonically_increasing_id()), "sets", F.sum("size"))
+        sets = described.where(F.col("size") > 0).groupBy("digest", "size").agg(F.min(_seniority()).alias("first"))
+        sets = sets.withColumn("node", F.monotonically_increasing_id())
+        sets, n_shingles = materialize_observing(sets, "sets", F.sum("size"))
 
-        private = _private_shingles(_texts_of(sets, texts), shingle_words, math.ceil((total or 1) / BUCKET_SHINGLES))
+        n_buckets = math.ceil((n_shingles or 1) / BUCKET_SHINGLES)
+        private = _private_shingles(_texts_of(sets, texts), shingle_words, n_buckets)
         n_shared = F.col("size") - F.coalesce("n_private", F.lit(0))
-        sociable = sets.join(private, "node", "left").where(100 * n_shared >= percent * F.col("size"))
-        members = materialize(_shingle_lists(_texts_of(sociable, texts).dropDuplicates(["node"]), shingle_words), "lists")
+        linkable = sets.join(private, "node", "left").where(100 * n_shared >= percent * F.col("size"))
+        members = materialize(_shingle_lists(_texts_of(linkable, texts), shingle_words), "lists")
         members = members.join(_neighbourhoods(members, percent), "node")
         linked = link_neighbourhoods(members, partial(_link_similar, percent), tile_shingles, percent)
-
-        linked = sets.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
-        leader = F.col("leader")
-        leads = leader["doc_id"].eqNullSafe(F.col("doc_id")) & (leader["version"] == F.col("version"))
-        return lookup(described, lookup(linked, leaders, ["component"]).select("digest", "leader"), ["digest"]).select(
-            "doc_id",
-            F.col("size").alias("n_shingles"),
-            F.coalesce(leader["doc_id"], "doc_id").alias("component_id"),
-            "version",
-            (leader.isNull() | leads).alias("is_first"),
-        )
+        return _per_document(described, sets.join(linked, "node", "left"))
 
     return settled(docs.sparkSession, build)
 
@@ -123,7 +110,7 @@ def _shingle_lists(texts: DataFrame, shingle_words: int) -> DataFrame:
         tokens, bounds = _shingle_sets(block["text"], shingle_words)
         return block["node"], np.diff(bounds), to_lists(tokens.view(np.int64), bounds)
 
-    return map_texts(texts, listed, "node long, size long, shingles array<long>")
+    return map_texts(texts.dropDuplicates(["node"]), listed, "node long, size long, shingles array<long>")
 
 
 def _private_shingles(texts: DataFrame, shingle_words: int, n_buckets: int) -> DataFrame:
@@ -141,26 +128,23 @@ def _private_shingles(texts: DataFrame, shingle_words: int, n_buckets: int) -> D
         alone = find(shared, tokens) < 0
         tokens = np.concatenate([tokens[alone], shared])
         owners = np.concatenate([owners[alone], np.full(len(shared), SEVERAL_OWNERS)])
-        buckets = ((tokens >> 32) * np.uint64(n_buckets) >> 32).astype(np.min_scalar_type(n_buckets))
-        order = np.argsort(buckets, kind="stable")
-        cuts = run_bounds(buckets[order])
-        return buckets[order[cuts[:-1]]], to_blobs(tokens.astype(np.uint32)[order], cuts), to_blobs(owners[order], cuts)
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in whole_groups(batches, "bucket"):
-            cuts = run_bounds(batch["bucket"].to_numpy()).tolist()
-            for bucket in map(slice, cuts[:-1], cuts[1:]):
-                tokens, _ = from_blobs(batch["tokens"][bucket], np.uint32)
-                owners, _ = from_blobs(batch["owners"][bucket], np.int64)
-                postings = np.sort(tokens.astype(np.uint64) << 32 | np.arange(len(tokens), dtype=np.uint64))
-                first = starts_run(postings >> 32)
-                private = owners != SEVERAL_OWNERS
-                private[postings[~(first & np.roll(first, -1))].astype(np.uint32)] = False
-                yield np.unique(owners[private], return_counts=True)
+        return pack((tokens >> 32) * np.uint64(n_buckets) >> 32, tokens.astype(np.uint32), owners)
+
+    def tally(tokens: np.ndarray, owners: np.ndarray) -> Columns:
+        postings = np.sort(tokens.astype(np.uint64) << 32 | np.arange(len(tokens), dtype=np.uint64))
+        first = starts_run(postings >> 32)
+        private = owners != SEVERAL_OWNERS
+        private[postings[~(first & np.roll(first, -1))].astype(np.uint32)] = False
+        nodes, counts = np.unique(owners[private], return_counts=True)
+        return pack(nodes % n_buckets, nodes, counts.astype(np.uint32))
+
+    def add_up(nodes: np.ndarray, counts: np.ndarray) -> Columns:
+        nodes, places = np.unique(nodes, return_inverse=True)
+        return nodes, np.bincount(places, counts).astype(np.int64)
 
     postings = map_texts(texts, post, "bucket int, tokens binary, owners binary", BLOCK_BYTES)
-    tallies = map_batches(spread(postings, "bucket").sortWithinPartitions("bucket"), tally, "node long, n long")
-    return tallies.groupBy("node").agg(F.sum("n").alias("n_private"))
+    tallies = map_buckets(postings, [np.uint32, np.int64], tally, "bucket int, nodes binary, counts binary")
+    return map_buckets(tallies, [np.int64, np.uint32], add_up, "node long, n_private long")
 
 
 def _neighbourhoods(members: DataFrame, percent: int) -> DataFrame:
@@ -184,3 +168,21 @@ def _link_similar(percent: int, members: pa.Table, labels: np.ndarray) -> None:
             overlap = len(np.intersect1d(sets[left], sets[right], assume_unique=True))
             if 100 * overlap >= percent * (len(sets[left]) + len(sets[right]) - overlap):
                 unite(labels, left, right)
+
+
+def _seniority() -> Column:
+    """Orders documents by id, with null ids last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOCUMENT)
+
+
+def _per_document(described: DataFrame, sets: DataFrame) -> DataFrame:
+    """Give every row the first document of its set's component."""
+    sets = sets.withColumn("component", F.coalesce("component", "node"))
+    leaders = lookup(sets, sets.groupBy("component").agg(F.min("first").alias("leader")), ["component"])
+    return lookup(described, leaders.select("digest", "leader"), ["digest"]).select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("leader.doc_id", "doc_id").alias("component_id"),
+        "version",
+        (F.col("leader").isNull() | (F.col("leader") == _seniority())).alias("is_first"),
+    )
