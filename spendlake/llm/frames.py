@@ -129,6 +129,15 @@ def attach(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
     return docs.join(findings.select(F.struct("*").alias(name)), same_document, "left"), name
 
 
+def bounded_sample(rows: DataFrame, key: str, n_rows: int, limit: int) -> DataFrame:
+    """At most ``limit`` of ``n_rows`` rows, with distinct keys, whatever their partitioning.
+
+    They are thinned out first, because a bare limit would gather that many rows from every partition.
+    """
+    thinned = rows.where(F.xxhash64(key) % max(n_rows // limit, 1) == 0)
+    return thinned.dropDuplicates([key]).orderBy(F.xxhash64(key)).limit(limit)
+
+
 def settled(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Store the result of a job of many steps in the shared folder, and remove what the steps stored."""
     path = scratch_path(spark, "result")

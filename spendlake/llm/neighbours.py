@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlake.llm.arrays import from_lists, ranges, run_bounds, to_lists
-from spendlake.llm.frames import Columns, map_batches, spread
+from spendlake.llm.frames import Columns, bounded_sample, map_batches, spread
 
 MIN_AXES = 256
 STEP_VALUES = 1 << 17
@@ -96,7 +96,7 @@ def nearest_neighbours(
     extent = [F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))]
     (n_vectors, width), (n_queries, query_width) = vectors.agg(*extent).first(), queries.agg(*extent).first()
     hashing = CrossPolytopes.draw(max(width, query_width), n_tables, seed)
-    sample = queries.orderBy(F.xxhash64("vec_id")).limit(sample_queries).toArrow()
+    sample = bounded_sample(queries, "vec_id", n_queries, sample_queries).toArrow()
     depths = _probe_depths(vectors, sample, hashing, k)
     n_probes = int(np.quantile(depths, recall, method="higher")) if len(depths) else 1
 

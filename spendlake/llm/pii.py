@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from spendlake.llm import crf
 from spendlake.llm.arrays import GOLDEN, bounds_of, find, owners_of, run_bounds
-from spendlake.llm.frames import Columns, Shipped, annotate, text
+from spendlake.llm.frames import Columns, Shipped, annotate, bounded_sample, text
 from spendlake.llm.pii_examples import CUE_WORDS, planted_examples
 from spendlake.llm.pii_patterns import BASE_KINDS, Span, base_spans, digits
 from spendlake.llm.words import Words, hash_spans
@@ -56,7 +56,7 @@ def train_on_corpus(
 ) -> crf.Field:
     """Fit the field to made-up mentions, planted in excerpts of at most ``n_examples`` documents."""
     excerpts = docs.select(F.substring(text(), 1, excerpt_characters).alias("excerpt"))
-    sample = excerpts.withColumn("order", F.xxhash64("excerpt")).orderBy("order").limit(n_examples)
+    sample = bounded_sample(excerpts, "excerpt", docs.count(), n_examples)
     return train(planted_examples(sorted({row["excerpt"] for row in sample.collect()}), n_examples, seed))
 
 
