@@ -12,6 +12,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile longer methods; beyond this size Spark falls back to several short ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One load generates several hundred classes; the default cache of 100 would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session, and a class loader per session slows down every such compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Keep stream state off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
