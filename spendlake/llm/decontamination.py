@@ -18,18 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.llm.arrays import bounds_of, find, owners_of, ranges, slices
-from spendlake.llm.frames import (
-    DOCUMENT,
-    Columns,
-    Shipped,
-    annotate,
-    attach,
-    identified,
-    map_texts,
-    measured,
-    text,
-    unused_name,
-)
+from spendlake.llm.frames import DOCUMENT, Columns, Shipped, annotate, attach, identified, map_texts, text, unused_name
 from spendlake.llm.simhash import MAX_VOTES, window_fingerprints
 from spendlake.llm.words import as_sets, plain_words, shingles
 from spendlake.operators.sets import stack
@@ -70,14 +59,15 @@ def find_contamination(
     def searched(rows: DataFrame, index: Shipped[ItemIndex], name: str) -> DataFrame:
         return annotate(rows, lambda texts: index.value.search(texts), f"{name} {_MATCHES}")
 
-    docs = searched(docs, last, column)
-    if earlier:
-        hits = stack(searched(identified(docs), index, "matches") for index in earlier)
-        hits = hits.select(*DOCUMENT, F.explode("matches").alias("match"))
-        hits = hits.groupBy(*DOCUMENT).agg(F.collect_set("match").alias("matches"))
-        marked, name = attach(docs, measured(hits, 40 * F.size("matches")))
-        docs = marked.withColumn(column, F.concat(column, F.coalesce(F.col(name)["matches"], F.array()))).drop(name)
-    return docs.withColumn(column, F.array_sort(column))
+    if not earlier:
+        return searched(docs, last, column).withColumn(column, F.array_sort(column))
+    hits = stack(searched(identified(docs), index, "matches") for index in earlier)
+    hits = hits.select(*DOCUMENT, F.explode("matches").alias("match"))
+    hits = hits.groupBy(*DOCUMENT).agg(F.collect_set("match").alias("matches"))
+    # The empty column keeps the findings from taking its name.
+    marked, name = attach(docs.withColumn(column, F.lit(None).cast(_MATCHES)), hits, 40 * F.size("matches"))
+    matches = F.concat(column, F.coalesce(F.col(name)["matches"], F.array()))
+    return searched(marked, last, column).withColumn(column, F.array_sort(matches)).drop(name)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

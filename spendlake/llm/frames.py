@@ -4,7 +4,7 @@ A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. A null text c
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from typing import Generic, Iterator, TypeVar
+from typing import Generic, Iterator, Literal, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,10 @@ CACHE_BYTES = 1 << 18
 BLOCK_BYTES = 1 << 22
 BROADCAST_BYTES = 32 << 20
 ROW_BYTES = 64
+# A page is one bitmap of Spark's own, whose size is fixed.
+PAGE_BITS = 1 << 15
+MAX_PAGES = 1 << 13
+BITS_PER_ID = 32
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 DOCUMENT = ["doc_id", "version"]
 
@@ -115,18 +119,41 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(held)
 
 
-def measured(table: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
-    """Store a narrow table, and mark it for broadcast if it proves small; a larger one is shuffled."""
-    stored, size = materialize_observing(table, "findings", F.sum(F.lit(ROW_BYTES) + extra_bytes))
-    return F.broadcast(stored) if (size or 0) <= BROADCAST_BYTES else stored
+def attach(
+    docs: DataFrame, findings: DataFrame, extra_bytes: Column | int = 0, how: Literal["left", "inner"] = "left"
+) -> tuple[DataFrame, str]:
+    """Add each document's row of ``findings`` as a struct, and tell the column's name.
 
-
-def attach(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
-    """Add each document's row of ``findings`` as a struct, null if it has none, and tell the column's name."""
+    A document without findings gets null, or is left out by an ``inner`` join. The findings are stored, and
+    broadcast if they prove small, a row counting as ``ROW_BYTES`` plus its ``extra_bytes``. Otherwise a bitmap of
+    bounded size clears most documents that have none, and only the others are shuffled.
+    """
+    extent = F.array(F.count("*"), F.sum(F.lit(ROW_BYTES) + extra_bytes))
+    findings, (n_rows, n_bytes) = materialize_observing(findings, "findings", extent)
     name = unused_name(docs)
-    found = F.col(name)
+    structs, found = findings.select(F.struct("*").alias(name)), F.col(name)
     same_document = F.col("doc_id").eqNullSafe(found["doc_id"]) & (F.hash(text()) == found["version"])
-    return docs.join(findings.select(F.struct("*").alias(name)), same_document, "left"), name
+    if (n_bytes or 0) <= BROADCAST_BYTES:
+        return docs.join(F.broadcast(structs), same_document, how), name
+    suspects, cleared = screen(docs, findings, n_rows)
+    marked = suspects.join(structs, same_document, how)
+    return marked.union(cleared.withColumn(name, F.lit(None))) if how == "left" else marked, name
+
+
+def screen(docs: DataFrame, listed: DataFrame, n_listed: int) -> tuple[DataFrame, DataFrame]:
+    """Split the rows, without shuffling them, into those whose ``doc_id`` may be ``listed`` and those whose is not.
+
+    Each listed id sets one bit of a bitmap of at most ``MAX_PAGES`` pages, 32 MB. About 3% of the other rows pass
+    as well, and more once over eight million ids crowd the bitmap.
+    """
+    n_pages = min(n_listed * BITS_PER_ID // PAGE_BITS + 1, MAX_PAGES)
+    hashed, name = F.xxhash64(F.col("doc_id").cast("long")), unused_name(docs)
+    page, bit = F.pmod(F.shiftright(hashed, 32), F.lit(n_pages)), F.pmod(hashed, F.lit(PAGE_BITS)).cast("int")
+    pages = listed.groupBy(page.alias("page")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    paged = docs.join(F.broadcast(pages.select(F.struct("*").alias(name))), page == F.col(name)["page"], "left")
+    byte = F.conv(F.hex(F.substring(F.col(name)["bits"], F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+    is_set = F.getbit(byte, bit % 8).eqNullSafe(1)
+    return paged.where(is_set).drop(name), paged.where(~is_set).drop(name)
 
 
 def bounded_sample(rows: DataFrame, key: str, n_rows: int, limit: int) -> DataFrame:

@@ -25,16 +25,7 @@ from pyspark.sql import functions as F
 from spendlake.llm.arrays import find, from_lists, owners_of, starts_run, to_lists
 from spendlake.llm.clustering import components, link_neighbourhoods, unite
 from spendlake.llm.exchange import map_buckets, pack
-from spendlake.llm.frames import (
-    BLOCK_BYTES,
-    DOCUMENT,
-    Columns,
-    attach,
-    identified,
-    map_texts,
-    measured,
-    settled,
-)
+from spendlake.llm.frames import BLOCK_BYTES, DOCUMENT, Columns, attach, identified, map_texts, settled
 from spendlake.llm.signature_tree import SignatureTree
 from spendlake.llm.words import as_sets, shingles, spaced_words
 from spendlake.operators.joins import lookup
@@ -78,7 +69,7 @@ def jaccard_components(
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One unchanged row for each component: one with the smallest id."""
     counts = jaccard_components(docs, **options).groupBy(*DOCUMENT, "is_first").count()
-    marked, name = attach(docs, measured(counts.where(~F.col("is_first") | (F.col("count") > 1))))
+    marked, name = attach(docs, counts.where(~F.col("is_first") | (F.col("count") > 1)))
     repeated = marked.where(F.col(name)["is_first"]).dropDuplicates([name])
     return marked.where(F.col(name).isNull()).union(repeated).drop(name)
 
@@ -101,8 +92,8 @@ def _describe(texts: DataFrame, shingle_words: int) -> DataFrame:
 
 def _texts_of(sets: DataFrame, texts: DataFrame) -> DataFrame:
     """Each set's ``node`` with the text of its first document."""
-    marked, name = attach(texts, measured(sets.select("first.doc_id", "first.version", "node")))
-    return marked.select(F.col(name)["node"].alias("node"), "text").where(F.col("node").isNotNull())
+    marked, name = attach(texts, sets.select("first.doc_id", "first.version", "node"), how="inner")
+    return marked.select(F.col(name)["node"].alias("node"), "text")
 
 
 def _shingle_lists(texts: DataFrame, shingle_words: int) -> DataFrame:

@@ -27,7 +27,6 @@ from spendlake.llm.frames import (
     identified,
     map_batches,
     map_texts,
-    measured,
     settled,
     spread,
     text,
@@ -127,7 +126,7 @@ def fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
 def _with_removals(docs: DataFrame, options: dict[str, int]) -> tuple[DataFrame, str, Column, Column]:
     """The rows with a column of findings, its name, and from it the number of removed lines and the text left."""
     lists = repeated_lines(docs, **options).groupBy(*DOCUMENT).agg(F.collect_set("line").alias("lines"))
-    marked, name = attach(docs, measured(lists, 4 * F.size("lines")))
+    marked, name = attach(docs, lists, 4 * F.size("lines"))
     removed = F.col(name)["lines"]
 
     def remaining(lines: Column) -> Column:
@@ -202,7 +201,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def _with_texts(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the normalised ``text`` of each line, and its ``size``, from its first occurrence."""
     wanted = F.collect_list(F.struct("line", "node", "neighbourhood", *HALVES)).alias("wanted")
-    marked, name = attach(texts, measured(lines.groupBy(*DOCUMENT).agg(wanted), 56 * F.size("wanted")))
+    marked, name = attach(texts, lines.groupBy(*DOCUMENT).agg(wanted), 56 * F.size("wanted"), "inner")
     wanted = F.col(name)["wanted"]
     fetched = with_value(
         F.split("text", "\n"), lambda split: F.transform(wanted, lambda one: one.withField("text", split[one["line"]]))
@@ -216,7 +215,7 @@ def _with_texts(lines: DataFrame, texts: DataFrame) -> DataFrame:
         return *block.select(["node", "neighbourhood", *HALVES]).columns, joined, pc.utf8_length(joined)
 
     schema = "node long, neighbourhood long, low long, high long, text string, size long"
-    raw = marked.where(wanted.isNotNull()).select(F.inline(fetched)).dropDuplicates(["node"])
+    raw = marked.select(F.inline(fetched)).dropDuplicates(["node"])
     return map_texts(raw, normalise, schema)
 
 

@@ -33,7 +33,6 @@ from spendlake.llm.frames import (
     attach,
     identified,
     map_batches,
-    measured,
     settled,
     spread,
     text,
@@ -73,7 +72,7 @@ def remove_repeats(
     texts = identified(docs).withColumns({"start": F.lit(0), "length": F.length(data), "text": data})
     sizes = [max(min_bytes // 4, 1), min_bytes] if anchor_sizes is None else anchor_sizes
     spans = settled(docs.sparkSession, lambda: _merged(_repeats(texts, texts, min_bytes, sizes, max_anchor_bytes)))
-    marked, name = attach(docs, measured(spans, 32 * F.size("spans")))
+    marked, name = attach(docs, spans, 32 * F.size("spans"))
     spans = F.coalesce(F.col(name)["spans"], F.array())
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.octet_length(text()))
 
@@ -164,14 +163,14 @@ def _anchors(data: np.ndarray, first: int, last: int, window: int, size: int) ->
 def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch each piece's bytes, as ``text``, from its document."""
     wanted = F.collect_list(F.struct("anchor", "start", "length")).alias("wanted")
-    marked, name = attach(texts, measured(pieces.groupBy(*DOCUMENT).agg(wanted), 40 * F.size("wanted")))
+    marked, name = attach(texts, pieces.groupBy(*DOCUMENT).agg(wanted), 40 * F.size("wanted"), "inner")
     wanted = F.col(name)["wanted"]
 
     def fetch(data: Column) -> Column:
         return F.transform(wanted, lambda one: one.withField("text", F.substring(data, one.start + 1, one.length)))
 
     fetched = F.inline(with_value(F.col("text"), fetch))
-    return marked.where(wanted.isNotNull()).select(*DOCUMENT, fetched).distinct()
+    return marked.select(*DOCUMENT, fetched).distinct()
 
 
 def _compare_in_shards(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
