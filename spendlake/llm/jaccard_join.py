@@ -8,7 +8,7 @@ upper bitmaps would be all ones, so the sets are first dealt out to many trees i
 3. With shingles ordered from rare to frequent, two linked sets share one of their first few. Sets that are
    connected through such shingles form a neighbourhood, and each neighbourhood gets its own trees.
 
-Shingles are compared by 64-bit hashes, and whole sets by 128-bit hashes.
+Shingles are compared by 64-bit hashes, and whole sets by 128-bit hashes, of which step 2 uses one half.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlake.llm.arrays import find, from_lists, owners_of, starts_run, to_lists
+from spendlake.llm.arrays import find, from_lists, ranges, row_sums, run_bounds, starts_run, to_lists
 from spendlake.llm.clustering import components, link_neighbourhoods, unite
 from spendlake.llm.exchange import map_buckets, pack
 from spendlake.llm.frames import BLOCK_BYTES, DOCUMENT, Columns, attach, identified, map_texts, settled
@@ -34,6 +34,7 @@ from spendlake.runtime import materialize, materialize_observing
 BUCKET_SHINGLES = 1 << 20
 TILE_SHINGLES = 1 << 19
 SEVERAL_OWNERS = -1
+DIGEST = ["owner", "checksum"]
 
 
 def jaccard_components(
@@ -49,16 +50,15 @@ def jaccard_components(
     texts = identified(docs)
 
     def build() -> DataFrame:
-        described = materialize(_describe(texts, shingle_words), "described")
-        sets = described.where(F.col("size") > 0).groupBy("digest", "size").agg(F.min(_seniority()).alias("first"))
-        sets = sets.withColumn("node", F.monotonically_increasing_id())
-        sets, n_shingles = materialize_observing(sets, "sets", F.sum("size"))
+        described, n_shingles = materialize_observing(_describe(texts, shingle_words), "described", F.sum("size"))
+        sets = described.where(F.col("size") > 0).groupBy(*DIGEST, "size").agg(F.min(_seniority()).alias("first"))
+        sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()), "sets")
 
         n_buckets = math.ceil((n_shingles or 1) / BUCKET_SHINGLES)
-        private = _private_shingles(_texts_of(sets, texts), shingle_words, n_buckets)
+        private = _private_shingles(texts, shingle_words, n_buckets)
         n_shared = F.col("size") - F.coalesce("n_private", F.lit(0))
-        linkable = sets.join(private, "node", "left").where(100 * n_shared >= percent * F.col("size"))
-        members = materialize(_shingle_lists(_texts_of(linkable, texts), shingle_words), "lists")
+        linkable = sets.join(private, "owner", "left").where(100 * n_shared >= percent * F.col("size"))
+        members = materialize(_shingle_lists(linkable, texts, shingle_words), "lists")
         members = members.join(_neighbourhoods(members, percent), "node")
         linked = link_neighbourhoods(members, partial(_link_similar, percent), tile_shingles, percent)
         return _per_document(described, sets.join(linked, "node", "left"))
@@ -79,41 +79,47 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.n
     return as_sets(*shingles(words.hashes(), words.bounds, shingle_words))
 
 
+def _digests(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The two halves of each set's hash. The first names the set as the ``owner`` of its shingles."""
+    digests = b"".join(map(xxhash.xxh3_128_digest, np.split(tokens, bounds[1:-1])))
+    return np.frombuffer(digests, np.int64).reshape(-1, 2).T
+
+
 def _describe(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """The ``size`` and ``digest`` of each row's set."""
+    """The ``size`` and digest of each row's set."""
 
     def describe(block: pa.RecordBatch) -> Columns:
         tokens, bounds = _shingle_sets(block["text"], shingle_words)
-        digests = [xxhash.xxh3_128_digest(own) for own in np.split(tokens, bounds[1:-1])]
-        return block["doc_id"], block["version"], np.diff(bounds), digests
+        return block["doc_id"], block["version"], np.diff(bounds), *_digests(tokens, bounds)
 
-    return map_texts(texts, describe, "doc_id long, version int, size long, digest binary")
+    return map_texts(texts, describe, "doc_id long, version int, size long, owner long, checksum long")
 
 
-def _texts_of(sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each set's ``node`` with the text of its first document."""
-    marked, name = attach(texts, sets.select("first.doc_id", "first.version", "node"), how="inner")
-    return marked.select(F.col(name)["node"].alias("node"), "text")
+def _shingle_lists(sets: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Each set's ``node`` with its ``shingles``, from the text of its first document."""
 
-
-def _shingle_lists(texts: DataFrame, shingle_words: int) -> DataFrame:
     def listed(block: pa.RecordBatch) -> Columns:
         tokens, bounds = _shingle_sets(block["text"], shingle_words)
         return block["node"], np.diff(bounds), to_lists(tokens.view(np.int64), bounds)
 
-    return map_texts(texts.dropDuplicates(["node"]), listed, "node long, size long, shingles array<long>")
+    marked, name = attach(texts, sets.select("first.doc_id", "first.version", "node"), how="inner")
+    firsts = marked.select(F.col(name)["node"].alias("node"), "text").dropDuplicates(["node"])
+    return map_texts(firsts, listed, "node long, size long, shingles array<long>")
 
 
 def _private_shingles(texts: DataFrame, shingle_words: int, n_buckets: int) -> DataFrame:
-    """For each ``node``, a lower bound ``n_private`` on its shingles that no other node has.
+    """For each ``owner``, a lower bound ``n_private`` on its shingles that no other set has.
 
     This is the only shuffle of all shingles, so they travel packed, as 32 bits within a bucket; a collision
-    only makes a private shingle look shared. A block sends each shingle once, however many texts have it.
+    only lowers a count. A block sends each shingle once, however many texts have it. Copies of a set name the
+    same owner wherever they lie, so the texts are read in place.
     """
 
     def post(block: pa.RecordBatch) -> Columns:
         tokens, bounds = _shingle_sets(block["text"], shingle_words)
-        owners = block["node"].to_numpy()[owners_of(bounds)]
+        owners, firsts = np.unique(_digests(tokens, bounds)[0], return_index=True)
+        sizes = np.diff(bounds)[firsts]
+        tokens, owners = tokens[ranges(bounds[firsts], sizes)], np.repeat(owners, sizes)
         ordered = np.sort(tokens)
         shared = np.unique(ordered[~starts_run(ordered)])
         alone = find(shared, tokens) < 0
@@ -123,19 +129,20 @@ def _private_shingles(texts: DataFrame, shingle_words: int, n_buckets: int) -> D
 
     def tally(tokens: np.ndarray, owners: np.ndarray) -> Columns:
         postings = np.sort(tokens.astype(np.uint64) << 32 | np.arange(len(tokens), dtype=np.uint64))
-        first = starts_run(postings >> 32)
-        private = owners != SEVERAL_OWNERS
-        private[postings[~(first & np.roll(first, -1))].astype(np.uint32)] = False
-        nodes, counts = np.unique(owners[private], return_counts=True)
-        return pack(nodes % n_buckets, nodes, counts.astype(np.uint32))
+        owners, runs = owners[postings.astype(np.uint32)], run_bounds(postings >> 32)
+        is_other = starts_run(owners)
+        is_other[runs[:-1]] = False
+        sole = owners[runs[:-1]][row_sums(is_other, runs) == 0]
+        sole, counts = np.unique(sole[sole != SEVERAL_OWNERS], return_counts=True)
+        return pack(sole % n_buckets, sole, counts.astype(np.uint32))
 
-    def add_up(nodes: np.ndarray, counts: np.ndarray) -> Columns:
-        nodes, places = np.unique(nodes, return_inverse=True)
-        return nodes, np.bincount(places, counts).astype(np.int64)
+    def add_up(owners: np.ndarray, counts: np.ndarray) -> Columns:
+        owners, places = np.unique(owners, return_inverse=True)
+        return owners, np.bincount(places, counts).astype(np.int64)
 
-    postings = map_texts(texts, post, "bucket int, tokens binary, owners binary", BLOCK_BYTES)
-    tallies = map_buckets(postings, [np.uint32, np.int64], tally, "bucket int, nodes binary, counts binary")
-    return map_buckets(tallies, [np.int64, np.uint32], add_up, "node long, n_private long")
+    postings = map_texts(texts.select("text"), post, "bucket int, tokens binary, owners binary", BLOCK_BYTES)
+    tallies = map_buckets(postings, [np.uint32, np.int64], tally, "bucket int, owners binary, counts binary")
+    return map_buckets(tallies, [np.int64, np.uint32], add_up, "owner long, n_private long")
 
 
 def _neighbourhoods(members: DataFrame, percent: int) -> DataFrame:
@@ -170,7 +177,7 @@ def _per_document(described: DataFrame, sets: DataFrame) -> DataFrame:
     """Give every row the first document of its set's component."""
     sets = sets.withColumn("component", F.coalesce("component", "node"))
     leaders = lookup(sets, sets.groupBy("component").agg(F.min("first").alias("leader")), ["component"])
-    return lookup(described, leaders.select("digest", "leader"), ["digest"]).select(
+    return lookup(described, leaders.select(*DIGEST, "leader"), DIGEST).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("leader.doc_id", "doc_id").alias("component_id"),
