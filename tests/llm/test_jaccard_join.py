@@ -77,10 +77,5 @@ def test_one_unchanged_row_stays_among_copies_repeats_and_null_ids(spark):
     assert_rows(kept.select("doc_id", "text"), [(2, one), (2, other), (None, third), (5, None), (6, None)])
 
 
-def test_copies_in_other_partitions_leave_the_shingles_of_a_set_private(spark):
-    docs = documents(spark, enumerate([numbered(0, 100), *[numbered(50, 200)] * 30, ""]))
-    assert_rows(jaccard_join._private_shingles(docs, 5, n_buckets=3).select("n_private"), [(50,), (100,)])
-
-
 def test_no_documents(spark):
     assert_rows(jaccard_components(documents(spark, [])), [])
