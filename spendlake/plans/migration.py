@@ -29,17 +29,17 @@ def migrate(
     """
     spark = tables[COMMITMENT.name].sparkSession
 
-    def reconciled_draft(entity: Entity) -> Draft:
+    def reconciled_draft(entity: Entity) -> tuple[Draft, DataFrame]:
         stored = collection(spark, f"{target}/{entity.name}", shapes.document_schema(entity))
         draft = stored.draft(shapes.entity_documents(entity, tables, limit))
-        reconcile_documents(entity, draft.read(), tables)
-        return draft
+        documents = draft.read()
+        reconcile_documents(entity, documents, tables)
+        return draft, documents
 
     with temporary_scratch(spark):
-        drafts = dict(zip(ENTITIES, in_parallel(spark, reconciled_draft, ENTITIES.values())))
-    for draft in drafts.values():
-        draft.replace_table()
-    return {name: draft.read() for name, draft in drafts.items()}
+        drafts, collections = zip(*in_parallel(spark, reconciled_draft, ENTITIES.values()))
+    in_parallel(spark, Draft.replace_table, drafts)
+    return dict(zip(ENTITIES, collections))
 
 
 def reconcile_documents(entity: Entity, documents: DataFrame, tables: Mapping[str, DataFrame]) -> None:

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -124,10 +124,11 @@ class RelationalLoad:
     def _stage(self, category: str, attempt: Notes) -> None:
         table = self.staging(category)
         with self._measure(f"staging_{category}") as counts:
-            draft = table.draft(self._validated(category))
-            kept = F.col("reason").isNull() & self.period.has_year()
+            outcomes, kept = Observation(), F.col("reason").isNull() & self.period.has_year()
+            tallies = F.count_if(kept).alias("kept"), F.count("reason").alias("rejected")
+            draft = table.draft(self._validated(category).observe(outcomes, *tallies))
             counts.rows_in = draft.n_rows
-            counts.rows_out, counts.rows_rejected = draft.read().agg(F.count_if(kept), F.count("reason")).first()
+            counts.rows_out, counts.rows_rejected = outcomes.get["kept"], outcomes.get["rejected"]
             self._require_enough(category, draft.read(), counts)
             draft.replace_table({**attempt, "rows_kept": counts.rows_out})
 
