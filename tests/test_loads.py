@@ -142,6 +142,16 @@ def test_too_many_rejects_stop_a_load_before_any_entity_is_written(spark, tmp_pa
     assert load.warehouse.scan().keys() == ENTITIES.keys()
 
 
+def test_files_without_records_load_as_empty_tables(spark, tmp_path):
+    for layout in (EXPENSES, TENDERS):
+        write_csv(tmp_path / layout.name / "empty.csv", layout, [])
+    inputs = {layout.name: str(tmp_path / layout.name) for layout in (EXPENSES, TENDERS)}
+    load = RelationalLoad(inputs, Warehouse(spark, str(tmp_path / "warehouse")))
+    load.run()
+    assert [load.staging(category).notes["rows_kept"] for category in inputs] == [0, 0]
+    assert all(rows.isEmpty() for rows in load.warehouse.scan().values())
+
+
 def test_measured_counts_match_their_sql(spark, sample_dir):
     stages = queries.measured_load(spark, sample_dir)
     assert_matches_sql(stages.drop("run_id", "started_at", "seconds"), sample_dir, spec_sql("stage_counts"))
