@@ -12,7 +12,7 @@ def within_distance(left: str, right: str, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn one string into the other."""
     if abs(len(left) - len(right)) > limit:
         return False
-    return _upper_bound(left, right) <= limit or edit_distance(*_differing_parts(left, right)) <= limit
+    return upper_bound(left, right) <= limit or edit_distance(*_differing_parts(left, right)) <= limit
 
 
 def edit_distance(left: str, right: str) -> int:
@@ -38,7 +38,7 @@ def _differing_parts(left: str, right: str) -> tuple[str, str]:
     return left, right
 
 
-def _upper_bound(left: str, right: str) -> int:
+def upper_bound(left: str, right: str) -> int:
     """The cost of one alignment, found by splitting at shared text. Near-linear for long, similar strings."""
     left, right = _differing_parts(left, right)
     if len(left) <= SPLIT_LENGTH:
@@ -46,5 +46,5 @@ def _upper_bound(left: str, right: str) -> int:
     for middle in range(len(left) // 2, len(left) * 3 // 4, ANCHOR_LENGTH)[:8]:
         earliest = max(middle - abs(len(left) - len(right)) - ANCHOR_LENGTH, 0)
         if (place := right.find(left[middle : middle + ANCHOR_LENGTH], earliest)) >= 0:
-            return _upper_bound(left[:middle], right[:place]) + _upper_bound(left[middle:], right[place:])
+            return upper_bound(left[:middle], right[:place]) + upper_bound(left[middle:], right[place:])
     return max(len(left), len(right))

@@ -1,49 +1,25 @@
 """Keep one occurrence of every line that the corpus repeats, literally or with small changes.
 
-A line is normalised to its lower-cased words. Equal lines are one member, with a 128-bit SimHash of their
-distinct words. Fingerprints are joined on pairs of their eight 16-bit blocks: by the pigeonhole principle,
-all that differ in at most six bits agree on two blocks, and most that differ a little more do so as well.
-Such lines are linked if their edit similarity confirms it, and each connected group keeps its first occurrence.
+A line is normalised to its lower-cased words. Equal lines are one member, known by a 128-bit hash. All members
+whose edit similarity reaches the threshold are linked, and each connected group keeps its first occurrence.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.llm.arrays import GOLDEN, bounds_of, mix, ranges, row_sums, starts_run, to_blobs
-from spendlake.llm.clustering import components, link_neighbourhoods, unite
-from spendlake.llm.edit_distance import within_distance
-from spendlake.llm.frames import (
-    DOCUMENT,
-    Columns,
-    attach,
-    identified,
-    map_batches,
-    map_texts,
-    settled,
-    spread,
-    text,
-    whole_groups,
-    with_value,
-)
-from spendlake.llm.simhash import row_fingerprints
-from spendlake.llm.words import plain_words
+from spendlake.llm.arrays import GOLDEN, bounds_of, mix, ranges, row_sums, to_blobs
+from spendlake.llm.edit_join import similar_components
+from spendlake.llm.frames import DOCUMENT, Columns, attach, identified, map_texts, settled, text, with_value
+from spendlake.llm.words import Words, plain_words
 from spendlake.operators.joins import lookup
-from spendlake.runtime import materialize, materialize_observing
+from spendlake.runtime import materialize
 
-HALVES = ["low", "high"]
 LINE = ["node", "low"]
-N_BLOCKS = 8
-RADIUS = 24
-BUCKET_LINES = 1 << 18
-RUN_LINES = 1024
 TILE_CHARACTERS = 1 << 21
 
 
@@ -68,9 +44,7 @@ def drop_repeated_lines(docs: DataFrame, **options: int) -> DataFrame:
     return kept.drop(name)
 
 
-def repeated_lines(
-    docs: DataFrame, percent: int = 80, bucket_lines: int = BUCKET_LINES, tile_characters: int = TILE_CHARACTERS
-) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = 80, tile_characters: int = TILE_CHARACTERS) -> DataFrame:
     """The occurrences to remove (``doc_id``, ``version``, ``line`` from 0), each with the one ``kept`` instead.
 
     Edit similarity is one minus the distance between two normalised lines over the length of the longer, and
@@ -81,14 +55,11 @@ def repeated_lines(
 
     def build() -> DataFrame:
         place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOCUMENT, "line")
-        schema = "doc_id long, version int, line int, node long, low long, high long"
+        schema = "doc_id long, version int, line int, node long, low long"
         occurrences = materialize(map_texts(texts, _fingerprint_lines, schema), "occurrences")
         lines = _first_occurrences(occurrences)
-        lines, n_lines = materialize_observing(lines, "lines", F.count("*"))
-
-        near = components(_near_fingerprints(lines.select("node", *HALVES), n_lines, bucket_lines))
-        members = _with_texts(lines.join(near.toDF("node", "neighbourhood"), "node"), texts)
-        linked = link_neighbourhoods(members, partial(_link_similar, percent), tile_characters, percent)
+        members = map_texts(texts, _normalise_lines, "node long, text string, size long")
+        linked = similar_components(members.distinct(), percent, tile_characters)
 
         repeated = lines.join(linked, "node", "left").where(F.col("component").isNotNull() | (F.col("count") > 1))
         repeated = repeated.select(*LINE, place.alias("first"), F.coalesce("component", "node").alias("component"))
@@ -104,23 +75,11 @@ def repeated_lines(
 
 
 def fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each line with words: its text, its number there, a hash of its normalised form, and its SimHash."""
-    words = plain_words(texts)
-    hashes = words.hashes()
-    all_bounds = np.append(0, np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n"))))
-    filled = np.flatnonzero(np.diff(all_bounds))
-    counts = np.diff(all_bounds)[filled]
-    places = ranges(np.zeros_like(counts), counts).view(np.uint64)
-    digests = row_sums(mix(hashes + places * GOLDEN), bounds_of(counts), np.uint64)
-
-    features = np.sort(np.repeat(np.arange(len(counts), dtype=np.uint64) << 32, counts) | hashes >> 32)
-    features = features[starts_run(features)]
-    bounds = np.searchsorted(features, np.arange(len(counts) + 1, dtype=np.uint64) << 32)
-    prints = np.stack([row_fingerprints(mix((features << 32) + half), bounds) for half in (1, 2)], axis=1)
-
+    """For each line with words: its text, its number there, and both halves of the hash of its normalised form."""
+    filled, _, halves = _hashed_lines(plain_words(texts))
     first_lines = bounds_of(pc.count_substring(texts, "\n").to_numpy() + 1)
     rows = np.searchsorted(first_lines, filled, "right") - 1
-    return rows, filled - first_lines[rows], digests, prints
+    return rows, filled - first_lines[rows], *halves
 
 
 def _with_removals(docs: DataFrame, options: dict[str, int]) -> tuple[DataFrame, str, Column, Column]:
@@ -138,100 +97,32 @@ def _with_removals(docs: DataFrame, options: dict[str, int]) -> tuple[DataFrame,
     return marked, name, F.coalesce(F.array_size(removed), F.lit(0)).cast("long"), cleaned
 
 
+def _hashed_lines(words: Words) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Which lines have words, their bounds among the words, and both halves of their hashes."""
+    all_bounds = np.append(0, np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n"))))
+    filled = np.flatnonzero(np.diff(all_bounds))
+    counts = np.diff(all_bounds)[filled]
+    placed = mix(words.hashes() + ranges(np.zeros_like(counts), counts).view(np.uint64) * GOLDEN)
+    bounds = bounds_of(counts)
+    return filled, bounds, [row_sums(half, bounds, np.uint64).view(np.int64) for half in (placed, mix(placed))]
+
+
 def _fingerprint_lines(block: pa.RecordBatch) -> Columns:
-    rows, numbers, digests, prints = fingerprints(block["text"])
-    return *(block[name].take(rows) for name in DOCUMENT), numbers, digests.view(np.int64), *prints.view(np.int64).T
+    rows, *columns = fingerprints(block["text"])
+    return *(block[name].take(rows) for name in DOCUMENT), *columns
+
+
+def _normalise_lines(block: pa.RecordBatch) -> Columns:
+    words = plain_words(block["text"])
+    _, bounds, (nodes, _) = _hashed_lines(words)
+    lengths = words.ends - words.starts
+    spelled = to_blobs(words.data[ranges(words.starts, lengths)], bounds_of(lengths)).view(pa.string())
+    joined = pc.binary_join(pa.LargeListArray.from_arrays(bounds, spelled), " ")
+    return nodes, joined, pc.utf8_length(joined)
 
 
 def _first_occurrences(occurrences: DataFrame) -> DataFrame:
     """One row per distinct line: its first occurrence, and its ``count``."""
     first = F.min(F.struct(F.col("doc_id").isNull(), *DOCUMENT, "line")).alias("first")
-    lines = occurrences.groupBy("node", *HALVES).agg(first, F.count("*").alias("count"))
-    return lines.select("node", *HALVES, "count", "first.doc_id", "first.version", "first.line")
-
-
-def _near_fingerprints(lines: DataFrame, n_lines: int, bucket_lines: int) -> DataFrame:
-    """Edges that connect, at the least, all lines that agree on two blocks and differ in at most ``RADIUS`` bits.
-
-    The shuffle is on the first block of a pair, and a task sorts by the second. A bucket far above the
-    average is instead joined on both blocks, and its lines connected to the first of their kind.
-    """
-    filed = lines.withColumn("bucket", F.explode(F.array(*map(_block_key, range(N_BLOCKS - 1)))))
-    limit = max(bucket_lines, 4 * n_lines >> 16)
-    # There are only 7 * 2 ** 16 buckets, so the hot ones can be listed.
-    hot = [row["bucket"] for row in filed.groupBy("bucket").count().where(F.col("count") > limit).collect()]
-    is_hot = F.col("bucket").isin(hot)
-    edges = map_batches(spread(filed.where(~is_hot), "bucket").sortWithinPartitions("bucket"), _scan, "a long, b long")
-
-    second = F.explode(F.array(*map(_block_key, range(N_BLOCKS))))
-    crowded = filed.where(is_hot).withColumn("second", second).where(F.col("second") > F.col("bucket"))
-    firsts = crowded.groupBy("bucket", "second").agg(F.min("node").alias("first"))
-    return edges.union(lookup(crowded, firsts, ["bucket", "second"]).select("node", "first")).distinct()
-
-
-def _block_key(block: int) -> Column:
-    """A block's number and value as one integer."""
-    return (F.shiftright(HALVES[block // 4], block % 4 * 16).bitwiseAND(0xFFFF) + (block << 16)).cast("int")
-
-
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """A spanning forest of the near fingerprints in whole buckets. A very long run is connected unseen."""
-    for batch in whole_groups(batches, "bucket"):
-        buckets, prints = batch["bucket"].to_numpy().astype(np.int64), _both_halves(batch)
-        rows, second = np.nonzero(np.arange(N_BLOCKS) > buckets[:, None] >> 16)
-        keys = (buckets[rows] * N_BLOCKS + second) << 16 | prints.view(np.uint16)[rows, second]
-        order = np.argsort(keys)
-        rows, keys, labels = rows[order], np.append(keys[order], -1), np.arange(len(batch))
-        going = np.flatnonzero(keys[:-1] == keys[1:])
-        long = np.isin(keys[going], keys[going][keys[going] == keys.take(going + RUN_LINES, mode="clip")])
-        unite(labels, rows[going[long]], rows[going[long] + 1])
-        going, step = going[~long], 1
-        while len(going):
-            left, right = rows[going], rows[going + step]
-            apart = np.flatnonzero(labels[left] != labels[right])
-            near = apart[np.bitwise_count(prints[left[apart]] ^ prints[right[apart]]).sum(axis=1) <= RADIUS]
-            unite(labels, left[near], right[near])
-            step += 1
-            going = going[keys[going] == keys[going + step]]
-        nodes = batch["node"].to_numpy()
-        moved = nodes != nodes[labels]
-        yield nodes[moved], nodes[labels[moved]]
-
-
-def _with_texts(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch the normalised ``text`` of each line, and its ``size``, from its first occurrence."""
-    wanted = F.collect_list(F.struct("line", "node", "neighbourhood", *HALVES)).alias("wanted")
-    marked, name = attach(texts, lines.groupBy(*DOCUMENT).agg(wanted), 56 * F.size("wanted"), "inner")
-    wanted = F.col(name)["wanted"]
-    fetched = with_value(
-        F.split("text", "\n"), lambda split: F.transform(wanted, lambda one: one.withField("text", split[one["line"]]))
-    )
-
-    def normalise(block: pa.RecordBatch) -> Columns:
-        words = plain_words(block["text"])
-        lengths = words.ends - words.starts
-        spelled = to_blobs(words.data[ranges(words.starts, lengths)], bounds_of(lengths)).view(pa.string())
-        joined = pc.binary_join(pa.LargeListArray.from_arrays(words.bounds, spelled), " ")
-        return *block.select(["node", "neighbourhood", *HALVES]).columns, joined, pc.utf8_length(joined)
-
-    schema = "node long, neighbourhood long, low long, high long, text string, size long"
-    raw = marked.select(F.inline(fetched)).dropDuplicates(["node"])
-    return map_texts(raw, normalise, schema)
-
-
-def _link_similar(percent: int, members: pa.Table, labels: np.ndarray) -> None:
-    prints, lines = _both_halves(members), members["text"].to_pylist()
-    for later in range(1, len(lines)):
-        differences = prints[:later] ^ prints[later]
-        distances = np.bitwise_count(differences).sum(axis=1)
-        joined = np.flatnonzero(((differences.view(np.uint16) == 0).sum(axis=1) >= 2) & (distances <= RADIUS))
-        joined = joined[np.argsort(distances[joined])]
-        while len(joined := joined[labels[joined] != labels[later]]):
-            earlier, joined = joined[0], joined[1:]
-            limit = max(len(lines[earlier]), len(lines[later])) * (100 - percent) // 100
-            if within_distance(lines[earlier], lines[later], limit):
-                unite(labels, earlier, later)
-
-
-def _both_halves(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-    return np.stack([rows[half].to_numpy() for half in HALVES], axis=1).view(np.uint64)
+    lines = occurrences.groupBy(*LINE).agg(first, F.count("*").alias("count"))
+    return lines.select(*LINE, "count", "first.doc_id", "first.version", "first.line")

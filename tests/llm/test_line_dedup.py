@@ -1,14 +1,12 @@
 """Fuzzy line deduplication against brute force. Hand-built texts are made up for the tests."""
 
 import re
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
-import numpy as np
-import pyarrow as pa
 import pytest
 
-from spendlake.llm import frames, line_dedup, queries
+from spendlake.llm import frames, queries
 from spendlake.llm.edit_distance import edit_distance, within_distance
 from spendlake.llm.line_dedup import dedup_lines, drop_repeated_lines, repeated_lines
 from tests.llm import brute_force
@@ -16,6 +14,14 @@ from tests.llm.corpus import documents, edited, prose, stored_rows
 from tests.support import assert_rows, frame, rows_of
 
 
+def firsts_by_all_pairs(lines: list[str]) -> dict[int, int]:
+    def linked(a: int, b: int) -> bool:
+        return 5 * edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
+
+    numbers = range(len(lines))
+    return brute_force.connected(numbers, [pair for pair in combinations(numbers, 2) if linked(*pair)])
+
+
 def test_edit_distances_equal_the_plain_table():
     random = Random(19)
     for _ in range(500):
@@ -34,31 +40,36 @@ def test_long_lines_are_judged_exactly():
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "RUN_LINES", 6)
+def test_groups_equal_those_of_comparing_all_pairs(spark):
     random = Random(21)
     bases = [prose(random, 40) for _ in range(12)]
     lines = [edited(random, base, random.randint(0, 3)) for base in bases * 10 + bases[:1] * 80]
     lines += [" ".join(random.sample(base.split(), 40)) for base in bases]
     random.shuffle(lines)
-    prints = line_dedup.fingerprints(pa.array(lines))[-1]
-
-    def linked(a: int, b: int) -> bool:
-        difference = prints[a] ^ prints[b]
-        n_equal_blocks = (difference.view(np.uint16) == 0).sum()
-        joined = n_equal_blocks >= 2 and np.bitwise_count(difference).sum() <= line_dedup.RADIUS
-        return joined and 5 * edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
-
-    firsts = brute_force.connected(
-        range(len(lines)), [pair for pair in combinations(range(len(lines)), 2) if linked(*pair)]
-    )
+    firsts = firsts_by_all_pairs(lines)
     assert len(set(firsts.values())) < len(set(lines)) / 2
-    found = repeated_lines(documents(spark, enumerate(lines)), bucket_lines=12, tile_characters=3000)
+    found = repeated_lines(documents(spark, enumerate(lines)), tile_characters=3000)
     assert_rows(
         found.selectExpr("doc_id", "kept.doc_id AS first"), [pair for pair in firsts.items() if pair[0] != pair[1]]
     )
 
 
+@pytest.mark.parametrize("options", [{}, {"tile_characters": 2000}])
+def test_lines_at_the_threshold_are_found_wherever_their_edits_lie(spark, options):
+    # The lines are made up, and corrupted on purpose by the most edits allowed or by one more.
+    random, lines = Random(25), []
+    for size, extra, edit, spacing in product((5, 19, 64, 65, 129, 330), (0, 1), ("", "x", "x{}"), range(4)):
+        line = random.choices("abcdefghijklmnopé日本", k=size)
+        count = size // (4 if edit == "x{}" else 5) + extra
+        even, scattered = [at * size // count for at in range(count)], random.sample(range(size), count)
+        places = (range(count), range(size - count, size), even, scattered)[spacing]
+        lines += ["".join(line), "".join(edit.format(old) if at in places else old for at, old in enumerate(line))]
+    expected = [pair for pair in firsts_by_all_pairs(lines).items() if pair[0] != pair[1]]
+    assert len(expected) == len(lines) // 4
+    found = repeated_lines(documents(spark, enumerate(lines)), **options)
+    assert_rows(found.selectExpr("doc_id", "kept.doc_id AS first"), expected)
+
+
 def test_odd_rows_keep_their_blank_lines_and_first_occurrences(spark, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
     random = Random(22)
