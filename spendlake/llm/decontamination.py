@@ -1,15 +1,14 @@
 """Find the documents that quote items of an evaluation benchmark.
 
-Every item-sized window of words gets a SimHash fingerprint. A multi-index over four 16-bit blocks (Norouzi
-et al., "Fast Search in Hamming Space with Multi-Index Hashing", 2012) returns every item fingerprint within
-a Hamming radius, and an exact weighted comparison of shingles decides. The corpus is never shuffled: the
-index goes to the texts, in parts of bounded size.
+An inverted index gives every place at which a text has a shingle of an item. From those places follows the
+exact weighted similarity of every item-sized window, so no quotation that reaches the threshold is missed. The
+corpus is never shuffled: the index goes to the texts, in parts of bounded size.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -17,15 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.llm.arrays import bounds_of, find, owners_of, ranges, slices
+from spendlake.llm.arrays import bounds_of, find, owners_of, ranges, row_sums, slices, starts_run
 from spendlake.llm.frames import DOCUMENT, Columns, Shipped, annotate, attach, identified, map_texts, text, unused_name
-from spendlake.llm.simhash import MAX_VOTES, window_fingerprints
 from spendlake.llm.words import as_sets, plain_words, shingles
 from spendlake.operators.sets import stack
 
-N_BLOCKS = 4
 MIN_LINE_WORDS = 13
-STRIDE_WORDS = 1 << 16
+# Weights are whole multiples of 1 / SCALE, so that their sums are exact in any order.
+SCALE = 1 << 36
 MAX_PAIRS = 1 << 20
 _MATCHES = "array<struct<item_id: long, similarity: double, first_word: long>>"
 
@@ -37,7 +35,6 @@ def find_contamination(
     benchmark: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
-    radius: int = 7,
     index_bytes: int = 2 << 20,
     column: str = "matches",
 ) -> DataFrame:
@@ -45,14 +42,14 @@ def find_contamination(
 
     Case and punctuation are ignored. A match has the ``item_id``, the ``first_word`` of the best window,
     and its ``similarity``: the share of the item's shingle weight that the window holds, where shingles
-    that many items have weigh less. Long lines of an item are also looked for on their own. A literal
-    quotation is always found; an edited one if a window's fingerprint stays within ``radius`` bits.
+    that many items have weigh less. Long lines of an item are also looked for on their own. Every
+    window that reaches ``threshold`` is found, be the quotation literal, shortened or edited.
 
     Null texts and items without words match nothing; repeated items count once. The corpus is read once for
     every ``index_bytes`` of benchmark text, which bounds a task's memory and does not change the result.
     """
     *earlier, last = (
-        Shipped(docs.sparkSession, ItemIndex(items, weights, threshold, shingle_words, radius))
+        Shipped(docs.sparkSession, ItemIndex(items, weights, threshold, shingle_words))
         for items, weights in _parts(benchmark, shingle_words, index_bytes)
     )
 
@@ -76,112 +73,70 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return find_contamination(docs, benchmark, column=column, **options).where(F.size(column) == 0).drop(column)
 
 
-def window_size(n_words: int) -> int:
-    """An item's length rounded down by less than a fifth, so that items share a few window sizes."""
-    size = 1
-    while (larger := max(size + 1, size * 5 // 4)) <= min(n_words, MAX_VOTES):
-        size = larger
-    return size
-
-
-class HammingIndex:
-    """Finds all stored fingerprints within ``radius`` bits of a probe.
-
-    Two such fingerprints differ by at most ``radius // N_BLOCKS`` bits in one of their blocks, so each is
-    filed under all block values that near to its own.
-    """
-
-    def __init__(self, fingerprints: np.ndarray, radius: int):
-        self.fingerprints, self.radius = fingerprints, radius
-        values = np.arange(1 << 16, dtype=np.uint16)
-        flips = values[np.bitwise_count(values) <= radius // N_BLOCKS]
-        self.tables = []
-        for block in _blocks(fingerprints):
-            keys = (block[:, None] ^ flips).ravel()
-            counts = np.bincount(keys, minlength=len(values))
-            entries = (np.argsort(keys, kind="stable") // len(flips)).astype(np.int32)
-            self.tables.append((counts > 0, bounds_of(counts).astype(np.int32), entries))
-
-    def near(self, probes: np.ndarray) -> Iterator[np.ndarray]:
-        """Batches of (probe number, stored number); a pair may come once for each block."""
-        found = np.zeros((2, 0), np.int64)
-        for block, (occupied, bounds, entries) in zip(_blocks(probes), self.tables):
-            block = block.astype(np.intp)
-            hits = np.flatnonzero(occupied.take(block, mode="clip"))
-            values = block.take(hits)
-            firsts = bounds.take(values)
-            counts = bounds[1:].take(values) - firsts
-            for part in slices(counts, MAX_PAIRS) if counts.sum() > MAX_PAIRS else [slice(None)]:
-                asked, stored = np.repeat(hits[part], counts[part]), entries[ranges(firsts[part], counts[part])]
-                close = np.flatnonzero(np.bitwise_count(probes[asked] ^ self.fingerprints.take(stored)) <= self.radius)
-                found = np.append(found, [asked[close], stored[close]], axis=1)
-                if found.size > MAX_PAIRS:
-                    yield found
-                    found = found[:, :0]
-        if found.size:
-            yield found
-
-
 class ItemIndex:
-    """The passages of some items, by window size, with their shingles. One that ``weights`` lacks weighs 1."""
+    """The passages of some items, with an entry for each distinct shingle. One that ``weights`` lacks weighs 1."""
 
-    def __init__(
-        self, items: Sequence[Item], weights: Mapping[int, float], threshold: float, shingle_words: int, radius: int
-    ):
+    def __init__(self, items: Sequence[Item], weights: Mapping[int, float], threshold: float, shingle_words: int):
         owned = [(item_id, passage) for item_id, item in items for passage in _passages(item)]
         self.item_ids, passages = [item_id for item_id, _ in owned], [passage for _, passage in owned]
-        self.lengths = np.array([len(passage) for passage in passages], np.int64)
-        self.widths = np.minimum(self.lengths, shingle_words)
-        self.threshold, self.windows = threshold, _index_windows(passages, radius)
+        lengths = np.array([len(passage) for passage in passages], np.int64)
+        self.threshold, self.widths = threshold, np.minimum(lengths, shingle_words)
+        self.spans = lengths - self.widths + 1
 
         entries = [
-            (shingle ^ number, number, count, weights.get(shingle, 1.0))
+            (shingle, number, count, round(weights.get(shingle, 1.0) * SCALE))
             for number, (passage, width) in enumerate(zip(passages, self.widths))
             for shingle, count in Counter(_shingles(passage, width)).items()
         ]
-        entries = np.array(sorted(entries), "i8, i8, i8, f8")
-        self.keys, numbers, self.counts, self.weights = (entries[name].copy() for name in entries.dtype.names)
-        self.totals = np.bincount(numbers, self.counts * self.weights)
+        hashes, self.numbers, self.counts, self.weights = np.array(entries, np.int64).reshape(-1, 4).T.copy()
+        self.keys, self.slots = np.unique(hashes, return_inverse=True)
+        self.bounds = np.searchsorted(self.numbers, np.arange(len(passages) + 1))
+        self.totals = row_sums(self.counts * self.weights, self.bounds)
 
     def search(self, texts: pa.Array) -> Columns:
         """For each text, its best match with every item that it quotes; of equal ones, the earliest."""
-        words = plain_words(texts)
-        hashes, bounds, found = words.hashes(), words.bounds, []
-        for rows, starts, numbers in self._candidates(hashes, bounds):
-            firsts = np.maximum(starts, bounds[rows])
-            ends = np.minimum(starts + self.lengths[numbers], bounds[rows + 1])
-            for part in slices(ends - firsts, MAX_PAIRS):
-                similarity = self._similarity(hashes, firsts[part], ends[part], numbers[part])
-                columns = -similarity, (firsts - bounds[rows])[part], rows[part], numbers[part]
-                found += zip(*(column[similarity >= self.threshold].tolist() for column in columns))
+        hashes, rows, words = _text_shingles(texts, np.unique(self.widths).tolist())
+        slots = find(self.keys, hashes)
+        hits = np.flatnonzero(slots >= 0)
+        hits = hits[np.argsort(slots[hits], kind="stable")]
+        n_hits = np.bincount(slots[hits], minlength=len(self.keys))
+        firsts, n_hits = bounds_of(n_hits)[self.slots], n_hits[self.slots]
+
+        # No window holds more of a passage than all the texts together.
+        held = row_sums(np.minimum(n_hits, self.counts) * self.weights, self.bounds)
+        possible, found = np.flatnonzero((held > 0) & ((held / self.totals).round(9) >= self.threshold)), []
+        for part in slices(row_sums(n_hits, self.bounds)[possible], MAX_PAIRS):
+            entries = ranges(self.bounds[possible[part]], np.diff(self.bounds)[possible[part]])
+            places = hits[ranges(firsts[entries], n_hits[entries])]
+            found += self._best_windows(np.repeat(entries, n_hits[entries]), places, rows, words)
         best: list[dict] = [{} for _ in range(len(texts))]
         for negated, first_word, row, number in sorted(found):
             best[row].setdefault(self.item_ids[number], (self.item_ids[number], -negated, first_word))
         return [[list(matches.values()) for matches in best]]
 
-    def _candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Batches of (text, word at which the passage would start, passage) for the windows within the radius."""
-        rows = owners_of(bounds)
-        for base in range(0, len(hashes), STRIDE_WORDS):
-            prints = window_fingerprints(hashes[base : base + STRIDE_WORDS + MAX_VOTES], list(self.windows))
-            for probes, (size, (index, numbers, shifts)) in zip(prints, self.windows.items()):
-                for asked, stored in index.near(probes[:STRIDE_WORDS]):
-                    inside = rows[base + asked] == rows[base + asked + size - 1]
-                    places, stored = base + asked[inside], stored[inside]
-                    found = np.stack([rows[places], places - shifts[stored], numbers[stored]])
-                    found = found[:, np.lexsort(found)]
-                    yield found[:, np.diff(found, prepend=-1).any(axis=0)]
-
-    def _similarity(self, hashes: np.ndarray, firsts: np.ndarray, ends: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-        """The share of each passage's weight in its window. The passages have one window size."""
-        lengths = ends - firsts
-        found, bounds = shingles(hashes[ranges(firsts, lengths)], bounds_of(lengths), self.widths[numbers[0]])
-        windows = owners_of(bounds)
-        entries = find(self.keys, found.view(np.int64) ^ numbers[windows])
-        pairs, counts = np.unique((windows * len(self.keys) + entries)[entries >= 0], return_counts=True)
-        windows, entries = np.divmod(pairs, len(self.keys))
-        shared = np.bincount(windows, np.minimum(counts, self.counts[entries]) * self.weights[entries], len(numbers))
-        return (shared / self.totals[numbers]).round(9)
+    def _best_windows(self, entries: np.ndarray, places: np.ndarray, rows: np.ndarray, words: np.ndarray) -> list:
+        """(negated similarity, first word, text, passage) of the matches, from hits in order of entry and place.
+
+        A window loses nothing by starting at a hit. A hit counts for the windows that hold it, unless they start
+        so early that they already hold its shingle as often as the passage does.
+        """
+        numbers, weights = self.numbers[entries], self.weights[entries]
+        earliest = places - np.minimum(self.spans[numbers] - 1, words[places])
+        rivals = np.arange(len(entries)) - self.counts[entries]
+        surplus = (rivals >= 0) & (entries.take(rivals, mode="clip") == entries)
+        earliest[surplus] = np.maximum(earliest[surplus], places[rivals[surplus]] + 1)
+
+        origins = numbers * len(rows)
+        starts, changes = np.sort(origins + places), np.zeros(len(places) + 1, np.int64)
+        np.add.at(changes, starts.searchsorted(origins + earliest), weights)
+        np.subtract.at(changes, starts.searchsorted(origins + places, "right"), weights)
+        numbers, places = np.divmod(starts, len(rows))
+        similarity = (changes.cumsum()[:-1] / self.totals[numbers]).round(9)
+
+        groups, best = starts - words[places], np.flatnonzero(similarity >= self.threshold)
+        best = best[np.lexsort((-similarity[best], groups[best]))]
+        best = best[starts_run(groups[best])]
+        return list(zip(*(column[best].tolist() for column in (-similarity, words[places], rows[places], numbers))))
 
 
 def _parts(benchmark: DataFrame, shingle_words: int, index_bytes: int) -> Iterator[tuple[list[Item], dict[int, float]]]:
@@ -212,22 +167,16 @@ def _passages(item: str) -> list[np.ndarray]:
     return [words, *long] if len(words) else []
 
 
-def _index_windows(passages: list[np.ndarray], radius: int) -> dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]:
-    """For each window size: the fingerprints of all windows, their passages and their places there."""
-    by_size, indexes = defaultdict(list), {}
-    for number, passage in enumerate(passages):
-        size = window_size(len(passage))
-        (prints,) = window_fingerprints(passage, [size])
-        by_size[size].append((prints, np.full(len(prints), number), np.arange(len(prints))))
-    for size, parts in by_size.items():
-        prints, numbers, shifts = map(np.concatenate, zip(*parts))
-        indexes[size] = HammingIndex(prints, radius), numbers, shifts
-    return indexes
+def _text_shingles(texts: pa.Array, widths: Sequence[int]) -> np.ndarray:
+    """The hash, text and first word of every shingle, one width after the other."""
+    words, parts = plain_words(texts), [np.zeros((3, 0), np.int64)]
+    hashes = words.hashes()
+    for width in widths:
+        found, bounds = shingles(hashes, words.bounds, width)
+        rows = owners_of(bounds)
+        parts.append(np.stack([found.view(np.int64), rows, np.arange(len(rows)) - bounds[rows]]))
+    return np.concatenate(parts, axis=1)
 
 
 def _shingles(words: np.ndarray, width: int) -> list[int]:
     return shingles(words, np.array([0, len(words)]), width)[0].view(np.int64).tolist()
-
-
-def _blocks(fingerprints: np.ndarray) -> np.ndarray:
-    return fingerprints.view(np.uint16).reshape(-1, N_BLOCKS).T

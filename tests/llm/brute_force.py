@@ -38,6 +38,17 @@ def jaccard_components(docs: list[tuple], percent: int = 80) -> list[tuple]:
     return [(doc_id, len(sets[doc_id]), first) for doc_id, first in connected(sets, links).items()]
 
 
+def quoted_share(text: str, item: str) -> float:
+    """The largest share of the item's shingles that a window of its length holds."""
+
+    def counted(words: list[str]) -> Counter:
+        return Counter(tuple(words[at : at + 5]) for at in range(len(words) - 4))
+
+    ours, theirs = (re.findall(r"[^\W_]+", one.lower()) for one in (text, item))
+    wanted = counted(theirs)
+    return max((counted(ours[at : at + len(theirs)]) & wanted).total() for at in range(len(ours))) / wanted.total()
+
+
 def without_repeats(texts: list[str | None], window: int) -> list[tuple[list[tuple[int, int]], bytes]]:
     """The removed runs and the remaining bytes of each text."""
     texts = [(text or "").encode() for text in texts]

@@ -2,40 +2,41 @@
 
 from random import Random
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
 from spendlake.llm import queries
-from spendlake.llm.decontamination import HammingIndex, ItemIndex, drop_contaminated, find_contamination
-from spendlake.llm.simhash import row_fingerprints, window_fingerprints
+from spendlake.llm.decontamination import ItemIndex, drop_contaminated, find_contamination
+from tests.llm.brute_force import quoted_share
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, stored_rows
 from tests.support import assert_rows, frame, rows_of
 
 ITEMS = "item_id long, text string"
 
 
-def majority(hashes: np.ndarray) -> int:
-    return sum(1 << bit for bit in range(64) if 2 * int((hashes >> bit & 1).sum()) > len(hashes))
+def test_shortened_and_edited_quotations_are_found_as_by_trying_every_window(spark):
+    random = Random(26)
+    items, quoted = [prose(random, size) for size in (15, 18, 22, 27, 33, 41, 51, 60) * 4], []
+    for number, item in enumerate(items):
+        parts = item.split()
+        cut = len(parts) * 15 // 100
+        forms = parts[:-cut], parts[cut:], [*parts[:7], "x", "y", "z", *parts[10:]], [*parts[:7], "x", *parts[7:]]
+        quoted += [(number, " ".join([prose(random, n), *form, prose(random, n)])) for form in forms for n in (0, 9)]
+    shares = [(row, number, round(quoted_share(text, items[number]), 9)) for row, (number, text) in enumerate(quoted)]
+    expected = [match for match in shares if match[2] >= 0.8]
+    assert len(quoted) / 2 < len(expected) < len(quoted)
+    docs, benchmark = documents(spark, enumerate(text for _, text in quoted)), frame(spark, ITEMS, [*enumerate(items)])
+    found = find_contamination(docs, benchmark)
+    assert_rows(found.selectExpr("doc_id", "inline(matches)").drop("first_word"), expected)
 
 
-def test_fingerprints_are_bitwise_majorities():
-    hashes = np.random.default_rng(0).integers(0, 2**64, 5000, np.uint64)
-    for size, prints in zip((1, 12, 255), window_fingerprints(hashes, (1, 12, 255))):
-        for start in (0, 1919, 1920, 5000 - size):
-            assert prints[start] == majority(hashes[start : start + size])
-    expected = [majority(part) for part in np.split(hashes, [1, 256, 512])]
-    assert row_fingerprints(hashes, np.array([0, 1, 256, 512, 5000])).tolist() == expected
-
-
-@pytest.mark.parametrize("radius", [0, 3, 7, 9])
-def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
-    random = Random(radius)
-    stored = np.array([random.getrandbits(64) for _ in range(50)] + [0, 2**64 - 1], np.uint64)
-    flips = [sum(1 << bit for bit in random.sample(range(64), random.randint(0, 11))) for _ in range(100)]
-    probes = (stored[:, None] ^ np.array(flips, np.uint64)).ravel()
-    found = {pair for batch in HammingIndex(stored, radius).near(probes) for pair in zip(*batch)}
-    assert found == set(zip(*np.nonzero(np.bitwise_count(probes[:, None] ^ stored) <= radius)))
+def test_a_shingle_counts_only_as_often_as_the_item_has_it():
+    random = Random(27)
+    items, texts = ([" ".join(random.choices("aab", k=size)) for size in range(n, n + 20)] for n in (5, 20))
+    (found,) = ItemIndex(list(enumerate(items)), {}, 0.6, 5).search(pa.array(texts))
+    for text, matches in zip(texts, found):
+        shares = [round(quoted_share(text, item), 9) for item in items]
+        assert sorted(match[:2] for match in matches) == [pair for pair in enumerate(shares) if pair[1] >= 0.6]
 
 
 def test_the_sample_is_flagged_where_it_quotes_an_item(spark, sample_dir):
@@ -49,7 +50,7 @@ def test_lightly_edited_quotations_are_found():
     random = Random(5)
     items = [prose(random, random.randint(35, 70)) for _ in range(100)]
     texts = [f"{prose(random, 30)} {edited(random, item, 1)} {prose(random, 30)}" for item in items]
-    (matches,) = ItemIndex(list(enumerate(items)), {}, 0.8, 5, 7).search(pa.array(texts))
+    (matches,) = ItemIndex(list(enumerate(items)), {}, 0.8, 5).search(pa.array(texts))
     # An edit near either end leaves windows up to a shingle away equally good.
     for number, ((item_id, similarity, first_word),) in enumerate(matches):
         assert item_id == number and 0.8 <= similarity < 1 and abs(first_word - 30) <= 5
