@@ -2,14 +2,14 @@
 
 An inverted index gives every place at which a text has a shingle of an item. From those places follows the
 exact weighted similarity of every item-sized window, so no quotation that reaches the threshold is missed. The
-corpus is never shuffled: the index goes to the texts, in parts of bounded size.
+index of a small benchmark goes to the texts. A large one stays in tasks, and is joined with them on shingles.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.llm.arrays import bounds_of, find, owners_of, ranges, row_sums, slices, starts_run
-from spendlake.llm.frames import DOCUMENT, Columns, Shipped, annotate, attach, identified, map_texts, text, unused_name
+from spendlake.llm.frames import (
+    DOCUMENT,
+    Columns,
+    Shipped,
+    annotate,
+    attach,
+    identified,
+    map_texts,
+    settled,
+    text,
+    unused_name,
+)
 from spendlake.llm.words import as_sets, plain_words, shingles
-from spendlake.operators.sets import stack
+from spendlake.operators.joins import lookup
+from spendlake.runtime import materialize
 
 MIN_LINE_WORDS = 13
 # Weights are whole multiples of 1 / SCALE, so that their sums are exact in any order.
@@ -45,26 +57,22 @@ def find_contamination(
     that many items have weigh less. Long lines of an item are also looked for on their own. Every
     window that reaches ``threshold`` is found, be the quotation literal, shortened or edited.
 
-    Null texts and items without words match nothing; repeated items count once. The corpus is read once for
-    every ``index_bytes`` of benchmark text, which bounds a task's memory and does not change the result.
+    Null texts and items without words match nothing; repeated items count once. A benchmark of over
+    ``index_bytes`` of text is joined with the corpus instead of being collected, with the same result.
     """
-    *earlier, last = (
-        Shipped(docs.sparkSession, ItemIndex(items, weights, threshold, shingle_words))
-        for items, weights in _parts(benchmark, shingle_words, index_bytes)
-    )
-
-    def searched(rows: DataFrame, index: Shipped[ItemIndex], name: str) -> DataFrame:
-        return annotate(rows, lambda texts: index.value.search(texts), f"{name} {_MATCHES}")
+    spark = docs.sparkSession
+    items = benchmark.select(F.col("item_id").cast("long"), text().alias("text")).distinct()
+    n_items, n_bytes = items.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    items = _with_weights(items.where(F.col("text") != ""), n_items, shingle_words)
+    if (n_bytes or 0) <= index_bytes:
+        index = Shipped(spark, _index(items.collect(), threshold, shingle_words))
+        searched = annotate(docs, lambda texts: index.value.search(texts), f"{column} {_MATCHES}")
+        return searched.withColumn(column, F.array_sort(column))
 
-    if not earlier:
-        return searched(docs, last, column).withColumn(column, F.array_sort(column))
-    hits = stack(searched(identified(docs), index, "matches") for index in earlier)
-    hits = hits.select(*DOCUMENT, F.explode("matches").alias("match"))
-    hits = hits.groupBy(*DOCUMENT).agg(F.collect_set("match").alias("matches"))
+    hits = settled(spark, lambda: _joined_matches(identified(docs), items, threshold, shingle_words))
     # The empty column keeps the findings from taking its name.
-    marked, name = attach(docs.withColumn(column, F.lit(None).cast(_MATCHES)), hits, 40 * F.size("matches"))
-    matches = F.concat(column, F.coalesce(F.col(name)["matches"], F.array()))
-    return searched(marked, last, column).withColumn(column, F.array_sort(matches)).drop(name)
+    marked, name = attach(docs.withColumn(column, F.array().cast(_MATCHES)), hits, 40 * F.size("matches"))
+    return marked.withColumn(column, F.array_sort(F.coalesce(F.col(name)["matches"], column))).drop(name)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -93,6 +101,13 @@ class ItemIndex:
         self.bounds = np.searchsorted(self.numbers, np.arange(len(passages) + 1))
         self.totals = row_sums(self.counts * self.weights, self.bounds)
 
+    def telling_shingles(self) -> np.ndarray:
+        """Shingles of which every match holds one: the heaviest of each passage, until the rest cannot suffice."""
+        order = np.lexsort((-self.weights, self.numbers))
+        before = bounds_of((self.counts * self.weights)[order])
+        rest = before[self.bounds[self.numbers + 1]] - before[:-1]
+        return np.unique(self.keys[self.slots[order[(rest / self.totals[self.numbers]).round(9) >= self.threshold]]])
+
     def search(self, texts: pa.Array) -> Columns:
         """For each text, its best match with every item that it quotes; of equal ones, the earliest."""
         hashes, rows, words = _text_shingles(texts, np.unique(self.widths).tolist())
@@ -139,24 +154,60 @@ class ItemIndex:
         return list(zip(*(column[best].tolist() for column in (-similarity, words[places], rows[places], numbers))))
 
 
-def _parts(benchmark: DataFrame, shingle_words: int, index_bytes: int) -> Iterator[tuple[list[Item], dict[int, float]]]:
-    """The items in parts, with the inverse document frequencies of the shingles that several items have."""
-    items = benchmark.select(F.col("item_id").cast("long"), text().alias("text")).distinct()
-    n_items, n_bytes = items.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    n_parts = math.ceil((n_bytes or 1) / index_bytes)
-    items = items.withColumn("part", F.pmod(F.xxhash64("item_id"), F.lit(n_parts)))
+def _with_weights(items: DataFrame, n_items: int, shingle_words: int) -> DataFrame:
+    """Add a key, ``item``, and as ``weights`` the inverse document frequencies of the shingles that others share."""
+    items = items.withColumn("item", F.xxhash64("item_id", "text"))
 
     def listed(block: pa.RecordBatch) -> Columns:
         words = plain_words(block["text"])
         hashes, bounds = as_sets(*shingles(words.hashes(), words.bounds, shingle_words))
-        return block["part"].take(owners_of(bounds)), hashes.view(np.int64)
-
-    weight = F.log1p(n_items / F.count("*")) / math.log1p(max(n_items, 1))
-    holders = map_texts(items, listed, "part long, shingle long").groupBy("shingle")
-    shared = holders.agg(weight.alias("weight"), F.collect_set("part").alias("parts"), F.count("*").alias("count"))
-    for part in range(n_parts):
-        own = shared.where((F.col("count") > 1) & F.array_contains("parts", part)).select("shingle", "weight")
-        yield items.where(F.col("part") == part).drop("part").collect(), dict(own.collect())
+        return block["item"].take(owners_of(bounds)), hashes.view(np.int64)
+
+    weight = (F.log1p(n_items / F.col("count")) / math.log1p(max(n_items, 1))).alias("weight")
+    holders = map_texts(items, listed, "item long, shingle long")
+    shared = lookup(holders, holders.groupBy("shingle").count().where(F.col("count") > 1), ["shingle"], "inner")
+    weights = shared.groupBy("item").agg(F.collect_list(F.struct("shingle", weight)).alias("weights"))
+    return items.join(weights, "item", "left")
+
+
+def _index(items: Sequence[Mapping], threshold: float, shingle_words: int) -> ItemIndex:
+    weights = {shared["shingle"]: shared["weight"] for item in items for shared in item["weights"] or ()}
+    return ItemIndex([(item["item_id"], item["text"]) for item in items], weights, threshold, shingle_words)
+
+
+def _joined_matches(texts: DataFrame, items: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """The ``matches`` of each document that has any, among the items of which it holds a telling shingle."""
+    items = materialize(items, "items")
+
+    def item_shingles(block: pa.RecordBatch) -> Columns:
+        indexes = [_index([item], threshold, shingle_words) for item in block.to_pylist()]
+        return block["item"], [index.telling_shingles() for index in indexes], [index.widths for index in indexes]
+
+    telling = materialize(map_texts(items, item_shingles, "item long, keys array<long>, widths array<long>"), "telling")
+    widths = [width for (width,) in telling.select(F.explode("widths")).distinct().collect()]
+
+    def text_shingles(block: pa.RecordBatch) -> Columns:
+        hashes, rows, _ = _text_shingles(block["text"], widths)
+        return *(block[name].take(rows) for name in DOCUMENT), hashes
+
+    held = map_texts(texts, text_shingles, "doc_id long, version int, shingle long")
+    # The stored lists are far smaller than the rows they unfold to, so their size must not decide on a broadcast.
+    wanted = telling.select("item", F.explode("keys").alias("shingle")).hint("merge")
+    suspects = held.join(wanted, "shingle").select(*DOCUMENT, "item").distinct().join(items.hint("merge"), "item")
+    suspects = suspects.groupBy(*DOCUMENT).agg(
+        F.collect_list(F.struct("item_id", "text", "weights")).alias("items"),
+        F.sum(64 + F.octet_length("text") + 32 * F.coalesce(F.array_size("weights"), F.lit(0))).alias("n_bytes"),
+    )
+    marked, name = attach(texts, suspects, F.col("n_bytes"), "inner")
+
+    def judged(block: pa.RecordBatch) -> Columns:
+        indexes = (_index(own.as_py(), threshold, shingle_words) for own in block["items"])
+        matches = [index.search(block["text"][row : row + 1])[0][0] for row, index in enumerate(indexes)]
+        return *block.select(DOCUMENT).columns, matches
+
+    marked = marked.select(*DOCUMENT, "text", F.col(name)["items"].alias("items"))
+    found = map_texts(marked, judged, f"doc_id long, version int, matches {_MATCHES}")
+    return found.where(F.size("matches") > 0).dropDuplicates(DOCUMENT)
 
 
 def _passages(item: str) -> list[np.ndarray]:

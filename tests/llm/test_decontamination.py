@@ -5,7 +5,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from spendlake.llm import queries
+from spendlake.llm import decontamination, queries
 from spendlake.llm.decontamination import ItemIndex, drop_contaminated, find_contamination
 from tests.llm.brute_force import quoted_share
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, stored_rows
@@ -14,7 +14,8 @@ from tests.support import assert_rows, frame, rows_of
 ITEMS = "item_id long, text string"
 
 
-def test_shortened_and_edited_quotations_are_found_as_by_trying_every_window(spark):
+@pytest.mark.parametrize("options", [{}, {"index_bytes": 1000}])
+def test_shortened_and_edited_quotations_are_found_as_by_trying_every_window(spark, options):
     random = Random(26)
     items, quoted = [prose(random, size) for size in (15, 18, 22, 27, 33, 41, 51, 60) * 4], []
     for number, item in enumerate(items):
@@ -26,7 +27,7 @@ def test_shortened_and_edited_quotations_are_found_as_by_trying_every_window(spa
     expected = [match for match in shares if match[2] >= 0.8]
     assert len(quoted) / 2 < len(expected) < len(quoted)
     docs, benchmark = documents(spark, enumerate(text for _, text in quoted)), frame(spark, ITEMS, [*enumerate(items)])
-    found = find_contamination(docs, benchmark)
+    found = find_contamination(docs, benchmark, **options)
     assert_rows(found.selectExpr("doc_id", "inline(matches)").drop("first_word"), expected)
 
 
@@ -94,6 +95,15 @@ def test_quotations_of_any_length_and_place_with_an_index_in_parts(spark):
     assert_rows(kept.select("text"), [(text,) for text, matches in cases * 2 if not matches])
 
 
+def test_a_large_benchmark_is_indexed_in_tasks_only(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "Shipped", lambda *_: pytest.fail("an index was built outside the tasks"))
+    random = Random(28)
+    items = [(number, prose(random, 30)) for number in range(20)]
+    docs = documents(spark, enumerate([prose(random, 30), items[7][1]]))
+    found = find_contamination(docs, frame(spark, ITEMS, items), index_bytes=1000)
+    assert_rows(found.select("doc_id", "matches"), [(0, []), (1, [(7, 1.0, 0)])])
+
+
 def test_no_items_or_no_documents(spark):
     docs = documents(spark, enumerate(ODD_TEXTS))
     assert_rows(drop_contaminated(docs, frame(spark, ITEMS, [])), rows_of(docs))
