@@ -3,7 +3,7 @@
 A unigram tokenizer picks the segmentation whose pieces have the highest total score. The forward score of
 a prefix does not depend on what follows it, so each task puts the distinct pre-tokens of a block of text
 into a trie and scores every node once. Terminal nodes then hold the token counts, and a document's count is
-the sum over its pre-tokens. Nothing is shuffled.
+the sum over its pre-tokens. One too long to gain from the trie is scored on its own. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
@@ -21,7 +22,7 @@ from spendlake.llm.arrays import find, from_blobs, ranges, row_sums, run_bounds,
 from spendlake.llm.frames import BLOCK_BYTES, Columns, Shipped, annotate
 from spendlake.llm.words import utf8
 
-MAX_PRETOKEN_BYTES = 1024
+TRIE_DEPTH = 1024
 FALLBACK_PENALTY = 10.0
 # A path's cost is one integer: its negated score in units of 1 / SCALE, times STEPS, plus its token count.
 SCALE, STEPS = 1 << 20, 1 << 12
@@ -70,8 +71,7 @@ def count_tokens(docs: DataFrame, scores: Mapping[str, float]) -> DataFrame:
     """Add ``n_pretokens``, ``n_tokens`` and the ``log_probability`` of the best segmentation to every row.
 
     As in SentencePiece, a text gets a leading space, and a pre-token is a run of spaces with the word after
-    it. One of over ``MAX_PRETOKEN_BYTES`` goes on in a new pre-token. Of equally likely segmentations the
-    shortest counts. Null and empty texts have no tokens.
+    it, of any length. Of equally likely segmentations the shortest counts. Null and empty texts have no tokens.
     """
     model = Shipped(docs.sparkSession, Unigram.of(scores))
 
@@ -79,9 +79,9 @@ def count_tokens(docs: DataFrame, scores: Mapping[str, float]) -> DataFrame:
         data, offsets = utf8(texts, " ", "")
         cuts = _pretoken_bounds(data, offsets)
         pretokens = to_blobs(data, cuts).dictionary_encode()
-        costs = _terminal_costs(*from_blobs(pretokens.dictionary), model.value)[pretokens.indices.to_numpy()]
+        costs = _best_paths(pretokens.dictionary, model.value)[:, pretokens.indices.to_numpy()]
         bounds, filled = np.searchsorted(cuts, offsets), np.diff(offsets) > 1
-        surprise, n_tokens = (row_sums(part, bounds) * filled for part in np.divmod(costs, STEPS))
+        surprise, n_tokens = (row_sums(part, bounds) * filled for part in costs)
         return np.diff(bounds) * filled, n_tokens, -surprise / SCALE
 
     return annotate(docs, counts, "n_pretokens long, n_tokens long, log_probability double", BLOCK_BYTES)
@@ -91,12 +91,31 @@ def _pretoken_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = (data[1:] == 32) & (data[:-1] != 32)
     cut[offsets] = True
-    cuts = np.flatnonzero(cut)
-    n_more = (np.diff(cuts) - 1) // MAX_PRETOKEN_BYTES
-    more = np.repeat(cuts[:-1], n_more) + ranges(np.ones_like(n_more), n_more) * MAX_PRETOKEN_BYTES
-    for _ in range(3):
-        more -= data[more] & 0xC0 == 0x80
-    return np.union1d(cuts, more) if len(more) else cuts
+    return np.flatnonzero(cut)
+
+
+def _best_paths(pretokens: pa.Array, model: Unigram) -> np.ndarray:
+    """The negated score, and the token count, of the best segmentation of each pre-token."""
+    short = pc.binary_length(pretokens).to_numpy() <= TRIE_DEPTH
+    paths = np.zeros((2, len(pretokens)), np.int64)
+    paths[:, short] = np.divmod(_terminal_costs(*from_blobs(pretokens.filter(short)), model), STEPS)
+    if not short.all():
+        paths[:, ~short] = np.transpose(list(_long_paths(pretokens.filter(~short).to_pylist(), model)))
+    return paths
+
+
+def _long_paths(pretokens: list[bytes], model: Unigram) -> Iterator[tuple[int, int]]:
+    """The recurrence of ``_terminal_costs`` along single strings, in integers that no length can overflow."""
+    steps = max(map(len, pretokens)) + 1
+    children = {edge: state for state, edge in enumerate(model.edges.tolist(), 1)}
+    costs = [cost and cost // STEPS * steps + 1 for cost in model.costs.tolist()]
+    for pretoken in pretokens:
+        forward, matches = 0, []
+        for byte in pretoken:
+            matches.append((0, forward))
+            matches = [(child, before) for state, before in matches if (child := children.get(state * 256 + byte))]
+            forward = min([before + costs[state] for state, before in matches if costs[state]])
+        yield divmod(forward, steps)
 
 
 def _trie_levels(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:

@@ -46,11 +46,20 @@ def test_ties_unknown_characters_and_odd_rows(spark):
     assert_rows(count_tokens(documents(spark, rows), scores).select(*RESULT), counted(rows, scores))
 
 
-def test_a_text_without_spaces_is_counted_whole_and_cut_between_characters(spark):
+def test_a_text_without_spaces_is_one_pretoken(spark):
     ((n_pretokens, n_tokens),) = rows_of(
         count_tokens(documents(spark, [(1, "é" * 100_000)]), {"é": -1.0}).select(*RESULT[1:3])
     )
-    assert n_pretokens > 1 and n_tokens == 100_001
+    assert n_pretokens == 1 and n_tokens == 100_001
+
+
+def test_long_runs_without_spaces_get_their_best_segmentation(spark):
+    random = Random(29)
+    scores = {"a": -1.0, "b": -1.0, "ab": -2.0, "aba": -2.5, "baab": -3.0, " ": -1.0, "  ": -1.0, "é\n": -3.0}
+    runs = ["".join(random.choices(["a", "b", "aba", "é\n", "日"], k=size)) for size in (600, 5000)]
+    texts = [*runs, f"ab {runs[0]} a {runs[0]}", " " * 3000, *(("aba" * 700)[:size] for size in (1023, 1024, 2100))]
+    rows = list(enumerate(texts))
+    assert_rows(count_tokens(documents(spark, rows), scores).select(*RESULT), counted(rows, scores))
 
 
 def test_no_documents(spark):
