@@ -3,8 +3,9 @@
 Patterns find well-formed addresses and numbers. The field (Sutton and McCallum, "Collective Segmentation and
 Labeling of Distant Entities in Information Extraction", 2004) adds names, secrets and ill-formed numbers.
 Besides neighbouring tokens it links distant ones that are equal or similar, so that evidence at one mention
-reaches the others in the document. Words in small letters only are fixed as harmless, and so need no node.
-Every text is handled where it lies, without a shuffle.
+reaches the others in the document. A word without a capital, a digit or an @ is a node if it follows a cue or
+is similar to a node of its text; the others are fixed as harmless. Every text is handled where it lies,
+without a shuffle.
 """
 
 from __future__ import annotations
@@ -18,15 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.llm import crf
-from spendlake.llm.arrays import GOLDEN, bounds_of, find, owners_of, run_bounds
+from spendlake.llm.arrays import GOLDEN, bounds_of, find, owners_of, ranges, run_bounds
 from spendlake.llm.frames import Columns, Shipped, annotate, bounded_sample, text
-from spendlake.llm.pii_examples import CUE_WORDS, planted_examples
+from spendlake.llm.pii_examples import ANNOUNCING_WORDS, CUE_WORDS, planted_examples
 from spendlake.llm.pii_patterns import BASE_KINDS, Span, base_spans, digits
 from spendlake.llm.words import Words, hash_spans
 
 LABELS = (None, *BASE_KINDS, "name", "secret")
 FEATURE_BITS = 15
 SIMILAR_DIGITS = 7
+CUE_REACH = 3
 SMALL, CAPITAL, DIGIT, AT, DOT, DASH, PLUS, JOINER = (1 << bit for bit in range(8))
 _MARKS = {"@": AT, ".": DOT, "-": DASH, "+": PLUS, "_": JOINER, "/": JOINER, "%": JOINER}
 _LENGTH_STEPS = np.array([2, 3, 4, 5, 7, 9, 11, 14, 20, 30])
@@ -120,7 +122,8 @@ class Tokens:
         self.words = Words.of(codes, self.offsets, inside)
         self.shapes = np.bitwise_or.reduceat(self.classes * inside, self.words.starts)
         self.hashes = hash_spans(_FOLDED.take(codes).view(np.uint8), 2 * self.words.starts, 2 * self.words.ends)
-        self.nodes = np.flatnonzero(self.shapes & (CAPITAL | DIGIT | AT))
+        self.keys, self.cued = self._mention_keys(), self._after_cues()
+        self.nodes = np.flatnonzero(self._similar_to(self.cued | (self.shapes & (CAPITAL | DIGIT | AT) != 0)))
         self.starts, self.ends = self.words.starts[self.nodes], self.words.ends[self.nodes]
         self.rows = owners_of(np.searchsorted(self.nodes, self.words.bounds))
 
@@ -136,6 +139,16 @@ class Tokens:
     def graph(self, known: Sequence[Sequence[Span]]) -> crf.Graph:
         return crf.Graph(self._features(known), [self._chain_edges(), self._skip_edges()])
 
+    def _after_cues(self) -> np.ndarray:
+        """Mark the tokens within reach of an announcing word before them in their text."""
+        cued, rows = np.zeros(len(self.hashes), bool), owners_of(self.words.bounds)
+        cues = np.flatnonzero(np.isin(self.hashes, _word_hashes(ANNOUNCING_WORDS)))
+        cued[ranges(cues + 1, np.minimum(self.words.bounds[rows[cues] + 1] - cues - 1, CUE_REACH))] = True
+        return cued
+
+    def _similar_to(self, marked: np.ndarray) -> np.ndarray:
+        return find(np.sort(self.keys[marked]), self.keys) >= 0
+
     def _features(self, known: Sequence[Sequence[Span]]) -> np.ndarray:
         shape, length = self.shapes[self.nodes].astype(np.int64), self.ends - self.starts
         size = np.searchsorted(_LENGTH_STEPS, length, "right")
@@ -143,7 +156,7 @@ class Tokens:
         dots = np.flatnonzero(self.classes == DOT)
         n_dots = np.minimum(dots.searchsorted(self.ends) - dots.searchsorted(self.starts), 4)
         numbers = np.where(self.shapes & DIGIT, np.minimum(self.words.ends - self.words.starts, 15), 0)
-        cues = np.sort(Tokens(CUE_WORDS).hashes)
+        cues = _word_hashes(CUE_WORDS)
 
         def beside(values: np.ndarray, step: int) -> np.ndarray:
             places = self.nodes + step
@@ -154,6 +167,8 @@ class Tokens:
             is_mark = self.classes[places] & (SMALL | CAPITAL | DIGIT) == 0
             return np.minimum(self.words.data[places], 255).astype(np.int64) * is_mark
 
+        cue = [find(cues, beside(self.hashes, -back)) + 1 for back in range(CUE_REACH + 1)]
+        gap = mark(self.starts - 2) << 8 | mark(self.starts - 1)
         observations = [
             0,
             size,
@@ -161,41 +176,59 @@ class Tokens:
             shape << 4 | size,
             n_dots,
             self.labels(known),
-            mark(self.starts - 2) << 8 | mark(self.starts - 1),
+            gap,
             mark(self.ends),
             beside(self.shapes, -1),
             beside(self.shapes, 1),
             beside(numbers, -1) << 8 | beside(numbers, 0) << 4 | beside(numbers, 1),
-            *(find(cues, beside(self.hashes, step)) + 1 for step in (0, -1, -2, -3)),
+            *cue,
+            (cue[2] << 8 | cue[1]) << 16 | gap,
+            (cue[3] << 8 | cue[2]) << 8 | beside(self.shapes, -1),
+            # Without this, the many repeats of an ordinary word can talk each other into being a name.
+            self._similar_to(self.cued)[self.nodes] & (rough == SMALL),
         ]
         keys = [(np.int64(seen) << 3 | rough) << 5 | template for template, seen in enumerate(observations)]
         return (np.stack(keys).view(np.uint64) * GOLDEN >> 64 - FEATURE_BITS).view(np.int64)
 
     def _chain_edges(self) -> tuple[np.ndarray, np.ndarray]:
-        """Link nodes that follow each other on a line, with a space or a bracket between them."""
+        """Link nodes that follow each other on a line, with a space or a bracket between them.
+
+        A word in small letters is only linked to its like: after a capitalised name, it starts something else.
+        """
         between = self.words.data[self.ends[:-1]], self.words.data[self.starts[1:] - 1]
         close = (self.starts[1:] - self.ends[:-1] <= 2) & np.isin(between, list(b" ()")).all(axis=0)
-        left = np.flatnonzero(close)
+        small = self.shapes[self.nodes] & (CAPITAL | DIGIT | AT) == 0
+        left = np.flatnonzero(close & (small[:-1] == small[1:]))
         return left, left + 1
 
     def _skip_edges(self) -> tuple[np.ndarray, np.ndarray]:
-        """Link each mention to the one before it and to the first.
-
-        Tokens are similar if they differ only in case, are numbers that end alike, or if one is the part
-        of the other before an @.
-        """
-        keys, shapes = self.hashes[self.nodes], self.shapes[self.nodes]
-        ats, addresses = np.flatnonzero(self.classes == AT), np.flatnonzero(shapes & AT)
-        if len(addresses):
-            starts, folded = self.starts[addresses], _FOLDED.take(self.words.data).view(np.uint8)
-            keys[addresses] = hash_spans(folded, 2 * starts, 2 * ats[ats.searchsorted(starts)])
-        is_number = shapes & (SMALL | CAPITAL | AT) == 0
-        for node in np.flatnonzero(is_number & (self.ends - self.starts >= SIMILAR_DIGITS)):
-            number = self.words.data[self.starts[node] : self.ends[node]].tobytes().decode("utf-16-le")
-            keys[node] = xxhash.xxh3_64_intdigest(digits(number)[-SIMILAR_DIGITS:].encode())
-        keys += self.rows.view(np.uint64) * GOLDEN
+        """Link each mention to the one before it and to the first."""
+        keys = self.keys[self.nodes]
         order = np.argsort(keys, kind="stable")
         runs = run_bounds(keys[order])
         places, firsts = np.arange(len(order)), runs[owners_of(runs)]
         second, third = np.flatnonzero(places > firsts), np.flatnonzero(places > firsts + 1)
         return order[np.append(second - 1, firsts[third])], order[np.append(second, third)]
+
+    def _mention_keys(self) -> np.ndarray:
+        """A number that the similar tokens of a text share.
+
+        Tokens are similar if they differ only in case, are numbers that end alike, or if one is the part
+        of the other before an @.
+        """
+        keys, starts, ends = self.hashes.copy(), self.words.starts, self.words.ends
+        ats, addresses = np.flatnonzero(self.classes == AT), np.flatnonzero(self.shapes & AT)
+        if len(addresses):
+            firsts, folded = starts[addresses], _FOLDED.take(self.words.data).view(np.uint8)
+            keys[addresses] = hash_spans(folded, 2 * firsts, 2 * ats[ats.searchsorted(firsts)])
+        is_number = self.shapes & (SMALL | CAPITAL | AT) == 0
+        for token in np.flatnonzero(is_number & (ends - starts >= SIMILAR_DIGITS)):
+            number = self.words.data[starts[token] : ends[token]].tobytes().decode("utf-16-le")
+            keys[token] = xxhash.xxh3_64_intdigest(digits(number)[-SIMILAR_DIGITS:].encode())
+        return keys + owners_of(self.words.bounds).view(np.uint64) * GOLDEN
+
+
+def _word_hashes(words: Sequence[str]) -> np.ndarray:
+    """The sorted hashes that words in small letters have as tokens."""
+    bounds = 2 * bounds_of(np.array([len(word) for word in words]))
+    return np.sort(hash_spans(np.frombuffer("".join(words).encode("utf-16-le"), np.uint8), bounds[:-1], bounds[1:]))

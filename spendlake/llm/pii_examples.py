@@ -45,8 +45,12 @@ _CUES = {
 _DECOY_FORMS = ["^~", "^~", "^~ ^~", "^~ ^~", "^^^", "^^-^^ #.#", "####", "##", "###", "#.#", "#.##.#", "######"]
 _DECOY_FORMS += ["####-##-##", "##/##/####", "####-####", "###-####", "###.##", "~#", "^~##", "&" * 7, "#"]
 _DECOY_CUES = ["{}"] * 8 + ["it is {}", "made by {}", "at {}", "version {}", "Note: {}", "({})", '"{}"', "number {}"]
+# Mentions in small letters, which also stand for scripts without case, and cue words in their everyday sense.
+_CASELESS_FORMS = {"name": ["~~", "~ ~", "~ ~", "~ ~"], "secret": ["~~", "~~", "~~~", "~-~-~"]}
+_EVERYDAY_CUES = ["key {}", "secret {}", "token {}", "name {}", "password {}", "call {}", "phone {}", "signed {}"]
 
 CUE_WORDS = sorted({word for cues in _CUES.values() for cue in cues for word in re.findall(r"\w+", cue.lower())})
+ANNOUNCING_WORDS = sorted(set(CUE_WORDS) - {"at", "by", "is", "me", "my", "number"})
 
 
 def planted_examples(carriers: list[str], count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
@@ -60,7 +64,7 @@ def planted_examples(carriers: list[str], count: int, seed: int = 0) -> list[tup
         first = random.randrange(len(words) - EXCERPT_WORDS + 1)
         style = random.choices([str, str.upper, str.capitalize], [18, 1, 1])[0]
         parts = [("{}", style(word), None) for word in words[first : first + EXCERPT_WORDS]]
-        for mention in _mentions(random):
+        for mention in _mentions(random) + _caseless_mentions(random) + _recurring_word(words, random):
             parts.insert(random.randint(0, len(parts)), mention)
         text, spans = "", []
         for phrase, value, kind in parts:
@@ -81,12 +85,28 @@ def _mentions(random: Random) -> list[tuple[str, str, str | None]]:
     for kind, forms, cues in [(cued, _CUED_FORMS[cued], _CUES[cued]), *[(None, _DECOY_FORMS, _DECOY_CUES)] * 2]:
         value = _fill(random.choice(forms), random)
         mentions.append((random.choice(cues), value, kind))
-        again = [value, value.upper(), *value.split()] if value.istitle() else [value]
+        again = [value, value.upper(), value.lower(), *value.split()] if value.istitle() else [value]
         for _ in range(random.choice([0, 0, 1, 2, 3, 5])):
             mentions.append((random.choice(["{}", "{}", "{},", "{}."]), random.choice(again), kind))
     return mentions
 
 
+def _caseless_mentions(random: Random) -> list[tuple[str, str, str | None]]:
+    """A cued mention in small letters with its repeats, and an ordinary word after a cue word."""
+    kind = random.choice(["name", *_CASELESS_FORMS])
+    cue = random.choice([cue for cue in _CUES[kind] if cue not in _EVERYDAY_CUES])
+    value, ordinary = (_fill(random.choice(forms), random) for forms in (_CASELESS_FORMS[kind], ["~", "~~"]))
+    phrases = [random.choice([cue, cue.lower()]), *["{}"] * random.choice([0, 0, 1])]
+    return [(random.choice(_EVERYDAY_CUES), ordinary, None), *((phrase, value, kind) for phrase in phrases)]
+
+
+def _recurring_word(words: list[str], random: Random) -> list[tuple[str, str, None]]:
+    """An ordinary word that starts a sentence and recurs in small letters, as in texts longer than an excerpt."""
+    word = random.choice(words).lower().strip(".,")
+    repeats = [(random.choice(["{}"] * 6 + ["{},", "{}."]), word, None) for _ in range(random.choice([0, 1, 2, 4, 9]))]
+    return [("{}", word.capitalize(), None), *repeats]
+
+
 def _filler(random: Random) -> list[str]:
     return _fill("^~ ~ ~, ~ ~ ~ ~ ~. " * (EXCERPT_WORDS // 8 + 1), random).split()
 

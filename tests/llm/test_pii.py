@@ -75,6 +75,22 @@ def test_a_cue_reaches_distant_and_similar_mentions_in_its_own_document_only(fie
     assert mentions(in_full, field) == [("phone", "010-9999"), ("phone", "+1-555-010-9999")]
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        # These names and passwords are made up for the test.
+        ("password: swordfish", [("secret", "swordfish")]),
+        ("my name is john smith", [("name", "john smith")]),
+        ("said Mrs. Zorvath today, and we met zorvath there", [("name", "Zorvath"), ("name", "zorvath")]),
+        ("Name: زورفاث", [("name", "زورفاث")]),
+        ("Name: 山田太郎", [("name", "山田太郎")]),
+        ("the key point is that a swordfish has a secret life", []),
+    ],
+)
+def test_mentions_without_capitals_or_digits(field, text, expected):
+    assert mentions(text, field) == expected
+
+
 def test_the_sample_keeps_its_pattern_matches_and_clean_texts_stay_clean(spark, sample_dir):
     texts = dict(stored_rows(sample_dir, "documents", "doc_id", "text"))
     rows = rows_of(queries.personal_data(spark, sample_dir))
