@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from bisect import bisect_left
 
+import numpy as np
+
+SHORT_LENGTH = 32
 SPLIT_LENGTH = 48
 ANCHOR_LENGTH = 12
 
@@ -30,6 +33,19 @@ def edit_distance(left: str, right: str) -> int:
     return len(right) + rises.bit_count() - falls.bit_count()
 
 
+def short_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The exact distances of many pairs at once. A string is a row of ``SHORT_LENGTH`` codes, padded with zeros."""
+    column = np.packbits(left != 0, bitorder="little").view("<u4")
+    rises, falls = column.copy(), np.zeros_like(column)
+    for characters in right.T[right.any(axis=0)]:
+        matches = np.packbits(left == characters[:, None], bitorder="little").view("<u4")
+        level = ((matches & rises) + rises ^ rises) | matches | falls
+        grown, going = (falls | ~(level | rises)) << 1 | 1, characters != 0
+        rises = np.where(going, ((rises & level) << 1 | ~(level | grown)) & column, rises)
+        falls = np.where(going, grown & level & column, falls)
+    return np.count_nonzero(right, axis=1) + np.bitwise_count(rises) - np.bitwise_count(falls)
+
+
 def _differing_parts(left: str, right: str) -> tuple[str, str]:
     """Both strings without their common start and their common end."""
     for _ in range(2):

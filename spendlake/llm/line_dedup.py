@@ -1,40 +1,55 @@
 """Keep one occurrence of every line that the corpus repeats, literally or with small changes.
 
-A line is normalised to its lower-cased words. Equal lines are one member, known by a 128-bit hash. All members
-whose edit similarity reaches the threshold are linked, and each connected group keeps its first occurrence.
+A line is normalised to its lower-cased words. Equal lines are one member, known by a 128-bit hash. Each member
+gets a SimHash, fingerprints are joined on pigeonhole blocks, and edit similarity decides on the pairs that meet.
+Each connected group keeps its first occurrence.
+
+A long line is fingerprinted by its distinct words, and its text is fetched only if another comes near. A short
+line has too few words for that. It is fingerprinted by its pairs of characters, and carries its text along.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.llm.arrays import GOLDEN, bounds_of, mix, ranges, row_sums, to_blobs
+from spendlake.llm.arrays import GOLDEN, bounds_of, from_blobs, mix, owners_of, ranges, row_sums, starts_run, to_blobs
+from spendlake.llm.clustering import components, link_neighbourhoods, unite
+from spendlake.llm.edit_distance import SHORT_LENGTH, short_distances, within_distance
 from spendlake.llm.edit_join import similar_components
 from spendlake.llm.frames import DOCUMENT, Columns, attach, identified, map_texts, settled, text, with_value
+from spendlake.llm.hamming_join import LANES, TASK_MEMBERS, Blocks, near_edges
+from spendlake.llm.simhash import row_fingerprints
 from spendlake.llm.words import Words, plain_words
 from spendlake.operators.joins import lookup
-from spendlake.runtime import materialize
+from spendlake.runtime import materialize, materialize_observing
 
 LINE = ["node", "low"]
 TILE_CHARACTERS = 1 << 21
+# A word votes with its length up to this many bytes: short words are common, and cheap to edit.
+FULL_VOTE = 6
+# Of 256 bits, similar lines mostly differ in less than the reach, and hardly ever in more than the radius.
+LONG_REACH, LONG_RADIUS = 42, 72
+SHORT_REACH, SHORT_RADIUS = 62, 84
 
 
-def dedup_lines(docs: DataFrame, **options: int) -> DataFrame:
-    """Remove the repeated lines from each row's ``text``, and add ``n_lines`` and ``n_removed``.
+def dedup_lines(docs: DataFrame, **options) -> DataFrame:
+    """Remove the repeated lines from each row's ``text``, and add or replace ``n_lines`` and ``n_removed``.
 
     See ``repeated_lines`` for what counts as repeated. A null text stays null and has no lines; a text that
-    loses all its lines becomes empty.
+    loses all its lines becomes empty. An empty table gives an empty one.
     """
     marked, name, n_removed, cleaned = _with_removals(docs, options)
     n_lines = F.when(text() == "", 0).otherwise(F.size(F.split(text(), "\n"))).cast("long")
     return marked.withColumns({"text": cleaned, "n_lines": n_lines, "n_removed": n_removed}).drop(name)
 
 
-def drop_repeated_lines(docs: DataFrame, **options: int) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
     """Remove the repeated lines, and the rows that this leaves blank. An ``n_chars`` column is kept right."""
     marked, name, n_removed, cleaned = _with_removals(docs, options)
     kept = marked.withColumn("text", cleaned).where((n_removed == 0) | F.col("text").rlike(r"\S"))
@@ -44,22 +59,36 @@ def drop_repeated_lines(docs: DataFrame, **options: int) -> DataFrame:
     return kept.drop(name)
 
 
-def repeated_lines(docs: DataFrame, percent: int = 80, tile_characters: int = TILE_CHARACTERS) -> DataFrame:
+def repeated_lines(
+    docs: DataFrame,
+    percent: int = 80,
+    chance: float = 0.95,
+    exhaustive: bool = False,
+    task_lines: int = TASK_MEMBERS,
+    tile_characters: int = TILE_CHARACTERS,
+) -> DataFrame:
     """The occurrences to remove (``doc_id``, ``version``, ``line`` from 0), each with the one ``kept`` instead.
 
     Edit similarity is one minus the distance between two normalised lines over the length of the longer, and
     must be at least ``percent``. A group keeps its earliest line in the document with the smallest id, null
     ids last. Lines without letters or digits always stay. Rows equal in id and text are one document.
+
+    Equal lines are always found, and no link is false. Lines that differ in an eighth of their words meet with
+    the given ``chance`` whatever the size of the corpus, and closer ones more surely. ``exhaustive`` compares
+    all lines of similar length instead, which misses nothing but suits small corpora only. Judging two long
+    lines that share their words but not their order takes time in proportion to the product of their lengths.
     """
     texts = identified(docs)
 
     def build() -> DataFrame:
         place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOCUMENT, "line")
-        schema = "doc_id long, version int, line int, node long, low long"
-        occurrences = materialize(map_texts(texts, _fingerprint_lines, schema), "occurrences")
-        lines = _first_occurrences(occurrences)
-        members = map_texts(texts, _normalise_lines, "node long, text string, size long")
-        linked = similar_components(members.distinct(), percent, tile_characters)
+        schema = "doc_id long, version int, line int, node long, low long, size long, fingerprint binary, short string"
+        occurrences = materialize(map_texts(texts, describe_lines, schema), "occurrences")
+        lines = materialize(_first_occurrences(occurrences), "lines")
+        if exhaustive:
+            linked = similar_components(_with_texts(lines, texts, "node"), percent, tile_characters)
+        else:
+            linked = _link_by_fingerprints(lines, texts, percent, chance, task_lines, tile_characters)
 
         repeated = lines.join(linked, "node", "left").where(F.col("component").isNotNull() | (F.col("count") > 1))
         repeated = repeated.select(*LINE, place.alias("first"), F.coalesce("component", "node").alias("component"))
@@ -74,15 +103,26 @@ def repeated_lines(docs: DataFrame, percent: int = 80, tile_characters: int = TI
     return settled(docs.sparkSession, build)
 
 
-def fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each line with words: its text, its number there, and both halves of the hash of its normalised form."""
-    filled, _, halves = _hashed_lines(plain_words(texts))
-    first_lines = bounds_of(pc.count_substring(texts, "\n").to_numpy() + 1)
+def describe_lines(block: pa.RecordBatch) -> Columns:
+    """Each line with words: its place, hash, normalised size and SimHash, and its normalised text if it is short."""
+    words = plain_words(block["text"])
+    all_bounds = np.append(0, np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n"))))
+    filled = np.flatnonzero(np.diff(all_bounds))
+    counts = np.diff(all_bounds)[filled]
+    lines = Words(words.data, words.starts, words.ends, bounds_of(counts))
+
+    first_lines = bounds_of(pc.count_substring(block["text"], "\n").to_numpy() + 1)
     rows = np.searchsorted(first_lines, filled, "right") - 1
-    return rows, filled - first_lines[rows], *halves
+    place = *(block[name].take(rows) for name in DOCUMENT), filled - first_lines[rows]
+    hashes, spelled = lines.hashes(), _normalised(lines)
+    placed = mix(hashes + ranges(np.zeros_like(counts), counts).view(np.uint64) * GOLDEN)
+    halves = [row_sums(half, lines.bounds, np.uint64).view(np.int64) for half in (placed, mix(placed))]
+    sizes = pc.utf8_length(spelled)
+    short = pc.if_else(pc.less_equal(sizes, SHORT_LENGTH), spelled, None)
+    return *place, *halves, sizes, _as_blobs(_word_fingerprints(lines, hashes)), short
 
 
-def _with_removals(docs: DataFrame, options: dict[str, int]) -> tuple[DataFrame, str, Column, Column]:
+def _with_removals(docs: DataFrame, options: dict) -> tuple[DataFrame, str, Column, Column]:
     """The rows with a column of findings, its name, and from it the number of removed lines and the text left."""
     lists = repeated_lines(docs, **options).groupBy(*DOCUMENT).agg(F.collect_set("line").alias("lines"))
     marked, name = attach(docs, lists, 4 * F.size("lines"))
@@ -97,32 +137,117 @@ def _with_removals(docs: DataFrame, options: dict[str, int]) -> tuple[DataFrame,
     return marked, name, F.coalesce(F.array_size(removed), F.lit(0)).cast("long"), cleaned
 
 
-def _hashed_lines(words: Words) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Which lines have words, their bounds among the words, and both halves of their hashes."""
-    all_bounds = np.append(0, np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n"))))
-    filled = np.flatnonzero(np.diff(all_bounds))
-    counts = np.diff(all_bounds)[filled]
-    placed = mix(words.hashes() + ranges(np.zeros_like(counts), counts).view(np.uint64) * GOLDEN)
-    bounds = bounds_of(counts)
-    return filled, bounds, [row_sums(half, bounds, np.uint64).view(np.int64) for half in (placed, mix(placed))]
+def _normalised(lines: Words) -> pa.Array:
+    """The words of each line, with single spaces between them."""
+    steps, last = np.zeros(len(lines.data) + 1, np.int8), lines.ends[lines.bounds[1:] - 1]
+    steps[lines.starts], steps[lines.ends] = 1, -1
+    kept, data = np.cumsum(steps[:-1], dtype=np.int8).view(bool), lines.data.copy()
+    kept[lines.ends], data[lines.ends], kept[last] = True, ord(" "), False
+    return to_blobs(data[kept], bounds_of(row_sums(lines.ends - lines.starts + 1, lines.bounds) - 1)).view(pa.string())
 
 
-def _fingerprint_lines(block: pa.RecordBatch) -> Columns:
-    rows, *columns = fingerprints(block["text"])
-    return *(block[name].take(rows) for name in DOCUMENT), *columns
+def _word_fingerprints(lines: Words, hashes: np.ndarray) -> np.ndarray:
+    """The SimHash of each line's distinct words. In scripts without spaces, two characters in a row are a word."""
+    if (pieces := lines.split_unspaced()) is not lines:
+        hashes = pieces.hashes()
+        hashes[1:] += mix(hashes[:-1]) * (pieces.starts[1:] == pieces.ends[:-1])
+    votes = np.minimum(pieces.ends - pieces.starts, FULL_VOTE).view(np.uint64)
+    features = np.sort(owners_of(pieces.bounds).view(np.uint64) << 36 | hashes >> 32 << 4 | votes)
+    features = features[starts_run(features)]
+    bounds = np.searchsorted(features, np.arange(len(pieces.bounds), dtype=np.uint64) << 36)
+    return row_fingerprints(features << 28, features & 15, bounds, LANES)
 
 
-def _normalise_lines(block: pa.RecordBatch) -> Columns:
-    words = plain_words(block["text"])
-    _, bounds, (nodes, _) = _hashed_lines(words)
-    lengths = words.ends - words.starts
-    spelled = to_blobs(words.data[ranges(words.starts, lengths)], bounds_of(lengths)).view(pa.string())
-    joined = pc.binary_join(pa.LargeListArray.from_arrays(bounds, spelled), " ")
-    return nodes, joined, pc.utf8_length(joined)
+def _describe_short(block: pa.RecordBatch) -> Columns:
+    """The SimHash of each line's pairs of characters, both ends included, and its characters as the payload."""
+    sizes = pc.utf8_length(block["text"]).to_numpy()
+    codes = np.zeros((len(block), SHORT_LENGTH + 2), np.uint32)
+    spelled = from_blobs(block["text"])[0].tobytes().decode().encode("utf-32-le")
+    codes[:, 1:-1][np.arange(SHORT_LENGTH) < sizes[:, None]] = np.frombuffer(spelled, np.uint32)
+    pairs = (codes[:, :-1].astype(np.uint64) << 32 | codes[:, 1:])[np.arange(SHORT_LENGTH + 1) <= sizes[:, None]]
+    # Unequal votes keep a line with few features from tying on many bits.
+    prints = row_fingerprints(mix(pairs), 8 + mix(pairs) % 4, bounds_of(sizes + 1), LANES)
+    return block["node"], _as_blobs(prints), _as_blobs(codes[:, 1:-1])
+
+
+def _as_blobs(matrix: np.ndarray) -> pa.Array:
+    return to_blobs(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
 def _first_occurrences(occurrences: DataFrame) -> DataFrame:
-    """One row per distinct line: its first occurrence, and its ``count``."""
+    """One row per distinct line: its description, its first occurrence, and its ``count``."""
+    described = [*LINE, "size", "fingerprint", "short"]
     first = F.min(F.struct(F.col("doc_id").isNull(), *DOCUMENT, "line")).alias("first")
-    lines = occurrences.groupBy(*LINE).agg(first, F.count("*").alias("count"))
-    return lines.select(*LINE, "count", "first.doc_id", "first.version", "first.line")
+    lines = occurrences.groupBy(*described).agg(first, F.count("*").alias("count"))
+    return lines.select(*described, "count", "first.doc_id", "first.version", "first.line")
+
+
+def _link_by_fingerprints(
+    lines: DataFrame, texts: DataFrame, percent: int, chance: float, task_lines: int, tile_characters: int
+) -> DataFrame:
+    """The ``component`` of each ``node`` with a link. A short line that may resemble a long one counts as both."""
+
+    def joined(members: DataFrame, count: int, reach: int, radius: int, judge) -> DataFrame:
+        blocks = Blocks.choose(count, reach, chance, task_lines)
+        return near_edges(members, count, blocks, radius, partial(judge, percent), task_lines)
+
+    is_short, is_long = F.col("size") <= SHORT_LENGTH, 100 * F.col("size") > percent * SHORT_LENGTH
+    n_short, n_long = lines.agg(F.count_if(is_short), F.count_if(is_long)).first()
+    short = lines.where(is_short).select("node", F.col("short").alias("text"))
+    short = map_texts(short, _describe_short, "node long, fingerprint binary, payload binary", 1 << 16)
+    size_bytes = F.unhex(F.lpad(F.hex("size"), 16, "0"))
+    long = lines.where(is_long).select("node", "fingerprint", size_bytes.alias("payload"))
+
+    near = components(joined(long, n_long, LONG_REACH, LONG_RADIUS, _sizes_allow)).toDF("node", "neighbourhood")
+    members = _with_texts(lines.join(near, "node"), texts, "node", "neighbourhood")
+    linked = link_neighbourhoods(members, partial(_link_similar, percent), tile_characters, percent)
+    return components(joined(short, n_short, SHORT_REACH, SHORT_RADIUS, _texts_agree).union(linked))
+
+
+def _sizes_allow(percent: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    left, right = left.view(">u8").ravel(), right.view(">u8").ravel()
+    return 100 * np.minimum(left, right) >= percent * np.maximum(left, right)
+
+
+def _texts_agree(percent: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    left, right = left.view(np.uint32), right.view(np.uint32)
+    ours, theirs = np.count_nonzero(left, axis=1), np.count_nonzero(right, axis=1)
+    limits = np.maximum(ours, theirs) * (100 - percent) // 100
+    agree = (abs(ours - theirs) <= limits) & (limits > 0)
+    agree[agree] = short_distances(left[agree], right[agree]) <= limits[agree]
+    return agree
+
+
+def _with_texts(lines: DataFrame, texts: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` numbers of each line, with its normalised ``text``, ``size`` and ``fingerprint``.
+
+    They are read anew at the line's first occurrence, so only the numbers travel to the documents.
+    """
+    wanted = lines.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("line", *kept)).alias("wanted"))
+    marked, name = attach(texts, wanted, 40 * F.size("wanted"), "inner")
+    wanted = F.col(name)["wanted"]
+    fetched = with_value(
+        F.split("text", "\n"), lambda split: F.transform(wanted, lambda one: one.withField("text", split[one["line"]]))
+    )
+
+    def normalise(block: pa.RecordBatch) -> Columns:
+        words = plain_words(block["text"])
+        spelled, prints = _normalised(words), _word_fingerprints(words, words.hashes())
+        return *block.select(kept).columns, spelled, pc.utf8_length(spelled), _as_blobs(prints)
+
+    schema = "".join(f"{column} long, " for column in kept) + "text string, size long, fingerprint binary"
+    return map_texts(marked.select(F.inline(fetched)).dropDuplicates(["node"]), normalise, schema)
+
+
+def _link_similar(percent: int, members: pa.Table, labels: np.ndarray) -> None:
+    """Compare each line with the earlier ones within the radius, nearest first, until it is in all their groups."""
+    prints, lines = from_blobs(members["fingerprint"], np.uint64)[0].reshape(-1, LANES), members["text"].to_pylist()
+    for later in range(1, len(lines)):
+        distances = np.bitwise_count(prints[:later] ^ prints[later]).sum(axis=1)
+        near = np.flatnonzero(distances <= LONG_RADIUS)
+        near = near[np.argsort(distances[near])]
+        while len(near := near[labels[near] != labels[later]]):
+            earlier, near = near[0], near[1:]
+            limit = max(len(lines[earlier]), len(lines[later])) * (100 - percent) // 100
+            if within_distance(lines[earlier], lines[later], limit):
+                unite(labels, earlier, later)

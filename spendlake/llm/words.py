@@ -12,6 +12,8 @@ import xxhash
 from spendlake.llm.arrays import GOLDEN, bounds_of, from_blobs, mix, ranges, row_sums, starts_run
 
 LONG_WORD = 48
+# The code points at which scripts without spaces begin and end: Thai and Lao, Myanmar, Khmer, kana, ideographs.
+UNSPACED_SCRIPTS = [(0x0E00, 0x0F00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x3040, 0xA000), (0x20000, 0x40000)]
 _LANE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
 
@@ -34,6 +36,21 @@ class Words:
     def hashes(self) -> np.ndarray:
         return hash_spans(self.data, self.starts, self.ends)
 
+    def split_unspaced(self) -> Words:
+        """Make a word of each character of the scripts that write no spaces. ``data`` must be UTF-8."""
+        firsts = np.flatnonzero(self.data >= 0xE0)
+        lead, second, third = (self.data[firsts + step].astype(np.int64) for step in range(3))
+        is_long = lead >= 0xF0
+        # The fourth byte of a long character is too fine to matter.
+        codes = ((lead & 15) << 12 | (second & 63) << 6 | third & 63) << 6 * is_long
+        unspaced = np.searchsorted(np.ravel(UNSPACED_SCRIPTS), codes, "right") % 2 == 1
+        if not unspaced.any():
+            return self
+        cuts = np.append(firsts[unspaced], (firsts + 3 + is_long)[unspaced])
+        cuts = np.setdiff1d(cuts, np.append(self.starts, self.ends))
+        starts, ends = np.sort(np.append(self.starts, cuts)), np.sort(np.append(self.ends, cuts))
+        return Words(self.data, starts, ends, starts.searchsorted(np.append(self.starts, len(self.data))[self.bounds]))
+
 
 def utf8(texts: pa.Array, prefix: str = "", suffix: str = "\n") -> tuple[np.ndarray, np.ndarray]:
     """The bytes and bounds of the texts, each between ``prefix`` and ``suffix``."""
@@ -57,8 +74,11 @@ def plain_words(texts: pa.Array) -> Words:
     data, offsets = utf8(pc.utf8_lower(texts))
     in_word = (data >= 128) | (data - ord("a") < 26) | (data - ord("0") < 10)
     # In UTF-8, Latin-1 punctuation starts with C2, general punctuation with E2 80 and that of CJK with E3 80.
-    short = np.flatnonzero(data == 0xC2)
-    long = np.flatnonzero((data[:-1] - 0xE2 < 2) & (data[1:] == 0x80))
+    # Of the full-width forms, which start with EF BC, it is those before the digits and between digits and letters.
+    short, long = np.flatnonzero(data == 0xC2), np.flatnonzero(data >= 0xE2)
+    lead, second, third = data[long], data[long + 1], data[long + 2]
+    full_width = (lead == 0xEF) & (second == 0xBC) & (third <= 0xA0) & (third - 0x90 >= 10)
+    long = long[(lead <= 0xE3) & (second == 0x80) | full_width]
     in_word[np.concatenate([short, short + 1, long, long + 1, long + 2])] = False
     return Words.of(data, offsets, in_word)
 

@@ -13,6 +13,7 @@ from tests.support import frame
 SYLLABLES = ["ta", "ri", "mo", "ke", "lu", "sa", "ne", "vo", "di", "pu", "ção", "ßen", "é"]
 ODD_TEXTS = [None, "", " ", "\n\n", "one", "\t.\r\n", "日本語のテキスト。🙂", "a\0b", "İ ẞ ǅ"]
 CLASHING = ["_found", "node", "size", "version", "line", "score", "spans", "count", "label", "start", "host", "row"]
+CLASHING += ["matches", "n_lines", "n_removed", "n_tokens", "kept", "groups", "n_a"]
 
 
 def words(random: Random, count: int) -> list[str]:

@@ -28,8 +28,9 @@ def shingle_sets(texts: list[str]) -> list:
 
 
 def line_prints(texts: list[str]) -> list:
-    rows, *columns = line_dedup.fingerprints(pa.array(texts))
-    return [[column[rows == row].tolist() for column in columns] for row in range(len(texts))]
+    block = pa.record_batch({"doc_id": range(len(texts)), "version": [0] * len(texts), "text": texts})
+    lines = list(zip(*(column.tolist() for column in line_dedup.describe_lines(block))))
+    return [[line[1:] for line in lines if line[0] == row] for row in range(len(texts))]
 
 
 def quotations(texts: list[str]) -> list:
@@ -52,7 +53,13 @@ def test_hashes_tell_apart_what_differs():
 
 
 def test_plain_words_end_at_punctuation_of_any_script():
-    text = "«Olá», DISSE—ele… 日本語。テキスト x_1"
+    text = "«Olá», DISSE—ele… 日本語。テキスト，中文！１ x_1"
     words = plain_words(pa.array([text]))
     found = [words.data[start:end].tobytes().decode() for start, end in zip(words.starts, words.ends)]
     assert found == re.findall(r"[^\W_]+", text.lower())
+
+
+def test_scripts_without_spaces_are_split_into_characters():
+    words = plain_words(pa.array(["né日本x 한국어", "", "𠀀ก ok"])).split_unspaced()
+    found = [words.data[start:end].tobytes().decode() for start, end in zip(words.starts, words.ends)]
+    assert found == ["né", "日", "本", "x", "한국어", "𠀀", "ก", "ok"] and words.bounds.tolist() == [0, 5, 5, 8]

@@ -4,10 +4,11 @@ import re
 from itertools import combinations, product
 from random import Random
 
+import numpy as np
 import pytest
 
 from spendlake.llm import frames, queries
-from spendlake.llm.edit_distance import edit_distance, within_distance
+from spendlake.llm.edit_distance import SHORT_LENGTH, edit_distance, short_distances, within_distance
 from spendlake.llm.line_dedup import dedup_lines, drop_repeated_lines, repeated_lines
 from tests.llm import brute_force
 from tests.llm.corpus import documents, edited, prose, stored_rows
@@ -31,6 +32,13 @@ def test_edit_distances_equal_the_plain_table():
         assert within_distance(left, right, distance) and not within_distance(left, right, distance - 1)
 
 
+def test_short_distances_equal_the_plain_table():
+    random = Random(29)
+    pairs = [[random.choices([1, 2, 70_000], k=random.randint(0, SHORT_LENGTH)) for _ in range(2)] for _ in range(500)]
+    padded = np.array([[own + [0] * (SHORT_LENGTH - len(own)) for own in pair] for pair in pairs], np.uint32)
+    assert short_distances(padded[:, 0], padded[:, 1]).tolist() == [brute_force.edit_distance(*pair) for pair in pairs]
+
+
 def test_long_lines_are_judged_exactly():
     random = Random(20)
     line = prose(random, 1500)
@@ -55,7 +63,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
 
 
 @pytest.mark.parametrize("options", [{}, {"tile_characters": 2000}])
-def test_lines_at_the_threshold_are_found_wherever_their_edits_lie(spark, options):
+def test_the_exhaustive_search_finds_lines_at_the_threshold_wherever_their_edits_lie(spark, options):
     # The lines are made up, and corrupted on purpose by the most edits allowed or by one more.
     random, lines = Random(25), []
     for size, extra, edit, spacing in product((5, 19, 64, 65, 129, 330), (0, 1), ("", "x", "x{}"), range(4)):
@@ -66,14 +74,32 @@ def test_lines_at_the_threshold_are_found_wherever_their_edits_lie(spark, option
         lines += ["".join(line), "".join(edit.format(old) if at in places else old for at, old in enumerate(line))]
     expected = [pair for pair in firsts_by_all_pairs(lines).items() if pair[0] != pair[1]]
     assert len(expected) == len(lines) // 4
-    found = repeated_lines(documents(spark, enumerate(lines)), **options)
+    found = repeated_lines(documents(spark, enumerate(lines)), exhaustive=True, **options)
+    assert_rows(found.selectExpr("doc_id", "kept.doc_id AS first"), expected)
+
+
+def test_recall_on_the_sample_against_the_exhaustive_search(spark, sample_dir):
+    lines = {line for (text,) in stored_rows(sample_dir, "documents", "text") for line in text.lower().split("\n")}
+    docs = documents(spark, enumerate(sorted({" ".join(re.findall(r"[^\W_]+", line)) for line in lines})))
+    found, expected = ({row[0] for row in rows_of(repeated_lines(docs, exhaustive=whole))} for whole in (False, True))
+    assert found <= expected and len(found) >= 0.95 * len(expected) > 100
+
+
+def test_short_lines_unspaced_lines_and_a_family_larger_than_a_task(spark):
+    random = Random(30)
+    chinese, base = "".join(chr(0x4E00 + random.randrange(2000)) for _ in range(120)), prose(random, 60)
+    pairs = [("subscribe now", "subscribed now!"), ("copyright", "copyrights"), (chinese, f"{chinese[:50]}{chinese[53:]}")]
+    lines = [*(line for pair in pairs for line in pair), "copy", "cops", *(edited(random, base, 1) for _ in range(400))]
+    found = repeated_lines(documents(spark, enumerate(lines)), task_lines=40)
+    expected = [(1, 0), (3, 2), (5, 4), *((number, 8) for number in range(9, len(lines)))]
     assert_rows(found.selectExpr("doc_id", "kept.doc_id AS first"), expected)
 
 
 def test_odd_rows_keep_their_blank_lines_and_first_occurrences(spark, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
     random = Random(22)
-    long = prose(random, 50_000)
+    long, forwards = prose(random, 50_000), prose(random, 2000)
+    backwards = " ".join(reversed(forwards.split()))
     cases = [
         (2, "Accept cookies!\n\n---\nown\r\nOWN", "\n---\nown\r", 5, 2),
         *[(1, "accept  COOKIES\n\n---\n", "accept  COOKIES\n\n---\n", 4, 0)] * 2,
@@ -84,6 +110,7 @@ def test_odd_rows_keep_their_blank_lines_and_first_occurrences(spark, monkeypatc
         (5, edited(random, long, 20), "", 1, 1),
         (6, None, None, 0, 0),
         (7, "", "", 0, 0),
+        (8, f"{forwards}\n{backwards}", f"{forwards}\n{backwards}", 2, 0),
     ]
     found = dedup_lines(documents(spark, [case[:2] for case in cases], 8))
     assert_rows(found.select("doc_id", "text", "n_lines", "n_removed"), [(case[0], *case[2:]) for case in cases])
