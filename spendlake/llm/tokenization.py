@@ -59,7 +59,7 @@ class WordwiseEncoder:
         if spec["normalizer"] or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"]:
             raise ValueError("the tokenizer must be byte-level BPE without a normalizer or a prefix space")
         added = [token["content"] for token in spec["added_tokens"]]
-        alphabet = _byte_alphabet()
+        alphabet = byte_alphabet()
         ranks = {
             token.translate(alphabet).encode("latin-1"): number
             for token, number in spec["model"]["vocab"].items()
@@ -110,7 +110,7 @@ class WordwiseEncoder:
         return np.append(ids, np.fromiter(chain.from_iterable(rest), "<u4")), firsts, sizes
 
 
-def _byte_alphabet() -> dict[int, int]:
+def byte_alphabet() -> dict[int, int]:
     """Byte-level vocabularies write printable bytes as themselves, and the others as characters from U+0100 on."""
     hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
     return {256 + place: byte for place, byte in enumerate(hidden)}
