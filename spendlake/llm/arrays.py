@@ -93,6 +93,16 @@ def from_blobs(blobs: pa.Array | pa.ChunkedArray, dtype: type = np.uint8) -> tup
     return values, (bounds - bounds[0]) // values.itemsize
 
 
+def matrix_blobs(matrix: np.ndarray) -> pa.BinaryArray:
+    """Each row of a matrix as one binary value."""
+    return to_blobs(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def blob_matrix(blobs: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """One or more binary values of equal length as the rows of a matrix."""
+    return from_blobs(blobs, dtype)[0].reshape(len(blobs), -1)
+
+
 def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The flat values and row bounds of a list column without nulls."""
     lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.llm import pii, quality
+from spendlake.llm.alignment import Aligner, align_tokens, count_links, score_links
 from spendlake.llm.decontamination import find_contamination
-from spendlake.llm.frames import text
+from spendlake.llm.frames import settled, text
 from spendlake.llm.jaccard_join import jaccard_components
 from spendlake.llm.line_dedup import dedup_lines
 from spendlake.llm.neighbours import nearest_neighbours
@@ -19,7 +21,10 @@ from spendlake.llm.substring_dedup import remove_repeats
 from spendlake.llm.token_counts import count_tokens, piece_scores
 from spendlake.llm.tokenization import token_pieces
 from spendlake.llm.url_filter import judge_urls
+from spendlake.llm.vector_codes import compress
+from spendlake.operators.joins import lookup
 from spendlake.operators.sets import label_rows
+from spendlake.runtime import materialize
 
 QUERY_EVERY = 20
 SEQUENCE_TOKENS = 2048
@@ -138,3 +143,27 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one, literally or nearly."""
     return dedup_lines(table(spark, data_dir, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers line up on every document, and how usual its pairs of ids are in the corpus."""
+    aligner = Aligner(tokenizer_file(BPE_FILE), tokenizer_file(PIECES_FILE))
+
+    def build() -> DataFrame:
+        aligned = align_tokens(table(spark, data_dir, "documents").select("doc_id", "text"), aligner)
+        digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+        stored = materialize(aligned.withColumn("groups_sha256", digest).drop("text", "groups"), "links")
+        scored = score_links(stored, aligner, count_links(stored, aligner))
+        return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+    return settled(spark, build)
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four-byte code of every vector, with its error, that of its label, and a digest of the codebooks."""
+    codes, codebooks = compress(table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding"))
+    codes = materialize(codes, "codes")
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.ravel().tolist())).encode()).hexdigest()
+    return lookup(codes, codes.groupBy("label").agg(F.sum("error").alias("label_error")), ["label"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
