@@ -90,7 +90,7 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: It
         spark._jsparkSession.setActiveSession(spark._jsparkSession)
         return action(item)
 
-    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(copy_context().run, inheriting(in_session), item) for item in items]
+        # Each wrapping makes one copy of the properties, so threads that shared a wrapper would share that copy.
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(in_session), one) for one in items]
     return [future.result() for future in futures]
