@@ -55,13 +55,17 @@ class Field:
 
 @dataclass(frozen=True)
 class Dialect:
-    """The punctuation and encoding of a CSV file. A quote inside a quoted field is doubled."""
+    """The punctuation and encoding of a CSV file. A quote inside a quoted field is doubled.
+
+    Declare large files ``multiline`` if their quoted fields may hold line breaks.
+    """
 
     separator: str = ";"
     quote: str = '"'
     encoding: str = "UTF-8"
     decimal_mark: str = ","
     group_mark: str = "."
+    multiline: bool = False
 
 
 @dataclass(frozen=True)
@@ -92,7 +96,7 @@ class Layout:
         fields = tuple(replace(field, heading=headings.get(field.name, field.heading)) for field in self.fields)
         return replace(self, fields=fields)
 
-    def with_dialect(self, **changes: str) -> Layout:
+    def with_dialect(self, **changes: str | bool) -> Layout:
         """The same fields in files of another dialect, for example ``encoding="ISO-8859-1"``."""
         return replace(self, dialect=replace(self.dialect, **changes))
 

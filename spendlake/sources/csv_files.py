@@ -1,10 +1,10 @@
-"""Large CSV files with one record per line, read in splits and matched to a layout by header name."""
+"""Large CSV files, read in splits and matched to a layout by header name."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -21,10 +21,12 @@ from spendlake.sources.headers import (
     readable_rows,
 )
 from spendlake.sources.line_archive import source_file_name
+from spendlake.sources.multiline import read_records
 
 BAD_HEADER = "bad_header"
 BAD_ENCODING = "bad_encoding"
 FIELD_COUNT = "field_count"
+OPEN_QUOTE = "open_quote"
 
 MAX_BROADCAST_HEADER_BYTES = 256 * 1024 * 1024
 
@@ -35,16 +37,16 @@ class CsvScan:
 
     ``headers`` has one row per physical file. ``records`` has one row per record, readable or not:
     ``source_file``, the ``raw`` line, the ``problem`` that makes it unreadable (or null), and the
-    layout's fields as text.
+    layout's fields as text. Records of a ``multiline`` dialect also have the ``line_number`` on which they start.
     """
 
     layout: Layout
     headers: DataFrame
     records: DataFrame
 
-    def rows(self) -> DataFrame:
-        """The readable records as text columns."""
-        return readable_rows(self.records, self.layout)
+    def rows(self, *origin: str) -> DataFrame:
+        """The readable records as text columns, after their file and any ``origin`` columns."""
+        return readable_rows(self.records, self.layout, *origin)
 
     def count_records(self) -> int:
         """The number of records, as counted while the headers were read."""
@@ -58,9 +60,26 @@ class CsvScan:
 
 def scan_csv(spark: SparkSession, path: str, layout: Layout) -> CsvScan:
     """Scan a file, a glob pattern or a folder with all its subfolders."""
+    if layout.dialect.multiline:
+        return scan_records(read_records(spark, path, layout.dialect), layout)
     return scan_lines(read_lines(spark.read, path, layout), layout)
 
 
+def scan_records(records: DataFrame, layout: Layout) -> CsvScan:
+    """Scan the output of ``read_records``. The record on a file's first line is its header."""
+    is_first, is_filled = F.col("line_number") == 1, ~is_blank_line(F.col("raw"))
+    records = records.withColumn("raw", _without_carriage_return(F.col("raw")))
+    is_record = ~is_first & (is_filled | ~F.col("is_closed"))
+    header = F.first(F.when(is_first, F.col("raw")), ignorenulls=True).alias("header")
+    # The counts are hash aggregates, so that no line is sorted on the way to the few headers.
+    kinds = records.groupBy("uri", F.when(is_first, F.struct("line_number", "raw")).alias("first"))
+    kinds = kinds.agg(F.count_if(is_record).alias("n")).select("uri", "first.*", "n")
+    headers = _matched(kinds.groupBy("uri").agg(header, F.sum("n").alias("n_records")), layout)
+    headers, n_bytes = materialize_observing(headers, "headers", _header_bytes())
+    body = lookup(records.where(is_record), _by_file(headers, n_bytes), ["uri"]).withColumnRenamed("raw", "line")
+    return CsvScan(layout, headers, _split(body, layout, F.col("is_closed"), "line_number"))
+
+
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str, layout: Layout) -> DataFrame:
     """Each ``line`` without its LF or CRLF, with its file's ``uri`` and the ``offset`` of its split.
 
@@ -70,11 +89,10 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str, layout: La
     line = F.col("value")
     if layout.dialect.encoding != "UTF-8":
         line = F.decode(line.cast("binary"), layout.dialect.encoding)
-    without_last_byte = line.cast("binary").substr(F.lit(1), F.octet_length(line) - 1).cast("string")
     return text.select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("offset"),
-        F.when(line.endswith("\r"), without_last_byte).otherwise(line).alias("line"),
+        _without_carriage_return(line).alias("line"),
     )
 
 
@@ -84,14 +102,13 @@ def scan_lines(lines: DataFrame, layout: Layout) -> CsvScan:
     Text files have no row numbers, so the scan of the records skips every line that equals its file's header.
     The copies further down, which are records like any other, were counted with the headers and are put back.
     """
-    size = F.sum(F.octet_length(F.to_json(F.struct("uri", "source_file", "header", "positions"))))
-    findings = F.array(F.coalesce(size, F.lit(0)), F.count_if(F.col("n_copies").isNull()))
+    if layout.dialect.multiline:
+        raise ValueError("records with line breaks cannot be read line by line")
+    findings = F.array(_header_bytes(), F.count_if(F.col("n_copies").isNull()))
     headers, (n_bytes, n_uncounted) = materialize_observing(_headers(lines, layout), "headers", findings)
 
     def with_headers(files: DataFrame) -> DataFrame:
-        # The alternative to this broadcast is a shuffle of every line, so its limit is well above Spark's own.
-        by_file = F.broadcast(files) if n_bytes <= MAX_BROADCAST_HEADER_BYTES else files.hint("merge")
-        return lookup(lines.where(~is_blank_line(F.col("line"))), by_file, ["uri"])
+        return lookup(lines.where(~is_blank_line(F.col("line"))), _by_file(files, n_bytes), ["uri"])
 
     is_header = F.col("line") == F.col("header")
     if n_uncounted:
@@ -99,15 +116,34 @@ def scan_lines(lines: DataFrame, layout: Layout) -> CsvScan:
         headers = materialize(lookup(headers.drop("n_copies"), counts, ["uri"]), "headers")
     copies = headers.withColumn("line", F.explode(F.array_repeat("header", F.col("n_copies").cast("int"))))
     body = with_headers(headers).where(~is_header).drop("offset").unionByName(copies)
+    return CsvScan(layout, headers, _split(body, layout, F.lit(True)))
+
+
+def _without_carriage_return(line: Column) -> Column:
+    without_last_byte = line.cast("binary").substr(F.lit(1), F.octet_length(line) - 1).cast("string")
+    return F.when(line.endswith("\r"), without_last_byte).otherwise(line)
+
+
+def _header_bytes() -> Column:
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("uri", "source_file", "header", "positions")))), F.lit(0))
+
+
+def _by_file(headers: DataFrame, n_bytes: int) -> DataFrame:
+    """The alternative to this broadcast is a shuffle of every line, so its limit is well above Spark's own."""
+    return F.broadcast(headers) if n_bytes <= MAX_BROADCAST_HEADER_BYTES else headers.hint("merge")
+
+
+def _split(body: DataFrame, layout: Layout, is_closed: Column, *origin: str) -> DataFrame:
+    """Cut each ``line`` into fields, and name them by its file's header."""
     problem = (
         F.when(~F.col("fits"), BAD_HEADER)
+        .when(~is_closed, OPEN_QUOTE)
         .when(~F.is_valid_utf8("line"), BAD_ENCODING)
         .when(F.size("fields") != len(layout.fields), FIELD_COUNT)
     )
-    records = body.withColumn("fields", split_fields(F.col("line"), layout.dialect)).select(
-        "source_file", F.col("line").alias("raw"), problem.alias("problem"), *named_fields(layout)
+    return body.withColumn("fields", split_fields(F.col("line"), layout.dialect)).select(
+        "source_file", *origin, F.col("line").alias("raw"), problem.alias("problem"), *named_fields(layout)
     )
-    return CsvScan(layout, headers, records)
 
 
 def _headers(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -137,14 +173,17 @@ def _headers(lines: DataFrame, layout: Layout) -> DataFrame:
     header = F.min_by("line", "arrival")
     n_records = F.sum("n") - (~is_blank_line(header)).cast("int")
     n_copies = F.when(F.col("lookalike").isNotNull(), F.col("n") - 1).when(is_blank_line(line), 0)
-    return (
-        kinds.groupBy("uri")
-        .agg(header.alias("header"), n_records.alias("n_records"), F.min_by(n_copies, "arrival").alias("n_copies"))
-        .withColumn("names", field_names(split_fields(F.col("header"), layout.dialect), layout))
-        .select(
-            "*",
-            source_file_name(F.col("uri")).alias("source_file"),
-            fits_layout(F.col("names"), layout).alias("fits"),
-            field_positions(F.col("names"), layout).alias("positions"),
-        )
+    files = kinds.groupBy("uri").agg(
+        header.alias("header"), n_records.alias("n_records"), F.min_by(n_copies, "arrival").alias("n_copies")
+    )
+    return _matched(files, layout)
+
+
+def _matched(files: DataFrame, layout: Layout) -> DataFrame:
+    """Add what each file's ``header`` says: whether it fits the layout, and where each field stands."""
+    return files.withColumn("names", field_names(split_fields(F.col("header"), layout.dialect), layout)).select(
+        "*",
+        source_file_name(F.col("uri")).alias("source_file"),
+        fits_layout(F.col("names"), layout).alias("fits"),
+        field_positions(F.col("names"), layout).alias("positions"),
     )

@@ -42,7 +42,7 @@ def named_fields(layout: Layout) -> list[Column]:
     return [F.get("fields", f"positions.{name}").alias(name) for name in layout.names]
 
 
-def readable_rows(records: DataFrame, layout: Layout) -> DataFrame:
+def readable_rows(records: DataFrame, layout: Layout, *origin: str) -> DataFrame:
     """The records without a ``problem``. Nothing is trimmed or converted, and an empty field is null."""
-    rows = records.where(F.col("problem").isNull()).select("source_file", *layout.names)
+    rows = records.where(F.col("problem").isNull()).select("source_file", *origin, *layout.names)
     return rows.replace("", None, layout.names)
