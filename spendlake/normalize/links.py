@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.functions.keys import null_free, stable_id
-from spendlake.model import COMMITMENT, ENTITIES, Entity, Relationship
+from spendlake.model import COMMITMENT, ENTITIES, TENDER, Entity, Relationship
 from spendlake.operators.joins import lookup, lookup_optional
 from spendlake.operators.sets import stack_labelled
 from spendlake.runtime import materialize
+from spendlake.sources.colocated import ColocatedPair
 
 Tables = Mapping[str, DataFrame]
 
@@ -83,13 +85,16 @@ def write_resolved(resolved: DataFrame, folder: str) -> DataFrame:
     return resolved.sparkSession.read.schema(labelled.schema).parquet(folder)
 
 
-def join_related(tables: Tables, entity: Entity, wanted: Mapping[str, Sequence[str]]) -> DataFrame:
+def join_related(
+    tables: Tables, entity: Entity, wanted: Mapping[str, Sequence[str]], kept: Sequence[str] = ()
+) -> DataFrame:
     """Widen an entity by the ``wanted`` columns of its parents and theirs, keeping its row count.
 
     ``wanted`` maps a path of entity names, such as ``"acao.programa"``, to columns. Parents are widened
     before they are joined, so the large child is joined once per direct parent only.
+    ``kept`` names columns of the entity's table to keep besides the entity's own.
     """
-    rows = tables[entity.name].select(*entity.columns)
+    rows = tables[entity.name].select(*entity.columns, *kept)
     required = {relationship.parent.name: relationship.required for relationship in entity.relationships}
     names = dict.fromkeys(path.partition(".")[0] for path in wanted)
     # An optional parent splits the rows in two, which is cheapest before any other join.
@@ -104,8 +109,18 @@ def join_related(tables: Tables, entity: Entity, wanted: Mapping[str, Sequence[s
     return rows
 
 
-def wide_commitments(tables: Tables) -> DataFrame:
-    """Each commitment's amount with the names of everything that it belongs to."""
+def colocate_tenders(tables: Tables, path: str) -> ColocatedPair:
+    """Store the two facts side by side. Tenders are too many to broadcast, so every other join shuffles both."""
+    commitments = tables[COMMITMENT.name]
+    pair = ColocatedPair(commitments.sparkSession, path)
+    return pair.store(commitments, tables[TENDER.name], TENDER.key, COMMITMENT.key)
+
+
+def wide_commitments(tables: Tables, facts: ColocatedPair | None = None) -> DataFrame:
+    """Each commitment's amount with the names of everything that it belongs to.
+
+    Given the ``facts`` as ``colocate_tenders`` stores them, commitments meet their tenders without a shuffle.
+    """
     wanted = {
         "unidade_gestora": ["nome_ug", "cod_municipio"],
         "unidade_gestora.municipio": ["nome_municipio"],
@@ -117,4 +132,7 @@ def wide_commitments(tables: Tables) -> DataFrame:
         "licitacao": ["modalidade", "valor_licitacao"],
     }
     added = [column for columns in wanted.values() for column in columns]
-    return join_related(tables, COMMITMENT, wanted).select(*COMMITMENT.key, COMMITMENT.amount, *added)
+    joined = wanted.pop(TENDER.name) if facts else []
+    if facts:
+        tables = ChainMap({COMMITMENT.name: facts.joined(joined)}, tables)
+    return join_related(tables, COMMITMENT, wanted, joined).select(*COMMITMENT.key, COMMITMENT.amount, *added)

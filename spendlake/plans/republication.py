@@ -36,6 +36,12 @@ def load_years(warehouse: Warehouse, extracts: Mapping[str, DataFrame], period:
             relink_commitments(warehouse)
 
 
+def load_commitment_years(warehouse: Warehouse, commitments: DataFrame) -> None:
+    """Replace whole each year in which there are current ``commitments``, and leave all other tables alone."""
+    with warehouse.loading(merge=True):
+        merge_entity(warehouse, COMMITMENT, commitments.select(*COMMITMENT.columns))
+
+
 def merge_entity(warehouse: Warehouse, entity: Entity, rows: DataFrame, notes: Notes | None = None) -> int:
     """Bring one entity's rows into its table, and return the number of rows written."""
     table, parents = warehouse.table(entity), warehouse.parents_of(entity)
