@@ -99,6 +99,11 @@ class StoredTable:
         """Make ``rows`` the whole table, and return their number."""
         return self.draft(rows).replace_table(notes)
 
+    def redefine(self, rows: DataFrame, notes: Notes | None = None) -> int:
+        """Make ``rows`` the whole table although their columns are others. Open the table anew afterwards."""
+        successor = StoredTable(self.spark, self.path, rows.schema.toNullable(), self.partition_by, self.file_format)
+        return successor._draft(rows, self._checked_manifest()).replace_table(notes)
+
     def replace_partitions(self, rows: DataFrame, notes: Notes | None = None) -> int:
         """Replace whole each partition in which ``rows`` has a row. The others keep their files."""
         return self.draft(rows).replace_partitions(notes)
@@ -122,7 +127,10 @@ class StoredTable:
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write rows beside the table, where they can be checked before any reader sees them."""
-        base, written = self._checked_manifest(), Observation()
+        return self._draft(rows, self._checked_manifest())
+
+    def _draft(self, rows: DataFrame, base: Manifest) -> Draft:
+        written = Observation()
         name = f"write=v{base['version'] + 1}-{uuid.uuid4().hex}"
         counted = rows.select(*self.schema.names).to(self.schema).observe(written, F.count("*").alias("n_rows"))
         self._own_writes.add(name)
