@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -106,10 +106,12 @@ def require_same_rows(source: DataFrame, target: DataFrame, subject: str) -> Non
         raise IntegrityError(f"{subject} lost or gained {n_rows} rows, such as: {example}")
 
 
-def edition_differences(first: DataFrame, republished: DataFrame, compared: Sequence[str]) -> DataFrame:
+def edition_differences(
+    first: DataFrame, republished: DataFrame, compared: Sequence[str], compare: Callable[..., DataFrame] = differences
+) -> DataFrame:
     """The rows lost or gained by a republished edition, within the years that it covers."""
     republished = republished.where(F.col("ano").isNotNull())
-    return differences(filter_by_values(first, republished, "ano").select(*compared), republished)
+    return compare(filter_by_values(first, republished, "ano").select(*compared), republished)
 
 
 def cardinalities(tables: Mapping[str, DataFrame], links: Sequence[Link] = MODEL_LINKS) -> DataFrame:
