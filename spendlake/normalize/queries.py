@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from spendlake.functions.conversions import conversion_status
 from spendlake.layouts import EXPENSES
 from spendlake.model import COMMITMENT
-from spendlake.normalize import conform, links
-from spendlake.operators.sets import stack_labelled
+from spendlake.normalize import column_matching, conform, links
+from spendlake.operators.sets import stack, stack_labelled
 from spendlake.runtime import scratch_path
 from spendlake.sources.dataset import Dataset
+from spendlake.sources.loose_files import positional_records
 
 
 def conform_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,3 +137,19 @@ def resolve_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_related(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per commitment, with the values of all its parents."""
     return links.wide_commitments(Dataset(spark, data_dir).entities().with_shared_pass())
+
+
+def join_colocated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store commitments and tenders in the same buckets; each commitment with its tender, joined without a shuffle."""
+    facts = links.colocate_tenders(Dataset(spark, data_dir).entities(), scratch_path(spark, "colocated"))
+    of_tender = ["data_licitacao", "modalidade", "valor_licitacao"]
+    return facts.joined(of_tender).select(*COMMITMENT.key, COMMITMENT.amount, "num_licitacao", *of_tender)
+
+
+def match_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expense field that each column of the text records and of each loose file holds, going by its values."""
+    dataset = Dataset(spark, data_dir)
+    texts = column_matching.table_cells(dataset.table("despesas_texto").drop("id_registro"), "despesas_texto")
+    files = column_matching.record_cells(positional_records(dataset.table("arquivos_avulsos"), EXPENSES.dialect))
+    traits = column_matching.learn_traits(dataset.table("despesas"), EXPENSES)
+    return column_matching.match_columns(stack([texts, files]), traits, EXPENSES)

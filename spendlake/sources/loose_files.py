@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spendlake.filesystem import Folder
 from spendlake.functions.delimited import is_blank_line, split_fields, split_records
-from spendlake.layouts import ENCODINGS, Layout
+from spendlake.layouts import ENCODINGS, Dialect, Layout
 from spendlake.sources.csv_files import FIELD_COUNT
 from spendlake.sources.headers import field_names, field_positions, fits_layout, header_findings, named_fields
 from spendlake.sources.line_archive import source_file_name
@@ -101,9 +101,8 @@ def split_files(files: DataFrame, layout: Layout) -> DataFrame:
     """
     dialect = layout.dialect
     return (
-        decode_files(files)
-        .withColumn("records", F.filter(split_records(F.col("text"), dialect), lambda line: ~is_blank_line(line)))
-        .withColumn("names", field_names(split_fields(F.get("records", 0), dialect), layout))
+        _with_records(files, dialect)
+        .withColumn("names", field_names(F.col("headings"), layout))
         .withColumns({"width": F.size("names"), "positions": field_positions(F.col("names"), layout)})
         .select("arquivo", "width", "positions", F.posexplode_outer("records").alias("number", "raw"))
         .where(F.col("number") > 0)
@@ -115,3 +114,24 @@ def split_files(files: DataFrame, layout: Layout) -> DataFrame:
             *named_fields(layout),
         )
     )
+
+
+def positional_records(files: DataFrame, dialect: Dialect) -> DataFrame:
+    """The records that are as wide as their header, with all their columns, for files of an unknown layout.
+
+    Each has its file as ``source``, its ``record`` number there, and the arrays ``headings`` and ``fields``.
+    """
+    return (
+        _with_records(files, dialect)
+        .select(F.col("arquivo").alias("source"), "headings", F.posexplode_outer("records").alias("record", "raw"))
+        .where(F.col("record") > 0)
+        .select("source", "record", "headings", split_fields(F.col("raw"), dialect).alias("fields"))
+        .where(F.size("fields") == F.size("headings"))
+    )
+
+
+def _with_records(files: DataFrame, dialect: Dialect) -> DataFrame:
+    """Add each file's non-blank ``records``, and as ``headings`` the fields of the first."""
+    records = F.filter(split_records(F.col("text"), dialect), lambda line: ~is_blank_line(line))
+    split = decode_files(files).withColumn("records", records)
+    return split.withColumn("headings", split_fields(F.get("records", 0), dialect))
