@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlake.layouts import LAYOUTS
+from spendlake.layouts import EXPENSES, LAYOUTS
 from spendlake.model import COMMITMENT, COMMITMENT_TERMS, STUDY_PERIOD, TENDER
+from spendlake.operators.digest_tree import differences_by_digests
 from spendlake.operators.ranking import keep_greatest
-from spendlake.quality import integrity, key_discovery, profiling, reference_discovery, sketches
+from spendlake.quality import dependency_discovery, integrity, key_discovery, profiling, reference_discovery, sketches
 from spendlake.runtime import materialize
 from spendlake.sources.dataset import Dataset
 
+_RECONCILED = [*COMMITMENT.key, "data_empenho", "valor_empenhado", "doc_fornecedor"]
+
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated and incomplete commitment keys, with harmless copies told from conflicting versions."""
@@ -38,9 +41,14 @@ def profile_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expense rows that the republished edition lost or gained."""
-    dataset = Dataset(spark, data_dir)
-    compared = [*COMMITMENT.key, "data_empenho", "valor_empenhado", "doc_fornecedor"]
-    return integrity.edition_differences(dataset.table("despesas"), dataset.table("despesas_republicadas"), compared)
+    editions = map(Dataset(spark, data_dir).table, ("despesas", "despesas_republicadas"))
+    return integrity.edition_differences(*editions, _RECONCILED)
+
+
+def reconcile_by_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows as ``reconcile``, found without shuffling those in which the editions agree."""
+    editions = map(Dataset(spark, data_dir).table, ("despesas", "despesas_republicadas"))
+    return integrity.edition_differences(*editions, _RECONCILED, differences_by_digests)
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +77,13 @@ def discover_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_discovery.discover_keys(Dataset(spark, data_dir).table("despesas"), columns)
 
 
+def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minimal rules by which up to three identifying fields determine another, for 95% of the expense records."""
+    records = keep_greatest(Dataset(spark, data_dir).table("despesas"), ["id_registro"], ["recebido_em"])
+    determinants = ["ano", *EXPENSES.code_widths, "num_licitacao"]
+    return dependency_discovery.discover_dependencies(records.select(*EXPENSES.names), determinants)
+
+
 def discover_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields of the two extracts have most of their values in which others, overall and within a unit."""
     records = {
