@@ -52,6 +52,11 @@ class MetricsRecorder:
         self.run_id = uuid.uuid4().hex
         self._one_writer = threading.Lock()
 
+    @contextmanager
+    def measure_run(self) -> Iterator[None]:
+        """Enclose all stages of a run. Counts and times need nothing here."""
+        yield
+
     @contextmanager
     def measure_stage(self, stage: str) -> Iterator[StageCounts]:
         """Time a block, which fills in the counts. A failure is recorded before it is passed on."""
