@@ -27,7 +27,7 @@ from spendlake.quality.integrity import require_integrity
 from spendlake.runtime import in_parallel, materialize, temporary_scratch
 from spendlake.sources.csv_files import scan_csv
 from spendlake.sources.loose_files import LooseSource, split_files, undecodable_files
-from spendlake.sources.stored_table import Notes, StoredTable
+from spendlake.sources.stored_table import Draft, Notes, StoredTable
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ class RelationalLoad:
     is published together with the id of its load. Running an unfinished load again with the same files
     and period therefore skips exactly the tables that are complete; anything else starts a new load.
 
-    If more than the share ``max_rejected`` of a category's records is rejected, no entity table is touched.
+    If more than the share ``max_rejected`` of a category's records is rejected, no table is touched, staging included.
     Nor is any if a category has no record to keep while its table is filled, unless ``allow_empty`` is set.
     With ``keep_other_years`` the records are merged into the tables instead, as ``republication`` describes.
     """
@@ -82,9 +82,10 @@ class RelationalLoad:
         def is_due(table: StoredTable) -> bool:
             return table.notes.get("load") != attempt["load"]
 
-        with temporary_scratch(spark):
+        with temporary_scratch(spark), self.recorder.measure_run() if self.recorder else nullcontext():
             categories = [category for category in self.layouts if is_due(self.staging(category))]
-            in_parallel(spark, lambda category: self._stage(category, attempt), categories)
+            for draft, rows_kept in in_parallel(spark, self._checked_draft, categories):
+                draft.replace_table({**attempt, "rows_kept": rows_kept})
             if is_due(self.rejects):
                 self.rejects.replace(stack(rejected(self.staging(name).read()) for name in self.layouts), attempt)
             if self.loose and is_due(self.undecodable):
@@ -121,7 +122,8 @@ class RelationalLoad:
         arguments = (self.period, dict(self.layouts), list(self.loose), self.keep_other_years, checksum)
         return hashlib.sha256(repr(arguments).encode()).hexdigest()
 
-    def _stage(self, category: str, attempt: Notes) -> None:
+    def _checked_draft(self, category: str) -> tuple[Draft, int]:
+        """A category's staged records and how many are kept. None is published until all have passed."""
         table = self.staging(category)
         with self._measure(f"staging_{category}") as counts:
             outcomes, kept = Observation(), F.col("reason").isNull() & self.period.has_year()
@@ -130,7 +132,7 @@ class RelationalLoad:
             counts.rows_in = draft.n_rows
             counts.rows_out, counts.rows_rejected = outcomes.get["kept"], outcomes.get["rejected"]
             self._require_enough(category, draft.read(), counts)
-            draft.replace_table({**attempt, "rows_kept": counts.rows_out})
+        return draft, counts.rows_out
 
     def _validated(self, category: str) -> DataFrame:
         spark, layout = self.warehouse.spark, self.layouts[category]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spendlake.errors import TargetError
 from spendlake.functions.keys import null_free
 from spendlake.functions.numbers import total
 from spendlake.layouts import EXPENSES
@@ -29,6 +30,7 @@ class Reprocessing:
     A missing year is taken from the commitment's date, and a missing municipality from the managing unit as
     it was loaded. Records that then pass are merged, so that the tables equal one load of the accepted and
     the recovered records together. The source files are not read, and running again changes nothing.
+    It is refused once the commitments come from another load than the staged records.
     """
 
     load: RelationalLoad
@@ -42,6 +44,8 @@ class Reprocessing:
 
     def run(self) -> None:
         warehouse, staged = self.load.warehouse, self.load.staging(EXPENSES.name).notes
+        if staged.get("load") != warehouse.table(COMMITMENT).notes.get("load"):
+            raise TargetError(f"the staged records in {warehouse.path} are not those of its last finished load")
         with temporary_scratch(warehouse.spark):
             # Merging may change a unit's municipality, so the repairs of one load are decided only once.
             if not staged or self.recovered.notes != staged:

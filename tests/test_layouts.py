@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from spendlake import cli
+from spendlake.errors import EmptyLoadError, TargetError
 from spendlake.layouts import EXPENSES, TENDERS, Layout
 from spendlake.model import ENTITIES
 from spendlake.plans import queries
@@ -143,3 +144,25 @@ def test_repaired_rejects_give_the_tables_of_one_load_of_sound_records(spark, tm
     assert_rows(load.rejects.read(), rows_of(sound.rejects.read()))
     repairs = Reprocessing(load).recovered.read().select("repaired", "is_new")
     assert_rows(repairs, [(["ano"], False), (["ano", "cod_municipio"], True)])
+
+
+def test_a_load_that_is_refused_for_one_category_changes_nothing(spark, tmp_path):
+    def load(edition: str, expenses: list[str], tender_layout: Layout = TENDERS) -> RelationalLoad:
+        write_csv(tmp_path / edition / "despesas" / "a.csv", EXPENSES, expenses)
+        write_csv(tmp_path / edition / "licitacoes" / "a.csv", TENDERS, [csv_line(TENDERS)])
+        inputs = {name: str(tmp_path / edition / name) for name in ("despesas", "licitacoes")}
+        return RelationalLoad(inputs, warehouse, layouts={"despesas": EXPENSES, "licitacoes": tender_layout})
+
+    warehouse = Warehouse(spark, str(tmp_path / "tables"))
+    first = load("first", [csv_line(EXPENSES)])
+    first.run()
+    staging = first.staging("despesas")
+    before = contents(spark, tmp_path / "tables"), staging.manifest()
+    repairable = [csv_line(EXPENSES), csv_line(EXPENSES, ano="", num_empenho="2")]
+    with pytest.raises(EmptyLoadError):
+        load("second", repairable, TENDERS.with_dialect(separator="|")).run()
+    Reprocessing(first).run()
+    assert (contents(spark, tmp_path / "tables"), staging.manifest()) == before
+    staging.replace(staging.read(), {"load": "one that stopped after staging"})
+    with pytest.raises(TargetError, match="last finished load"):
+        Reprocessing(first).run()
