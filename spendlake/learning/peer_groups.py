@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlake.learning.vectors import sparse_vector
 from spendlake.operators.joins import lookup
 from spendlake.operators.ordering import with_row_number
 from spendlake.runtime import materialize, materialize_observing
 
-# Beyond this many natures, rare ones share an axis for the clustering. Distances always use every nature.
-MAX_AXES = 1024
 UNITS_PER_PARTITION = 100_000
 
 
@@ -43,30 +41,17 @@ def peer_groups(commitments: DataFrame, clusters: int = 6, seed: int = 0) -> Dat
 def _cluster(profiles: DataFrame, n_units: int, clusters: int, seed: int) -> DataFrame:
     if min(n_units, clusters) < 2:
         return profiles.withColumn("cluster", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    laid_out = points.repartition(n_units // UNITS_PER_PARTITION + 2, "cod_ug").sortWithinPartitions("cod_ug")
+    laid_out = profiles.repartition(n_units // UNITS_PER_PARTITION + 2, "cod_ug").sortWithinPartitions("cod_ug")
     # The block solver fails when there are fewer distinct profiles than clusters.
-    model = KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster").fit(laid_out)
-    return model.transform(points).drop("features")
+    model = KMeans(k=clusters, seed=seed, solver="row", featuresCol="profile", predictionCol="cluster").fit(laid_out)
+    return model.transform(profiles)
 
 
 def _profiles(counts: DataFrame) -> DataFrame:
-    natures = counts.groupBy("natureza").agg(F.sum("count").alias("total"))
-    n_axes = max(min(natures.count(), MAX_AXES), 1)
-    ranked = with_row_number(natures, [], [F.desc("total"), "natureza"], "rank")
-    axes = ranked.select("natureza", (F.col("rank") % n_axes).cast("int").alias("axis"))
-    shares = F.transform(
-        F.sequence(F.lit(0), F.lit(n_axes - 1)),
-        lambda axis: F.coalesce(F.try_element_at("counts", axis), F.lit(0)) / F.col("n_empenhos"),
-    )
-    return (
-        lookup(counts, axes, ["natureza"])
-        .groupBy("cod_ug", "axis")
-        .agg(F.sum("count").alias("count"))
-        .groupBy("cod_ug")
-        .agg(
-            F.sum("count").alias("n_empenhos"),
-            F.map_from_entries(F.collect_list(F.struct("axis", "count"))).alias("counts"),
-        )
-        .select("cod_ug", "n_empenhos", shares.alias("profile"))
-    )
+    """Each unit's shares as a sparse vector, with an axis for every nature."""
+    natures = with_row_number(counts.select("natureza").distinct(), [], ["natureza"], "axis")
+    entries = F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("entries")
+    units = lookup(counts, natures, ["natureza"]).groupBy("cod_ug").agg(F.sum("count").alias("n_empenhos"), entries)
+    shares = F.transform("entries.count", lambda count: count / F.col("n_empenhos"))
+    profile = sparse_vector(natures.count() + 1, F.col("entries.axis"), shares)
+    return units.select("cod_ug", "n_empenhos", profile.alias("profile"))

@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import HashingTF, StopWordsRemover
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.errors import NothingToLearnError
 from spendlake.functions.text import words
+from spendlake.learning.vectors import sparse_vector
 from spendlake.model import BID_KEY, TENDER
 from spendlake.operators.joins import lookup
-from spendlake.runtime import materialize_observing
+from spendlake.operators.ordering import with_row_number
+from spendlake.runtime import materialize, materialize_observing
 
-# Words are hashed to this many features each, up to a limit beyond which they share more often. None is dropped.
-FEATURES_PER_WORD = 8
-MAX_FEATURES = 1 << 20
 # A word in more than this share of the objects is the wording of the form, not of the purchase.
 BOILERPLATE_SHARE = 0.2
 MIN_THEME_WEIGHT = 0.2
@@ -26,27 +25,32 @@ WORDS_PER_POOL = 10_000
 POOLS_PER_PARTITION = 100_000
 
 
-def tender_themes(tenders: DataFrame, bids: DataFrame, n_themes: int = 10, seed: int = 0) -> DataFrame:
+def tender_themes(
+    tenders: DataFrame, bids: DataFrame, n_themes: int = 10, seed: int = 0, n_features: int | None = None
+) -> DataFrame:
     """Each tender's main ``theme`` with its ``label`` and ``weight``, and all its notable ``themes``.
 
     An object has too few words to show which belong together, but a supplier bids on like purchases. The
     topic model (LDA) therefore learns from the pooled words of each bidder's tenders, and then reads each
     object on its own. A tender without a telling word has no theme.
+
+    Every word has a feature of its own, so the model holds ``n_themes`` numbers per word. Where that is too much,
+    ``n_features`` hashes the words onto so many features instead.
     """
     objects = tenders.select(*TENDER.key, F.array_distinct(words(F.col("objeto"))).alias("words"))
     objects, n_objects = materialize_observing(objects, "objects", F.count("*"))
     counts = objects.select(F.explode("words").alias("word")).groupBy("word").count()
-    counts, n_words = materialize_observing(counts, "word-counts", F.count("*"))
-    # Only a few words per word of an average object can be that common.
-    telling = _is_telling(n_objects)
-    ignored = F.lit([row.word for row in counts.where(~telling).collect()]).cast("array<string>")
-    objects = objects.withColumn("words", F.array_except("words", ignored))
-    n_features = min(FEATURES_PER_WORD * n_words + 1, MAX_FEATURES)
-    vectorizer = HashingTF(inputCol="words", outputCol="features", numFeatures=n_features)
-    model = _fit(_pools(objects, bids), vectorizer, n_themes, seed)
-    labels, main = _labels(model, vectorizer, counts.where(telling)), F.get("themes", 0)
+    telling = materialize(counts.where(_is_telling(n_objects)), "word-counts")
+    if n_features:
+        vocabulary = telling.withColumn("feature", F.pmod(F.xxhash64("word"), F.lit(n_features)))
+    else:
+        vocabulary, n_features = with_row_number(telling, [], ["word"], "feature"), telling.count() + 1
+    objects = materialize(_numbered(objects, vocabulary), "numbered-objects")
+    features = sparse_vector(n_features, F.sort_array("words"), F.array_repeat(F.lit(1.0), F.size("words")))
+    model = _fit(_pools(objects, bids), features.alias("features"), n_themes, seed)
+    labels, main = _labels(model, vocabulary), F.get("themes", 0)
     return (
-        model.transform(vectorizer.transform(objects))
+        model.transform(objects.withColumn("features", features))
         .withColumn("themes", _notable_themes(F.col("mixture")))
         .select(
             *TENDER.key,
@@ -58,7 +62,7 @@ def tender_themes(tenders: DataFrame, bids: DataFrame, n_themes: int = 10, seed:
     )
 
 
-def _fit(pools: DataFrame, vectorizer: HashingTF, n_themes: int, seed: int) -> LDAModel:
+def _fit(pools: DataFrame, features: Column, n_themes: int, seed: int) -> LDAModel:
     """Variational LDA that reads every pool in every iteration."""
     pools, n_pools = materialize_observing(pools, "pools", F.count("*"))
     if not n_pools:
@@ -73,16 +77,20 @@ def _fit(pools: DataFrame, vectorizer: HashingTF, n_themes: int, seed: int) -> L
         learningOffset=1.0,
         optimizeDocConcentration=False,
         topicDistributionCol="mixture",
-    ).fit(vectorizer.transform(laid_out))
+    ).fit(laid_out.select(features))
+
+
+def _numbered(objects: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Replace each object's ``words`` by the features of those that are in the vocabulary."""
+    listed = objects.select(*TENDER.key, F.explode_outer("words").alias("word"))
+    return lookup(listed, vocabulary, ["word"]).groupBy(*TENDER.key).agg(F.collect_set("feature").alias("words"))
 
 
-def _labels(model: LDAModel, vectorizer: HashingTF, counts: DataFrame) -> list[str]:
+def _labels(model: LDAModel, vocabulary: DataFrame) -> list[str]:
     """For each theme, the commonest word behind each of its most probable features."""
     themes = [row.termIndices for row in sorted(model.describeTopics(LABEL_WORDS).collect())]
-    feature = F.unwrap_udt("features")["indices"][0]
-    hashed = vectorizer.transform(counts.withColumn("words", F.array("word")))
-    wanted = hashed.where(feature.isin([index for theme in themes for index in theme]))
-    names = dict(wanted.groupBy(feature).agg(F.max(F.struct("count", "word"))["word"]).collect())
+    wanted = vocabulary.where(F.col("feature").isin([index for theme in themes for index in theme]))
+    names = dict(wanted.groupBy("feature").agg(F.max(F.struct("count", "word"))["word"]).collect())
     return [" ".join(names[index] for index in theme if index in names) for theme in themes]
 
 

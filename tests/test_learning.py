@@ -111,6 +111,13 @@ def test_units_are_compared_over_any_number_of_natures(spark):
     assert_rows(peer_groups.peer_groups(mix, clusters=1), [(unit, 15_000, 0, distance) for unit in "01"])
 
 
+def test_kinds_of_unit_stay_apart_among_thousands_of_natures(spark):
+    nature = "string(10000 + id % 6 * 1024 + id div 12) AS natureza"
+    mix = spark.range(12 * 1024).selectExpr("string(id % 12) AS cod_ug", nature)
+    grouping = peer_groups.peer_groups(mix).toPandas()
+    assert grouping.cluster.nunique() == 6 and grouping.distance.max() == 0
+
+
 def test_planted_outliers_rank_in_the_top_percent(sample, commitments):
     usual = commitments.where("valor_empenhado > 1000 AND doc_fornecedor IS NOT NULL")
     planted = usual.orderBy(F.xxhash64("id_registro")).limit(5)
@@ -202,8 +209,9 @@ def test_themes_line_up_with_expense_natures_that_the_model_never_saw(spark, sam
     assert counts.max(axis=1).sum() > 2.5 * counts.sum().max()
 
 
-def test_a_tender_without_words_has_no_theme(spark):
+@pytest.mark.parametrize("n_features", [None, 64])
+def test_a_tender_without_words_has_no_theme(spark, n_features):
     objects = ["pneus", "merenda", "diesel", "soro", "tintas", None, "12 de 3"]
     tenders = frame(spark, SCHEMAS["licitacoes"], [record(0, num_licitacao=str(text), objeto=text) for text in objects])
-    themes = tender_themes.tender_themes(tenders, tenders.limit(0), n_themes=2)
+    themes = tender_themes.tender_themes(tenders, tenders.limit(0), n_themes=2, n_features=n_features)
     assert_rows(themes.where("theme IS NULL").select("num_licitacao", "themes"), [("None", []), ("12 de 3", [])])
