@@ -2,13 +2,8 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import StructType
 
 from spendlake.functions.keys import null_free
@@ -16,24 +11,30 @@ from spendlake.functions.numbers import total
 from spendlake.layouts import EXPENSES
 from spendlake.model import COMMITMENT, STUDY_PERIOD, Period
 from spendlake.normalize.entities import current_commitments
+from spendlake.operators.joins import filter_by_values, lookup
 from spendlake.operators.sets import stack
 from spendlake.runtime import materialize
 from spendlake.sources.dataset import received_schema
 from spendlake.streaming.job import StreamJob, is_due
 
 _KEY = list(COMMITMENT.key)
+_VERSION = [*_KEY, "id_registro"]
 _VALUES = ["id_registro", "cod_municipio", "data_empenho", "valor_empenhado"]
 
 
 class MonthlySpend(StreamJob):
     """Keeps ``totals`` per municipality and month equal to those of the current commitments.
 
-    No record is ever too late, so Spark's state store keeps the current version of every commitment. A batch
-    touches only the state of its own commitments, appends the new versions to ``versions`` without reading
-    that table, and moves the totals by the difference between them and the versions that they replace.
+    No record is ever too late, so Spark's state store keeps the current version of every commitment, as an
+    aggregate that also reduces a much-corrected commitment before the shuffle. A batch appends its new versions to
+    ``versions``, and moves the totals by the difference between them and the versions that they replace.
+
+    Those are looked up for the batch's own commitments only. Versions are stored by year and in order of unit and
+    number, so the keys of a small batch become filters that skip nearly all stored pages.
     """
 
     columns = (*_KEY, *_VALUES)
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, period: Period = STUDY_PERIOD):
         super().__init__(spark, folder)
@@ -46,58 +47,36 @@ class MonthlySpend(StreamJob):
         )
 
     def stream(self) -> DataFrame:
-        # Numbers run within a unit and year, so those that differ only in two last digits share one state entry.
-        run = F.left("num_empenho", F.length("num_empenho") - 2).alias("run")
-        changes = (
-            self.watch(self.inbox, received_schema(EXPENSES))
-            .where(self.period.has_year() & null_free(_KEY))
-            .select(*_KEY, run, "id_registro", F.to_json(F.struct(*self.columns)).alias("version"))
-            .groupBy("ano", "cod_ug", "run")
-            .applyInPandasWithState(
-                _superseder(), "version string, replaced string", "current string", "append", "NoTimeout"
-            )
-        )
-        parsed = {name: F.from_json(name, self.versions.schema) for name in changes.columns}
-        return changes.withColumns(parsed).select("version.*", "replaced")
+        records = self.watch(self.inbox, received_schema(EXPENSES)).where(self.period.has_year() & null_free(_KEY))
+        return records.groupBy(*_KEY).agg(F.max(F.struct(*_VALUES)).alias("current")).select(*_KEY, "current.*")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # A repeated batch starts from the same state, and so finds the same changes.
-        changes = materialize(batch, "changes")
+        # The versions are published last, so a batch that is repeated for either table finds the same changes.
+        named = materialize(batch, "named")
+        known = materialize(self.stored_versions(named), "known")
+        changes = lookup(named, known.select(*_VERSION), _VERSION, "left_anti")
         if is_due(self.totals, batch_id):
-            replaced = changes.where(F.col("replaced").isNotNull()).select("replaced.*")
             totals = (
-                stack([self.totals.read(), _contributions(changes, 1), _contributions(replaced, -1)])
+                stack([self.totals.read(), _contributions(named, 1), _contributions(known, -1)])
                 .groupBy("cod_municipio", "month_start")
                 .agg(F.sum("n_empenhos").alias("n_empenhos"), total("total_empenhado").alias("total_empenhado"))
             )
             self.totals.replace(totals.where(F.col("n_empenhos") > 0), {"batch": batch_id})
         if is_due(self.versions, batch_id):
-            self.versions.append(changes, {"batch": batch_id})
+            self.versions.append(changes.repartitionByRange(*_KEY).sortWithinPartitions(*_KEY), {"batch": batch_id})
+
+    def stored_versions(self, named: DataFrame) -> DataFrame:
+        """The latest stored version of each commitment that ``named`` has."""
+        stored = self.versions.read()
+        for column in _KEY if self.versions.folders() else ():
+            stored = filter_by_values(stored, named, column)
+        return current_commitments(lookup(stored, named.select(*_KEY), _KEY, "left_semi"), self.period)
 
     def commitments(self) -> DataFrame:
         """The current version of every commitment seen so far."""
         return current_commitments(self.versions.read(), self.period)
 
 
-def _superseder() -> Callable:
-    """The state function, nested so that it is sent by value and executors need no copy of this package."""
-
-    def supersede(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = json.loads(state.get[0]) if state.exists else {}
-        changed = {}
-        for chunk in chunks:
-            for number, record, version in zip(chunk["num_empenho"], chunk["id_registro"].tolist(), chunk["version"]):
-                known = changed.get(number) or before.get(number)
-                if not known or record > known[0]:
-                    changed[number] = (record, version)
-        if changed:
-            state.update((json.dumps(before | changed),))
-            replaced = [before[number][1] if number in before else None for number in changed]
-            yield pd.DataFrame({"version": [version for _, version in changed.values()], "replaced": replaced})
-
-    return supersede
-
-
 def _contributions(versions: DataFrame, sign: int) -> DataFrame:
     return versions.select(
         "cod_municipio",

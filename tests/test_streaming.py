@@ -6,7 +6,9 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spendlake.filesystem import Folder
 from spendlake.layouts import EXPENSES, LAYOUTS
+from spendlake.metrics.event_log import logging_events, read_tasks
 from spendlake.plans.drills import PlannedStop, StoppingTable
 from spendlake.sources.dataset import SCHEMAS
 from spendlake.sources.stored_table import StoredTable
@@ -93,15 +95,32 @@ def test_a_late_row_of_an_earlier_year_keeps_the_newer_name(opener, inboxes, del
     assert_rows(job().suppliers(), [("a", "new", 2024, MONDAY, june), ("b", None, 2024, june, june)])
 
 
-@pytest.mark.parametrize(("job_type", "table"), [(MonthlySpend, "versions"), (SupplierDimension, "table")])
-def test_a_small_batch_writes_few_rows_and_reads_no_stored_ones(opener, inboxes, deliver, job_type, table):
+def test_a_small_batch_of_expenses_writes_few_rows_and_skips_most_stored_ones(spark, opener, inboxes, deliver):
+    job = opener(MonthlySpend, inboxes["despesas"])()
+    deliver("despesas", *[record(number) for number in range(100_000)])
+    job.catch_up()
+    earlier, correction = job.versions.folders(), record(900_000, num_empenho="7")
+    deliver("despesas", correction, record(8))
+    stream = job.start(availableNow=True)
+    stream.awaitTermination()
+    assert [state["operatorName"] for state in stream.lastProgress["stateOperators"]] == ["stateStoreSave"]
+    assert job.versions.read().count() == 100_001 and set(earlier) < set(job.versions.folders())
+    assert_rows(job.totals.read().select("n_empenhos"), [(100_000,)])
+
+    with Folder(spark, job.folder).temporary_child() as log:
+        with logging_events(spark, log):
+            assert job.stored_versions(frame(spark, SCHEMAS["despesas"], [correction])).first().id_registro == 900_000
+        assert read_tasks(spark, log).groupBy().sum("input_rows").first()[0] < 25_000
+
+
+def test_a_small_batch_of_suppliers_writes_few_rows_and_reads_no_stored_ones(opener, inboxes, deliver):
     class WriteOnlyTable(StoredTable):
         def read_folders(self, folders):
             raise AssertionError("the batch read the table")
 
-    job = opener(job_type, inboxes["despesas"] if job_type is MonthlySpend else {"despesas": inboxes["despesas"]})()
-    stored = getattr(job, table)
-    setattr(job, table, WriteOnlyTable(stored.spark, stored.path, stored.schema, stored.partition_by))
+    job = opener(SupplierDimension, {"despesas": inboxes["despesas"]})()
+    stored = job.table
+    job.table = WriteOnlyTable(stored.spark, stored.path, stored.schema, stored.partition_by)
     deliver("despesas", *[record(number, doc_fornecedor=str(number)) for number in range(500)])
     job.catch_up()
     earlier = stored.folders()
