@@ -12,20 +12,26 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from spendlake.documents import drift
 from spendlake.errors import SpendlakeError
 from spendlake.layouts import ENCODINGS, EXPENSES, FIELD_TYPES, LAYOUTS, TENDERS, Layout
 from spendlake.metrics.recorder import MetricsRecorder
 from spendlake.metrics.reports import stage_report
+from spendlake.metrics.resources import ResourceRecorder
 from spendlake.model import STUDY_PERIOD, Period
+from spendlake.normalize import column_matching, links
+from spendlake.operators.digest_tree import differences_by_digests
 from spendlake.plans import end_to_end, migration, republication, screening, summaries
 from spendlake.plans.database_load import load_database
+from spendlake.plans.rekeying import LocalBudgetKeys
 from spendlake.plans.relational_load import RelationalLoad
 from spendlake.plans.reprocessing import Reprocessing
 from spendlake.plans.warehouse import Warehouse
+from spendlake.quality.dependency_discovery import discover_dependencies
 from spendlake.session import build_session
 from spendlake.sources.dataset import received_schema
 from spendlake.sources.document_database import DocumentDatabase
-from spendlake.sources.loose_files import LooseSource
+from spendlake.sources.loose_files import LooseSource, positional_records, read_loose_files
 from spendlake.sources.relational_database import RelationalDatabase
 from spendlake.sources.stored_table import StoredTable
 from spendlake.streaming.csv_ingest import CsvIngest
@@ -60,8 +66,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load CSV files into the ten entity tables, or resume a load that stopped."""
     warehouse = Warehouse(spark, args.target)
-    recorder = MetricsRecorder(spark, args.metrics) if args.metrics else None
-    layouts = _layouts(args)
+    recorder, layouts = _recorder(spark, args), _layouts(args)
     loose = [LooseSource(path, layouts[EXPENSES.name].with_dialect(encoding=encoding)) for encoding, path in args.loose]
     options = {"max_rejected": args.max_rejected, "keep_other_years": args.merge, "allow_empty": args.allow_empty}
     RelationalLoad(_inputs(args), warehouse, args.period, recorder, layouts, loose=loose, **options).run()
@@ -83,6 +88,49 @@ def load_years(spark: SparkSession, args: Arguments) -> DataFrame:
     return summaries.yearly_summary(warehouse.scan()).orderBy("entity", "ano")
 
 
+def publish(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the entity tables in a catalog database, with statistics. Later loads keep it current."""
+    return summaries.catalog_summary(Warehouse(spark, args.source).publish(args.database))
+
+
+def colocate(spark: SparkSession, args: Arguments) -> None:
+    """Copy commitments and tenders into the same buckets, where they join without a shuffle."""
+    links.colocate_tenders(Warehouse(spark, args.source).scan(), args.target)
+
+
+def change_keys(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Make programmes and actions local to each municipality, from the loaded expense records (typed Parquet)."""
+    change = LocalBudgetKeys(Warehouse(spark, args.target), args.period)
+    change.apply(spark.read.schema(EXPENSES.schema).parquet(args.source))
+    return change.summary()
+
+
+def match_columns(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Tell which expense field each column of some small files holds, having learnt from known ones (typed Parquet)."""
+    layout = EXPENSES.with_dialect(separator=args.separator)
+    records = positional_records(read_loose_files(spark, args.files, args.encoding), layout.dialect)
+    traits = column_matching.learn_traits(spark.read.schema(layout.schema).parquet(args.known), layout)
+    matched = column_matching.match_columns(column_matching.record_cells(records), traits, layout)
+    return matched.orderBy("source", "position")
+
+
+def reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the rows that one Parquet table has lost or gained against another, nearly equal one."""
+    return differences_by_digests(spark.read.parquet(args.source), spark.read.parquet(args.target))
+
+
+def dependencies(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Find the minimal rules by which some of the given columns of a Parquet table determine another."""
+    found = discover_dependencies(spark.read.parquet(args.source), args.columns, args.max_left, args.percent)
+    return found.orderBy("dependency")
+
+
+def document_drift(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Report the paths that were added, removed or retyped between two editions of a JSON Lines collection."""
+    profile = drift.path_profile(drift.read_editions(spark, {"old": args.old, "new": args.new}))
+    return drift.drift_report(profile, "old", "new").orderBy("path")
+
+
 def account(spark: SparkSession, args: Arguments) -> DataFrame:
     """Count what a load would reject, cut, collapse and keep."""
     return screening.account_for_records(spark, _inputs(args), args.period, _layouts(args)).orderBy("categoria", "fate")
@@ -134,18 +182,21 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(action: Callable, *positionals: str, has_period: bool = False) -> argparse.ArgumentParser:
         added = commands.add_parser(action.__name__.replace("_", "-"), help=action.__doc__, description=action.__doc__)
-        added.set_defaults(action=action)
+        added.set_defaults(action=action, multiline=False)
         for name in positionals:
             added.add_argument(name)
         if has_period:
             added.add_argument("--period", type=Period.parse, default=STUDY_PERIOD, help="FIRST-LAST year")
         if action in (load, account, run_all, ingest):
             _add_layout_options(added)
+        if action in (load, account, run_all):
+            added.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
         added.add_argument("--output", help="write the whole result to this new Parquet folder instead of printing")
         return added
 
     loading = command(load, "expenses", "tenders", "target", has_period=True)
     loading.add_argument("--metrics", help="append each stage's measurements to the table in this folder")
+    loading.add_argument("--resources", help="with --metrics, append each stage's use of resources to this table")
     loading.add_argument(
         "--loose", action="append", default=[], nargs=2, metavar=("ENCODING", "FOLDER"), help="add small expense files"
     )
@@ -155,6 +206,18 @@ def build_parser() -> argparse.ArgumentParser:
     command(reprocess, "target", has_period=True)
     republishing = command(load_years, "source", "target", has_period=True)
     republishing.add_argument("--category", choices=LAYOUTS, default=EXPENSES.name)
+    command(publish, "source", "database")
+    command(colocate, "source", "target")
+    command(change_keys, "source", "target", has_period=True)
+    matching = command(match_columns, "known", "files")
+    matching.add_argument("--encoding", choices=ENCODINGS)
+    matching.add_argument("--separator", default=EXPENSES.dialect.separator)
+    command(reconcile, "source", "target")
+    discovering = command(dependencies, "source")
+    discovering.add_argument("columns", nargs="+")
+    discovering.add_argument("--max-left", type=int, default=3, help="the most columns on the left of a rule")
+    discovering.add_argument("--percent", type=float, default=5, help="how many records in a hundred may deviate")
+    command(document_drift, "old", "new")
     command(account, "expenses", "tenders", has_period=True)
     command(run_all, "expenses", "tenders", "target", has_period=True)
     for copying in (command(migrate, "source", "target"), command(to_database, "source", "target")):
@@ -208,10 +271,18 @@ def _layouts(args: Arguments) -> dict[str, Layout]:
     for layout, place in ((EXPENSES, 0), (TENDERS, -1)):
         dialect = {option: values[place] for option in ("encoding", "separator") if (values := getattr(args, option))}
         headings = {name: heading for name, heading in args.heading if name in layout.names}
-        layouts[layout.name] = layout.with_dialect(**dialect).with_headings(**headings)
+        layouts[layout.name] = layout.with_dialect(**dialect, multiline=args.multiline).with_headings(**headings)
     return layouts
 
 
+def _recorder(spark: SparkSession, args: Arguments) -> MetricsRecorder | None:
+    if not args.resources:
+        return MetricsRecorder(spark, args.metrics) if args.metrics else None
+    if not args.metrics:
+        raise SpendlakeError("--resources needs --metrics")
+    return ResourceRecorder(spark, args.metrics, args.resources)
+
+
 def _inputs(args: Arguments) -> dict[str, str]:
     return {EXPENSES.name: args.expenses, TENDERS.name: args.tenders}
 

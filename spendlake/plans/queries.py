@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import nullcontext, suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +14,19 @@ from spendlake.errors import EmptyLoadError
 from spendlake.functions.numbers import array_total
 from spendlake.layouts import EXPENSES, LAYOUTS, TENDERS
 from spendlake.metrics.recorder import MetricsRecorder
+from spendlake.metrics.resources import ResourceRecorder
 from spendlake.model import COMMITMENT, ENTITIES, STUDY_PERIOD, TENDER
 from spendlake.normalize.entities import current_tenders
-from spendlake.operators.sets import label_rows
+from spendlake.operators.sets import label_rows, stack_labelled
 from spendlake.plans import end_to_end, screening, summaries
 from spendlake.plans.database_load import load_database
 from spendlake.plans.drills import PlannedStop, StoppingTable, StoppingWarehouse, embedded_database
 from spendlake.plans.ledger import CommitmentLedger
 from spendlake.plans.migration import migrate
+from spendlake.plans.rekeying import LocalBudgetKeys
 from spendlake.plans.relational_load import RelationalLoad
 from spendlake.plans.reprocessing import Reprocessing
-from spendlake.plans.republication import load_years, replace_years, tender_changes
+from spendlake.plans.republication import load_commitment_years, load_years, replace_years, tender_changes
 from spendlake.plans.warehouse import Warehouse
 from spendlake.runtime import in_parallel, materialize, scratch_path
 from spendlake.sources.dataset import Dataset
@@ -89,6 +92,13 @@ def measured_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return recorder.this_run()
 
 
+def load_resource_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the load with its tasks logged; the time, bytes, spill and skew of its twelve stages."""
+    recorder = ResourceRecorder(spark, scratch_path(spark, "metrics"), scratch_path(spark, "resources"))
+    RelationalLoad(_csv_inputs(spark, data_dir), _new_warehouse(spark), recorder=recorder).run()
+    return recorder.resources_of_run()
+
+
 def load_migrate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from CSV files to tables and documents; each unit's yearly spending in both stores."""
     return end_to_end.load_migrate_report(spark, _csv_inputs(spark, data_dir), scratch_path(spark, "stores"))
@@ -127,6 +137,27 @@ def relational_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_entities(spark, data_dir).scan()[COMMITMENT.name]
 
 
+def publish_catalog(spark: SparkSession, data_dir: str, database: str = "", location: str = "") -> DataFrame:
+    """Publish the ten entities as catalog tables and replace a year; what SQL users see before and after.
+
+    The ``database`` and the ``location`` of its files are new ones unless they are given.
+    """
+    dataset, warehouse = Dataset(spark, data_dir), Warehouse(spark, location) if location else _new_warehouse(spark)
+    warehouse.store(dataset.entities().with_shared_pass())
+    catalog = warehouse.publish(database or f"spendlake_{uuid.uuid4().hex}")
+    before = materialize(summaries.catalog_summary(catalog), "before")
+    load_commitment_years(warehouse, dataset.commitments("despesas_republicadas"))
+    after = materialize(summaries.catalog_summary(catalog), "after")
+    return stack_labelled({"before": before, "after": after}, "moment")
+
+
+def change_entity_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ten entities, then make programmes and actions local to each municipality; each new action."""
+    change = LocalBudgetKeys(_stored_entities(spark, data_dir))
+    change.apply(Dataset(spark, data_dir).table("despesas"))
+    return change.summary()
+
+
 def upsert_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the commitments and merge in the republished ones; what happened to each."""
     dataset, ledger = Dataset(spark, data_dir), CommitmentLedger(spark, scratch_path(spark, "ledger"))
