@@ -44,7 +44,8 @@ def jaccard_components(
     Words are separated by ASCII white space, with A-Z lower-cased. A text of fewer than ``shingle_words``
     has one shingle. Two documents link if their intersection is at least ``percent`` of their union; null
     texts and texts without words link with nothing. ``component_id`` is the smallest id that links reach,
-    null ids aside, and ``is_first`` marks the rows of one text with that id in each component.
+    null ids aside, and ``is_first`` marks the rows of one text with that id in each component. Other columns
+    are ignored, and an empty table gives an empty one.
     """
     texts = identified(docs)
 

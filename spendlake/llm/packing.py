@@ -24,6 +24,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     Repeated rows are separate pieces. A length that is null, below 1 or above ``capacity`` is an error.
     The number of sequences depends on the lengths alone; which of two equal pieces goes where does not matter.
+    Columns of the added names are replaced, and an empty table gives an empty one.
     """
     pieces = pieces.drop("sequence_id", "offset")
     row, length = unused_name(pieces), F.col("length")

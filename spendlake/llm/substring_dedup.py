@@ -63,7 +63,8 @@ def remove_repeats(
 
     A byte of the UTF-8 text goes if a string of ``min_bytes`` covers it that also starts anywhere else, in
     the same document or another; no occurrence is spared. A span may cut a character in two, so ``kept`` is
-    binary. A null text counts as empty, and repeated rows are copies of each other.
+    binary. A null text counts as empty, and repeated rows are copies of each other. Columns of the added names
+    are replaced, and an empty table gives an empty one.
 
     The other arguments change the plan, not the result. The default ``anchor_sizes`` are a quarter of a window
     and then a whole one, which splits any frequent passage. With none, all suffixes are sorted in one array.

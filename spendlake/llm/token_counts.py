@@ -72,6 +72,7 @@ def count_tokens(docs: DataFrame, scores: Mapping[str, float]) -> DataFrame:
 
     As in SentencePiece, a text gets a leading space, and a pre-token is a run of spaces with the word after
     it, of any length. Of equally likely segmentations the shortest counts. Null and empty texts have no tokens.
+    Columns of the added names are replaced, repeated rows count alike, and an empty table gives an empty one.
     """
     model = Shipped(docs.sparkSession, Unigram.of(scores))
 

@@ -24,6 +24,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
     subdomains, if the URL's path starts with its own; a null path fits any, and a rule without host or
     verdict is ignored. Among equally long rules, block beats allow. A URL that no rule fits gets a null
     ``rule`` and the ``default`` verdict; so does one that is null or lacks ``://``, with empty host and path.
+    Repeated rows stay repeated, and an empty table gives an empty one.
     """
     rules = rules.where((F.col("host") != "") & F.col("verdict").isNotNull()).select(
         _lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict"
