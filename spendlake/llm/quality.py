@@ -28,6 +28,8 @@ THRESHOLD = 0.3
 EXAMPLES_PER_FETCH = 250
 _ODD = np.uint32(GOLDEN >> 32)
 
+Example = tuple[int, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -49,7 +51,6 @@ def train(
     max_examples: int = 4000,
     dimensions: int = 8,
     epochs: int = 30,
-    max_steps: int = 20_000,
     learning_rate: float = 0.5,
     seed: int = 0,
 ) -> QualityModel:
@@ -57,10 +58,14 @@ def train(
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their id; each reaches the
     trainer as at most one weight per bucket. Null and contradictory labels are ignored and repeated rows
-    count once. Descent ends after ``epochs`` passes or ``max_steps`` examples. Without any example, the model
+    count once. Descent makes ``epochs`` whole passes over them. Without any example, the model
     scores everything 0.5.
     """
-    examples = _examples(docs, labels, max_examples)
+    return descend(_examples(docs, labels, max_examples), dimensions, epochs, learning_rate, seed)
+
+
+def descend(examples: list[Example], dimensions: int, epochs: int, learning_rate: float, seed: int) -> QualityModel:
+    """Stochastic gradient descent on the cross-entropy, at a rate that falls to zero."""
     random = np.random.default_rng(seed)
     vectors = np.zeros((1 << BUCKET_BITS, dimensions), np.float32)
     weights = random.normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32)
@@ -68,7 +73,7 @@ def train(
     # Averaging shrinks each vector's gradient by the sum of the squared shares, so steps are scaled back up.
     shrinkages = [float(np.square(shares, dtype=np.float32).sum()) or 1.0 for _, _, shares in examples]
     typical = statistics.median(shrinkages or [1.0])
-    visits = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])[:max_steps]
+    visits = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
     for step, example in enumerate(visits):
         label, buckets, shares = examples[example]
         rows, shares = vectors.take(buckets, axis=0), shares.astype(np.float32)
@@ -82,7 +87,10 @@ def train(
 
 
 def score(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
-    """Add the probability of label 1 to every row, from its text alone. A null text scores as an empty one."""
+    """Add or replace ``column``: the probability of label 1, from each row's text alone.
+
+    A null text scores as an empty one, repeated rows score alike, and an empty table gives an empty one.
+    """
     # The softmax layer is linear in the average, so each vector can be reduced to its vote beforehand.
     votes = docs.sparkSession.sparkContext.broadcast(model.vectors @ (model.weights[:, 1] - model.weights[:, 0]))
     prior = float(model.biases[1] - model.biases[0])
@@ -124,7 +132,7 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield (grams >> (32 - BUCKET_BITS)).view(np.int32), bounds
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> list[Example]:
     """The sampled documents in order of id, each as its label, its buckets and their shares of its features."""
     sample = (
         labels.where(F.col("quality").isin(0, 1))

@@ -4,9 +4,12 @@ import zlib
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from spendlake.llm import quality, queries
+from spendlake.llm.arrays import GOLDEN, mix
+from spendlake.llm.words import spaced_words
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows
 from tests.support import assert_rows, final_plan, frame, rows_of
 
@@ -28,6 +31,45 @@ def model(spark, examples):
     return quality.train(documents(spark, examples), frame(spark, LABELS, [(n, n % 2) for n in range(60)]))
 
 
+def plain_buckets(text: str) -> list[int]:
+    """The features of one text, one at a time: its words, its pairs of words and its character n-grams."""
+    words = [int(spaced_words(pa.array([word.decode()])).hashes()[0]) for word in text.encode().split()]
+    steps = [(word - before + int(GOLDEN)) % 2**64 for before, word in zip([0, *words], words)]
+    buckets = [hashed >> 64 - quality.BUCKET_BITS for hashed in words + mix(np.array(steps, np.uint64)).tolist()]
+    padded = f"   {text}   "
+    for gram in [padded[at : at + size] for size in quality.CHARACTER_GRAMS for at in range(len(text) + 3)]:
+        hashed = 0
+        for character in gram:
+            hashed = ((hashed ^ hashed >> 15) + ord(character)) * int(GOLDEN >> 32) % 2**32
+        buckets.append(hashed >> 32 - quality.BUCKET_BITS)
+    return buckets
+
+
+def plain_probabilities(model: quality.QualityModel, buckets, shares=None) -> np.ndarray:
+    odds = np.exp(np.average(model.vectors[buckets].astype(float), 0, shares) @ model.weights + model.biases)
+    return odds / odds.sum()
+
+
+def test_scores_are_the_softmax_of_averaged_vectors(spark):
+    random = np.random.default_rng(0)
+    model = quality.QualityModel(*(random.normal(size=shape) for shape in [(1 << quality.BUCKET_BITS, 4), (4, 2), 2]))
+    texts = [*ODD_TEXTS, "The the THE", prose(Random(3), 50)]
+    expected = [(number, plain_probabilities(model, plain_buckets(text or ""))[1]) for number, text in enumerate(texts)]
+    assert_rows(quality.score(documents(spark, enumerate(texts), 1), model).select("doc_id", "score"), expected)
+
+
+def test_a_step_follows_the_numerical_gradient():
+    buckets, shares = np.array([3, 9]), np.array([0.25, 0.75])
+    stepped = quality.descend([(1, buckets, shares)], dimensions=4, epochs=1, learning_rate=0.5, seed=0)
+    slopes = np.zeros((2, 4))
+    for row, axis in np.ndindex(2, 4):
+        nudged = quality.QualityModel(np.zeros((10, 4)), stepped.weights, np.zeros(2))
+        nudged.vectors[buckets[row], axis] = 1e-6
+        slopes[row, axis] = np.log(2 * plain_probabilities(nudged, buckets, shares)[1]) / 1e-6
+    assert np.allclose(stepped.vectors[buckets], 0.5 * slopes / (shares @ shares), atol=1e-5)
+    assert np.count_nonzero(stepped.vectors.any(axis=1)) == 2 and stepped.biases[1] == -stepped.biases[0] > 0
+
+
 def test_held_out_labels_are_predicted(spark, sample_dir):
     rows = rows_of(queries.quality_scores(spark, sample_dir))
     labels = dict(stored_rows(sample_dir, "labels", "doc_id", "quality"))
