@@ -5,8 +5,9 @@ under the nearest signed axis (Andoni et al., "Practical and Optimal LSH for Ang
 probes the axes nearest to itself, and what it finds there is reranked exactly. How many probes it takes to
 reach a recall is measured on a sample of the queries, against brute force.
 
-The index is split by id into shards of bounded size, and blocks of queries visit every shard, so a crowded
-bucket is spread over all tasks and never needs a cap.
+Buckets are dealt to cells of about equal size, and a query travels only to the cells of the buckets that it probes.
+A vector is shuffled once per table, whatever the number of queries. As the vectors grow in number, each table joins
+more hashes into one bucket, so that buckets stay small. A crowded cell is cut into tiles and never needs a cap.
 """
 
 from __future__ import annotations
@@ -17,14 +18,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlake.llm.arrays import from_lists, ranges, run_bounds, to_lists
-from spendlake.llm.frames import Columns, bounded_sample, map_batches, spread
+from spendlake.llm.arrays import find, from_lists, mix, owners_of, ranges, run_bounds, to_lists
+from spendlake.llm.frames import Columns, bounded_sample, map_batches, settled, spread
+from spendlake.operators.joins import lookup
+from spendlake.operators.ranking import top_rows
+from spendlake.runtime import materialize, materialize_observing
 
 MIN_AXES = 256
 STEP_VALUES = 1 << 17
+STEP_PROBES = 1 << 16
 PENDING_PAIRS = 1 << 18
 ROUNDING = 1e-12
 _FOUND = "query_id long, vec_id long, score double"
@@ -32,29 +37,45 @@ _FOUND = "query_id long, vec_id long, score double"
 
 @dataclass(frozen=True)
 class CrossPolytopes:
-    """The random signs of every table, round and axis. Bucket ``2 * axis`` is an axis, the next its opposite."""
+    """The random signs of every table, hash, turn and axis. Corner ``2 * axis`` is an axis, the next its opposite.
+
+    A bucket is one number, whose digits are its table and a corner for each of the table's hashes.
+    """
 
     signs: np.ndarray
     dimensions: int
 
     @classmethod
-    def draw(cls, dimensions: int, n_tables: int, seed: int) -> CrossPolytopes:
+    def draw(cls, dimensions: int, n_tables: int, seed: int, min_buckets: float = 1) -> CrossPolytopes:
         n_axes = max(1 << (dimensions - 1).bit_length(), MIN_AXES)
-        return cls(np.random.default_rng(seed).choice(np.float32([-1, 1]), (n_tables, 3, n_axes)), dimensions)
+        shape = n_tables, math.ceil(math.log(max(min_buckets, 2), 2 * n_axes)), 3, n_axes
+        return cls(np.random.default_rng(seed).choice(np.float32([-1, 1]), shape), dimensions)
 
-    def closeness(self, vectors: np.ndarray, table: int) -> np.ndarray:
-        """For each vector, its cosine with every signed axis of one table."""
-        n_axes = self.signs.shape[2]
+    def closeness(self, vectors: np.ndarray, table: int, number: int = 0) -> np.ndarray:
+        """For each vector, its cosine with every signed axis of one hash of a table."""
+        n_axes = self.signs.shape[-1]
         scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
         turned = np.zeros((n_axes, len(vectors)), np.float32)
         turned[: self.dimensions] = scaled.T / np.linalg.norm(scaled, axis=1)
-        for signs in self.signs[table]:
+        for signs in self.signs[table, number]:
             turned = hadamard(turned * (signs[:, None] / math.sqrt(n_axes)))
         return np.stack([turned, -turned], axis=1).reshape(2 * n_axes, -1).T
 
-    def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """Each vector's bucket in every table."""
-        return np.stack([self.closeness(vectors, table).argmax(axis=1) for table in range(len(self.signs))], axis=1)
+    def probes(self, vectors: np.ndarray, count: int) -> np.ndarray:
+        """By vector and table, the ``count`` buckets whose corners are closest in sum. The first is its own."""
+        tables = []
+        for table, hashes in enumerate(self.signs):
+            buckets, sums = np.full((len(vectors), 1), table), np.zeros((len(vectors), 1), np.float32)
+            for number in range(len(hashes)):
+                closeness = self.closeness(vectors, table, number)
+                corners, gains = _highest(closeness, count)
+                # The i-th best bucket so far with the j-th best corner is beaten by i * j - 1 other such pairs.
+                widths = np.minimum(count // np.arange(1, buckets.shape[1] + 1), corners.shape[1])
+                old, new = np.repeat(np.arange(len(widths)), widths), ranges(np.zeros_like(widths), widths)
+                best, sums = _highest(sums[:, old] + gains[:, new], count)
+                buckets = np.take_along_axis(buckets[:, old] * closeness.shape[1] + corners[:, new], best, 1)
+            tables.append(buckets)
+        return np.stack(tables, axis=1)
 
     def matrix(self, embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
         values, bounds = from_lists(embeddings)
@@ -79,10 +100,10 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 20,
     recall: float = 0.96,
-    n_tables: int = 16,
+    n_tables: int = 6,
     sample_queries: int = 200,
-    shard_rows: int = 1 << 14,
-    block_rows: int = 1 << 12,
+    bucket_rows: int = 1 << 12,
+    cell_rows: int = 1 << 14,
     seed: int = 0,
 ) -> DataFrame:
     """For each query, the ``k`` best vectors found: ``query_id``, ``rank``, ``vec_id`` and the exact ``score``.
@@ -90,52 +111,66 @@ def nearest_neighbours(
     Both inputs have ``vec_id`` and ``embedding``. A query never finds its own id, and ties go to the smaller
     id. Rows without an id take no part, nor do vectors that are null or zero or hold a null or non-finite
     component. A shorter vector is padded with zeros; of the rows with one id, the greatest vector counts.
-    ``recall`` is reached on at most ``sample_queries`` queries, and closely so on the others.
-    """
-    spark, vectors, queries = vectors.sparkSession, _usable(vectors), _usable(queries)
-    extent = [F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))]
-    (n_vectors, width), (n_queries, query_width) = vectors.agg(*extent).first(), queries.agg(*extent).first()
-    hashing = CrossPolytopes.draw(max(width, query_width), n_tables, seed)
-    sample = bounded_sample(queries, "vec_id", n_queries, sample_queries).toArrow()
-    depths = _probe_depths(vectors, sample, hashing, k)
-    n_probes = int(np.quantile(depths, recall, method="higher")) if len(depths) else 1
-
-    n_shards = max(math.ceil(n_vectors / shard_rows), spark.sparkContext.defaultParallelism)
-    n_blocks = max(math.ceil(n_queries / block_rows), 1)
-
-    def deal(rows: DataFrame, shard: Column, block: Column):
-        return spread(rows.withColumns({"shard": shard, "block": block}), "shard", "block").groupBy("shard", "block")
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return pa.table(list(_search(block, shard, hashing, n_probes, k)), names=["query_id", "vec_id", "score"])
-
-    blocks = deal(queries, _each_of(n_shards), _one_of(n_blocks))
-    shards = deal(build_index(vectors, hashing), _one_of(n_shards), _each_of(n_blocks))
-    return _best(blocks.cogroup(shards).applyInArrow(search, _FOUND), k).select("query_id", "rank", "vec_id", "score")
+    Other columns are ignored, and either table being empty gives no rows.
 
+    ``recall`` is reached on at most ``sample_queries`` queries, and closely so on the others. A query whose probes
+    find fewer than ``k`` vectors is compared with all.
+    """
 
-def build_index(vectors: DataFrame, hashing: CrossPolytopes) -> DataFrame:
-    """Every vector with its ``buckets``, one for each table."""
-
-    def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows in _in_steps(batches, STEP_VALUES // hashing.signs.shape[2] + 1):
-            buckets = hashing.buckets(hashing.matrix(rows["embedding"])).astype(np.int32)
-            yield *rows.columns, to_lists(buckets.ravel(), np.arange(len(rows) + 1) * buckets.shape[1])
-
-    return map_batches(vectors, filed, "vec_id long, embedding array<double>, buckets array<int>")
+    def build() -> DataFrame:
+        extent = F.array(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1)))
+        # Ties go to the smaller id, so only the first k + 1 copies of a vector can be among anyone's best.
+        contenders = top_rows(_usable(vectors), ["embedding"], ["vec_id"], k + 1).drop("position")
+        contenders, (n_vectors, width) = materialize_observing(contenders, "vectors", extent)
+        asking, (n_queries, query_width) = materialize_observing(_usable(queries), "queries", extent)
+        hashing = CrossPolytopes.draw(max(width, query_width), n_tables, seed, n_vectors / bucket_rows)
+        sample = bounded_sample(asking, "vec_id", n_queries, sample_queries).toArrow()
+        n_probes = _probes_needed(contenders, sample, hashing, k, recall)
+        n_cells = n_tables * n_vectors // cell_rows + 1
+
+        filed = deal(contenders, hashing, 1, n_cells)
+        sizes = filed.groupBy("cell").count().where(F.col("count") > 2 * cell_rows)
+        crowded = materialize(sizes.select("cell", F.ceil(F.col("count") / cell_rows).alias("n_tiles")), "crowded")
+        found = materialize(_search(filed, deal(asking, hashing, n_probes, n_cells), crowded, hashing, k), "found")
+        served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+        starved, n_starved = materialize_observing(asking.join(served, "vec_id", "left_anti"), "starved", F.count("*"))
+        if not n_starved:
+            return found
+        everywhere = starved.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(n_cells - 1))))
+        found = found.join(served.toDF("query_id"), "query_id", "left_semi")
+        return found.union(_search(filed, everywhere, crowded, hashing, k))
+
+    return settled(vectors.sparkSession, build)
+
+
+def deal(vectors: DataFrame, hashing: CrossPolytopes, n_probes: int, n_cells: int) -> DataFrame:
+    """A copy of each vector for every ``cell`` that holds any of its nearest buckets, with those ``buckets``."""
+
+    def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows in _in_steps(batches, _step_rows(hashing, n_probes)):
+            buckets = hashing.probes(hashing.matrix(rows["embedding"]), n_probes).reshape(len(rows), -1)
+            visits = np.arange(len(rows))[:, None] * n_cells + (mix(buckets.view(np.uint64)) % n_cells).view(np.int64)
+            order = np.argsort(visits, axis=None)
+            bounds = run_bounds(visits.take(order))
+            numbers, cells = np.divmod(visits.take(order[bounds[:-1]]), n_cells)
+            yield *rows.take(numbers).columns, cells, to_lists(buckets.take(order), bounds)
+
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    return map_batches(vectors, copies, f"vec_id long, embedding {kind}, cell long, buckets array<long>")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    embedding = F.col("embedding").cast("array<double>")
+    is_single = rows.schema["embedding"].dataType.simpleString() == "array<float>"
+    embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     finite = F.forall(embedding, lambda value: F.abs(value) < math.inf)
     rows = rows.where(F.col("vec_id").isNotNull() & finite & F.exists(embedding, lambda value: value != 0))
     return rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max(embedding).alias("embedding"))
 
 
-def _probe_depths(vectors: DataFrame, sample: pa.Table, hashing: CrossPolytopes, k: int) -> np.ndarray:
-    """For each true neighbour of the sampled queries, the number of probes a table at which it is first found."""
+def _probes_needed(vectors: DataFrame, sample: pa.Table, hashing: CrossPolytopes, k: int, recall: float) -> int:
+    """The fewest probes per table that find the share ``recall`` of the true neighbours of the sampled queries."""
     if not len(sample):
-        return np.zeros(0)
+        return 1
     query_ids, queries = sample["vec_id"].to_numpy(), hashing.matrix(sample["embedding"])
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -149,37 +184,58 @@ def _probe_depths(vectors: DataFrame, sample: pa.Table, hashing: CrossPolytopes,
     pairs = map_batches(vectors, brute_force, f"{_FOUND}, asking int, embedding array<double>")
     truth = _best(pairs.where(F.col("query_id") != F.col("vec_id")), k).toArrow()
     if not len(truth):
-        return np.zeros(0)
-    depths = []
-    for table, buckets in enumerate(hashing.buckets(hashing.matrix(truth["embedding"])).T):
-        closeness = hashing.closeness(queries, table)[truth["asking"].to_numpy()]
-        depths.append((closeness >= np.take_along_axis(closeness, buckets[:, None], 1)).sum(axis=1))
-    return np.min(depths, axis=0)
-
-
-def _search(block: pa.Table, shard: pa.Table, hashing: CrossPolytopes, n_probes: int, k: int) -> Columns:
-    """The best ``k`` that each query of a block finds in one shard."""
-    shard = shard.sort_by("vec_id")
-    query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-    if not len(query_ids) or not len(ids):
-        return query_ids[:0], ids[:0], np.zeros(0)
-    queries, vectors = hashing.matrix(block["embedding"]), hashing.matrix(shard["embedding"])
-    buckets = from_lists(shard["buckets"])[0].reshape(len(ids), -1)
-    # Ties go to the smaller id, so only the first k + 1 copies of a vector can be among anyone's best.
-    kinds = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)[1]
-    by_kind = np.argsort(kinds, kind="stable")
-    contenders = by_kind[_places(kinds[by_kind]) <= k]
-
+        return 1
+    homes, asking = hashing.probes(hashing.matrix(truth["embedding"]), 1), truth["asking"].to_numpy()
+    depths, count = np.full(len(truth), np.inf), 16
+    while np.isinf(needed := np.quantile(depths, recall, method="higher")):
+        count *= 4
+        for first in range(0, len(queries), step := _step_rows(hashing, count)):
+            for number, probed in enumerate(hashing.probes(queries[first : first + step], count), first):
+                is_found = (probed == homes[asking == number]).any(axis=1)
+                depths[asking == number] = np.where(is_found.any(axis=1), is_found.argmax(axis=1) + 1, np.inf)
+    return int(needed)
+
+
+def _search(filed: DataFrame, asking: DataFrame, crowded: DataFrame, hashing: CrossPolytopes, k: int) -> DataFrame:
+    """Each query's best ``k`` over its cells. A task holds one tile of vectors, and its queries stream past."""
+
+    def each_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        current, held = None, []
+        for batch in batches:
+            runs = batch["run"].to_numpy()
+            bounds = run_bounds(runs).tolist()
+            for first, end in zip(bounds, bounds[1:]):
+                tile, is_query = divmod(runs[first], 2)
+                if tile != current:
+                    current, held = tile, []
+                if not is_query:
+                    held.append(batch[first:end])
+                elif held:
+                    yield _search_tile(batch[first:end], pa.Table.from_batches(held), hashing, k)
+
+    n_tiles = F.coalesce("n_tiles", F.lit(1))
+    tiles = F.pmod(F.xxhash64("vec_id"), n_tiles), F.explode(F.sequence(F.lit(0), n_tiles - 1))
+    vectors, queries = (
+        lookup(rows, crowded, ["cell"]).withColumn("tile", tile).withColumn("is_query", F.lit(is_query))
+        for is_query, (rows, tile) in enumerate(zip((filed, asking), tiles))
+    )
+    run = (F.shiftleft("cell", 32) + 2 * F.col("tile") + F.col("is_query")).alias("run")
+    met = spread(vectors.unionByName(queries, allowMissingColumns=True), "cell", "tile")
+    ordered = met.select("vec_id", "embedding", "buckets", run).sortWithinPartitions("run")
+    return _best(map_batches(ordered, each_tile, _FOUND), k).select("query_id", "rank", "vec_id", "score").distinct()
+
+
+def _search_tile(block: pa.RecordBatch, tile: pa.Table, hashing: CrossPolytopes, k: int) -> Columns:
+    """The best ``k`` that each query finds in its ``buckets`` of one tile, or in all of it if it names none."""
+    tile = tile.sort_by("vec_id")
+    query_ids, ids = block["vec_id"].to_numpy(), tile["vec_id"].to_numpy()
+    queries, vectors = hashing.matrix(block["embedding"]), hashing.matrix(tile["embedding"])
     leaders = _Leaders(queries, vectors, k + 1)
-    for table in range(buckets.shape[1]):
-        closeness = hashing.closeness(queries, table)
-        probed = (closeness >= np.partition(closeness, -n_probes, axis=1)[:, [-n_probes]]).T
-        filed = contenders[np.argsort(buckets[contenders, table])]
-        for members in np.split(filed, run_bounds(buckets[filed, table])[1:-1]):
-            leaders.offer(np.flatnonzero(probed[buckets[members[0], table]]), members)
-        leaders.prune()
-    for starved in np.flatnonzero(np.isinf(leaders.floors)):
-        leaders.offer(np.array([starved]), contenders)
+    leaders.offer(np.flatnonzero(block["buckets"].is_null()), np.arange(len(ids)))
+    (held, members), (probed, askers) = _by_bucket(tile["buckets"]), _by_bucket(block["buckets"].fill_null([]))
+    for place, own in zip(find(held, probed), askers):
+        if place >= 0:
+            leaders.offer(own, members[place])
 
     asking, found = leaders.prune()
     asking, found = (column[query_ids[asking] != ids[found]] for column in (asking, found))
@@ -233,13 +289,24 @@ def _in_steps(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Rec
 
 
 def _best(pairs: DataFrame, k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    """Equal rows share a rank: several tables may find the same pair."""
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return pairs.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _one_of(count: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
+def _by_bucket(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The buckets in some lists in ascending order, and for each the rows that list it."""
+    buckets, bounds = from_lists(lists)
+    order = np.argsort(buckets, kind="stable")
+    firsts = run_bounds(buckets[order])[:-1]
+    return buckets[order[firsts]], np.split(owners_of(bounds)[order], firsts[1:])
+
+
+def _highest(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns and the values of each row's ``count`` highest, in descending order."""
+    columns = values.argmax(axis=1)[:, None] if count == 1 else np.argsort(-values, axis=1, kind="stable")[:, :count]
+    return columns, np.take_along_axis(values, columns, 1)
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _step_rows(hashing: CrossPolytopes, n_probes: int) -> int:
+    return min(STEP_VALUES // hashing.signs.shape[-1], STEP_PROBES // (n_probes * len(hashing.signs))) + 1

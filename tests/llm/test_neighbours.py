@@ -8,10 +8,11 @@ import pytest
 
 from spendlake.llm import queries
 from spendlake.llm.neighbours import CrossPolytopes, hadamard, nearest_neighbours
+from spendlake.metrics.event_log import logging_events, read_tasks
 from tests.llm.corpus import stored_rows
 from tests.support import assert_rows, frame, rows_of
 
-VECTORS = "vec_id long, embedding array<double>, score string, shard string"
+VECTORS = "vec_id long, embedding array<double>, score string, cell string"
 
 
 def recall_of(rows: list[tuple], vectors: dict[int, list[float]], k: int) -> float:
@@ -46,14 +47,37 @@ def test_recall_on_the_sample(spark, sample_dir):
     assert recall_of(rows_of(queries.nearest_embeddings(spark, sample_dir)), vectors, 20) >= 0.9
 
 
+def test_probes_of_joined_hashes_come_in_order_of_summed_closeness():
+    vectors, hashing = np.random.default_rng(2).normal(size=(3, 20)), CrossPolytopes.draw(20, 1, 0, min_buckets=513)
+    sums = (hashing.closeness(vectors, 0, 0)[:, :, None] + hashing.closeness(vectors, 0, 1)[:, None]).reshape(3, -1)
+    assert np.array_equal(np.take_along_axis(sums, hashing.probes(vectors, 700)[:, 0], 1), -np.sort(-sums)[:, :700])
+
+
+def test_the_shuffle_per_vector_stays_level_as_vectors_and_queries_grow(spark, tmp_path):
+    per_vector = []
+    for n_rows in (4000, 16_000):
+        random, log = np.random.default_rng(3), tmp_path / str(n_rows)
+        matrix = random.normal(size=(n_rows // 40, 16)).repeat(40, axis=0) + random.normal(0, 0.2, (n_rows, 16))
+        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+        vectors = frame(spark, VECTORS, list(enumerate(matrix.tolist())))
+        log.mkdir()
+        with logging_events(spark, str(log)):
+            found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), cell_rows=200)
+        best = np.argsort(-matrix[::20] @ matrix.T)[:, :21]
+        assert sum(vec_id in best[query_id // 20] for query_id, _, vec_id, _ in rows_of(found)) >= 0.9 * n_rows
+        per_vector.append(read_tasks(spark, str(log)).groupBy().sum("shuffle_bytes").first()[0] / n_rows)
+    assert per_vector[1] < 1.15 * per_vector[0]
+
+
 @pytest.mark.usefixtures("like_a_cluster")
-def test_recall_with_uneven_norms_a_hot_vector_and_unsampled_queries(spark):
+@pytest.mark.parametrize("bucket_rows", [1000, 2])
+def test_recall_with_uneven_norms_hot_vectors_and_unsampled_queries(spark, bucket_rows):
     random = np.random.default_rng(1)
     matrix = random.normal(size=(3000, 24)) * random.lognormal(0, 0.5, (3000, 1))
-    matrix[::3] = matrix[0]
+    matrix[::3], matrix[1::3] = matrix[0], matrix[1] + matrix[1::3] / 100
     vectors = frame(spark, VECTORS, list(enumerate(matrix.tolist())))
     found = nearest_neighbours(
-        vectors, vectors.where("vec_id % 20 = 0"), sample_queries=60, shard_rows=300, block_rows=60
+        vectors, vectors.where("vec_id % 20 = 0"), sample_queries=60, bucket_rows=bucket_rows, cell_rows=300
     )
     assert recall_of(rows_of(found), dict(enumerate(matrix)), 20) >= 0.9
 
