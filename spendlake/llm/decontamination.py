@@ -1,75 +1,95 @@
 """Find the documents that quote items of an evaluation benchmark.
 
-An inverted index gives every place at which a text has a shingle of an item. From those places follows the
-exact weighted similarity of every item-sized window, so no quotation that reaches the threshold is missed. The
-index of a small benchmark goes to the texts. A large one stays in tasks, and is joined with them on shingles.
+Every item-sized window of a text gets a SimHash. A multi-index of Hamming blocks returns all windows of items
+within a radius of it, and the exact weighted similarity of shingles decides on each such pair of text and item.
+
+The index of a small benchmark goes to the texts. A large one stays a table, and is joined with the windows on their
+blocks. Before that join, a bitmap of bounded size clears the windows that have too few of the benchmark's shingles.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.llm.arrays import bounds_of, find, owners_of, ranges, row_sums, slices, starts_run
+from spendlake.llm.arrays import bounds_of, find, from_blobs, owners_of, ranges, row_sums, slices, starts_run
 from spendlake.llm.frames import (
+    BITS_PER_ID,
     DOCUMENT,
+    MAX_PAGES,
+    PAGE_BITS,
     Columns,
     Shipped,
     annotate,
     attach,
     identified,
+    map_batches,
     map_texts,
     settled,
     text,
     unused_name,
 )
+from spendlake.llm.simhash import window_fingerprints
+from spendlake.llm.window_index import MAX_PAIRS, HammingIndex, block_keys, text_windows, window_size
 from spendlake.llm.words import as_sets, plain_words, shingles
 from spendlake.operators.joins import lookup
-from spendlake.runtime import materialize
+from spendlake.runtime import materialize, materialize_observing
 
-MIN_LINE_WORDS = 13
 # Weights are whole multiples of 1 / SCALE, so that their sums are exact in any order.
 SCALE = 1 << 36
-MAX_PAIRS = 1 << 20
+# In the join, a window must have one in so many of its shingles in the benchmark.
+SCREEN_EVERY = 3
+SUSPECT_BYTES = 1 << 16
 _MATCHES = "array<struct<item_id: long, similarity: double, first_word: long>>"
+_WINDOW = ["size", "print"]
 
 Item = tuple[int | None, str]
 
 
+@dataclass(frozen=True)
+class Criteria:
+    """What counts as a quotation; see ``find_contamination``."""
+
+    threshold: float = 0.8
+    shingle_words: int = 5
+    radius: int = 7
+    min_line_words: int = 13
+
+
 def find_contamination(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    threshold: float = 0.8,
-    shingle_words: int = 5,
-    index_bytes: int = 2 << 20,
-    column: str = "matches",
+    docs: DataFrame, benchmark: DataFrame, index_bytes: int = 1 << 17, column: str = "matches", **options
 ) -> DataFrame:
-    """Add to every row the array of items (``item_id``, ``text``) that its text quotes.
+    """Add to every row, or replace, the array ``column`` of the items (``item_id``, ``text``) that its text quotes.
+
+    Case and punctuation are ignored, and in scripts without spaces each character is a word. A match has the
+    ``item_id``, the ``first_word`` of the best window of the item's length, and its ``similarity``: the share of the
+    item's weight of shingles of ``shingle_words`` that the window holds, where shingles that many items have weigh
+    less. It must reach the ``threshold``. A literal quotation is always found, and so is one that is only cut short
+    by up to a fifth; an edited one is if some window stays within ``radius`` of 64 bits.
 
-    Case and punctuation are ignored. A match has the ``item_id``, the ``first_word`` of the best window,
-    and its ``similarity``: the share of the item's shingle weight that the window holds, where shingles
-    that many items have weigh less. Long lines of an item are also looked for on their own. Every
-    window that reaches ``threshold`` is found, be the quotation literal, shortened or edited.
+    The lines of an item with ``min_line_words`` or more are also sought on their own. Set it to 1 to seek them all;
+    shorter lines are mostly stock phrases and answer options, which clean texts hold as well.
 
-    Null texts and items without words match nothing; repeated items count once. A benchmark of over
-    ``index_bytes`` of text is joined with the corpus instead of being collected, with the same result.
+    Null texts and items without words match nothing. Repeated items count once, repeated rows stay repeated, and
+    an empty table gives an empty one. A benchmark of over ``index_bytes`` of text is joined instead of collected.
     """
-    spark = docs.sparkSession
+    spark, criteria = docs.sparkSession, Criteria(**options)
     items = benchmark.select(F.col("item_id").cast("long"), text().alias("text")).distinct()
     n_items, n_bytes = items.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    items = _with_weights(items.where(F.col("text") != ""), n_items, shingle_words)
+    items = _with_weights(items.where(F.col("text") != ""), n_items, criteria.shingle_words)
     if (n_bytes or 0) <= index_bytes:
-        index = Shipped(spark, _index(items.collect(), threshold, shingle_words))
+        index = Shipped(spark, _index(items.collect(), criteria))
         searched = annotate(docs, lambda texts: index.value.search(texts), f"{column} {_MATCHES}")
         return searched.withColumn(column, F.array_sort(column))
 
-    hits = settled(spark, lambda: _joined_matches(identified(docs), items, threshold, shingle_words))
+    hits = settled(spark, lambda: _joined_matches(identified(docs), materialize(items, "items"), criteria))
     # The empty column keeps the findings from taking its name.
     marked, name = attach(docs.withColumn(column, F.array().cast(_MATCHES)), hits, 40 * F.size("matches"))
     return marked.withColumn(column, F.array_sort(F.coalesce(F.col(name)["matches"], column))).drop(name)
@@ -82,14 +102,16 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 
 
 class ItemIndex:
-    """The passages of some items, with an entry for each distinct shingle. One that ``weights`` lacks weighs 1."""
+    """The passages of some items, with their windows and their shingles. A shingle that ``weights`` lacks weighs 1."""
 
-    def __init__(self, items: Sequence[Item], weights: Mapping[int, float], threshold: float, shingle_words: int):
-        owned = [(item_id, passage) for item_id, item in items for passage in _passages(item)]
+    def __init__(self, items: Sequence[Item], weights: Mapping[int, float], criteria: Criteria = Criteria()):
+        owned = [(item_id, passage) for item_id, item in items for passage in _passages(item, criteria)]
         self.item_ids, passages = [item_id for item_id, _ in owned], [passage for _, passage in owned]
         lengths = np.array([len(passage) for passage in passages], np.int64)
-        self.threshold, self.widths = threshold, np.minimum(lengths, shingle_words)
+        self.threshold, self.widths = criteria.threshold, np.minimum(lengths, criteria.shingle_words)
         self.spans = lengths - self.widths + 1
+        self.window_passages, sizes, prints = _passage_windows(passages, criteria)
+        self.windows = HammingIndex(sizes, prints.view(np.uint64), criteria.radius)
 
         entries = [
             (shingle, number, count, round(weights.get(shingle, 1.0) * SCALE))
@@ -101,16 +123,22 @@ class ItemIndex:
         self.bounds = np.searchsorted(self.numbers, np.arange(len(passages) + 1))
         self.totals = row_sums(self.counts * self.weights, self.bounds)
 
-    def telling_shingles(self) -> np.ndarray:
-        """Shingles of which every match holds one: the heaviest of each passage, until the rest cannot suffice."""
-        order = np.lexsort((-self.weights, self.numbers))
-        before = bounds_of((self.counts * self.weights)[order])
-        rest = before[self.bounds[self.numbers + 1]] - before[:-1]
-        return np.unique(self.keys[self.slots[order[(rest / self.totals[self.numbers]).round(9) >= self.threshold]]])
-
     def search(self, texts: pa.Array) -> Columns:
         """For each text, its best match with every item that it quotes; of equal ones, the earliest."""
-        hashes, rows, words = _text_shingles(texts, np.unique(self.widths).tolist())
+        candidates = set()
+        for rows, stored in self.windows.near_windows(*_words(texts)):
+            candidates.update(zip(rows.tolist(), self.window_passages[stored].tolist()))
+        best: list[dict] = [{} for _ in range(len(texts))]
+        if candidates:
+            rows, numbers = (sorted(set(column)) for column in zip(*candidates))
+            for negated, first_word, row, number in sorted(self.verify(texts.take(rows), numbers)):
+                if (rows[row], number) in candidates:
+                    best[rows[row]].setdefault(self.item_ids[number], (self.item_ids[number], -negated, first_word))
+        return [[list(matches.values()) for matches in best]]
+
+    def verify(self, texts: pa.Array, numbers: Sequence[int]) -> list:
+        """(negated similarity, first word, text, passage) wherever a text reaches the threshold with these passages."""
+        hashes, rows, words = _text_shingles(texts, np.unique(self.widths[numbers]).tolist())
         slots = find(self.keys, hashes)
         hits = np.flatnonzero(slots >= 0)
         hits = hits[np.argsort(slots[hits], kind="stable")]
@@ -119,15 +147,13 @@ class ItemIndex:
 
         # No window holds more of a passage than all the texts together.
         held = row_sums(np.minimum(n_hits, self.counts) * self.weights, self.bounds)
-        possible, found = np.flatnonzero((held > 0) & ((held / self.totals).round(9) >= self.threshold)), []
+        possible = np.flatnonzero((held > 0) & ((held / self.totals).round(9) >= self.threshold))
+        possible, found = np.intersect1d(possible, numbers), []
         for part in slices(row_sums(n_hits, self.bounds)[possible], MAX_PAIRS):
             entries = ranges(self.bounds[possible[part]], np.diff(self.bounds)[possible[part]])
             places = hits[ranges(firsts[entries], n_hits[entries])]
             found += self._best_windows(np.repeat(entries, n_hits[entries]), places, rows, words)
-        best: list[dict] = [{} for _ in range(len(texts))]
-        for negated, first_word, row, number in sorted(found):
-            best[row].setdefault(self.item_ids[number], (self.item_ids[number], -negated, first_word))
-        return [[list(matches.values()) for matches in best]]
+        return found
 
     def _best_windows(self, entries: np.ndarray, places: np.ndarray, rows: np.ndarray, words: np.ndarray) -> list:
         """(negated similarity, first word, text, passage) of the matches, from hits in order of entry and place.
@@ -159,8 +185,7 @@ def _with_weights(items: DataFrame, n_items: int, shingle_words: int) -> DataFra
     items = items.withColumn("item", F.xxhash64("item_id", "text"))
 
     def listed(block: pa.RecordBatch) -> Columns:
-        words = plain_words(block["text"])
-        hashes, bounds = as_sets(*shingles(words.hashes(), words.bounds, shingle_words))
+        hashes, bounds = as_sets(*shingles(*_words(block["text"]), shingle_words))
         return block["item"].take(owners_of(bounds)), hashes.view(np.int64)
 
     weight = (F.log1p(n_items / F.col("count")) / math.log1p(max(n_items, 1))).alias("weight")
@@ -170,60 +195,128 @@ def _with_weights(items: DataFrame, n_items: int, shingle_words: int) -> DataFra
     return items.join(weights, "item", "left")
 
 
-def _index(items: Sequence[Mapping], threshold: float, shingle_words: int) -> ItemIndex:
+def _index(items: Sequence[Mapping], criteria: Criteria) -> ItemIndex:
     weights = {shared["shingle"]: shared["weight"] for item in items for shared in item["weights"] or ()}
-    return ItemIndex([(item["item_id"], item["text"]) for item in items], weights, threshold, shingle_words)
-
-
-def _joined_matches(texts: DataFrame, items: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
-    """The ``matches`` of each document that has any, among the items of which it holds a telling shingle."""
-    items = materialize(items, "items")
-
-    def item_shingles(block: pa.RecordBatch) -> Columns:
-        indexes = [_index([item], threshold, shingle_words) for item in block.to_pylist()]
-        return block["item"], [index.telling_shingles() for index in indexes], [index.widths for index in indexes]
+    return ItemIndex([(item["item_id"], item["text"]) for item in items], weights, criteria)
 
-    telling = materialize(map_texts(items, item_shingles, "item long, keys array<long>, widths array<long>"), "telling")
-    widths = [width for (width,) in telling.select(F.explode("widths")).distinct().collect()]
 
-    def text_shingles(block: pa.RecordBatch) -> Columns:
-        hashes, rows, _ = _text_shingles(block["text"], widths)
-        return *(block[name].take(rows) for name in DOCUMENT), hashes
-
-    held = map_texts(texts, text_shingles, "doc_id long, version int, shingle long")
-    # The stored lists are far smaller than the rows they unfold to, so their size must not decide on a broadcast.
-    wanted = telling.select("item", F.explode("keys").alias("shingle")).hint("merge")
-    suspects = held.join(wanted, "shingle").select(*DOCUMENT, "item").distinct().join(items.hint("merge"), "item")
-    suspects = suspects.groupBy(*DOCUMENT).agg(
-        F.collect_list(F.struct("item_id", "text", "weights")).alias("items"),
-        F.sum(64 + F.octet_length("text") + 32 * F.coalesce(F.array_size("weights"), F.lit(0))).alias("n_bytes"),
-    )
-    marked, name = attach(texts, suspects, F.col("n_bytes"), "inner")
+def _joined_matches(texts: DataFrame, items: DataFrame, criteria: Criteria) -> DataFrame:
+    """The ``matches`` of each document that has any. It meets its suspect items in parts of bounded size."""
+    n_bytes = 64 + F.octet_length("text") + 32 * F.coalesce(F.array_size("weights"), F.lit(0))
+    suspects = _suspects(texts, items, criteria).join(items.hint("merge"), "item").withColumn("n_bytes", n_bytes)
+    suspects = materialize(suspects, "suspects")
+    loads = suspects.groupBy(*DOCUMENT).agg(F.ceil(F.sum("n_bytes") / SUSPECT_BYTES).alias("n_parts"))
+    part = F.pmod(F.xxhash64("item_id"), F.col("n_parts")).alias("part")
+    listed = F.collect_list(F.struct("item_id", "text", "weights")).alias("items")
+    parts = lookup(suspects, loads, DOCUMENT).groupBy(*DOCUMENT, part).agg(listed, F.sum("n_bytes").alias("n_bytes"))
+    marked, name = attach(texts, parts, F.col("n_bytes"), "inner")
 
     def judged(block: pa.RecordBatch) -> Columns:
-        indexes = (_index(own.as_py(), threshold, shingle_words) for own in block["items"])
+        indexes = (_index(own.as_py(), criteria) for own in block["items"])
         matches = [index.search(block["text"][row : row + 1])[0][0] for row, index in enumerate(indexes)]
         return *block.select(DOCUMENT).columns, matches
 
     marked = marked.select(*DOCUMENT, "text", F.col(name)["items"].alias("items"))
     found = map_texts(marked, judged, f"doc_id long, version int, matches {_MATCHES}")
-    return found.where(F.size("matches") > 0).dropDuplicates(DOCUMENT)
+    found = found.select(*DOCUMENT, F.explode("matches").alias("match"))
+    return found.groupBy(*DOCUMENT).agg(F.collect_set("match").alias("matches"))
+
+
+def _suspects(texts: DataFrame, items: DataFrame, criteria: Criteria) -> DataFrame:
+    """Each document with every ``item`` that has a window near one of its own. Equal windows are joined only once."""
+
+    def item_windows(block: pa.RecordBatch) -> Columns:
+        owned = [(row, own) for row, item in enumerate(block["text"].to_pylist()) for own in _passages(item, criteria)]
+        numbers, *windows = _passage_windows([passage for _, passage in owned], criteria)
+        return block["item"].take(np.array([row for row, _ in owned], np.int64)[numbers]), *windows
 
+    def filed(windows: DataFrame, radius: int) -> DataFrame:
+        def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for batch in batches:
+                sizes, prints = (column.to_numpy() for column in batch.columns)
+                yield from ((keys, sizes, prints) for keys in block_keys(prints.view(np.uint64), radius))
 
-def _passages(item: str) -> list[np.ndarray]:
+        return map_batches(windows.select(*_WINDOW).distinct(), keyed, "key long, size long, print long")
+
+    theirs = map_texts(items, item_windows, "item long, size long, print long")
+    theirs, sizes = materialize_observing(theirs, "item-windows", F.collect_set("size"))
+    ours = materialize(_screened_windows(texts, items, sizes, criteria), "text-windows")
+    # The stored windows are far smaller than the keys they unfold to, so their size must not decide on a broadcast.
+    index = filed(theirs, criteria.radius).selectExpr("key", "size", "print AS their_print").hint("merge")
+    near = filed(ours, 0).join(index, ["key", "size"]).where(f"bit_count(print ^ their_print) <= {criteria.radius}")
+    near = near.drop("key").distinct().join(theirs.withColumnRenamed("print", "their_print"), ["size", "their_print"])
+    return lookup(ours, near.select(*_WINDOW, "item").distinct(), _WINDOW, "inner").select(*DOCUMENT, "item").distinct()
+
+
+def _screened_windows(texts: DataFrame, items: DataFrame, sizes: list[int], criteria: Criteria) -> DataFrame:
+    """The ``size`` and ``print`` of each window of a document that has enough shingles of the benchmark."""
+    bitmap = Shipped(texts.sparkSession, _shingle_bitmap(items, criteria))
+
+    def count_known(words: np.ndarray, width: int) -> np.ndarray:
+        bits = shingles(words, np.array([0, len(words)]), width)[0] & 8 * len(bitmap.value) - 1
+        return bounds_of(bitmap.value.take(bits.view(np.int64) >> 3) >> bits.astype(np.uint8) % 8 & 1)
+
+    def screened(block: pa.RecordBatch) -> Columns:
+        (words, bounds), found = _words(block["text"]), [np.zeros((3, 0), np.int64)]
+        widths, rows = {size: min(size, criteria.shingle_words) for size in sizes}, owners_of(bounds)
+        known = {width: count_known(words, width) for width in set(widths.values())}
+        for size, first, prints in text_windows(words, sizes):
+            before, n_shingles = known[widths[size]][first:], size - widths[size] + 1
+            n_known = before[n_shingles : n_shingles + len(prints)] - before[: len(prints)]
+            passed = np.flatnonzero(SCREEN_EVERY * n_known >= n_shingles)
+            passed = passed[rows[first + passed] == rows[first + passed + size - 1]]
+            found.append(np.stack([rows[first + passed], np.full(len(passed), size), prints[passed].view(np.int64)]))
+        rows, *windows = np.concatenate(found, axis=1)
+        return *(block[name].take(rows) for name in DOCUMENT), *windows
+
+    return map_texts(texts, screened, "doc_id long, version int, size long, print long")
+
+
+def _shingle_bitmap(items: DataFrame, criteria: Criteria) -> np.ndarray:
+    """A bit for each shingle of the items, at the place that its last bits give, in at most 32 MB."""
+
+    def listed(block: pa.RecordBatch) -> Columns:
+        passages = [passage for item in block["text"].to_pylist() for passage in _passages(item, criteria)]
+        widths = [min(window_size(len(passage), criteria.threshold), criteria.shingle_words) for passage in passages]
+        return [[shingle for own in map(_shingles, passages, widths) for shingle in own]]
+
+    found, n_shingles = materialize_observing(map_texts(items, listed, "shingle long"), "shingles", F.count("*"))
+    n_pages = min(1 << (n_shingles * BITS_PER_ID // PAGE_BITS).bit_length(), MAX_PAGES)
+    place = F.col("shingle").bitwiseAND(n_pages * PAGE_BITS - 1)
+    numbers, bits = found.groupBy(F.floor(place / PAGE_BITS)).agg(F.bitmap_construct_agg(place % PAGE_BITS)).toArrow()
+    pages = np.zeros((n_pages, PAGE_BITS // 8), np.uint8)
+    pages[numbers.to_numpy()] = from_blobs(bits)[0].reshape(-1, pages.shape[1])
+    return pages.ravel()
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, and the bounds of each text among them."""
+    words = plain_words(texts).split_unspaced()
+    return words.hashes(), words.bounds
+
+
+def _passages(item: str, criteria: Criteria) -> list[np.ndarray]:
     """The word hashes of an item, and of each of its long lines."""
-    lines = plain_words(pa.array(item.split("\n")))
-    words = lines.hashes()
-    long = [line for line in np.split(words, lines.bounds[1:-1]) if MIN_LINE_WORDS <= len(line) < len(words)]
+    words, bounds = _words(pa.array(item.split("\n")))
+    long = [line for line in np.split(words, bounds[1:-1]) if max(criteria.min_line_words, 1) <= len(line) < len(words)]
     return [words, *long] if len(words) else []
 
 
+def _passage_windows(passages: Sequence[np.ndarray], criteria: Criteria) -> np.ndarray:
+    """The passage, size and fingerprint of every window."""
+    windows = [np.zeros((3, 0), np.int64)]
+    for number, passage in enumerate(passages):
+        size = window_size(len(passage), criteria.threshold)
+        (prints,) = window_fingerprints(passage, [size])
+        windows.append(np.stack(np.broadcast_arrays(number, size, prints.view(np.int64))))
+    return np.concatenate(windows, axis=1)
+
+
 def _text_shingles(texts: pa.Array, widths: Sequence[int]) -> np.ndarray:
     """The hash, text and first word of every shingle, one width after the other."""
-    words, parts = plain_words(texts), [np.zeros((3, 0), np.int64)]
-    hashes = words.hashes()
+    words, parts = _words(texts), [np.zeros((3, 0), np.int64)]
     for width in widths:
-        found, bounds = shingles(hashes, words.bounds, width)
+        found, bounds = shingles(*words, width)
         rows = owners_of(bounds)
         parts.append(np.stack([found.view(np.int64), rows, np.arange(len(rows)) - bounds[rows]]))
     return np.concatenate(parts, axis=1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
+from collections.abc import Sequence
 from itertools import combinations, groupby
 
 
@@ -38,15 +39,18 @@ def jaccard_components(docs: list[tuple], percent: int = 80) -> list[tuple]:
     return [(doc_id, len(sets[doc_id]), first) for doc_id, first in connected(sets, links).items()]
 
 
-def quoted_share(text: str, item: str) -> float:
-    """The largest share of the item's shingles that a window of its length holds."""
+def quoted_share(text: str, item: str, benchmark: Sequence[str] = ()) -> float:
+    """The largest share of the item's shingles that a window of its length holds, weighed over a benchmark."""
 
     def counted(words: list[str]) -> Counter:
         return Counter(tuple(words[at : at + 5]) for at in range(len(words) - 4))
 
-    ours, theirs = (re.findall(r"[^\W_]+", one.lower()) for one in (text, item))
-    wanted = counted(theirs)
-    return max((counted(ours[at : at + len(theirs)]) & wanted).total() for at in range(len(ours))) / wanted.total()
+    def weight(shingles: Counter) -> float:
+        return sum(n * (math.log1p(len(others) / holders[one]) if others else 1) for one, n in shingles.items())
+
+    ours, theirs, *others = (re.findall(r"[^\W_]+", one.lower()) for one in (text, item, *benchmark))
+    wanted, holders = counted(theirs), Counter(shingle for other in others for shingle in counted(other))
+    return max(weight(counted(ours[at : at + len(theirs)]) & wanted) for at in range(len(ours))) / weight(wanted)
 
 
 def without_repeats(texts: list[str | None], window: int) -> list[tuple[list[tuple[int, int]], bytes]]:

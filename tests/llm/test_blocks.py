@@ -14,7 +14,7 @@ from tests.llm.brute_force import shingle_set
 from tests.llm.corpus import ODD_TEXTS, prose
 
 TEXTS = [text or "" for text in ODD_TEXTS] + ["A", "@", "+1", "x" * 100, "Ana a@b.example 7", prose(Random(24), 30), ""]
-INDEX = ItemIndex([(1, "one"), (2, TEXTS[-2])], {}, 0.8, 5)
+INDEX = ItemIndex([(1, "one"), (2, TEXTS[-2])], {})
 FIELD = crf.Field(
     np.random.default_rng(0).normal(size=(len(pii.LABELS), 1 << pii.FEATURE_BITS)),
     np.random.default_rng(1).normal(size=(2, len(pii.LABELS), len(pii.LABELS))),
@@ -38,7 +38,7 @@ def quotations(texts: list[str]) -> list:
 
 
 def personal_spans(texts: list[str]) -> list:
-    return pii.tag(texts, FIELD)
+    return pii.tag(texts, pii.Tagger(FIELD, pii.WordKinds()))
 
 
 @pytest.mark.parametrize("compute", [shingle_sets, line_prints, quotations, personal_spans])

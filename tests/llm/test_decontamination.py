@@ -2,11 +2,14 @@
 
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from spendlake.llm import decontamination, queries
-from spendlake.llm.decontamination import ItemIndex, drop_contaminated, find_contamination
+from spendlake.llm.decontamination import Criteria, ItemIndex, drop_contaminated, find_contamination
+from spendlake.llm.frames import Shipped
+from spendlake.llm.window_index import HammingIndex
 from tests.llm.brute_force import quoted_share
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, stored_rows
 from tests.support import assert_rows, frame, rows_of
@@ -14,6 +17,39 @@ from tests.support import assert_rows, frame, rows_of
 ITEMS = "item_id long, text string"
 
 
+@pytest.mark.parametrize("radius", [0, 2, 5, 8])
+def test_the_index_returns_every_fingerprint_within_the_radius(radius):
+    random = np.random.default_rng(0)
+    stored, sizes = random.integers(0, 1 << 64, 3000, np.uint64), random.choice([7, 244], 3000)
+    noise = random.permuted(np.arange(64) < random.integers(0, 11, (3000, 1)), axis=1)
+    probes = stored ^ np.packbits(noise).view(np.uint64)
+    found = {pair for batch in HammingIndex(sizes, stored, radius).near(244, probes) for pair in zip(*batch)}
+    assert found == set(zip(*np.nonzero((np.bitwise_count(probes[:, None] ^ stored) <= radius) & (sizes == 244))))
+
+
+@pytest.mark.parametrize("options", [{}, {"index_bytes": 0}])
+def test_recall_against_weighing_every_window(spark, options):
+    random = Random(35)
+    opening = prose(random, 12)
+    items = [f"{opening} {prose(random, random.randint(8, 70))}" for _ in range(30)]
+    quoted = [f"{prose(random, 3)} {edited(random, item, count)}" for count in (1, 1, 2, 2, 3, 4) for item in items]
+    shares = {row: quoted_share(text, items[row % 30], items) for row, text in enumerate(quoted)}
+    docs, benchmark = documents(spark, enumerate(quoted)), frame(spark, ITEMS, [*enumerate(items)])
+    found = rows_of(find_contamination(docs, benchmark, **options).selectExpr("doc_id", "inline(matches)"))
+    assert all(item == row % 30 and similarity == pytest.approx(shares[row]) for row, item, similarity, _ in found)
+    assert len(found) >= 0.95 * sum(share >= 0.8 for share in shares.values()) > 50
+
+
+def test_unspaced_text_and_short_lines_on_request(spark):
+    random = Random(36)
+    chinese = "".join(chr(0x4E00 + random.randrange(2000)) for _ in range(300))
+    benchmark = frame(spark, ITEMS, [(1, f"{chinese[100:120]}，{chinese[120:140]}"), (2, "which fox\nis red then")])
+    docs = documents(spark, enumerate([chinese, chinese[:120], "say which fox"]))
+    for options, last in (({}, []), ({"min_line_words": 1}, [(2, 1.0, 1)])):
+        found = find_contamination(docs, benchmark, **options).select("doc_id", "matches")
+        assert_rows(found, [(0, [(1, 1.0, 100)]), (1, []), (2, last)])
+
+
 @pytest.mark.parametrize("options", [{}, {"index_bytes": 1000}])
 def test_shortened_and_edited_quotations_are_found_as_by_trying_every_window(spark, options):
     random = Random(26)
@@ -34,10 +70,11 @@ def test_shortened_and_edited_quotations_are_found_as_by_trying_every_window(spa
 def test_a_shingle_counts_only_as_often_as_the_item_has_it():
     random = Random(27)
     items, texts = ([" ".join(random.choices("aab", k=size)) for size in range(n, n + 20)] for n in (5, 20))
-    (found,) = ItemIndex(list(enumerate(items)), {}, 0.6, 5).search(pa.array(texts))
-    for text, matches in zip(texts, found):
+    found = ItemIndex(list(enumerate(items)), {}, Criteria(0.6)).verify(pa.array(texts), list(range(len(items))))
+    for row, text in enumerate(texts):
         shares = [round(quoted_share(text, item), 9) for item in items]
-        assert sorted(match[:2] for match in matches) == [pair for pair in enumerate(shares) if pair[1] >= 0.6]
+        matches = [(number, -negated) for negated, _, own, number in found if own == row]
+        assert sorted(matches) == [pair for pair in enumerate(shares) if pair[1] >= 0.6]
 
 
 def test_the_sample_is_flagged_where_it_quotes_an_item(spark, sample_dir):
@@ -51,7 +88,7 @@ def test_lightly_edited_quotations_are_found():
     random = Random(5)
     items = [prose(random, random.randint(35, 70)) for _ in range(100)]
     texts = [f"{prose(random, 30)} {edited(random, item, 1)} {prose(random, 30)}" for item in items]
-    (matches,) = ItemIndex(list(enumerate(items)), {}, 0.8, 5).search(pa.array(texts))
+    (matches,) = ItemIndex(list(enumerate(items)), {}).search(pa.array(texts))
     # An edit near either end leaves windows up to a shingle away equally good.
     for number, ((item_id, similarity, first_word),) in enumerate(matches):
         assert item_id == number and 0.8 <= similarity < 1 and abs(first_word - 30) <= 5
@@ -96,7 +133,11 @@ def test_quotations_of_any_length_and_place_with_an_index_in_parts(spark):
 
 
 def test_a_large_benchmark_is_indexed_in_tasks_only(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "Shipped", lambda *_: pytest.fail("an index was built outside the tasks"))
+    def ship_only_a_bitmap(session, model):
+        assert isinstance(model, np.ndarray), "an index was built outside the tasks"
+        return Shipped(session, model)
+
+    monkeypatch.setattr(decontamination, "Shipped", ship_only_a_bitmap)
     random = Random(28)
     items = [(number, prose(random, 30)) for number in range(20)]
     docs = documents(spark, enumerate([prose(random, 30), items[7][1]]))
