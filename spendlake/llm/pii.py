@@ -3,14 +3,15 @@
 Patterns find well-formed addresses and numbers. The field (Sutton and McCallum, "Collective Segmentation and
 Labeling of Distant Entities in Information Extraction", 2004) adds names, secrets and ill-formed numbers.
 Besides neighbouring tokens it links distant ones that are equal or similar, so that evidence at one mention
-reaches the others in the document. A word without a capital, a digit or an @ is a node if it follows a cue or
-is similar to a node of its text; the others are fixed as harmless. Every text is handled where it lies,
-without a shuffle.
+reaches the others in the document. A word without a capital, a digit or an @ is a node if it follows a cue, is
+a proper noun or is similar to a node of its text; the others are fixed as harmless. A lexicon tells the field
+which words are too common to be a name or a secret. Every text is handled where it lies, without a shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from spendlake.llm import crf
 from spendlake.llm.arrays import GOLDEN, bounds_of, find, owners_of, ranges, run_bounds
 from spendlake.llm.frames import Columns, Shipped, annotate, bounded_sample, text
+from spendlake.llm.lexicon import Lexicon
 from spendlake.llm.pii_examples import ANNOUNCING_WORDS, CUE_WORDS, planted_examples
 from spendlake.llm.pii_patterns import BASE_KINDS, Span, base_spans, digits
 from spendlake.llm.words import Words, hash_spans
@@ -29,6 +31,7 @@ LABELS = (None, *BASE_KINDS, "name", "secret")
 FEATURE_BITS = 15
 SIMILAR_DIGITS = 7
 CUE_REACH = 3
+UNKNOWN, COMMON, RARE, PROPER = range(4)
 SMALL, CAPITAL, DIGIT, AT, DOT, DASH, PLUS, JOINER = (1 << bit for bit in range(8))
 _MARKS = {"@": AT, ".": DOT, "-": DASH, "+": PLUS, "_": JOINER, "/": JOINER, "%": JOINER}
 _LENGTH_STEPS = np.array([2, 3, 4, 5, 7, 9, 11, 14, 20, 30])
@@ -45,30 +48,54 @@ _CLASSES = np.array([_character_class(chr(code)) for code in range(1 << 16)], np
 _FOLDED = np.array([ord(chr(code).lower()[0]) for code in range(1 << 16)], np.uint16)
 
 
-def train(examples: Sequence[tuple[str, Sequence[Span]]]) -> crf.Field:
+class WordKinds:
+    """A lexicon by the hashes of its words."""
+
+    def __init__(self, lexicon: Lexicon = Lexicon()):
+        hashed = [_word_hashes(words) for words in (lexicon.common, lexicon.rare, lexicon.proper)]
+        self._hashes, order = np.unique(np.concatenate(hashed), return_index=True)
+        self._kinds = np.append(np.repeat([COMMON, RARE, PROPER], list(map(len, hashed)))[order], UNKNOWN)
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        distinct, numbers = np.unique(hashes, return_inverse=True)
+        return self._kinds[find(self._hashes, distinct)][numbers]
+
+
+@dataclass(frozen=True)
+class Tagger:
+    """A fitted field, with the kinds of words that it was fitted with."""
+
+    field: crf.Field
+    kinds: WordKinds
+
+
+def train(examples: Sequence[tuple[str, Sequence[Span]]], lexicon: Lexicon = Lexicon()) -> Tagger:
     """Fit the field to texts with annotated spans."""
-    texts = [example for example, _ in examples]
-    tokens = Tokens(texts)
-    graph = tokens.graph([base_spans(example) for example in texts])
-    return crf.fit(graph, tokens.labels([spans for _, spans in examples]), len(LABELS), 1 << FEATURE_BITS)
+    texts, kinds = [example for example, _ in examples], WordKinds(lexicon)
+    tokens = Tokens(texts, kinds)
+    graph, labels = tokens.graph(list(map(base_spans, texts))), tokens.labels([spans for _, spans in examples])
+    return Tagger(crf.fit(graph, labels, len(LABELS), 1 << FEATURE_BITS), kinds)
 
 
 def train_on_corpus(
-    docs: DataFrame, n_examples: int = 1500, excerpt_characters: int = 2000, seed: int = 0
-) -> crf.Field:
-    """Fit the field to made-up mentions, planted in excerpts of at most ``n_examples`` documents."""
-    excerpts = docs.select(F.substring(text(), 1, excerpt_characters).alias("excerpt"))
-    sample = bounded_sample(excerpts, "excerpt", docs.count(), n_examples)
-    return train(planted_examples(sorted({row["excerpt"] for row in sample.collect()}), n_examples, seed))
+    docs: DataFrame, lexicon: Lexicon = Lexicon(), n_examples: int = 1500, excerpt_characters: int = 2000, seed: int = 0
+) -> Tagger:
+    """Fit the field to made-up mentions, planted in excerpts from anywhere in at most ``n_examples`` documents."""
+    n_places = F.greatest(F.length("text") - excerpt_characters, F.lit(0)) + 1
+    excerpt = F.substring("text", F.pmod(F.hash("text"), n_places) + 1, excerpt_characters)
+    excerpts = docs.select(text().alias("text")).select(F.xxhash64("text").alias("key"), excerpt.alias("excerpt"))
+    carriers = sorted({row["excerpt"] for row in bounded_sample(excerpts, "key", docs.count(), n_examples).collect()})
+    return train(planted_examples(carriers, n_examples, seed, lexicon), lexicon)
 
 
-def find_personal_data(docs: DataFrame, field: crf.Field) -> DataFrame:
-    """Add to every row its ``spans``: ``kind``, ``start``, ``end`` (code points, exclusive) and ``by_pattern``.
+def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
+    """Add or replace each row's ``spans``: ``kind``, ``start``, ``end`` (code points, exclusive) and ``by_pattern``.
 
     All pattern matches stay; the field adds spans that overlap none of them. Spans are ordered by start and
-    then by kind, as in ``LABELS``. Null and empty texts have none.
+    then by kind, as in ``LABELS``. Null and empty texts have none. Repeated rows get the same spans, and an
+    empty table gives an empty one.
     """
-    model = Shipped(docs.sparkSession, field)
+    model = Shipped(docs.sparkSession, tagger)
 
     def spans(texts: pa.Array) -> Columns:
         return [tag(texts.to_pylist(), model.value)]
@@ -91,11 +118,11 @@ def redacted() -> Column:
     return F.aggregate("spans", nothing, replace, finish)
 
 
-def tag(texts: list[str], field: crf.Field) -> list[list[tuple[str, int, int, bool]]]:
+def tag(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int, int, bool]]]:
     """The spans of each text. Neighbouring tokens with one label make one span."""
-    tokens, known = Tokens(texts), [base_spans(one) for one in texts]
+    tokens, known = Tokens(texts, tagger.kinds), [base_spans(one) for one in texts]
     graph = tokens.graph(known)
-    labels = np.where(tokens.labels(known) == 0, field.marginals(graph).argmax(axis=0), 0)
+    labels = np.where(tokens.labels(known) == 0, tagger.field.marginals(graph).argmax(axis=0), 0)
     left, right = graph.edges[0]
     goes_on = np.zeros(len(labels) + 1, bool)
     goes_on[right] = labels[left] == labels[right]
@@ -112,7 +139,7 @@ def tag(texts: list[str], field: crf.Field) -> list[list[tuple[str, int, int, bo
 class Tokens:
     """The tokens of some texts: letters and digits, joined by single marks. ``nodes`` are those in the field."""
 
-    def __init__(self, texts: Sequence[str]):
+    def __init__(self, texts: Sequence[str], kinds: WordKinds):
         joined = "\n\n".join(["", *texts, ""]).encode("utf-32-le")
         codes = np.minimum(np.frombuffer(joined, np.uint32), 0xFFFF).astype(np.uint16)
         self.offsets = bounds_of(np.array([len(one) + 2 for one in texts])) + 2
@@ -122,8 +149,9 @@ class Tokens:
         self.words = Words.of(codes, self.offsets, inside)
         self.shapes = np.bitwise_or.reduceat(self.classes * inside, self.words.starts)
         self.hashes = hash_spans(_FOLDED.take(codes).view(np.uint8), 2 * self.words.starts, 2 * self.words.ends)
-        self.keys, self.cued = self._mention_keys(), self._after_cues()
-        self.nodes = np.flatnonzero(self._similar_to(self.cued | (self.shapes & (CAPITAL | DIGIT | AT) != 0)))
+        self.keys, self.cued, self.kinds = self._mention_keys(), self._after_cues(), kinds.of(self.hashes)
+        stands_out = (self.shapes & (CAPITAL | DIGIT | AT) != 0) | (self.kinds == PROPER)
+        self.nodes = np.flatnonzero(self._similar_to(self.cued | stands_out))
         self.starts, self.ends = self.words.starts[self.nodes], self.words.ends[self.nodes]
         self.rows = owners_of(np.searchsorted(self.nodes, self.words.bounds))
 
@@ -169,7 +197,15 @@ class Tokens:
 
         cue = [find(cues, beside(self.hashes, -back)) + 1 for back in range(CUE_REACH + 1)]
         gap = mark(self.starts - 2) << 8 | mark(self.starts - 1)
+        kind, looks = self.kinds[self.nodes], self.kinds << 2 | self.shapes & (SMALL | CAPITAL)
+        before = beside(looks, -1) * (self.starts - beside(self.words.ends, -1) == 1)
+        after = beside(looks, 1) * (beside(self.words.starts, 1) - self.ends == 1)
         observations = [
+            kind,
+            kind << 4 | before,
+            kind << 4 | after,
+            kind << 8 | cue[1],
+            kind << 1 | self.cued[self.nodes],
             0,
             size,
             shape,

@@ -11,6 +11,7 @@ import re
 from random import Random
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
+from spendlake.llm.lexicon import Lexicon
 from spendlake.llm.pii_patterns import Span
 
 EXCERPT_WORDS = 40
@@ -53,7 +54,9 @@ CUE_WORDS = sorted({word for cues in _CUES.values() for cue in cues for word in
 ANNOUNCING_WORDS = sorted(set(CUE_WORDS) - {"at", "by", "is", "me", "my", "number"})
 
 
-def planted_examples(carriers: list[str], count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
+def planted_examples(
+    carriers: list[str], count: int, seed: int = 0, lexicon: Lexicon = Lexicon()
+) -> list[tuple[str, list[Span]]]:
     """``count`` texts with their spans. Words of the carriers that could be personal data are left out."""
     random = Random(seed)
     excerpts = [[word for word in carrier.split(" ") if not re.search("[0-9@]", word)] for carrier in carriers]
@@ -64,7 +67,10 @@ def planted_examples(carriers: list[str], count: int, seed: int = 0) -> list[tup
         first = random.randrange(len(words) - EXCERPT_WORDS + 1)
         style = random.choices([str, str.upper, str.capitalize], [18, 1, 1])[0]
         parts = [("{}", style(word), None) for word in words[first : first + EXCERPT_WORDS]]
-        for mention in _mentions(random) + _caseless_mentions(random) + _recurring_word(words, random):
+        mentions = _mentions(random) + _caseless_mentions(random) + _recurring_word(words, random)
+        if lexicon.common and lexicon.proper:
+            mentions += _ordinary_words(lexicon, random) + _proper_nouns(lexicon, random)
+        for mention in mentions:
             parts.insert(random.randint(0, len(parts)), mention)
         text, spans = "", []
         for phrase, value, kind in parts:
@@ -100,6 +106,28 @@ def _caseless_mentions(random: Random) -> list[tuple[str, str, str | None]]:
     return [(random.choice(_EVERYDAY_CUES), ordinary, None), *((phrase, value, kind) for phrase in phrases)]
 
 
+def _ordinary_words(lexicon: Lexicon, random: Random) -> list[tuple[str, str, None]]:
+    """Common words after any cue, with a repeat: a cue alone makes no mention."""
+    mentions = []
+    for kind in _CASELESS_FORMS:
+        cue, words = random.choice(_CUES[kind]), random.choices(lexicon.common, k=random.randint(1, 3))
+        style = random.choices([str, str.title], [3, 1])[0]
+        mentions.append((random.choice([cue, cue.lower()]), style(" ".join(words)), None))
+        mentions += [("{}", words[0], None)] * random.choice([0, 0, 1, 2])
+    return mentions
+
+
+def _proper_nouns(lexicon: Lexicon, random: Random) -> list[tuple[str, str, str | None]]:
+    """Two proper nouns in a row, or one after a cue, are a name. Alone or beside a common word, one is not."""
+    given, family, other = (word.capitalize() for word in random.choices(lexicon.proper, k=3))
+    cue = random.choice(["{}", random.choice(_CUES["name"])])
+    name = random.choice([f"{given} {family}", *([] if cue == "{}" else [family, f"{given} {family}".lower()])])
+    common = random.choice(lexicon.common).capitalize()
+    harmless = random.choice([other, other, other.lower(), f"{other} {common}", f"{common} {other}"])
+    repeats = [("{}", family, "name")] * random.choice([0, 0, 1])
+    return [(cue, name, "name"), *repeats, (random.choice(_DECOY_CUES), harmless, None)]
+
+
 def _recurring_word(words: list[str], random: Random) -> list[tuple[str, str, None]]:
     """An ordinary word that starts a sentence and recurs in small letters, as in texts longer than an excerpt."""
     word = random.choice(words).lower().strip(".,")

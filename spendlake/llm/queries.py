@@ -13,6 +13,7 @@ from spendlake.llm.alignment import Aligner, align_tokens, count_links, score_li
 from spendlake.llm.decontamination import find_contamination
 from spendlake.llm.frames import settled, text
 from spendlake.llm.jaccard_join import jaccard_components
+from spendlake.llm.lexicon import Lexicon
 from spendlake.llm.line_dedup import dedup_lines
 from spendlake.llm.neighbours import nearest_neighbours
 from spendlake.llm.packing import place_pieces
@@ -96,7 +97,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     base = F.filter("spans", lambda span: span.by_pattern)
-    return pii.find_personal_data(docs, pii.train_on_corpus(docs)).select(
+    tagger = pii.train_on_corpus(docs, Lexicon.of_vocabulary(tokenizer_file(BPE_FILE)))
+    return pii.find_personal_data(docs, tagger).select(
         "doc_id",
         *(count(base, kind) for kind in BASE_KINDS),
         F.sha2(listed(base), 256).alias("base_sha256"),

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections import Counter
 from itertools import product
 from random import Random
 
@@ -9,12 +10,41 @@ import numpy as np
 import pytest
 
 from spendlake.llm import crf, pii, queries
+from spendlake.llm.lexicon import Lexicon
 from spendlake.llm.pii_examples import planted_examples
 from spendlake.llm.pii_patterns import BASE_KINDS, base_spans
 from tests.llm.brute_force import pattern_spans
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows
 from tests.support import assert_rows, rows_of
 
+# Written by hand, apart from the training templates. Square brackets mark the made-up names and secrets.
+HAND_WRITTEN = """\
+The password is required to log in.
+It takes 20 ms longer than before.
+Dear customer, thank you for your order. Every customer gets a receipt.
+[John Smith] lives at 12 Baker Street.
+The key difference is that the secret ballot protects voters.
+Your password is case sensitive and must be changed every year.
+The treaty was signed by both governments in Paris.
+Dear Friends, the meeting has moved to Monday.
+Each token represents one vote in the election.
+We call this the second law, and Newton would agree.
+Please forward the contract to [Maria Gonzalez] before Friday.
+I spoke with Dr. [Okonkwo] yesterday, and [Okonkwo] agreed to operate.
+Hello, my name is [Priya Raghavan] and I would like a refund.
+The report by [Sarah Johnson] was late, so [Johnson] apologised.
+Kind regards, [Tobias Lindqvist]
+For the staging server the password is [hunter42] until tomorrow.
+Set api_key=[9f8a7c6b5d4e3f2a1b0c9d8e7f6a5b4c] in the settings file.
+Mrs. [Whitfield] will take the class while Mr. [Adeyemi] is away.
+The flight from New York to London takes seven hours.
+She moved to Los Angeles after college.
+Ask [Xiomara] about the invoice.
+Version 3.2 adds support for Linux and fixes 14 bugs.
+The secret is simple: practice every day.
+[Peter Wagner] and [Anna Fischer] founded the company.
+""".splitlines()
+
 
 @pytest.fixture(scope="module")
 def carriers(sample_dir) -> list[str]:
@@ -22,12 +52,17 @@ def carriers(sample_dir) -> list[str]:
 
 
 @pytest.fixture(scope="module")
-def field(carriers) -> crf.Field:
-    return pii.train(planted_examples(carriers[:700], 1500))
+def lexicon() -> Lexicon:
+    return Lexicon.of_vocabulary(queries.tokenizer_file(queries.BPE_FILE))
+
+
+@pytest.fixture(scope="module")
+def tagger(carriers, lexicon) -> pii.Tagger:
+    return pii.train(planted_examples(carriers[:700], 1500, lexicon=lexicon), lexicon)
 
 
-def mentions(text: str, field: crf.Field) -> list[tuple[str, str]]:
-    return [(kind, text[start:end]) for kind, start, end, _ in pii.tag([text], field)[0]]
+def mentions(text: str, tagger: pii.Tagger) -> list[tuple[str, str]]:
+    return [(kind, text[start:end]) for kind, start, end, _ in pii.tag([text], tagger)[0]]
 
 
 def test_the_patterns_equal_their_plain_forms():
@@ -53,26 +88,37 @@ def test_message_passing_is_exact_on_a_tree():
     assert np.allclose(field.infer(graph, sweeps=30)[0], exact / exact.sum(axis=0))
 
 
-def test_held_out_mentions_are_found_and_skip_edges_are_why(carriers, field):
-    texts, spans = zip(*planted_examples(carriers[700:], 400, seed=1))
-    tokens = pii.Tokens(texts)
+def test_message_passing_is_close_on_loops():
+    random = np.random.default_rng(1)
+    field = crf.Field(random.normal(size=(3, 5)), np.stack([random.normal(0, 0.5, (3, 3)), 0.8 * np.eye(3)]))
+    edges = [(np.arange(4), np.arange(1, 5)), (np.array([0, 0, 2]), np.array([2, 4, 4]))]
+    exact = np.zeros((3, 5))
+    for labels in map(np.array, product(range(3), repeat=5)):
+        pairs = sum(own[labels[left], labels[right]].sum() for own, (left, right) in zip(field.potentials, edges))
+        exact[labels, range(5)] += np.exp(field.weights[labels, range(5)].sum() + pairs)
+    assert np.allclose(field.marginals(crf.Graph(np.arange(5)[None], edges)), exact / exact.sum(axis=0), atol=0.03)
+
+
+def test_held_out_mentions_are_found_and_skip_edges_are_why(carriers, lexicon, tagger):
+    texts, spans = zip(*planted_examples(carriers[700:], 400, 1, lexicon))
+    tokens = pii.Tokens(texts, tagger.kinds)
     graph, truth = tokens.graph([base_spans(text) for text in texts]), tokens.labels(spans)
     chain = crf.Graph(graph.features, [graph.edges[0], tuple(ends[:0] for ends in graph.edges[1])])
-    found, by_chain = (field.marginals(one).argmax(axis=0) for one in (graph, chain))
+    found, by_chain = (tagger.field.marginals(one).argmax(axis=0) for one in (graph, chain))
     assert (found == truth)[found > 0].mean() > 0.95 and (found == truth)[truth > 0].mean() > 0.95
     assert (by_chain == truth)[truth > 0].mean() < 0.85
 
 
-def test_a_cue_reaches_distant_and_similar_mentions_in_its_own_document_only(field):
+def test_a_cue_reaches_distant_and_similar_mentions_in_its_own_document_only(tagger):
     filler = prose(Random(9), 500)
     bare = f"we met Zorvath there {filler} ask ZORVATH about it"
-    assert mentions(bare, field) == []
+    assert mentions(bare, tagger) == []
     cued = f"{bare} {filler} said Mrs. Zorvath today"
-    assert mentions(cued, field) == [("name", "Zorvath"), ("name", "ZORVATH"), ("name", "Zorvath")]
-    assert pii.tag(["said Mrs. Zorvath today", bare], field)[1] == []
-    assert mentions(f"try 010-9999 {filler}", field) == []
+    assert mentions(cued, tagger) == [("name", "Zorvath"), ("name", "ZORVATH"), ("name", "Zorvath")]
+    assert pii.tag(["said Mrs. Zorvath today", bare], tagger)[1] == []
+    assert mentions(f"try 010-9999 {filler}", tagger) == []
     in_full = f"try 010-9999 {filler} +1-555-010-9999"
-    assert mentions(in_full, field) == [("phone", "010-9999"), ("phone", "+1-555-010-9999")]
+    assert mentions(in_full, tagger) == [("phone", "010-9999"), ("phone", "+1-555-010-9999")]
 
 
 @pytest.mark.parametrize(
@@ -87,8 +133,16 @@ def test_a_cue_reaches_distant_and_similar_mentions_in_its_own_document_only(fie
         ("the key point is that a swordfish has a secret life", []),
     ],
 )
-def test_mentions_without_capitals_or_digits(field, text, expected):
-    assert mentions(text, field) == expected
+def test_mentions_without_capitals_or_digits(tagger, text, expected):
+    assert mentions(text, tagger) == expected
+
+
+def test_precision_and_recall_on_hand_written_texts(tagger):
+    found = [[value for _, value in mentions(re.sub(r"[][]", "", text), tagger)] for text in HAND_WRITTEN]
+    marked = [re.findall(r"\[(.*?)]", text) for text in HAND_WRITTEN]
+    assert found[:4] == marked[:4]
+    n_right = sum((Counter(ours) & Counter(theirs)).total() for ours, theirs in zip(found, marked))
+    assert n_right >= 0.85 * sum(map(len, found)) and n_right >= 0.85 * sum(map(len, marked))
 
 
 def test_the_sample_keeps_its_pattern_matches_and_clean_texts_stay_clean(spark, sample_dir):
@@ -104,11 +158,11 @@ def test_the_sample_keeps_its_pattern_matches_and_clean_texts_stay_clean(spark,
     assert np.mean([bool(row[6]) for row in rows if not re.search("[0-9@]", texts[row[0]])]) < 0.01
 
 
-def test_odd_rows_and_redaction(spark, field):
+def test_odd_rows_and_redaction(spark, tagger):
     long = prose(Random(10), 100_000)
     cases = [(text, text) for text in ODD_TEXTS] + [("🙂 é a@b.example or 10.0.0.1.", "🙂 é <email> or <ip>.")] * 2
     cases += [(f"{long} a@b.example", f"{long} <email>"), ("1.2.3.4@b.example!", "<email><ip>!")]
-    found = pii.find_personal_data(documents(spark, [(None, text) for text, _ in cases], 8), field)
+    found = pii.find_personal_data(documents(spark, [(None, text) for text, _ in cases], 8), tagger)
     assert_rows(found.select("text", pii.redacted()), cases)
 
 
