@@ -77,6 +77,19 @@ def test_perfect_packings_are_found(spark, lengths, expected):
     assert sorted(sequence_lengths(placed)) == expected
 
 
+def test_about_as_few_sequences_as_best_fit_one_piece_at_a_time(spark):
+    random, gaps = Random(37), []
+    lengths = [min(int(random.lognormvariate(4.2, 0.8)) + 1, 256) for _ in range(1500)]
+    for length in sorted(lengths, reverse=True):
+        tightest = min((gap for gap in gaps if gap >= length), default=256)
+        if tightest < 256:
+            gaps.remove(tightest)
+        gaps.append(tightest - length)
+    placed = place_pieces(frame(spark, "length int", zip(lengths)), 256).select("sequence_id", "offset", "length")
+    filled = sequence_lengths(rows_of(placed))
+    assert max(filled) <= 256 and sum(filled) == sum(lengths) and len(filled) <= 1.01 * len(gaps)
+
+
 def test_pieces_that_fit_no_sequence_are_refused(spark):
     with pytest.raises(ValueError, match="3 pieces"):
         place_pieces(frame(spark, "length int", [(None,), (0,), (5,), (6,)]), 5)
