@@ -3,34 +3,58 @@
 from __future__ import annotations
 
 from bisect import bisect_left
+from itertools import count
 
 import numpy as np
 
 SHORT_LENGTH = 32
-SPLIT_LENGTH = 48
-ANCHOR_LENGTH = 12
+ANCHOR_WORDS = 2
+LONG_LENGTH = 1024
+CHECK_EVERY = 16
 
 
 def within_distance(left: str, right: str, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn one string into the other."""
     if abs(len(left) - len(right)) > limit:
         return False
-    return upper_bound(left, right) <= limit or edit_distance(*_differing_parts(left, right)) <= limit
+    gaps = _gaps(left, right)
+    if sum(max(map(len, gap)) for gap in gaps) <= limit:
+        return True
+    if len(left) > LONG_LENGTH:
+        if sum(edit_distance(*gap, limit) for gap in gaps) <= limit:
+            return True
+        left, right = _differing_parts(left, right)
+    return edit_distance(left, right, limit) <= limit
 
 
-def edit_distance(left: str, right: str) -> int:
-    """The exact distance, by Myers' bit-vector algorithm (1999) on integers of any width."""
+def edit_distance(left: str, right: str, limit: int | None = None) -> int:
+    """The exact distance, by Myers' bit-vector algorithm (1999) on integers of any width.
+
+    With a ``limit``, any greater distance is reported as some number above it: rows further than that below the
+    diagonal are not yet entered, and the work stops once the diagonal that ends the table has passed it.
+    """
+    limit = len(left) + len(right) if limit is None else limit
     places: dict[str, int] = {}
-    for place, character in enumerate(left):
-        places[character] = places.get(character, 0) | 1 << place
-    column = (1 << len(left)) - 1
-    rises, falls = column, 0
-    for character in right:
-        matches = places.get(character, 0)
-        level = ((matches & rises) + rises ^ rises) | matches | falls
-        grown = (falls | ~(level | rises)) << 1 | 1
-        rises, falls = ((rises & level) << 1 | ~(level | grown)) & column, grown & level & column
-    return len(right) + rises.bit_count() - falls.bit_count()
+    rises, falls, column, distance = 0, 0, 0, len(left)
+    for first in range(0, len(right), CHECK_EVERY):
+        done, entered = min(first + CHECK_EVERY, len(right)), column
+        bit = entered + 1
+        for character in left[entered.bit_length() : done + limit]:
+            places[character] = places.get(character, 0) | bit
+            bit <<= 1
+        column = bit - 1
+        rises |= column ^ entered
+        for character in right[first:done]:
+            matches = places.get(character, 0)
+            level = ((matches & rises) + rises ^ rises) | matches | falls
+            grown = (falls | column ^ (level | rises)) << 1 | 1
+            rises, falls = ((rises & level) << 1 | column ^ (level | grown)) & column, grown & level & column
+        if (row := len(left) - len(right) + done) >= 0:
+            above = (1 << row) - 1
+            distance = done + ((rises | ~column) & above).bit_count() - (falls & above).bit_count()
+            if distance > limit:
+                break
+    return distance
 
 
 def short_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -55,12 +79,28 @@ def _differing_parts(left: str, right: str) -> tuple[str, str]:
 
 
 def upper_bound(left: str, right: str) -> int:
-    """The cost of one alignment, found by splitting at shared text. Near-linear for long, similar strings."""
-    left, right = _differing_parts(left, right)
-    if len(left) <= SPLIT_LENGTH:
-        return max(len(left), len(right))
-    for middle in range(len(left) // 2, len(left) * 3 // 4, ANCHOR_LENGTH)[:8]:
-        earliest = max(middle - abs(len(left) - len(right)) - ANCHOR_LENGTH, 0)
-        if (place := right.find(left[middle : middle + ANCHOR_LENGTH], earliest)) >= 0:
-            return upper_bound(left[:middle], right[:place]) + upper_bound(left[middle:], right[place:])
-    return max(len(left), len(right))
+    """The cost of one alignment along shared words, found in linear time."""
+    return sum(max(map(len, gap)) for gap in _gaps(left, right))
+
+
+def _gaps(left: str, right: str) -> list[tuple[str, str]]:
+    """The stretches in which two strings differ, each up to the nearest words in a row that both have."""
+    ours, theirs = (one.split(" ") + [None] * ANCHOR_WORDS for one in (left, right))
+    here, there, gaps = 0, 0, []
+    while True:
+        while ours[here] == theirs[there]:
+            if ours[here] is None:
+                return gaps
+            here, there = here + 1, there + 1
+        our_places, their_places = {}, {}
+        for step in count():
+            our = tuple(ours[here + step : here + step + ANCHOR_WORDS])
+            their = tuple(theirs[there + step : there + step + ANCHOR_WORDS])
+            our_places.setdefault(our, here + step)
+            their_places.setdefault(their, there + step)
+            if our in their_places or their in our_places:
+                break
+        anchor = our if our in their_places else their
+        skipped = ours[here : our_places[anchor]], theirs[there : their_places[anchor]]
+        gaps.append(tuple(" ".join([*words, ""]) for words in skipped))
+        here, there = our_places[anchor], their_places[anchor]

@@ -8,7 +8,7 @@ others. No step can lose a pair. The price is work that grows with the square of
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +50,14 @@ def similar_components(lines: DataFrame, percent: int, tile_characters: int) ->
     return components(met.applyInArrow(lambda members: _forest(members, percent), "a long, b long"))
 
 
+def link_pairs(texts: list[str], pairs: np.ndarray, labels: np.ndarray, percent: int) -> None:
+    """Unite the labels of the similar ones among many pairs of lines, most of which a shared bound can clear."""
+    lines = _Lines(texts, percent)
+    pairs = np.where(lines.sizes[pairs[0]] >= lines.sizes[pairs[1]], pairs, pairs[::-1])
+    for first in range(0, pairs.shape[1], LANES):
+        lines.link(pairs[:, first : first + LANES], labels)
+
+
 def _forest(members: pa.Table, percent: int) -> pa.Table:
     """A spanning forest of the similar pairs between two tiles, or within one."""
     members = members.sort_by([("tile", "ascending"), ("size", "ascending")])
@@ -73,7 +81,7 @@ class _Lines:
         self.limits = self.sizes * (100 - percent) // 100
         codes = np.frombuffer(("\n" * (GRAM - 1)).join(["", *texts, ""]).encode("utf-32-le"), np.uint32)
         self.bounds = bounds_of(self.sizes + GRAM - 1)
-        self.starts, self.ranks = self.bounds[:-1] + GRAM - 1, _gram_ranks(codes, self.bounds)
+        self.starts, self.codes = self.bounds[:-1] + GRAM - 1, codes
 
         # Characters that share a symbol count as equal, which can only lower a distance.
         self.symbols = (np.cumsum(np.bincount(codes) > 0) % N_SYMBOLS).astype(np.uint8)[codes]
@@ -88,6 +96,10 @@ class _Lines:
             padding[left <= bit] |= np.uint64(1 << bit)
         self.masks |= padding[:, None]
 
+    @cached_property
+    def ranks(self) -> np.ndarray:
+        return _gram_ranks(self.codes, self.bounds)
+
     def candidates(self, n_shorter: int, first_longer: int) -> Iterator[np.ndarray]:
         """Batches of the pairs that share enough grams: an edit spoils at most ``GRAM`` of the longer line's."""
         needed, least = np.diff(self.bounds) - GRAM * self.limits, self.sizes - self.limits
@@ -118,7 +130,7 @@ class _Lines:
         for magnitude in np.unique(magnitudes):
             for ours, theirs in self._plausible(pairs[:, magnitudes == magnitude]).T.tolist():
                 if labels[ours] != labels[theirs]:
-                    if within_distance(self.texts[ours], self.texts[theirs], self.limits[ours]):
+                    if within_distance(self.texts[ours], self.texts[theirs], int(self.limits[ours])):
                         unite(labels, ours, theirs)
 
     def _gram_counts(self, first: int, end: int, width: int) -> np.ndarray:

@@ -1,6 +1,6 @@
 """A self-join of 256-bit fingerprints on blocks of their bits, which reports a spanning forest instead of pairs.
 
-Two members meet if they agree on one of the lead blocks and on one of the second blocks. The shuffle is on
+Two members meet if they agree on one of the lead blocks and on one of its second blocks. The shuffle is on
 the lead block, and a task tries each second block in turn, so a few copies of a fingerprint stand for hundreds
 of tables. By the pigeonhole principle, all pairs that differ in fewer bits than there are disjoint blocks meet.
 Pairs further apart meet with a chance that is set by the number of blocks.
@@ -11,13 +11,14 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.llm.arrays import GOLDEN, find, from_blobs, mix, ranges
+from spendlake.llm.arrays import GOLDEN, blob_matrix, find, from_blobs, matrix_blobs, mix, ranges, to_blobs
 from spendlake.llm.clustering import unite
 from spendlake.llm.exchange import map_buckets, pack
 from spendlake.llm.frames import Columns, map_batches
@@ -28,6 +29,7 @@ MIN_BLOCK_BITS = 5
 CACHE_MEMBERS = 1 << 15
 TASK_MEMBERS = 1 << 20
 PENDING_PAIRS = 1 << 14
+BLIND_STEPS = 3
 
 Block = tuple[int, np.uint64]
 """A lane of the fingerprint, and the mask of some of its bits."""
@@ -38,31 +40,34 @@ Judge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class Blocks:
-    """The blocks on which fingerprints are joined."""
+    """The blocks on which fingerprints are joined. Each lead has second blocks of its own, so none is redundant."""
 
     leads: list[Block]
-    seconds: list[Block]
+    seconds: list[list[Block]]
 
     @classmethod
     def choose(cls, n_members: int, reach: int, chance: float, task_members: int = TASK_MEMBERS) -> Blocks:
-        """Blocks on which a pair that is ``reach`` bits apart meets with the given ``chance``.
+        """Blocks on which a pair that is ``reach`` bits apart meets with about the given ``chance``.
 
-        They widen with the number of members, so that each meets about one stranger per table at every size,
+        They widen with the number of members, so that each meets less than one stranger per table at any size,
         and their number grows to keep the chance.
         """
         lead_bits = max((n_members // task_members).bit_length(), MIN_BLOCK_BITS)
-        second_bits = max(n_members.bit_length() - lead_bits, MIN_BLOCK_BITS)
+        second_bits = max(n_members.bit_length() + 1 - lead_bits, MIN_BLOCK_BITS)
 
-        def needed(width: int) -> int:
-            return math.ceil(math.log((1 - chance) / 2) / math.log1p(-((1 - reach / BITS) ** width)))
+        def spoiled(width: int) -> float:
+            return 1 - math.comb(BITS - reach, width) / math.comb(BITS, width)
 
-        leads = _cut(lead_bits, needed(lead_bits), seed=1)
-        return cls(leads, _cut(second_bits, max(needed(second_bits), len(leads)), seed=2))
+        n_leads = math.ceil(math.log((1 - chance) / 2, spoiled(lead_bits)))
+        needed_after_lead = (1 - (1 - chance) ** (1 / n_leads)) / (1 - spoiled(lead_bits))
+        n_seconds = max(math.ceil(math.log(1 - needed_after_lead, spoiled(second_bits))), n_leads)
+        seconds = [_cut(second_bits, n_seconds, seed=lead + 2) for lead in range(n_leads)]
+        return cls(_cut(lead_bits, n_leads, seed=1), seconds)
 
     @property
     def sure_radius(self) -> int:
         """Fingerprints that differ in at most this many bits always meet."""
-        kinds = (self.leads, self.seconds)
+        kinds = (self.leads, *self.seconds)
         return min(min(len(blocks), LANES * (64 // _width(blocks[0]))) for blocks in kinds) - 1
 
 
@@ -75,14 +80,19 @@ def near_edges(
     They are dealt to cells by their lead blocks. A cell that a huge family swells beyond ``task_members`` is cut
     into tiles, of which any two share a task, so no meeting is lost. Only the sizes of such cells are collected.
     """
-    n_cells = min(n_members // CACHE_MEMBERS + 1, 4 << _width(blocks.leads[0]))
+    cell_bits = min((n_members // CACHE_MEMBERS).bit_length(), _width(blocks.leads[0]))
 
     def cells_of(prints: np.ndarray) -> np.ndarray:
-        values = [mix(prints[:, lane] & mask) % n_cells for lane, mask in blocks.leads]
-        return np.concatenate([lead * n_cells + own.view(np.int64) for lead, own in enumerate(values)])
+        """For one lead block after the other, its number followed by its first bits."""
+        cells = np.repeat(np.arange(len(blocks.leads), dtype=np.uint64)[:, None], len(prints), axis=1)
+        for own, (lane, mask) in zip(cells, blocks.leads):
+            for bit in [bit for bit in range(64) if mask >> bit & 1][:cell_bits]:
+                own[:] = own << 1 | prints[:, lane] >> bit & 1
+        return cells.view(np.int64).ravel()
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (np.unique(cells_of(_matrix(batch["fingerprint"])), return_counts=True) for batch in batches)
+        for batch in batches:
+            yield np.unique(cells_of(blob_matrix(batch["fingerprint"], np.uint64)), return_counts=True)
 
     sizes = map_batches(members.select("fingerprint"), tally, "cell long, size long").groupBy("cell").sum("size")
     swollen = sizes.where(F.col("sum(size)") > 2 * task_members).collect() if n_members > 2 * task_members else []
@@ -92,40 +102,48 @@ def near_edges(
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            nodes, prints = batch["node"].to_numpy().view(np.uint64), _matrix(batch["fingerprint"])
-            cells = cells_of(prints)
-            n_tiles = tilings[find(hot, cells)]
-            seats, others = np.repeat(np.arange(len(cells)), n_tiles), ranges(np.zeros_like(cells), n_tiles)
-            rows = seats % len(nodes)
-            tiles = (mix(nodes[rows]) >> 1).view(np.int64) % n_tiles[seats]
-            meetings = (cells[seats] * most + np.minimum(tiles, others)) * most + np.maximum(tiles, others)
-            leads = (seats // len(nodes)).astype(np.uint16)
-            yield pack(meetings, leads, nodes[rows], _records(prints)[rows], _records(_matrix(batch["payload"]))[rows])
-
-    def search(leads: np.ndarray, nodes: np.ndarray, prints: np.ndarray, payloads: np.ndarray) -> Columns:
-        cell = _Cell(prints.reshape(-1, LANES), payloads.reshape(len(nodes), -1), radius, judge)
-        roots = nodes[cell.connect(blocks.leads[leads[0]], blocks.seconds)]
+            nodes, prints = batch["node"].to_numpy().view(np.uint64), blob_matrix(batch["fingerprint"], np.uint64)
+            meetings, rows = cells_of(prints), np.tile(np.arange(len(nodes)), len(blocks.leads))
+            if len(hot):
+                n_tiles = tilings[find(hot, meetings)]
+                tiles = np.repeat(mix(nodes[rows]).view(np.int64) % n_tiles, n_tiles)
+                others, rows = ranges(np.zeros_like(n_tiles), n_tiles), np.repeat(rows, n_tiles)
+                pairs = np.minimum(tiles, others) * most + np.maximum(tiles, others)
+                meetings = np.repeat(meetings, n_tiles) * most**2 + pairs
+            records = np.column_stack([nodes, prints, blob_matrix(batch["payload"], np.uint64)])
+            buckets, seats = pack(meetings, rows)
+            rows, bounds = from_blobs(seats, np.int64)
+            headers = matrix_blobs(np.column_stack([buckets // most**2 >> cell_bits, np.diff(bounds)]))
+            yield buckets, headers, to_blobs(records.take(rows, axis=0).ravel(), bounds * records.shape[1])
+
+    def search(headers: np.ndarray, records: np.ndarray) -> Columns:
+        leads, counts = headers.reshape(-1, 2).T
+        nodes, prints, payloads = np.split(records.reshape(counts.sum(), -1), [1, 1 + LANES], axis=1)
+        nodes, cell = nodes.ravel().view(np.int64), _Cell(prints.copy(), payloads, radius, judge)
+        roots = nodes[cell.connect(blocks.leads[leads[0]], blocks.seconds[leads[0]])]
         return nodes[nodes != roots], roots[nodes != roots]
 
-    packed = map_batches(members, deal, "bucket long, leads binary, nodes binary, prints binary, payloads binary")
-    return map_buckets(packed, [np.uint16, np.int64, np.uint64, np.uint64], search, "a long, b long").distinct()
+    packed = map_batches(members, deal, "bucket long, headers binary, records binary")
+    return map_buckets(packed, [np.int64, np.uint64], search, "a long, b long").distinct()
 
 
 class _Cell:
     """The members that one task searches, with a label for each group found so far."""
 
     def __init__(self, prints: np.ndarray, payloads: np.ndarray, radius: int, judge: Judge):
-        self.lanes, self.payloads, self.radius, self.judge = prints.T.copy(), payloads, radius, judge
-        self.labels = np.arange(len(prints))
+        self.prints, self.payloads, self.radius, self.judge = prints, payloads, radius, judge
+        self.labels, self._rows = np.arange(len(prints)), np.arange(len(prints), dtype=np.int32)
         self._pending, self._n_pending = [], 0
         self._key_bits = len(prints).bit_length() + 2
         self._pivots = np.empty(1 << self._key_bits, np.int32)
 
     def connect(self, lead: Block, seconds: list[Block]) -> np.ndarray:
         """The label of each member, once all that agree on the lead and on a second block have met."""
-        salts = mix(self.lanes[lead[0]] & lead[1])
+        lanes = self.prints.T.copy()
+        salts = mix(lanes[lead[0]] & lead[1])
         for lane, mask in seconds:
-            keys = (self.lanes[lane] & mask) + salts
+            keys = lanes[lane] & mask
+            keys += salts
             keys *= GOLDEN
             keys >>= 64 - self._key_bits
             self._meet(keys.view(np.int64))
@@ -133,32 +151,36 @@ class _Cell:
         return self.labels
 
     def _meet(self, keys: np.ndarray) -> None:
-        """Offer all pairs of equal keys, except within a group.
+        """Offer all pairs of equal keys, unless they are known to be in one group.
 
-        Each step offers the last member of every key to the others. A key is done once they all belong to that
-        member's group, and strangers move to the end, so a family of near copies takes a few steps only.
+        Each step offers the last member of every key to the others, which settles most keys at once. A key that
+        lasts is done when all belong to that member's group. Strangers move to the end, so that a family of near
+        copies takes few steps too.
         """
-        rows = np.arange(len(keys))
-        while len(rows):
+        rows = self._rows
+        for step in count():
             self._pivots[keys] = rows
-            pivots = self._pivots.take(keys)
-            others = np.flatnonzero(pivots != rows)
-            rows, keys, pivots = rows.take(others), keys.take(others), pivots.take(others).astype(np.intp)
-            apart = self.labels.take(rows) != self.labels.take(pivots)
-            if apart.all():
+            pivots = self._pivots[keys]
+            if not len(others := np.flatnonzero(pivots != rows)):
+                return
+            rows, keys, pivots = rows[others], keys[others], pivots[others]
+            if step < BLIND_STEPS:
                 self._offer(rows, pivots)
                 continue
+            apart = self.labels[rows] != self.labels[pivots]
             self._offer(rows[apart], pivots[apart])
             self._pivots[keys[apart]] = -1
-            going = np.append(np.flatnonzero(~apart & (self._pivots.take(keys) < 0)), np.flatnonzero(apart))
-            rows, keys = rows.take(going), keys.take(going)
+            going = np.append(np.flatnonzero(~apart & (self._pivots[keys] < 0)), np.flatnonzero(apart))
+            rows, keys = rows[going], keys[going]
 
     def _offer(self, left: np.ndarray, right: np.ndarray) -> None:
-        distances = np.zeros(len(left), np.uint16)
-        for lane in self.lanes:
-            distances += np.bitwise_count(lane.take(left) ^ lane.take(right))
-        if len(near := np.flatnonzero(distances <= self.radius)):
-            self._pending.append(left[near] << 32 | right[near])
+        differences = self.prints.take(left, axis=0)
+        differences ^= self.prints.take(right, axis=0)
+        # The product gathers the four one-byte counts in its top byte.
+        distances = np.bitwise_count(differences).view(np.uint32).ravel() * 0x01010101 >> 24
+        near = np.flatnonzero(distances <= self.radius)
+        if len(near := near[self.labels[left[near]] != self.labels[right[near]]]):
+            self._pending.append(left[near].astype(np.int64) << 32 | right[near])
             self._n_pending += len(near)
             if self._n_pending >= PENDING_PAIRS:
                 self._settle()
@@ -171,24 +193,15 @@ class _Cell:
         self._pending, self._n_pending = [], 0
 
 
-def _cut(width: int, count: int, seed: int) -> list[Block]:
-    """``count`` blocks of ``width`` bits. The lanes are cut into disjoint blocks, and then anew as often as needed."""
+def _cut(width: int, n_blocks: int, seed: int) -> list[Block]:
+    """Blocks of ``width`` bits. The lanes are cut into disjoint blocks, and then anew as often as needed."""
     random, blocks = np.random.default_rng(seed), []
-    while len(blocks) < count:
+    while len(blocks) < n_blocks:
         bits = np.uint64(1) << random.permutation(64).astype(np.uint64)
         masks = bits[: 64 // width * width].reshape(-1, width).sum(axis=1)
         blocks += [(lane, mask) for mask in masks for lane in range(LANES)]
-    return blocks[:count]
+    return blocks[:n_blocks]
 
 
 def _width(block: Block) -> int:
     return int(block[1]).bit_count()
-
-
-def _matrix(blobs: pa.Array) -> np.ndarray:
-    return from_blobs(blobs, np.uint64)[0].reshape(len(blobs), -1)
-
-
-def _records(matrix: np.ndarray) -> np.ndarray:
-    """Each row as one opaque element."""
-    return matrix.view(f"V{matrix.shape[1] * matrix.itemsize}").ravel()

@@ -10,6 +10,7 @@ line has too few words for that. It is fingerprinted by its pairs of characters,
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -18,10 +19,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.llm.arrays import GOLDEN, bounds_of, from_blobs, mix, owners_of, ranges, row_sums, starts_run, to_blobs
-from spendlake.llm.clustering import components, link_neighbourhoods, unite
+from spendlake.llm.arrays import (
+    GOLDEN,
+    blob_matrix,
+    bounds_of,
+    from_blobs,
+    matrix_blobs,
+    mix,
+    owners_of,
+    ranges,
+    row_sums,
+    starts_run,
+    to_blobs,
+)
+from spendlake.llm.clustering import components, link_neighbourhoods
 from spendlake.llm.edit_distance import SHORT_LENGTH, short_distances, within_distance
-from spendlake.llm.edit_join import similar_components
+from spendlake.llm.edit_join import link_pairs, similar_components
 from spendlake.llm.frames import DOCUMENT, Columns, attach, identified, map_texts, settled, text, with_value
 from spendlake.llm.hamming_join import LANES, TASK_MEMBERS, Blocks, near_edges
 from spendlake.llm.simhash import row_fingerprints
@@ -31,6 +44,8 @@ from spendlake.runtime import materialize, materialize_observing
 
 LINE = ["node", "low"]
 TILE_CHARACTERS = 1 << 21
+POOL_LINES = 128
+FEW_PAIRS = 100
 # A word votes with its length up to this many bytes: short words are common, and cheap to edit.
 FULL_VOTE = 6
 # Of 256 bits, similar lines mostly differ in less than the reach, and hardly ever in more than the radius.
@@ -84,18 +99,19 @@ def repeated_lines(
         place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOCUMENT, "line")
         schema = "doc_id long, version int, line int, node long, low long, size long, fingerprint binary, short string"
         occurrences = materialize(map_texts(texts, describe_lines, schema), "occurrences")
-        lines = materialize(_first_occurrences(occurrences), "lines")
+        lines = materialize(occurrences.groupBy(*LINE, "size", "fingerprint", "short").count(), "lines")
+        fetch = partial(_with_texts, occurrences, texts)
         if exhaustive:
-            linked = similar_components(_with_texts(lines, texts, "node"), percent, tile_characters)
+            linked = similar_components(fetch(lines.select("node")), percent, tile_characters)
         else:
-            linked = _link_by_fingerprints(lines, texts, percent, chance, task_lines, tile_characters)
+            linked = _link_by_fingerprints(lines, fetch, percent, chance, task_lines, tile_characters)
 
         repeated = lines.join(linked, "node", "left").where(F.col("component").isNotNull() | (F.col("count") > 1))
-        repeated = repeated.select(*LINE, place.alias("first"), F.coalesce("component", "node").alias("component"))
-        repeated = materialize(repeated, "repeated")
-        keepers = lookup(repeated, repeated.groupBy("component").agg(F.min("first").alias("kept")), ["component"])
+        repeated = materialize(repeated.select(*LINE, F.coalesce("component", "node").alias("component")), "repeated")
+        rivals = lookup(occurrences, repeated, LINE, "inner").select(*DOCUMENT, "line", "component")
+        rivals = materialize(rivals, "rivals")
         return (
-            lookup(occurrences, keepers.select(*LINE, "kept"), LINE, "inner")
+            lookup(rivals, rivals.groupBy("component").agg(F.min(place).alias("kept")), ["component"])
             .where(place != F.col("kept"))
             .select(*DOCUMENT, "line", F.struct("kept.doc_id", "kept.line").alias("kept"))
         )
@@ -104,22 +120,24 @@ def repeated_lines(
 
 
 def describe_lines(block: pa.RecordBatch) -> Columns:
-    """Each line with words: its place, hash, normalised size and SimHash, and its normalised text if it is short."""
+    """Each line with words: its place, hash, size and SimHash, and its normalised text if it is short, else ''."""
     words = plain_words(block["text"])
     all_bounds = np.append(0, np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n"))))
     filled = np.flatnonzero(np.diff(all_bounds))
     counts = np.diff(all_bounds)[filled]
     lines = Words(words.data, words.starts, words.ends, bounds_of(counts))
 
-    first_lines = bounds_of(pc.count_substring(block["text"], "\n").to_numpy() + 1)
+    data, offsets = from_blobs(block["text"])
+    first_lines = np.flatnonzero(data == ord("\n")).searchsorted(offsets) + np.arange(len(offsets))
     rows = np.searchsorted(first_lines, filled, "right") - 1
     place = *(block[name].take(rows) for name in DOCUMENT), filled - first_lines[rows]
-    hashes, spelled = lines.hashes(), _normalised(lines)
+    hashes, sizes = lines.hashes(), _sizes(lines)
     placed = mix(hashes + ranges(np.zeros_like(counts), counts).view(np.uint64) * GOLDEN)
     halves = [row_sums(half, lines.bounds, np.uint64).view(np.int64) for half in (placed, mix(placed))]
-    sizes = pc.utf8_length(spelled)
-    short = pc.if_else(pc.less_equal(sizes, SHORT_LENGTH), spelled, None)
-    return *place, *halves, sizes, _as_blobs(_word_fingerprints(lines, hashes)), short
+    is_short = sizes <= SHORT_LENGTH
+    some = ranges(lines.bounds[:-1], counts * is_short)
+    short = _normalised(Words(lines.data, lines.starts[some], lines.ends[some], bounds_of(counts * is_short)))
+    return *place, *halves, sizes, matrix_blobs(_word_fingerprints(lines, hashes)), short
 
 
 def _with_removals(docs: DataFrame, options: dict) -> tuple[DataFrame, str, Column, Column]:
@@ -139,11 +157,17 @@ def _with_removals(docs: DataFrame, options: dict) -> tuple[DataFrame, str, Colu
 
 def _normalised(lines: Words) -> pa.Array:
     """The words of each line, with single spaces between them."""
-    steps, last = np.zeros(len(lines.data) + 1, np.int8), lines.ends[lines.bounds[1:] - 1]
-    steps[lines.starts], steps[lines.ends] = 1, -1
-    kept, data = np.cumsum(steps[:-1], dtype=np.int8).view(bool), lines.data.copy()
-    kept[lines.ends], data[lines.ends], kept[last] = True, ord(" "), False
-    return to_blobs(data[kept], bounds_of(row_sums(lines.ends - lines.starts + 1, lines.bounds) - 1)).view(pa.string())
+    gaps_and_words = to_blobs(lines.data, np.append(0, np.column_stack([lines.starts, lines.ends])))
+    words = gaps_and_words.take(np.arange(1, len(gaps_and_words), 2))
+    return pc.binary_join(pa.LargeListArray.from_arrays(lines.bounds, words), b" ").view(pa.string())
+
+
+def _sizes(lines: Words) -> np.ndarray:
+    """The characters of each normalised line: its bytes, less those that continue a character."""
+    trailing = np.flatnonzero(lines.data.view(np.int8) < -64)
+    words = lines.ends.searchsorted(trailing, "right")
+    words = words[np.append(lines.starts, len(lines.data))[words] < trailing]
+    return row_sums(lines.ends - lines.starts + 1, lines.bounds) - 1 - np.diff(words.searchsorted(lines.bounds))
 
 
 def _word_fingerprints(lines: Words, hashes: np.ndarray) -> np.ndarray:
@@ -162,32 +186,20 @@ def _describe_short(block: pa.RecordBatch) -> Columns:
     """The SimHash of each line's pairs of characters, both ends included, and its characters as the payload."""
     sizes = pc.utf8_length(block["text"]).to_numpy()
     codes = np.zeros((len(block), SHORT_LENGTH + 2), np.uint32)
-    spelled = from_blobs(block["text"])[0].tobytes().decode().encode("utf-32-le")
+    spelled = "".join(block["text"].to_pylist()).encode("utf-32-le")
     codes[:, 1:-1][np.arange(SHORT_LENGTH) < sizes[:, None]] = np.frombuffer(spelled, np.uint32)
     pairs = (codes[:, :-1].astype(np.uint64) << 32 | codes[:, 1:])[np.arange(SHORT_LENGTH + 1) <= sizes[:, None]]
     # Unequal votes keep a line with few features from tying on many bits.
     prints = row_fingerprints(mix(pairs), 8 + mix(pairs) % 4, bounds_of(sizes + 1), LANES)
-    return block["node"], _as_blobs(prints), _as_blobs(codes[:, 1:-1])
-
-
-def _as_blobs(matrix: np.ndarray) -> pa.Array:
-    return to_blobs(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
-
-
-def _first_occurrences(occurrences: DataFrame) -> DataFrame:
-    """One row per distinct line: its description, its first occurrence, and its ``count``."""
-    described = [*LINE, "size", "fingerprint", "short"]
-    first = F.min(F.struct(F.col("doc_id").isNull(), *DOCUMENT, "line")).alias("first")
-    lines = occurrences.groupBy(*described).agg(first, F.count("*").alias("count"))
-    return lines.select(*described, "count", "first.doc_id", "first.version", "first.line")
+    return block["node"], matrix_blobs(prints), matrix_blobs(codes[:, 1:-1])
 
 
 def _link_by_fingerprints(
-    lines: DataFrame, texts: DataFrame, percent: int, chance: float, task_lines: int, tile_characters: int
+    lines: DataFrame, fetch: Callable, percent: int, chance: float, task_lines: int, tile_characters: int
 ) -> DataFrame:
     """The ``component`` of each ``node`` with a link. A short line that may resemble a long one counts as both."""
 
-    def joined(members: DataFrame, count: int, reach: int, radius: int, judge) -> DataFrame:
+    def joined(members: DataFrame, count: int, reach: int, radius: int, judge: Callable) -> DataFrame:
         blocks = Blocks.choose(count, reach, chance, task_lines)
         return near_edges(members, count, blocks, radius, partial(judge, percent), task_lines)
 
@@ -198,12 +210,19 @@ def _link_by_fingerprints(
     size_bytes = F.unhex(F.lpad(F.hex("size"), 16, "0"))
     long = lines.where(is_long).select("node", "fingerprint", size_bytes.alias("payload"))
 
-    near = components(joined(long, n_long, LONG_REACH, LONG_RADIUS, _sizes_allow)).toDF("node", "neighbourhood")
-    members = _with_texts(lines.join(near, "node"), texts, "node", "neighbourhood")
-    linked = link_neighbourhoods(members, partial(_link_similar, percent), tile_characters, percent)
+    near = _pooled(components(joined(long, n_long, LONG_REACH, LONG_RADIUS, _sizes_allow)))
+    linked = link_neighbourhoods(fetch(near), partial(_link_similar, percent), tile_characters, percent)
     return components(joined(short, n_short, SHORT_REACH, SHORT_RADIUS, _texts_agree).union(linked))
 
 
+def _pooled(near: DataFrame) -> DataFrame:
+    """A ``neighbourhood`` for each ``node``. Most components are mere pairs, so small ones share a neighbourhood."""
+    sizes, n_nodes = materialize_observing(near.groupBy("component").count(), "sizes", F.sum("count"))
+    pool = F.pmod("component", F.lit((n_nodes or 0) // POOL_LINES + 1))
+    neighbourhood = F.when(F.col("count") < POOL_LINES, pool).otherwise(F.col("component"))
+    return materialize(lookup(near, sizes, ["component"]).select("node", neighbourhood.alias("neighbourhood")), "near")
+
+
 def _sizes_allow(percent: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     left, right = left.view(">u8").ravel(), right.view(">u8").ravel()
     return 100 * np.minimum(left, right) >= percent * np.maximum(left, right)
@@ -218,12 +237,15 @@ def _texts_agree(percent: int, left: np.ndarray, right: np.ndarray) -> np.ndarra
     return agree
 
 
-def _with_texts(lines: DataFrame, texts: DataFrame, *kept: str) -> DataFrame:
-    """The ``kept`` numbers of each line, with its normalised ``text``, ``size`` and ``fingerprint``.
+def _with_texts(occurrences: DataFrame, texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add to rows of numbers the normalised ``text``, ``size`` and ``fingerprint`` of their ``node``.
 
-    They are read anew at the line's first occurrence, so only the numbers travel to the documents.
+    Each line is read anew at one of its occurrences, so only the numbers travel to the documents.
     """
-    wanted = lines.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("line", *kept)).alias("wanted"))
+    kept = nodes.columns
+    places = lookup(occurrences, nodes, ["node"], "inner").groupBy(*kept)
+    places = places.agg(F.min(F.struct(*DOCUMENT, "line")).alias("place")).select(*kept, "place.*")
+    wanted = places.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("line", *kept)).alias("wanted"))
     marked, name = attach(texts, wanted, 40 * F.size("wanted"), "inner")
     wanted = F.col(name)["wanted"]
     fetched = with_value(
@@ -233,21 +255,30 @@ def _with_texts(lines: DataFrame, texts: DataFrame, *kept: str) -> DataFrame:
     def normalise(block: pa.RecordBatch) -> Columns:
         words = plain_words(block["text"])
         spelled, prints = _normalised(words), _word_fingerprints(words, words.hashes())
-        return *block.select(kept).columns, spelled, pc.utf8_length(spelled), _as_blobs(prints)
+        return *block.select(kept).columns, spelled, pc.utf8_length(spelled), matrix_blobs(prints)
 
     schema = "".join(f"{column} long, " for column in kept) + "text string, size long, fingerprint binary"
     return map_texts(marked.select(F.inline(fetched)).dropDuplicates(["node"]), normalise, schema)
 
 
 def _link_similar(percent: int, members: pa.Table, labels: np.ndarray) -> None:
-    """Compare each line with the earlier ones within the radius, nearest first, until it is in all their groups."""
-    prints, lines = from_blobs(members["fingerprint"], np.uint64)[0].reshape(-1, LANES), members["text"].to_pylist()
-    for later in range(1, len(lines)):
-        distances = np.bitwise_count(prints[:later] ^ prints[later]).sum(axis=1)
-        near = np.flatnonzero(distances <= LONG_RADIUS)
-        near = near[np.argsort(distances[near])]
-        while len(near := near[labels[near] != labels[later]]):
-            earlier, near = near[0], near[1:]
+    """Judge all pairs within the radius. Each line tries its nearest first, which leaves few pairs between groups."""
+    lanes, lines = blob_matrix(members["fingerprint"], np.uint64).T.copy(), members["text"].to_pylist()
+    distances = sum(np.bitwise_count(lane ^ lane[:, None]).astype(np.uint16) for lane in lanes)
+    pairs = np.stack(np.nonzero(np.tril(distances <= LONG_RADIUS, -1)))
+    pairs = pairs[:, np.argsort(pairs[0] * (LONG_RADIUS + 1) + distances[tuple(pairs)])]
+
+    def one_by_one(some: np.ndarray) -> None:
+        for later, earlier in some.T.tolist():
+            low, high = sorted([labels[earlier], labels[later]])
             limit = max(len(lines[earlier]), len(lines[later])) * (100 - percent) // 100
-            if within_distance(lines[earlier], lines[later], limit):
-                unite(labels, earlier, later)
+            if low != high and within_distance(lines[earlier], lines[later], limit):
+                labels[labels == high] = low
+
+    is_nearest = starts_run(pairs[0])
+    one_by_one(pairs[:, is_nearest])
+    left = pairs[:, ~is_nearest & (labels[pairs[0]] != labels[pairs[1]])]
+    if left.shape[1] <= FEW_PAIRS:
+        one_by_one(left)
+    else:
+        link_pairs(lines, left, labels, percent)

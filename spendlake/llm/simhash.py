@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from spendlake.llm.arrays import GOLDEN, bounds_of, mix, owners_of, ranges
+from spendlake.llm.arrays import bounds_of, mix, owners_of, ranges
 
 MAX_VOTES = 255
 PART_FEATURES = 16
@@ -17,21 +17,35 @@ MAX_WEIGHT = MAX_VOTES // PART_FEATURES
 CACHE_FEATURES = 1920
 
 
+def stretch(hashes: np.ndarray, n_lanes: int) -> np.ndarray:
+    """A row of ``n_lanes`` unrelated hashes for each one."""
+    lanes, mixed = np.empty((len(hashes), n_lanes), np.uint64), mix(hashes)
+    for lane, factor in zip(lanes.T, mix(np.arange(1, n_lanes + 1, dtype=np.uint64)) | 1):
+        scaled = mixed * factor
+        np.bitwise_xor(scaled, scaled >> 32, out=lane)
+    return lanes
+
+
 def row_fingerprints(hashes: np.ndarray, weights: np.ndarray, bounds: np.ndarray, n_lanes: int) -> np.ndarray:
     """``n_lanes`` times 64 bits for each row of features, which weigh at most ``MAX_WEIGHT``. No row may be empty."""
     parts = bounds_of(-(-np.diff(bounds) // PART_FEATURES))
-    rows = owners_of(parts)
-    firsts = bounds[rows] + ranges(np.zeros(len(parts) - 1, np.int64), np.diff(parts)) * PART_FEATURES
-    places = firsts + np.arange(PART_FEATURES)[:, None]
+    rows, numbers = owners_of(parts), ranges(np.zeros(len(parts) - 1, np.int64), np.diff(parts))
+    places = bounds[rows] + numbers * PART_FEATURES + np.arange(PART_FEATURES)[:, None]
     votes = weights.astype(np.uint8).take(places, mode="clip") * (places < bounds[rows + 1])
-    lanes = mix(hashes.take(places, mode="clip")[:, :, None] + np.arange(n_lanes, dtype=np.uint64) * GOLDEN)
-
-    counts = np.zeros((len(rows), 8 * n_lanes), np.uint64)
-    for bits, own in zip(lanes, votes):
-        counts += np.unpackbits(bits.view(np.uint8)).view(np.uint64).reshape(counts.shape) * own[:, None]
-    totals = np.add.reduceat(counts.view(np.uint8), parts[:-1], dtype=np.int32)
-    halves = np.add.reduceat(votes.sum(axis=0, dtype=np.int32), parts[:-1]) // 2
-    return np.packbits(totals > halves[:, None]).view(np.uint64).reshape(-1, n_lanes)
+    lanes = stretch(hashes, n_lanes)
+
+    counts = np.zeros((len(rows), 64 * n_lanes), np.uint8)
+    for features, own in zip(places, votes):
+        bits = np.unpackbits(lanes.take(features, axis=0, mode="clip").view(np.uint8)).reshape(counts.shape)
+        counts += np.multiply(bits, own[:, None], out=bits)
+    cast = np.add.reduceat(votes.sum(axis=0), parts[:-1])
+    counts, step = counts.astype(np.min_scalar_type(cast.max(initial=0))), 1
+    # The parts of a row are added in pairs, and those sums in pairs again, until its first part holds them all.
+    while len(later := np.flatnonzero(numbers % (2 * step) == step)):
+        counts[later - step] += counts[later]
+        step *= 2
+    is_set = counts[parts[:-1]] > (cast // 2).astype(counts.dtype)[:, None]
+    return np.packbits(is_set).view(np.uint64).reshape(-1, n_lanes)
 
 
 def window_fingerprints(hashes: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:

@@ -23,12 +23,14 @@ def firsts_by_all_pairs(lines: list[str]) -> dict[int, int]:
     return brute_force.connected(numbers, [pair for pair in combinations(numbers, 2) if linked(*pair)])
 
 
-def test_edit_distances_equal_the_plain_table():
+@pytest.mark.parametrize("alphabet", ["abé", "ab  "])
+def test_edit_distances_equal_the_plain_table(alphabet):
     random = Random(19)
     for _ in range(500):
-        left, right = ("".join(random.choices("abé", k=random.randint(0, 70))) for _ in range(2))
+        left, right = ("".join(random.choices(alphabet, k=random.randint(0, 70))) for _ in range(2))
         distance = brute_force.edit_distance(left, right)
         assert edit_distance(left, right) == distance
+        assert all(min(edit_distance(left, right, limit), limit + 1) == min(distance, limit + 1) for limit in (3, 30))
         assert within_distance(left, right, distance) and not within_distance(left, right, distance - 1)
 
 
@@ -88,7 +90,7 @@ def test_recall_on_the_sample_against_the_exhaustive_search(spark, sample_dir):
 def test_short_lines_unspaced_lines_and_a_family_larger_than_a_task(spark):
     random = Random(30)
     chinese, base = "".join(chr(0x4E00 + random.randrange(2000)) for _ in range(120)), prose(random, 60)
-    pairs = [("subscribe now", "subscribed now!"), ("copyright", "copyrights"), (chinese, f"{chinese[:50]}{chinese[53:]}")]
+    pairs = [("subscribe now", "subscribed now!"), ("copyright", "copyrights"), (chinese, chinese[:50] + chinese[53:])]
     lines = [*(line for pair in pairs for line in pair), "copy", "cops", *(edited(random, base, 1) for _ in range(400))]
     found = repeated_lines(documents(spark, enumerate(lines)), task_lines=40)
     expected = [(1, 0), (3, 2), (5, 4), *((number, 8) for number in range(9, len(lines)))]

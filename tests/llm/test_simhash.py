@@ -5,9 +5,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from spendlake.llm.arrays import GOLDEN, bounds_of, mix
+from spendlake.llm.arrays import bounds_of
 from spendlake.llm.hamming_join import BITS, Blocks, near_edges
-from spendlake.llm.simhash import MAX_WEIGHT, row_fingerprints, window_fingerprints
+from spendlake.llm.simhash import MAX_WEIGHT, row_fingerprints, stretch, window_fingerprints
 from tests.llm.brute_force import connected
 from tests.support import frame, rows_of
 
@@ -22,14 +22,17 @@ def flipped(random: np.random.Generator, fingerprint: np.ndarray, count: int) ->
 
 
 def meet(blocks: Blocks, difference: np.ndarray) -> bool:
-    return all(any(not difference[lane] & mask for lane, mask in kind) for kind in (blocks.leads, blocks.seconds))
+    def agrees(block: tuple) -> bool:
+        return not difference[block[0]] & block[1]
+
+    return any(agrees(lead) and any(map(agrees, seconds)) for lead, seconds in zip(blocks.leads, blocks.seconds))
 
 
 def test_fingerprints_are_weighted_majorities():
     random = np.random.default_rng(0)
     bounds = bounds_of(np.array([1, 2, 15, 16, 17, 700]))
     hashes, weights = random.integers(0, 1 << 64, bounds[-1], np.uint64), random.integers(1, MAX_WEIGHT + 1, bounds[-1])
-    lanes, rows = (mix(hashes), mix(hashes + GOLDEN)), map(slice, bounds[:-1], bounds[1:])
+    lanes, rows = stretch(hashes, 2).T, map(slice, bounds[:-1], bounds[1:])
     expected = [[majority(lane[row], weights[row]) for lane in lanes] for row in rows]
     assert row_fingerprints(hashes, weights, bounds, 2).tolist() == expected
 
