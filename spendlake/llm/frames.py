@@ -48,6 +48,16 @@ class Shipped(Generic[Model]):
         return parcel["model"]
 
 
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Set up a session that was built elsewhere, unless it has its own limit on the bytes of an Arrow batch.
+
+    A batch is buffered several times off the heap, so Python should get one block at a time.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BLOCK_BYTES)
+    return spark
+
+
 def text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
@@ -66,7 +76,6 @@ def annotate(
     docs: DataFrame, compute: Callable[[pa.Array], Columns], schema: str, block_bytes: int = CACHE_BYTES
 ) -> DataFrame:
     """Add the columns that ``compute`` derives from blocks of whole texts, replacing any of the same name."""
-    _bound_batches(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -86,7 +95,6 @@ def map_batches(
     df: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain lists of columns."""
-    _bound_batches(df.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return df.mapInArrow(
         lambda batches: (pa.record_batch(list(columns), schema=arrow_schema) for columns in compute(batches)), schema
@@ -186,11 +194,5 @@ def unused_name(df: DataFrame, *reserved: str) -> str:
     return name
 
 
-def _bound_batches(spark: SparkSession) -> None:
-    """Unless the session says otherwise, send one block at a time: a batch is buffered several times off the heap."""
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BLOCK_BYTES)
-
-
 def _text_blocks(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
     return slices(pc.binary_length(texts).to_numpy() + 1, block_bytes)

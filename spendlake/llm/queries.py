@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spendlake.llm import pii, quality
 from spendlake.llm.alignment import Aligner, align_tokens, count_links, score_links
 from spendlake.llm.decontamination import find_contamination
-from spendlake.llm.frames import settled, text
+from spendlake.llm.frames import prepare_session, settled, text
 from spendlake.llm.jaccard_join import jaccard_components
 from spendlake.llm.lexicon import Lexicon
 from spendlake.llm.line_dedup import dedup_lines
@@ -42,7 +42,8 @@ URL_RULES = [
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """One table of the folder, in a session that is prepared for the operators."""
+    return prepare_session(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -20,6 +20,7 @@ def dataset(spark, tmp_path_factory) -> str:
     item = prose(random, 30)
     texts |= {COPY: texts[1], REWRAPPED: texts[2].replace("\n", " "), QUOTING: f"{prose(random, 50)} {item}"}
     texts[WITH_BANNER] += "\n" + texts[3].split("\n")[0]
+    texts[7] += "\n" + prose(random, 60_000)
     tables = {
         "documents": documents(
             spark, [*texts.items(), (5, texts[5]), (None, prose(random, 120)), (200, None), (201, "")]
@@ -44,7 +45,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, dataset):
         if stage is corpus_pipeline.remove_repeated_lines:
             assert kept.where(f"doc_id = {WITH_BANNER}").first()["text"].count("\n") == 3
         docs = kept
-    assert docs.count() == 44
+    assert docs.where("piece = 0").count() == 44 and docs.where("doc_id = 7").count() > 30
 
 
 def test_an_empty_corpus_runs_through(spark, dataset, tmp_path):
