@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that its predecessor kept and the dataset folder, which also holds
-the tables ``labels`` and ``benchmark``. All but the last return the columns that they were given.
+the tables ``labels`` and ``benchmark``. All but the last return the columns that they were given. Any stage
+can be run alone, on texts of any length and on an empty table.
 """
 
 from __future__ import annotations
@@ -9,32 +10,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlake.llm import decontamination, jaccard_join, line_dedup, quality
+from spendlake.llm.frames import prepare_session
 from spendlake.llm.queries import fit_quality, packing_plan, table
 from spendlake.runtime import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. A null text is scored as empty; without labels, all rows stay."""
+    prepare_session(spark)
     return quality.keep_accepted(docs, fit_quality(docs, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of similar lines, and drop the documents that this leaves blank."""
+    """Keep one of each group of similar lines, and drop the documents that this leaves blank.
+
+    Null and empty texts stay as they are. Rows equal in id and text are one document, so they all keep their lines.
+    """
+    prepare_session(spark)
     return line_dedup.drop_repeated_lines(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies or repeated rows. Texts without words are no one's copy."""
+    prepare_session(spark)
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item. Null and empty texts stay."""
+    """Drop the documents that quote a benchmark item. Null and empty texts stay; repeated rows share one fate."""
+    prepare_session(spark)
     return decontamination.drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every document in a sequence. A null or empty text is the end token alone."""
+    prepare_session(spark)
     return packing_plan(docs)
 
 
