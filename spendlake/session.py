@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # No job adds classes to its session, and a class loader per session slows down every such compilation.
     "spark.sql.artifact.isolation.enabled": "false",
+    # An Arrow batch is buffered several times off the heap on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4MB",
     # Keep stream state off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
