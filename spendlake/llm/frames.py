@@ -3,6 +3,9 @@
 A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. A null text counts as empty.
 """
 
+import ctypes
+import gc
+import sys
 from collections.abc import Callable, Iterable, Sequence
 from typing import Generic, Iterator, Literal, TypeVar
 
@@ -83,6 +86,7 @@ def annotate(
         for texts in batches:
             for block in _text_blocks(texts, block_bytes):
                 yield pa.record_batch(list(compute(texts[block])), schema=arrow_schema).to_struct_array()
+        _release_memory()
 
     # Marked as non-deterministic only so that a filter on the result does not evaluate it a second time.
     function = F.arrow_udf(evaluate, fields).asNondeterministic()
@@ -96,9 +100,12 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain lists of columns."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return df.mapInArrow(
-        lambda batches: (pa.record_batch(list(columns), schema=arrow_schema) for columns in compute(batches)), schema
-    )
+
+    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (pa.record_batch(list(columns), schema=arrow_schema) for columns in compute(batches))
+        _release_memory()
+
+    return df.mapInArrow(evaluate, schema)
 
 
 def map_texts(
@@ -194,5 +201,13 @@ def unused_name(df: DataFrame, *reserved: str) -> str:
     return name
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep the most that any kind of task ever needed."""
+    gc.collect(1)
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _text_blocks(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
     return slices(pc.binary_length(texts).to_numpy() + 1, block_bytes)

@@ -207,6 +207,8 @@ def _link_by_fingerprints(
     n_short, n_long = lines.agg(F.count_if(is_short), F.count_if(is_long)).first()
     short = lines.where(is_short).select("node", F.col("short").alias("text"))
     short = map_texts(short, _describe_short, "node long, fingerprint binary, payload binary", 1 << 16)
+    # Stored, because two Python steps in one task would double the Python workers that every executor keeps.
+    short = materialize(short, "short-lines")
     size_bytes = F.unhex(F.lpad(F.hex("size"), 16, "0"))
     long = lines.where(is_long).select("node", "fingerprint", size_bytes.alias("payload"))
 
