@@ -74,13 +74,16 @@ def descend(examples: list[Example], dimensions: int, epochs: int, learning_rate
     shrinkages = [float(np.square(shares, dtype=np.float32).sum()) or 1.0 for _, _, shares in examples]
     typical = statistics.median(shrinkages or [1.0])
     visits = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
+    # A vector is written back several times faster as one opaque element than as its components.
+    whole_rows = vectors.view(f"V{vectors[0].nbytes}")
     for step, example in enumerate(visits):
         label, buckets, shares = examples[example]
         rows, shares = vectors.take(buckets, axis=0), shares.astype(np.float32)
         average = shares @ rows
         logits = average @ weights + biases
         error = learning_rate * (1 - step / len(visits)) * (targets[label] - np.exp(logits - np.logaddexp(*logits)))
-        vectors[buckets] = rows + np.outer(shares, weights @ error / max(typical, shrinkages[example]))
+        rows += np.einsum("i,j->ij", shares, weights @ error / max(typical, shrinkages[example]))
+        whole_rows.put(buckets, rows.view(whole_rows.dtype))
         weights += np.outer(average, error) / (dimensions + average @ average)
         biases += error / dimensions
     return QualityModel(vectors, weights, biases)
