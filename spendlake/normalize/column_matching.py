@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from spendlake.errors import IntegrityError
 from spendlake.functions.conversions import DATE_FORMATS, to_amount
+from spendlake.functions.quoting import sql_name
 from spendlake.functions.text import clean_text, fold, matches
 from spendlake.layouts import Dialect, Kind, Layout
 from spendlake.operators.assignment import best_assignment
 from spendlake.operators.joins import lookup
 from spendlake.runtime import materialize
-from spendlake.sources.catalog import sql_name
 
 N_TRAITS = 4
 # The share of values that are damaged or misplaced, and so say nothing against a field.

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from spendlake.errors import TargetError
 from spendlake.filesystem import Journal
 from spendlake.functions.keys import null_free
+from spendlake.functions.quoting import sql_columns, sql_name, sql_text
 from spendlake.operators.joins import lookup
 from spendlake.runtime import in_parallel, materialize_observing, temporary_scratch
-from spendlake.sources.catalog import sql_columns, sql_name, sql_text
 
 PART = "_part"
 MIN_BUCKETS = 8
