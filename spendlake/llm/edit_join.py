@@ -2,7 +2,8 @@
 
 Lines are tiled by length, and all tiles of compatible lengths meet. Two lower bounds of the distance, from
 shared trigrams and from the best places of a line's chunks, clear most pairs; the exact distance decides on the
-others. No step can lose a pair. The price is work that grows with the square of the lines of similar length.
+others. No step can lose a pair. The price is work that grows with the square of the lines of similar length,
+so this join is the yardstick for the one on fingerprints, which borrows only ``link_pairs``.
 """
 
 from __future__ import annotations
