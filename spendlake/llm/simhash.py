@@ -19,11 +19,9 @@ CACHE_FEATURES = 1920
 
 def stretch(hashes: np.ndarray, n_lanes: int) -> np.ndarray:
     """A row of ``n_lanes`` unrelated hashes for each one."""
-    lanes, mixed = np.empty((len(hashes), n_lanes), np.uint64), mix(hashes)
-    for lane, factor in zip(lanes.T, mix(np.arange(1, n_lanes + 1, dtype=np.uint64)) | 1):
-        scaled = mixed * factor
-        np.bitwise_xor(scaled, scaled >> 32, out=lane)
-    return lanes
+    lanes = np.outer(mix(np.arange(1, n_lanes + 1, dtype=np.uint64)) | 1, mix(hashes))
+    lanes ^= lanes >> 32
+    return lanes.T
 
 
 def row_fingerprints(hashes: np.ndarray, weights: np.ndarray, bounds: np.ndarray, n_lanes: int) -> np.ndarray:
@@ -32,12 +30,9 @@ def row_fingerprints(hashes: np.ndarray, weights: np.ndarray, bounds: np.ndarray
     rows, numbers = owners_of(parts), ranges(np.zeros(len(parts) - 1, np.int64), np.diff(parts))
     places = bounds[rows] + numbers * PART_FEATURES + np.arange(PART_FEATURES)[:, None]
     votes = weights.astype(np.uint8).take(places, mode="clip") * (places < bounds[rows + 1])
-    lanes = stretch(hashes, n_lanes)
+    digits = [-(votes >> digit & 1).astype(np.uint64) for digit in range(int(votes.max(initial=1)).bit_length())]
+    counts = np.hstack([_count_votes(lane.take(places, mode="clip"), digits) for lane in stretch(hashes, n_lanes).T])
 
-    counts = np.zeros((len(rows), 64 * n_lanes), np.uint8)
-    for features, own in zip(places, votes):
-        bits = np.unpackbits(lanes.take(features, axis=0, mode="clip").view(np.uint8)).reshape(counts.shape)
-        counts += np.multiply(bits, own[:, None], out=bits)
     cast = np.add.reduceat(votes.sum(axis=0), parts[:-1])
     counts, step = counts.astype(np.min_scalar_type(cast.max(initial=0))), 1
     # The parts of a row are added in pairs, and those sums in pairs again, until its first part holds them all.
@@ -61,3 +56,30 @@ def window_fingerprints(hashes: np.ndarray, sizes: Sequence[int]) -> list[np.nda
             counts = sums[size : size + len(own)] - sums[: len(own)]
             own[:] = np.packbits(counts.view(np.uint8) > size // 2).view(np.uint64)
     return prints
+
+
+def _count_votes(features: np.ndarray, digits: list[np.ndarray]) -> np.ndarray:
+    """For each column of features, the summed weight of those that have each of the 64 bits set.
+
+    ``digits`` masks the features whose weight has each binary digit. Sums are kept the same way, a word per digit,
+    so that one bitwise operation works on 64 counters, and only the finished sums are unpacked.
+    """
+    sums = [features & digit for digit in digits]
+    while half := len(sums[0]) // 2:
+        sums = _add([digit[:half] for digit in sums], [digit[half:] for digit in sums])
+    counts = np.unpackbits(sums.pop().view(np.uint8))
+    for digit in reversed(sums):
+        counts += counts
+        counts += np.unpackbits(digit.view(np.uint8))
+    return counts.reshape(-1, 64)
+
+
+def _add(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
+    """Add numbers that are given by their binary digits, the lowest first."""
+    total, carry = [left[0] ^ right[0]], left[0] & right[0]
+    for ours, theirs in zip(left[1:], right[1:]):
+        either = ours ^ theirs
+        total.append(either ^ carry)
+        carry &= either
+        carry |= np.bitwise_and(ours, theirs, out=either)
+    return [*total, carry]
