@@ -11,14 +11,23 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.llm.arrays import GOLDEN, blob_matrix, find, from_blobs, matrix_blobs, mix, ranges, to_blobs
+from spendlake.llm.arrays import (
+    GOLDEN,
+    blob_matrix,
+    find,
+    from_blobs,
+    matrix_blobs,
+    mix,
+    ranges,
+    run_bounds,
+    to_blobs,
+)
 from spendlake.llm.clustering import unite
 from spendlake.llm.exchange import map_buckets, pack
 from spendlake.llm.frames import Columns, map_batches
@@ -29,7 +38,8 @@ MIN_BLOCK_BITS = 5
 CACHE_MEMBERS = 1 << 15
 TASK_MEMBERS = 1 << 20
 PENDING_PAIRS = 1 << 14
-BLIND_STEPS = 3
+SMALL_GROUP = 32
+OFFERED_ROWS = 1 << 13
 
 Block = tuple[int, np.uint64]
 """A lane of the fingerprint, and the mask of some of its bits."""
@@ -132,46 +142,55 @@ class _Cell:
 
     def __init__(self, prints: np.ndarray, payloads: np.ndarray, radius: int, judge: Judge):
         self.prints, self.payloads, self.radius, self.judge = prints, payloads, radius, judge
-        self.labels, self._rows = np.arange(len(prints)), np.arange(len(prints), dtype=np.int32)
+        self.labels = np.arange(len(prints))
         self._pending, self._n_pending = [], 0
-        self._key_bits = len(prints).bit_length() + 2
-        self._pivots = np.empty(1 << self._key_bits, np.int32)
 
     def connect(self, lead: Block, seconds: list[Block]) -> np.ndarray:
         """The label of each member, once all that agree on the lead and on a second block have met."""
-        lanes = self.prints.T.copy()
-        salts = mix(lanes[lead[0]] & lead[1])
+        lanes, rows = self.prints.T.copy(), np.arange(len(self.prints), dtype=np.uint64)
+        salts, row_mask = mix(lanes[lead[0]] & lead[1]), np.uint64((1 << len(rows).bit_length()) - 1)
         for lane, mask in seconds:
+            # Each key carries its row in its lowest bits, because sorting values is far faster than sorting places.
             keys = lanes[lane] & mask
             keys += salts
+            keys ^= keys >> 32
             keys *= GOLDEN
-            keys >>= 64 - self._key_bits
-            self._meet(keys.view(np.int64))
+            keys &= ~row_mask
+            keys |= rows
+            keys.sort()
+            self._meet((keys & row_mask).view(np.int64), np.flatnonzero(keys[1:] ^ keys[:-1] <= row_mask))
         self._settle()
         return self.labels
 
-    def _meet(self, keys: np.ndarray) -> None:
-        """Offer all pairs of equal keys, unless they are known to be in one group.
-
-        Each step offers the last member of every key to the others, which settles most keys at once. A key that
-        lasts is done when all belong to that member's group. Strangers move to the end, so that a family of near
-        copies takes few steps too.
+    def _meet(self, rows: np.ndarray, followed: np.ndarray) -> None:
+        """Offer the pairs of equal keys, given the rows by key and the places that are ``followed`` by their key."""
+        bounds = run_bounds(followed - np.arange(len(followed)))
+        n_followers = np.diff(bounds)
+        is_large = n_followers >= SMALL_GROUP
+        counts = np.maximum(np.repeat(bounds[1:] * ~is_large, n_followers) - np.arange(len(followed)), 0)
+        for first in range(0, len(followed), OFFERED_ROWS):
+            places, n_partners = followed[first : first + OFFERED_ROWS], counts[first : first + OFFERED_ROWS]
+            self._offer(np.repeat(rows[places], n_partners), rows[ranges(places + 1, n_partners)])
+        if is_large.any():
+            sizes = n_followers[is_large] + 1
+            self._meet_crowds(rows[ranges(followed[bounds[:-1][is_large]], sizes)], sizes)
+
+    def _meet_crowds(self, rows: np.ndarray, sizes: np.ndarray) -> None:
+        """Offer all pairs within large runs of rows, unless they are known to be in one group.
+
+        Each step offers the last member of every run to the others. A run is done when all belong to that member's
+        group. Strangers move to the end, so that a family of near copies takes few steps.
         """
-        rows = self._rows
-        for step in count():
-            self._pivots[keys] = rows
-            pivots = self._pivots[keys]
-            if not len(others := np.flatnonzero(pivots != rows)):
-                return
-            rows, keys, pivots = rows[others], keys[others], pivots[others]
-            if step < BLIND_STEPS:
-                self._offer(rows, pivots)
-                continue
-            apart = self.labels[rows] != self.labels[pivots]
-            self._offer(rows[apart], pivots[apart])
-            self._pivots[keys[apart]] = -1
-            going = np.append(np.flatnonzero(~apart & (self._pivots[keys] < 0)), np.flatnonzero(apart))
-            rows, keys = rows[going], keys[going]
+        runs, lasts = np.repeat(np.arange(len(sizes)), sizes), np.empty_like(sizes)
+        while len(rows):
+            lasts[runs] = rows
+            others = np.flatnonzero(lasts[runs] != rows)
+            rows, runs = rows[others], runs[others]
+            apart = self.labels[rows] != self.labels[lasts[runs]]
+            self._offer(rows[apart], lasts[runs[apart]])
+            lasts[runs[apart]] = -1
+            going = np.append(np.flatnonzero(~apart & (lasts[runs] < 0)), np.flatnonzero(apart))
+            rows, runs = rows[going], runs[going]
 
     def _offer(self, left: np.ndarray, right: np.ndarray) -> None:
         differences = self.prints.take(left, axis=0)
