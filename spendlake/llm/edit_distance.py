@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from itertools import count
+from collections.abc import Sequence
+from itertools import accumulate, count
 
 import numpy as np
 
@@ -11,6 +12,12 @@ SHORT_LENGTH = 32
 ANCHOR_WORDS = 2
 LONG_LENGTH = 1024
 CHECK_EVERY = 16
+BANDED_LENGTH = 4096
+BANDED_PAIRS = 64
+COUNTER_BITS = BANDED_LENGTH.bit_length()
+
+Question = tuple[str, str, int]
+"""Two strings, and the most edits by which they may differ."""
 
 
 def within_distance(left: str, right: str, limit: int) -> bool:
@@ -27,6 +34,23 @@ def within_distance(left: str, right: str, limit: int) -> bool:
     return edit_distance(left, right, limit) <= limit
 
 
+def within_distances(questions: Sequence[Question]) -> np.ndarray:
+    """``within_distance`` for many pairs. Those that no quick alignment settles are computed side by side."""
+    answers, undecided = np.zeros(len(questions), bool), []
+    for number, (left, right, limit) in enumerate(questions):
+        if max(len(left), len(right)) > BANDED_LENGTH or abs(len(left) - len(right)) > limit:
+            answers[number] = within_distance(left, right, limit)
+        elif upper_bound(left, right) <= limit:
+            answers[number] = True
+        else:
+            undecided.append((number, (*sorted([left, right], key=len), limit)))
+    undecided.sort(key=lambda one: -len(one[1][0]))
+    for first in range(0, len(undecided), BANDED_PAIRS):
+        numbers, together = zip(*undecided[first : first + BANDED_PAIRS])
+        answers[list(numbers)] = _within_bands(together)
+    return answers
+
+
 def edit_distance(left: str, right: str, limit: int | None = None) -> int:
     """The exact distance, by Myers' bit-vector algorithm (1999) on integers of any width.
 
@@ -70,6 +94,45 @@ def short_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.count_nonzero(right, axis=1) + np.bitwise_count(rises) - np.bitwise_count(falls)
 
 
+def _within_bands(questions: Sequence[Question]) -> list[bool]:
+    """Hyyrö's banded form (2003) of the bit-vector algorithm, with the bands of all pairs in one integer.
+
+    An alignment within the limit stays on ``limit + 1`` diagonals, a bit each. A spare bit ends each band and stops
+    its carries. The first string of a pair is the shorter, and the pairs come in descending order of its length.
+    """
+    goals = [(limit + len(longer) - len(shorter)) // 2 for shorter, longer, limit in questions]
+    widths = [max(limit + 1, goal + COUNTER_BITS) // 8 * 8 + 8 for (*_, limit), goal in zip(questions, goals)]
+    bands = list(zip(questions, goals, widths, accumulate(widths, initial=0)))
+    table = np.zeros((len(questions[0][0]), sum(widths) // 8), np.uint8)
+    inside = falls = diagonals = free_steps = done = 0
+    for (shorter, longer, _), goal, width, base in bands:
+        above = goal - len(longer) + len(shorter)
+        padded = np.full(above + len(longer) + width, -1, np.int32)
+        padded[above : above + len(longer)] = _code_points(longer)
+        equal = np.ndarray((len(shorter), width), np.int32, padded, strides=(4, 4)) == _code_points(shorter)[:, None]
+        table[: len(shorter), base // 8 : (base + width) // 8] = np.packbits(equal, axis=1, bitorder="little")
+        inside |= (1 << width - 1) - 1 << base
+        falls |= (1 << above) - 1 << base
+        diagonals |= 1 << base + goal
+
+    rises, answers = inside ^ falls, []
+    for (shorter, longer, limit), goal, width, base in reversed(bands):
+        for column in table[done : len(shorter), : (base + width) // 8]:
+            matches = int.from_bytes(column.tobytes(), "little")
+            level = (((matches & rises) + rises ^ rises) | matches | falls) & inside
+            grown, below = falls | inside ^ (level | rises), level >> 1 & inside
+            rises, falls = rises & level | inside ^ (below | grown), below & grown
+            free_steps += level & diagonals
+        answers.append(len(longer) - (free_steps >> base + goal) <= limit)
+        done = len(shorter)
+        inside, rises, falls, free_steps = (bits & (1 << base) - 1 for bits in (inside, rises, falls, free_steps))
+    return answers[::-1]
+
+
+def _code_points(line: str) -> np.ndarray:
+    return np.frombuffer(line.encode("utf-32-le"), np.int32)
+
+
 def _differing_parts(left: str, right: str) -> tuple[str, str]:
     """Both strings without their common start and their common end."""
     for _ in range(2):

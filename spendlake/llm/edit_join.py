@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlake.llm.arrays import bounds_of, mix, owners_of, ranges, run_bounds
+from spendlake.llm.arrays import bounds_of, mix, owners_of, ranges, run_bounds, slices
 from spendlake.llm.clustering import components, unite
-from spendlake.llm.edit_distance import upper_bound, within_distance
+from spendlake.llm.edit_distance import upper_bound, within_distances
 from spendlake.llm.frames import spread
 from spendlake.runtime import materialize
 
@@ -31,6 +31,7 @@ N_SYMBOLS = 64
 LANES = 1 << 13
 HELD_PAIRS = 1 << 18
 LONG_LINE = 1 << 12
+JUDGED_CHARACTERS = 1 << 16
 
 
 def similar_components(lines: DataFrame, percent: int, tile_characters: int) -> DataFrame:
@@ -51,6 +52,16 @@ def similar_components(lines: DataFrame, percent: int, tile_characters: int) ->
     return components(met.applyInArrow(lambda members: _forest(members, percent), "a long, b long"))
 
 
+def judge_pairs(texts: list[str], pairs: np.ndarray, labels: np.ndarray, percent: int) -> None:
+    """Unite the labels of the similar pairs, a batch at a time. Pairs that earlier batches connect are skipped."""
+    sizes = np.array([len(one) for one in texts])[pairs].max(axis=0)
+    limited = np.vstack([pairs, sizes * (100 - percent) // 100])
+    for batch in slices(sizes, JUDGED_CHARACTERS):
+        apart = limited[:, batch][:, np.not_equal(*labels[pairs[:, batch]])]
+        similar = within_distances([(texts[ours], texts[theirs], limit) for ours, theirs, limit in apart.T.tolist()])
+        unite(labels, *apart[:2, similar])
+
+
 def link_pairs(texts: list[str], pairs: np.ndarray, labels: np.ndarray, percent: int) -> None:
     """Unite the labels of the similar ones among many pairs of lines, most of which a shared bound can clear."""
     lines = _Lines(texts, percent)
@@ -78,7 +89,7 @@ class _Lines:
     """Lines in order of length. A pair is (longer, shorter), and may differ by the longer's ``limits``."""
 
     def __init__(self, texts: list[str], percent: int):
-        self.texts, self.sizes = texts, np.array([len(one) for one in texts])
+        self.texts, self.percent, self.sizes = texts, percent, np.array([len(one) for one in texts])
         self.limits = self.sizes * (100 - percent) // 100
         codes = np.frombuffer(("\n" * (GRAM - 1)).join(["", *texts, ""]).encode("utf-32-le"), np.uint32)
         self.bounds = bounds_of(self.sizes + GRAM - 1)
@@ -129,10 +140,7 @@ class _Lines:
         pairs = pairs[:, labels[pairs[0]] != labels[pairs[1]]]
         magnitudes = np.log2(CHUNK + self.limits[pairs[0]]).astype(int)
         for magnitude in np.unique(magnitudes):
-            for ours, theirs in self._plausible(pairs[:, magnitudes == magnitude]).T.tolist():
-                if labels[ours] != labels[theirs]:
-                    if within_distance(self.texts[ours], self.texts[theirs], int(self.limits[ours])):
-                        unite(labels, ours, theirs)
+            judge_pairs(self.texts, self._plausible(pairs[:, magnitudes == magnitude]), labels, self.percent)
 
     def _gram_counts(self, first: int, end: int, width: int) -> np.ndarray:
         """A row for each line. Common grams have columns of their own; the others share, which only adds matches."""

@@ -33,8 +33,8 @@ from spendlake.llm.arrays import (
     to_blobs,
 )
 from spendlake.llm.clustering import components, link_neighbourhoods
-from spendlake.llm.edit_distance import SHORT_LENGTH, short_distances, within_distance
-from spendlake.llm.edit_join import link_pairs, similar_components
+from spendlake.llm.edit_distance import SHORT_LENGTH, short_distances
+from spendlake.llm.edit_join import judge_pairs, link_pairs, similar_components
 from spendlake.llm.frames import DOCUMENT, Columns, attach, identified, map_texts, settled, text, with_value
 from spendlake.llm.hamming_join import LANES, TASK_MEMBERS, Blocks, near_edges
 from spendlake.llm.simhash import row_fingerprints
@@ -269,18 +269,8 @@ def _link_similar(percent: int, members: pa.Table, labels: np.ndarray) -> None:
     distances = sum(np.bitwise_count(lane ^ lane[:, None]).astype(np.uint16) for lane in lanes)
     pairs = np.stack(np.nonzero(np.tril(distances <= LONG_RADIUS, -1)))
     pairs = pairs[:, np.argsort(pairs[0] * (LONG_RADIUS + 1) + distances[tuple(pairs)])]
-
-    def one_by_one(some: np.ndarray) -> None:
-        for later, earlier in some.T.tolist():
-            low, high = sorted([labels[earlier], labels[later]])
-            limit = max(len(lines[earlier]), len(lines[later])) * (100 - percent) // 100
-            if low != high and within_distance(lines[earlier], lines[later], limit):
-                labels[labels == high] = low
-
     is_nearest = starts_run(pairs[0])
-    one_by_one(pairs[:, is_nearest])
+    judge_pairs(lines, pairs[:, is_nearest], labels, percent)
     left = pairs[:, ~is_nearest & (labels[pairs[0]] != labels[pairs[1]])]
-    if left.shape[1] <= FEW_PAIRS:
-        one_by_one(left)
-    else:
-        link_pairs(lines, left, labels, percent)
+    link = judge_pairs if left.shape[1] <= FEW_PAIRS else link_pairs
+    link(lines, left, labels, percent)
