@@ -182,15 +182,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(action: Callable, *positionals: str, has_period: bool = False) -> argparse.ArgumentParser:
         added = commands.add_parser(action.__name__.replace("_", "-"), help=action.__doc__, description=action.__doc__)
-        added.set_defaults(action=action, multiline=False)
+        added.set_defaults(action=action)
         for name in positionals:
             added.add_argument(name)
         if has_period:
             added.add_argument("--period", type=Period.parse, default=STUDY_PERIOD, help="FIRST-LAST year")
         if action in (load, account, run_all, ingest):
             _add_layout_options(added)
-        if action in (load, account, run_all):
-            added.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
         added.add_argument("--output", help="write the whole result to this new Parquet folder instead of printing")
         return added
 
@@ -254,6 +252,7 @@ def _add_layout_options(parser: argparse.ArgumentParser) -> None:
     both = "of the expense files and, unless a second is given, of the tender files"
     parser.add_argument("--encoding", action="append", choices=ENCODINGS, help=f"the encoding {both}")
     parser.add_argument("--separator", action="append", help=f"the field separator {both}")
+    parser.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
     parser.add_argument(
         "--heading", action="append", default=[], type=_heading, metavar="FIELD=HEADING", help="another name of a field"
     )

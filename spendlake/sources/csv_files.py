@@ -21,7 +21,7 @@ from spendlake.sources.headers import (
     readable_rows,
 )
 from spendlake.sources.line_archive import source_file_name
-from spendlake.sources.multiline import read_records
+from spendlake.sources.multiline import assemble_records
 
 BAD_HEADER = "bad_header"
 BAD_ENCODING = "bad_encoding"
@@ -60,13 +60,11 @@ class CsvScan:
 
 def scan_csv(spark: SparkSession, path: str, layout: Layout) -> CsvScan:
     """Scan a file, a glob pattern or a folder with all its subfolders."""
-    if layout.dialect.multiline:
-        return scan_records(read_records(spark, path, layout.dialect), layout)
     return scan_lines(read_lines(spark.read, path, layout), layout)
 
 
 def scan_records(records: DataFrame, layout: Layout) -> CsvScan:
-    """Scan the output of ``read_records``. The record on a file's first line is its header."""
+    """Scan the output of ``assemble_records``. The record on a file's first line is its header."""
     is_first, is_filled = F.col("line_number") == 1, ~is_blank_line(F.col("raw"))
     records = records.withColumn("raw", _without_carriage_return(F.col("raw")))
     is_record = ~is_first & (is_filled | ~F.col("is_closed"))
@@ -83,7 +81,8 @@ def scan_records(records: DataFrame, layout: Layout) -> CsvScan:
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str, layout: Layout) -> DataFrame:
     """Each ``line`` without its LF or CRLF, with its file's ``uri`` and the ``offset`` of its split.
 
-    The line reader itself drops a byte-order mark at the start of a file.
+    The line reader itself drops a byte-order mark at the start of a file. A ``multiline`` dialect keeps each CR,
+    which may belong to a quoted value.
     """
     text = reader.schema("value string").text(path, lineSep="\n", recursiveFileLookup=True)
     line = F.col("value")
@@ -92,7 +91,7 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str, layout: La
     return text.select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("offset"),
-        _without_carriage_return(line).alias("line"),
+        (line if layout.dialect.multiline else _without_carriage_return(line)).alias("line"),
     )
 
 
@@ -103,7 +102,7 @@ def scan_lines(lines: DataFrame, layout: Layout) -> CsvScan:
     The copies further down, which are records like any other, were counted with the headers and are put back.
     """
     if layout.dialect.multiline:
-        raise ValueError("records with line breaks cannot be read line by line")
+        return scan_records(assemble_records(lines, layout.dialect), layout)
     findings = F.array(_header_bytes(), F.count_if(F.col("n_copies").isNull()))
     headers, (n_bytes, n_uncounted) = materialize_observing(_headers(lines, layout), "headers", findings)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlake.errors import IntegrityError
@@ -27,14 +27,15 @@ _SPLIT = ["uri", "offset"]
 _RECORD = ["uri", "record"]
 
 
-def read_records(spark: SparkSession, path: str, dialect: Dialect, max_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+def assemble_records(lines: DataFrame, dialect: Dialect, max_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """Each record's ``raw`` text without its last LF, with its file's ``uri`` and the ``line_number`` it starts on.
 
+    ``lines`` has every ``line`` with its file's ``uri`` and the ``offset`` of its split, in the order of reading.
     A quote that is never closed, or not within ``max_bytes``, makes no record. The lines that it spans are
     returned one by one with ``is_closed`` false, so that they can be set aside and nothing is cut or lost.
     """
     # Splits depend on the cores that are alive, so the files are read once and the numbered lines are stored.
-    lines = _placed(materialize(_counted_lines(spark, path, dialect), "lines"))
+    lines = _placed(materialize(_counted_lines(lines, dialect), "lines"))
     is_whole = ~F.col("toggles") & (F.col("n_before") % 2 == 0)
     broken = lines.where(~is_whole).withColumn("record", F.shiftright("n_before", 1))
     is_sound = (F.count_if("toggles") == 2) & (F.sum(F.col("n_bytes") + LINE_BYTES) <= max_bytes)
@@ -53,16 +54,8 @@ def read_records(spark: SparkSession, path: str, dialect: Dialect, max_bytes: in
     return stack([*records, one_by_one(joined, True)])
 
 
-def _counted_lines(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
+def _counted_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """Each ``line``, whether it ``toggles`` the state, and how many lines and toggling lines its task read before."""
-    line = F.col("value")
-    if dialect.encoding != "UTF-8":
-        line = F.decode(line.cast("binary"), dialect.encoding)
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        line.alias("line"),
-    )
     # Each of these ids is a counter of its own, which only moves on the rows that reach its branch.
     arrival, n_toggling, n_others = (F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) for _ in range(3))
     described = {"toggles": _toggles(F.col("line"), dialect), "n_bytes": F.octet_length("line"), "arrival": arrival}

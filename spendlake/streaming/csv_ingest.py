@@ -19,7 +19,8 @@ from spendlake.streaming.job import StreamJob, is_due
 class CsvIngest(StreamJob):
     """Appends the records of each expense file in ``inbox`` to ``staging`` (by year) or ``rejects``.
 
-    Files must appear whole, and each is loaded exactly once.
+    Files must appear whole, and each is loaded exactly once. With a ``multiline`` dialect their quoted fields may
+    hold line breaks, and large files are still read in splits.
     """
 
     def __init__(

@@ -5,12 +5,16 @@ import io
 from random import Random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from spendlake import cli
 from spendlake.layouts import EXPENSES, TENDERS, Dialect, Field, Layout
+from spendlake.plans.drills import PlannedStop
 from spendlake.plans.warehouse import Warehouse
 from spendlake.sources import multiline
-from spendlake.sources.csv_files import scan_csv, scan_records
+from spendlake.sources.csv_files import read_lines, scan_csv, scan_records
+from spendlake.sources.stored_table import StoredTable
+from spendlake.streaming.csv_ingest import CsvIngest
 from tests.support import assert_rows, csv_line, final_plan, write_csv
 
 LAYOUT = Layout("notes", (Field("a"), Field("b"), Field("c")), Dialect(multiline=True))
@@ -58,7 +62,8 @@ def test_only_the_lines_of_broken_records_are_shuffled(spark, tmp_path):
 def test_stray_and_unclosed_quotes_lose_no_line(spark, tmp_path):
     lines = ["a;b;c", '1;3/4" pipe;x', '2;"too', "long" * 100, '";x', '3;"fits', '";x', '4;"never closed', "", "5;y;z"]
     (tmp_path / "a.csv").write_text("\n".join(lines))
-    records = scan_records(multiline.read_records(spark, str(tmp_path), LAYOUT.dialect, 300), LAYOUT).records
+    assembled = multiline.assemble_records(read_lines(spark.read, str(tmp_path), LAYOUT), LAYOUT.dialect, 300)
+    records = scan_records(assembled, LAYOUT).records
     set_aside = [(number, lines[number - 1], "open_quote") for number in (3, 4, 5, 8, 9, 10)]
     expected = [(2, lines[1], None), (6, '3;"fits\n";x', None), *set_aside]
     assert_rows(records.select("line_number", "raw", "problem"), expected)
@@ -69,3 +74,24 @@ def test_a_load_keeps_records_with_line_breaks(spark, tmp_path):
     write_csv(tmp_path / "licitacoes" / "a.csv", TENDERS, [csv_line(TENDERS)])
     cli.main(["load", *(str(tmp_path / name) for name in ("despesas", "licitacoes", "tables")), "--multiline"])
     assert_rows(Warehouse(spark, str(tmp_path / "tables")).scan()["empenho"].select("historico"), [("first; second",)])
+
+
+def test_a_stream_keeps_records_whole_across_splits_and_a_stop(spark, configure, monkeypatch, tmp_path):
+    def stop_at_rejects(table: StoredTable, *arguments) -> int:
+        if table.path.endswith("rejects"):
+            raise PlannedStop
+        return append(table, *arguments)
+
+    configure({"spark.sql.files.maxPartitionBytes": "1009"})
+    texts = [f"{number};\r\n" + "more\n" * (17 * number) + "end" for number in range(20)]
+    lines = [csv_line(EXPENSES, historico=f'"{text}"') for text in texts]
+    write_csv(tmp_path / "inbox" / "a.csv", EXPENSES, [*lines, '1;"never closed'])
+    folders, append = [str(tmp_path / name) for name in ("inbox", "tables")], StoredTable.append
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="PlannedStop"):
+        patch.setattr(StoredTable, "append", stop_at_rejects)
+        cli.main(["ingest", *folders, "--multiline"])
+
+    job = CsvIngest(spark, *folders, layout=EXPENSES.with_dialect(multiline=True))
+    job.catch_up()
+    assert_rows(job.staging.read().select("historico"), [(" ".join(text.split()),) for text in texts])
+    assert_rows(job.rejects.read().select("source_file", "reason"), [("a.csv", "open_quote")])
