@@ -21,6 +21,11 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def absolute(self) -> str:
+        """The path with its file system and from the root, which means the same in any working directory."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def count(self, pattern: str) -> int:
         """The number of entries that match a glob pattern."""
         return len(self._fs.globStatus(self._child(pattern)) or ())

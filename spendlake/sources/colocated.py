@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.errors import TargetError
-from spendlake.filesystem import Journal
+from spendlake.filesystem import Folder, Journal
 from spendlake.functions.keys import null_free
 from spendlake.functions.quoting import sql_columns, sql_name, sql_text
 from spendlake.operators.joins import lookup
@@ -65,7 +65,7 @@ class ColocatedPair:
 
             def write(side: str) -> None:
                 writer = sides[side].repartition(n_buckets, *by).write.bucketBy(n_buckets, *by).sortBy(*by)
-                writer.saveAsTable(f"default.{version}_{side}", "parquet", path=f"{self.path}/{version}/{side}")
+                writer.saveAsTable(f"default.{version}_{side}", "parquet", path=self._location(version, side))
 
             in_parallel(self.spark, write, sides)
         columns = {side: sql_columns(rows.schema) for side, rows in sides.items()}
@@ -84,13 +84,16 @@ class ColocatedPair:
     def _side(self, layout: dict, side: str) -> DataFrame:
         """Spark knows buckets only from the catalog, so the files are declared there if they are not yet."""
         name, by = f"default.{layout['name']}_{side}", ", ".join(map(sql_name, layout["by"]))
-        location = sql_text(f"{self.path}/{layout['name']}/{side}")
+        location = sql_text(self._location(layout["name"], side))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({layout['columns'][side]}) USING parquet "
             f"CLUSTERED BY ({by}) SORTED BY ({by}) INTO {layout['n_buckets']} BUCKETS LOCATION {location}"
         )
         return self.spark.table(name)
 
+    def _location(self, version: str, side: str) -> str:
+        return Folder(self.spark, f"{self.path}/{version}/{side}").absolute
+
     @property
     def _versions(self) -> Journal:
         return Journal(self.spark, f"{self.path}/_versions")
