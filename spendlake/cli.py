@@ -19,7 +19,7 @@ from spendlake.metrics.recorder import MetricsRecorder
 from spendlake.metrics.reports import stage_report
 from spendlake.metrics.resources import ResourceRecorder
 from spendlake.model import STUDY_PERIOD, Period
-from spendlake.normalize import column_matching, links
+from spendlake.normalize import column_matching
 from spendlake.operators.digest_tree import differences_by_digests
 from spendlake.plans import end_to_end, migration, republication, screening, summaries
 from spendlake.plans.database_load import load_database
@@ -94,8 +94,8 @@ def publish(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def colocate(spark: SparkSession, args: Arguments) -> None:
-    """Copy commitments and tenders into the same buckets, where they join without a shuffle."""
-    links.colocate_tenders(Warehouse(spark, args.source).scan(), args.target)
+    """Copy commitments and tenders into the same buckets, where they join without a shuffle. Later loads renew it."""
+    Warehouse(spark, args.source).colocate(args.target)
 
 
 def change_keys(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -1,5 +1,6 @@
 """Catalog tables, co-located tables and a change of keys. All records are made up for the tests."""
 
+import os
 import uuid
 from decimal import Decimal
 
@@ -80,6 +81,16 @@ def test_a_year_can_vanish_and_a_foreign_table_is_left_alone(spark, database, tm
     assert (first_version.count(), catalog.table("theirs").count()) == (2, 3)
 
 
+def test_tables_under_relative_paths_keep_their_rows_in_the_catalog(spark, database, tmp_path):
+    folder, schema = os.path.relpath(tmp_path), StructType.fromDDL("n int, ano int")
+    catalog = Catalog(spark, database).create(f"{folder}/database")
+    for name, partition_by in (("flat", None), ("by_year", "ano")):
+        table = StoredTable(spark, f"{folder}/{name}", schema, partition_by)
+        table.replace(frame(spark, schema, [(1, 2023)]))
+        catalog.publish(name, table, ["n"])
+        assert_rows(catalog.table(name), [(1, 2023)])
+
+
 def test_a_change_of_keys_survives_a_stop_and_reaches_the_catalog(spark, warehouse, expenses, database, monkeypatch):
     def stop_at_actions(table: StoredTable, *arguments) -> int:
         if table.path.endswith("acao"):
@@ -123,6 +134,23 @@ def test_colocated_tables_join_without_an_exchange_in_even_buckets(spark, tmp_pa
     assert len(sizes) == 15 and max(sizes) < 2 * 2000
 
 
+def test_colocated_facts_follow_a_reload_even_after_a_stop(spark, warehouse, monkeypatch, tmp_path):
+    def stop(*_) -> None:
+        raise PlannedStop
+
+    folder = tmp_path / "joined facts"
+    cli.main(["colocate", warehouse.path, os.path.relpath(folder)])
+    pair = ColocatedPair(spark, str(folder))
+    with monkeypatch.context() as patch, pytest.raises(PlannedStop):
+        patch.setattr(ColocatedPair, "store", stop)
+        load_commitment_years(warehouse, frame(spark, SCHEMAS["despesas"], [record(7), record(8, ano=2025)]))
+    assert_rows(pair.joined([]).select("ano"), [(2023,), (2023,), (2024,), (2024,)])
+    for _ in range(2):
+        warehouse.colocate(str(folder))
+    assert_rows(pair.joined([]).select("ano"), [(2023,), (2023,), (2024,), (2025,)])
+    assert len(list(folder.glob("colocated_*"))) == 2 and "Exchange" not in final_plan(pair.joined(["modalidade"]))
+
+
 def test_an_absent_pair_is_refused_and_an_empty_one_joins(spark, tmp_path):
     pair, nothing = ColocatedPair(spark, str(tmp_path)), spark.range(0).selectExpr("id", "id AS key")
     with pytest.raises(TargetError):
