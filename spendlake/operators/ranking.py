@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlake.runtime import materialize_observing
+
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def top_rows(df: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """Keep the first ``count`` rows of each key, numbered from 1 in ``position``.
@@ -21,3 +25,17 @@ def top_rows(df: DataFrame, key: Sequence[str], order: Sequence[Column | str], c
 def keep_greatest(df: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Keep one whole row per key: the greatest by the columns ``by`` in turn, null being lowest."""
     return top_rows(df, key, [F.desc_nulls_last(name) for name in by], 1).drop("position")
+
+
+def keep_greatest_of_few(df: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """``keep_greatest`` for a stored table of wide rows in which few keys repeat. The table is read three times.
+
+    Hashes of the keys are counted first. If the repeated ones fit a broadcast, only their rows are shuffled.
+    """
+    hashed = F.xxhash64(*key)
+    repeated = df.groupBy(hashed.alias("_repeated")).count().where(F.col("count") > 1).drop("count")
+    repeated, n_repeated = materialize_observing(repeated, "repeated", F.count("*"))
+    if n_repeated > MAX_BROADCAST_KEYS:
+        return keep_greatest(df, key, by)
+    single, rivals = (df.join(F.broadcast(repeated), hashed == F.col("_repeated"), how) for how in ("anti", "semi"))
+    return single.unionByName(keep_greatest(rivals, key, by))

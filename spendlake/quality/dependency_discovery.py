@@ -1,23 +1,25 @@
 """Finding the minimal approximate dependencies between columns, level by level through the lattice of left sides.
 
-A rule is tried only if no subset of its left side determines the same column (Huhtala et al., "TANE", 1999). Even
+A rule counts only if no subset of its left side determines the same column (Huhtala et al., "TANE", 1999). Even
 so a level has thousands of rules, and a shuffle for each would be far too much. But records that agree on a left
-side agree on each of its columns. So records are shuffled once per such *anchor* column into blocks of bounded size,
-and a task measures on its block all the rules of that anchor.
+side agree on each of its columns. So records are packed into short codes and shuffled once per such *anchor* column
+into blocks of bounded size, and a task measures on its block all the rules of that anchor, for several levels at once.
 
 An anchor value with too many records is cut over several blocks. Cutting a group can only hide deviations, so
 those blocks still refute most rules. For the few that survive, the cut values are counted exactly by aggregates.
+An anchor whose left sides have fewer values than a block has records needs no shuffle: any blocks serve as its cuts.
 """
 
+import math
 import sys
 from collections import defaultdict
-from collections.abc import Sequence
-from itertools import combinations
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlake.operators.joins import lookup
@@ -28,6 +30,8 @@ from spendlake.runtime import materialize, materialize_observing
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DIGEST_BYTES = 16
+NUMBERED_VALUES = 100_000
+LEVELS_PER_SHUFFLE = 3
 _FIGURES = ["n_records", "n_groups", "n_deviating"]
 
 Rule = tuple[tuple[int, ...], int]
@@ -45,27 +49,37 @@ def discover_dependencies(
     Only lists of rules are collected.
     """
     names = [*determinants, *(name for name in records.columns if name not in determinants)]
-    values = F.array(*[_compact(F.col(name)) for name in names]).alias("values")
-    coded = records.select(values, F.monotonically_increasing_id().alias("row"))
-    coded, n_rows = materialize_observing(coded, "coded", F.count("*"))
-    anchored = coded.select("*", F.posexplode(F.slice("values", 1, len(determinants))).alias("anchor", "value"))
-    anchored = anchored.where(F.col("value").isNotNull())
+    packed, widths, n_rows = _packed(records, names)
+    values = F.array(*[_value(F.lit(number), widths) for number in range(len(determinants))])
+    anchored = packed.select("*", F.posexplode(values).alias("anchor", "value")).where(F.col("value").isNotNull())
     sizes = materialize(anchored.groupBy("anchor", "value").count(), "anchor-sizes")
-    variety = dict(sizes.groupBy("anchor").count().collect())
-    seated = _in_blocks(anchored, sizes, n_rows, block_rows)
+    cut_rows = F.sum(F.when(F.col("count") > block_rows, F.col("count")).otherwise(0))
+    variety, n_cut = [0] * len(determinants), [0] * len(determinants)
+    for anchor, *counts in sizes.groupBy("anchor").agg(F.count("*"), cut_rows).collect():
+        variety[anchor], n_cut[anchor] = counts
+
+    def anchor_of(left: tuple[int, ...]) -> int:
+        return min(left, key=lambda column: (n_cut[column] if 2 * n_cut[column] < n_rows else n_rows, -variety[column]))
 
     holds = (F.col("n_records") > 0) & (100 * F.col("n_deviating") <= percent * F.col("n_records"))
     held, levels = set(), []
-    for size in range(1, max_left + 1):
-        rules = _candidates(len(determinants), len(names), size, held)
-        anchors = [max(left, key=lambda column: variety.get(column, 0)) for left, _ in rules]
-        listed = _listed(records, rules, anchors, names)
-        by_blocks = materialize(_measure_blocks(seated, rules, anchors), "block-figures")
+    for first in range(1, max_left + 1, LEVELS_PER_SHUFFLE):
+        together = range(first, min(first + LEVELS_PER_SHUFFLE, max_left + 1))
+        rules = [rule for size in together for rule in _candidates(len(determinants), len(names), size, held)]
+        numbers = {rule: number for number, rule in enumerate(rules)}
+        anchors = [anchor_of(left) for left, _ in rules]
+        moved = {anchor_of(left) for left, _ in rules if math.prod(variety[column] for column in left) > block_rows}
+        seated = _in_blocks(anchored, sizes, n_rows, block_rows, moved)
+        by_blocks = materialize(_measure_blocks(packed, seated, moved, widths, rules, anchors, block_rows), "figures")
         unrefuted = _totals(by_blocks).where(holds).select("rule")
-        survivors = materialize(listed.join(unrefuted, "rule"), "survivors")
-        exact = _totals(by_blocks.where("NOT is_cut").drop("is_cut").union(_measure_cut(seated, survivors)))
-        levels.append(materialize(exact.join(F.broadcast(survivors), "rule").where(holds), "dependencies"))
-        held |= {rules[row.rule] for row in levels[-1].select("rule").collect()}
+        for size in together:
+            minimal = [numbers[rule] for rule in _candidates(len(determinants), len(names), size, held)]
+            listed = _listed(records, minimal, rules, anchors, names)
+            survivors = materialize(listed.join(unrefuted, "rule"), "survivors")
+            by_values = _measure_cut(seated, survivors, widths)
+            exact = _totals(by_blocks.where("NOT is_cut").drop("is_cut").union(by_values))
+            levels.append(materialize(exact.join(F.broadcast(survivors), "rule").where(holds), "dependencies"))
+            held |= {rules[row.rule] for row in levels[-1].select("rule").collect()}
     return stack(levels).select("dependency", *_FIGURES)
 
 
@@ -75,15 +89,66 @@ def _compact(value: Column) -> Column:
     return F.when(F.octet_length(spelled) < DIGEST_BYTES, spelled).otherwise(digest)
 
 
-def _in_blocks(anchored: DataFrame, sizes: DataFrame, n_rows: int, block_rows: int) -> DataFrame:
-    """Give each record a ``block`` for each ``anchor``, and tell whether its value there ``is_cut``."""
+def _packed(records: DataFrame, names: list[str]) -> tuple[DataFrame, list[int], int]:
+    """Each numbered ``row`` as one ``record`` of codes, with the bytes of each code and the number of rows.
+
+    A column of up to about ``NUMBERED_VALUES`` values is coded by their numbers, any other by its compact values
+    and an end mark. Null is all zeros.
+    """
+    columns = [f"value_{number}" for number in range(len(names))]
+    compact = records.select(*[_compact(F.col(name)) for name in names]).toDF(*columns)
+    compact, n_rows = materialize_observing(compact, "compact", F.count("*"))
+    cells = compact.unpivot([], columns, "column", "value").dropna()
+    extents = cells.groupBy("column").agg(F.approx_count_distinct("value"), F.max(F.octet_length("value"))).collect()
+    widths = {column: longest + 1 for column, n_values, longest in extents if n_values > NUMBERED_VALUES}
+    codes = {column: F.concat(column, F.lit(b"\1")) for column in widths}
+
+    number = F.row_number().over(Window.partitionBy("column").orderBy("value"))
+    numbered = cells.where(~F.col("column").isin(list(widths))).distinct().withColumn("number", number)
+    numbered = materialize(numbered, "numbered")
+    for column, n_values in numbered.groupBy("column").count().collect():
+        widths[column], codes[column] = math.ceil(n_values.bit_length() / 8), F.col(f"code_of_{column}")
+        code = F.unhex(F.lpad(F.hex("number"), 2 * widths[column], "0"))
+        own = numbered.where(F.col("column") == column).select("value", code).toDF(column, f"code_of_{column}")
+        compact = compact.join(F.broadcast(own), column, "left")
+
+    def padded(column: str) -> Column:
+        return F.rpad(F.coalesce(codes.get(column, F.lit(None)), F.lit(b"")), widths.get(column, 1), F.lit(b"\0"))
+
+    packed = compact.select(F.concat(*map(padded, columns)), F.monotonically_increasing_id()).toDF("record", "row")
+    return materialize(packed, "packed"), [widths.get(column, 1) for column in columns], n_rows
+
+
+def _value(number: Column, widths: list[int]) -> Column:
+    """The code of one column of a ``record``, or null."""
+    start, width = F.lit(list(accumulate(widths, initial=1)))[number], F.lit(widths)[number]
+    code = F.substring("record", start, width)
+    return F.when(code != F.substring(F.lit(bytes(max(widths))), 1, width), code)
+
+
+def _unpacked(records: pa.ChunkedArray, widths: list[int]) -> np.ndarray:
+    """A row for each column, with its values numbered from 0 and null as -1."""
+    data = np.frombuffer(b"".join(records.to_numpy()), np.uint8).reshape(len(records), -1)
+    codes = np.empty((len(widths), len(records)), np.int32)
+    for own, part in zip(codes, np.split(data, list(accumulate(widths)), axis=1)):
+        values = pa.Array.from_buffers(pa.binary(part.shape[1]), len(part), [None, pa.py_buffer(part.tobytes())])
+        own[:] = np.where(part.any(axis=1), values.dictionary_encode().indices.to_numpy(), -1)
+    return codes
+
+
+def _in_blocks(anchored: DataFrame, sizes: DataFrame, n_rows: int, block_rows: int, moved: set[int]) -> DataFrame:
+    """Give each record a ``block`` for each ``anchor``, and tell whether its value there ``is_cut``.
+
+    All values of an anchor that is not ``moved`` are cut.
+    """
     large = sizes.where(F.col("count") > block_rows)
     large = materialize(large.select("anchor", "value", F.ceil(F.col("count") / block_rows).alias("n_pieces")), "large")
     is_cut, piece = F.col("n_pieces").isNotNull(), F.pmod(F.xxhash64("row"), F.col("n_pieces"))
     shared = F.pmod(F.xxhash64("value"), F.lit(n_rows // block_rows + 1))
     block = F.when(is_cut, F.xxhash64("value", piece)).otherwise(shared)
     seated = lookup(anchored, large, ["anchor", "value"])
-    return seated.select("anchor", is_cut.alias("is_cut"), block.alias("block"), "values")
+    is_cut |= ~F.col("anchor").isin(list(moved))
+    return seated.select("anchor", is_cut.alias("is_cut"), block.alias("block"), "record")
 
 
 def _candidates(n_determinants: int, n_columns: int, size: int, held: set[Rule]) -> list[Rule]:
@@ -96,10 +161,13 @@ def _candidates(n_determinants: int, n_columns: int, size: int, held: set[Rule])
     ]
 
 
-def _listed(records: DataFrame, rules: list[Rule], anchors: list[int], names: list[str]) -> DataFrame:
+def _listed(
+    records: DataFrame, chosen: list[int], rules: list[Rule], anchors: list[int], names: list[str]
+) -> DataFrame:
+    rules, anchors = ([every[number] for number in chosen] for every in (rules, anchors))
     written = [f"{'+'.join(names[number] for number in left)}>{names[right]}" for left, right in rules]
     columns = {
-        "rule": pa.array(range(len(rules)), pa.int64()),
+        "rule": pa.array(chosen, pa.int64()),
         "anchor": pa.array(anchors, pa.int32()),
         "left": pa.array([left for left, _ in rules], pa.list_(pa.int32())),
         "right": pa.array([right for _, right in rules], pa.int32()),
@@ -112,53 +180,105 @@ def _totals(figures: DataFrame, *by: str) -> DataFrame:
     return figures.groupBy("rule", *by).agg(*[F.sum(name).alias(name) for name in _FIGURES])
 
 
-def _measure_blocks(seated: DataFrame, rules: list[Rule], anchors: list[int]) -> DataFrame:
+def _measure_blocks(
+    packed: DataFrame,
+    seated: DataFrame,
+    moved: set[int],
+    widths: list[int],
+    rules: list[Rule],
+    anchors: list[int],
+    block_rows: int,
+) -> DataFrame:
     """The figures of each rule, summed over the whole blocks and over the cut ones."""
     agenda: dict = defaultdict(lambda: defaultdict(list))
     for number, ((left, right), anchor) in enumerate(zip(rules, anchors)):
         agenda[anchor][left].append((number, right))
 
-    def measure(block: pa.Table) -> pa.Table:
-        codes = block["values"].combine_chunks().flatten().dictionary_encode().indices.fill_null(-1)
-        codes = codes.to_numpy().reshape(len(block), -1).T.astype(np.int64, order="C")
+    def measure(block: pa.Table, own_anchors: set[int], is_cut: bool) -> pa.Table:
+        codes = _unpacked(block["record"], widths)
         figures = [
             (number, *_figures(codes[right], *groups))
-            for left, rights in agenda[block["anchor"][0].as_py()].items()
+            for anchor in own_anchors
+            for left, rights in agenda[anchor].items()
             for groups in [_groups(codes[list(left)])]
             for number, right in rights
         ]
-        columns = [*np.array(figures, np.int64).T, [block["is_cut"][0].as_py()] * len(figures)]
-        return pa.table(columns, names=["rule", *_FIGURES, "is_cut"])
+        return pa.table([*np.array(figures, np.int64).T, [is_cut] * len(figures)], names=["rule", *_FIGURES, "is_cut"])
+
+    def measure_moved(block: pa.Table) -> pa.Table:
+        return measure(block, {block["anchor"][0].as_py()}, block["is_cut"][0].as_py())
+
+    def measure_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _gathered(batches, block_rows):
+            yield from measure(block, agenda.keys() - moved, True).to_batches()
 
     key = ["anchor", "is_cut", "block"]
     # A stated partition count keeps blocks that are small in bytes from being merged into one task.
     n_partitions = int(seated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = seated.where(F.col("anchor").isin(list(agenda))).repartition(n_partitions, *key).groupBy(*key)
+    blocks = seated.where(F.col("anchor").isin(list(moved))).repartition(n_partitions, *key).groupBy(*key)
     schema = "rule long, n_records long, n_groups long, n_deviating long, is_cut boolean"
-    return _totals(blocks.applyInArrow(measure, schema), "is_cut")
+    figures = blocks.applyInArrow(measure_moved, schema)
+    if agenda.keys() - moved:
+        figures = figures.union(packed.select("record").mapInArrow(measure_in_place, schema))
+    return _totals(figures, "is_cut")
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """Join consecutive batches until they have ``n_rows``."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= n_rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _groups(left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The records that are alone with their left value, the others, and a number for the value of each of those."""
+    """A mask of the records that are alone with their left value, the others, and a number for each one's value."""
     rows = np.flatnonzero((left >= 0).all(axis=0))
-    groups = np.zeros(len(rows), np.int64)
+    groups, radix = np.zeros(len(rows), np.int64), left.shape[1]
     for codes in left:
-        _, groups, sizes = np.unique(groups << 32 | codes[rows], return_inverse=True, return_counts=True)
-    is_alone = sizes[groups] == 1
-    return rows[is_alone], rows[~is_alone], groups[~is_alone]
+        if int(groups.max(initial=0)) * radix >> 62:
+            groups = np.unique(groups, return_inverse=True)[1]
+        groups = groups * radix + codes[rows]
+    order = np.argsort(groups)
+    rows, first = rows[order], np.diff(groups[order], prepend=-1) != 0
+    is_alone, alone = first & np.roll(first, -1), np.zeros(radix, bool)
+    alone[rows[is_alone]] = True
+    return alone, rows[~is_alone], np.cumsum(first[~is_alone], dtype=np.int32) - 1
 
 
 def _figures(right: np.ndarray, alone: np.ndarray, others: np.ndarray, groups: np.ndarray) -> tuple[int, int, int]:
-    n_alone, pairs = np.count_nonzero(right[alone] >= 0), groups << 32 | right[others]
-    pairs, counts = np.unique(pairs[pairs >= 0], return_counts=True)
-    majorities = np.maximum.reduceat(counts, np.flatnonzero(np.diff(pairs >> 32, prepend=-1)))
-    return n_alone + counts.sum(), n_alone + len(majorities), counts.sum() - majorities.sum()
-
-
-def _measure_cut(seated: DataFrame, rules: DataFrame) -> DataFrame:
+    """The figures of one rule. Pairs of left and right values are tabulated if they are few, and otherwise sorted."""
+    n_alone, values = np.count_nonzero(alone & (right >= 0)), right.take(others)
+    n_values, n_groups = int(values.max(initial=-1)) + 1, int(groups.max(initial=-1)) + 1
+    if not n_values:
+        return n_alone, n_alone, 0
+    if n_values * n_groups <= 2 * len(values):
+        table = np.bincount((values + 1) * n_groups + groups, minlength=(n_values + 1) * n_groups)[n_groups:]
+        majorities = table.reshape(n_values, n_groups).max(axis=0)
+        n_used, n_filled, n_kept = table.sum(), np.count_nonzero(majorities), majorities.sum()
+    else:
+        bits = n_values.bit_length()
+        pairs = np.sort((groups.astype(np.int64) if n_groups << bits >> 31 else groups) << bits | values)
+        pairs = pairs[np.count_nonzero(values < 0) :]
+        n_used, n_filled = len(pairs), np.count_nonzero((pairs[1:] ^ pairs[:-1]) >= 1 << bits) + 1
+        repeats = pairs[1:][pairs[1:] == pairs[:-1]]
+        starts = _run_starts(repeats)
+        counts = np.diff(starts, append=len(repeats))
+        n_kept = n_filled + np.maximum.reduceat(counts, _run_starts(repeats[starts] >> bits)).sum()
+    return n_alone + n_used, n_alone + n_filled, n_used - n_kept
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))
+
+
+def _measure_cut(seated: DataFrame, rules: DataFrame, widths: list[int]) -> DataFrame:
     """The exact figures of some rules over the records whose anchor value is cut. Each step reduces map-side."""
-    values = F.col("values")
-    left, right = F.transform("left", lambda number: values[number]), values[F.col("right")]
+    left, right = F.transform("left", lambda number: _value(number, widths)), _value(F.col("right"), widths)
     pairs = seated.where("is_cut").join(F.broadcast(rules), "anchor")
     pairs = pairs.select("rule", left.alias("left"), right.alias("right"))
     counts = pairs.where(F.forall("left", F.isnotnull) & F.isnotnull("right")).groupBy("rule", "left", "right").count()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlake.layouts import EXPENSES, LAYOUTS
 from spendlake.model import COMMITMENT, COMMITMENT_TERMS, STUDY_PERIOD, TENDER
 from spendlake.operators.digest_tree import differences_by_digests
-from spendlake.operators.ranking import keep_greatest
+from spendlake.operators.ranking import keep_greatest, keep_greatest_of_few
 from spendlake.quality import dependency_discovery, integrity, key_discovery, profiling, reference_discovery, sketches
 from spendlake.runtime import materialize
 from spendlake.sources.dataset import Dataset
@@ -79,7 +79,7 @@ def discover_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minimal rules by which up to three identifying fields determine another, for 95% of the expense records."""
-    records = keep_greatest(Dataset(spark, data_dir).table("despesas"), ["id_registro"], ["recebido_em"])
+    records = keep_greatest_of_few(Dataset(spark, data_dir).table("despesas"), ["id_registro"], ["recebido_em"])
     determinants = ["ano", *EXPENSES.code_widths, "num_licitacao"]
     return dependency_discovery.discover_dependencies(records.select(*EXPENSES.names), determinants)
 

@@ -13,7 +13,7 @@ from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -67,6 +67,18 @@ def final_plan(df: DataFrame) -> str:
     return output.getvalue().split("== Initial Plan ==")[0]
 
 
+def stored_plans(monkeypatch) -> list[tuple[str, str]]:
+    """A list that from now on gets the path and the final plan of every frame written to Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        plans.append((path, final_plan(writer._df)))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return plans
+
+
 def plain_fold(text: str | None) -> str:
     """Folding as one would write it without Spark."""
     unaccented = "".join(char for char in unicodedata.normalize("NFD", text or "") if not unicodedata.combining(char))

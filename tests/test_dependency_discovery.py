@@ -6,8 +6,9 @@ from random import Random
 
 import pytest
 
+from spendlake.quality import dependency_discovery
 from spendlake.quality.dependency_discovery import discover_dependencies
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, stored_plans
 
 DETERMINANTS = ["hot", "b", "c", "row", "never"]
 SCHEMA = "hot int, b int, c string, row int, never string, of_pair string, of_three int, noisy int, values double"
@@ -56,3 +57,11 @@ def test_minimal_rules_are_exact_however_the_records_are_cut(spark, max_left, pe
 def test_no_records_and_levels_without_candidates(spark):
     assert_rows(discover_dependencies(frame(spark, SCHEMA, []), DETERMINANTS, max_left=1), [])
     assert_rows(discover_dependencies(frame(spark, "a int, b int", [(1, 2)] * 2), ["a"], 2), [("a>b", 2, 1, 0)])
+
+
+def test_three_levels_share_one_shuffle_of_numbered_and_spelled_codes(spark, monkeypatch):
+    monkeypatch.setattr(dependency_discovery, "NUMBERED_VALUES", 4)
+    records, plans = made_up_records(900), stored_plans(monkeypatch)
+    found = discover_dependencies(frame(spark, SCHEMA, records), DETERMINANTS, block_rows=200)
+    assert_rows(found, by_measuring_every_rule(records, 3, 5))
+    assert sum(plan.count("FlatMapGroupsInArrow") for _, plan in plans) == 1

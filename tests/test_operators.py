@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlake.errors import OversizedDocumentError
+from spendlake.operators import ranking
 from spendlake.operators.joins import MAX_LISTED_VALUES, filter_by_values, lookup, tiled_join
 from spendlake.operators.nesting import embed, nest
 from spendlake.operators.ordering import with_previous, with_running_sum
@@ -102,3 +103,12 @@ def test_nesting_sorts_and_leaves_childless_parents_an_empty_array(spark):
     assert_rows(nest(parents, children, ["k"], "items", ["n"], limit=2), [("a", [(1,), (2,)]), ("b", [])])
     with pytest.raises(OversizedDocumentError, match="k=a has 2 items"):
         nest(parents, children, ["k"], "items", ["n"], limit=1)
+
+
+@pytest.mark.parametrize("max_keys", [2, 1])
+def test_rows_of_single_keys_skip_the_shuffle_if_few_keys_repeat(spark, monkeypatch, max_keys):
+    monkeypatch.setattr(ranking, "MAX_BROADCAST_KEYS", max_keys)
+    rows = [(1, 1), (1, 2), (1, 2), (None, 3), (None, None), (2, None), (3, 7)]
+    kept = ranking.keep_greatest_of_few(frame(spark, "key int, version int", rows), ["key"], ["version"])
+    assert_rows(kept, [(1, 2), (None, 3), (2, None), (3, 7)])
+    assert ("LeftAnti" in final_plan(kept)) == (max_keys == 2)
