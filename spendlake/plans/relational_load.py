@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from spendlake.plans.warehouse import Warehouse
 from spendlake.quality.integrity import require_integrity
 from spendlake.runtime import in_parallel, materialize, temporary_scratch
 from spendlake.sources.csv_files import scan_csv
-from spendlake.sources.loose_files import LooseSource, split_files, undecodable_files
+from spendlake.sources.loose_files import LooseSource, list_files, read_listed_files, split_files, undecodable_files
 from spendlake.sources.stored_table import Draft, Notes, StoredTable
 
 
@@ -76,20 +77,26 @@ class RelationalLoad:
 
     def run(self) -> None:
         """Stage the files, then derive, check and write each entity, parents first."""
-        spark, attempt = self.warehouse.spark, self._begin_attempt()
+        spark = self.warehouse.spark
+        listings = {source.path: list_files(spark, source.path) for source in self.loose}
+        attempt = self._begin_attempt(listings)
         self.warehouse.create_tables()
 
         def is_due(table: StoredTable) -> bool:
             return table.notes.get("load") != attempt["load"]
 
+        def gathered(source: LooseSource) -> DataFrame:
+            return materialize(read_listed_files(listings[source.path], source.layout.dialect.encoding), "loose")
+
         with temporary_scratch(spark), self.recorder.measure_run() if self.recorder else nullcontext():
             categories = [category for category in self.layouts if is_due(self.staging(category))]
-            for draft, rows_kept in in_parallel(spark, self._checked_draft, categories):
+            files = in_parallel(spark, gathered, self.loose) if categories or is_due(self.undecodable) else []
+            for draft, rows_kept in in_parallel(spark, partial(self._checked_draft, files), categories):
                 draft.replace_table({**attempt, "rows_kept": rows_kept})
             if is_due(self.rejects):
                 self.rejects.replace(stack(rejected(self.staging(name).read()) for name in self.layouts), attempt)
             if self.loose and is_due(self.undecodable):
-                self.undecodable.replace(undecodable_files(stack(source.read(spark) for source in self.loose)), attempt)
+                self.undecodable.replace(undecodable_files(stack(files)), attempt)
 
             derived = DerivedEntities(self.extracts(), self.period).with_shared_pass()
             due = [entity for entity in ENTITIES.values() if is_due(self.warehouse.table(entity))]
@@ -104,8 +111,8 @@ class RelationalLoad:
     def _attempts(self) -> Journal:
         return Journal(self.warehouse.spark, f"{self.warehouse.path}/_attempts")
 
-    def _begin_attempt(self) -> Notes:
-        last, fingerprint = self._attempts.latest(), self._fingerprint()
+    def _begin_attempt(self, listings: Mapping[str, DataFrame]) -> Notes:
+        last, fingerprint = self._attempts.latest(), self._fingerprint(listings)
         if last.get("unfinished") == fingerprint:
             attempt = {"load": last["load"], "attempt": last["attempt"] + 1}
         else:
@@ -113,32 +120,32 @@ class RelationalLoad:
         self._attempts.add({**attempt, "unfinished": fingerprint})
         return attempt
 
-    def _fingerprint(self) -> str:
+    def _fingerprint(self, listings: Mapping[str, DataFrame]) -> str:
         """A digest of the load's settings and of the input files' names, sizes and times. No file is read."""
-        listing = self.warehouse.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        paths = {name: self.inputs[name] for name in self.layouts} | {source.path: source.path for source in self.loose}
-        files = stack_labelled({name: listing.load(path) for name, path in paths.items()}, "category")
+        published = {name: list_files(self.warehouse.spark, self.inputs[name]) for name in self.layouts}
+        files = stack_labelled({**published, **listings}, "category")
         checksum = files.agg(F.bit_xor(F.xxhash64("category", "path", "length", "modificationTime"))).first()[0]
         arguments = (self.period, dict(self.layouts), list(self.loose), self.keep_other_years, checksum)
         return hashlib.sha256(repr(arguments).encode()).hexdigest()
 
-    def _checked_draft(self, category: str) -> tuple[Draft, int]:
+    def _checked_draft(self, files: Sequence[DataFrame], category: str) -> tuple[Draft, int]:
         """A category's staged records and how many are kept. None is published until all have passed."""
         table = self.staging(category)
         with self._measure(f"staging_{category}") as counts:
             outcomes, kept = Observation(), F.col("reason").isNull() & self.period.has_year()
             tallies = F.count_if(kept).alias("kept"), F.count("reason").alias("rejected")
-            draft = table.draft(self._validated(category).observe(outcomes, *tallies))
+            draft = table.draft(self._validated(files, category).observe(outcomes, *tallies))
             counts.rows_in = draft.n_rows
             counts.rows_out, counts.rows_rejected = outcomes.get["kept"], outcomes.get["rejected"]
             self._require_enough(category, draft.read(), counts)
         return draft, counts.rows_out
 
-    def _validated(self, category: str) -> DataFrame:
+    def _validated(self, files: Sequence[DataFrame], category: str) -> DataFrame:
+        """The records of a category, given the ``files`` of each loose source."""
         spark, layout = self.warehouse.spark, self.layouts[category]
         published = validate(scan_csv(spark, self.inputs[category], layout).records, layout)
-        sources = [source for source in self.loose if source.layout.name == category]
-        return stack([published, *[validate(split_files(one.read(spark), one.layout), one.layout) for one in sources]])
+        sources = [(own, source.layout) for own, source in zip(files, self.loose) if source.layout.name == category]
+        return stack([published, *[validate(split_files(own, declared), declared) for own, declared in sources]])
 
     def _require_enough(self, category: str, staged: DataFrame, counts: StageCounts) -> None:
         def outcome() -> str:

@@ -38,7 +38,7 @@ def unpack_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER
 def source_file_name(uri: Column) -> Column:
     """The bare name of the file at ``uri``, or of the archived file that it is a piece of."""
     path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    pattern = r"/file=([^/]*)\.pieces/piece=[^/]+/[^/]+\z"
+    pattern = r"/file=([^/]*)\.pieces/(?:piece=[^/]+/)?[^/]+\z"
     # The name was escaped twice: by ``unpack_lines``, and by Spark as a partition value.
     archived = F.url_decode(F.url_decode(F.regexp_extract(path, pattern, 1)))
     return F.when(path.rlike(pattern), archived).otherwise(F.substring_index(path, "/", -1))

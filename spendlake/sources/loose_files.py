@@ -1,7 +1,7 @@
 """Small CSV files sent directly by units, held whole in rows ``(arquivo, codificacao, conteudo)``.
 
 Unlike the published files they come in mixed encodings, may lack or add columns, and may break a
-quoted field over several lines. Nothing here shuffles.
+quoted field over several lines. Reading them needs no shuffle.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from spendlake.sources.headers import field_names, field_positions, fits_layout,
 from spendlake.sources.line_archive import source_file_name
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# Spark lists more than 32 sibling folders by a job with a task for each.
+MIN_SHELVES = 48
+TASKS_PER_CORE = 2
 
 
 @dataclass(frozen=True)
@@ -33,26 +36,42 @@ class LooseSource:
 
 
 def unpack_files(files: DataFrame, folder: str, layout: Layout) -> list[LooseSource]:
-    """Write the files' own bytes and a final line feed to a new folder, as one source per declared encoding."""
-    label = F.coalesce("codificacao", F.lit("UTF-8"))
-    files.select(
+    """Write the files' own bytes and a final line feed to a new folder, as one source per declared encoding.
+
+    The files are dealt to subfolders, the shelves, each of which is written, committed and later listed as a whole.
+    """
+    label, n_cores = F.coalesce("codificacao", F.lit("UTF-8")), files.sparkSession.sparkContext.defaultParallelism
+    n_shelves = max(MIN_SHELVES, TASKS_PER_CORE * n_cores)
+    shelved = files.select(
         F.when(label.isin(*ENCODINGS), label).otherwise("unknown").alias("encoding"),
         F.concat(F.url_encode("arquivo"), F.lit(".pieces")).alias("file"),
-        F.monotonically_increasing_id().alias("piece"),
         F.col("conteudo").cast("string"),
-    ).write.partitionBy("encoding", "file", "piece").text(folder)
+    ).repartition(n_shelves, "file")
+    writer = shelved.withColumn("shelf", F.spark_partition_id()).write.option("maxRecordsPerFile", 1)
+    writer.partitionBy("encoding", "shelf", "file").text(folder)
     names = Folder(files.sparkSession, folder).names("encoding=*")
     return [LooseSource(f"{folder}/{name}", layout.with_dialect(encoding=name.partition("=")[2])) for name in names]
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """All files under a path, listed once however often the frame is used.
+
+    Spark would start a task for every few dozen files, however small they are, so the tasks are merged.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    columns = files.select("*", source_file_name(F.col("_metadata.file_path")).alias("arquivo"))
+    return columns.coalesce(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
+def read_listed_files(listing: DataFrame, encoding: str | None) -> DataFrame:
+    """Read the files of ``list_files``, all with one declared encoding, into the form used here."""
+    label = F.lit(encoding).cast("string")
+    return listing.select("arquivo", label.alias("codificacao"), F.col("content").alias("conteudo"))
+
+
 def read_loose_files(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
     """Read a folder of small files, all with one declared encoding, into the form used here."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select(
-        source_file_name(F.col("_metadata.file_path")).alias("arquivo"),
-        F.lit(encoding).cast("string").alias("codificacao"),
-        F.col("content").alias("conteudo"),
-    )
+    return read_listed_files(list_files(spark, path), encoding)
 
 
 def decode_files(files: DataFrame) -> DataFrame:

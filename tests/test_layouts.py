@@ -14,11 +14,12 @@ from spendlake.plans import queries
 from spendlake.plans.relational_load import RelationalLoad
 from spendlake.plans.reprocessing import Reprocessing
 from spendlake.plans.warehouse import Warehouse
+from spendlake.sources import loose_files
 from spendlake.sources.queries import csv_scan_encodings
 from spendlake.sources.stored_table import StoredTable
 from spendlake.specs import spec_sql
 from tests.hostile_data import write_tables
-from tests.support import assert_rows, csv_line, rows_of, sql_rows, write_csv
+from tests.support import assert_rows, csv_line, frame, rows_of, sql_rows, write_csv
 
 OPTIONS = ["--encoding", "ISO-8859-1", "--separator", "|", "--heading", "cod_ug=Órgão"]
 
@@ -166,3 +167,14 @@ def test_a_load_that_is_refused_for_one_category_changes_nothing(spark, tmp_path
     staging.replace(staging.read(), {"load": "one that stopped after staging"})
     with pytest.raises(TargetError, match="last finished load"):
         Reprocessing(first).run()
+
+
+def test_many_loose_files_take_few_top_folders_and_few_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    n_tasks = max(48, 2 * spark.sparkContext.defaultParallelism)
+    rows = [(f"ç %+{number // 2}.csv", "ISO-8859-1", b"\xe7\r\n%d" % number) for number in range(3 * n_tasks)]
+    files = frame(spark, "arquivo string, codificacao string, conteudo binary", rows)
+    (source,) = loose_files.unpack_files(files, str(tmp_path / "loose"), EXPENSES)
+    read = source.read(spark)
+    assert_rows(read, [(name, encoding, content + b"\n") for name, encoding, content in rows])
+    assert len(list(Path(source.path).iterdir())) <= n_tasks and read.rdd.getNumPartitions() <= n_tasks
