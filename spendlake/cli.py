@@ -140,7 +140,7 @@ def migrate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Migrate the entity tables, from a warehouse folder or a JDBC URL, to JSON Lines collections."""
     from_database = args.source.startswith("jdbc:")
     source = _database(spark, args.source, args) if from_database else Warehouse(spark, args.source)
-    collections = migration.migrate(source.scan(), args.target)
+    collections = migration.migrate(source.scan(), args.target, compression=args.compression)
     return summaries.collection_summary(collections).orderBy("collection")
 
 
@@ -218,7 +218,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(document_drift, "old", "new")
     command(account, "expenses", "tenders", has_period=True)
     command(run_all, "expenses", "tenders", "target", has_period=True)
-    for copying in (command(migrate, "source", "target"), command(to_database, "source", "target")):
+    migrating = command(migrate, "source", "target")
+    migrating.add_argument("--compression", help="a codec for the JSON Lines files, such as gzip")
+    for copying in (migrating, command(to_database, "source", "target")):
         copying.add_argument("--properties", type=Path, help="a JSON file with JDBC properties such as the password")
         copying.add_argument("--connections", type=int, default=RelationalDatabase.connections)
     command(to_document_database, "source", "target", "database")

@@ -12,9 +12,9 @@ from spendlake.runtime import materialize_observing, temporary_scratch
 from spendlake.sources.stored_table import StoredTable
 
 
-def collection(spark: SparkSession, path: str, schema: StructType) -> StoredTable:
+def collection(spark: SparkSession, path: str, schema: StructType, compression: str | None = None) -> StoredTable:
     """UTF-8 files with one document per line. Null fields are written out; a damaged line fails the read."""
-    return StoredTable(spark, path, schema, file_format="json")
+    return StoredTable(spark, path, schema, file_format="json", compression=compression)
 
 
 class RevisedCollection:

@@ -20,17 +20,21 @@ from spendlake.sources.stored_table import Draft, StoredTable
 
 
 def migrate(
-    tables: Mapping[str, DataFrame], target: str, limit: int = shapes.MAX_NESTED_COMMITMENTS
+    tables: Mapping[str, DataFrame],
+    target: str,
+    limit: int = shapes.MAX_NESTED_COMMITMENTS,
+    compression: str | None = None,
 ) -> dict[str, DataFrame]:
     """Write one JSON Lines collection per table under ``target``, and return them as read back.
 
     ``tables`` is the ``scan()`` of a warehouse or of a relational database. No collection is published until
     all ten have been reconciled with their tables. A tender with over ``limit`` commitments fails the job.
+    Documents repeat their field names and their parents, so a ``compression`` such as ``gzip`` saves most of the space.
     """
     spark = tables[COMMITMENT.name].sparkSession
 
     def reconciled_draft(entity: Entity) -> tuple[Draft, DataFrame]:
-        stored = collection(spark, f"{target}/{entity.name}", shapes.document_schema(entity))
+        stored = collection(spark, f"{target}/{entity.name}", shapes.document_schema(entity), compression)
         draft = stored.draft(shapes.entity_documents(entity, tables, limit))
         documents = draft.read()
         reconcile_documents(entity, documents, tables)

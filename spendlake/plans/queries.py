@@ -178,8 +178,8 @@ def jdbc_load(spark: SparkSession, data_dir: str, url: str | None = None) -> Dat
 
 def migrate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ten entities and migrate them; documents, ids, money and links per collection."""
-    collections = migrate(_stored_entities(spark, data_dir).scan(), scratch_path(spark, "documents"))
-    return summaries.collection_summary(collections)
+    tables = _stored_entities(spark, data_dir).scan()
+    return summaries.collection_summary(migrate(tables, scratch_path(spark, "documents"), compression="gzip"))
 
 
 def migrate_documents_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

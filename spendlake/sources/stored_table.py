@@ -31,6 +31,12 @@ Manifest = dict[str, Any]
 
 _WRITE_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false"}}
 _READ_OPTIONS = {"parquet": {}, "json": {"mode": "FAILFAST"}}
+COMPRESSED_FILE_ROWS = 250_000
+
+
+def compression_options(codec: str | None) -> dict[str, str]:
+    """A writer's options for a codec, if any. A compressed text file cannot be split, so files are kept short."""
+    return {"compression": codec, "maxRecordsPerFile": str(COMPRESSED_FILE_ROWS)} if codec else {}
 
 
 @dataclass(frozen=True)
@@ -42,6 +48,7 @@ class StoredTable:
     schema: StructType
     partition_by: str | None = None
     file_format: str = "parquet"
+    compression: str | None = field(default=None, kw_only=True)
     _own_writes: set[str] = field(default_factory=set, init=False, compare=False, repr=False)
 
     @classmethod
@@ -144,7 +151,7 @@ class StoredTable:
     def write_files(self, rows: DataFrame, folder: str) -> None:
         """Write a draft's files to a folder that does not exist yet."""
         writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])
-        writer.save(folder, partitionBy=self.partition_by)
+        writer.options(**compression_options(self.compression)).save(folder, partitionBy=self.partition_by)
 
     def read_folders(self, folders: list[str]) -> DataFrame:
         """The rows in some folders of a manifest or draft, with the declared schema."""

@@ -1,5 +1,6 @@
 """The load, its restart, and the ways out to other stores. All records are made up for the tests."""
 
+import gzip
 import json
 from dataclasses import dataclass, field, replace
 from decimal import Decimal
@@ -302,3 +303,11 @@ def test_the_command_line_writes_a_query_result_and_reports_refusals(spark, samp
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), sample_dir, spec_sql("funding_sources"))
     with pytest.raises(SystemExit, match="there is no table"):
         cli.main(["migrate", str(tmp_path / "absent"), str(tmp_path / "documents")])
+
+
+def test_compressed_collections_hold_the_same_documents(tables, collections_dir, tmp_path):
+    migration.migrate(tables, str(tmp_path), compression="gzip")
+    for name in ENTITIES:
+        plain = b"".join(path.read_bytes() for path in (collections_dir / name).rglob("part-*.json"))
+        unpacked = b"".join(gzip.decompress(path.read_bytes()) for path in (tmp_path / name).rglob("part-*"))
+        assert sorted(unpacked.splitlines()) == sorted(plain.splitlines())
