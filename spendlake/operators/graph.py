@@ -89,7 +89,8 @@ def page_rank(
 
     ``senders`` and ``receivers`` hold distinct rows ``(node, hub)``. Scores flow from node to hub to node, so
     an iteration is linear in those rows and the edges are never listed. Whatever does not flow that way is
-    shared evenly, and is carried as one number.
+    shared evenly, and is carried as one number. The iterations join by shuffles only, since a broadcast would take
+    all scores through the driver every time.
     """
     fanouts = receivers.groupBy("hub").agg(F.count("*").alias("fanout"))
     live = lookup(senders, fanouts, ["hub"], "inner")
@@ -100,8 +101,9 @@ def page_rank(
     received = damping * F.coalesce("inflow", F.lit(0.0))
     for _ in range(iterations):
         flow = F.sum((received + even_share) / F.col("weight")).alias("flow")
-        flows = lookup(outlets, inflows, ["node"]).groupBy("hub", "fanout").agg(flow)
+        flows = lookup(outlets, inflows.hint("merge"), ["node"]).groupBy("hub", "fanout").agg(flow)
         flows, passed_on = materialize_observing(flows, "flows", F.sum(F.col("flow") * F.col("fanout")))
-        inflows = lookup(receivers, flows, ["hub"], "inner").groupBy("node").agg(F.sum("flow").alias("inflow"))
+        arrivals = lookup(receivers, flows.hint("merge"), ["hub"], "inner")
+        inflows = arrivals.groupBy("node").agg(F.sum("flow").alias("inflow"))
         even_share = (1 - damping * (passed_on or 0)) / n_nodes
     return nodes.join(inflows, "node", "left").select("node", (received + even_share).alias("score"))

@@ -9,12 +9,12 @@ import pytest
 
 from spendlake.layouts import LOST, WON
 from spendlake.networks import bidding, identity, queries
-from spendlake.operators.graph import connected_components, k_core
+from spendlake.operators.graph import connected_components, k_core, page_rank
 from spendlake.operators.similarity import MISS_RATE, band_shape
 from spendlake.runtime import scratch_path, temporary_scratch
 from spendlake.sources.dataset import SCHEMAS
 from spendlake.specs import spec_sql
-from tests.support import assert_rows, frame, plain_fold, record, rows_of, sql_rows
+from tests.support import assert_rows, frame, plain_fold, record, rows_of, sql_rows, stored_plans
 
 BID_SCHEMA = "cod_ug string, num_licitacao string, doc_fornecedor string, situacao_proposta string"
 
@@ -187,3 +187,11 @@ def test_similar_names_near_the_threshold_and_among_many_namesakes(spark):
 def test_bands_keep_the_promised_miss_rate(threshold):
     bands, hashes = band_shape(threshold)
     assert (1 - threshold**hashes) ** bands <= MISS_RATE
+
+
+def test_no_iteration_of_page_rank_broadcasts_scores(spark, monkeypatch):
+    sides = [("a", 1), ("b", 2)], [("b", 1), ("a", 2)]
+    senders, receivers = (frame(spark, "node string, hub int", rows) for rows in sides)
+    plans = stored_plans(monkeypatch)
+    assert_rows(page_rank(senders.select("node"), senders, receivers, 3, 0.85), [("a", 0.5), ("b", 0.5)])
+    assert ["Broadcast" in plan for path, plan in plans if "/flows-" in path] == [False] * 3
