@@ -36,12 +36,11 @@ def path_profile(documents: DataFrame) -> DataFrame:
     """Per ``edition`` and ``path``, the ``n_documents`` that hold it, if only as null, and its other ``types``.
 
     Paths are written like ``a.b`` and, for the elements of an array, ``a[]``. A name that is empty or holds a dot, a
-    bracket or a backtick is put in backticks. Documents are first reduced to their skeletons and counted, which
+    bracket or a backtick is put in backticks. Top-level fields are first reduced to their skeletons and counted, which
     happens mostly on the map side, so only distinct shapes are taken apart, one level of nesting at a time.
     """
-    shapes = documents.groupBy("edition", _skeleton(F.to_json("document")).alias("json")).count()
-    roots = shapes.withColumns({"shape": F.monotonically_increasing_id(), "path": F.lit(None).cast("string")})
-    level, levels, n_containers = materialize(roots, "shapes"), [], 1
+    level = materialize(_field_shapes(documents).withColumn("shape", F.monotonically_increasing_id()), "shapes")
+    levels, n_containers = [level.where(F.col("path").isNotNull())], 1
     is_container = F.col("json").rlike(r"\A[\[{]")
     while n_containers:
         members = _members(level.where(is_container))
@@ -90,6 +89,27 @@ def as_records(documents: DataFrame, schema: StructType, moved: Mapping[str, Seq
     return documents.select("edition", *map(column, schema.names))
 
 
+def _field_shapes(documents: DataFrame) -> DataFrame:
+    """The ``count`` of each skeleton of each top-level field. A document that is an array is one field without a path.
+
+    Fields are counted apart because n optional ones give whole documents up to 2^n shapes.
+    """
+    key = F.col("key")
+    members = documents.select("edition", "document")
+    members = members.lateralJoin(documents.sparkSession.tvf.variant_explode(F.col("document").outer()))
+    fields = members.where(key.isNotNull() | (F.col("pos") == 0))
+    value = F.when(key.isNull(), F.col("document")).otherwise(F.col("value"))
+    # Printing a string only to empty it again would be most of the work.
+    json = F.when(F.schema_of_variant(value) == "STRING", '""').otherwise(_skeleton(F.to_json(value)))
+    shapes = fields.groupBy("edition", "key", json.alias("json")).count()
+    return shapes.select("edition", _path_name(key).alias("path"), "json", "count")
+
+
+def _path_name(key: Column) -> Column:
+    quoted = F.concat(F.lit("`"), F.replace(key, F.lit("`"), F.lit("``")), F.lit("`"))
+    return F.when(key.rlike(r"[.\[\]`]|\A\z"), quoted).otherwise(key)
+
+
 def _skeleton(json: Column) -> Column:
     """Compact JSON with every string value emptied and every number 0. Each match starts where the last ended."""
     emptied = F.regexp_replace(json, rf'\G((?:[^"]++|{_STRING}:)*+){_STRING}', '$1""')
@@ -99,8 +119,7 @@ def _skeleton(json: Column) -> Column:
 def _members(containers: DataFrame) -> DataFrame:
     """One row for each field or element of each container's ``json``, with its ``path``."""
     key = F.col("key")
-    quoted = F.concat(F.lit("`"), F.replace(key, F.lit("`"), F.lit("``")), F.lit("`"))
-    field = F.concat_ws(".", "path", F.when(key.rlike(r"[.\[\]`]|\A\z"), quoted).otherwise(key))
+    field = F.concat_ws(".", "path", _path_name(key))
     path = F.when(key.isNull(), F.concat_ws("", "path", F.lit("[]"))).otherwise(field)
     members = containers.lateralJoin(containers.sparkSession.tvf.variant_explode(F.parse_json(F.col("json").outer())))
     return members.select("edition", "shape", "count", path.alias("path"), F.to_json("value").alias("json"))

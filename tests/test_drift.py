@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from spendlake import cli
+from spendlake import cli, runtime
 from spendlake.documents import drift
 from tests.support import assert_rows
 
@@ -53,6 +53,22 @@ def test_paths_equal_those_of_walking_every_document(spark, tmp_path):
     assert_rows(profile, [("one", path, len(own), sorted(kinds[path] - {None})) for path, own in holders.items()])
 
 
+def test_optional_fields_do_not_multiply_the_stored_shapes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: str(tmp_path / "shared"))
+    names = "abcdefghij"
+    documents = [{name: "x" for bit, name in enumerate(names) if number >> bit & 1} for number in range(1024)]
+    profile = drift.path_profile(drift.read_editions(spark, written(tmp_path, one=[*map(json.dumps, documents)])))
+    assert_rows(profile, [("one", name, 512, ["string"]) for name in names])
+    assert spark.read.parquet(str(tmp_path / "shared" / "*")).count() == len(names)
+
+
+def test_a_document_may_be_an_array_or_a_single_value(spark, tmp_path):
+    lines = ['["x", "y", 1, {"a": 1}, {"a": null}]', "[null]", "[]", '"x"', "null", "7", '{"[]": true}']
+    profile = drift.path_profile(drift.read_editions(spark, written(tmp_path, one=lines)))
+    expected = [("[]", 2, ["number", "object", "string"]), ("[].a", 1, ["number"]), ("`[]`", 1, ["boolean"])]
+    assert_rows(profile.drop("edition"), expected)
+
+
 def test_changes_are_reported_and_no_value_is_lost(spark, tmp_path):
     old = ['{"id": "007", "amount": "9999999999999999.99", "work": "w", "note": null}']
     new = ['{"id": "008", "amount": 9999999999999999.98, "works": ["x"], "note": "n"}', '{"works": []}']
