discover_references: shuffle one set of value counts for both scopes

Symptom: On 0.05 GB of extracts, discover_references wrote 792 MB of shuffle and read as much.
Evidence: Every cell was copied for each scope before it was counted, with its column name, type name and a hex digest; two shuffles of 9.6 and 4.6 million such rows took 372 and 165 MB.
Fix: Count each cell once per unit, as a column number and a value or its whole SHA-256 in binary, and derive both scopes from one shuffle of those counts by value.
Effect: at 1 GB of input CPU 1485 -> 774 s, shuffle 10.21 -> 6.85 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 789 -> 604 MB; at 6 GB of input CPU 10871 -> 4345 s, shuffle 64.93 -> 47.05 GB, spill 36.31 -> 8.99 GB, read 3.05 -> 3.05 GB, longest task 38 -> 25 s, peak JVM execution memory of a task 981 -> 1174 MB; with hot keys, at 1 GB of input CPU 1438 -> 849 s, shuffle 9.97 -> 6.71 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 789 -> 604 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendlake.operators.sets import stack
 
-DIGEST_LENGTH = 64
+DIGEST_BYTES = 32
 
 
 def discover_references(tables: Mapping[str, DataFrame], unit: str = "cod_ug", min_share: float = 0.5) -> DataFrame:
@@ -19,26 +19,23 @@ def discover_references(tables: Mapping[str, DataFrame], unit: str = "cod_ug", m
     skipped. No pair of columns is joined. Each value is listed once with the columns that hold it, so all
     pairs together cost one pass, and ``n_orphans`` counts the child's rows whose value the parent lacks.
     """
-    cells = stack(_cells(name, rows, unit) for name, rows in tables.items())
-    value = ["scope", "unit", "type", "value"]
-    holdings = (
-        cells.groupBy(*value, "child")
-        .agg(F.count("*").alias("n_rows"))
-        .groupBy(*value)
-        .agg(F.sort_array(F.collect_list(F.struct("child", "n_rows"))).alias("holders"))
-        .select("scope", F.col("holders.child").alias("parents"), F.inline("holders"))
-    )
+    types = {f"{table}.{name}": kind for table, rows in tables.items() for name, kind in rows.dtypes}
+    names, kinds = list(types), list(types.values())
+    cells = stack(_cells(table, rows, unit, names) for table, rows in tables.items())
+    # Once counted, even the commonest value has only a row per unit and column, so its rows can meet in one task.
+    counts = cells.groupBy("unit", "value", "child").agg(F.count("*").alias("n_rows")).repartition("value")
+    holdings = _holdings(counts.withColumn("type", F.lit([kinds.index(kind) for kind in kinds])[F.col("child")]))
     pairs = (
-        holdings.select("scope", "child", "n_rows", F.explode("parents").alias("parent"))
+        holdings.withColumn("parent", F.explode("parents"))
         .groupBy("scope", "child", "parent")
-        .agg(F.count("*").alias("n_shared"), F.sum("n_rows").alias("n_rows"))
+        .agg(F.count_if("is_new").alias("n_shared"), F.sum("n_rows").alias("n_rows"))
     )
     # A column shares the most with itself, so these maxima are its own totals.
     of_child, of_parent = Window.partitionBy("scope", "child"), Window.partitionBy("scope", "parent")
     return pairs.select(
         "scope",
-        "child",
-        "parent",
+        F.lit(names)[F.col("child")].alias("child"),
+        F.lit(names)[F.col("parent")].alias("parent"),
         F.max("n_shared").over(of_child).alias("n_child_values"),
         F.max("n_shared").over(of_parent).alias("n_parent_values"),
         "n_shared",
@@ -47,22 +44,37 @@ def discover_references(tables: Mapping[str, DataFrame], unit: str = "cod_ug", m
     ).where((F.col("child") != F.col("parent")) & (F.col("containment") >= min_share))
 
 
-def _cells(table: str, rows: DataFrame, unit: str) -> DataFrame:
-    """Every non-null value, once for each scope. A long text is stood in for by its SHA-256."""
+def _cells(table: str, rows: DataFrame, unit: str, names: list[str]) -> DataFrame:
+    """Every non-null value, with its column's place in ``names``. A long text is stood in for by its SHA-256."""
     columns = [
         F.struct(
-            F.lit(f"{table}.{name}").alias("child"),
-            F.lit(kind).alias("type"),
-            F.col(name).cast("string").alias("value"),
+            F.lit(names.index(f"{table}.{name}")).alias("child"),
+            F.col(name).cast("string").cast("binary").alias("value"),
         )
-        for name, kind in rows.dtypes
+        for name in rows.columns
     ]
-    value, in_unit = F.col("value"), F.col("scope") == "unit"
+    value = F.col("value")
     return (
         rows.select(F.col(unit).alias("unit"), F.inline(F.array(*columns)))
         .where(value.isNotNull())
-        .withColumn("value", F.when(F.octet_length(value) < DIGEST_LENGTH, value).otherwise(F.sha2(value, 256)))
-        .withColumn("scope", F.explode(F.lit(["global", "unit"])))
-        .where(~in_unit | F.col("unit").isNotNull())
-        .withColumn("unit", F.when(in_unit, F.col("unit")))
+        .withColumn("value", F.when(F.octet_length(value) < DIGEST_BYTES, value).otherwise(F.unhex(F.sha2(value, 256))))
+    )
+
+
+def _holdings(counts: DataFrame) -> DataFrame:
+    """Each count once per ``scope``, with the ``parents`` that hold its value there. One sort serves both scopes.
+
+    A value ``is_new`` in every unit, but globally only in the first unit in which the child has it.
+    """
+    anywhere, in_unit = Window.partitionBy("value", "type"), Window.partitionBy("value", "type", "unit")
+    earlier = anywhere.orderBy("unit").rowsBetween(Window.unboundedPreceding, -1)
+    holders = F.collect_set("child")
+    held = counts.withColumns(
+        {
+            "is_first": ~F.array_contains(holders.over(earlier), F.col("child")),
+            "anywhere": holders.over(anywhere),
+            "in_unit": F.when(F.col("unit").isNotNull(), holders.over(in_unit)),
+        }
     )
+    scopes = "stack(2, 'global', anywhere, is_first, 'unit', in_unit, true) AS (scope, parents, is_new)"
+    return held.selectExpr("child", "n_rows", scopes)

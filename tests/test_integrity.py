@@ -1,13 +1,15 @@
 """Checks of keys and links on hand-built records, all made up for the tests."""
 
+import re
 from decimal import Decimal
 
 from spendlake.model import ACTION, PROGRAMME
 from spendlake.normalize.links import resolve_keys, write_resolved
 from spendlake.quality import queries
 from spendlake.quality.reference_discovery import discover_references
+from spendlake.specs import spec_sql
 from tests.hostile_data import write_tables
-from tests.support import assert_rows, frame, record
+from tests.support import assert_matches_sql, assert_rows, final_plan, frame, record
 
 
 def test_a_null_disagrees_with_a_value_but_rows_outside_the_period_do_not_count(spark, tmp_path):
@@ -37,3 +39,27 @@ def test_a_code_may_be_contained_overall_but_not_within_its_unit(spark):
     parent = frame(spark, "cod_ug string, code int", [("v", 1), ("v", 3), ("v", 4)])
     found = discover_references({"child": child, "parent": parent})
     assert_rows(found, [("global", "child.code", "parent.code", 2, 3, 1, 0.5, 1)])
+
+
+def test_values_are_shuffled_for_both_scopes_together_and_without_labels(spark):
+    rows = frame(spark, "cod_ug string, code int, copy int", [("u", 1, 1), ("v", 1, 2)])
+    plan = final_plan(discover_references({"rows": rows}))
+    shuffles = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)]
+    assert [keys for keys in shuffles if "value" in keys] == [["value"], ["unit", "value", "child"]]
+    assert plan.count("Sort [value#") == 1
+
+
+def test_references_among_null_units_repeated_records_and_odd_texts(spark, tmp_path, like_a_cluster):
+    texts = [None, "", " ", "2024", "é" * 16, *("x" * length for length in (31, 32, 33, 63, 64, 65))]
+    units = ["u", "v", None]
+    expenses = [
+        record(number, cod_ug=units[number % 3], historico=texts[number % 11], natureza=texts[number % 4])
+        for number in range(40)
+    ]
+    bids = [record(number, cod_ug=units[number % 3], objeto=text) for number, text in enumerate(texts[:-1])]
+    folder = write_tables(tmp_path, {"despesas": expenses + expenses[:7], "licitacoes": bids * 2})
+    assert_matches_sql(queries.discover_references(spark, folder), folder, spec_sql("discover_references"))
+
+
+def test_no_records_have_no_references(spark, empty_dir):
+    assert_rows(queries.discover_references(spark, empty_dir), [])
