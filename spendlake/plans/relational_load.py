@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
 from functools import partial
@@ -26,7 +26,7 @@ from spendlake.plans.republication import merge_entity, relink_commitments
 from spendlake.plans.warehouse import Warehouse
 from spendlake.quality.integrity import require_integrity
 from spendlake.runtime import in_parallel, materialize, temporary_scratch
-from spendlake.sources.csv_files import scan_csv
+from spendlake.sources.csv_files import BAD_HEADER, CsvScan, scan_csv
 from spendlake.sources.loose_files import LooseSource, list_files, read_listed_files, split_files, undecodable_files
 from spendlake.sources.stored_table import Draft, Notes, StoredTable
 
@@ -132,30 +132,40 @@ class RelationalLoad:
         """A category's staged records and how many are kept. None is published until all have passed."""
         table = self.staging(category)
         with self._measure(f"staging_{category}") as counts:
+            scan = scan_csv(self.warehouse.spark, self.inputs[category], self.layouts[category])
+            self._refuse_by_headers(category, scan, counts)
             outcomes, kept = Observation(), F.col("reason").isNull() & self.period.has_year()
             tallies = F.count_if(kept).alias("kept"), F.count("reason").alias("rejected")
-            draft = table.draft(self._validated(files, category).observe(outcomes, *tallies))
+            draft = table.draft(self._validated(scan, files, category).observe(outcomes, *tallies))
             counts.rows_in = draft.n_rows
             counts.rows_out, counts.rows_rejected = outcomes.get["kept"], outcomes.get["rejected"]
-            self._require_enough(category, draft.read(), counts)
+            self._require_enough(category, counts, lambda: draft.read().agg(F.mode("reason")).first()[0])
         return draft, counts.rows_out
 
-    def _validated(self, files: Sequence[DataFrame], category: str) -> DataFrame:
-        """The records of a category, given the ``files`` of each loose source."""
-        spark, layout = self.warehouse.spark, self.layouts[category]
-        published = validate(scan_csv(spark, self.inputs[category], layout).records, layout)
+    def _validated(self, scan: CsvScan, files: Sequence[DataFrame], category: str) -> DataFrame:
+        """The records of a category, given the ``scan`` of its published files and each loose source's ``files``."""
+        published = validate(scan.records, scan.layout)
         sources = [(own, source.layout) for own, source in zip(files, self.loose) if source.layout.name == category]
         return stack([published, *[validate(split_files(own, declared), declared) for own, declared in sources]])
 
-    def _require_enough(self, category: str, staged: DataFrame, counts: StageCounts) -> None:
+    def _refuse_by_headers(self, category: str, scan: CsvScan, counts: StageCounts) -> None:
+        """Refuse a load before its records are parsed and staged, if the headers show that it would empty a table."""
+        has_loose = any(source.layout.name == category for source in self.loose)
+        if not has_loose and self._needs_records(category) and (n_records := scan.count_if_all_refused()):
+            counts.rows_in, counts.rows_out, counts.rows_rejected = n_records, 0, n_records
+            self._require_enough(category, counts, lambda: BAD_HEADER)
+
+    def _needs_records(self, category: str) -> bool:
+        may_be_empty = self.allow_empty or self.keep_other_years
+        return not may_be_empty and bool(self.warehouse.table(FACTS[category]).folders())
+
+    def _require_enough(self, category: str, counts: StageCounts, main_reason: Callable[[], str]) -> None:
         def outcome() -> str:
-            reason = staged.agg(F.mode("reason")).first()[0]
-            return f"{counts.rows_rejected} of {counts.rows_in} {category} were rejected, mainly for {reason}"
+            return f"{counts.rows_rejected} of {counts.rows_in} {category} were rejected, mainly for {main_reason()}"
 
         if counts.rows_rejected > self.max_rejected * counts.rows_in:
             raise IntegrityError(outcome())
-        may_be_empty = self.allow_empty or self.keep_other_years
-        if not (counts.rows_out or may_be_empty) and self.warehouse.table(FACTS[category]).folders():
+        if not counts.rows_out and self._needs_records(category):
             cause = outcome() if counts.rows_rejected else "there are none in the period"
             raise EmptyLoadError(f"no record would replace the loaded {category}: {cause}")
 

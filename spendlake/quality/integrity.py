@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -87,12 +88,9 @@ def missing_tenders(commitments: DataFrame, tender_records: DataFrame, period: P
 def require_integrity(entity: Entity, rows: DataFrame, parents: Mapping[str, DataFrame]) -> None:
     """Raise ``IntegrityError`` unless keys are complete and unique and all required parents exist."""
     keys = rows.groupBy(*entity.key).count().where((F.col("count") > 1) | ~null_free(entity.key))
-    findings = [_finding(keys, "repeated or incomplete key", entity.key)]
-    for relationship in entity.relationships:
-        if relationship.required:
-            name, key = relationship.parent.name, relationship.parent.key
-            unmatched = rows.select(*key).distinct().join(parents[name], list(key), "left_anti")
-            findings.append(_finding(unmatched, f"no {name} for", key))
+    findings = [keys.select(_finding("repeated or incomplete key", entity.key).alias("finding"))]
+    if required := [relationship.parent for relationship in entity.relationships if relationship.required]:
+        findings.append(_missing_parents(rows, required, parents))
     n_findings, example = stack(findings).agg(F.count("*"), F.min("finding")).first()
     if n_findings:
         raise IntegrityError(f"{entity.name} has {n_findings} violations, such as: {example}")
@@ -163,9 +161,28 @@ def _roles(table: str, links: Sequence[Link]) -> list[Column]:
     ]
 
 
-def _finding(rows: DataFrame, message: str, key: Sequence[str]) -> DataFrame:
-    return rows.select(F.concat(F.lit(f"{message} "), _as_text(key)).alias("finding"))
+def _missing_parents(rows: DataFrame, required: Sequence[Entity], parents: Mapping[str, DataFrame]) -> DataFrame:
+    """A ``finding`` for each key that the rows name and a required parent lacks. An incomplete key matches nothing.
+
+    The keys of all parents meet in one aggregate, so the rows are read once however many parents they have.
+    """
+    slots = [f"key_{slot}" for slot in range(max(len(parent.key) for parent in required))]
+    mentions, members, findings = [], [], []
+    for number, parent in enumerate(required):
+        parts = [(F.col(name) if name else F.lit(None)).alias(slot) for slot, name in zip_longest(slots, parent.key)]
+        key = [F.lit(number).alias("parent"), *parts]
+        mentions.append(F.struct(*key, F.lit(False).alias("found")))
+        members.append(parents[parent.name].where(null_free(parent.key)).select(*key, F.lit(True).alias("found")))
+        named = [F.col(slot).alias(name) for slot, name in zip(slots, parent.key)]
+        findings.append(F.when(F.col("parent") == number, _finding(f"no {parent.name} for", named)))
+    keys = stack([rows.select(F.inline(F.array(*mentions))), *members])
+    missing = keys.groupBy("parent", *slots).agg(F.bool_or("found").alias("found")).where(~F.col("found"))
+    return missing.select(F.coalesce(*findings).alias("finding"))
+
+
+def _finding(message: str, key: Sequence[Column | str]) -> Column:
+    return F.concat(F.lit(f"{message} "), _as_text(key))
 
 
-def _as_text(columns: Sequence[str]) -> Column:
+def _as_text(columns: Sequence[Column | str]) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})

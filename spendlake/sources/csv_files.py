@@ -52,6 +52,12 @@ class CsvScan:
         """The number of records, as counted while the headers were read."""
         return self.headers.agg(F.sum("n_records")).first()[0] or 0
 
+    def count_if_all_refused(self) -> int:
+        """The number of records if each of them stands under a header that does not fit, and otherwise 0."""
+        refused = F.when(~F.col("fits"), F.col("n_records"))
+        n_records, n_refused = self.headers.agg(F.sum("n_records"), F.sum(refused)).first()
+        return n_refused if n_refused and n_refused == n_records else 0
+
     def refused_files(self) -> DataFrame:
         """The files whose header does not fit the layout, with the columns at fault."""
         refused = self.headers.where(~F.col("fits"))
