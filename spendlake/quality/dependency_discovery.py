discover_dependencies: share the passes over the stored records

Symptom: For 1.04 million expense rows, discover_dependencies read 13,227,599 rows in 59 file scans and 78 stages.
Evidence: The stored records were scanned separately for column widths, value lists and group sizes, and once more for each of three levels of rules; each column's join also read other columns' values.
Fix: Observe the widths while the records are written, take value lists and group sizes from one count, store the lists by column, and confirm the minimal rules of all levels in one pass, repeated only if a rule fails in it.
Effect: at 1 GB of input CPU 1430 -> 1228 s, shuffle 4.49 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 6.71 -> 4.09 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 609 -> 609 MB; at 6 GB of input CPU 13249 -> 12709 s, shuffle 52.50 -> 52.43 GB, spill 8.66 -> 8.98 GB, read 41.87 -> 25.42 GB, longest task 141 -> 174 s, peak JVM execution memory of a task 1247 -> 1236 MB; with hot keys, at 1 GB of input CPU 1357 -> 1300 s, shuffle 4.36 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 3.94 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 609 -> 609 MB.

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from spendlake.operators.joins import lookup
 from spendlake.operators.sets import stack
-from spendlake.runtime import materialize, materialize_observing
+from spendlake.runtime import materialize, materialize_observing, scratch_path
 
 # The measuring of a block travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -49,10 +49,9 @@ def discover_dependencies(
     Only lists of rules are collected.
     """
     names = [*determinants, *(name for name in records.columns if name not in determinants)]
-    packed, widths, n_rows = _packed(records, names)
+    packed, sizes, widths, n_rows = _packed(records, names, len(determinants))
     values = F.array(*[_value(F.lit(number), widths) for number in range(len(determinants))])
     anchored = packed.select("*", F.posexplode(values).alias("anchor", "value")).where(F.col("value").isNotNull())
-    sizes = materialize(anchored.groupBy("anchor", "value").count(), "anchor-sizes")
     cut_rows = F.sum(F.when(F.col("count") > block_rows, F.col("count")).otherwise(0))
     variety, n_cut = [0] * len(determinants), [0] * len(determinants)
     for anchor, *counts in sizes.groupBy("anchor").agg(F.count("*"), cut_rows).collect():
@@ -62,7 +61,7 @@ def discover_dependencies(
         return min(left, key=lambda column: (n_cut[column] if 2 * n_cut[column] < n_rows else n_rows, -variety[column]))
 
     holds = (F.col("n_records") > 0) & (100 * F.col("n_deviating") <= percent * F.col("n_records"))
-    held, levels = set(), []
+    held, found = set(), []
     for first in range(1, max_left + 1, LEVELS_PER_SHUFFLE):
         together = range(first, min(first + LEVELS_PER_SHUFFLE, max_left + 1))
         rules = [rule for size in together for rule in _candidates(len(determinants), len(names), size, held)]
@@ -71,16 +70,16 @@ def discover_dependencies(
         moved = {anchor_of(left) for left, _ in rules if math.prod(variety[column] for column in left) > block_rows}
         seated = _in_blocks(anchored, sizes, n_rows, block_rows, moved)
         by_blocks = materialize(_measure_blocks(packed, seated, moved, widths, rules, anchors, block_rows), "figures")
-        unrefuted = _totals(by_blocks).where(holds).select("rule")
-        for size in together:
-            minimal = [numbers[rule] for rule in _candidates(len(determinants), len(names), size, held)]
-            listed = _listed(records, minimal, rules, anchors, names)
-            survivors = materialize(listed.join(unrefuted, "rule"), "survivors")
+        undecided = {rules[row.rule] for row in _totals(by_blocks).where(holds).select("rule").collect()}
+        # One pass serves all levels. Another follows only if a rule fails in it, and so leaves wider ones minimal.
+        while (minimal := _minimal(undecided, held)) or not found:
+            survivors = _listed(records, [numbers[rule] for rule in minimal], rules, anchors, names)
             by_values = _measure_cut(seated, survivors, widths)
             exact = _totals(by_blocks.where("NOT is_cut").drop("is_cut").union(by_values))
-            levels.append(materialize(exact.join(F.broadcast(survivors), "rule").where(holds), "dependencies"))
-            held |= {rules[row.rule] for row in levels[-1].select("rule").collect()}
-    return stack(levels).select("dependency", *_FIGURES)
+            found.append(materialize(exact.join(F.broadcast(survivors), "rule").where(holds), "dependencies"))
+            held |= {rules[row.rule] for row in found[-1].select("rule").collect()}
+            undecided -= set(minimal)
+    return stack(found).select("dependency", *_FIGURES)
 
 
 def _compact(value: Column) -> Column:
@@ -89,34 +88,50 @@ def _compact(value: Column) -> Column:
     return F.when(F.octet_length(spelled) < DIGEST_BYTES, spelled).otherwise(digest)
 
 
-def _packed(records: DataFrame, names: list[str]) -> tuple[DataFrame, list[int], int]:
-    """Each numbered ``row`` as one ``record`` of codes, with the bytes of each code and the number of rows.
+def _packed(records: DataFrame, names: list[str], n_anchors: int) -> tuple[DataFrame, DataFrame, list[int], int]:
+    """Each numbered ``row`` as one ``record`` of codes, with the sizes, the bytes of each code and the number of rows.
 
     A column of up to about ``NUMBERED_VALUES`` values is coded by their numbers, any other by its compact values
-    and an end mark. Null is all zeros.
+    and an end mark. Null is all zeros. The pass that lists the values also gives the sizes: the ``count`` of each
+    coded ``value`` of each ``anchor``, which is one of the first ``n_anchors`` columns.
     """
     columns = [f"value_{number}" for number in range(len(names))]
     compact = records.select(*[_compact(F.col(name)) for name in names]).toDF(*columns)
-    compact, n_rows = materialize_observing(compact, "compact", F.count("*"))
-    cells = compact.unpivot([], columns, "column", "value").dropna()
-    extents = cells.groupBy("column").agg(F.approx_count_distinct("value"), F.max(F.octet_length("value"))).collect()
-    widths = {column: longest + 1 for column, n_values, longest in extents if n_values > NUMBERED_VALUES}
-    codes = {column: F.concat(column, F.lit(b"\1")) for column in widths}
-
+    extents = [F.struct(F.approx_count_distinct(column), F.max(F.octet_length(column))) for column in columns]
+    compact, (n_rows, extents) = materialize_observing(compact, "compact", F.struct(F.count("*"), F.array(*extents)))
+    spelled = [number for number, (n_values, _) in enumerate(extents) if n_values > NUMBERED_VALUES]
+    widths = [extents[number][1] + 1 if number in spelled else 1 for number in range(len(columns))]
+    codes = {number: F.concat(columns[number], F.lit(b"\1")) for number in spelled}
+
+    is_anchor, is_spelled = F.col("column") < n_anchors, F.col("column").isin(spelled)
+    cells = compact.select(F.posexplode(F.array(*columns)).alias("column", "value")).dropna()
+    counts = materialize(cells.where(is_anchor | ~is_spelled).groupBy("column", "value").count(), "counts")
+    variety = dict(counts.where(~is_spelled).groupBy("column").count().collect())
+    for number, n_values in variety.items():
+        widths[number], codes[number] = math.ceil(n_values.bit_length() / 8), F.col(f"code_{number}")
+    width = F.lit(widths)[F.col("column")]
+    numbered = _numbered(counts.where(~is_spelled), width)
+    for number in sorted(variety):
+        own = numbered.where(F.col("column") == number).select("value", "code").toDF(columns[number], f"code_{number}")
+        compact = compact.join(F.broadcast(own), columns[number], "left")
+
+    def padded(number: int) -> Column:
+        return F.rpad(F.coalesce(codes.get(number, F.lit(None)), F.lit(b"")), widths[number], F.lit(b"\0"))
+
+    record = F.concat(*map(padded, range(len(columns))))
+    packed = compact.select(record, F.monotonically_increasing_id()).toDF("record", "row")
+    marked = counts.where(is_spelled).withColumn("code", F.rpad(F.concat("value", F.lit(b"\1")), width, F.lit(b"\0")))
+    sizes = stack([numbered.where(is_anchor), marked]).selectExpr("column AS anchor", "code AS value", "count")
+    return materialize(packed, "packed"), sizes, widths, n_rows
+
+
+def _numbered(values: DataFrame, width: Column) -> DataFrame:
+    """Add each value's number as its ``code``. Stored by column, so that a column's join reads only its own values."""
     number = F.row_number().over(Window.partitionBy("column").orderBy("value"))
-    numbered = cells.where(~F.col("column").isin(list(widths))).distinct().withColumn("number", number)
-    numbered = materialize(numbered, "numbered")
-    for column, n_values in numbered.groupBy("column").count().collect():
-        widths[column], codes[column] = math.ceil(n_values.bit_length() / 8), F.col(f"code_of_{column}")
-        code = F.unhex(F.lpad(F.hex("number"), 2 * widths[column], "0"))
-        own = numbered.where(F.col("column") == column).select("value", code).toDF(column, f"code_of_{column}")
-        compact = compact.join(F.broadcast(own), column, "left")
-
-    def padded(column: str) -> Column:
-        return F.rpad(F.coalesce(codes.get(column, F.lit(None)), F.lit(b"")), widths.get(column, 1), F.lit(b"\0"))
-
-    packed = compact.select(F.concat(*map(padded, columns)), F.monotonically_increasing_id()).toDF("record", "row")
-    return materialize(packed, "packed"), [widths.get(column, 1) for column in columns], n_rows
+    numbered = values.withColumn("code", F.unhex(F.lpad(F.hex(number), 2 * width, "0")))
+    path = scratch_path(values.sparkSession, "numbered")
+    numbered.write.partitionBy("column").parquet(path)
+    return values.sparkSession.read.schema(numbered.schema).parquet(path)
 
 
 def _value(number: Column, widths: list[int]) -> Column:
@@ -156,11 +171,21 @@ def _candidates(n_determinants: int, n_columns: int, size: int, held: set[Rule])
         (left, right)
         for left in combinations(range(n_determinants), size)
         for right in range(n_columns)
-        if right not in left
-        and not any((subset, right) in held for fewer in range(1, size) for subset in combinations(left, fewer))
+        if right not in left and held.isdisjoint(_narrower((left, right)))
     ]
 
 
+def _narrower(rule: Rule) -> list[Rule]:
+    left, right = rule
+    return [(subset, right) for fewer in range(1, len(left)) for subset in combinations(left, fewer)]
+
+
+def _minimal(undecided: set[Rule], held: set[Rule]) -> list[Rule]:
+    """The undecided rules of any level for which no narrower rule holds, or still may."""
+    possible = undecided | held
+    return sorted(rule for rule in undecided if possible.isdisjoint(_narrower(rule)))
+
+
 def _listed(
     records: DataFrame, chosen: list[int], rules: list[Rule], anchors: list[int], names: list[str]
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """The lattice search for dependencies against measuring every rule. The records are made up for the tests."""
 
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import pytest
@@ -65,3 +65,22 @@ def test_three_levels_share_one_shuffle_of_numbered_and_spelled_codes(spark, mon
     found = discover_dependencies(frame(spark, SCHEMA, records), DETERMINANTS, block_rows=200)
     assert_rows(found, by_measuring_every_rule(records, 3, 5))
     assert sum(plan.count("FlatMapGroupsInArrow") for _, plan in plans) == 1
+
+
+def test_values_are_counted_once_and_all_levels_are_confirmed_in_one_pass(spark, configure, monkeypatch):
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    records = [(a, b, c, a, a ^ b, a ^ b ^ c) for a, b, c in product([0, 1], repeat=3)] * 3
+    schema, plans = "a int, b int, c int, of_one int, of_two int, of_three int", stored_plans(monkeypatch)
+    found = discover_dependencies(frame(spark, schema, records).coalesce(1), ["a", "b", "c"])
+    assert_rows(found, [("a>of_one", 24, 2, 0), ("a+b>of_two", 24, 4, 0), ("a+b+c>of_three", 24, 8, 0)])
+    assert [sum(plan.count(f"/{table}-") for _, plan in plans) for table in ("compact", "packed")] == [2, 2]
+
+
+@pytest.mark.parametrize("numbered_values", [0, 100])
+def test_wider_rules_are_found_when_only_the_exact_count_refutes_a_narrow_one(spark, monkeypatch, numbered_values):
+    monkeypatch.setattr(dependency_discovery, "NUMBERED_VALUES", numbered_values)
+    # Within either partition b is constant, so that a alone seems to determine the others.
+    records = spark.range(0, 24, 1, 2).selectExpr(
+        "array('', repeat('long', 9), NULL)[id % 3] AS a", "id div 12 AS b", "id % 3 + id div 12 AS c", "NULL + 1 AS d"
+    )
+    assert_rows(discover_dependencies(records, ["a", "b"]), [("a+b>c", 16, 4, 0)])
