@@ -13,7 +13,7 @@ from spendlake.plans.warehouse import Warehouse
 from spendlake.quality.integrity import require_integrity
 from spendlake.runtime import materialize
 from spendlake.sources.loose_files import LooseSource
-from tests.support import assert_rows, csv_line, final_plan, frame, write_csv
+from tests.support import assert_rows, csv_line, frame, write_csv
 
 LINKS = {name: "1" for link in COMMITMENT.relationships for name in link.parent.key}
 
@@ -26,12 +26,12 @@ def parents(spark, rows: list[dict]) -> dict:
     return {link.parent.name: frame(spark, link.parent.schema, rows) for link in COMMITMENT.relationships}
 
 
-def test_commitments_are_read_once_for_their_keys_and_once_for_all_parents(spark, monkeypatch):
+def test_commitments_are_read_once_for_their_keys_and_once_for_all_parents(spark, monkeypatch, capsys):
     rows = materialize(frame(spark, COMMITMENT.schema, [commitment("1"), commitment("2")]), "commitments")
-    plans, first = [], type(rows).first
-    monkeypatch.setattr(type(rows), "first", lambda df: plans.append(final_plan(df)) or first(df))
+    first = type(rows).first
+    monkeypatch.setattr(type(rows), "first", lambda df: df.explain() or first(df))
     require_integrity(COMMITMENT, rows, parents(spark, [LINKS]))
-    assert [plan.count("FileScan") for plan in plans] == [2]
+    assert capsys.readouterr().out.count("FileScan") == 2
 
 
 @pytest.mark.usefixtures("like_a_cluster")
